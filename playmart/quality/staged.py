@@ -1,0 +1,205 @@
+"""Profiles, rules and repairs for the staging tables."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from playmart.functions.events import FREE, PAID, SESSION, has_listener, is_error, is_play, is_timed
+from playmart.functions.numbers import int_div, is_positive
+from playmart.functions.text import is_filled
+from playmart.functions.times import utc_date
+from playmart.operators.ordered import with_previous
+from playmart.operators.rows import first_per_group, nulls_last
+from playmart.tables import TableSpec
+from playmart.tables.star import STAGING_EVENTS, STAGING_SONGS
+
+CLEAN_EVENTS = TableSpec("clean_events", STAGING_EVENTS.types)
+RULE_FAILURES = TableSpec(
+    "rule_failures", {"rule_name": "string", "table_name": "string", "record": "string"}
+)
+
+EVENT_IDENTITY = (*SESSION, "item_in_session")
+POSITIONS_PER_BLOCK = 65_536
+BASELINE_DAYS = 7
+NORMAL_VOLUME = (0.5, 1.5)
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A condition that the rows ``among`` some must meet. A null result is a failure."""
+
+    name: str
+    holds: Callable[[], Column]
+    among: Callable[[], Column] = field(default=lambda: F.lit(True))
+
+    def is_broken(self) -> Column:
+        """Whether the rule applies to the row and does not hold."""
+        return self.among() & ~F.coalesce(self.holds(), F.lit(False))
+
+
+def valid_coordinates() -> Column:
+    """Whether a catalogue row's coordinates name a place on Earth."""
+    return F.col("artist_latitude").between(-90, 90) & F.col("artist_longitude").between(-180, 180)
+
+
+def _no_coordinates() -> Column:
+    return F.col("artist_latitude").isNull() & F.col("artist_longitude").isNull()
+
+
+def _both_filled(first: str, second: str) -> Column:
+    return is_filled(F.col(first)) & is_filled(F.col(second))
+
+
+RULES = {
+    STAGING_EVENTS.name: (
+        Rule("level_valid", lambda: F.col("level").isin(FREE, PAID)),
+        Rule("play_has_time", lambda: F.col("ts").isNotNull(), is_play),
+        Rule("play_has_user", has_listener, is_play),
+        Rule("play_has_names", lambda: _both_filled("song", "artist"), is_play),
+        Rule("play_length_positive", lambda: is_positive(F.col("length")), is_play),
+    ),
+    STAGING_SONGS.name: (
+        Rule("song_has_ids", lambda: _both_filled("song_id", "artist_id")),
+        Rule("duration_positive", lambda: is_positive(F.col("duration"))),
+        Rule("coordinates_valid", lambda: _no_coordinates() | valid_coordinates()),
+    ),
+}
+
+
+def check_rules(rows: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """How many rows each rule checked and failed, all in one pass."""
+    tallies = (
+        F.struct(
+            F.lit(rule.name).alias("rule_name"),
+            F.count_if(rule.among()).alias("n_checked"),
+            F.count_if(rule.is_broken()).alias("n_failed"),
+        )
+        for rule in rules
+    )
+    counted = rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return counted.withColumn("passed", F.col("n_failed") == 0)
+
+
+def failing_rows(rows: DataFrame, table_name: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """One row per broken rule and offending row, which is kept whole as JSON."""
+    broken = F.array_compact(F.array(*(F.when(rule.is_broken(), rule.name) for rule in rules)))
+    return rows.withColumn("_rule", F.explode(broken)).select(
+        F.col("_rule").alias("rule_name"),
+        F.lit(table_name).alias("table_name"),
+        F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("record"),
+    )
+
+
+def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
+    """Nulls, blanks, exact distinct counts, ranges and longest text for every column.
+
+    The plain figures come from one pass. For the distinct counts, each kind of column is turned
+    into (column, value) pairs whose repeats collapse before the shuffle.
+    """
+    is_text = {column.name: isinstance(column.dataType, StringType) for column in rows.schema}
+    figures = rows.agg(F.array(*map(_figures, is_text, is_text.values())).alias("figures"))
+    distinct_counts = _distinct_counts(rows, rows.dtypes)
+    return (
+        figures.select(F.inline("figures"))
+        .join(distinct_counts, "column_name", "left")
+        .select(
+            F.lit(table_name).alias("table_name"),
+            *("column_name", "n_rows", "n_null"),
+            F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
+            *("n_empty", "max_chars", "min_value", "max_value"),
+        )
+    )
+
+
+def _figures(name: str, is_text: bool) -> Column:
+    value = F.col(name)
+    number = F.nanvl(value.cast("double"), F.lit(None))
+    nothing = F.lit(None)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count("*").alias("n_rows"),
+        (F.count("*") - F.count(value)).alias("n_null"),
+        (F.count_if(value == "") if is_text else nothing).cast("bigint").alias("n_empty"),
+        (F.max(F.length(value)) if is_text else nothing).cast("int").alias("max_chars"),
+        (nothing if is_text else F.min(number)).cast("double").alias("min_value"),
+        (nothing if is_text else F.max(number)).cast("double").alias("max_value"),
+    )
+
+
+def _distinct_counts(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
+    """Text, whole numbers and fractions get a slot each, so no value loses precision."""
+    slots = {"string": "string", "float": "double", "double": "double"}
+    slot_of = {name: slots.get(kind, "bigint") for name, kind in types}
+    cells = ", ".join(
+        f"'{name}', "
+        + ", ".join(
+            f"CAST({f'`{name}`' if slot == own else 'NULL'} AS {slot})"
+            for slot in ("string", "bigint", "double")
+        )
+        for name, own in slot_of.items()
+    )
+    values = rows.selectExpr(f"stack({len(types)}, {cells}) AS (column_name, text, whole, fraction)")
+    return (
+        values.dropna(how="all", subset=["text", "whole", "fraction"])
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count("*").alias("n_distinct"))
+    )
+
+
+def dedupe_events(events: DataFrame) -> DataFrame:
+    """Keep the earliest record of each session position, and one copy of every other record."""
+    identified = has_listener() & F.col("session_id").isNotNull() & F.col("item_in_session").isNotNull()
+    earliest = first_per_group(
+        events.where(identified), EVENT_IDENTITY, nulls_last("ts", *events.columns)
+    )
+    others = events.where(~F.coalesce(identified, F.lit(False))).distinct()
+    return earliest.unionByName(others)
+
+
+def sequence_gaps(events: DataFrame) -> DataFrame:
+    """The holes in each session's item numbering, which betray lost records."""
+    positions = events.where(has_listener()).select(*EVENT_IDENTITY).dropna()
+    item = F.col("item_in_session")
+    linked = with_previous(
+        positions.distinct(),
+        SESSION,
+        int_div(item.cast("bigint"), POSITIONS_PER_BLOCK),
+        [item],
+        ["item_in_session"],
+    )
+    before = F.col("previous.item_in_session")
+    n_missing = item.cast("bigint") - before - 1
+    return linked.where(n_missing > 0).select(
+        *SESSION,
+        (before + 1).alias("first_missing"),
+        (item - 1).alias("last_missing"),
+        n_missing.alias("n_missing"),
+    )
+
+
+def volume_anomalies(events: DataFrame) -> DataFrame:
+    """Each day's volume and error rate, flagged if far from the median of the week before."""
+    daily = (
+        events.where(is_timed())
+        .groupBy(utc_date(F.col("ts")).alias("day"))
+        .agg(F.count("*").alias("n"), F.count_if(is_error()).alias("n_errors"))
+    )
+    offered = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
+    today = F.col("age") == 0
+    low, high = (factor * F.col("baseline") for factor in NORMAL_VOLUME)
+    return (
+        offered.groupBy(F.date_add("day", F.col("age")).alias("event_date"))
+        .agg(
+            F.max(F.when(today, F.col("n"))).alias("n_events"),
+            F.max(F.when(today, F.col("n_errors") / F.col("n"))).alias("error_rate"),
+            F.median(F.when(~today, F.col("n"))).alias("baseline"),
+        )
+        .where(F.col("n_events").isNotNull())
+        .withColumn("is_anomaly", F.coalesce(~F.col("n_events").between(low, high), F.lit(False)))
+    )

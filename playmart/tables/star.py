@@ -1,0 +1,144 @@
+"""The warehouse's two staging tables, five star tables and their bookkeeping."""
+
+from __future__ import annotations
+
+from playmart.tables.spec import TableSpec
+
+# The column order of staging_events matters: a path list feeds it by position.
+STAGING_EVENTS = TableSpec(
+    "staging_events",
+    {
+        "artist": "string",
+        "auth": "string",
+        "first_name": "string",
+        "gender": "string",
+        "item_in_session": "int",
+        "last_name": "string",
+        "length": "float",
+        "level": "string",
+        "location": "string",
+        "method": "string",
+        "page": "string",
+        "registration": "double",
+        "session_id": "bigint",
+        "song": "string",
+        "status": "int",
+        "ts": "bigint",
+        "user_agent": "string",
+        "user_id": "string",
+    },
+)
+
+STAGING_SONGS = TableSpec(
+    "staging_songs",
+    {
+        "song_id": "string",
+        "title": "string",
+        "duration": "float",
+        "year": "smallint",
+        "artist_id": "string",
+        "artist_name": "string",
+        "artist_latitude": "float",
+        "artist_longitude": "float",
+        "artist_location": "string",
+        "num_songs": "int",
+    },
+)
+
+SONGPLAYS = TableSpec(
+    "songplays",
+    {
+        "songplay_id": "bigint",
+        "start_time": "timestamp_ntz",
+        "user_id": "string",
+        "level": "string",
+        "song_id": "string",
+        "artist_id": "string",
+        "session_id": "bigint",
+        "location": "string",
+        "user_agent": "string",
+    },
+    key=("songplay_id",),
+    not_null=("start_time", "user_id"),
+    identity="songplay_id",
+    order_by=("user_id", "start_time"),
+)
+
+USERS = TableSpec(
+    "users",
+    {
+        "user_id": "string",
+        "first_name": "string",
+        "last_name": "string",
+        "gender": "string",
+        "level": "string",
+    },
+    key=("user_id",),
+    order_by=("user_id", "first_name", "last_name"),
+)
+
+SONGS = TableSpec(
+    "songs",
+    {
+        "song_id": "string",
+        "title": "string",
+        "artist_id": "string",
+        "year": "smallint",
+        "duration": "float",
+    },
+    key=("song_id",),
+    order_by=("artist_id", "song_id", "title"),
+)
+
+ARTISTS = TableSpec(
+    "artists",
+    {
+        "artist_id": "string",
+        "name": "string",
+        "location": "string",
+        "latitude": "float",
+        "longitude": "float",
+    },
+    key=("artist_id",),
+    order_by=("artist_id", "name"),
+)
+
+TIME = TableSpec(
+    "time",
+    {
+        "start_time": "timestamp_ntz",
+        "hour": "smallint",
+        "day": "smallint",
+        "week": "smallint",
+        "month": "smallint",
+        "year": "smallint",
+        "weekday": "smallint",
+    },
+    key=("start_time",),
+    order_by=("start_time",),
+)
+
+STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
+STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
+CORE_TABLES = STAGING_TABLES + STAR_TABLES
+
+FACT_COLUMNS = [name for name in SONGPLAYS.columns if name != SONGPLAYS.identity]
+
+_REJECTED_RECORD = {
+    "file_path": "string",
+    "line_no": "bigint",
+    "reason": "string",
+    "column_name": "string",
+    "text": "string",
+}
+REJECTED_LOG_LINES = TableSpec("rejected_log_lines", _REJECTED_RECORD)
+REJECTED_SONG_FILES = TableSpec("rejected_song_files", _REJECTED_RECORD)
+REJECTED_PLAYS = TableSpec("rejected_plays", {**STAGING_EVENTS.types, "reason": "string"})
+
+LOAD_HISTORY = TableSpec(
+    "load_history",
+    {"load_id": "string", "table_name": "string", "run_no": "int"},
+    key=("load_id", "table_name"),
+)
+
+BOOKKEEPING_TABLES = (REJECTED_LOG_LINES, REJECTED_SONG_FILES, REJECTED_PLAYS, LOAD_HISTORY)
