@@ -44,17 +44,21 @@ def with_match_counts(played: DataFrame, catalogue: DataFrame) -> DataFrame:
     return join_skewed(played, counts, SIGNATURE, "left").fillna({"n_matches": 0})
 
 
-def match_by_name(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every play with every catalogue row of the same title and artist, and the gap in length."""
+def join_by_name(played: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Left-join the ids and duration of every catalogue row with the same title and artist."""
     entries = catalogue_entries(catalogue).withColumnsRenamed(
         {listed: logged for logged, listed in NAME_COLUMNS.items()}
     )
-    matched = join_skewed(plays(events), entries, list(NAME_COLUMNS), "left").select(
+    matched = join_skewed(played, entries, list(NAME_COLUMNS), "left")
+    return repeat_rows(matched.fillna({"copies": 1}), "copies")
+
+
+def match_by_name(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every play with every catalogue row of the same title and artist, and the gap in length."""
+    return join_by_name(plays(events), catalogue).select(
         *("ts", "user_id", "song", "artist", "length", "song_id", "artist_id", "duration"),
         length_gap().alias("gap"),
-        F.coalesce("copies", F.lit(1)).alias("copies"),
     )
-    return repeat_rows(matched, "copies")
 
 
 def match_nearest_duration(events: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from playmart.operators.joins import join_skewed
 from playmart.operators.rows import count_copies
 
 VALUES_PER_BLOCK = 1 << 20
+TIE_BLOCK_CHARS = 2
 
 
 def with_previous(
@@ -89,6 +90,18 @@ def with_position(
     return with_running_total(rows, keys, block, order, F.lit(1), name)
 
 
+def with_rank_by_count(
+    rows: DataFrame, keys: Sequence[str], count: str, item: str, name: str
+) -> DataFrame:
+    """Number each group's distinct text items from the highest ``count`` down.
+
+    Ties go to the least item. Counts take few different values, but the low ones are shared by very
+    many items, so these are cut into further blocks by their first characters.
+    """
+    block = F.struct(-F.col(count), F.substring(item, 1, TIE_BLOCK_CHARS))
+    return with_position(rows, keys, block, [item], name)
+
+
 def exact_median(rows: DataFrame, key: str, value: str, name: str = "median") -> DataFrame:
     """The median of the integer column ``value`` for each non-null ``key``.
 

@@ -41,6 +41,13 @@ def reset_schema(warehouse: Warehouse) -> None:
     warehouse.create(*CORE_TABLES)
 
 
+def load_staging(
+    warehouse: Warehouse, delivery: Delivery, load_id: str | None = None, strict: bool = False
+) -> None:
+    """Append the log and then the catalogue to staging, without touching the star."""
+    run_etl(warehouse, delivery, load_id, strict, stop_after=STAGING_SONGS.name)
+
+
 def load_songplays(
     warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, load_id: str | None = None
 ) -> None:

@@ -27,25 +27,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, keep them in the shared folder and cut their lineage."""
-    spark = rows.sparkSession
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's iterative learners cut their lineage in the shared folder."""
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 class Scratch:
     """A private folder of intermediate Parquet tables.
 
-    Unlike a checkpoint, a stored table has a known size and is read column by column. Used in a
-    ``with`` block, the folder is removed at the end; otherwise it stays for lazy results to read.
+    Storing a table cuts its lineage, gives the planner its true size and lets later steps read it
+    column by column. Used in a ``with`` block, the folder is removed at the end; otherwise it stays
+    for lazy results to read.
     """
 
     def __init__(self, spark: SparkSession) -> None:
