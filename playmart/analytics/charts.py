@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.measures import fact_counts, grand_total, total_facts
 from playmart.functions.events import count_listeners
 from playmart.functions.text import is_filled
-from playmart.functions.times import week_start
+from playmart.functions.times import WEEK_DAYS, week_start
 from playmart.operators.joins import join_skewed
 from playmart.operators.rows import top_per_group
 from playmart.scratch import materialize
@@ -47,7 +47,7 @@ def weekly_artist_chart(facts: DataFrame, size: int = 20) -> DataFrame:
     chart = top_per_group(weekly, ["week_start"], [F.desc("n_facts"), "artist_id"], size)
 
     week_before = weekly.select(
-        F.date_add("week_start", 7).alias("week_start"),
+        F.date_add("week_start", WEEK_DAYS).alias("week_start"),
         "artist_id",
         F.struct(-F.col("n_facts"), "artist_id").alias("standing"),
     )

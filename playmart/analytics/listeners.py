@@ -18,13 +18,12 @@ from playmart.functions.events import (
     listener_events,
     listener_plays,
 )
-from playmart.functions.times import SECOND_MS, utc_date, week_start
+from playmart.functions.times import SECOND_MS, WEEK_DAYS, utc_date, week_start
 from playmart.operators.joins import join_skewed
 from playmart.operators.ordered import exact_median
 from playmart.operators.rows import union_all
 from playmart.scratch import materialize
 
-WEEK_DAYS = 7
 MONTH_DAYS = 28
 
 

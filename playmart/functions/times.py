@@ -16,6 +16,7 @@ SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+WEEK_DAYS = 7
 
 
 def day_number(day: date) -> int:
@@ -72,6 +73,11 @@ def utc_date(millis: Column) -> Column:
     return F.date_from_unix_date(utc_day_number(millis))
 
 
+def week_number(millis: Column) -> Column:
+    """Whole weeks from the epoch to ``millis``; defined for any value, however absurd."""
+    return int_div(millis, WEEK_DAYS * DAY_MS)
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")

@@ -40,7 +40,7 @@ def refresh_daily_summary(
         known = delivered.limit(0)
     else:
         days = days_of(delivered)
-        known = plays(history).where(on_days(days) & utc_day_number(F.col("ts")).isin(days))
+        known = plays(history).where(on_days(days)).where(utc_day_number(F.col("ts")).isin(days))
     summary = materialize(
         with_novelty(delivered, known, "is_new")
         .groupBy(utc_date(F.col("ts")).alias("play_date"), "level")

@@ -30,7 +30,7 @@ def on_days(days: Iterable[int | None]) -> Column:
     ts = F.col("ts")
     conditions = [
         ts.between(first * DAY_MS, (last + 1) * DAY_MS - 1)
-        for first, last in _ranges(sorted(days - {None}))
+        for first, last in day_ranges(days - {None})
     ]
     if None in days:
         conditions.append(ts.isNull() | (ts < FIRST_MS) | (ts > LAST_MS))
@@ -45,7 +45,9 @@ def unseen_events(delivery: DataFrame, history: DataFrame) -> DataFrame:
     return without_rows(delivery, history.where(on_days(days_of(delivery))))
 
 
-def _ranges(days: list[int]) -> list[tuple[int, int]]:
+def day_ranges(day_numbers: Iterable[int]) -> list[tuple[int, int]]:
+    """The first and last day of each run of days, bridging the least gaps if runs are too many."""
+    days = sorted(day_numbers)
     gaps = [i for i in range(1, len(days)) if days[i] - days[i - 1] > 1]
     widest = sorted(gaps, key=lambda i: days[i - 1] - days[i])[: MAX_RANGES - 1]
     cuts = [0, *sorted(widest), len(days)]

@@ -7,16 +7,37 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.incremental import daily_summary, dimensions, facts, level_history
-from playmart.plans import star
+from playmart.incremental import daily_summary, delivery_load, dimensions, facts, level_history
+from playmart.plans import etl, star
+from playmart.scratch import materialize
 from playmart.sources.dataset import Dataset
 from playmart.tables import LOAD_ID, TableSpec, Warehouse
-from playmart.tables.star import FACT_COLUMNS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
+from playmart.tables.star import (
+    CORE_TABLES,
+    FACT_COLUMNS,
+    SONGPLAYS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+)
 
 HISTORY = "history"
 DELIVERY = "delivery"
 
 
+def merge_raw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw JSON delivery into a filled warehouse, and show what each table gained."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    warehouse.append(STAGING_EVENTS, data.events, HISTORY)
+    warehouse.append(STAGING_SONGS, data.songs, HISTORY)
+    etl.populate_star(warehouse, data.events, data.songs, HISTORY)
+    before = materialize(etl.table_sizes(warehouse, CORE_TABLES).toDF("table_name", "n_rows_before"))
+    delivery_load.merge_delivery(warehouse, data.delivery(), DELIVERY)
+    after = etl.table_sizes(warehouse, CORE_TABLES).toDF("table_name", "n_rows_after")
+    return before.join(after, "table_name")
+
+
 def merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the next log delivery's unseen plays to the fact table, and return the added facts."""
     data = Dataset(spark, data_dir)

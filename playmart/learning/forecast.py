@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_timed, plays
 from playmart.functions.numbers import sum_or_zero
 from playmart.functions.text import is_filled
-from playmart.functions.times import day_number, utc_day_number
+from playmart.functions.times import WEEK_DAYS, day_number, utc_day_number
 from playmart.learning.metrics import Evaluation
 from playmart.operators.rows import count_copies
 from playmart.scratch import materialize
 
-WEEK_DAYS = 7
 HALF_LIVES_DAYS = (14, 28, 7)
 FACTORS = (0.9, 1.0, 0.8, 0.7, 1.1)
 RHYTHM_WEEKS = 5

@@ -36,7 +36,9 @@ def listener_segments(events: DataFrame, n_segments: int = 5, seed: int = 7) ->
         return habits.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*HABITS))
     points = count_copies(habits.select(*HABITS), "weight").withColumn("features", features)
-    model = KMeans(k=n_segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    learner = KMeans(k=n_segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3, solver="row")
+    model = learner.fit(points)
     centres = [centre[::-1].tolist() for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     assigned = model.transform(habits.withColumn("features", features))

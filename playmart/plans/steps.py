@@ -144,8 +144,8 @@ def length_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct played lengths and listed durations of equally named songs, and their gaps."""
     data = Dataset(spark, data_dir)
     lengths = plays(data.events).select("song", "artist", "length").distinct()
-    pairs = join_by_name(lengths, data.songs).select("length", "duration").dropna().distinct()
-    return pairs.withColumn("gap", length_gap())
+    pairs = join_by_name(lengths, data.songs).select("length", "duration").distinct()
+    return pairs.withColumn("gap", length_gap()).where(F.col("gap").isNotNull())
 
 
 def distinct_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """
     is_text = {column.name: isinstance(column.dataType, StringType) for column in rows.schema}
     figures = rows.agg(F.array(*map(_figures, is_text, is_text.values())).alias("figures"))
-    distinct_counts = _distinct_counts(rows, rows.dtypes)
+    distinct_counts = _distinct_counts(rows)
     return (
         figures.select(F.inline("figures"))
         .join(distinct_counts, "column_name", "left")
@@ -131,10 +131,10 @@ def _figures(name: str, is_text: bool) -> Column:
     )
 
 
-def _distinct_counts(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
+def _distinct_counts(rows: DataFrame) -> DataFrame:
     """Text, whole numbers and fractions get a slot each, so no value loses precision."""
     slots = {"string": "string", "float": "double", "double": "double"}
-    slot_of = {name: slots.get(kind, "bigint") for name, kind in types}
+    slot_of = {name: slots.get(kind, "bigint") for name, kind in rows.dtypes}
     cells = ", ".join(
         f"'{name}', "
         + ", ".join(
@@ -143,9 +143,9 @@ def _distinct_counts(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame
         )
         for name, own in slot_of.items()
     )
-    values = rows.selectExpr(f"stack({len(types)}, {cells}) AS (column_name, text, whole, fraction)")
+    values = rows.selectExpr(f"stack({len(slot_of)}, {cells}) AS (column_name, text, whole, fraction)")
     return (
-        values.dropna(how="all", subset=["text", "whole", "fraction"])
+        values.where("text IS NOT NULL OR whole IS NOT NULL OR fraction IS NOT NULL")
         .distinct()
         .groupBy("column_name")
         .agg(F.count("*").alias("n_distinct"))

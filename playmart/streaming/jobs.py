@@ -27,8 +27,9 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one copy of each record from the history and the next delivery."""
-    warehouse = Warehouse.temporary(spark)
-    events = Dataset(spark, data_dir).stream_events(with_next=True)
+    warehouse, data = Warehouse.temporary(spark), Dataset(spark, data_dir)
+    one_delivery = min(len(data.events.inputFiles()), FILES_PER_BATCH)
+    events = data.stream_events(with_next=True, files_per_batch=max(one_delivery, 1))
     ingest.dedupe_events(warehouse, events).awaitTermination()
     return warehouse.read(ingest.DISTINCT_EVENTS)
 
@@ -58,7 +59,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each listener's events into visits at 30 minutes of inactivity."""
     warehouse = Warehouse.temporary(spark)
     journeys.user_visits(warehouse, Dataset(spark, data_dir).stream_events()).awaitTermination()
-    return warehouse.read(journeys.VISITS).select(*journeys.VISIT_COLUMNS)
+    return warehouse.read(journeys.VISITS)
 
 
 def stream_upgrade_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

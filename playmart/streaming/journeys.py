@@ -8,27 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.events import SUBMIT_UPGRADE_PAGE, UPGRADE_PAGE, is_play, listener_events
 from playmart.functions.numbers import floor_div
-from playmart.functions.times import MINUTE_MS
+from playmart.functions.times import MINUTE_MS, week_number
 from playmart.operators.joins import join_skewed
+from playmart.scratch import Scratch
 from playmart.streaming import runner
 from playmart.tables import Partition, TableSpec, Warehouse
 
 VISIT_GAP_MS = 30 * MINUTE_MS
 ATTRIBUTION_MS = 30 * MINUTE_MS
 
-VISIT_COLUMNS = {
-    "user_id": "string",
-    "start_ts": "bigint",
-    "end_ts": "bigint",
-    "n_events": "bigint",
-    "n_plays": "bigint",
-}
 VISITS = TableSpec(
     "visits",
-    {**VISIT_COLUMNS, "merged_load": "string"},
+    {
+        "user_id": "string",
+        "start_ts": "bigint",
+        "end_ts": "bigint",
+        "n_events": "bigint",
+        "n_plays": "bigint",
+    },
     key=("user_id", "start_ts"),
-    partitions=(Partition.by_hash("user_id"),),
+    partitions=(Partition.by_week("end_ts"),),
 )
+VISIT_CHANGES = TableSpec("visit_changes", {**VISITS.types, "is_absorbed": "boolean"})
 UPGRADE_EVENTS = TableSpec(
     "upgrade_events", {"user_id": "string", "ts": "bigint", "is_view": "boolean"}
 )
@@ -42,7 +43,7 @@ UPGRADE_ATTRIBUTIONS = TableSpec(
         "last_view_ts": "bigint",
     },
     key=("user_id", "submit_ts"),
-    partitions=(Partition.by_hash("user_id"),),
+    partitions=(Partition.by_week("submit_ts"),),
 )
 
 
@@ -57,46 +58,58 @@ def visit_pieces(events: DataFrame) -> DataFrame:
             F.count("*").alias("n_events"),
             F.count_if(is_play()).alias("n_plays"),
         )
-        .select(*VISIT_COLUMNS)
+        .select(*VISITS.columns)
     )
 
 
-def merge_visits(pieces: DataFrame) -> DataFrame:
-    """Join pieces and earlier visits that overlap or lie no more than the visit gap apart.
+def visit_changes(pieces: DataFrame, stored: DataFrame) -> DataFrame:
+    """The visits that new ``pieces`` make or extend, and the ``stored`` ones that they absorb.
 
-    A listener has at most two pieces an hour, so the window is small however busy the account.
+    Spans that overlap, or lie no more than the visit gap apart, are one visit. A listener has at
+    most two pieces an hour, so the windows are small however busy the account.
     """
-    timeline = Window.partitionBy("user_id").orderBy("start_ts", "end_ts")
+    spans = pieces.withColumn("is_absorbed", F.lit(False)).unionByName(
+        stored.withColumn("is_absorbed", F.lit(True))
+    )
+    timeline = Window.partitionBy("user_id").orderBy("start_ts", "end_ts", "is_absorbed")
     reached = F.max("end_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("opens", F.col("start_ts") - reached > VISIT_GAP_MS)
+    visit = Window.partitionBy("user_id", "visit")
+    changed = (
+        spans.withColumn("opens", F.col("start_ts") - reached > VISIT_GAP_MS)
         .withColumn("visit", F.count_if("opens").over(timeline))
-        .groupBy("user_id", "visit")
-        .agg(
-            F.min("start_ts").alias("start_ts"),
-            F.max("end_ts").alias("end_ts"),
-            F.sum("n_events").alias("n_events"),
-            F.sum("n_plays").alias("n_plays"),
-        )
-        .drop("visit")
+        .withColumn("has_news", ~F.min("is_absorbed").over(visit))
+        .where("has_news")
     )
+    merged = changed.groupBy("user_id", "visit").agg(
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("n_events").alias("n_events"),
+        F.sum("n_plays").alias("n_plays"),
+        F.lit(False).alias("is_absorbed"),
+    )
+    columns = VISIT_CHANGES.columns
+    return merged.select(*columns).unionByName(changed.where("is_absorbed").select(*columns))
 
 
 def add_to_visits(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
-    """Merge a batch into the stored visits of its listeners.
+    """Merge a batch into the stored visits, rewriting only the weeks in which one changes.
 
-    Counts add up, so a replay must not be merged twice. A listener's visits are written together
-    and note the load that last changed them; those that already have this one are skipped.
+    Counts add up, so a replayed batch must not be merged twice. Its changes are therefore worked
+    out once and written down; applying them again does no harm.
     """
-    pieces = visit_pieces(events)
-    if warehouse.folders(VISITS):
-        stored = warehouse.read(VISITS)
-        merged_before = stored.where(F.col("merged_load") == load_id).select("user_id")
-        pieces = pieces.join(merged_before, "user_id", "left_anti")
-        earlier = stored.join(pieces.select("user_id"), "user_id", "left_semi")
-        pieces = pieces.unionByName(earlier.select(*VISIT_COLUMNS))
-    visits = merge_visits(pieces).withColumn("merged_load", F.lit(load_id))
-    warehouse.upsert(VISITS, visits, on=["user_id"])
+    with Scratch(warehouse.spark) as scratch:
+        pieces = scratch.store(visit_pieces(events))
+        reach = pieces.groupBy("user_id").agg((F.min("start_ts") - VISIT_GAP_MS).alias("since"))
+        nearby = (
+            warehouse.scan(VISITS)
+            .where(F.col("week") >= reach.agg(week_number(F.min("since"))).first()[0])
+            .join(reach, "user_id")
+            .where(F.col("end_ts") >= F.col("since"))
+            .select(*VISITS.columns)
+        )
+        warehouse.append(VISIT_CHANGES, visit_changes(pieces, nearby), load_id)
+    changes = warehouse.read_load(VISIT_CHANGES, load_id)
+    warehouse.upsert(VISITS, changes.where("NOT is_absorbed"), removed=changes.where("is_absorbed"))
 
 
 def user_visits(

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.functions.times import week_number
+
 LOAD_ID = "load_id"
 DEFAULT_SHARDS = 8
 
@@ -32,6 +34,11 @@ class Partition:
         """One folder per calendar month of a date or timestamp column."""
         return cls("month", "date", lambda: F.trunc(F.col(moment).cast("date"), "month"))
 
+    @classmethod
+    def by_week(cls, millis: str) -> Partition:
+        """One folder per seven days of a column of epoch milliseconds."""
+        return cls("week", "bigint", lambda: week_number(F.col(millis)))
+
     @classmethod
     def by_hash(cls, key: str, shards: int = DEFAULT_SHARDS) -> Partition:
         """A fixed number of folders. A large folder is still written by many tasks."""

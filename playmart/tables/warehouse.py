@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 from urllib.parse import unquote
@@ -148,36 +148,46 @@ class Warehouse:
         self.create(table)
         self._write(table, rows, table.partition_columns)
 
-    def upsert(self, table: TableSpec, rows: DataFrame, on: Sequence[str] | None = None) -> None:
+    def upsert(
+        self,
+        table: TableSpec,
+        rows: DataFrame,
+        on: Sequence[str] | None = None,
+        removed: DataFrame | None = None,
+    ) -> None:
         """Store ``rows`` in place of all stored rows that agree with one of them in ``on``.
 
-        ``on`` defaults to the table's key, compares nulls as equal, and must determine a row's
-        folder. Only the folders that ``rows`` fall into are read and rewritten.
+        ``on`` defaults to the table's key, and compares nulls as equal. Only the folders that
+        ``rows`` fall into are read and rewritten, so a row that changes folder, or goes altogether,
+        must be given in ``removed`` as it was stored. For tables with one folder level.
         """
         self.create(table)
         if not self.folders(table):
             self.replace_folders(table, rows)
             return
+        (folder,) = table.partition_columns
+        changes = table.as_stored(rows).withColumn("_keep", F.lit(True))
+        if removed is not None:
+            changes = changes.unionByName(table.as_stored(removed).withColumn("_keep", F.lit(False)))
         match = F.struct(*(on or table.key)).alias("_match")
         with Scratch(self.spark) as scratch:
-            rows = scratch.store(table.as_stored(rows))
-            outer = table.partition_columns[0]
-            current = self.scan(table).where(F.col(outer).isin(distinct_values(rows, outer)))
-            replaced = rows.select(match).distinct()
+            changes = scratch.store(changes)
+            gains_rows = dict(changes.groupBy(folder).agg(F.max("_keep")).collect())
+            current = self.scan(table).where(F.col(folder).isin(list(gains_rows)))
+            replaced = changes.select(match).distinct()
             kept = join_skewed(current.select("*", match), replaced, "_match", "left_anti")
-            self.replace_folders(table, kept.drop("_match").unionByName(rows))
+            emptied = {value for value, gains in gains_rows.items() if not gains}
+            if emptied:
+                emptied -= set(distinct_values(kept, folder))
+            added = changes.where("_keep").drop("_keep")
+            self.replace_folders(table, kept.drop("_match").unionByName(added))
+        for value in emptied:
+            self._empty_folder(table, folder, value)
 
     def delete(self, table: TableSpec, keys: DataFrame) -> None:
-        """Remove the rows whose key is in ``keys``, rewriting only the loads that hold one."""
-        on = list(table.key)
-        loads = distinct_values(self.scan(table).join(keys, on, "left_semi"), LOAD_ID)
-        if not loads:
-            return
-        with Scratch(self.spark) as scratch:
-            touched = self.scan(table).where(F.col(LOAD_ID).isin(loads))
-            kept = scratch.store(touched.join(keys, on, "left_anti"))
-            self.replace_folders(table, kept)
-            self._empty_loads(table, set(loads) - set(distinct_values(kept, LOAD_ID)))
+        """Remove the rows whose key is in ``keys``, rewriting only the folders that hold one."""
+        doomed = self.scan(table).join(keys, list(table.key), "left_semi")
+        self.upsert(table, doomed.limit(0), removed=doomed)
 
     def _write(self, table: TableSpec, rows: DataFrame, folders: list[str]) -> None:
         if table.not_null:
@@ -192,14 +202,13 @@ class Warehouse:
             f"ADD IF NOT EXISTS PARTITION ({LOAD_ID} = {_quoted(load_id)})"
         )
 
-    def _empty_loads(self, table: TableSpec, loads: Collection[str]) -> None:
-        """A dynamic overwrite skips folders that get no rows; these stay on record as empty."""
-        for load_id in loads:
-            nothing = ", ".join("NULL" for _ in table.columns)
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name_of(table)} "
-                f"PARTITION ({LOAD_ID} = {_quoted(load_id)}) SELECT {nothing} WHERE false"
-            )
+    def _empty_folder(self, table: TableSpec, column: str, value: object) -> None:
+        """A dynamic overwrite skips a folder that gets no rows. It stays on record, but empty."""
+        nothing = ", ".join("NULL" for name in table.stored_types if name != column)
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.name_of(table)} "
+            f"PARTITION ({column} = {_quoted(str(value))}) SELECT {nothing} WHERE false"
+        )
 
     def _reattach(self, table: TableSpec) -> bool:
         """Register a table whose files outlived the catalog, as they do without a metastore."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from playmart.crosscheck import sql_for
-from playmart.tables import TableSpec
+from playmart.tables import TableSpec, Warehouse
 from playmart.tables.star import STAGING_EVENTS, STAGING_SONGS
 
 DAY = 86_400_000
@@ -64,6 +67,52 @@ def tuples(table: pa.Table) -> list[tuple]:
     return [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in zip(*columns)]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame, run: bool = False) -> str:
+    """The plan as text; if ``run``, as adaptive execution finally made it."""
+    if run:
+        rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+class Crash(Exception):
+    """A failure that a test injects."""
+
+
+@contextmanager
+def crashing_after(method: str, table: TableSpec, calls: int = 1) -> Iterator[None]:
+    """Fail as soon as the ``Warehouse`` method has completed ``calls`` writes to ``table``."""
+    original, done = getattr(Warehouse, method), []
+
+    def write_then_crash(warehouse: Warehouse, target: TableSpec, *args, **options) -> None:
+        original(warehouse, target, *args, **options)
+        if target.name == table.name:
+            done.append(target)
+            if len(done) == calls:
+                raise Crash(table.name)
+
+    with mock.patch.object(Warehouse, method, write_then_crash):
+        yield
+
+
+def data_files(warehouse: Warehouse, table: TableSpec) -> set[str]:
+    return set(warehouse.scan(table).inputFiles())
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run ``sql`` in DuckDB with the dataset's tables as views."""
     with duckdb.connect() as connection:
