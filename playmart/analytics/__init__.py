@@ -1,5 +1,6 @@
 """Reports on what is played, by whom and when.
 
-Functions that take ``facts`` read the fact columns and a weight, ``n_facts``. Get them from staging
-with ``plans.star.counted_facts`` or from the stored table with ``plans.star.as_counted``.
+Functions that take ``facts`` read some fact columns and a weight, ``n_facts``. In ``plans.star``,
+``as_counted`` gives them from the stored table, and ``counted_facts`` or ``summed_facts`` straight
+from staging.
 """

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.analytics import breakdowns, catalogue, charts, listeners, sessions, sketches
-from playmart.plans.star import counted_facts
+from playmart.functions.times import week_start
+from playmart.plans.star import counted_facts, summed_facts
 from playmart.sources.dataset import Dataset
 from playmart.tables import Warehouse
 
@@ -18,12 +20,16 @@ def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each week's top 20 artists, with their rank the week before."""
-    return charts.weekly_artist_chart(_facts(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    week = week_start(F.col("start_time").cast("date"))
+    return charts.weekly_artist_chart(summed_facts(data.events, data.songs, start_time=week))
 
 
 def top_songs_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each location's three most played songs, and their lift over the overall share."""
-    return charts.top_songs_by_location(_facts(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    facts = summed_facts(data.events, data.songs, location=F.col("location"))
+    return charts.top_songs_by_location(facts)
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +56,19 @@ def plays_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the catalogue's size with its listening by decade of release."""
     data = Dataset(spark, data_dir)
-    return catalogue.plays_by_release_decade(_facts(data), data.songs)
+    return catalogue.plays_by_release_decade(summed_facts(data.events, data.songs), data.songs)
 
 
 def artist_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map where the played music comes from, in five-degree cells."""
     data = Dataset(spark, data_dir)
-    return catalogue.artist_map_grid(_facts(data), data.songs)
+    return catalogue.artist_map_grid(summed_facts(data.events, data.songs), data.songs)
 
 
 def artist_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each artist's catalogue is played, and how much rests on one song."""
     data = Dataset(spark, data_dir)
-    return catalogue.artist_catalog_coverage(_facts(data), data.songs)
+    return catalogue.artist_catalog_coverage(summed_facts(data.events, data.songs), data.songs)
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,10 @@ def fold_case_and_spaces(name: Column) -> Column:
 def compose_unicode(text: Column) -> Column:
     """``text`` in Unicode normal form C, which Spark has no function for.
 
-    ASCII is composed already, so only the other values are sent to Python.
+    ASCII is composed already, so only the other values are sent to Python. Calling the function
+    non-deterministic stops the optimiser from repeating it in filters below an aggregation.
     """
-    compose = F.pandas_udf(lambda values: values.str.normalize("NFC"), "string")
+    compose = F.pandas_udf(lambda text: text.str.normalize("NFC"), "string").asNondeterministic()
     beyond_ascii = F.when(F.octet_length(text) != F.length(text), text)
     return F.coalesce(compose(beyond_ascii), text)
 

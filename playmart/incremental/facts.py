@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import int_div
 from playmart.functions.times import start_time
 from playmart.incremental.deliveries import unseen_events
-from playmart.matching.exact import unmatched
+from playmart.matching.exact import listed_durations, unmatched
 from playmart.operators.joins import join_skewed
 from playmart.operators.ordered import VALUES_PER_BLOCK, with_position
 from playmart.operators.rows import count_copies, repeat_rows
@@ -51,8 +51,7 @@ def rematch_late_catalog(warehouse: Warehouse, new_songs: DataFrame, load_id: st
     if load_id in warehouse.loads(STAGING_SONGS):
         return
     played = star.storable_plays(warehouse.read(STAGING_EVENTS))
-    durations = new_songs.select(*star.NAME_COLUMNS.values(), "duration").distinct()
-    matchable = star.match_catalogue(played, durations, "left_semi")
+    matchable = star.match_catalogue(played, listed_durations(new_songs), "left_semi")
     with Scratch(warehouse.spark) as scratch:
         recovered = scratch.store(unmatched(matchable, warehouse.read(STAGING_SONGS)))
         warehouse.append(SUPERSEDED_FACTS, _facts_of(warehouse.read(SONGPLAYS), recovered), load_id)

@@ -12,9 +12,14 @@ from playmart.functions.numbers import distance, sum_or_zero
 from playmart.functions.times import SECOND_MS
 from playmart.operators.joins import join_skewed
 from playmart.operators.rows import count_copies, repeat_rows
-from playmart.plans.star import NAME_COLUMNS, catalogue_entries, match_catalogue
+from playmart.plans.star import (
+    LISTING,
+    NAME_COLUMNS,
+    SIGNATURE,
+    catalogue_entries,
+    match_catalogue,
+)
 
-SIGNATURE = ["song", "artist", "length"]
 TOLERANCES_MS = (500, 1000, 2000, 5000, 10000)
 
 
@@ -28,20 +33,38 @@ def play_signatures(events: DataFrame) -> DataFrame:
     return count_copies(plays(events).select(*SIGNATURE), "n_plays")
 
 
+def listed_durations(catalogue: DataFrame) -> DataFrame:
+    """The distinct title, artist name and duration of the catalogue, with their ``copies``.
+
+    Rows that differ only in their ids match alike, so they are folded before any join.
+    """
+    return count_copies(catalogue.select(*LISTING), "copies")
+
+
 def unmatched(played: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The rows of ``played`` that match no catalogue row."""
-    durations = catalogue.select(*NAME_COLUMNS.values(), "duration").distinct()
-    return match_catalogue(played, durations, "left_anti")
+    return match_catalogue(played, listed_durations(catalogue), "left_anti")
 
 
 def with_match_counts(played: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add ``n_matches``: the catalogue rows that each row matches, repeated ones included."""
-    counts = (
-        match_catalogue(played.select(*SIGNATURE).distinct(), catalogue_entries(catalogue), "inner")
-        .groupBy(*SIGNATURE)
-        .agg(F.sum("copies").alias("n_matches"))
+    """The distinct rows of ``played``, with ``n_plays`` and the ``n_matches`` of each such play."""
+    summed = count_copies(played, "n_plays")
+    return (
+        match_catalogue(summed, listed_durations(catalogue))
+        .groupBy(*summed.columns)
+        .agg(sum_or_zero(F.col("copies")).alias("n_matches"))
     )
-    return join_skewed(played, counts, SIGNATURE, "left").fillna({"n_matches": 0})
+
+
+def match_outcomes(n_matches: Column) -> list[Column]:
+    """Aggregates: the ``n_plays`` with no, one and several matches. Null counts as none of them."""
+    classes = {"n_unmatched": n_matches == 0, "n_single": n_matches == 1, "n_multiple": n_matches > 1}
+    return [sum_or_zero(F.when(holds, F.col("n_plays"))).alias(name) for name, holds in classes.items()]
+
+
+def joined_rows(n_matches: Column) -> Column:
+    """Aggregate: the rows that a left join makes of ``n_plays`` with ``n_matches`` each."""
+    return sum_or_zero(F.when(n_matches == 0, 1).otherwise(n_matches) * F.col("n_plays"))
 
 
 def join_by_name(played: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -63,22 +86,17 @@ def match_by_name(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def match_nearest_duration(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every play once, with the match nearest in duration and the number of candidates."""
-    closeness = F.struct(
-        length_gap().alias("gap"),
-        F.col("song_id").isNull().alias("no_song_id"),
-        "song_id",
-        F.col("artist_id").isNull().alias("no_artist_id"),
-        "artist_id",
-    )
-    signatures = plays(events).select(*SIGNATURE).distinct()
+    ids = F.struct(F.isnull("song_id"), "song_id", F.isnull("artist_id"), "artist_id")
+    listings = catalogue.groupBy(*LISTING).agg(F.min(ids).alias("ids"), F.count("*").alias("copies"))
+    closeness = F.struct(length_gap().alias("gap"), "ids")
     nearest = (
-        match_catalogue(signatures, catalogue_entries(catalogue), "inner")
+        match_catalogue(plays(events).select(*SIGNATURE).distinct(), listings, "inner")
         .groupBy(*SIGNATURE)
         .agg(F.min(closeness).alias("best"), F.sum("copies").alias("n_candidates"))
     )
     return join_skewed(plays(events), nearest, SIGNATURE, "left").select(
         *("ts", "user_id", "session_id", "item_in_session"),
-        *("best.song_id", "best.artist_id", "best.gap"),
+        *("best.ids.song_id", "best.ids.artist_id", "best.gap"),
         F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
     )
 
@@ -91,7 +109,7 @@ def tolerance_sweep(
     One join at the widest tolerance serves them all.
     """
     widest = max(tolerances_ms) / SECOND_MS
-    matched = match_catalogue(play_signatures(events), catalogue_entries(catalogue), "left", widest)
+    matched = match_catalogue(play_signatures(events), listed_durations(catalogue), "left", widest)
     per_signature = matched.groupBy(*SIGNATURE, "n_plays").agg(
         *(
             sum_or_zero(F.when(length_gap() < ms / SECOND_MS, F.col("copies"))).alias(f"within_{ms}")
@@ -100,14 +118,9 @@ def tolerance_sweep(
     )
 
     def outcome(ms: int) -> Column:
-        n_matches, n_plays = F.col(f"within_{ms}"), F.col("n_plays")
-        return F.struct(
-            F.lit(ms).alias("tolerance_ms"),
-            sum_or_zero(F.when(n_matches == 0, n_plays)).alias("n_unmatched"),
-            sum_or_zero(F.when(n_matches == 1, n_plays)).alias("n_single"),
-            sum_or_zero(F.when(n_matches > 1, n_plays)).alias("n_multiple"),
-            sum_or_zero(F.greatest(n_matches, F.lit(1)) * n_plays).alias("n_rows"),
-        )
+        n_matches = F.col(f"within_{ms}")
+        tolerance = F.lit(ms).alias("tolerance_ms")
+        return F.struct(tolerance, *match_outcomes(n_matches), joined_rows(n_matches).alias("n_rows"))
 
     totals = per_signature.agg(F.array(*map(outcome, tolerances_ms)).alias("outcomes"))
     return totals.select(F.inline("outcomes"))

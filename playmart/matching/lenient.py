@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import int_div
 from playmart.functions.text import fold_name
-from playmart.matching.exact import SIGNATURE, length_gap, play_signatures, unmatched
+from playmart.matching.exact import length_gap, play_signatures, unmatched
 from playmart.operators.joins import join_within
 from playmart.operators.rows import first_per_group
-from playmart.plans.star import TOLERANCE_SECONDS
+from playmart.plans.star import LISTING, SIGNATURE, TOLERANCE_SECONDS
 
 MAX_EDITS = 2
 
@@ -20,7 +20,8 @@ def match_folded_names(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     missed = unmatched(play_signatures(events), catalogue).withColumns(
         {"folded_song": fold_name(F.col("song")), "folded_artist": fold_name(F.col("artist"))}
     )
-    listed = _identified(catalogue).select(
+    identified = catalogue.where(F.col("song_id").isNotNull()).select(*LISTING, "song_id")
+    listed = identified.distinct().select(
         fold_name(F.col("title")).alias("title"),
         fold_name(F.col("artist_name")).alias("artist_name"),
         "duration",
@@ -49,8 +50,11 @@ def match_fuzzy_titles(
     missed = unmatched(play_signatures(events), catalogue).withColumn(
         "probe", F.explode(_surviving_pieces(F.col("song"), max_edits))
     )
-    listed = _identified(catalogue).withColumn(
-        "piece", F.explode(_pieces(F.col("title"), max_edits))
+    listed = (
+        catalogue.where(F.col("song_id").isNotNull())
+        .groupBy(*LISTING)
+        .agg(F.min("song_id").alias("song_id"))
+        .withColumn("piece", F.explode(_pieces(F.col("title"), max_edits)))
     )
     keys = {"artist": "artist_name", "probe": "piece"}
     candidates = (
@@ -64,11 +68,6 @@ def match_fuzzy_titles(
     )
 
 
-def _identified(catalogue: DataFrame) -> DataFrame:
-    listed = catalogue.where(F.col("song_id").isNotNull())
-    return listed.select("title", "artist_name", "duration", "song_id").distinct()
-
-
 def _piece(text: Column, title_length: Column, number: int, shift: int, max_edits: int) -> Column:
     """A hash of piece ``number`` of a title of ``title_length``, read ``shift`` places off."""
     start, end = (

@@ -131,42 +131,48 @@ def bipartite_communities(
     side are not adjacent, so all can move at once without oscillating. Communities are named after
     a right node, and the result does not depend on row order or partitioning.
     """
-    spark = edges.sparkSession
-    results = Scratch(spark)
-    with Scratch(spark) as work:
-        graph = edges.select(left, right, "weight")
-        for side in (left, right):
-            degrees = edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
-            graph = join_skewed(graph, degrees, side)
-        graph = work.store(graph)
-        total = graph.agg(F.sum("weight")).first()[0] or 1
-
-        towards_right = graph.withColumn("community", F.col(right))
+    results = Scratch(edges.sparkSession)
+    with Scratch(edges.sparkSession) as work:
+        degrees = {
+            side: edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
+            for side in (left, right)
+        }
+        graph = work.store(join_skewed(join_skewed(edges, degrees[left], left), degrees[right], right))
+        total = edges.agg(F.sum("weight")).first()[0] or 1
+
+        rights = degrees[right].withColumn("community", F.col(right))
         modularity = 0.0
         for _ in range(max_iterations):
-            lefts = results.store(_best_communities(towards_right, left, total))
-            towards_left = join_skewed(graph, lefts.select(left, "community"), left)
-            rights = results.store(_best_communities(towards_left, right, total))
-            towards_right = join_skewed(graph, rights.select(right, "community"), right)
+            lefts = results.store(_best_communities(graph, left, right, rights, total))
+            rights = results.store(_best_communities(graph, right, left, lefts, total))
             before, modularity = modularity, (rights.agg(F.sum("excess")).first()[0] or 0.0) / total
             if modularity - before < min_gain:
                 break
-    return Communities(lefts.drop("excess"), rights.drop("excess"), modularity)
+    return Communities(
+        lefts.select(left, "community", "loyalty"),
+        rights.select(right, "community", "loyalty"),
+        modularity,
+    )
 
 
-def _best_communities(labelled: DataFrame, side: str, total: int) -> DataFrame:
-    """For each node of ``side``, the best of the communities at the other end of its edges."""
+def _best_communities(
+    graph: DataFrame, side: str, other: str, labels: DataFrame, total: int
+) -> DataFrame:
+    """For each node of ``side``, the best community among the ``labels`` of its neighbours."""
     degree = f"{side}_degree"
-    ties = labelled.groupBy(side, degree, "community").agg(F.sum("weight").alias("tie"))
-    volumes = labelled.groupBy("community").agg(F.sum("weight").alias("volume"))
+    volumes = labels.groupBy("community").agg(F.sum(f"{other}_degree").alias("volume"))
+    labelled = join_skewed(labels.select(other, "community"), volumes, "community")
     by_chance = F.col(degree) * (F.col("volume") / total)
     choice = F.struct((by_chance - F.col("tie")).alias("deficit"), "community", "tie")
     return (
-        join_skewed(ties, volumes, "community")
+        join_skewed(graph, labelled, other)
+        .groupBy(side, degree, "community", "volume")
+        .agg(F.sum("weight").alias("tie"))
         .groupBy(side, degree)
         .agg(F.min(choice).alias("best"))
         .select(
             side,
+            degree,
             "best.community",
             (F.col("best.tie") / F.col(degree)).alias("loyalty"),
             (-F.col("best.deficit")).alias("excess"),

@@ -8,11 +8,9 @@ from functools import reduce
 from itertools import accumulate
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.ordered import with_running_total
-from playmart.operators.rows import count_copies, with_ordinals
 from playmart.scratch import Scratch
 
 # monotonically_increasing_id keeps the task number above this many bits of row number.
@@ -60,20 +58,16 @@ def with_identity(
     return stored.select((position * step + start).alias(name), *rows.columns)
 
 
-def with_ordered_identity(
-    rows: DataFrame, name: str, block: Column, start: int = 1, step: int = 1
-) -> DataFrame:
-    """Like ``with_identity``, but numbered in the order of ``block`` and then of all columns.
+def with_ordered_identity(rows: DataFrame, name: str, start: int = 1, step: int = 1) -> DataFrame:
+    """Like ``with_identity``, but numbered in the order of the columns, nulls first.
 
     This costs a sort, and in return the same rows always get the same numbers. Copies of a row are
-    numbered as one run, so they never crowd a task.
+    told apart beforehand, so that the sort can spread even those over several tasks.
     """
-    distinct = count_copies(rows, "_copies")
-    runs = with_running_total(distinct, [], block, rows.columns, F.col("_copies"), "_upto")
-    position = F.col("_upto") - F.col("_copy")
-    return with_ordinals(runs, "_copies", "_copy").select(
-        (position * step + start).alias(name), *rows.columns
-    )
+    with Scratch(rows.sparkSession) as work:
+        unique = work.store(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        in_order = unique.repartitionByRange(*unique.columns).sortWithinPartitions(*unique.columns)
+        return with_identity(in_order.drop("_copy"), name, start, step)
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:

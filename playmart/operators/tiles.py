@@ -15,20 +15,6 @@ SLICE_SIZE = 1_000
 TILE = ["_left_slice", "_right_slice"]
 
 
-def in_tiles(
-    rows: DataFrame, member: str, group_size: Column, side: str, slice_size: int = SLICE_SIZE
-) -> DataFrame:
-    """Copy each row to the tiles in which its slice is the 'left' or the 'right' ``side``.
-
-    ``group_size`` must be the same for all rows of a group. A small group is a single tile.
-    """
-    own, other = TILE if side == "left" else reversed(TILE)
-    n_slices = F.ceil(group_size / slice_size)
-    return rows.withColumn(own, F.pmod(F.xxhash64(member), n_slices)).withColumn(
-        other, F.explode(F.sequence(F.lit(0), n_slices - 1))
-    )
-
-
 def pairs_within(
     rows: DataFrame,
     keys: Sequence[str],
@@ -37,15 +23,23 @@ def pairs_within(
     carry: Sequence[str] = (),
     slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
-    """Each two members of a group once, as the structs ``left`` and ``right``, the lesser first."""
-    left, right = (
-        in_tiles(rows, member, group_size, side, slice_size).select(
-            *keys, *TILE, F.struct(member, *carry).alias(side)
+    """Each two members of a group once, as the structs ``left`` and ``right``, the lesser first.
+
+    ``group_size`` must be the same for all rows of a group. A small group is a single tile.
+    """
+    n_slices = F.ceil(group_size / slice_size)
+
+    def in_tiles(side: str, own: str, other: str) -> DataFrame:
+        return rows.select(
+            *keys,
+            F.struct(member, *carry).alias(side),
+            F.pmod(F.xxhash64(member), n_slices).alias(own),
+            F.explode(F.sequence(F.lit(0), n_slices - 1)).alias(other),
         )
-        for side in ("left", "right")
-    )
+
     return (
-        left.join(right, [*keys, *TILE])
+        in_tiles("left", *TILE)
+        .join(in_tiles("right", *reversed(TILE)), [*keys, *TILE])
         .where(F.col("left")[member] < F.col("right")[member])
         .drop(*TILE)
     )

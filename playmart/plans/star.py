@@ -13,6 +13,9 @@ from playmart.tables.star import FACT_COLUMNS, SONGS, USERS
 
 TOLERANCE_SECONDS = 2
 NAME_COLUMNS = {"song": "title", "artist": "artist_name"}
+# What the match looks at in a play, and in a catalogue row.
+SIGNATURE = [*NAME_COLUMNS, "length"]
+LISTING = [*NAME_COLUMNS.values(), "duration"]
 ARTIST_COLUMNS = {
     "artist_id": "artist_id",
     "name": "artist_name",
@@ -23,9 +26,8 @@ ARTIST_COLUMNS = {
 
 
 def catalogue_entries(catalogue: DataFrame) -> DataFrame:
-    """What matching needs of the catalogue, with repeated rows folded into a count of ``copies``."""
-    columns = [*NAME_COLUMNS.values(), "duration", "song_id", "artist_id"]
-    return count_copies(catalogue.select(*columns), "copies")
+    """What matching needs of the catalogue, with repeated rows counted as ``copies``."""
+    return count_copies(catalogue.select(*LISTING, "song_id", "artist_id"), "copies")
 
 
 def match_catalogue(
@@ -71,6 +73,20 @@ def counted_facts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return match_facts(storable_plays(events), catalogue)
 
 
+def summed_facts(events: DataFrame, catalogue: DataFrame, **kept: Column) -> DataFrame:
+    """Like ``counted_facts``, but with only the two ids and the ``kept`` values of each play.
+
+    Plays that agree in these and in their song are summed before the shuffle, so the join sees a
+    row per song rather than per play. Worth it when the kept values are few.
+    """
+    played = storable_plays(events).withColumn("start_time", times.start_time(F.col("ts")))
+    summed = count_copies(played.withColumns(kept).select(*SIGNATURE, *kept), "n_plays")
+    n_facts = F.col("n_plays") * F.coalesce("copies", F.lit(1))
+    return match_catalogue(summed, catalogue_entries(catalogue)).select(
+        *kept, "song_id", "artist_id", n_facts.alias("n_facts")
+    )
+
+
 def as_counted(songplays: DataFrame) -> DataFrame:
     """A stored fact table in the form that reports read."""
     return songplays.select(*FACT_COLUMNS, F.lit(1).cast("bigint").alias("n_facts"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import times
-from playmart.functions.events import plays
+from playmart.functions.events import EVENT_IDENTITY, plays
 from playmart.matching.exact import join_by_name, length_gap
 from playmart.operators.joins import join_replicated
 from playmart.operators.keys import with_ordered_identity
@@ -32,7 +32,7 @@ from playmart.tables.star import (
 )
 
 BUCKETED_SONGS = replace(SONGS, name="songs_by_artist", buckets=8)
-SORTED_EVENTS = replace(STAGING_EVENTS, name="events_by_time", order_by=("ts", "user_id"))
+SORTED_EVENTS = replace(STAGING_EVENTS, name="events_by_time", order_by=("ts", *EVENT_IDENTITY))
 
 
 def coerced_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +83,7 @@ def songplays_by_column_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbered_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts with reproducible ids that follow time order."""
     data = Dataset(spark, data_dir)
-    moment = F.col("start_time")
-    hour = F.struct(moment.cast("date"), F.hour(moment))
-    return with_ordered_identity(star.build_songplays(data.events, data.songs), "songplay_id", hour)
+    return with_ordered_identity(star.build_songplays(data.events, data.songs), "songplay_id")
 
 
 def songs_per_bucketed_artist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +95,8 @@ def songs_per_bucketed_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log as read back from a table whose files hold consecutive ranges of time."""
-    return stored(SORTED_EVENTS, Dataset(spark, data_dir).events)
+    """The log's distinct records, from a table whose files hold consecutive ranges of time."""
+    return stored(SORTED_EVENTS, Dataset(spark, data_dir).events.distinct())
 
 
 def songplays_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:

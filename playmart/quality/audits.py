@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from playmart.functions.events import plays
 from playmart.functions.numbers import sum_or_zero
 from playmart.functions.times import utc_date
-from playmart.matching.exact import SIGNATURE, with_match_counts
+from playmart.matching.exact import joined_rows, match_outcomes, with_match_counts
 from playmart.operators.keys import key_violations
 from playmart.operators.rows import union_all
-from playmart.plans.star import is_storable
+from playmart.plans.star import SIGNATURE, is_storable
 
 FOREIGN_KEYS = {"users": "user_id", "songs": "song_id", "artists": "artist_id"}
 
@@ -59,12 +59,10 @@ def reconcile_daily(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         with_match_counts(played, catalogue)
         .groupBy("play_date")
         .agg(
-            F.count("*").alias("n_plays"),
-            F.count_if(~F.col("kept")).alias("n_rejected"),
-            F.count_if(matches == 0).alias("n_unmatched"),
-            F.count_if(matches == 1).alias("n_single"),
-            F.count_if(matches > 1).alias("n_multiple"),
-            sum_or_zero(F.when(matches == 0, 1).otherwise(matches)).alias("n_facts"),
+            F.sum("n_plays").alias("n_plays"),
+            sum_or_zero(F.when(~F.col("kept"), F.col("n_plays"))).alias("n_rejected"),
+            *match_outcomes(matches),
+            joined_rows(matches).alias("n_facts"),
         )
     )
     matched, remaining = days.n_single + days.n_multiple, days.n_plays - days.n_rejected

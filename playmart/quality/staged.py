@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from playmart.functions.events import FREE, PAID, SESSION, has_listener, is_error, is_play, is_timed
+from playmart.functions.events import (
+    EVENT_IDENTITY,
+    FREE,
+    PAID,
+    SESSION,
+    has_listener,
+    is_error,
+    is_play,
+    is_timed,
+)
 from playmart.functions.numbers import int_div, is_positive
 from playmart.functions.text import is_filled
 from playmart.functions.times import utc_date
@@ -23,7 +32,6 @@ RULE_FAILURES = TableSpec(
     "rule_failures", {"rule_name": "string", "table_name": "string", "record": "string"}
 )
 
-EVENT_IDENTITY = (*SESSION, "item_in_session")
 POSITIONS_PER_BLOCK = 65_536
 BASELINE_DAYS = 7
 NORMAL_VOLUME = (0.5, 1.5)

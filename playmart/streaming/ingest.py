@@ -17,7 +17,9 @@ from playmart.streaming import runner
 from playmart.tables import TableSpec, Warehouse
 from playmart.tables.star import REJECTED_LOG_LINES, SONGPLAYS, STAGING_EVENTS
 
-STREAMED_EVENTS = TableSpec("streamed_events", {**STAGING_EVENTS.types, "file_path": "string"})
+STAGING_BY_FILE = TableSpec(
+    "staging_events_by_file", {**STAGING_EVENTS.types, "file_path": "string"}
+)
 DISTINCT_EVENTS = TableSpec("distinct_events", STAGING_EVENTS.types)
 
 
@@ -26,7 +28,7 @@ def ingest_log(
     lines: DataFrame,
     paths: Sequence[str],
     interval: str | None = None,
-    table: TableSpec = STREAMED_EVENTS,
+    table: TableSpec = STAGING_BY_FILE,
 ) -> StreamingQuery:
     """Load raw log ``lines`` as they land: good ones into ``table``, bad ones into the rejects.
 
@@ -46,7 +48,7 @@ def ingest_log(
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:
     """What ``ingest_log`` has loaded and rejected of each file."""
-    loaded = warehouse.read(STREAMED_EVENTS).select("file_path", "page", "ts", F.lit(True).alias("ok"))
+    loaded = warehouse.read(STAGING_BY_FILE).select("file_path", "page", "ts", F.lit(True).alias("ok"))
     rejected = warehouse.read(REJECTED_LOG_LINES).select("file_path", F.lit(False).alias("ok"))
     return (
         loaded.unionByName(rejected, allowMissingColumns=True)

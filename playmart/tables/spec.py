@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from playmart.functions.times import week_number
 
 LOAD_ID = "load_id"
 DEFAULT_SHARDS = 8
+COLUMN_TYPES = {
+    kind.simpleString(): kind
+    for kind in (
+        *(T.StringType(), T.BinaryType(), T.BooleanType(), T.DateType(), T.TimestampNTZType()),
+        *(T.ShortType(), T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType()),
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -77,10 +83,10 @@ class TableSpec:
         """The declared column names, in order."""
         return list(self.types)
 
-    @cached_property
-    def schema(self) -> StructType:
+    @property
+    def schema(self) -> T.StructType:
         """The declared columns as a Spark schema."""
-        return StructType.fromDDL(_column_list(self.types))
+        return T.StructType([T.StructField(name, COLUMN_TYPES[kind]) for name, kind in self.types.items()])
 
     @property
     def partition_columns(self) -> list[str]:
@@ -95,8 +101,9 @@ class TableSpec:
 
     def definition(self) -> str:
         """What follows the table's name in ``CREATE TABLE``."""
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in self.stored_types.items())
         clauses = [
-            f"({_column_list(self.stored_types)}) USING parquet",
+            f"({columns}) USING parquet",
             "OPTIONS (partitionOverwriteMode 'dynamic')",
             f"PARTITIONED BY ({', '.join(self.partition_columns)})",
         ]
@@ -125,7 +132,3 @@ class TableSpec:
         return rows.repartitionByRange(*spread).sortWithinPartitions(
             *self.partition_columns, *spread[len(folders) :]
         )
-
-
-def _column_list(types: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())

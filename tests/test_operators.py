@@ -126,7 +126,7 @@ def test_identities_are_gapless_whatever_the_partitioning(spark):
     table = spark.range(50).select((F.col("id") % 3).alias("v")).repartition(11, "v")
     expected = list(range(10, 10 + 50 * 5, 5))
     assert sorted(row.id for row in keys.with_identity(table, "id", 10, 5).collect()) == expected
-    in_order = keys.with_ordered_identity(table, "id", int_div(F.col("v"), 2), 10, 5)
+    in_order = keys.with_ordered_identity(table, "id", 10, 5)
     assert sorted(bag(in_order)) == list(zip(expected, sorted(n % 3 for n in range(50))))
 
 
@@ -210,8 +210,8 @@ def test_communities_are_recovered_despite_a_hub(spark, rng):
     assert found.modularity > 0.5
 
 
-@pytest.mark.parametrize(("bucket_size", "least_recall"), [(1000, 1.0), (50, 0.9)])
-def test_nearest_neighbours_agree_with_brute_force(spark, bucket_size, least_recall):
+@pytest.mark.parametrize(("leaf_size", "least_recall"), [(1000, 1.0), (50, 0.9)])
+def test_nearest_neighbours_agree_with_brute_force(spark, leaf_size, least_recall):
     random_numbers = np.random.default_rng(0)
     points = np.repeat(random_numbers.normal(size=(20, 8)), 15, axis=0) + random_numbers.normal(size=(300, 8)) / 4
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
@@ -219,6 +219,12 @@ def test_nearest_neighbours_agree_with_brute_force(spark, bucket_size, least_rec
     expected = {(i, int(j)) for i, row in enumerate(nearest) for j in row}
 
     vectors = frame(spark, id=list(range(300)), vector=points.tolist())
-    found = bag(nearest_neighbours(vectors, 3, bucket_size=bucket_size, slice_size=70), "id", "neighbour")
+    found = bag(nearest_neighbours(vectors, 3, leaf_size=leaf_size), "id", "neighbour")
     assert sum(found.values()) == 900
     assert len(expected & set(found)) >= least_recall * 900
+
+
+def test_coinciding_vectors_all_get_neighbours_in_linear_time(spark):
+    vectors = spark.range(30_000).withColumn("vector", F.array(F.lit(1.0), F.lit(2.0)))
+    found = nearest_neighbours(vectors, 2, n_trees=2, leaf_size=20)
+    assert bag(found, "rank") == {(1,): 30_000, (2,): 30_000}
