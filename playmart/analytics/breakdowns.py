@@ -17,7 +17,11 @@ def plays_by_weekday_hour(facts: DataFrame) -> DataFrame:
     hours = (
         with_calendar(facts)
         .groupBy("weekday", "hour")
-        .agg(total_facts(), facts_where(is_paid()).alias("n_paid"), count_listeners().alias("n_users"))
+        .agg(
+            total_facts(),
+            facts_where(is_paid()).alias("n_paid"),
+            count_listeners().alias("n_users"),
+        )
     )
     return hours.withColumn("share", F.col("n_facts") / F.sum("n_facts").over(Window.partitionBy()))
 

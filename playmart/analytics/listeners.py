@@ -56,7 +56,8 @@ def active_users_rolling(events: DataFrame) -> DataFrame:
             F.count_if((age == 0) & F.col("is_first")).alias("new_users"),
         )
     )
-    return dates.where(dates.users_1d > 0).withColumn("stickiness", dates.users_1d / dates.users_28d)
+    stickiness = F.col("users_1d") / F.col("users_28d")
+    return dates.where(F.col("users_1d") > 0).withColumn("stickiness", stickiness)
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:

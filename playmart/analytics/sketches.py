@@ -96,14 +96,12 @@ def heavy_songs(events: DataFrame, share: float = 0.005, error: float = 0.0005)
     n_counters = math.ceil(COUNTER_ERROR / error)
     n_reported = min(math.ceil(1 / (share - 2 * error)), n_counters)
     track = F.concat_ws(":", F.length("artist"), *TRACK)
+    leaders = F.call_function("approx_top_k", track, F.lit(n_reported), F.lit(n_counters))
     summaries = (
         plays(events)
         .where(has_track())
         .groupBy(F.pmod(F.xxhash64(*TRACK), F.lit(SUMMARY_SHARDS)))
-        .agg(
-            F.count("*").alias("n_plays"),
-            F.call_function("approx_top_k", track, F.lit(n_reported), F.lit(n_counters)).alias("top"),
-        )
+        .agg(F.count("*").alias("n_plays"), leaders.alias("top"))
     )
     merged = summaries.agg(
         F.sum("n_plays").alias("total_plays"), F.flatten(F.collect_list("top")).alias("top")

@@ -37,7 +37,7 @@ def refresh_daily_summary(
     """
     delivered = plays(delivery).where(is_timed())
     if history is None:
-        known = delivered.limit(0)
+        known = delivered.where(F.lit(False))
     else:
         days = days_of(delivered)
         known = plays(history).where(on_days(days)).where(utc_day_number(F.col("ts")).isin(days))

@@ -21,19 +21,20 @@ def days_of(events: DataFrame) -> list[int | None]:
     return distinct_values(events.select(utc_day_number(F.col("ts")).alias("day")), "day")
 
 
-def on_days(days: Iterable[int | None]) -> Column:
-    """Whether an event may fall on one of ``days``, as ranges of ``ts`` that a scan can skip by.
+def on_days(days: Iterable[int | None], margin_ms: int = 0) -> Column:
+    """Whether an event may fall on one of ``days``, or within ``margin_ms`` of one.
 
-    If the days are very scattered, the nearest ranges are joined, which only lets more rows pass.
+    The condition is made of ranges of ``ts``, by which a scan can skip data. If the days are very
+    scattered, the nearest ranges are joined, which only lets more rows pass.
     """
     days = set(days)
     ts = F.col("ts")
     conditions = [
-        ts.between(first * DAY_MS, (last + 1) * DAY_MS - 1)
+        ts.between(first * DAY_MS - margin_ms, (last + 1) * DAY_MS - 1 + margin_ms)
         for first, last in day_ranges(days - {None})
     ]
     if None in days:
-        conditions.append(ts.isNull() | (ts < FIRST_MS) | (ts > LAST_MS))
+        conditions.append(ts.isNull() | (ts < FIRST_MS + margin_ms) | (ts > LAST_MS - margin_ms))
     return reduce(or_, conditions, F.lit(False))
 
 

@@ -32,10 +32,10 @@ def merge_raw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.append(STAGING_EVENTS, data.events, HISTORY)
     warehouse.append(STAGING_SONGS, data.songs, HISTORY)
     etl.populate_star(warehouse, data.events, data.songs, HISTORY)
-    before = materialize(etl.table_sizes(warehouse, CORE_TABLES).toDF("table_name", "n_rows_before"))
+    before = materialize(etl.table_sizes(warehouse, CORE_TABLES))
     delivery_load.merge_delivery(warehouse, data.delivery(), DELIVERY)
-    after = etl.table_sizes(warehouse, CORE_TABLES).toDF("table_name", "n_rows_after")
-    return before.join(after, "table_name")
+    after = etl.table_sizes(warehouse, CORE_TABLES)
+    return before.join(after, "table_name").toDF("table_name", "n_rows_before", "n_rows_after")
 
 
 def merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,9 @@ def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per artist id, and show what the next catalogue delivery does to each."""
     data = Dataset(spark, data_dir)
     initial = dimensions.usual_artists(data.songs)
-    return _upserted(dimensions.CURRENT_ARTISTS, initial, dimensions.upsert_artists, data.next_songs)
+    return _upserted(
+        dimensions.CURRENT_ARTISTS, initial, dimensions.upsert_artists, data.next_songs
+    )
 
 
 def merge_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,29 +61,36 @@ def level_periods(observed: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def merge_level_history(warehouse: Warehouse, events: DataFrame, load_id: str | None = None) -> None:
-    """Fold a delivery into level_history, rebuilding only the users whom it can affect.
+def merge_level_history(
+    warehouse: Warehouse, events: DataFrame, load_id: str | None = None
+) -> None:
+    """Fold a delivery into level_history, redoing only what its events can affect.
 
-    Most users merely confirm their current period and are left alone.
+    Most users merely confirm their current period and are left alone. For the others, the periods
+    that began before their first telling event stand in for all the observations up to then.
     """
     load_id = load_id or new_load_id()
     warehouse.create(LEVEL_HISTORY)
     warehouse.append(LEVEL_OBSERVATIONS, observations(events), load_id)
-    observed = warehouse.read(LEVEL_OBSERVATIONS)
-    if warehouse.folders(LEVEL_HISTORY):
-        affected = _affected_users(
-            warehouse.read_load(LEVEL_OBSERVATIONS, load_id), warehouse.read(LEVEL_HISTORY)
-        )
-        observed = join_skewed(observed, affected, "user_id", "left_semi")
+    observed, history = warehouse.read(LEVEL_OBSERVATIONS), warehouse.read(LEVEL_HISTORY)
     with Scratch(warehouse.spark) as scratch:
+        if warehouse.folders(LEVEL_HISTORY):
+            delivered = warehouse.read_load(LEVEL_OBSERVATIONS, load_id)
+            affected = scratch.store(_affected_users(delivered, history))
+            starts = history.withColumnRenamed("valid_from", "ts").select(*observed.columns)
+            settled = join_skewed(starts, affected, "user_id").where("ts < since")
+            unsettled = join_skewed(observed, affected, "user_id").where("ts >= since")
+            observed = settled.unionByName(unsettled)
         warehouse.upsert(LEVEL_HISTORY, level_periods(observed, scratch), on=["user_id"])
 
 
 def _affected_users(delivered: DataFrame, history: DataFrame) -> DataFrame:
+    """Each user with an event that does not just confirm the current period, and ``since`` when."""
     earliest = delivered.groupBy("user_id", "level").agg(F.min("ts").alias("ts"))
     current = history.where("is_current").select("user_id", "level", "valid_from")
     return (
         earliest.join(current, ["user_id", "level"], "left")
         .where(F.col("valid_from").isNull() | (F.col("ts") < F.col("valid_from")))
-        .select("user_id")
+        .groupBy("user_id")
+        .agg(F.min("ts").alias("since"))
     )

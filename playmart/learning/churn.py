@@ -87,11 +87,8 @@ def score_churn(events: DataFrame, cut: date, horizon_days: int = HORIZON_DAYS)
         current, probability = model.transform(current), vector_to_array("probability")[1]
     else:
         probability = F.col("idle_days") / (F.col("idle_days") + horizon_days)
-    return materialize(
-        current.select(
-            "user_id", F.round(probability, DECIMALS).alias("churn_probability"), "churned", "idle_days"
-        )
-    )
+    score = F.round(probability, DECIMALS).alias("churn_probability")
+    return materialize(current.select("user_id", score, "churned", "idle_days"))
 
 
 def evaluate(scores: DataFrame) -> Evaluation:

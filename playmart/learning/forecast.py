@@ -63,7 +63,8 @@ def _best_settings(daily: DataFrame, volumes: dict[int, int], start: int) -> tup
     """The settings that would have done best in the week from ``start``; the first on a tie."""
     grid = list(product(HALF_LIVES_DAYS, FACTORS))
     trials = (_error(F.col(f"expected_{half_life}") * factor) for half_life, factor in grid)
-    errors = [round(error or 0.0, DECIMALS) for error in _week(daily, volumes, start).agg(*trials).first()]
+    measured = _week(daily, volumes, start).agg(*trials).first()
+    errors = [round(error or 0.0, DECIMALS) for error in measured]
     return grid[errors.index(min(errors))]
 
 
@@ -78,6 +79,9 @@ def _week(daily: DataFrame, volumes: dict[int, int], start: int) -> DataFrame:
         weighted = F.when(day < start, n * F.pow(0.5, (latest - day) / half_life))
         return (F.sum(weighted) / (overall or 1.0)).alias(f"share_{half_life}")
 
+    def expected(half_life: int) -> Column:
+        return (F.col(f"share_{half_life}") * F.col("volume")).alias(f"expected_{half_life}")
+
     two_weeks = [sum_or_zero(F.when(day == start + i, n)) for i in range(-WEEK_DAYS, WEEK_DAYS)]
     locations = daily.groupBy("location").agg(
         F.min("day").alias("first_day"),
@@ -94,7 +98,7 @@ def _week(daily: DataFrame, volumes: dict[int, int], start: int) -> DataFrame:
             (offset + start).alias("day"),
             F.col("counts")[offset].alias("naive_plays"),
             F.col("counts")[offset + WEEK_DAYS].alias("actual_plays"),
-            *((F.col(f"share_{h}") * F.col("volume")).alias(f"expected_{h}") for h in HALF_LIVES_DAYS),
+            *map(expected, HALF_LIVES_DAYS),
         )
     )
 

@@ -21,7 +21,9 @@ def listening_habits(events: DataFrame) -> DataFrame:
     """The shares of each listener's plays in the four quarters of the UTC day, and while paying."""
     day_part = int_div(F.pmod(F.col("ts"), F.lit(DAY_MS)), DAY_MS // len(DAY_PARTS))
     conditions = [*(day_part == part for part in range(len(DAY_PARTS))), is_paid()]
-    shares = ((F.count_if(holds) / F.count("*")).alias(name) for name, holds in zip(HABITS, conditions))
+    shares = (
+        (F.count_if(holds) / F.count("*")).alias(name) for name, holds in zip(HABITS, conditions)
+    )
     return listener_events(events).where(is_play()).groupBy("user_id").agg(*shares)
 
 
@@ -37,7 +39,9 @@ def listener_segments(events: DataFrame, n_segments: int = 5, seed: int = 7) ->
     features = array_to_vector(F.array(*HABITS))
     points = count_copies(habits.select(*HABITS), "weight").withColumn("features", features)
     # The default block solver fails when there are fewer distinct points than segments.
-    learner = KMeans(k=n_segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3, solver="row")
+    learner = KMeans(
+        k=n_segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3, solver="row"
+    )
     model = learner.fit(points)
     centres = [centre[::-1].tolist() for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

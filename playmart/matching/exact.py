@@ -58,8 +58,14 @@ def with_match_counts(played: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def match_outcomes(n_matches: Column) -> list[Column]:
     """Aggregates: the ``n_plays`` with no, one and several matches. Null counts as none of them."""
-    classes = {"n_unmatched": n_matches == 0, "n_single": n_matches == 1, "n_multiple": n_matches > 1}
-    return [sum_or_zero(F.when(holds, F.col("n_plays"))).alias(name) for name, holds in classes.items()]
+    classes = {
+        "n_unmatched": n_matches == 0,
+        "n_single": n_matches == 1,
+        "n_multiple": n_matches > 1,
+    }
+    return [
+        sum_or_zero(F.when(holds, F.col("n_plays"))).alias(name) for name, holds in classes.items()
+    ]
 
 
 def joined_rows(n_matches: Column) -> Column:
@@ -87,7 +93,9 @@ def match_by_name(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 def match_nearest_duration(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every play once, with the match nearest in duration and the number of candidates."""
     ids = F.struct(F.isnull("song_id"), "song_id", F.isnull("artist_id"), "artist_id")
-    listings = catalogue.groupBy(*LISTING).agg(F.min(ids).alias("ids"), F.count("*").alias("copies"))
+    listings = catalogue.groupBy(*LISTING).agg(
+        F.min(ids).alias("ids"), F.count("*").alias("copies")
+    )
     closeness = F.struct(length_gap().alias("gap"), "ids")
     nearest = (
         match_catalogue(plays(events).select(*SIGNATURE).distinct(), listings, "inner")
@@ -110,20 +118,18 @@ def tolerance_sweep(
     """
     widest = max(tolerances_ms) / SECOND_MS
     matched = match_catalogue(play_signatures(events), listed_durations(catalogue), "left", widest)
-    per_signature = matched.groupBy(*SIGNATURE, "n_plays").agg(
-        *(
-            sum_or_zero(F.when(length_gap() < ms / SECOND_MS, F.col("copies"))).alias(f"within_{ms}")
-            for ms in tolerances_ms
-        )
+    within = (
+        sum_or_zero(F.when(length_gap() < ms / SECOND_MS, F.col("copies"))) for ms in tolerances_ms
     )
+    per_signature = matched.groupBy(*SIGNATURE, "n_plays").agg(F.array(*within).alias("n_matches"))
 
-    def outcome(ms: int) -> Column:
-        n_matches = F.col(f"within_{ms}")
-        tolerance = F.lit(ms).alias("tolerance_ms")
-        return F.struct(tolerance, *match_outcomes(n_matches), joined_rows(n_matches).alias("n_rows"))
+    def outcome(index: int, ms: int) -> Column:
+        n_matches = F.col("n_matches")[index]
+        n_rows = joined_rows(n_matches).alias("n_rows")
+        return F.struct(F.lit(ms).alias("tolerance_ms"), *match_outcomes(n_matches), n_rows)
 
-    totals = per_signature.agg(F.array(*map(outcome, tolerances_ms)).alias("outcomes"))
-    return totals.select(F.inline("outcomes"))
+    outcomes = F.array(*(outcome(index, ms) for index, ms in enumerate(tolerances_ms)))
+    return per_signature.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
 def unmatched_reasons(events: DataFrame, catalogue: DataFrame) -> DataFrame:

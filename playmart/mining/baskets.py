@@ -18,7 +18,7 @@ def songs_played_together(facts: DataFrame, min_sessions: int = 3) -> DataFrame:
     """The pairs of songs that share at least ``min_sessions`` sessions, with their lift."""
     usable = facts.where(has_listener()).dropna(subset=["session_id", "song_id"])
     found = frequent_itemsets(usable, F.struct(*SESSION), F.col("song_id"), min_sessions, 2)
-    pairs = found.by_size[2].select(*item_columns(2), "n_baskets").toDF("song_a", "song_b", "n_both")
+    pairs = found.by_size[2].toDF("song_a", "song_b", "n_both")
     for song, count in (("song_a", "n_a"), ("song_b", "n_b")):
         pairs = join_skewed(pairs, found.by_size[1].toDF(song, count), song)
     by_chance = F.col("n_a").cast("double") * F.col("n_b")
@@ -44,7 +44,7 @@ def frequent_artist_sets(events: DataFrame, min_sessions: int = 20, max_size: in
 def similar_listeners(
     events: DataFrame, threshold: Fraction = Fraction(2, 5), min_songs: int = 5
 ) -> DataFrame:
-    """The pairs of accounts whose sets of songs overlap by at least ``threshold`` of their union."""
+    """The pairs of accounts that share at least ``threshold`` of the songs either has played."""
     heard = plays(events).where(has_listener() & has_track())
     pairs = similar_sets(heard, "user_id", TRACK, threshold, min_songs)
     return pairs.withColumnsRenamed({"first": "user_a", "second": "user_b"})

@@ -97,14 +97,18 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    around = join_skewed(links.withColumnRenamed("high", "centre"), _least_neighbours(links), "centre")
+    around = join_skewed(
+        links.withColumnRenamed("high", "centre"), _least_neighbours(links), "centre"
+    )
     moved = F.when(F.col("low") == F.col("least"), F.col("centre")).otherwise(F.col("low"))
     return around.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether no node has two lesser neighbours, or a lesser and a greater one."""
-    roles = links.select(F.stack(F.lit(2), "high", F.lit(1), "low", F.lit(0)).alias("node", "is_high"))
+    roles = links.select(
+        F.stack(F.lit(2), "high", F.lit(1), "low", F.lit(0)).alias("node", "is_high")
+    )
     nodes = roles.groupBy("node").agg(F.sum("is_high").alias("n_lesser"), F.count("*").alias("n"))
     return nodes.where("n_lesser > 0 AND n > 1").isEmpty()
 
@@ -137,7 +141,8 @@ def bipartite_communities(
             side: edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
             for side in (left, right)
         }
-        graph = work.store(join_skewed(join_skewed(edges, degrees[left], left), degrees[right], right))
+        graph = join_skewed(edges, degrees[left], left)
+        graph = work.store(join_skewed(graph, degrees[right], right))
         total = edges.agg(F.sum("weight")).first()[0] or 1
 
         rights = degrees[right].withColumn("community", F.col(right))

@@ -1,12 +1,13 @@
 """Sets of items that occur together in many baskets, counted exactly.
 
 Sets grow one item at a time, and only where both parent sets are frequent and present in the basket
-(Agrawal and Srikant, 1994). Spark's FP-growth is no option: it cannot stop at a set size, holds each
-basket as one array, and gathers all frequent items in one process.
+(Agrawal and Srikant, 1994). Spark's FP-growth is no option: it cannot stop at a set size, holds
+each basket as one array, and gathers all frequent items in one process.
 
-The very largest baskets are never enumerated. If fewer are held back than a set needs to be
-frequent, each frequent set still shows up in some other basket. Every item carries one bit per
-held-back basket that contains it, and a set's count there is the number of bits its items share.
+The largest baskets are counted without being enumerated. Every item carries one bit per such basket
+that contains it, and a set's count there is the number of bits its items share. A set that is
+frequent in those baskets alone must still be discovered, but only in the smallest of them, where
+its items are the few that also lie in enough larger ones.
 """
 
 from __future__ import annotations
@@ -49,52 +50,61 @@ def frequent_itemsets(
     large_basket: int = LARGE_BASKET,
 ) -> Itemsets:
     """Every set of up to ``max_size`` items that at least ``min_baskets`` baskets contain."""
+    is_frequent = F.col("n_baskets") >= min_baskets
     results = Scratch(rows.sparkSession)
     with Scratch(rows.sparkSession) as work:
         members = work.store(rows.select(basket.alias("basket"), item.alias("item_1")).distinct())
         n_baskets = members.select("basket").distinct().count()
         supports = members.groupBy("item_1").agg(F.count("*").alias("n_baskets"))
-        by_size = {1: results.store(supports.where(F.col("n_baskets") >= min_baskets))}
+        by_size = {1: results.store(supports.where(is_frequent))}
 
         kept = join_skewed(members, by_size[1].select("item_1"), "item_1", "left_semi")
-        found = _enumerable(kept, min(min_baskets - 1, MASK_BITS), large_basket, work)
+        found = _marked(kept, large_basket, work)
         for size in range(2, max_size + 1):
             items = item_columns(size)
+            found = work.store(found.where(_is_enumerated(min_baskets)))
             candidates = _extended(found, items)
             counts = candidates.groupBy(*items, "mask").agg(
-                (F.count("*") + F.bit_count("mask")).alias("n_baskets")
+                (F.count_if(F.col("bit") == 0) + F.bit_count("mask")).alias("n_baskets")
             )
-            by_size[size] = results.store(counts.where(counts.n_baskets >= min_baskets).drop("mask"))
-            if size < max_size:
-                frequent = by_size[size].select(*items)
-                found = work.store(join_skewed(candidates, frequent, items, "left_semi"))
+            by_size[size] = results.store(counts.where(is_frequent).drop("mask"))
+            found = join_skewed(candidates, by_size[size].select(*items), items, "left_semi")
     return Itemsets(n_baskets, by_size)
 
 
-def _enumerable(members: DataFrame, n_held: int, large_basket: int, work: Scratch) -> DataFrame:
-    """The members of all but the held-back baskets, with basket ``size`` and the item's ``mask``."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    sizes = sizes.where(F.col("size") > 1).withColumn("id", F.monotonically_increasing_id())
-    baskets = work.store(sizes)
+def _marked(members: DataFrame, large_basket: int, work: Scratch) -> DataFrame:
+    """The members with their basket's ``size`` and ``bit``, and their item's ``mask``.
+
+    The largest basket has the lowest bit, and an ordinary basket has none.
+    """
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    baskets = work.store(sizes.withColumn("id", F.monotonically_increasing_id()))
     numbered = join_skewed(members, baskets, "basket").select(
         F.col("id").alias("basket"), "size", "item_1"
     )
-    largest = baskets.where(F.col("size") > large_basket).orderBy(F.desc("size")).limit(n_held)
-    held = [row.id for row in largest.select("id").collect()]
-    if not held:
-        return work.store(numbered.withColumn("mask", F.lit(0).cast("bigint")))
+    large = baskets.where(F.col("size") > large_basket).orderBy(F.desc("size"))
+    largest = [row.id for row in large.select("id").take(MASK_BITS)]
+    no_bits = F.lit(0).cast("bigint")
+    if not largest:
+        return numbered.withColumns({"bit": no_bits, "mask": no_bits})
+
+    place = F.array_position(F.lit(largest).cast("array<bigint>"), F.col("basket")).cast("int")
+    bit = F.when(place > 0, F.call_function("shiftleft", no_bits + 1, place - 1)).otherwise(no_bits)
+    numbered = work.store(numbered.withColumn("bit", bit))
+    masks = numbered.where("bit > 0").groupBy("item_1").agg(F.bit_or("bit").alias("mask"))
+    return join_skewed(numbered, masks, "item_1", "left").fillna({"mask": 0})
+
 
-    place = F.array_position(F.lit(held).cast("array<bigint>"), F.col("basket")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
-    masks = numbered.where(place > 0).groupBy("item_1").agg(F.bit_or(bit).alias("mask"))
-    marked = join_skewed(numbered.where(place == 0), masks, "item_1", "left")
-    return work.store(marked.fillna({"mask": 0}))
+def _is_enumerated(min_baskets: int) -> Column:
+    """Whether a set must be extended in this basket, to be counted or to be discovered."""
+    in_larger_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+    return (F.col("bit") == 0) | (in_larger_baskets >= min_baskets - 1)
 
 
 def _extended(found: DataFrame, items: list[str]) -> DataFrame:
     """Merge each two frequent sets of a basket that differ only in their last item."""
     *prefix, last, added = items
-    shared = ["basket", "size", *prefix]
+    shared = ["basket", "size", "bit", *prefix]
     return pairs_within(found, shared, last, F.col("size"), carry=["mask"]).select(
         *shared,
         F.col("left")[last].alias(last),

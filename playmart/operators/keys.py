@@ -39,23 +39,27 @@ def require_not_null(rows: DataFrame, columns: Sequence[str], table: str) -> Non
         raise NotNullViolation(table, {name: n for name, n in zip(columns, counts) if n})
 
 
-def with_identity(
-    rows: DataFrame, name: str, start: int = 1, step: int = 1, scratch: Scratch | None = None
-) -> DataFrame:
-    """Put a gapless sequence ``start``, ``start + step``, ... in front of ``rows``.
+def number_rows(
+    rows: DataFrame, name: str, start: int, step: int, scratch: Scratch
+) -> tuple[DataFrame, int]:
+    """``rows`` behind the gapless sequence ``start``, ``start + step``, ..., and their number.
 
     Each task numbers its own rows and the result is stored, so that a lost executor cannot change
     it. One count per task then shifts those ranges end to end. Nothing is sorted or shuffled, and
     identical rows get different numbers.
     """
-    scratch = scratch or Scratch(rows.sparkSession)
     stored = scratch.store(rows.withColumn("_slot", F.monotonically_increasing_id()))
     task = F.shiftright("_slot", ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(task).count().collect())
     offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[task]
     position = offset + F.col("_slot").bitwiseAND((1 << ROW_BITS) - 1)
-    return stored.select((position * step + start).alias(name), *rows.columns)
+    return stored.select((position * step + start).alias(name), *rows.columns), sum(sizes.values())
+
+
+def with_identity(rows: DataFrame, name: str, start: int = 1, step: int = 1) -> DataFrame:
+    """Put a gapless sequence of ids in front of ``rows``, in no particular order."""
+    return number_rows(rows, name, start, step, Scratch(rows.sparkSession))[0]
 
 
 def with_ordered_identity(rows: DataFrame, name: str, start: int = 1, step: int = 1) -> DataFrame:

@@ -34,8 +34,9 @@ def similar_sets(
         members = work.store(rows.select(F.col(owner).alias("owner"), *token).distinct())
         ordered = work.store(_ordered_tokens(members, token, min_size, work))
         candidates = _candidates(ordered, threshold)
-        probes = join_skewed(ordered.select(F.col("owner").alias("first"), "token"), candidates, "first")
+        firsts = ordered.select(F.col("owner").alias("first"), "token")
         seconds = ordered.select(F.col("owner").alias("second"), "token")
+        probes = join_skewed(firsts, candidates, "first")
         overlaps = (
             join_skewed(probes, seconds, ["second", "token"], "left_semi")
             .groupBy(*candidates.columns)
@@ -43,24 +44,23 @@ def similar_sets(
         )
         n_shared = F.col("n_shared")
         n_union = F.col("both_sizes") - n_shared
-        return materialize(
-            overlaps.where(n_shared * threshold.denominator >= n_union * threshold.numerator).select(
-                "first", "second", "n_shared", (n_shared / n_union).alias("jaccard")
-            )
-        )
+        similar = overlaps.where(n_shared >= _ceil_times(n_union, threshold))
+        jaccard = (n_shared / n_union).alias("jaccard")
+        return materialize(similar.select("first", "second", "n_shared", jaccard))
 
 
 def _ordered_tokens(
     members: DataFrame, token: Sequence[str], min_size: int, work: Scratch
 ) -> DataFrame:
-    """Each ``owner`` and numbered ``token``, with the token's ``position`` and the set's ``size``."""
+    """Each ``owner`` and numbered ``token``, with its ``position`` and the set's ``size``."""
     frequency_class = F.floor(F.log2("count"))
     number = F.shiftleft(frequency_class, ID_BITS) + F.monotonically_increasing_id()
     dictionary = work.store(members.groupBy(*token).count().select(*token, number.alias("token")))
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     numbered = join_skewed(members, dictionary, token).select("owner", "token")
     block = F.shiftright("token", ROW_BITS)
-    return join_skewed(with_position(numbered, ["owner"], block, ["token"], "position"), sizes, "owner")
+    positioned = with_position(numbered, ["owner"], block, ["token"], "position")
+    return join_skewed(positioned, sizes.where(F.col("size") >= min_size), "owner")
 
 
 def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:

@@ -117,13 +117,17 @@ def full_refresh(warehouse: Warehouse, delivery: Delivery, strict: bool = False)
 def table_sizes(warehouse: Warehouse, tables: tuple[TableSpec, ...]) -> DataFrame:
     """``table_name`` and ``n_rows`` for each table."""
     sizes = (
-        warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows"))
+        warehouse.read(table).agg(
+            F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows")
+        )
         for table in tables
     )
     return union_all(sizes)
 
 
-def key_counts(warehouse: Warehouse, tables: tuple[TableSpec, ...], keys: Mapping[str, str]) -> DataFrame:
+def key_counts(
+    warehouse: Warehouse, tables: tuple[TableSpec, ...], keys: Mapping[str, str]
+) -> DataFrame:
     """Each table's rows, and the distinct and null values of the column that ``keys`` names."""
     counts = (
         warehouse.read(table).agg(
@@ -143,7 +147,12 @@ def stored_columns(warehouse: Warehouse, tables: tuple[TableSpec, ...]) -> DataF
     for table in tables:
         types = warehouse.scan(table).drop(LOAD_ID).dtypes
         described += [(table.name, number, *column) for number, column in enumerate(types, start=1)]
-    layout = {"table_name": "string", "column_no": "int", "column_name": "string", "data_type": "string"}
+    layout = {
+        "table_name": "string",
+        "column_no": "int",
+        "column_name": "string",
+        "data_type": "string",
+    }
     columns = literal_rows(warehouse.spark, described, layout)
     return columns.join(table_sizes(warehouse, tables), "table_name")
 

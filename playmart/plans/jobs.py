@@ -131,10 +131,11 @@ def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     for stop_after in (SONGPLAYS.name, None, None):
         restarted = Warehouse(spark, warehouse.database)
         etl.run_etl(restarted, delivery, load_id="delivery", stop_after=stop_after)
-    runs = warehouse.read(LOAD_HISTORY).select("table_name", F.col("run_no").alias("committed_in_run"))
+    runs = warehouse.read(LOAD_HISTORY).drop(LOAD_ID).toDF("table_name", "committed_in_run")
     loads = [(table.name, len(warehouse.loads(table))) for table in CORE_TABLES]
     commits = literal_rows(spark, loads, {"table_name": "string", "n_commits": "int"})
-    return etl.table_sizes(warehouse, CORE_TABLES).join(runs, "table_name").join(commits, "table_name")
+    sizes = etl.table_sizes(warehouse, CORE_TABLES)
+    return sizes.join(runs, "table_name").join(commits, "table_name")
 
 
 def not_null_guard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from playmart.functions.events import EVENT_IDENTITY, plays
 from playmart.matching.exact import join_by_name, length_gap
 from playmart.operators.joins import join_replicated
 from playmart.operators.keys import with_ordered_identity
-from playmart.operators.rows import repeat_rows
+from playmart.operators.rows import count_copies, repeat_rows
 from playmart.plans import etl, layouts, staging, star
 from playmart.sources import json_records
 from playmart.sources.dataset import Dataset
@@ -104,8 +104,8 @@ def songplays_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     artists = layouts.one_row_per_key(star.build_artists(data.songs), ["artist_id"])
     names = stored(ARTISTS, artists).select("artist_id", "name")
-    facts = star.build_songplays(data.events, data.songs).select("start_time", "user_id", "artist_id")
-    return join_replicated(facts, names, "artist_id").select(*facts.columns, "name")
+    named = join_replicated(star.build_songplays(data.events, data.songs), names, "artist_id")
+    return named.select("start_time", "user_id", "artist_id", "name")
 
 
 def artist_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +194,7 @@ def events_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events_per(field: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    value = times.calendar_fields(F.col("start_time"))[field]
-    return start_times(spark, data_dir).groupBy(value.alias(field)).agg(F.count("*").alias("n_events"))
+    return count_copies(star.with_calendar(start_times(spark, data_dir)).select(field), "n_events")
 
 
 def _staged(data: Dataset) -> Warehouse:

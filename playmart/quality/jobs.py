@@ -45,7 +45,9 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staged rows that break each rule, and keep those rows in rule_failures."""
     tables = _staging_tables(spark, data_dir)
-    failures = (staged.failing_rows(rows, name, staged.RULES[name]) for name, rows in tables.items())
+    failures = (
+        staged.failing_rows(rows, name, staged.RULES[name]) for name, rows in tables.items()
+    )
     Warehouse.temporary(spark).append(staged.RULE_FAILURES, union_all(failures))
     return union_all(staged.check_rules(rows, staged.RULES[name]) for name, rows in tables.items())
 

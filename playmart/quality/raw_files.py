@@ -29,7 +29,9 @@ JSON_TYPES = {
 }
 
 
-def record_load_errors(warehouse: Warehouse, delivery: Delivery, load_id: str | None = None) -> None:
+def record_load_errors(
+    warehouse: Warehouse, delivery: Delivery, load_id: str | None = None
+) -> None:
     """Check a delivery without loading it, and keep its bad records in load_errors."""
     spark = warehouse.spark
     with Scratch(spark) as scratch:
@@ -53,7 +55,8 @@ def late_arrivals(records: DataFrame, paths: Sequence[str]) -> DataFrame:
     """For each delivery date, how many of the loadable log lines were how many days late."""
     loaded = staging.parse_log(records, paths).where(json_records.is_good())
     counts = (
-        loaded.select(F.col("delivered_at").cast("date").alias("delivery_date"), "row.ts", "row.page")
+        loaded.select("delivered_at", "row.ts", "row.page")
+        .withColumn("delivery_date", F.col("delivered_at").cast("date"))
         .withColumn("days_late", F.date_diff("delivery_date", utc_date(F.col("ts"))))
         .groupBy("delivery_date", "days_late")
         .agg(F.count("*").alias("n_events"), F.count_if(is_play()).alias("n_plays"))

@@ -151,7 +151,9 @@ def _distinct_counts(rows: DataFrame) -> DataFrame:
         )
         for name, own in slot_of.items()
     )
-    values = rows.selectExpr(f"stack({len(slot_of)}, {cells}) AS (column_name, text, whole, fraction)")
+    values = rows.selectExpr(
+        f"stack({len(slot_of)}, {cells}) AS (column_name, text, whole, fraction)"
+    )
     return (
         values.where("text IS NOT NULL OR whole IS NOT NULL OR fraction IS NOT NULL")
         .distinct()
@@ -162,7 +164,7 @@ def _distinct_counts(rows: DataFrame) -> DataFrame:
 
 def dedupe_events(events: DataFrame) -> DataFrame:
     """Keep the earliest record of each session position, and one copy of every other record."""
-    identified = has_listener() & F.col("session_id").isNotNull() & F.col("item_in_session").isNotNull()
+    identified = has_listener() & F.isnotnull("session_id") & F.isnotnull("item_in_session")
     earliest = first_per_group(
         events.where(identified), EVENT_IDENTITY, nulls_last("ts", *events.columns)
     )

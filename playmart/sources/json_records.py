@@ -52,8 +52,8 @@ def with_json_object(records: DataFrame, shape: DataType) -> DataFrame:
     Spark stops parsing after the first value and would overlook whatever follows it. The text is
     therefore parsed inside a frame, whose closing mark is reached only if nothing is left over.
     """
-    frame = StructType().add("values", ArrayType(shape)).add("closed", BooleanType())
-    frame.add("error", StringType())
+    parts = {"values": ArrayType(shape), "closed": BooleanType(), "error": StringType()}
+    frame = StructType([StructField(name, kind) for name, kind in parts.items()])
     framed = F.concat(F.lit('{"values":['), "text", F.lit('],"closed":true}'))
     # A generator keeps later filters from copying the parse into their own conditions.
     parsed = F.explode(F.array(F.from_json(framed, frame, STRICT_JSON)))
@@ -143,9 +143,11 @@ def _with_texts(records: DataFrame, names: Sequence[str], paths: Sequence[str])
     parsed = with_json_object(records, _text_struct(wanted))
     if wanted == keys:
         return parsed.withColumn("_texts", F.col("object").cast(_text_struct(names))).drop("object")
-    by_number = F.col("object").cast(_text_struct([f"key{i}" for i in range(len(wanted))]))
+    # Spark looks fields up without regard to case, so keys are renamed by position first.
+    fields = {key: f"key_{number}" for number, key in enumerate(wanted)}
+    top_level = F.col("object").cast(_text_struct(list(fields.values())))
     values = [
-        F.try_variant_get("_tree", path, "string") if key is None else by_number[f"key{wanted.index(key)}"]
+        F.try_variant_get("_tree", path, "string") if key is None else top_level[fields[key]]
         for key, path in zip(keys, paths)
     ]
     texts = F.struct(*(value.alias(name) for name, value in zip(names, values)))

@@ -92,7 +92,8 @@ class ArchiveStore:
 
     @staticmethod
     def _lines(archive: DataFrame, prefix: str) -> DataFrame:
-        return archive.where(F.col("file_path").startswith(prefix)).withColumnRenamed("line", "text")
+        wanted = archive.where(F.col("file_path").startswith(prefix))
+        return wanted.withColumnRenamed("line", "text")
 
 
 def stream_parquet(

@@ -145,7 +145,7 @@ def trending_songs(
 def _keep_aggregate(
     warehouse: Warehouse, table: TableSpec, aggregate: DataFrame, interval: str | None
 ) -> StreamingQuery:
-    """Update mode emits the full new value of each changed key, so a replayed upsert is harmless."""
+    """Update mode emits the whole new value of a changed key, so a replayed upsert is harmless."""
     warehouse.create(table)
 
     def write_batch(changed: DataFrame, load_id: str) -> None:

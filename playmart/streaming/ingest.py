@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.events import is_play
+from playmart.functions.events import EVENT_IDENTITY, is_play
 from playmart.incremental.deliveries import unseen_events
 from playmart.plans import etl, staging
 from playmart.scratch import Scratch
@@ -20,7 +20,9 @@ from playmart.tables.star import REJECTED_LOG_LINES, SONGPLAYS, STAGING_EVENTS
 STAGING_BY_FILE = TableSpec(
     "staging_events_by_file", {**STAGING_EVENTS.types, "file_path": "string"}
 )
-DISTINCT_EVENTS = TableSpec("distinct_events", STAGING_EVENTS.types)
+DISTINCT_EVENTS = TableSpec(
+    "distinct_events", STAGING_EVENTS.types, order_by=("ts", *EVENT_IDENTITY)
+)
 
 
 def ingest_log(
@@ -48,7 +50,9 @@ def ingest_log(
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:
     """What ``ingest_log`` has loaded and rejected of each file."""
-    loaded = warehouse.read(STAGING_BY_FILE).select("file_path", "page", "ts", F.lit(True).alias("ok"))
+    loaded = warehouse.read(STAGING_BY_FILE).select(
+        "file_path", "page", "ts", F.lit(True).alias("ok")
+    )
     rejected = warehouse.read(REJECTED_LOG_LINES).select("file_path", F.lit(False).alias("ok"))
     return (
         loaded.unionByName(rejected, allowMissingColumns=True)
@@ -80,8 +84,8 @@ def dedupe_events(
 ) -> StreamingQuery:
     """Append the first copy of every record to distinct_events, however late the repeats come.
 
-    The table itself is the memory. ``dropDuplicates`` without a watermark would keep a second copy
-    of the whole log in the state store.
+    The table itself is the memory, stored in time order so that a batch reads only its own days.
+    ``dropDuplicates`` without a watermark would keep the whole log again in the state store.
     """
     warehouse.create(DISTINCT_EVENTS)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.events import SUBMIT_UPGRADE_PAGE, UPGRADE_PAGE, is_play, listener_events
 from playmart.functions.numbers import floor_div
 from playmart.functions.times import MINUTE_MS, week_number
+from playmart.incremental.deliveries import days_of, on_days
 from playmart.operators.joins import join_skewed
 from playmart.scratch import Scratch
 from playmart.streaming import runner
@@ -179,10 +180,10 @@ def upgrade_attribution(
 
     def write_batch(batch: DataFrame, load_id: str) -> None:
         warehouse.append(UPGRADE_EVENTS, batch.distinct(), load_id)
-        touched = framed(warehouse.read_load(UPGRADE_EVENTS, load_id)).select("user_id", "frame")
-        affected = join_skewed(
-            framed(warehouse.read(UPGRADE_EVENTS)), touched.distinct(), touched.columns, "left_semi"
-        )
+        arrived = warehouse.read_load(UPGRADE_EVENTS, load_id)
+        nearby = warehouse.read(UPGRADE_EVENTS).where(on_days(days_of(arrived), 2 * ATTRIBUTION_MS))
+        touched = framed(arrived).select("user_id", "frame").distinct()
+        affected = join_skewed(framed(nearby), touched, touched.columns, "left_semi")
         warehouse.upsert(UPGRADE_ATTRIBUTIONS, attribute_views(affected.distinct()))
 
     stream = (

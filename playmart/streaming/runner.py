@@ -26,7 +26,7 @@ def start(
 
     Progress is kept beside the tables, under ``name``. After a crash Spark replays the unfinished
     batch with the same rows and the same load id, so writes keyed by that id happen exactly once.
-    The id includes the query's own, so a stream restarted from scratch is not mistaken for a replay.
+    The id includes the query's own, so a stream begun anew is not mistaken for a replay.
 
     With an ``interval`` such as '1 minute' the stream keeps running. Without one it stops when it
     has caught up, which suits a scheduler.

@@ -86,7 +86,9 @@ class TableSpec:
     @property
     def schema(self) -> T.StructType:
         """The declared columns as a Spark schema."""
-        return T.StructType([T.StructField(name, COLUMN_TYPES[kind]) for name, kind in self.types.items()])
+        return T.StructType(
+            [T.StructField(name, COLUMN_TYPES[kind]) for name, kind in self.types.items()]
+        )
 
     @property
     def partition_columns(self) -> list[str]:
@@ -117,7 +119,9 @@ class TableSpec:
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their folder values, in the catalog's column order and types."""
         derived = {partition.name: partition.value() for partition in self.partitions}
-        casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.stored_types.items())
+        casts = (
+            f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.stored_types.items()
+        )
         return rows.withColumns(derived).selectExpr(*casts)
 
     def arrange(self, rows: DataFrame, folders: list[str]) -> DataFrame:

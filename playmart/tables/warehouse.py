@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 
 from playmart import filesystem
 from playmart.operators.joins import join_skewed
-from playmart.operators.keys import require_not_null, with_identity
+from playmart.operators.keys import number_rows, require_not_null
+from playmart.operators.rows import union_all
 from playmart.scratch import Scratch, new_folder
 from playmart.tables.spec import LOAD_ID, TableSpec
 
+# Table properties that spare an append from searching the whole table for its largest id.
+LAST_IDENTITY = "playmart.last_identity"
+LOADS_SEEN = "playmart.loads_seen"
+
 
 def new_load_id() -> str:
     """A load id that no other load has."""
@@ -116,14 +121,17 @@ class Warehouse:
         if load_id in loads:
             return
         rows = rows.select(*(name for name in table.columns if name != table.identity))
+        if not table.identity:
+            self._write_load(table, rows, load_id)
+            return
+        last_id = self._last_identity(table, len(loads))
         with Scratch(self.spark) as scratch:
-            if table.identity:
-                largest = self.scan(table).agg(F.max(table.identity)).first()[0] if loads else None
-                rows = with_identity(rows, table.identity, (largest or 0) + 1, scratch=scratch)
-            folders = [name for name in table.partition_columns if name != LOAD_ID]
-            self._write(table, rows.withColumn(LOAD_ID, F.lit(load_id)), folders)
-        if not folders:
-            self._record_load(table, load_id)
+            rows, n_rows = number_rows(rows, table.identity, last_id + 1, 1, scratch)
+            self._write_load(table, rows, load_id)
+        self.spark.sql(
+            f"ALTER TABLE {self.name_of(table)} SET TBLPROPERTIES "
+            f"('{LAST_IDENTITY}' = '{last_id + n_rows}', '{LOADS_SEEN}' = '{len(loads) + 1}')"
+        )
 
     def append_by_position(
         self,
@@ -166,9 +174,11 @@ class Warehouse:
             self.replace_folders(table, rows)
             return
         (folder,) = table.partition_columns
-        changes = table.as_stored(rows).withColumn("_keep", F.lit(True))
-        if removed is not None:
-            changes = changes.unionByName(table.as_stored(removed).withColumn("_keep", F.lit(False)))
+        changes = union_all(
+            table.as_stored(part).withColumn("_keep", F.lit(keep))
+            for part, keep in ((rows, True), (removed, False))
+            if part is not None
+        )
         match = F.struct(*(on or table.key)).alias("_match")
         with Scratch(self.spark) as scratch:
             changes = scratch.store(changes)
@@ -187,7 +197,7 @@ class Warehouse:
     def delete(self, table: TableSpec, keys: DataFrame) -> None:
         """Remove the rows whose key is in ``keys``, rewriting only the folders that hold one."""
         doomed = self.scan(table).join(keys, list(table.key), "left_semi")
-        self.upsert(table, doomed.limit(0), removed=doomed)
+        self.upsert(table, doomed.where(F.lit(False)), removed=doomed)
 
     def _write(self, table: TableSpec, rows: DataFrame, folders: list[str]) -> None:
         if table.not_null:
@@ -195,12 +205,24 @@ class Warehouse:
         arranged = table.arrange(table.as_stored(rows), folders)
         arranged.write.insertInto(self.name_of(table), overwrite=True)
 
-    def _record_load(self, table: TableSpec, load_id: str) -> None:
-        """Give a load its folder even if it had no rows, so that it counts as committed."""
-        self.spark.sql(
-            f"ALTER TABLE {self.name_of(table)} "
-            f"ADD IF NOT EXISTS PARTITION ({LOAD_ID} = {_quoted(load_id)})"
-        )
+    def _write_load(self, table: TableSpec, rows: DataFrame, load_id: str) -> None:
+        """A load with a single folder gets it even without rows, so that it counts as committed."""
+        folders = [name for name in table.partition_columns if name != LOAD_ID]
+        self._write(table, rows.withColumn(LOAD_ID, F.lit(load_id)), folders)
+        if not folders:
+            self.spark.sql(
+                f"ALTER TABLE {self.name_of(table)} "
+                f"ADD IF NOT EXISTS PARTITION ({LOAD_ID} = {_quoted(load_id)})"
+            )
+
+    def _last_identity(self, table: TableSpec, n_loads: int) -> int:
+        """The largest id so far, from a scan only if the last append's note is out of date."""
+        if n_loads == 0:
+            return 0
+        noted = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
+        if noted.get(LOADS_SEEN) == str(n_loads):
+            return int(noted[LAST_IDENTITY])
+        return self.scan(table).agg(F.max(table.identity)).first()[0] or 0
 
     def _empty_folder(self, table: TableSpec, column: str, value: object) -> None:
         """A dynamic overwrite skips a folder that gets no rows. It stays on record, but empty."""

@@ -9,6 +9,9 @@ from playmart.session import build_session
 from playmart.tables import Warehouse
 from tests import odd_data
 
+# Tiny jobs finish sooner if the JVM does not stop to optimise.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,8 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[8]",
         {
             "spark.driver.memory": "6g",
-            # Tiny jobs finish sooner if the JVM does not stop to optimise.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -27,7 +27,20 @@ USERS = ["417"] * 6 + ["1", "2", "3", "10", "20", "～", "\U0001f3b6", "", None]
 PAGES = ["NextSong"] * 12 + ["Upgrade", "Upgrade", "Submit Upgrade", "Home", "nextsong", None]
 AGENTS = ["A/1 (Phone; rev 1)", '"A/2 ( TV )"', "bare/1", "A/3 (", "A (Car", "A (;x) (Phone)", None]
 DAYS = [0, 1, 2, 3, 5, 6, 7, 13, 26, 27, 28, 31, 33, 34, 35, 40, 41, 45]
-OFFSETS = [0, 1, 999, 1000, 100_000, 200_000, 30 * MINUTE, HOUR - 1, HOUR, HOUR + 1, 6 * HOUR, DAY - 1]
+OFFSETS = [
+    0,
+    1,
+    999,
+    1000,
+    100_000,
+    200_000,
+    30 * MINUTE,
+    HOUR - 1,
+    HOUR,
+    HOUR + 1,
+    6 * HOUR,
+    DAY - 1,
+]
 LOG_KEYS = [
     *("artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level"),
     *("location", "method", "page", "registration", "sessionId", "song", "status", "ts"),
@@ -45,7 +58,9 @@ def event(rng: random.Random) -> dict:
         "auth": pick(["Logged In", None]),
         "first_name": pick(["Ada", "Ada", "", None]),
         "gender": pick(["F", "M", None]),
-        "item_in_session": pick([0, 1, 2, 3, 4, 7, 65_535, 65_536, 65_540, 2**31 - 1, -(2**31), None]),
+        "item_in_session": pick(
+            [0, 1, 2, 3, 4, 7, 65_535, 65_536, 65_540, 2**31 - 1, -(2**31), None]
+        ),
         "last_name": pick(["～", "\U0001f3b6", None]),
         "length": pick(LENGTHS),
         "level": pick(["free", "free", "paid", "paid", "Paid", None]),
@@ -78,7 +93,9 @@ def song(rng: random.Random) -> dict:
     }
 
 
-def as_json(rng: random.Random, row: dict, keys: list[str], breaks: list[dict], **layout: int) -> str:
+def as_json(
+    rng: random.Random, row: dict, keys: list[str], breaks: list[dict], **layout: int
+) -> str:
     """``row`` as a record that is usually loadable, but not always."""
     record = {}
     for key, value in zip(keys, row.values()):
@@ -110,9 +127,16 @@ def tables(seed: int = 1) -> dict[str, pa.Table]:
     next_songs += [{**songs[0], "song_id": "NEW", "artist_id": "NEW", "title": "Nothing",
                     "artist_name": "Ann", "duration": 200.0}] * 2
 
-    log_breaks = [{"ts": "noon"}, {"status": 2**31, "ts": 1.5}, {"itemInSession": 1.5}, {"length": "3:41"}]
+    log_breaks = [
+        {"ts": "noon"},
+        {"status": 2**31, "ts": 1.5},
+        {"itemInSession": 1.5},
+        {"length": "3:41"},
+    ]
     lines = [("log_data/blank.json", 1, DELIVERED, "  ")]
-    for number, path in enumerate(["log_data/1/a.json", "log_data/b.json", "log_data_retry/a.json", "x/a"]):
+    for number, path in enumerate(
+        ["log_data/1/a.json", "log_data/b.json", "log_data_retry/a.json", "x/a"]
+    ):
         breaks = log_breaks if number % 2 == 0 else []
         for line_no in range(1, 90):
             text = as_json(rng, rng.choice([event(rng), rng.choice(events)]), LOG_KEYS, breaks)
@@ -122,7 +146,9 @@ def tables(seed: int = 1) -> dict[str, pa.Table]:
         (
             f"{rng.choice(['song_data/A', 'song_data/A', 'song_data_extra', 'x'])}/{number}.json",
             DELIVERED,
-            as_json(rng, song(rng), STAGING_SONGS.columns, song_breaks, indent=rng.choice([None, 1])),
+            as_json(
+                rng, song(rng), STAGING_SONGS.columns, song_breaks, indent=rng.choice([None, 1])
+            ),
         )
         for number in range(90)
     ]

@@ -31,7 +31,9 @@ def delivery(tmp_path) -> Delivery:
     played = {"page": "NextSong", "ts": 1000, "userId": 1, "song": "A", "artist": "B", "length": 9}
     # The last log line is corrupt on purpose.
     (tmp_path / "log.json").write_text(f'{json.dumps(played)}\n{{"ts": 5000}}\noops\n')
-    (tmp_path / "song.json").write_text('{"song_id": "S", "title": "A", "artist_name": "B", "duration": 9}')
+    (tmp_path / "song.json").write_text(
+        '{"song_id": "S", "title": "A", "artist_name": "B", "duration": 9}'
+    )
     (tmp_path / "paths.json").write_text(json.dumps({"jsonpaths": LOG_PATHS}))
     return Delivery(f"{tmp_path}/log", LOG_PATHS, f"{tmp_path}/song")
 

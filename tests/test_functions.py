@@ -36,7 +36,9 @@ def test_calendar_fields_ignore_the_session_time_zone(spark, zone):
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         moment = times.start_time(F.col("ts"))
         millis = frame(spark, ts=pa.array([row[0] for row in CALENDAR]))
-        rows = millis.select("ts", moment, F.struct(*times.calendar_fields(moment).values())).collect()
+        rows = millis.select(
+            "ts", moment, F.struct(*times.calendar_fields(moment).values())
+        ).collect()
     assert [(ts, start, tuple(fields)) for ts, start, fields in rows] == CALENDAR
 
 
@@ -49,9 +51,15 @@ def test_a_date_rounds_down_although_a_start_time_rounds_toward_zero(spark):
 @pytest.mark.parametrize(
     ("kind", "cases"),
     [
-        (ShortType(), {"7": 7, "-32768": -32768, "40000": None, "1.5": None, "2e3": 2000, "x": None}),
+        (
+            ShortType(),
+            {"7": 7, "-32768": -32768, "40000": None, "1.5": None, "2e3": 2000, "x": None},
+        ),
         (LongType(), {"1.6E12": 1_600_000_000_000, str(2**63): None, "1e-30": None, "1e99": None}),
-        (FloatType(), {"1.5": 1.5, "-2": -2.0, "1e50": None, "NaN": None, "1f": None, "3:41": None}),
+        (
+            FloatType(),
+            {"1.5": 1.5, "-2": -2.0, "1e50": None, "NaN": None, "1f": None, "3:41": None},
+        ),
     ],
 )
 def test_only_numbers_that_fit_are_parsed(spark, ansi, kind, cases):
@@ -66,5 +74,11 @@ def test_folding_keeps_accents_and_tabs(spark):
 
 
 def test_platform_is_the_first_item_in_brackets(spark):
-    agents = {"A ( Big TV ; x)": "Big TV", "A (Car": "Car", "A () (B)": None, "bare": None, None: None}
+    agents = {
+        "A ( Big TV ; x)": "Big TV",
+        "A (Car": "Car",
+        "A () (B)": None,
+        "bare": None,
+        None: None,
+    }
     assert applied(spark, text.platform, list(agents)) == list(agents.values())

@@ -56,18 +56,18 @@ def test_a_merge_survives_a_crash_and_a_resent_delivery(spark, warehouse):
     assert warehouse.read(REJECTED_PLAYS).count() == 1
 
 
-@pytest.mark.parametrize(
-    ("method", "table"), [("append", facts.SUPERSEDED_FACTS), ("append", SONGPLAYS), ("delete", SONGPLAYS)]
-)
-def test_a_rematch_replaces_exactly_the_recovered_facts(spark, warehouse, method, table):
+def test_a_rematch_replaces_exactly_the_recovered_facts(spark, warehouse):
     """All five plays give the same fact columns, so only their number tells them apart."""
     plays = [play_of(title) for title in ("Known", "No id", "Late", "Late", "Never")]
     fill(warehouse, plays, [song("Known", "S1"), song("No id", None)])
     known = bag(warehouse.read(SONGPLAYS).where("song_id = 'S1'"))
-    arrivals = songs_of(spark, [song("Late", "S2"), song("Late", "S3"), song("Known", "S4"), song("No id", "S5")])
+    arrivals = songs_of(
+        spark, [song("Late", "S2"), song("Late", "S3"), song("Known", "S4"), song("No id", "S5")]
+    )
 
-    with crashing_after(method, table), pytest.raises(Crash):
-        facts.rematch_late_catalog(warehouse, arrivals, "songs-2")
+    for write in [("append", facts.SUPERSEDED_FACTS), ("append", SONGPLAYS), ("delete", SONGPLAYS)]:
+        with crashing_after(*write), pytest.raises(Crash):
+            facts.rematch_late_catalog(warehouse, arrivals, "songs-2")
     for load_id in ("songs-2", "songs-2", "songs-2-resent"):
         facts.rematch_late_catalog(warehouse, arrivals, load_id)
 
@@ -92,7 +92,9 @@ def test_an_export_leaves_other_days_alone_and_can_be_repeated(spark, warehouse)
 
 
 def test_a_late_event_never_overwrites_a_user_and_a_repeat_writes_nothing(spark, warehouse):
-    dimensions.upsert_users(warehouse, events_of(spark, [play(user_id=u, level="paid") for u in "123"]))
+    dimensions.upsert_users(
+        warehouse, events_of(spark, [play(user_id=u, level="paid") for u in "123"])
+    )
     delivery = events_of(
         spark,
         [

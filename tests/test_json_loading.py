@@ -57,7 +57,9 @@ RECORDS = {
 
 
 def parse(spark, texts: list[str], columns: str, paths: list[str]) -> list[tuple]:
-    parsed = json_records.parse_records(frame(spark, text=texts), StructType.fromDDL(columns), paths)
+    parsed = json_records.parse_records(
+        frame(spark, text=texts), StructType.fromDDL(columns), paths
+    )
     return [
         tuple(record.row) if record.verdict == "good" else (record.verdict, record.column_name)
         for record in parsed.collect()
@@ -101,15 +103,22 @@ def test_a_path_list_is_read_from_its_file(spark, tmp_path):
 
 def test_a_prefix_reaches_nested_folders_and_longer_names(spark, tmp_path):
     root = tmp_path / "with [brackets]"
-    write(root, {"log/b.json": "b", "log/2018/a.json.gz": "a", "log2/c.json": "c", "other/d.json": "d"})
+    write(
+        root,
+        {"log/b.json": "b", "log/2018/a.json.gz": "a", "log2/c.json": "c", "other/d.json": "d"},
+    )
     assert bag(FileStore().lines(spark, f"{root}/log"), "text") == Counter([("a",), ("b",), ("c",)])
 
 
 def test_rejects_have_true_line_numbers_although_files_are_split(spark, warehouse, tmp_path):
     bad_at = {1, 77, 78, 400}
-    lines = ["oops" if n in bad_at else "" if n % 50 == 0 else f'{{"ts": {n}}}' for n in range(1, 401)]
+    lines = [
+        "oops" if n in bad_at else "" if n % 50 == 0 else f'{{"ts": {n}}}' for n in range(1, 401)
+    ]
     write(tmp_path, {"log/a.json": "\n".join(lines), "log/b.json": '{"ts": 0}\r\n{"ts": "x"}\r\n'})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
+    ):
         staging.load_log_events(warehouse, delivery_in(tmp_path))
     rejects = {
         (Path(row.file_path).name, row.line_no, row.text)
@@ -121,7 +130,10 @@ def test_rejects_have_true_line_numbers_although_files_are_split(spark, warehous
 
 
 def test_a_song_file_may_span_lines_or_hold_one_song_per_line(warehouse, tmp_path):
-    write(tmp_path / "one", {"song/A/a.json": '{\n "year": 1\n}', "song/b.json": '{"year": 40000}', "song/c": ""})
+    write(
+        tmp_path / "one",
+        {"song/A/a.json": '{\n "year": 1\n}', "song/b.json": '{"year": 40000}', "song/c": ""},
+    )
     write(tmp_path / "many", {"song/all.json": '{"year": 2}\n{"year": 3}\n'})
     staging.load_song_catalog(warehouse, delivery_in(tmp_path / "one"))
     staging.load_song_catalog(warehouse, delivery_in(tmp_path / "many", song_lines=True))
@@ -133,7 +145,9 @@ def test_a_strict_load_fails_whole_and_names_the_record(warehouse, tmp_path):
     write(tmp_path / "good", {"log/a.json": '{"ts": 1}\n\n'})
     write(tmp_path / "bad", {"log/a.json": '{"ts": 2}\n{"status": "OK"}\n', "song/a.json": "oops"})
     staging.load_log_events(warehouse, delivery_in(tmp_path / "good"), strict=True)
-    with pytest.raises(staging.BadRecordError, match=r"bad_value in column status at .*a.json, line 2"):
+    with pytest.raises(
+        staging.BadRecordError, match=r"bad_value in column status at .*a.json, line 2"
+    ):
         staging.load_log_events(warehouse, delivery_in(tmp_path / "bad"), strict=True)
     with pytest.raises(staging.BadRecordError, match="not_an_object"):
         staging.load_song_catalog(warehouse, delivery_in(tmp_path / "bad"), strict=True)

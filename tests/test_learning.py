@@ -43,7 +43,9 @@ def scene_events(spark):
         for session in range(4)
         for step in range(6)
     ]
-    return events_of(spark, plays + [play(artist=None), play(user_id="", artist="x"), play(ts=None, page=None)])
+    return events_of(
+        spark, plays + [play(artist=None), play(user_id="", artist="x"), play(ts=None, page=None)]
+    )
 
 
 def area_under_roc(scores: np.ndarray, positive: np.ndarray) -> float:
@@ -56,7 +58,9 @@ def test_recommendations_are_new_beat_popularity_and_ignore_the_future(scene_eve
     recommended = recommender.recommend()
     rows = bag(recommended, "user_id", "rank", "artist", "score")
     earlier = scene_events.where(F.col("ts") < CUT_MS)
-    heard, later = bag(earlier, "user_id", "artist"), bag(scene_events.subtract(earlier), "user_id", "artist")
+    heard, later = bag(earlier, "user_id", "artist"), bag(
+        scene_events.subtract(earlier), "user_id", "artist"
+    )
     assert Counter(user for user, *_ in rows) == {str(user): 10 for user in range(160)}
     assert not any((user, artist) in heard for user, _, artist, _ in rows)
 
@@ -68,7 +72,9 @@ def test_recommendations_are_new_beat_popularity_and_ignore_the_future(scene_eve
 
 
 def test_a_listener_gets_all_unplayed_artists_if_there_are_fewer_than_ten(spark, odd_dir):
-    before = Dataset(spark, odd_dir).events.where(f"page = 'NextSong' AND user_id <> '' AND ts < {CUT_MS}")
+    before = Dataset(spark, odd_dir).events.where(
+        f"page = 'NextSong' AND user_id <> '' AND ts < {CUT_MS}"
+    )
     heard = bag(before.dropna(subset="artist"), "user_id", "artist")
     users, artists = map(set, zip(*heard))
     unplayed = {(user, artist) for user in users for artist in artists} - heard.keys()
@@ -78,7 +84,9 @@ def test_a_listener_gets_all_unplayed_artists_if_there_are_fewer_than_ten(spark,
 def test_churn_scores_rank_as_well_as_recency_and_ignore_the_future(events):
     scores = churn.score_churn(events, LAST_TWO_WEEKS)
     table = scores.toPandas().set_index("user_id")
-    plays = events.where("page = 'NextSong' AND user_id <> ''").select("user_id", "ts").dropna().toPandas()
+    plays = events.where(
+        "page = 'NextSong' AND user_id <> ''"
+    ).select("user_id", "ts").dropna().toPandas()
     last_play = plays[plays.ts < CUT_MS].groupby("user_id").ts.max()
     stayed = set(plays[(plays.ts >= CUT_MS) & (plays.ts < CUT_MS + 14 * DAY)].user_id)
     assert table.churned.to_dict() == {user: user not in stayed for user in last_play.index}
@@ -90,11 +98,15 @@ def test_churn_scores_rank_as_well_as_recency_and_ignore_the_future(events):
     evaluation = churn.evaluate(scores)
     assert (evaluation.value, evaluation.baseline) == pytest.approx((model, recency), abs=0.002)
     blind = churn.score_churn(events.where(F.col("ts") < CUT_MS), LAST_TWO_WEEKS)
-    assert dict(blind.select("user_id", "churn_probability").collect()) == table.churn_probability.to_dict()
+    assert dict(
+        blind.select("user_id", "churn_probability").collect()
+    ) == table.churn_probability.to_dict()
 
 
 def test_churn_falls_back_on_recency_when_there_is_nothing_to_learn(spark):
-    events = events_of(spark, [play(user_id="1", ts=CUT_MS - 1), play(user_id="2", ts=CUT_MS - 7 * DAY)])
+    events = events_of(
+        spark, [play(user_id="1", ts=CUT_MS - 1), play(user_id="2", ts=CUT_MS - 7 * DAY)]
+    )
     scores = churn.score_churn(events, LAST_TWO_WEEKS)
     risk = dict(scores.select("user_id", "churn_probability").collect())
     assert 0 <= risk["1"] < risk["2"] <= 1
@@ -116,7 +128,11 @@ def test_segments_are_tight_and_all_used(events):
 
 
 def test_habits_are_shares_of_the_utc_day_and_equal_ones_share_a_segment(spark):
-    plays = [play(user_id=u, ts=ts, level=level) for u in "12" for ts, level in [(-1, "paid"), (T0, "Paid")]]
+    plays = [
+        play(user_id=u, ts=ts, level=level)
+        for u in "12"
+        for ts, level in [(-1, "paid"), (T0, "Paid")]
+    ]
     assert bag(segments.listener_segments(events_of(spark, plays)).drop("user_id")) == {
         (0.5, 0.0, 0.0, 0.5, 0.5, 0): 2
     }
@@ -126,18 +142,31 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(events):
     forecasts = forecast.forecast_location_plays(events, LAST_WEEK)
     evaluation = forecast.evaluate(forecasts)
     assert evaluation.value < 0.9 * evaluation.baseline
-    blind = forecast.forecast_location_plays(events.where(F.col("ts") < midnight_ms(LAST_WEEK)), LAST_WEEK)
+    blind = forecast.forecast_location_plays(
+        events.where(F.col("ts") < midnight_ms(LAST_WEEK)), LAST_WEEK
+    )
     assert bag(blind.drop("actual_plays")) == bag(forecasts.drop("actual_plays"))
 
 
 def test_the_forecast_counts_naive_and_actual_plays_per_day(spark):
     start = midnight_ms(LAST_WEEK)
-    times = {"Old": [-1999], "Busy": [start - 1, start - 1, start - 7 * DAY, start], "New": [start], "": [0]}
-    events = events_of(spark, [play(location=place, ts=ts) for place, moments in times.items() for ts in moments])
+    times = {
+        "Old": [-1999],
+        "Busy": [start - 1, start - 1, start - 7 * DAY, start],
+        "New": [start],
+        "": [0],
+    }
+    events = events_of(
+        spark, [play(location=place, ts=ts) for place, moments in times.items() for ts in moments]
+    )
     rows = forecast.forecast_location_plays(events, LAST_WEEK).collect()
     assert Counter(row.location for row in rows) == {"Old": 7, "Busy": 7}
     assert all(row.forecast_plays >= 0 for row in rows)
-    counted = {(r.play_date.day, r.naive_plays, r.actual_plays) for r in rows if r.naive_plays + r.actual_plays}
+    counted = {
+        (r.play_date.day, r.naive_plays, r.actual_plays)
+        for r in rows
+        if r.naive_plays + r.actual_plays
+    }
     assert counted == {(11, 1, 1), (17, 2, 0)}
 
 

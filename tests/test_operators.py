@@ -68,9 +68,14 @@ def test_a_hot_key_is_split_in_a_tolerance_join(spark, skewed):
 
 @pytest.mark.parametrize("tolerance", [0.5, 2, 10])
 def test_a_tolerance_join_finds_every_partner_across_bins(spark, rng, tolerance):
-    left, right = ([(rng.choice("ab"), rng.randint(-80, 80) / 4) for _ in range(80)] for _ in range(2))
+    left, right = (
+        [(rng.choice("ab"), rng.randint(-80, 80) / 4) for _ in range(80)] for _ in range(2)
+    )
     joined = joins.join_within(
-        pairs_frame(spark, left, "k", "x"), pairs_frame(spark, right, "j", "y"), {"k": "j"}, ("x", "y"), tolerance
+        pairs_frame(spark, left, "k", "x"), pairs_frame(spark, right, "j", "y"), {"k": "j"}, (
+            "x",
+            "y",
+        ), tolerance
     )
     assert bag(joined) == Counter(
         (k, x, j, y) for k, x in left for j, y in right if k == j and abs(x - y) < tolerance
@@ -80,7 +85,9 @@ def test_a_tolerance_join_finds_every_partner_across_bins(spark, rng, tolerance)
 def test_a_dimension_is_broadcast_only_below_the_measured_limit(spark):
     facts, dimension = frame(spark, k=[1, 2]), frame(spark, k=[1], name=["x" * 100])
     with settings(spark, NO_BROADCASTS):
-        small, large = (joins.join_replicated(facts, dimension, "k", limit) for limit in (1000, 100))
+        small, large = (
+            joins.join_replicated(facts, dimension, "k", limit) for limit in (1000, 100)
+        )
         assert "BroadcastHashJoin" in physical_plan(small)
         assert "Broadcast" not in physical_plan(large, run=True)
     assert bag(small) == bag(large) == Counter([(1, "x" * 100), (2, None)])
@@ -100,7 +107,10 @@ def test_rows_are_repeated_beyond_one_chunk(spark):
 
 
 def test_neighbours_and_running_totals_carry_across_blocks(spark, rng):
-    groups = {key: sorted(rng.sample(range(-60, 60), n)) for key, n in [("hot", 70), (None, 9), ("one", 1)]}
+    groups = {
+        key: sorted(rng.sample(range(-60, 60), n))
+        for key, n in [("hot", 70), (None, 9), ("one", 1)]
+    }
     table = pairs_frame(spark, [(k, v) for k, values in groups.items() for v in values], "k", "v")
     block = int_div(F.col("v"), 7)
 
@@ -110,14 +120,18 @@ def test_neighbours_and_running_totals_carry_across_blocks(spark, rng):
     )
     summed = ordered.with_running_total(table, ["k"], block, ["v"], F.col("v"), "total")
     assert bag(summed) == Counter(
-        (k, v, total) for k, values in groups.items() for v, total in zip(values, accumulate(values))
+        (k, v, total) for k, values in groups.items() for v, total in zip(
+            values, accumulate(values)
+        )
     )
 
 
 def test_medians_are_exact(spark, rng):
     spread = [0, 1, 1, 2, -(10**7), 10**7, 3 * 10**9]
     groups = {size: [rng.choice(spread) for _ in range(size)] for size in range(1, 30)}
-    table = pairs_frame(spark, [(k, v) for k, values in groups.items() for v in [*values, None]], "k", "v")
+    table = pairs_frame(
+        spark, [(k, v) for k, values in groups.items() for v in [*values, None]], "k", "v"
+    )
     medians = dict(ordered.exact_median(table, "k", "v").collect())
     assert medians == {k: statistics.median(values) for k, values in groups.items()}
 
@@ -140,30 +154,41 @@ def test_tiles_give_each_pair_once(spark):
     )
 
 
-@pytest.mark.parametrize("large_basket", [4, 1000])
-def test_frequent_sets_are_exact_whether_or_not_baskets_are_held_back(spark, rng, large_basket):
+@pytest.mark.parametrize("large_basket", [1, 4, 1000])
+def test_frequent_sets_are_exact_whichever_baskets_count_as_large(spark, rng, large_basket):
     baskets = [rng.sample(range(14), rng.choice([1, 2, 3, 5, 12, 14])) for _ in range(30)]
-    table = pairs_frame(spark, [(b, i) for b, items in enumerate(baskets) for i in items * 2], "b", "i")
+    table = pairs_frame(
+        spark, [(b, i) for b, items in enumerate(baskets) for i in items * 2], "b", "i"
+    )
     found = frequent_itemsets(table, F.col("b"), F.col("i"), 8, 3, large_basket)
     assert found.n_baskets == len(baskets)
     for size in (1, 2, 3):
-        counts = Counter(subset for items in baskets for subset in combinations(sorted(items), size))
-        assert bag(found.by_size[size]) == {(*subset, n): 1 for subset, n in counts.items() if n >= 8}
-
-
-def test_a_giant_basket_counts_without_being_enumerated(spark):
-    """Its 200 million pairs would not finish in a test."""
-    giant = spark.range(20_000).select(F.lit(-1).alias("b"), F.col("id").alias("i"))
-    singles = spark.range(40_000).select(F.col("id").alias("b"), (F.col("id") % 20_000).alias("i"))
-    pairs = frame(spark, b=[-2, -2, -3, -3], i=[1, 2, 1, 2])
-    found = frequent_itemsets(giant.union(singles).union(pairs), F.col("b"), F.col("i"), 3, 2)
-    assert bag(found.by_size[2]) == {(1, 2, 3): 1}
+        counts = Counter(
+            subset for items in baskets for subset in combinations(sorted(items), size)
+        )
+        assert bag(found.by_size[size]) == {
+            (*subset, n): 1 for subset, n in counts.items() if n >= 8
+        }
+
+
+def test_giant_baskets_count_without_being_enumerated(spark):
+    """Ten of them have 2 billion pairs, which would not finish in a test."""
+    number = F.col("id")
+    item = (number % 20_000 + int_div(number, 40_000) * 20_000).alias("i")
+    giants = spark.range(200_000).select((-1 - int_div(number, 20_000)).alias("b"), item)
+    singles = spark.range(100_000).select(number.alias("b"), number.alias("i"))
+    extras = frame(spark, b=[-11, -11, -3, -3], i=[1, 2, 3, 4])
+    found = frequent_itemsets(giants.union(singles).union(extras), F.col("b"), F.col("i"), 3, 2)
+    assert found.by_size[1].count() == 100_000
+    assert bag(found.by_size[2]) == {(1, 2, 3): 1, (3, 4, 3): 1}
 
 
 @pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(3, 4)])
 def test_similar_sets_are_found_exactly(spark, rng, threshold):
     tastes = [rng.sample(range(1, 60), 20) for _ in range(4)]
-    sets = {o: {0, *rng.sample(rng.choice(tastes), rng.choice([1, 3, 4, 9, 14, 18]))} for o in range(70)}
+    sets = {
+        o: {0, *rng.sample(rng.choice(tastes), rng.choice([1, 3, 4, 9, 14, 18]))} for o in range(70)
+    }
     table = pairs_frame(spark, [(o, t) for o, tokens in sets.items() for t in tokens], "o", "t")
     expected = {
         (a, b, len(sets[a] & sets[b])): 1
@@ -172,7 +197,9 @@ def test_similar_sets_are_found_exactly(spark, rng, threshold):
         and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     }
     assert expected
-    assert bag(similar_sets(table, "o", ["t"], threshold, 4), "first", "second", "n_shared") == expected
+    assert bag(
+        similar_sets(table, "o", ["t"], threshold, 4), "first", "second", "n_shared"
+    ) == expected
 
 
 def test_components_follow_a_long_shuffled_chain(spark, rng):
@@ -195,7 +222,9 @@ def test_pagerank_equals_the_power_iteration(spark, rng):
     sources, targets = map(list, zip(*weights))
     edges = frame(spark, source=sources, target=targets, weight=list(weights.values()))
     ranked = graphs.pagerank(frame(spark, node=list(range(12))), edges, iterations=7)
-    assert [row.score for row in ranked.orderBy("node").collect()] == pytest.approx(scores, rel=1e-12)
+    assert [
+        row.score for row in ranked.orderBy("node").collect()
+    ] == pytest.approx(scores, rel=1e-12)
 
 
 def test_communities_are_recovered_despite_a_hub(spark, rng):
@@ -213,7 +242,9 @@ def test_communities_are_recovered_despite_a_hub(spark, rng):
 @pytest.mark.parametrize(("leaf_size", "least_recall"), [(1000, 1.0), (50, 0.9)])
 def test_nearest_neighbours_agree_with_brute_force(spark, leaf_size, least_recall):
     random_numbers = np.random.default_rng(0)
-    points = np.repeat(random_numbers.normal(size=(20, 8)), 15, axis=0) + random_numbers.normal(size=(300, 8)) / 4
+    points = np.repeat(
+        random_numbers.normal(size=(20, 8)), 15, axis=0
+    ) + random_numbers.normal(size=(300, 8)) / 4
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
     nearest = np.argsort(-(unit @ unit.T), axis=1)[:, 1:4]
     expected = {(i, int(j)) for i, row in enumerate(nearest) for j in row}

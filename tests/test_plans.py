@@ -36,7 +36,10 @@ REPORTS = [
     "star_denormalized",
     "unmatched_play_reasons",
 ]
-LARGE_INPUTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
+LARGE_INPUTS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.maxMetadataStringLength": 2000,
+}
 
 
 @pytest.fixture(autouse=True)
@@ -55,7 +58,9 @@ def test_the_fact_join_reads_only_plays_and_only_the_columns_it_needs(spark, odd
     data = Dataset(spark, odd_dir)
     plan = physical_plan(star.build_songplays(data.events, data.songs))
     assert "EqualTo(page,NextSong)" in plan
-    assert [schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)] == [10, 5]
+    assert [
+        schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)
+    ] == [10, 5]
 
 
 def test_json_is_parsed_once_and_without_a_shuffle(spark, odd_dir):

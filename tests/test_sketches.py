@@ -20,7 +20,9 @@ def folder(request, odd_dir) -> str:
 
 
 def played(folder: str, columns: str, condition: str) -> list[tuple]:
-    return tuples(run_sql(expand(f"-- uses: plays\nSELECT {columns} FROM plays WHERE {condition}"), folder))
+    return tuples(
+        run_sql(expand(f"-- uses: plays\nSELECT {columns} FROM plays WHERE {condition}"), folder)
+    )
 
 
 def assert_close_counts(estimates: dict, exact: dict) -> None:
@@ -35,7 +37,9 @@ def test_listeners_per_artist(spark, folder):
     result = jobs.approx_artist_listeners(spark, folder).collect()
     assert {row.artist: row.n_plays for row in result} == Counter(artist for artist, _ in rows)
     assert_close_counts(
-        {row.artist: row.approx_listeners for row in result}, Counter(artist for artist, _ in set(rows))
+        {row.artist: row.approx_listeners for row in result}, Counter(
+            artist for artist, _ in set(rows)
+        )
     )
 
 
@@ -45,7 +49,9 @@ def test_listeners_of_large_audiences(spark):
         (F.col("id") % 3).cast("string").alias("artist"),
         (F.col("id") % 100_000).cast("string").alias("user_id"),
     )
-    estimates = {row.artist: row.approx_listeners for row in sketches.artist_listeners(events).collect()}
+    estimates = {
+        row.artist: row.approx_listeners for row in sketches.artist_listeners(events).collect()
+    }
     assert_close_counts(estimates, dict.fromkeys("012", 100_000))
 
 
@@ -53,20 +59,30 @@ def test_reach_per_period(spark, folder):
     users, days = defaultdict(set), defaultdict(set)
     condition = "ts IS NOT NULL AND user_id <> '' AND location <> ''"
     for location, day, user in played(folder, "location, event_date, user_id", condition):
-        starts = {"week": day - timedelta(day.weekday()), "month": date(day.year, day.month, 1), "total": None}
+        starts = {
+            "week": day - timedelta(day.weekday()),
+            "month": date(day.year, day.month, 1),
+            "total": None,
+        }
         for period in starts.items():
             users[location, *period].add(user)
             days[location, *period].add(day)
     result = {tuple(row[:3]): row for row in jobs.approx_reach_rollup(spark, folder).collect()}
-    assert {key: row.n_days for key, row in result.items()} == {key: len(d) for key, d in days.items()}
+    assert {key: row.n_days for key, row in result.items()} == {
+        key: len(d) for key, d in days.items()
+    }
     assert_close_counts(
-        {key: row.approx_users for key, row in result.items()}, {key: len(u) for key, u in users.items()}
+        {key: row.approx_users for key, row in result.items()}, {
+            key: len(u) for key, u in users.items()
+        }
     )
 
 
 def test_length_percentiles(spark, folder):
     lengths = defaultdict(list)
-    for level, length in sorted(played(folder, "level, length", "isfinite(length)"), key=lambda row: row[1]):
+    for level, length in sorted(
+        played(folder, "level, length", "isfinite(length)"), key=lambda row: row[1]
+    ):
         lengths[level].append(length)
     result = jobs.approx_length_quantiles(spark, folder).collect()
     assert len(result) == len(lengths) * len(sketches.PERCENTILES)
@@ -93,7 +109,9 @@ def test_heavy_songs(spark, folder):
 
 def test_heavy_songs_among_more_songs_than_counters(spark):
     n, number = 400_000, F.col("id")
-    song = F.when(number < 2_000, "just heavy").when(number < 3_599, "just light").otherwise(number.cast("string"))
+    song = F.when(number < 2_000, "just heavy").when(
+        number < 3_599, "just light"
+    ).otherwise(number.cast("string"))
     events = spark.range(n, numPartitions=2).select(
         F.lit("NextSong").alias("page"), F.lit("1:a").alias("artist"), song.alias("song")
     )

@@ -30,12 +30,22 @@ from tests.support import (
     run_sql,
 )
 
-# A stream, the table that it keeps, the statement of that table, and the write after which it crashes.
+# A stream, the table that it keeps, that table's statement, and the write that a crash follows.
 STREAMS = {
     "dedupe": (ingest.dedupe_events, ingest.DISTINCT_EVENTS, "stream_dedupe_events", "append"),
-    "hourly": (counters.hourly_activity, counters.HOURLY_ACTIVITY, "stream_hourly_activity", "upsert"),
+    "hourly": (
+        counters.hourly_activity,
+        counters.HOURLY_ACTIVITY,
+        "stream_hourly_activity",
+        "upsert",
+    ),
     "users": (counters.current_users, counters.LIVE_USERS, "stream_current_users", "upsert"),
-    "trending": (counters.trending_songs, counters.TRENDING_SONGS, "stream_trending_songs", "upsert"),
+    "trending": (
+        counters.trending_songs,
+        counters.TRENDING_SONGS,
+        "stream_trending_songs",
+        "upsert",
+    ),
     "visits": (journeys.user_visits, journeys.VISITS, "stream_user_sessions", "upsert"),
     "upgrades": (
         journeys.upgrade_attribution,
@@ -47,7 +57,7 @@ STREAMS = {
 
 
 def feed_with_a_crash(rows: pa.Table, folder: Path, run: Callable, method: str, table) -> None:
-    """Deliver ``rows`` as three files. The second batch crashes after its write, and is replayed."""
+    """Deliver ``rows`` as three files. The second batch crashes after its write and is replayed."""
     order = list(range(rows.num_rows))
     random.Random(3).shuffle(order)
     folder.mkdir()
@@ -70,7 +80,9 @@ def test_batches_and_restarts_do_not_change_the_result(spark, warehouse, odd_dir
         return start(warehouse, landing.stream_events(files_per_batch=1))
 
     feed_with_a_crash(rows, tmp_path / "staging_events.parquet", run, method, table)
-    assert_same_table(warehouse.read(table).toArrow(), run_sql(crosscheck.statement(statement), odd_dir))
+    assert_same_table(
+        warehouse.read(table).toArrow(), run_sql(crosscheck.statement(statement), odd_dir)
+    )
 
 
 def test_streamed_facts_equal_the_batch_and_have_unique_ids(spark, warehouse, odd_dir, tmp_path):
@@ -82,7 +94,9 @@ def test_streamed_facts_equal_the_batch_and_have_unique_ids(spark, warehouse, od
 
     feed_with_a_crash(rows, tmp_path / "staging_events.parquet", run, "append", SONGPLAYS)
     stored = warehouse.read(SONGPLAYS).toArrow()
-    assert_same_table(stored.drop_columns("songplay_id"), run_sql(crosscheck.statement("facts"), odd_dir))
+    assert_same_table(
+        stored.drop_columns("songplay_id"), run_sql(crosscheck.statement("facts"), odd_dir)
+    )
     assert sorted(stored["songplay_id"].to_pylist()) == list(range(1, stored.num_rows + 1))
 
 
@@ -110,7 +124,9 @@ def test_log_files_are_ingested_once_as_they_land(spark, warehouse, tmp_path):
 
 def test_a_late_event_joins_two_visits_and_leaves_other_weeks_alone(spark, warehouse):
     def add(load_id: str, *minutes: int) -> None:
-        journeys.add_to_visits(warehouse, events_of(spark, [play(ts=T0 + m * MINUTE) for m in minutes]), load_id)
+        journeys.add_to_visits(
+            warehouse, events_of(spark, [play(ts=T0 + m * MINUTE) for m in minutes]), load_id
+        )
 
     warehouse.create(journeys.VISITS)
     long_ago = -30 * DAY // MINUTE

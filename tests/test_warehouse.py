@@ -21,7 +21,9 @@ from playmart.tables.star import SONGPLAYS
 from tests.support import (
     DAY,
     T0,
+    Crash,
     bag,
+    crashing_after,
     data_files,
     events_of,
     frame,
@@ -55,7 +57,13 @@ def test_creating_keeps_rows_and_dropping_removes_them(spark, warehouse):
 
 def test_a_load_is_appended_once_even_if_it_is_empty(spark, warehouse):
     rows = frame(spark, v=["a"], k=[1])
-    for load_id, offered in [("a", rows), ("a", rows), ("b", rows), ("c", rows.limit(0)), ("c", rows)]:
+    for load_id, offered in [
+        ("a", rows),
+        ("a", rows),
+        ("b", rows),
+        ("c", rows.limit(0)),
+        ("c", rows),
+    ]:
         warehouse.append(PAIRS, offered, load_id)
     assert bag(warehouse.read(PAIRS)) == {(1, "a"): 2}
     assert warehouse.loads(PAIRS) == {"a", "b", "c"}
@@ -79,6 +87,14 @@ def test_identity_continues_across_appends_and_nulls_are_refused(spark, warehous
     assert sorted(bag(warehouse.read(NUMBERED))) == list(enumerate("aaaaabb", start=1))
 
 
+def test_identity_continues_after_a_crash_between_the_commit_and_its_note(spark, warehouse):
+    warehouse.append(NUMBERED, frame(spark, v=["a"]))
+    with crashing_after("_write", NUMBERED), pytest.raises(Crash):
+        warehouse.append(NUMBERED, frame(spark, v=["b"]))
+    warehouse.append(NUMBERED, frame(spark, v=["c"]))
+    assert sorted(bag(warehouse.read(NUMBERED))) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_inserting_by_position_ignores_names_and_fills_the_rest_with_null(spark, warehouse):
     warehouse.append_by_position(PAIRS, frame(spark, v=[1], k=["a"]))
     warehouse.append_by_position(PAIRS, frame(spark, anything=["b"]), ["v"])
@@ -92,7 +108,13 @@ def test_an_upsert_rewrites_only_the_folders_it_touches(spark, warehouse):
     untouched = {path for path in data_files(warehouse, BY_TENS) if "tens=1/" in path}
     removed = frame(spark, k=[21, 31], v=["d", "e"])
     warehouse.upsert(BY_TENS, frame(spark, k=[2, 3], v=["B", "C"]), removed=removed)
-    assert sorted(bag(warehouse.read(BY_TENS))) == [(1, "a"), (2, "B"), (3, "C"), (11, "c"), (32, "f")]
+    assert sorted(bag(warehouse.read(BY_TENS))) == [
+        (1, "a"),
+        (2, "B"),
+        (3, "C"),
+        (11, "c"),
+        (32, "f"),
+    ]
     assert untouched and untouched < data_files(warehouse, BY_TENS)
 
 
@@ -105,11 +127,17 @@ def test_a_load_whose_rows_are_all_deleted_stays_committed(spark, warehouse):
 
 
 def test_facts_are_stored_by_user_and_time_with_a_hot_user_over_several_files(spark, warehouse):
-    plays = [play(user_id="417" if n % 4 else str(n), ts=T0 + n * 7919 % 1000 * 1000) for n in range(800)]
+    plays = [
+        play(user_id="417" if n % 4 else str(n), ts=T0 + n * 7919 % 1000 * 1000) for n in range(800)
+    ]
     with settings(spark, UNCOALESCED):
         warehouse.append(SONGPLAYS, facts_of(spark, plays))
-    files = [pq.read_table(urlparse(path).path) for path in sorted(data_files(warehouse, SONGPLAYS))]
-    keys = [key for f in files for key in zip(f["user_id"].to_pylist(), f["start_time"].to_pylist())]
+    files = [
+        pq.read_table(urlparse(path).path) for path in sorted(data_files(warehouse, SONGPLAYS))
+    ]
+    keys = [
+        key for f in files for key in zip(f["user_id"].to_pylist(), f["start_time"].to_pylist())
+    ]
     assert keys == sorted(keys)
     assert max(f.num_rows for f in files) < 400
 
@@ -149,7 +177,9 @@ def test_a_load_id_cannot_leave_its_folder(spark, warehouse, load_id):
 
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     with scratch.Scratch(spark) as area:
-        (path,) = (urlparse(name).path for name in area.store(spark.range(1, numPartitions=1)).inputFiles())
+        (path,) = (
+            urlparse(name).path for name in area.store(spark.range(1, numPartitions=1)).inputFiles()
+        )
         assert path.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert not os.path.exists(path)
 
