@@ -39,10 +39,10 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, load_id: str) -> No
     with Scratch(spark) as scratch:
         log = scratch.store(staging.parse_log(delivery.log_records(spark), delivery.log_paths))
         songs = scratch.store(staging.parse_songs(delivery.song_records(spark)))
-        warehouse.append(REJECTED_SONG_FILES, staging.bad_records(songs), songs_load)
+        warehouse.replace_load(REJECTED_SONG_FILES, staging.bad_records(songs), songs_load)
         unseen_songs = scratch.store(without_rows(good_rows(songs), warehouse.read(STAGING_SONGS)))
         facts.rematch_late_catalog(warehouse, unseen_songs, songs_load)
-        warehouse.append(REJECTED_LOG_LINES, staging.bad_records(log), log_load)
+        warehouse.replace_load(REJECTED_LOG_LINES, staging.bad_records(log), log_load)
         facts.merge_songplays(warehouse, good_rows(log), log_load)
 
     new_songs = warehouse.read_load(STAGING_SONGS, songs_load)

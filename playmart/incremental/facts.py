@@ -48,15 +48,17 @@ def rematch_late_catalog(warehouse: Warehouse, new_songs: DataFrame, load_id: st
     The replacements form the load ``load_id`` of songplays. The ids that they supersede are written
     down first, so that a retry removes the same facts and no others.
     """
-    if load_id in warehouse.loads(STAGING_SONGS):
+    if warehouse.holds(STAGING_SONGS, load_id):
         return
-    played = star.storable_plays(warehouse.read(STAGING_EVENTS))
-    matchable = star.match_catalogue(played, listed_durations(new_songs), "left_semi")
-    with Scratch(warehouse.spark) as scratch:
-        recovered = scratch.store(unmatched(matchable, warehouse.read(STAGING_SONGS)))
-        warehouse.append(SUPERSEDED_FACTS, _facts_of(warehouse.read(SONGPLAYS), recovered), load_id)
-        replacements = repeat_rows(star.match_facts(recovered, new_songs, "inner"), "n_facts")
-        warehouse.append(SONGPLAYS, replacements, load_id)
+    if not warehouse.holds(SONGPLAYS, load_id):
+        played = star.storable_plays(warehouse.read(STAGING_EVENTS))
+        matchable = star.match_catalogue(played, listed_durations(new_songs), "left_semi")
+        with Scratch(warehouse.spark) as scratch:
+            recovered = scratch.store(unmatched(matchable, warehouse.read(STAGING_SONGS)))
+            superseded = _facts_of(warehouse.read(SONGPLAYS), recovered)
+            warehouse.replace_load(SUPERSEDED_FACTS, superseded, load_id)
+            replacements = repeat_rows(star.match_facts(recovered, new_songs, "inner"), "n_facts")
+            warehouse.append(SONGPLAYS, replacements, load_id)
     warehouse.delete(SONGPLAYS, warehouse.read_load(SUPERSEDED_FACTS, load_id))
     warehouse.append(STAGING_SONGS, new_songs, load_id)
 

@@ -44,6 +44,7 @@ class ArtistRecommender:
         groups = bipartite_communities(self._heard, "user_id", "artist").left
         depths = self._heard.groupBy("user_id").agg((F.count("*") + size).alias("depth"))
         self._listeners = materialize(groups.select("user_id", "community").join(depths, "user_id"))
+        self._places = materialize(with_ordinals(self._listeners, "depth", "place").drop("depth"))
         self._overall = materialize(self._chart(self._heard, [], "n_overall"))
 
     def recommend(self) -> DataFrame:
@@ -89,6 +90,5 @@ class ArtistRecommender:
         One who has played p artists needs the first p + size places, so this is exact and no
         larger than the listening graph plus the result.
         """
-        places = with_ordinals(self._listeners, "depth", "place")
-        offered = join_skewed(places, chart, [*keys, "place"])
+        offered = join_skewed(self._places, chart, [*keys, "place"])
         return offered.join(self._heard.select(*PAIR), PAIR, "left_anti")

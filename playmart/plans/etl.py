@@ -53,8 +53,9 @@ def load_songplays(
 ) -> None:
     """Append the facts of ``events``, and keep the plays that give none in rejected_plays."""
     load_id = load_id or new_load_id()
-    warehouse.append(REJECTED_PLAYS, star.rejected_plays(events), load_id)
-    warehouse.append(SONGPLAYS, star.build_songplays(events, catalogue), load_id)
+    if not warehouse.holds(SONGPLAYS, load_id):
+        warehouse.replace_load(REJECTED_PLAYS, star.rejected_plays(events), load_id)
+        warehouse.append(SONGPLAYS, star.build_songplays(events, catalogue), load_id)
 
 
 def populate_star(
@@ -94,21 +95,28 @@ def run_etl(
 
     warehouse.create(*CORE_TABLES, LOAD_HISTORY)
     done = [table.name for table in CORE_TABLES if load_id in warehouse.loads(table)]
-    due = list(steps)[: list(steps).index(stop_after) + 1] if stop_after else list(steps)
     committed = []
     try:
-        for name in (name for name in due if name not in done):
-            steps[name]()
-            committed.append(name)
-            log.info("load %s: committed %s", load_id, name)
+        for name, step in steps.items():
+            if name not in done:
+                step()
+                committed.append(name)
+                log.info("load %s: committed %s", load_id, name)
+            if name == stop_after:
+                break
     finally:
         _record_run(warehouse, load_id, done, committed)
     return committed
 
 
 def full_refresh(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> None:
-    """Rebuild the warehouse from ``delivery`` alone. Earlier rejects and history go as well."""
+    """Rebuild the warehouse from ``delivery`` alone. Earlier rejects and history go as well.
+
+    The sources are opened first, so that a mistyped prefix fails before anything is dropped.
+    """
     json_records.check_path_list(delivery.log_paths, STAGING_EVENTS.schema)
+    delivery.log_records(warehouse.spark)
+    delivery.song_records(warehouse.spark)
     reset_schema(warehouse)
     warehouse.drop(*BOOKKEEPING_TABLES)
     run_etl(warehouse, delivery, strict=strict)

@@ -88,7 +88,7 @@ def load_whole_files(
     json_records.check_path_list(delivery.log_paths, STAGING_EVENTS.schema)
     with Scratch(warehouse.spark) as scratch:
         parsed = scratch.store(parse_log(delivery.log_records(warehouse.spark), delivery.log_paths))
-        warehouse.append(REJECTED_LOG_LINES, bad_records(parsed), load_id)
+        warehouse.replace_load(REJECTED_LOG_LINES, bad_records(parsed), load_id)
         failures = (
             warehouse.read_load(REJECTED_LOG_LINES, load_id)
             .groupBy("file_path")
@@ -119,11 +119,13 @@ def _load(
     strict: bool,
 ) -> None:
     load_id = load_id or new_load_id()
+    if warehouse.holds(table, load_id):
+        return
     with Scratch(warehouse.spark) as scratch:
         parsed = scratch.store(parsed)
         bad = bad_records(parsed)
         if not strict:
-            warehouse.append(rejects, bad, load_id)
+            warehouse.replace_load(rejects, bad, load_id)
         elif first := bad.drop("text").orderBy("file_path", "line_no").first():
             raise BadRecordError(table.name, first)
         warehouse.append(table, good_rows(parsed), load_id)

@@ -76,7 +76,12 @@ class ArchiveStore:
     files_table: str
 
     def lines(self, spark: SparkSession, prefix: str) -> DataFrame:
-        return self._lines(spark.read.schema(ARCHIVED_LINES).parquet(self.lines_table), prefix)
+        lines = self._lines(spark.read.schema(ARCHIVED_LINES).parquet(self.lines_table), prefix)
+        # Packed JSON is tiny beside the work of parsing it, so few splits would leave cores idle.
+        n_cores = spark.sparkContext.defaultParallelism
+        if 2 * lines.rdd.getNumPartitions() <= n_cores:
+            return lines.repartition(n_cores, "file_path", "line_no")
+        return lines
 
     def documents(self, spark: SparkSession, prefix: str) -> DataFrame:
         files = spark.read.schema(ARCHIVED_FILES).parquet(self.files_table)

@@ -29,6 +29,10 @@ LAST_IDENTITY = "playmart.last_identity"
 LOADS_SEEN = "playmart.loads_seen"
 
 
+class UnmanagedTableError(RuntimeError):
+    """A table cannot be dropped with its rows, because the catalog does not own its files."""
+
+
 def new_load_id() -> str:
     """A load id that no other load has."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
@@ -78,7 +82,7 @@ class Warehouse:
         present = [table for table in tables if self.exists(table) or self._reattach(table)]
         for table in present:
             if self.spark.catalog.getTable(self.name_of(table)).tableType != "MANAGED":
-                raise RuntimeError(
+                raise UnmanagedTableError(
                     f"the catalog does not manage the files of {self.database}.{table.name}; "
                     "use a persistent catalog, or start again in a new location"
                 )
@@ -107,6 +111,11 @@ class Warehouse:
         """The ids of the loads committed to the table."""
         return {folder[LOAD_ID] for folder in self.folders(table)}
 
+    def holds(self, table: TableSpec, load_id: str) -> bool:
+        """Whether the load is committed to the table, which is created if need be."""
+        self.create(table)
+        return load_id in self.loads(table)
+
     def append(self, table: TableSpec, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` as one load, matching columns by name. The table is created if need be.
 
@@ -114,8 +123,6 @@ class Warehouse:
         doubles rows. The identity column, if any, continues from the largest stored value.
         """
         load_id = load_id or new_load_id()
-        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
-            raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-': {load_id!r}")
         self.create(table)
         loads = self.loads(table)
         if load_id in loads:
@@ -151,6 +158,15 @@ class Warehouse:
         omitted = {n: F.lit(None).cast(table.types[n]) for n in writable if n not in columns}
         self.append(table, rows.toDF(*columns).withColumns(omitted), load_id)
 
+    def replace_load(self, table: TableSpec, rows: DataFrame, load_id: str) -> None:
+        """Make ``rows`` the load's content, whatever an earlier attempt left there.
+
+        For side tables, such as rejects, that are written before their main table commits.
+        """
+        if self.holds(table, load_id):
+            self._empty_folder(table, LOAD_ID, load_id)
+        self._write_load(table, rows, load_id)
+
     def replace_folders(self, table: TableSpec, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders they fall into. Others are not touched."""
         self.create(table)
@@ -207,6 +223,8 @@ class Warehouse:
 
     def _write_load(self, table: TableSpec, rows: DataFrame, load_id: str) -> None:
         """A load with a single folder gets it even without rows, so that it counts as committed."""
+        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+            raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-': {load_id!r}")
         folders = [name for name in table.partition_columns if name != LOAD_ID]
         self._write(table, rows.withColumn(LOAD_ID, F.lit(load_id)), folders)
         if not folders:
@@ -251,7 +269,7 @@ def stored(table: TableSpec, rows: DataFrame) -> DataFrame:
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
-    """The values of a folder column. There are no more of them than the table has folders."""
+    """The values of a column that has only few, such as a folder column or a date."""
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 

@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "playmart-tests",
         "local[8]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "4",

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from playmart import cli
 from playmart.plans import etl
@@ -20,7 +22,7 @@ from playmart.tables.star import (
     USERS,
 )
 from tests.odd_data import LOG_PATHS
-from tests.support import Crash, bag, crashing_after, data_files, frame
+from tests.support import Crash, bag, crashing_after, data_files, events_of, frame, play
 
 NAMES = [table.name for table in CORE_TABLES]
 LOADED = dict(zip(NAMES, [2, 1, 1, 2, 1, 1, 2]))
@@ -58,7 +60,7 @@ def test_a_crashed_load_is_finished_from_its_files_alone(spark, warehouse, deliv
     assert runs["songs"] == runs["artists"] == runs["time"] > runs["users"] >= 1
 
 
-def test_a_reset_empties_the_seven_tables_and_no_other(spark, warehouse, delivery):
+def test_a_reset_empties_the_seven_tables_and_no_other(spark, warehouse, delivery, tmp_path):
     other = TableSpec("other", {"k": "bigint"})
     warehouse.append(other, frame(spark, k=[1]))
     etl.load_staging(warehouse, delivery, "day-1")
@@ -66,8 +68,18 @@ def test_a_reset_empties_the_seven_tables_and_no_other(spark, warehouse, deliver
     etl.reset_schema(warehouse)
     assert sizes(warehouse) == dict.fromkeys(NAMES, 0)
     assert warehouse.read(other).count() == warehouse.read(REJECTED_LOG_LINES).count() == 1
+
+    (tmp_path / "log.json").write_text('{"ts": 1}')
     etl.load_staging(warehouse, delivery, "day-1")
-    assert warehouse.read(STAGING_EVENTS).count() == 2
+    assert warehouse.read(STAGING_EVENTS).count() == 1
+    assert warehouse.read(REJECTED_LOG_LINES).isEmpty()
+
+
+def test_a_refresh_from_a_mistyped_prefix_drops_nothing(spark, warehouse, delivery):
+    warehouse.append(STAGING_EVENTS, events_of(spark, [play()]))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        etl.full_refresh(warehouse, replace(delivery, song_prefix=f"{delivery.song_prefix}s"))
+    assert warehouse.read(STAGING_EVENTS).count() == 1
 
 
 def test_the_command_line_loads_merges_and_refreshes(spark, warehouse, delivery, tmp_path, capsys):

@@ -21,6 +21,7 @@ from tests.support import (
     crashing_after,
     data_files,
     events_of,
+    frame,
     play,
     songs_of,
 )
@@ -65,7 +66,11 @@ def test_a_rematch_replaces_exactly_the_recovered_facts(spark, warehouse):
         spark, [song("Late", "S2"), song("Late", "S3"), song("Known", "S4"), song("No id", "S5")]
     )
 
-    for write in [("append", facts.SUPERSEDED_FACTS), ("append", SONGPLAYS), ("delete", SONGPLAYS)]:
+    for write in [
+        ("replace_load", facts.SUPERSEDED_FACTS),
+        ("append", SONGPLAYS),
+        ("delete", SONGPLAYS),
+    ]:
         with crashing_after(*write), pytest.raises(Crash):
             facts.rematch_late_catalog(warehouse, arrivals, "songs-2")
     for load_id in ("songs-2", "songs-2", "songs-2-resent"):
@@ -77,6 +82,13 @@ def test_a_rematch_replaces_exactly_the_recovered_facts(spark, warehouse):
     assert bag(stored.where("song_id = 'S1'")) == known
 
 
+def test_a_rematch_ignores_what_its_load_id_superseded_before_a_reset(spark, warehouse):
+    warehouse.append(facts.SUPERSEDED_FACTS, frame(spark, songplay_id=[1]), "songs-2")
+    fill(warehouse, [play_of("Known")], [song("Known", "S1")])
+    facts.rematch_late_catalog(warehouse, songs_of(spark, [song("Unplayed", "S2")]), "songs-2")
+    assert bag(warehouse.read(SONGPLAYS), "songplay_id", "song_id") == {(1, "S1"): 1}
+
+
 def test_an_export_leaves_other_days_alone_and_can_be_repeated(spark, warehouse):
     def facts_on(*days: int):
         events = events_of(spark, [play(ts=T0 + day * DAY) for day in days])

@@ -65,12 +65,18 @@ def test_the_fact_join_reads_only_plays_and_only_the_columns_it_needs(spark, odd
 
 def test_json_is_parsed_once_and_without_a_shuffle(spark, odd_dir):
     delivery = Dataset(spark, odd_dir).delivery()
-    parsed = staging.parse_log(delivery.log_records(spark), delivery.log_paths)
-    plan = physical_plan(parsed.where("verdict = 'good' AND row.ts > 0"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        parsed = staging.parse_log(delivery.log_records(spark), delivery.log_paths)
+        plan = physical_plan(parsed.where("verdict = 'good' AND row.ts > 0"))
     assert len(re.findall(r"from_json\(", plan)) == 1 and "Exchange" not in plan
     assert "StringStartsWith(file_path,log_data)" in plan
 
 
+def test_an_archive_of_one_split_is_parsed_on_every_core(spark, odd_dir):
+    lines = Dataset(spark, odd_dir).delivery().log_records(spark)
+    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_delivery_reads_only_its_own_days_of_the_history(spark, odd_dir):
     plan = physical_plan(Dataset(spark, odd_dir).events.where(on_days([1, 2])))
     assert "GreaterThanOrEqual(ts,86400000), LessThanOrEqual(ts,259199999)" in plan
