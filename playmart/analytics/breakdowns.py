@@ -72,7 +72,7 @@ def plays_by_level_gender(facts: DataFrame, users: DataFrame) -> DataFrame:
         )
     )
     return cube.select(
-        *("all_levels", "all_genders", "level", "gender", "n_facts", "n_users"),
+        "all_levels", "all_genders", "level", "gender", "n_facts", "n_users",
         (F.col("n_facts") / F.col("n_users")).alias("facts_per_user"),
     )
 

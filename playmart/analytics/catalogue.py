@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.analytics.measures import fact_counts, most_played, total_facts
+from playmart.functions.numbers import is_on_earth
 from playmart.operators.rows import first_per_group
-from playmart.quality.staged import valid_coordinates
 
 
 def plays_by_release_decade(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -29,18 +29,16 @@ def plays_by_release_decade(facts: DataFrame, catalogue: DataFrame) -> DataFrame
 
 def artist_map_grid(facts: DataFrame, catalogue: DataFrame, cell_degrees: int = 5) -> DataFrame:
     """Artists, facts and the leading artist per cell of a latitude and longitude grid."""
-    placed = catalogue.where(F.col("artist_id").isNotNull() & valid_coordinates())
-    positions = first_per_group(placed, ["artist_id"], ["artist_latitude", "artist_longitude"])
+    latitude, longitude = F.col("artist_latitude"), F.col("artist_longitude")
+    placed = catalogue.where(F.col("artist_id").isNotNull() & is_on_earth(latitude, longitude))
+    positions = first_per_group(placed, ["artist_id"], [latitude, longitude])
 
-    def cell(coordinate: str) -> Column:
-        return (F.floor(F.col(coordinate).cast("double") / cell_degrees) * cell_degrees).cast("int")
+    def cell(coordinate: Column) -> Column:
+        return (F.floor(coordinate.cast("double") / cell_degrees) * cell_degrees).cast("int")
 
     return (
         _with_facts(positions, facts, "artist_id")
-        .groupBy(
-            cell("artist_latitude").alias("cell_latitude"),
-            cell("artist_longitude").alias("cell_longitude"),
-        )
+        .groupBy(cell(latitude).alias("cell_latitude"), cell(longitude).alias("cell_longitude"))
         .agg(
             F.count("*").alias("n_artists"),
             total_facts(),

@@ -76,7 +76,7 @@ def top_songs_by_location(facts: DataFrame, size: int = 3) -> DataFrame:
     share = F.col("n_facts") / F.col("n_location")
     overall_share = F.col("n_song") / grand_total(counts, "n_facts")
     return join_skewed(chart.join(per_location, "location"), per_song, "song_id").select(
-        *("location", "rank", "song_id", "n_facts"),
+        "location", "rank", "song_id", "n_facts",
         share.alias("share"),
         (share / overall_share).alias("lift"),
     )

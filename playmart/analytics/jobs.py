@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.analytics import breakdowns, catalogue, charts, listeners, sessions, sketches
+from playmart.analytics import (
+    breakdowns,
+    catalogue,
+    charts,
+    listeners,
+    sessions,
+    sketches,
+    subscriptions,
+)
+from playmart.functions.events import is_timed
 from playmart.functions.times import week_start
+from playmart.incremental import level_history
 from playmart.plans.star import counted_facts, summed_facts
+from playmart.scratch import Scratch
 from playmart.sources.dataset import Dataset
 from playmart.tables import Warehouse
 
@@ -111,6 +122,24 @@ def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.song_transitions(Dataset(spark, data_dir).events)
 
 
+def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's new listeners, upgrades and downgrades, and the paying listeners."""
+    observed = level_history.observations(Dataset(spark, data_dir).events.where(is_timed()))
+    periods = level_history.level_periods(observed, Scratch(spark))
+    return subscriptions.subscription_movements(periods)
+
+
+def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide each month's paid listening among artists, by plays and by listeners."""
+    data = Dataset(spark, data_dir)
+    return subscriptions.royalty_shares(data.events, data.songs)
+
+
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts on which several sessions have been open at once."""
+    return subscriptions.shared_accounts(Dataset(spark, data_dir).events)
+
+
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each artist's distinct listeners with bounded memory per artist."""
     return sketches.artist_listeners(Dataset(spark, data_dir).events)

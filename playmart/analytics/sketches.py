@@ -57,11 +57,8 @@ def daily_reach(events: DataFrame) -> DataFrame:
 
 def reach_rollup(sketches: DataFrame) -> DataFrame:
     """Each location's weekly, monthly and overall listeners, from ``daily_reach`` alone."""
-    periods = F.create_map(
-        *(F.lit("week"), week_start(F.col("play_date"))),
-        *(F.lit("month"), F.trunc("play_date", "month")),
-        *(F.lit("total"), F.lit(None).cast("date")),
-    )
+    starts = [week_start(F.col("play_date")), F.trunc("play_date", "month"), F.lit(None)]
+    periods = F.map_from_arrays(F.lit(["week", "month", "total"]), F.array(*starts))
     return (
         sketches.select("location", "listeners", F.explode(periods).alias("grain", "period_start"))
         .groupBy("location", "grain", "period_start")

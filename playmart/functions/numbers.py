@@ -37,6 +37,11 @@ def is_positive(value: Column) -> Column:
     return (value > 0) & is_finite(value)
 
 
+def is_on_earth(latitude: Column, longitude: Column) -> Column:
+    """Whether two numbers are possible coordinates, in degrees."""
+    return latitude.between(-90, 90) & longitude.between(-180, 180)
+
+
 def distance(left: Column, right: Column) -> Column:
     """The absolute difference, in the precision of the operands."""
     return F.abs(left - right)

@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.incremental import daily_summary, delivery_load, dimensions, facts, level_history
+from playmart.functions.times import midnight_ms
+from playmart.incremental import (
+    daily_summary,
+    delivery_load,
+    dimensions,
+    facts,
+    level_history,
+    retention,
+)
 from playmart.plans import etl, star
 from playmart.scratch import materialize
 from playmart.sources.dataset import Dataset
@@ -19,10 +29,12 @@ from playmart.tables.star import (
     STAGING_EVENTS,
     STAGING_SONGS,
     TIME,
+    USERS,
 )
 
 HISTORY = "history"
 DELIVERY = "delivery"
+KEEP_SINCE = date(2021, 1, 1)
 
 
 def merge_raw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +44,8 @@ def merge_raw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.append(STAGING_EVENTS, data.events, HISTORY)
     warehouse.append(STAGING_SONGS, data.songs, HISTORY)
     etl.populate_star(warehouse, data.events, data.songs, HISTORY)
-    before = materialize(etl.table_sizes(warehouse, CORE_TABLES))
-    delivery_load.merge_delivery(warehouse, data.delivery(), DELIVERY)
-    after = etl.table_sizes(warehouse, CORE_TABLES)
-    return before.join(after, "table_name").toDF("table_name", "n_rows_before", "n_rows_after")
+    merge = partial(delivery_load.merge_delivery, warehouse, data.delivery(), DELIVERY)
+    return _size_change(warehouse, CORE_TABLES, merge)
 
 
 def merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +135,26 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def erase_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the listeners not seen in 2021, and show how many rows each table loses."""
+    warehouse, data = Warehouse.temporary(spark), Dataset(spark, data_dir)
+    warehouse.append(STAGING_EVENTS, data.events, HISTORY)
+    warehouse.append(USERS, star.build_users(data.events), HISTORY)
+    etl.load_songplays(warehouse, data.events, data.songs, HISTORY)
+    inactive = retention.inactive_users(warehouse.read(STAGING_EVENTS), midnight_ms(KEEP_SINCE))
+    erase = partial(retention.erase_users, warehouse, inactive)
+    return _size_change(warehouse, retention.PERSONAL_TABLES, erase)
+
+
+def _size_change(
+    warehouse: Warehouse, tables: tuple[TableSpec, ...], change: Callable[[], None]
+) -> DataFrame:
+    before = materialize(etl.table_sizes(warehouse, tables))
+    change()
+    sizes = before.join(etl.table_sizes(warehouse, tables), "table_name")
+    return sizes.toDF("table_name", "n_rows_before", "n_rows_after")
+
+
 def _with_facts(data: Dataset) -> Warehouse:
     warehouse = Warehouse.temporary(data.spark)
     warehouse.append(STAGING_EVENTS, data.events, HISTORY)

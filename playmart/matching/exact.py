@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import count_listeners, has_track, plays
+from playmart.functions.events import EVENT_IDENTITY, count_listeners, has_track, plays
 from playmart.functions.numbers import distance, sum_or_zero
 from playmart.functions.times import SECOND_MS
 from playmart.operators.joins import join_skewed
@@ -85,30 +85,39 @@ def join_by_name(played: DataFrame, catalogue: DataFrame) -> DataFrame:
 def match_by_name(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every play with every catalogue row of the same title and artist, and the gap in length."""
     return join_by_name(plays(events), catalogue).select(
-        *("ts", "user_id", "song", "artist", "length", "song_id", "artist_id", "duration"),
+        "ts", "user_id", "song", "artist", "length", "song_id", "artist_id", "duration",
         length_gap().alias("gap"),
     )
 
 
-def match_nearest_duration(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every play once, with the match nearest in duration and the number of candidates."""
+def with_nearest_match(played: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the ids and ``gap`` of the match nearest in duration, and ``n_candidates``.
+
+    Ties go to the least song id and then artist id, nulls last. No row is lost or multiplied.
+    """
     ids = F.struct(F.isnull("song_id"), "song_id", F.isnull("artist_id"), "artist_id")
     listings = catalogue.groupBy(*LISTING).agg(
         F.min(ids).alias("ids"), F.count("*").alias("copies")
     )
     closeness = F.struct(length_gap().alias("gap"), "ids")
     nearest = (
-        match_catalogue(plays(events).select(*SIGNATURE).distinct(), listings, "inner")
+        match_catalogue(played.select(*SIGNATURE).distinct(), listings, "inner")
         .groupBy(*SIGNATURE)
         .agg(F.min(closeness).alias("best"), F.sum("copies").alias("n_candidates"))
     )
-    return join_skewed(plays(events), nearest, SIGNATURE, "left").select(
-        *("ts", "user_id", "session_id", "item_in_session"),
-        *("best.ids.song_id", "best.ids.artist_id", "best.gap"),
+    return join_skewed(played, nearest, SIGNATURE, "left").select(
+        *played.columns,
+        "best.ids.song_id", "best.ids.artist_id", "best.gap",
         F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
     )
 
 
+def match_nearest_duration(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every play once, with the match nearest in duration and the number of candidates."""
+    played = plays(events).select("ts", *EVENT_IDENTITY, *SIGNATURE)
+    return with_nearest_match(played, catalogue).drop(*SIGNATURE)
+
+
 def tolerance_sweep(
     events: DataFrame, catalogue: DataFrame, tolerances_ms: Sequence[int] = TOLERANCES_MS
 ) -> DataFrame:

@@ -76,8 +76,8 @@ def denormalize(
     wide = join_skewed(wide, performers, "artist_id", "left")
     return wide.select(
         *keys,
-        *("first_name", "last_name", "gender"),
-        *("title", "year"),
-        *("artist_name", "artist_location"),
-        *("hour", "weekday"),
+        "first_name", "last_name", "gender",
+        "title", "year",
+        "artist_name", "artist_location",
+        "hour", "weekday",
     )

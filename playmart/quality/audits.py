@@ -91,7 +91,7 @@ def key_skew(rows: DataFrame, table_name: str, key: str, weight: Column | None =
     return summary.where(F.col("n_keys") > 0).select(
         F.lit(table_name).alias("table_name"),
         F.lit(key).alias("column_name"),
-        *("n_rows", "n_null_keys", "n_keys"),
+        "n_rows", "n_null_keys", "n_keys",
         F.col("top.key").alias("top_key"),
         top_rows.alias("top_rows"),
         (top_rows / F.col("n_rows")).alias("top_share"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.rows import union_all
 from playmart.plans import star
-from playmart.quality import audits, raw_files, staged
+from playmart.quality import audits, event_log, profile, raw_files, rules
 from playmart.sources.dataset import Dataset
 from playmart.tables import Warehouse, stored
 from playmart.tables.star import STAGING_EVENTS, STAGING_SONGS
@@ -15,7 +15,7 @@ from playmart.tables.star import STAGING_EVENTS, STAGING_SONGS
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log without its repeated and retried records."""
-    return stored(staged.CLEAN_EVENTS, staged.dedupe_events(Dataset(spark, data_dir).events))
+    return stored(event_log.CLEAN_EVENTS, event_log.dedupe_events(Dataset(spark, data_dir).events))
 
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +39,17 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of both staging tables."""
     tables = _staging_tables(spark, data_dir)
-    return union_all(staged.profile_columns(rows, name) for name, rows in tables.items())
+    return union_all(profile.profile_columns(rows, name) for name, rows in tables.items())
 
 
 def quality_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staged rows that break each rule, and keep those rows in rule_failures."""
     tables = _staging_tables(spark, data_dir)
     failures = (
-        staged.failing_rows(rows, name, staged.RULES[name]) for name, rows in tables.items()
+        rules.failing_rows(rows, name, rules.RULES[name]) for name, rows in tables.items()
     )
-    Warehouse.temporary(spark).append(staged.RULE_FAILURES, union_all(failures))
-    return union_all(staged.check_rules(rows, staged.RULES[name]) for name, rows in tables.items())
+    Warehouse.temporary(spark).append(rules.RULE_FAILURES, union_all(failures))
+    return union_all(rules.check_rules(rows, rules.RULES[name]) for name, rows in tables.items())
 
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +82,12 @@ def daily_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost log records from holes in each session's item numbering."""
-    return staged.sequence_gaps(Dataset(spark, data_dir).events)
+    return event_log.sequence_gaps(Dataset(spark, data_dir).events)
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days whose volume suggests an outage or a partial load."""
-    return staged.volume_anomalies(Dataset(spark, data_dir).events)
+    return event_log.volume_anomalies(Dataset(spark, data_dir).events)
 
 
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:

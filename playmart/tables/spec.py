@@ -16,8 +16,8 @@ DEFAULT_SHARDS = 8
 COLUMN_TYPES = {
     kind.simpleString(): kind
     for kind in (
-        *(T.StringType(), T.BinaryType(), T.BooleanType(), T.DateType(), T.TimestampNTZType()),
-        *(T.ShortType(), T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType()),
+        T.StringType(), T.BinaryType(), T.BooleanType(), T.DateType(), T.TimestampNTZType(),
+        T.ShortType(), T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType(),
     )
 }
 

@@ -211,9 +211,9 @@ class Warehouse:
             self._empty_folder(table, folder, value)
 
     def delete(self, table: TableSpec, keys: DataFrame) -> None:
-        """Remove the rows whose key is in ``keys``, rewriting only the folders that hold one."""
-        doomed = self.scan(table).join(keys, list(table.key), "left_semi")
-        self.upsert(table, doomed.where(F.lit(False)), removed=doomed)
+        """Remove the rows that agree with one of ``keys``, rewriting only their folders."""
+        doomed = join_skewed(self.scan(table), keys, keys.columns, "left_semi")
+        self.upsert(table, doomed.where(F.lit(False)), keys.columns, removed=doomed)
 
     def _write(self, table: TableSpec, rows: DataFrame, folders: list[str]) -> None:
         if table.not_null:

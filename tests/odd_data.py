@@ -119,6 +119,7 @@ def tables(seed: int = 1) -> dict[str, pa.Table]:
     rng = random.Random(seed)
     events = [event(rng) for _ in range(900)]
     events += rng.sample(events, 60) + [events[0]] * 20
+    events += [{**event(rng), "user_id": "gone", "ts": ts} for ts in (T0, T0 + DAY, None) * 3]
     next_events = [event(rng) for _ in range(150)] + rng.sample(events, 20)
     next_events += [{**event(rng), "user_id": "99", "ts": T0 + 50 * DAY}] * 3
     songs = [song(rng) for _ in range(70)]
