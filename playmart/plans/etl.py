@@ -93,8 +93,8 @@ def run_etl(
     if stop_after is not None and stop_after not in steps:
         raise ValueError(f"stop_after must be one of {list(steps)}")
 
-    warehouse.create(*CORE_TABLES, LOAD_HISTORY)
-    done = [table.name for table in CORE_TABLES if load_id in warehouse.loads(table)]
+    warehouse.create(LOAD_HISTORY)
+    done = [table.name for table in CORE_TABLES if warehouse.holds(table, load_id)]
     committed = []
     try:
         for name, step in steps.items():

@@ -24,9 +24,9 @@ from playmart.operators.rows import union_all
 from playmart.scratch import Scratch, new_folder
 from playmart.tables.spec import LOAD_ID, TableSpec
 
-# Table properties that spare an append from searching the whole table for its largest id.
+# A table property that spares an append from searching the whole table for its largest id. It is
+# withdrawn while a write is under way, so that a crash cannot leave it out of date.
 LAST_IDENTITY = "playmart.last_identity"
-LOADS_SEEN = "playmart.loads_seen"
 
 
 class UnmanagedTableError(RuntimeError):
@@ -72,6 +72,8 @@ class Warehouse:
         for table in tables:
             if not self.exists(table) and not self._reattach(table):
                 self.spark.sql(f"CREATE TABLE {self.name_of(table)} {table.definition()}")
+                if table.identity:
+                    self._note_identity(table, 0)
 
     def drop(self, *tables: TableSpec) -> None:
         """Drop the tables with their rows. An absent table is no error.
@@ -114,7 +116,8 @@ class Warehouse:
     def holds(self, table: TableSpec, load_id: str) -> bool:
         """Whether the load is committed to the table, which is created if need be."""
         self.create(table)
-        return load_id in self.loads(table)
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)} {_load_clause(load_id)}")
+        return bool(listed.collect())
 
     def append(self, table: TableSpec, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` as one load, matching columns by name. The table is created if need be.
@@ -123,22 +126,18 @@ class Warehouse:
         doubles rows. The identity column, if any, continues from the largest stored value.
         """
         load_id = load_id or new_load_id()
-        self.create(table)
-        loads = self.loads(table)
-        if load_id in loads:
+        if self.holds(table, load_id):
             return
         rows = rows.select(*(name for name in table.columns if name != table.identity))
         if not table.identity:
             self._write_load(table, rows, load_id)
             return
-        last_id = self._last_identity(table, len(loads))
+        last_id = self._last_identity(table)
         with Scratch(self.spark) as scratch:
             rows, n_rows = number_rows(rows, table.identity, last_id + 1, 1, scratch)
+            self._alter(table, f"UNSET TBLPROPERTIES IF EXISTS ('{LAST_IDENTITY}')")
             self._write_load(table, rows, load_id)
-        self.spark.sql(
-            f"ALTER TABLE {self.name_of(table)} SET TBLPROPERTIES "
-            f"('{LAST_IDENTITY}' = '{last_id + n_rows}', '{LOADS_SEEN}' = '{len(loads) + 1}')"
-        )
+        self._note_identity(table, last_id + n_rows)
 
     def append_by_position(
         self,
@@ -223,25 +222,23 @@ class Warehouse:
 
     def _write_load(self, table: TableSpec, rows: DataFrame, load_id: str) -> None:
         """A load with a single folder gets it even without rows, so that it counts as committed."""
-        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
-            raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-': {load_id!r}")
         folders = [name for name in table.partition_columns if name != LOAD_ID]
         self._write(table, rows.withColumn(LOAD_ID, F.lit(load_id)), folders)
         if not folders:
-            self.spark.sql(
-                f"ALTER TABLE {self.name_of(table)} "
-                f"ADD IF NOT EXISTS PARTITION ({LOAD_ID} = {_quoted(load_id)})"
-            )
-
-    def _last_identity(self, table: TableSpec, n_loads: int) -> int:
-        """The largest id so far, from a scan only if the last append's note is out of date."""
-        if n_loads == 0:
-            return 0
+            self._alter(table, f"ADD IF NOT EXISTS {_load_clause(load_id)}")
+
+    def _last_identity(self, table: TableSpec) -> int:
         noted = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
-        if noted.get(LOADS_SEEN) == str(n_loads):
+        if LAST_IDENTITY in noted:
             return int(noted[LAST_IDENTITY])
         return self.scan(table).agg(F.max(table.identity)).first()[0] or 0
 
+    def _note_identity(self, table: TableSpec, last_id: int) -> None:
+        self._alter(table, f"SET TBLPROPERTIES ('{LAST_IDENTITY}' = '{last_id}')")
+
+    def _alter(self, table: TableSpec, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name_of(table)} {change}")
+
     def _empty_folder(self, table: TableSpec, column: str, value: object) -> None:
         """A dynamic overwrite skips a folder that gets no rows. It stays on record, but empty."""
         nothing = ", ".join("NULL" for name in table.stored_types if name != column)
@@ -273,5 +270,11 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def _load_clause(load_id: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+        raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-': {load_id!r}")
+    return f"PARTITION ({LOAD_ID} = '{load_id}')"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
