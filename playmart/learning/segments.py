@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from playmart.functions.events import is_paid, is_play, listener_events
 from playmart.functions.numbers import int_div
 from playmart.functions.times import DAY_MS
 from playmart.operators.rows import count_copies
-from playmart.scratch import materialize
+from playmart.scratch import Scratch, materialize
 
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 HABITS = (*DAY_PARTS, "paid")
@@ -27,22 +29,27 @@ def listening_habits(events: DataFrame) -> DataFrame:
     return listener_events(events).where(is_play()).groupBy("user_id").agg(*shares)
 
 
-def listener_segments(events: DataFrame, n_segments: int = 5, seed: int = 7) -> DataFrame:
+def listener_segments(
+    events: DataFrame, n_segments: int = 5, seeds: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
     """Each listener's habits and their k-means ``segment``, numbered from least to most paid.
 
     Listeners with equal habits are one weighted point, which also keeps a crowd of one-time
-    visitors from being drawn as several initial centres.
+    visitors from being drawn as several initial centres. K-means can settle in a poor optimum, so
+    the tightest of a few starts is kept.
     """
     habits = materialize(listening_habits(events))
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*HABITS))
-    points = count_copies(habits.select(*HABITS), "weight").withColumn("features", features)
     # The default block solver fails when there are fewer distinct points than segments.
-    learner = KMeans(
-        k=n_segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3, solver="row"
-    )
-    model = learner.fit(points)
+    learner = KMeans(k=n_segments, weightCol="weight", maxIter=100, tol=1e-3, solver="row")
+    with Scratch(events.sparkSession) as scratch:
+        points = scratch.store(count_copies(habits.select(*HABITS), "weight"))
+        models = [
+            learner.setSeed(seed).fit(points.withColumn("features", features)) for seed in seeds
+        ]
+    model = min(models, key=lambda candidate: candidate.summary.trainingCost)
     centres = [centre[::-1].tolist() for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     assigned = model.transform(habits.withColumn("features", features))

@@ -37,12 +37,12 @@ class BadRecordError(ValueError):
 
 
 def parse_log(records: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Judge and type raw log lines, mapping fields by the path list."""
+    """Check and type raw log lines, mapping fields by the path list."""
     return json_records.parse_records(raw.with_positions(records), STAGING_EVENTS.schema, paths)
 
 
 def parse_songs(records: DataFrame) -> DataFrame:
-    """Judge and type raw catalogue records, mapping keys to the columns of the same name."""
+    """Check and type raw catalogue records, mapping keys to the columns of the same name."""
     schema = STAGING_SONGS.schema
     paths = json_records.paths_by_name(schema)
     return json_records.parse_records(raw.with_positions(records), schema, paths)
@@ -82,7 +82,7 @@ def load_whole_files(
 ) -> DataFrame:
     """Append only those log files that have no bad line, and report on every file.
 
-    All files are judged in one pass, so the number of jobs does not grow with the number of files.
+    All files are checked in one pass, so the number of jobs does not grow with the number of files.
     """
     load_id = load_id or new_load_id()
     json_records.check_path_list(delivery.log_paths, STAGING_EVENTS.schema)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.filesystem import has_content
 from playmart.sources.raw import ArchiveStore, FileStore, RawStore, stream_parquet
-from playmart.tables.spec import TableSpec
+from playmart.tables.spec import LOAD_ID, TableSpec
 from playmart.tables.star import STAGING_EVENTS, STAGING_SONGS
 
 LOG_PREFIX = "log_data"
@@ -41,7 +42,10 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables in ``folder``, each a file or a folder named ``<table>.parquet``."""
+    """The tables in ``folder``, each a file or a folder named ``<table>.parquet``.
+
+    A warehouse's location is a dataset too, for the jobs that read only its staging tables.
+    """
 
     spark: SparkSession
     folder: str
@@ -90,7 +94,8 @@ class Dataset:
 
     def path(self, table: str) -> str:
         """Where ``table`` lies."""
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
+        in_warehouse = f"{self.folder.rstrip('/')}/{table}"
+        return in_warehouse if has_content(self.spark, in_warehouse) else f"{in_warehouse}.parquet"
 
     def _read(self, table: str, like: TableSpec) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(self.path(table))
+        return self.spark.read.schema(like.schema).parquet(self.path(table)).drop(LOAD_ID)

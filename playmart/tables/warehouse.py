@@ -7,6 +7,7 @@ rows, and repeating a write does no harm. Each table is meant to have one writer
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -24,6 +25,8 @@ from playmart.operators.rows import union_all
 from playmart.scratch import Scratch, new_folder
 from playmart.tables.spec import LOAD_ID, TableSpec
 
+log = logging.getLogger(__name__)
+
 # A table property that spares an append from searching the whole table for its largest id. It is
 # withdrawn while a write is under way, so that a crash cannot leave it out of date.
 LAST_IDENTITY = "playmart.last_identity"
@@ -52,7 +55,9 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty database in the cluster's shared scratch folder."""
-        return cls(spark, f"playmart_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
+        location = new_folder(spark, "warehouse")
+        log.info("writing to a temporary warehouse in %s", location)
+        return cls(spark, f"playmart_{uuid.uuid4().hex}", location)
 
     @cached_property
     def location(self) -> str:
@@ -123,7 +128,7 @@ class Warehouse:
         """Add ``rows`` as one load, matching columns by name. The table is created if need be.
 
         A load that the table already holds is skipped, so a retry under the same ``load_id`` never
-        doubles rows. The identity column, if any, continues from the largest stored value.
+        doubles rows. The identity column, if any, continues from the largest value given out.
         """
         load_id = load_id or new_load_id()
         if self.holds(table, load_id):

@@ -97,6 +97,8 @@ def test_the_command_line_loads_merges_and_refreshes(spark, warehouse, delivery,
     assert bag(warehouse.read(SONGPLAYS), "songplay_id", "song_id") == Counter([(1, "S")])
     assert warehouse.read(REJECTED_LOG_LINES).count() == 1
     assert "songplays" in capsys.readouterr().out
+    cli.main(["job", "top_songs", "--data", warehouse.location])
+    assert "|   1|      S|    A|          B|      1|      1|" in capsys.readouterr().out
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):

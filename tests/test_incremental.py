@@ -9,7 +9,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from playmart.incremental import daily_summary, deliveries, dimensions, facts, level_history
+from playmart.incremental import (
+    daily_summary,
+    deliveries,
+    dimensions,
+    facts,
+    level_history,
+    retention,
+)
 from playmart.plans import etl, star
 from playmart.tables.star import REJECTED_PLAYS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
 from tests.support import (
@@ -166,6 +173,25 @@ def test_a_refresh_touches_only_the_delivered_dates(spark, warehouse):
     )
 
 
+def test_erasing_a_listener_survives_a_crash_and_never_frees_an_id(spark, warehouse):
+    fill(warehouse, [play(user_id="stays", ts=T0 + DAY), play(user_id="")], [])
+    fill(warehouse, [play(user_id="gone"), play(user_id="gone", ts=None)], [])
+    kept = bag(warehouse.read(SONGPLAYS).where("user_id != 'gone'"))
+
+    def erase() -> None:
+        inactive = retention.inactive_users(warehouse.read(STAGING_EVENTS), T0 + 1)
+        retention.erase_users(warehouse, inactive)
+
+    with crashing_after("delete", SONGPLAYS), pytest.raises(Crash):
+        erase()
+    erase()
+    assert bag(warehouse.read(SONGPLAYS)) == kept
+    assert bag(warehouse.read(STAGING_EVENTS), "user_id") == {("stays",): 1, ("",): 1}
+    assert warehouse.read(REJECTED_PLAYS).isEmpty()
+    fill(warehouse, [play(user_id="new")], [])
+    assert bag(warehouse.read(SONGPLAYS).where("user_id = 'new'"), "songplay_id") == {(4,): 1}
+
+
 @given(st.sets(st.integers(-300, 300)))
 def test_day_ranges_cover_every_day_with_few_ranges(days):
     ranges = deliveries.day_ranges(days)

@@ -122,6 +122,19 @@ def test_log_files_are_ingested_once_as_they_land(spark, warehouse, tmp_path):
     assert bag(warehouse.read(REJECTED_LOG_LINES), "line_no") == {(3,): 1}
 
 
+def test_a_running_stream_waits_for_its_first_file(spark, warehouse, tmp_path):
+    lines = FileStore().stream_lines(spark, f"{tmp_path}/log", 10)
+    query = ingest.ingest_log(warehouse, lines, LOG_PATHS, interval="1 second")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "incoming").write_text('{"ts": 1}\n')
+        (tmp_path / "incoming").rename(tmp_path / "log.json")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(warehouse.read(ingest.STAGING_BY_FILE), "ts") == {(1,): 1}
+
+
 def test_a_late_event_joins_two_visits_and_leaves_other_weeks_alone(spark, warehouse):
     def add(load_id: str, *minutes: int) -> None:
         journeys.add_to_visits(
