@@ -1,7 +1,8 @@
 -- uses: facts
 WITH songs AS (
     SELECT artist_id, song_id, count(start_time) AS n
-    FROM (SELECT DISTINCT artist_id, song_id FROM staging_songs) LEFT JOIN facts USING (artist_id, song_id)
+    FROM (SELECT DISTINCT artist_id, song_id FROM staging_songs)
+    LEFT JOIN facts USING (artist_id, song_id)
     WHERE artist_id IS NOT NULL AND song_id IS NOT NULL
     GROUP BY ALL
 )

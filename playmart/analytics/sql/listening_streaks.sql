@@ -2,7 +2,8 @@
 WITH streaks AS (
     SELECT user_id, min(day) AS first_day, max(day) AS last_day, count(*) AS n
     FROM (
-        SELECT *, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS streak
+        SELECT *, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER)
+                   AS streak
         FROM active_days
     )
     GROUP BY user_id, streak

@@ -1,6 +1,7 @@
 -- uses: facts
 WITH dated AS (
-    SELECT *, CAST(year(start_time) AS SMALLINT) AS year, CAST(month(start_time) AS SMALLINT) AS month,
+    SELECT *, CAST(year(start_time) AS SMALLINT) AS year,
+           CAST(month(start_time) AS SMALLINT) AS month,
            CAST(day(start_time) AS SMALLINT) AS day
     FROM facts
 )

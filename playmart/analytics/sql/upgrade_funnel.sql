@@ -5,10 +5,12 @@ WITH e AS (
     FROM e WHERE page = 'NextSong' AND level = 'free' GROUP BY user_id
 ), step_2 AS (
     SELECT user_id, min(ts) AS reached, min(ts - step_1.reached) AS wait
-    FROM e JOIN step_1 USING (user_id) WHERE page = 'Upgrade' AND ts > step_1.reached GROUP BY user_id
+    FROM e JOIN step_1 USING (user_id) WHERE page = 'Upgrade' AND ts > step_1.reached
+    GROUP BY user_id
 ), step_3 AS (
     SELECT user_id, min(ts) AS reached, min(ts - step_2.reached) AS wait
-    FROM e JOIN step_2 USING (user_id) WHERE page = 'Submit Upgrade' AND ts > step_2.reached GROUP BY user_id
+    FROM e JOIN step_2 USING (user_id) WHERE page = 'Submit Upgrade' AND ts > step_2.reached
+    GROUP BY user_id
 ), step_4 AS (
     SELECT user_id, min(ts) AS reached, min(ts - step_3.reached) AS wait
     FROM e JOIN step_3 USING (user_id)

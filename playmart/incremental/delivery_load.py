@@ -15,7 +15,7 @@ from playmart.scratch import Scratch
 from playmart.sources.dataset import Delivery
 from playmart.sources.json_records import good_rows
 from playmart.tables import TableSpec, Warehouse
-from playmart.tables.star import (
+from playmart.tables.schema import (
     ARTISTS,
     CORE_TABLES,
     REJECTED_LOG_LINES,

@@ -10,7 +10,7 @@ from playmart.operators.rows import count_copies, first_per_group, nulls_last
 from playmart.plans import star
 from playmart.scratch import materialize
 from playmart.tables import Partition, TableSpec, Warehouse
-from playmart.tables.star import ARTISTS, SONGS, TIME, USERS
+from playmart.tables.schema import ARTISTS, SONGS, TIME, USERS
 
 
 def _current(table: TableSpec, **extra_types: str) -> TableSpec:

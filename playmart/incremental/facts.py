@@ -18,7 +18,7 @@ from playmart.plans import etl, star
 from playmart.plans.layouts import BY_PLAY_DATE
 from playmart.scratch import Scratch
 from playmart.tables import LOAD_ID, TableSpec, Warehouse, distinct_values
-from playmart.tables.star import FACT_COLUMNS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.tables.schema import FACT_COLUMNS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 
 SUPERSEDED_FACTS = TableSpec("superseded_facts", {"songplay_id": "bigint"})
 DAILY_EXPORT = TableSpec(

@@ -22,7 +22,7 @@ from playmart.plans import etl, star
 from playmart.scratch import materialize
 from playmart.sources.dataset import Dataset
 from playmart.tables import LOAD_ID, TableSpec, Warehouse
-from playmart.tables.star import (
+from playmart.tables.schema import (
     CORE_TABLES,
     FACT_COLUMNS,
     SONGPLAYS,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import has_listener
 from playmart.scratch import Scratch
 from playmart.tables import TableSpec, Warehouse
-from playmart.tables.star import REJECTED_PLAYS, SONGPLAYS, STAGING_EVENTS, USERS
+from playmart.tables.schema import REJECTED_PLAYS, SONGPLAYS, STAGING_EVENTS, USERS
 
 # Staging comes last, so that after a crash it still shows who is due.
 PERSONAL_TABLES = (USERS, SONGPLAYS, REJECTED_PLAYS, STAGING_EVENTS)

@@ -9,7 +9,8 @@ WITH new_events AS (
     FROM staging_songs UNION ALL FROM new_songs
 ), old_plays AS (
     SELECT *, EXISTS (
-        SELECT 1 FROM staging_songs WHERE title = song AND artist_name = artist AND abs(length - duration) < 2
+        SELECT 1 FROM staging_songs
+        WHERE title = song AND artist_name = artist AND abs(length - duration) < 2
     ) AS was_matched
     FROM staging_events
 ), merged_facts AS (
@@ -36,7 +37,8 @@ WITH new_events AS (
         FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM all_songs)
     UNION ALL SELECT 'artists', count(*) FROM (SELECT DISTINCT COLUMNS('^artist_') FROM all_songs)
     UNION ALL SELECT 'time', count(*)
-        FROM (SELECT ts // 1000 FROM staging_events UNION SELECT ts // 1000 FROM new_events WHERE ts IS NOT NULL)
+        FROM (SELECT ts // 1000 FROM staging_events UNION SELECT ts // 1000 FROM new_events
+            WHERE ts IS NOT NULL)
 )
 SELECT table_name, before_merge.n_rows AS n_rows_before, after_merge.n_rows AS n_rows_after
 FROM before_merge JOIN after_merge USING (table_name)

@@ -7,7 +7,8 @@ WITH pairs AS (
     WHERE song_id IS NOT NULL
 ), measured AS (
     SELECT *, array_to_string(letters, '') AS wide,
-           array_to_string([chr(CAST(i AS INTEGER)) FOR i IN generate_series(1, len(letters))], '') AS narrow,
+           array_to_string([chr(CAST(i AS INTEGER)) FOR i IN generate_series(1, len(letters))], '')
+               AS narrow,
            levenshtein(translate(song, wide, narrow), translate(title, wide, narrow)) AS edits
     FROM pairs
 ), best AS (

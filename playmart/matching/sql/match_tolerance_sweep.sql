@@ -1,6 +1,7 @@
 -- uses: plays
 WITH counted AS (
-    SELECT tolerance_ms, play_no, count(*) FILTER (abs(length - duration) < tolerance_ms / 1000) AS n
+    SELECT tolerance_ms, play_no,
+           count(*) FILTER (abs(length - duration) < tolerance_ms / 1000) AS n
     FROM plays
     LEFT JOIN staging_songs ON title = song AND artist_name = artist,
          unnest([500, 1000, 2000, 5000, 10000]) AS tolerances (tolerance_ms)

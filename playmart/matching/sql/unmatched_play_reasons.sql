@@ -2,7 +2,8 @@
 WITH explained AS (
     SELECT *, CASE
         WHEN song IS NULL OR artist IS NULL THEN 'missing_name'
-        WHEN NOT EXISTS (SELECT 1 FROM staging_songs WHERE artist_name = artist) THEN 'unknown_artist'
+        WHEN NOT EXISTS (SELECT 1 FROM staging_songs
+            WHERE artist_name = artist) THEN 'unknown_artist'
         WHEN NOT EXISTS (SELECT 1 FROM staging_songs WHERE artist_name = artist AND title = song)
             THEN 'unknown_title'
         WHEN length IS NULL OR NOT EXISTS (

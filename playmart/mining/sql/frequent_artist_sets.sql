@@ -3,7 +3,8 @@ WITH members AS (
     SELECT DISTINCT dense_rank() OVER (ORDER BY user_id, session_id) AS basket, artist
     FROM plays WHERE artist IS NOT NULL AND session_id IS NOT NULL AND user_id <> ''
 ), ones AS (
-    SELECT basket, [artist] AS artists FROM members QUALIFY count(*) OVER (PARTITION BY artist) >= 20
+    SELECT basket, [artist] AS artists FROM members
+    QUALIFY count(*) OVER (PARTITION BY artist) >= 20
 ), twos AS (
     SELECT basket, list_append(artists, artist) AS grown FROM ones JOIN members USING (basket)
     WHERE artist > artists[-1] QUALIFY count(*) OVER (PARTITION BY grown) >= 20

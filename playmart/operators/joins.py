@@ -51,7 +51,8 @@ def join_within(
 
     The number line is cut into bins, and each right row is offered to the one or two bins that its
     tolerance reaches. The bin is part of the join key, so a key with many right rows is not
-    compared with all of them.
+    compared with all of them. It also does what the hash does in ``join_skewed``, so a key with
+    many left rows is split over several tasks.
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")

@@ -18,7 +18,7 @@ from playmart.plans import staging, star
 from playmart.sources import json_records
 from playmart.sources.dataset import Delivery
 from playmart.tables import LOAD_ID, TableSpec, Warehouse, new_load_id
-from playmart.tables.star import (
+from playmart.tables.schema import (
     ARTISTS,
     BOOKKEEPING_TABLES,
     CORE_TABLES,

@@ -13,7 +13,7 @@ from playmart.operators.rows import literal_rows, repeat_rows
 from playmart.plans import etl, layouts, staging, star
 from playmart.sources.dataset import Dataset
 from playmart.tables import LOAD_ID, Warehouse, stored
-from playmart.tables.star import (
+from playmart.tables.schema import (
     ARTISTS,
     CORE_TABLES,
     LOAD_HISTORY,

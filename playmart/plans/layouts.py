@@ -13,8 +13,8 @@ from playmart.operators.joins import join_skewed
 from playmart.operators.rows import first_per_group, nulls_last
 from playmart.plans.star import with_calendar
 from playmart.tables import Partition, Warehouse
+from playmart.tables.schema import FACT_COLUMNS, SONGPLAYS
 from playmart.tables.spec import BY_LOAD
-from playmart.tables.star import FACT_COLUMNS, SONGPLAYS
 
 BY_PLAY_DATE = Partition("play_date", "date", lambda: F.col("start_time").cast("date"))
 

@@ -11,7 +11,8 @@ WITH texts AS (
 ), typed AS (
     SELECT file_path, line_no, object, v,
            v[1] AS song_id, v[2] AS title, f[1] AS duration, TRY_CAST(w[4] AS SMALLINT) AS year,
-           v[5] AS artist_id, v[6] AS artist_name, f[2] AS artist_latitude, f[3] AS artist_longitude,
+           v[5] AS artist_id, v[6] AS artist_name, f[2] AS artist_latitude,
+           f[3] AS artist_longitude,
            v[9] AS artist_location, TRY_CAST(w[10] AS INTEGER) AS num_songs
     FROM whole
 )

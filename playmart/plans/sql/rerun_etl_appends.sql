@@ -19,7 +19,8 @@ WITH logged AS (
         GROUP BY run_no, user_id, first_name, last_name, gender, level
     UNION ALL SELECT run_no, 'songs' FROM listed
         GROUP BY run_no, song_id, title, artist_id, year, duration
-    UNION ALL SELECT run_no, 'artists' FROM (SELECT DISTINCT run_no, COLUMNS('^artist_') FROM listed)
+    UNION ALL SELECT run_no, 'artists'
+    FROM (SELECT DISTINCT run_no, COLUMNS('^artist_') FROM listed)
     UNION ALL SELECT run_no, 'time' FROM logged GROUP BY run_no, ts // 1000
 )
 SELECT runs.run_no, table_name, count(*) AS n_rows

@@ -15,4 +15,5 @@ UNION ALL
 SELECT 'artists', count(*), count(DISTINCT artist_id)
 FROM (SELECT DISTINCT COLUMNS('^artist_') FROM load_song_catalog)
 UNION ALL
-SELECT 'time', count(*), count(second) FROM (SELECT DISTINCT ts // 1000 AS second FROM load_log_events)
+SELECT 'time', count(*), count(second)
+FROM (SELECT DISTINCT ts // 1000 AS second FROM load_log_events)

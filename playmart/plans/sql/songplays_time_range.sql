@@ -1,2 +1,3 @@
 -- uses: facts
-SELECT * FROM facts WHERE start_time >= TIMESTAMP '2020-12-28' AND start_time < TIMESTAMP '2021-01-04'
+SELECT * FROM facts WHERE start_time >= TIMESTAMP '2020-12-28'
+           AND start_time < TIMESTAMP '2021-01-04'

@@ -16,7 +16,7 @@ from playmart.sources import json_records, raw
 from playmart.sources.dataset import Delivery
 from playmart.sources.json_records import good_rows, is_bad, is_good
 from playmart.tables import TableSpec, Warehouse, new_load_id
-from playmart.tables.star import (
+from playmart.tables.schema import (
     REJECTED_LOG_LINES,
     REJECTED_SONG_FILES,
     STAGING_EVENTS,

@@ -9,7 +9,7 @@ from playmart.functions import times
 from playmart.functions.events import is_timed, plays
 from playmart.operators.joins import join_within
 from playmart.operators.rows import count_copies, repeat_rows
-from playmart.tables.star import FACT_COLUMNS, SONGS, USERS
+from playmart.tables.schema import FACT_COLUMNS, SONGS, USERS
 
 TOLERANCE_SECONDS = 2
 NAME_COLUMNS = {"song": "title", "artist": "artist_name"}

@@ -20,7 +20,7 @@ from playmart.plans import etl, layouts, staging, star
 from playmart.sources import json_records
 from playmart.sources.dataset import Dataset
 from playmart.tables import Warehouse, stored
-from playmart.tables.star import (
+from playmart.tables.schema import (
     ARTISTS,
     CORE_TABLES,
     FACT_COLUMNS,

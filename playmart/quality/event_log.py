@@ -11,7 +11,7 @@ from playmart.functions.times import utc_date
 from playmart.operators.ordered import with_previous
 from playmart.operators.rows import first_per_group, nulls_last
 from playmart.tables import TableSpec
-from playmart.tables.star import STAGING_EVENTS
+from playmart.tables.schema import STAGING_EVENTS
 
 CLEAN_EVENTS = TableSpec("clean_events", STAGING_EVENTS.types)
 

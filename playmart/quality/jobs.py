@@ -10,7 +10,7 @@ from playmart.plans import star
 from playmart.quality import audits, event_log, profile, raw_files, rules
 from playmart.sources.dataset import Dataset
 from playmart.tables import Warehouse, stored
-from playmart.tables.star import STAGING_EVENTS, STAGING_SONGS
+from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:

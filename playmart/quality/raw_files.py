@@ -15,7 +15,7 @@ from playmart.scratch import Scratch
 from playmart.sources import json_records
 from playmart.sources.dataset import Delivery
 from playmart.tables import TableSpec, Warehouse
-from playmart.tables.star import REJECTED_LOG_LINES, STAGING_SONGS
+from playmart.tables.schema import REJECTED_LOG_LINES, STAGING_SONGS
 
 LOAD_ERRORS = TableSpec("load_errors", {"source": "string", **REJECTED_LOG_LINES.types})
 

@@ -12,7 +12,7 @@ from playmart.functions.events import FREE, PAID, has_listener, is_play
 from playmart.functions.numbers import is_on_earth, is_positive
 from playmart.functions.text import is_filled
 from playmart.tables import TableSpec
-from playmart.tables.star import STAGING_EVENTS, STAGING_SONGS
+from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS
 
 RULE_FAILURES = TableSpec(
     "rule_failures", {"rule_name": "string", "table_name": "string", "record": "string"}

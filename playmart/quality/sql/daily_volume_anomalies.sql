@@ -1,6 +1,7 @@
 -- uses: dated_events
 WITH daily AS (
-    SELECT event_date, count(*) AS n_events, count(*) FILTER (status >= 400) / count(*) AS error_rate
+    SELECT event_date, count(*) AS n_events,
+           count(*) FILTER (status >= 400) / count(*) AS error_rate
     FROM dated_events WHERE ts IS NOT NULL GROUP BY event_date
 ), compared AS (
     SELECT *, (

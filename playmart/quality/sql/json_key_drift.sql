@@ -13,5 +13,6 @@ WITH objects AS (
 )
 SELECT *, CASE source
     WHEN 'log' THEN '$[''' || json_key || ''']' IN (SELECT json_path FROM log_paths)
-    ELSE json_key IN (SELECT column_name FROM (DESCRIBE SELECT * FROM staging_songs)) END AS is_mapped
+    ELSE json_key IN (SELECT column_name FROM (DESCRIBE SELECT * FROM staging_songs)) END
+        AS is_mapped
 FROM counted

@@ -1,10 +1,12 @@
 WITH cells AS (
     SELECT 'staging_events' AS table_name, * FROM (
-        UNPIVOT (SELECT {'text': CAST(COLUMNS(*) AS VARCHAR), 'kind': typeof(COLUMNS(*))} FROM staging_events)
+        UNPIVOT (SELECT {'text': CAST(COLUMNS(*) AS VARCHAR), 'kind': typeof(COLUMNS(*))}
+            FROM staging_events)
         ON COLUMNS(*) INTO NAME column_name VALUE cell)
     UNION ALL
     SELECT 'staging_songs', * FROM (
-        UNPIVOT (SELECT {'text': CAST(COLUMNS(*) AS VARCHAR), 'kind': typeof(COLUMNS(*))} FROM staging_songs)
+        UNPIVOT (SELECT {'text': CAST(COLUMNS(*) AS VARCHAR), 'kind': typeof(COLUMNS(*))}
+            FROM staging_songs)
         ON COLUMNS(*) INTO NAME column_name VALUE cell)
 ), typed AS (
     SELECT table_name, column_name, cell.text AS text, cell.kind = 'VARCHAR' AS is_text,

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.filesystem import has_content
 from playmart.sources.raw import ArchiveStore, FileStore, RawStore, stream_parquet
+from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS
 from playmart.tables.spec import LOAD_ID, TableSpec
-from playmart.tables.star import STAGING_EVENTS, STAGING_SONGS
 
 LOG_PREFIX = "log_data"
 SONG_PREFIX = "song_data"

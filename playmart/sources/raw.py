@@ -11,6 +11,8 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from playmart.filesystem import escape_glob
 
@@ -47,9 +49,7 @@ class FileStore:
         return self._described(files).drop("split_start").withColumn("line_no", _first_line())
 
     def stream_lines(self, spark: SparkSession, prefix: str, files_per_batch: int) -> DataFrame:
-        reader = spark.readStream.options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-        )
+        reader = _stream_reader(spark, files_per_batch)
         return self._described(reader.text(escape_glob(prefix) + "*"))
 
     @staticmethod
@@ -102,17 +102,14 @@ class ArchiveStore:
 
 
 def stream_parquet(
-    spark: SparkSession, paths: list[str], schema: str, files_per_batch: int
+    spark: SparkSession, paths: list[str], schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
     """Stream the Parquet files at ``paths``, each a file or a folder, all in one parent folder."""
     parents, names = zip(*(path.rstrip("/").rsplit("/", 1) for path in paths))
     if len(set(parents)) != 1:
         raise ValueError(f"streamed tables must lie side by side: {paths}")
     pattern = escape_glob(parents[0]) + "/{" + ",".join(map(escape_glob, names)) + "}"
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(
-        pattern
-    )
+    return _stream_reader(spark, files_per_batch).schema(schema).parquet(pattern)
 
 
 def with_positions(records: DataFrame) -> DataFrame:
@@ -140,5 +137,12 @@ def with_line_numbers(wanted: DataFrame, records: DataFrame) -> DataFrame:
     return numbered.drop("shift")
 
 
+def _stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """By default Spark ignores a file that lands with a time stamp more than a week old."""
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
+
+
 def _first_line() -> Column:
     return F.lit(1).cast("bigint")

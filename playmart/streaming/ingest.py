@@ -15,7 +15,7 @@ from playmart.scratch import Scratch
 from playmart.sources.json_records import check_path_list, is_good
 from playmart.streaming import runner
 from playmart.tables import TableSpec, Warehouse
-from playmart.tables.star import REJECTED_LOG_LINES, SONGPLAYS, STAGING_EVENTS
+from playmart.tables.schema import REJECTED_LOG_LINES, SONGPLAYS, STAGING_EVENTS
 
 STAGING_BY_FILE = TableSpec(
     "staging_events_by_file", {**STAGING_EVENTS.types, "file_path": "string"}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.sources.dataset import FILES_PER_BATCH, Dataset
 from playmart.streaming import counters, ingest, journeys
 from playmart.tables import Warehouse
-from playmart.tables.star import SONGPLAYS
+from playmart.tables.schema import SONGPLAYS
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

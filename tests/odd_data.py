@@ -13,7 +13,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from playmart.tables.star import STAGING_EVENTS, STAGING_SONGS
+from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS
 from tests.support import DAY, HOUR, MINUTE, T0, arrow_table
 
 NAN, INF = float("nan"), float("inf")

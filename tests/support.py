@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from playmart.crosscheck import sql_for
 from playmart.tables import TableSpec, Warehouse
-from playmart.tables.star import STAGING_EVENTS, STAGING_SONGS
+from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS
 
 DAY = 86_400_000
 HOUR = 3_600_000

@@ -13,7 +13,7 @@ from playmart import cli
 from playmart.plans import etl
 from playmart.sources.dataset import Delivery
 from playmart.tables import TableSpec, Warehouse
-from playmart.tables.star import (
+from playmart.tables.schema import (
     CORE_TABLES,
     LOAD_HISTORY,
     REJECTED_LOG_LINES,
@@ -86,7 +86,8 @@ def test_the_command_line_loads_merges_and_refreshes(spark, warehouse, delivery,
     target = ["--database", warehouse.database]
     logs = ["--log-prefix", delivery.log_prefix, "--log-paths", f"{tmp_path}/paths.json"]
     sources = [*target, *logs, "--song-prefix", delivery.song_prefix]
-    cli.main(["reset", *target])
+    (tmp_path / "options").write_text(f"--database={warehouse.database}\n")
+    cli.main(["reset", f"@{tmp_path}/options"])
     cli.main(["load", *sources])
     cli.main(["merge", *sources, "--load-id", "resent"])
     assert sizes(warehouse) == LOADED

@@ -18,7 +18,7 @@ from playmart.incremental import (
     retention,
 )
 from playmart.plans import etl, star
-from playmart.tables.star import REJECTED_PLAYS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
+from playmart.tables.schema import REJECTED_PLAYS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
 from tests.support import (
     DAY,
     HOUR,

@@ -14,7 +14,7 @@ from playmart.plans import staging
 from playmart.sources import json_records
 from playmart.sources.dataset import Delivery
 from playmart.sources.raw import FileStore
-from playmart.tables.star import (
+from playmart.tables.schema import (
     REJECTED_LOG_LINES,
     REJECTED_SONG_FILES,
     STAGING_EVENTS,

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from playmart.plans import etl, star
-from playmart.tables.star import (
+from playmart.tables.schema import (
     CORE_TABLES,
     REJECTED_PLAYS,
     SONGPLAYS,

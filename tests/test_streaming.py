@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Callable
 from pathlib import Path
@@ -15,7 +16,7 @@ from playmart import crosscheck
 from playmart.sources.dataset import Dataset
 from playmart.sources.raw import FileStore
 from playmart.streaming import counters, ingest, journeys
-from playmart.tables.star import REJECTED_LOG_LINES, SONGPLAYS
+from playmart.tables.schema import REJECTED_LOG_LINES, SONGPLAYS
 from tests.odd_data import LOG_PATHS
 from tests.support import (
     DAY,
@@ -100,7 +101,7 @@ def test_streamed_facts_equal_the_batch_and_have_unique_ids(spark, warehouse, od
     assert sorted(stored["songplay_id"].to_pylist()) == list(range(1, stored.num_rows + 1))
 
 
-def test_log_files_are_ingested_once_as_they_land(spark, warehouse, tmp_path):
+def test_log_files_are_ingested_once_however_old_they_are(spark, warehouse, tmp_path):
     def land(name: str, text: str) -> None:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
@@ -114,6 +115,7 @@ def test_log_files_are_ingested_once_as_they_land(spark, warehouse, tmp_path):
     with crashing_after("append", REJECTED_LOG_LINES), pytest.raises(StreamingQueryException):
         run()
     land("log_retry/b.json", '{"ts": 2}\n')
+    os.utime(tmp_path / "log_retry/b.json", (T0 / 1000, T0 / 1000))
     land("other/c.json", '{"ts": 3}\n')
     run()
     run()

@@ -17,7 +17,7 @@ from playmart import scratch
 from playmart.operators.keys import NotNullViolation
 from playmart.plans import layouts, star
 from playmart.tables import Partition, TableSpec, Warehouse
-from playmart.tables.star import SONGPLAYS
+from playmart.tables.schema import SONGPLAYS
 from tests.support import (
     DAY,
     T0,
