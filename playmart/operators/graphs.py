@@ -76,11 +76,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    scratch = Scratch(edges.sparkSession)
-    links = scratch.store(links.where("high > low").distinct())
-    while not _is_star_forest(links):
-        links = scratch.store(_small_star(_large_star(links)))
-    return links.toDF("node", "component")
+    with Scratch(edges.sparkSession) as work:
+        links = work.store(links.where("high > low").distinct())
+        while not _is_star_forest(links):
+            links = work.store(_small_star(_large_star(links)))
+        return materialize(links.toDF("node", "component"))
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -135,7 +135,6 @@ def bipartite_communities(
     side are not adjacent, so all can move at once without oscillating. Communities are named after
     a right node, and the result does not depend on row order or partitioning.
     """
-    results = Scratch(edges.sparkSession)
     with Scratch(edges.sparkSession) as work:
         degrees = {
             side: edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
@@ -148,16 +147,16 @@ def bipartite_communities(
         rights = degrees[right].withColumn("community", F.col(right))
         modularity = 0.0
         for _ in range(max_iterations):
-            lefts = results.store(_best_communities(graph, left, right, rights, total))
-            rights = results.store(_best_communities(graph, right, left, lefts, total))
+            lefts = work.store(_best_communities(graph, left, right, rights, total))
+            rights = work.store(_best_communities(graph, right, left, lefts, total))
             before, modularity = modularity, (rights.agg(F.sum("excess")).first()[0] or 0.0) / total
             if modularity - before < min_gain:
                 break
-    return Communities(
-        lefts.select(left, "community", "loyalty"),
-        rights.select(right, "community", "loyalty"),
-        modularity,
-    )
+        return Communities(
+            materialize(lefts.select(left, "community", "loyalty")),
+            materialize(rights.select(right, "community", "loyalty")),
+            modularity,
+        )
 
 
 def _best_communities(

@@ -15,11 +15,11 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    """A session that retries failed tasks, in a time zone far enough from UTC to show any use."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "playmart-tests",
-        "local[8]",
+        "local[8,2]",
         {
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": QUICK_JVM,

@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playmart import scratch
@@ -87,6 +88,20 @@ def test_identity_continues_across_appends_and_nulls_are_refused(spark, warehous
     assert sorted(bag(warehouse.read(NUMBERED))) == list(enumerate("aaaaabb", start=1))
 
 
+def test_ids_stay_gapless_when_every_task_dies_midway_and_is_retried(spark, warehouse):
+    def dying_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost the machine")
+            yield batch
+
+    values = spark.range(400, numPartitions=4).select(F.col("id").cast("string").alias("v"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        warehouse.append(NUMBERED, values.mapInArrow(dying_once, values.schema))
+    assert bag(warehouse.read(NUMBERED), "id") == {(n,): 1 for n in range(1, 401)}
+    assert bag(warehouse.read(NUMBERED), "v") == bag(values)
+
+
 def test_identity_continues_after_a_crash_between_the_commit_and_its_note(spark, warehouse):
     warehouse.append(NUMBERED, frame(spark, v=["a"]))
     with crashing_after("_write", NUMBERED), pytest.raises(Crash):
