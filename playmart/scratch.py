@@ -1,35 +1,36 @@
 """Intermediate results that survive the loss of an executor.
 
-Everything goes under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Everything goes under the shared folder that the cluster names in ``spark.checkpoint.dir``, and
+nothing stays there after the application has ended.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-    return context.getCheckpointDir()
+    """The folder that all executors can reach. Where none is set, one in Spark's warehouse."""
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch").rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Make a folder in the shared one that nothing else uses. It goes when the application ends."""
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    hadoop, path = filesystem.resolve(spark, folder)
+    hadoop.mkdirs(path)
+    hadoop.deleteOnExit(path)
+    return folder
 
 
 class Scratch:
@@ -37,7 +38,7 @@ class Scratch:
 
     Storing a table cuts its lineage, gives the planner its true size and lets later steps read it
     column by column. Used in a ``with`` block, the folder is removed at the end; otherwise it stays
-    for lazy results to read.
+    for lazy results to read, until the application ends.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -45,9 +46,10 @@ class Scratch:
         self._folder = new_folder(spark, "scratch")
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and return the written table."""
+        """Write ``rows`` and return the written table. The shuffles behind it are freed."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        with _freeing_shuffles(self._spark):
+            rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
@@ -55,9 +57,21 @@ class Scratch:
 
     def __exit__(self, *exc_info: object) -> None:
         hadoop, own_folder = filesystem.resolve(self._spark, self._folder)
+        hadoop.cancelDeleteOnExit(own_folder)
         hadoop.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Store ``rows`` as a table in the shared folder, for a result that reads them repeatedly."""
     return Scratch(rows.sparkSession).store(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a write's shuffle files when it ends, not at a garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
