@@ -24,3 +24,44 @@ def has_content(spark: SparkSession, folder: str) -> bool:
 def escape_glob(path: str) -> str:
     """``path`` as a glob pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    hadoop, hadoop_path = resolve(spark, path)
+    return hadoop.exists(hadoop_path)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents, if need be."""
+    hadoop, path = resolve(spark, folder)
+    hadoop.mkdirs(path)
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file. A note with text appears under its name only once it is complete."""
+    hadoop, final = resolve(spark, path)
+    draft = final.suffix(".draft") if text else final
+    stream = hadoop.create(draft, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if text and not hadoop.rename(draft, final):
+        raise OSError(f"could not write {path}")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    hadoop, hadoop_path = resolve(spark, path)
+    stream = hadoop.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    hadoop, path = resolve(spark, folder)
+    return hadoop.getContentSummary(path).getLength() if hadoop.exists(path) else 0

@@ -62,7 +62,14 @@ def parse_number(text: Column, data_type: DataType) -> Column:
     if not isinstance(data_type, IntegralType):
         value = text.try_cast(data_type)
         return F.when(is_number & is_finite(value), value)
-    exact = text.try_cast("decimal(38, 18)")
-    is_whole = (exact % 1 == 0) & (text.try_cast("double") % 1 == 0)
-    spelled_out = F.when(is_number & is_whole, exact.try_cast(data_type))
-    return F.coalesce(text.try_cast(data_type), spelled_out)
+    spelled_out = text.try_cast("decimal(38, 18)").try_cast(data_type)
+    return F.coalesce(text.try_cast(data_type), F.when(is_number & _is_whole(text), spelled_out))
+
+
+def _is_whole(number: Column) -> Column:
+    """Whether a decimal number has no fraction, however small. Any cast would round it first."""
+    mantissa = F.regexp_extract(number, r"[\d.]+", 0)
+    digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    before_point = F.length(F.substring_index(mantissa, ".", 1))
+    exponent = F.coalesce(F.regexp_extract(number, "[eE](.*)", 1).try_cast("double"), F.lit(0.0))
+    return (digits == "") | (F.length(digits) <= before_point + exponent)

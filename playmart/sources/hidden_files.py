@@ -1,0 +1,65 @@
+"""Reaching the files under a prefix that Spark's readers pass over.
+
+Spark leaves out every file and folder whose name starts with ``_`` or ``.``, without a word. A
+delivery can hold records under such names, so they are looked for here. Only the bookkeeping of
+Hadoop's own writers stays out.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+from itertools import count
+
+from pyspark.sql import SparkSession
+
+from playmart import filesystem
+from playmart.scratch import new_folder
+
+SKIPPED_BY_SPARK = re.compile(r"\..*|_(?!metadata|common_metadata)[^=]*", re.DOTALL)
+BOOKKEEPING = re.compile(r"(?:^|/)(?:_SUCCESS$|\.[^/]*\.crc$|_temporary(?:/|$)|[^/]*\._COPYING_$)")
+
+
+@dataclass(frozen=True)
+class Hidden:
+    """A file or folder with a hidden name. ``uri`` is its path as Spark reports paths."""
+
+    path: str
+    uri: str
+    is_folder: bool
+    modified_ms: int
+
+
+def find_hidden(spark: SparkSession, prefix: str) -> list[Hidden]:
+    """What a recursive read of ``prefix*`` misses. Only the hidden entries reach Python."""
+    hadoop, _ = filesystem.resolve(spark, prefix)
+    found = []
+    for depth in count():
+        level = filesystem.escape_glob(prefix) + "*" + "/*" * depth
+        if not hadoop.globStatus(filesystem.resolve(spark, level)[1]):
+            return found
+        if depth or prefix.endswith("/"):
+            level = level.removesuffix("*") + "[_.]*"
+        elif not prefix.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        for status in hadoop.globStatus(filesystem.resolve(spark, level)[1]) or ():
+            path, is_folder = status.getPath(), status.isDirectory()
+            below_prefix = "/".join(path.toString().split("/")[-depth - 1 :])
+            # A folder that the prefix names is read whatever it is called.
+            missed = SKIPPED_BY_SPARK.fullmatch(path.getName()) and (depth or not is_folder)
+            if missed and not BOOKKEEPING.search(below_prefix):
+                uri = path.toUri().toString()
+                found.append(Hidden(path.toString(), uri, is_folder, status.getModificationTime()))
+
+
+def visible_copies(spark: SparkSession, files: list[Hidden]) -> str:
+    """Copy the files to a new scratch folder, the n-th as ``<n>/copy<its name>``."""
+    folder = new_folder(spark, "hidden-files")
+    for number, file in enumerate(files):
+        source_system, source = filesystem.resolve(spark, file.path)
+        copy = f"{folder}/{number}/copy{source.getName()}"
+        target_system, target = filesystem.resolve(spark, copy)
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            source_system, source, target_system, target, False, target_system.getConf()
+        )
+    return folder

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from playmart.functions.numbers import parse_number
 from playmart.functions.text import is_blank, is_filled
@@ -27,8 +28,14 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+SENTINEL = f"k{uuid.uuid4().hex}"
 TOP_LEVEL_PATH = re.compile(r"""\$(?:\['([^']*)'\]|\["([^"]*)"\]|\.([^.\[]+))""")
 
+# A number with more digits than a double holds, and all that precedes it outside of strings.
+TOO_FINE = r"[\d.]{17}|[\d.]++[eE]-\d{3}"
+FINE_NUMBER = rf"(?=-?(?:{TOO_FINE}))-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}}])"
+UP_TO_FINE_NUMBER = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{FINE_NUMBER}))*+:\s*+)'
+
 
 def paths_by_name(schema: StructType) -> list[str]:
     """The path list that feeds each column from the top-level key of the same name."""
@@ -46,21 +53,26 @@ def check_path_list(paths: Sequence[str], schema: StructType) -> None:
         raise ValueError(f"the path list has {len(paths)} entries for {len(schema)} columns")
 
 
-def with_json_object(records: DataFrame, shape: DataType) -> DataFrame:
+def with_json_object(records: DataFrame, shape: DataType, text: Column | str = "text") -> DataFrame:
     """Add ``object``: the ``text`` parsed as ``shape`` if it is exactly one JSON object, else null.
 
     Spark stops parsing after the first value and would overlook whatever follows it. The text is
-    therefore parsed inside a frame, whose closing mark is reached only if nothing is left over.
+    therefore parsed as the first element of an array whose second is a sentinel that no text can
+    guess. The sentinel is in its place only if the text was one value with nothing left over.
     """
-    parts = {"values": ArrayType(shape), "closed": BooleanType(), "error": StringType()}
-    frame = StructType([StructField(name, kind) for name, kind in parts.items()])
-    framed = F.concat(F.lit('{"values":['), "text", F.lit('],"closed":true}'))
+    is_struct = isinstance(shape, StructType)
+    element = StructType([*shape, StructField(SENTINEL, StringType())]) if is_struct else shape
+    frame = StructType().add(SENTINEL, ArrayType(element)).add("error", StringType())
+    framed = F.concat(F.lit(f'{{"{SENTINEL}":['), text, F.lit(f',{{"{SENTINEL}":""}}]}}'))
     # A generator keeps later filters from copying the parse into their own conditions.
     parsed = F.explode(F.array(F.from_json(framed, frame, STRICT_JSON)))
-    whole = F.expr("_frame.closed AND _frame.error IS NULL AND size(_frame.values) = 1")
+    values = F.col("_frame")[SENTINEL]
+    sentinel = F.get(values, 1)[SENTINEL]
+    whole = F.col("_frame.error").isNull() & (F.size(values) == 2) & sentinel.isNotNull()
+    value = values[0].dropFields(SENTINEL) if is_struct else values[0]
     return (
         records.withColumn("_frame", parsed)
-        .withColumn("object", F.when(whole, F.col("_frame.values")[0]))
+        .withColumn("object", F.when(whole, value))
         .drop("_frame")
     )
 
@@ -139,8 +151,8 @@ def _with_texts(records: DataFrame, names: Sequence[str], paths: Sequence[str])
     reaches deeper pays for a second, general parse.
     """
     keys = [top_level_key(path) for path in paths]
-    wanted = [key for key in dict.fromkeys(keys) if key is not None]
-    parsed = with_json_object(records, _text_struct(wanted))
+    wanted = [key for key in dict.fromkeys(keys) if key is not None] or ["unused"]
+    parsed = with_json_object(records, _text_struct(wanted), _with_exact_numbers(F.col("text")))
     if wanted == keys:
         return parsed.withColumn("_texts", F.col("object").cast(_text_struct(names))).drop("object")
     # Spark looks fields up without regard to case, so keys are renamed by position first.
@@ -158,5 +170,11 @@ def _with_texts(records: DataFrame, names: Sequence[str], paths: Sequence[str])
     )
 
 
+def _with_exact_numbers(text: Column) -> Column:
+    """Put quotes around the numbers that Spark's parser would round on their way to text."""
+    quoted = F.regexp_replace(text, f"{UP_TO_FINE_NUMBER}({FINE_NUMBER})", '$1"$2"')
+    return F.when(text.rlike(rf":\s*+-?(?:{TOO_FINE})"), quoted).otherwise(text)
+
+
 def _text_struct(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])

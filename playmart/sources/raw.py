@@ -6,6 +6,7 @@ a folder: 'logs' also covers 'logs_retry/2021/a.json'.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from playmart.filesystem import escape_glob
+from playmart.sources.hidden_files import find_hidden, visible_copies
 
 ARCHIVED_LINES = "file_path string, line_no bigint, delivered_at timestamp_ntz, line string"
 ARCHIVED_FILES = "file_path string, delivered_at timestamp_ntz, body string"
@@ -34,30 +36,51 @@ class RawStore(Protocol):
 
 
 class FileStore:
-    """Files on any Hadoop file system, nested folders included.
+    """Files on any Hadoop file system, nested folders and hidden names included.
+
+    Only a line feed ends a line; a carriage return just before it is dropped.
 
     Large files are read in parallel splits, where a task cannot know its line numbers. Lines
     therefore carry ``split_start`` instead; see ``with_positions`` and ``with_line_numbers``.
     """
 
     def lines(self, spark: SparkSession, prefix: str) -> DataFrame:
-        reader = spark.read.option("recursiveFileLookup", True)
-        return self._described(reader.text(escape_glob(prefix) + "*"))
+        return _without_return(self._read(spark, prefix, lineSep="\n"))
 
     def documents(self, spark: SparkSession, prefix: str) -> DataFrame:
-        files = spark.read.text(escape_glob(prefix) + "*", wholetext=True, recursiveFileLookup=True)
-        return self._described(files).drop("split_start").withColumn("line_no", _first_line())
+        files = self._read(spark, prefix, wholetext=True)
+        return files.drop("split_start").withColumn("line_no", _first_line())
 
     def stream_lines(self, spark: SparkSession, prefix: str, files_per_batch: int) -> DataFrame:
-        reader = _stream_reader(spark, files_per_batch)
-        return self._described(reader.text(escape_glob(prefix) + "*"))
+        """A stream cannot see hidden names, so it refuses to start while there are any."""
+        if hidden := find_hidden(spark, prefix):
+            raise ValueError(f"a stream would skip {', '.join(entry.path for entry in hidden)}")
+        text = _stream_reader(spark, files_per_batch).text(escape_glob(prefix) + "*", lineSep="\n")
+        return _without_return(self._described(text))
+
+    def _read(self, spark: SparkSession, prefix: str, **options: object) -> DataFrame:
+        """Hidden folders are named to the reader; hidden files are read from visible copies."""
+        hidden = find_hidden(spark, prefix)
+        roots = [escape_glob(prefix) + "*", *(escape_glob(h.path) for h in hidden if h.is_folder)]
+        records = self._described(spark.read.text(roots, recursiveFileLookup=True, **options))
+        files = [entry for entry in hidden if not entry.is_folder]
+        if not files:
+            return records
+        copies = spark.read.text(visible_copies(spark, files), recursiveFileLookup=True, **options)
+        originals = json.dumps([{"uri": file.uri, "ms": file.modified_ms} for file in files])
+        number = F.element_at(F.split("_metadata.file_path", "/"), -2).cast("int")
+        original = F.from_json(F.lit(originals), "array<struct<uri: string, ms: long>>")[number]
+        return records.union(self._described(copies, original["uri"], original["ms"] * 1000))
 
     @staticmethod
-    def _described(text: DataFrame) -> DataFrame:
-        landed = F.unix_micros("_metadata.file_modification_time")
+    def _described(
+        text: DataFrame, path: Column | None = None, landed: Column | None = None
+    ) -> DataFrame:
+        path = F.col("_metadata.file_path") if path is None else path
+        landed = F.unix_micros("_metadata.file_modification_time") if landed is None else landed
         epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
         return text.select(
-            F.col("_metadata.file_path").alias("file_path"),
+            path.alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.timestamp_add("MICROSECOND", landed, epoch).alias("delivered_at"),
             F.col("value").alias("text"),
@@ -144,5 +167,11 @@ def _stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReade
     )
 
 
+def _without_return(lines: DataFrame) -> DataFrame:
+    text = F.col("text")
+    shortened = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
+    return lines.withColumn("text", shortened.otherwise(text))
+
+
 def _first_line() -> Column:
     return F.lit(1).cast("bigint")

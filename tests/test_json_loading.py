@@ -6,14 +6,17 @@ import gzip
 import json
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from playmart.plans import staging
 from playmart.sources import json_records
 from playmart.sources.dataset import Delivery
-from playmart.sources.raw import FileStore
+from playmart.sources.raw import ArchiveStore, FileStore
 from playmart.tables.schema import (
     REJECTED_LOG_LINES,
     REJECTED_SONG_FILES,
@@ -43,6 +46,17 @@ RECORDS = {
     '{"a": 1}{"a": 2}': NO_OBJECT,
     '{"a": 1},{"a": 2}': NO_OBJECT,
     '{"a": 1}]}': NO_OBJECT,
+    '{"a": 1}],"closed":true} junk': NO_OBJECT,
+    '{"a": 1}],"x":[1': NO_OBJECT,
+    '{"a": 1},{}]}': NO_OBJECT,
+    '{"a": 1},null],"values":[{"a": 2}': NO_OBJECT,
+    '{"a": 1.0000000000000000001}': ("bad_value", "a"),
+    '{"t": "x:1.0000000000000000001,", "a": 2.0000000000000000000}': (2, "x:1.0000000000000000001,"),
+    '{"a": 1e-400}': ("bad_value", "a"),
+    '{"a": 01.0000000000000000000}': NO_OBJECT,
+    '{"a": "1e-30"}': ("bad_value", "a"),
+    '{"a": "1200.000e-2"}': (12, None),
+    '{"a": "-0.0e-7"}': (0, None),
     '{"a": 1,}': NO_OBJECT,
     '{"t": "bad \\x escape"}': NO_OBJECT,
     '{"other": "bad \\x escape"}': NO_OBJECT,
@@ -161,3 +175,42 @@ def test_only_wholly_good_files_are_loaded(warehouse, tmp_path):
         [("loaded", None, 2), ("failed", 2, 0)]
     )
     assert bag(warehouse.read(STAGING_EVENTS), "ts") == {(1,): 2}
+
+
+HIDDEN = [
+    "log_data/a.json",
+    "log_data/_late.json",
+    "log_data/.c.json.gz",
+    "log_data/_retry/b.json",
+    "log_data/_retry/.deep/_d.json",
+    "log_data/_day=1/e.json",
+    "log_data_more/2021/_f [1].json",
+]
+
+
+def test_no_file_under_a_prefix_is_lost_and_both_stores_agree(spark, warehouse, tmp_path):
+    texts = {name: f'{{"ts":\r {n}}}\r\n\noops\n' for n, name in enumerate(HIDDEN)}
+    markers = dict.fromkeys(("log_data/_SUCCESS", "log_data/_temporary/0/_x.json"), "{}")
+    write(tmp_path, {**texts, **markers, "_outside.json": "{}"})
+    lines = [
+        {"file_path": name, "line_no": number, "line": line.removesuffix("\r")}
+        for name, text in texts.items()
+        for number, line in enumerate(text.split("\n")[:-1], start=1)
+    ]
+    pq.write_table(pa.Table.from_pylist(lines), tmp_path / "lines.parquet")
+    archived = ArchiveStore(str(tmp_path / "lines.parquet"), "").lines(spark, "log_data")
+    assert bag(FileStore().lines(spark, f"{tmp_path}/log_data"), "text") == bag(archived, "text")
+    assert FileStore().documents(spark, f"{tmp_path}/log_data/").count() == len(HIDDEN) - 1
+    assert FileStore().lines(spark, f"{tmp_path}/log_data/_").count() == 3 * 4
+
+    staging.load_log_events(warehouse, Delivery(f"{tmp_path}/log_data", tuple(LOG_PATHS), ""))
+    loaded = dict(warehouse.scan(STAGING_EVENTS).select("ts", "file_path").collect())
+    assert [unquote(loaded[n]) for n in sorted(loaded)] == [f"file:{tmp_path}/{n}" for n in HIDDEN]
+    rejected = bag(warehouse.read(REJECTED_LOG_LINES), "file_path", "line_no")
+    assert rejected == {(path, 3): 1 for path in loaded.values()}
+
+
+def test_a_stream_names_the_files_that_it_would_skip(spark, tmp_path):
+    write(tmp_path, {"log/_late.json": "{}"})
+    with pytest.raises(ValueError, match="log/_late.json"):
+        FileStore().stream_lines(spark, f"{tmp_path}/log", 1)
