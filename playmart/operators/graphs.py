@@ -16,6 +16,7 @@ from playmart.scratch import Scratch, materialize
 
 EVERY_NODE = -1
 ITERATIONS_PER_JOB = 5
+WHOLE = "decimal(18, 0)"
 
 
 def pagerank(
@@ -126,7 +127,7 @@ class Communities:
 
 
 def bipartite_communities(
-    edges: DataFrame, left: str, right: str, max_iterations: int = 12, min_gain: float = 0.01
+    edges: DataFrame, left: str, right: str, max_iterations: int = 1_000
 ) -> Communities:
     """Split a two-sided graph with integer edge ``weight`` into communities, by label propagation.
 
@@ -134,6 +135,9 @@ def bipartite_communities(
     chance, which keeps hubs from pulling everything into one (Barber and Clark, 2009). Nodes of one
     side are not adjacent, so all can move at once without oscillating. Communities are named after
     a right node, and the result does not depend on row order or partitioning.
+
+    It runs until no label changes. That must happen, since every move raises the modularity or,
+    on an exact tie, lowers a label; should it take more than ``max_iterations``, it raises.
     """
     with Scratch(edges.sparkSession) as work:
         degrees = {
@@ -145,18 +149,16 @@ def bipartite_communities(
         total = edges.agg(F.sum("weight")).first()[0] or 1
 
         rights = degrees[right].withColumn("community", F.col(right))
-        modularity = 0.0
         for _ in range(max_iterations):
             lefts = work.store(_best_communities(graph, left, right, rights, total))
-            rights = work.store(_best_communities(graph, right, left, lefts, total))
-            before, modularity = modularity, (rights.agg(F.sum("excess")).first()[0] or 0.0) / total
-            if modularity - before < min_gain:
-                break
-        return Communities(
-            materialize(lefts.select(left, "community", "loyalty")),
-            materialize(rights.select(right, "community", "loyalty")),
-            modularity,
-        )
+            before, rights = rights, work.store(_best_communities(graph, right, left, lefts, total))
+            if rights.join(before, [right, "community"], "left_anti").isEmpty():
+                return Communities(
+                    materialize(lefts.select(left, "community", "loyalty")),
+                    materialize(rights.select(right, "community", "loyalty")),
+                    (rights.agg(F.sum("excess")).first()[0] or 0.0) / total,
+                )
+    raise RuntimeError(f"the communities still change after {max_iterations} iterations")
 
 
 def _best_communities(
@@ -166,8 +168,10 @@ def _best_communities(
     degree = f"{side}_degree"
     volumes = labels.groupBy("community").agg(F.sum(f"{other}_degree").alias("volume"))
     labelled = join_skewed(labels.select(other, "community"), volumes, "community")
-    by_chance = F.col(degree) * (F.col("volume") / total)
-    choice = F.struct((by_chance - F.col("tie")).alias("deficit"), "community", "tie")
+    # Scaled by the total weight, the comparison with chance is in whole numbers, so ties are exact.
+    by_chance = F.col(degree).cast(WHOLE) * F.col("volume").cast(WHOLE)
+    deficit = by_chance - F.col("tie").cast(WHOLE) * F.lit(total).cast(WHOLE)
+    choice = F.struct(deficit.alias("deficit"), "community", "tie")
     return (
         join_skewed(graph, labelled, other)
         .groupBy(side, degree, "community", "volume")
@@ -179,6 +183,6 @@ def _best_communities(
             degree,
             "best.community",
             (F.col("best.tie") / F.col(degree)).alias("loyalty"),
-            (-F.col("best.deficit")).alias("excess"),
+            (-F.col("best.deficit").cast("double") / total).alias("excess"),
         )
     )

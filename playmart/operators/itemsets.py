@@ -4,25 +4,28 @@ Sets grow one item at a time, and only where both parent sets are frequent and p
 (Agrawal and Srikant, 1994). Spark's FP-growth is no option: it cannot stop at a set size, holds
 each basket as one array, and gathers all frequent items in one process.
 
-The largest baskets are counted without being enumerated. Every item carries one bit per such basket
-that contains it, and a set's count there is the number of bits its items share. A set that is
-frequent in those baskets alone must still be discovered, but only in the smallest of them, where
-its items are the few that also lie in enough larger ones.
+Large baskets, however many, are counted without being enumerated. Each has one bit, a set has a row
+for every word of bits in which it occurs, and its count is the number of bits that its parents
+share. A set that is frequent in large baskets alone must still be discovered, but only among the
+parents that lie in enough of them, and once for a whole word if its baskets overlap heavily.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.numbers import int_div
 from playmart.operators.joins import join_skewed
+from playmart.operators.keys import number_rows
 from playmart.operators.tiles import pairs_within
 from playmart.scratch import Scratch
 
 LARGE_BASKET = 256
-MASK_BITS = 63
+WORD_BITS = 64
+WHOLE_WORD = -1
 
 
 @dataclass(frozen=True)
@@ -59,55 +62,99 @@ def frequent_itemsets(
         by_size = {1: results.store(supports.where(is_frequent))}
 
         kept = join_skewed(members, by_size[1].select("item_1"), "item_1", "left_semi")
-        found = _marked(kept, large_basket, work)
+        ordinary, masks = _split(kept, large_basket, work)
         for size in range(2, max_size + 1):
             items = item_columns(size)
-            found = work.store(found.where(_is_enumerated(min_baskets)))
-            candidates = _extended(found, items)
-            counts = candidates.groupBy(*items, "mask").agg(
-                (F.count_if(F.col("bit") == 0) + F.bit_count("mask")).alias("n_baskets")
-            )
-            by_size[size] = results.store(counts.where(is_frequent).drop("mask"))
-            found = join_skewed(candidates, by_size[size].select(*items), items, "left_semi")
+            ordinary = _extended(work.store(ordinary), ["basket", "size"], items)
+            counts = ordinary.groupBy(*items).agg(F.count("*").alias("n_baskets"))
+            if masks is not None:
+                masks = work.store(masks)
+                proposed = _proposed(masks, items, min_baskets, work).select("*", F.lit(0))
+                counts = work.store(_summed(counts.union(proposed), items))
+                masks = work.store(_intersected(counts.select(*items), masks, items))
+                in_large = masks.select(*items, F.bit_count("bits").alias("n_baskets"))
+                counts = _summed(counts.unionByName(in_large), items)
+            by_size[size] = results.store(counts.where(is_frequent))
+            frequent = by_size[size].select(*items)
+            ordinary = join_skewed(ordinary, frequent, items, "left_semi")
+            if masks is not None:
+                masks = join_skewed(masks, frequent, items, "left_semi")
     return Itemsets(n_baskets, by_size)
 
 
-def _marked(members: DataFrame, large_basket: int, work: Scratch) -> DataFrame:
-    """The members with their basket's ``size`` and ``bit``, and their item's ``mask``.
+def _split(
+    members: DataFrame, large_basket: int, work: Scratch
+) -> tuple[DataFrame, DataFrame | None]:
+    """The members of ordinary baskets, and each item's ``bits`` per ``word`` of large ones, if any.
 
-    The largest basket has the lowest bit, and an ordinary basket has none.
+    The largest basket has the lowest bit.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     baskets = work.store(sizes.withColumn("id", F.monotonically_increasing_id()))
-    numbered = join_skewed(members, baskets, "basket").select(
+    is_large = F.col("size") > large_basket
+    ordinary = join_skewed(members, baskets.where(~is_large), "basket").select(
         F.col("id").alias("basket"), "size", "item_1"
     )
-    large = baskets.where(F.col("size") > large_basket).orderBy(F.desc("size"))
-    largest = [row.id for row in large.select("id").take(MASK_BITS)]
-    no_bits = F.lit(0).cast("bigint")
-    if not largest:
-        return numbered.withColumns({"bit": no_bits, "mask": no_bits})
+    if baskets.where(is_large).isEmpty():
+        return ordinary, None
+    by_size = baskets.where(is_large).orderBy(F.desc("size"), "id").select("basket")
+    large, _ = number_rows(by_size, "number", 0, 1, work)
+    word = int_div(F.col("number"), WORD_BITS).alias("word")
+    bits = F.bit_or(_bit(F.col("number") % WORD_BITS)).alias("bits")
+    return ordinary, join_skewed(members, large, "basket").groupBy("item_1", word).agg(bits)
 
-    place = F.array_position(F.lit(largest).cast("array<bigint>"), F.col("basket")).cast("int")
-    bit = F.when(place > 0, F.call_function("shiftleft", no_bits + 1, place - 1)).otherwise(no_bits)
-    numbered = work.store(numbered.withColumn("bit", bit))
-    masks = numbered.where("bit > 0").groupBy("item_1").agg(F.bit_or("bit").alias("mask"))
-    return join_skewed(numbered, masks, "item_1", "left").fillna({"mask": 0})
 
+def _proposed(masks: DataFrame, items: list[str], min_baskets: int, work: Scratch) -> DataFrame:
+    """Sets among which are all that are frequent in the large baskets alone.
 
-def _is_enumerated(min_baskets: int) -> Column:
-    """Whether a set must be extended in this basket, to be counted or to be discovered."""
-    in_larger_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    return (F.col("bit") == 0) | (in_larger_baskets >= min_baskets - 1)
+    Such a set is found in the last basket that holds it, where each parent has already been in
+    ``min_baskets - 1`` earlier ones. A word's baskets are paired one by one or pooled, whichever
+    makes fewer pairs.
+    """
+    *prefix, last, _ = items
+    bits, n_bits = F.col("bits"), F.bit_count("bits")
+    earlier = F.sum(n_bits).over(Window.partitionBy(*prefix, last).orderBy("word")) - n_bits
+    places = F.filter(F.sequence(F.lit(0), F.lit(WORD_BITS - 1)), lambda n: F.getbit(bits, n) == 1)
+    first = F.greatest(min_baskets - F.col("earlier"), F.lit(1)).cast("int")
+    units = F.array_append(F.slice(places, first, WORD_BITS), WHOLE_WORD)
+    eligible = work.store(
+        masks.withColumn("earlier", earlier)
+        .where(F.col("earlier") + n_bits >= min_baskets)
+        .select(*prefix, last, "word", "bits", F.explode(units).alias("unit"))
+    )
+    group, is_pool = ["word", *prefix], F.col("unit") == WHOLE_WORD
+    sizes = eligible.groupBy(*group, "unit").agg(F.count("*").alias("size"))
+    saved = F.sum(F.when(is_pool, -1).otherwise(1) * F.col("size") ** 2)
+    chosen = sizes.withColumn("pooled", saved.over(Window.partitionBy(*group)) > 0)
+    chosen = chosen.where((F.col("pooled") == is_pool) & (F.col("size") > 1)).drop("pooled")
+    paired = join_skewed(eligible, chosen, [*group, "unit"])
+    pairs = _extended(paired, ["word", "unit", "size"], items, carry=["bits"])
+    return pairs.where(F.col("left.bits").bitwiseAND(F.col("right.bits")) != 0).select(*items)
+
+
+def _intersected(candidates: DataFrame, masks: DataFrame, items: list[str]) -> DataFrame:
+    """The ``bits`` of each candidate, in the words where its two parents share any."""
+    *prefix, last, added = items
+    other = masks.withColumnsRenamed({last: added, "bits": "other_bits"})
+    with_first = join_skewed(candidates, masks, [*prefix, last])
+    both = join_skewed(with_first, other, [*prefix, added, "word"])
+    shared = F.col("bits").bitwiseAND(F.col("other_bits"))
+    return both.select(*items, "word", shared.alias("bits")).where("bits != 0")
 
 
-def _extended(found: DataFrame, items: list[str]) -> DataFrame:
-    """Merge each two frequent sets of a basket that differ only in their last item."""
+def _extended(
+    found: DataFrame, group: list[str], items: list[str], carry: list[str] | None = None
+) -> DataFrame:
+    """Merge each two sets of a group, which has a ``size``, that differ only in their last item."""
     *prefix, last, added = items
-    shared = ["basket", "size", "bit", *prefix]
-    return pairs_within(found, shared, last, F.col("size"), carry=["mask"]).select(
-        *shared,
-        F.col("left")[last].alias(last),
-        F.col("right")[last].alias(added),
-        F.col("left.mask").bitwiseAND(F.col("right.mask")).alias("mask"),
-    )
+    pairs = pairs_within(found, [*group, *prefix], last, F.col("size"), carry or ())
+    merged = pairs.withColumns({last: F.col("left")[last], added: F.col("right")[last]})
+    return merged if carry else merged.drop("left", "right")
+
+
+def _summed(counts: DataFrame, items: list[str]) -> DataFrame:
+    return counts.groupBy(*items).agg(F.sum("n_baskets").alias("n_baskets"))
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.times import midnight_ms
-from playmart.learning import churn, forecast, jobs, segments
+from playmart.learning import churn, forecast, jobs, segments, song_vectors
 from playmart.learning.jobs import LAST_TWO_WEEKS, LAST_WEEK
 from playmart.learning.recommendations import ArtistRecommender
 from playmart.learning.song_vectors import similar_songs
@@ -176,6 +176,11 @@ def test_similar_songs_come_from_the_same_scene(scene_events):
     assert np.mean([row.artist[0] == row.similar_artist[0] for row in rows]) > 0.95
 
 
+def test_song_vectors_are_scored_on_held_out_plays(events):
+    scored = song_vectors.evaluate(events, LAST_WEEK)
+    assert 0.1 < scored.value <= 1 and 0.1 < scored.baseline <= 1
+
+
 def test_communities_are_the_planted_scenes(scene_events):
     artists = {row.artist: row for row in artist_communities(scene_events).collect()}
     hit = artists.pop("hit")

@@ -183,6 +183,17 @@ def test_giant_baskets_count_without_being_enumerated(spark):
     assert bag(found.by_size[2]) == {(1, 2, 3): 1, (3, 4, 3): 1}
 
 
+def test_hundreds_of_giant_baskets_are_counted_without_enumerating_their_pairs(spark):
+    """Listing the pairs of these 200 baskets would make ten billion rows."""
+    giants = spark.range(200 * 10_000).selectExpr("id div 10000 AS b", "id % 1000000 AS i")
+    singles = spark.range(1_000_000).selectExpr("1000 + id AS b", "id AS i")
+    shared = spark.range(200 * 20).selectExpr("id div 20 AS b", "-1 - id % 20 AS i")
+    rows = giants.union(singles).union(shared).union(frame(spark, b=[500, 500], i=[1, 2]))
+    pairs = frequent_itemsets(rows, F.col("b"), F.col("i"), 3, 2).by_size[2]
+    common = {(a, b, 200): 1 for a, b in combinations(range(-20, 0), 2)}
+    assert bag(pairs) == {**common, (1, 2, 3): 1}
+
+
 @pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(3, 4)])
 def test_similar_sets_are_found_exactly(spark, rng, threshold):
     tastes = [rng.sample(range(1, 60), 20) for _ in range(4)]
@@ -239,23 +250,46 @@ def test_communities_are_recovered_despite_a_hub(spark, rng):
     assert found.modularity > 0.5
 
 
-@pytest.mark.parametrize(("leaf_size", "least_recall"), [(1000, 1.0), (50, 0.9)])
-def test_nearest_neighbours_agree_with_brute_force(spark, leaf_size, least_recall):
-    random_numbers = np.random.default_rng(0)
-    points = np.repeat(
-        random_numbers.normal(size=(20, 8)), 15, axis=0
-    ) + random_numbers.normal(size=(300, 8)) / 4
+def test_communities_run_to_a_fixed_point_on_a_slow_graph(spark):
+    """Along a chain of rising weights, a label moves one step per iteration."""
+    chain = [(n, n + step, 2 * n + step + 1) for n in range(30) for step in (0, 1)]
+    graph = spark.createDataFrame([*chain, (99, 99, 10**9)], "fan long, band long, weight long")
+    with pytest.raises(RuntimeError, match="still change"):
+        graphs.bipartite_communities(graph, "fan", "band", max_iterations=2)
+    found = graphs.bipartite_communities(graph.where("fan >= 15"), "fan", "band")
+    assert len(bag(found.right.where("band < 99"), "community")) == 1
+
+
+def clustered_vectors(spark, n_vectors):
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(20, 8))[rng.integers(20, size=n_vectors)]
+    points += rng.normal(size=points.shape) / 2
+    return points, frame(spark, id=list(range(n_vectors)), vector=points.tolist())
+
+
+@pytest.mark.parametrize(
+    ("n_vectors", "leaf_size", "least_recall"), [(300, 1000, 1.0), (300, 50, 0.95), (4000, 50, 0.93)]
+)
+def test_nearest_neighbours_agree_with_brute_force(spark, n_vectors, leaf_size, least_recall):
+    points, vectors = clustered_vectors(spark, n_vectors)
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
     nearest = np.argsort(-(unit @ unit.T), axis=1)[:, 1:4]
     expected = {(i, int(j)) for i, row in enumerate(nearest) for j in row}
-
-    vectors = frame(spark, id=list(range(300)), vector=points.tolist())
     found = bag(nearest_neighbours(vectors, 3, leaf_size=leaf_size), "id", "neighbour")
-    assert sum(found.values()) == 900
-    assert len(expected & set(found)) >= least_recall * 900
+    assert sum(found.values()) == 3 * n_vectors
+    assert len(expected & set(found)) >= least_recall * 3 * n_vectors
+
+
+def test_neighbours_do_not_depend_on_batches_or_partitions(spark):
+    _, vectors = clustered_vectors(spark, 900)
+    found = []
+    for batch, n_partitions in ((10_000, 1), (30, 7)):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch}):
+            found.append(bag(nearest_neighbours(vectors.repartition(n_partitions), 5, 0.8, 100)))
+    assert found[0] == found[1]
 
 
 def test_coinciding_vectors_all_get_neighbours_in_linear_time(spark):
     vectors = spark.range(30_000).withColumn("vector", F.array(F.lit(1.0), F.lit(2.0)))
-    found = nearest_neighbours(vectors, 2, n_trees=2, leaf_size=20)
+    found = nearest_neighbours(vectors, 2, leaf_size=200)
     assert bag(found, "rank") == {(1,): 30_000, (2,): 30_000}
