@@ -17,7 +17,7 @@ from playmart.analytics import (
 from playmart.functions.events import is_timed
 from playmart.functions.times import week_start
 from playmart.incremental import level_history
-from playmart.plans.star import counted_facts, summed_facts
+from playmart.plans.star import facts_of, summed_facts_of
 from playmart.scratch import Scratch
 from playmart.sources.dataset import Dataset
 from playmart.tables import Warehouse
@@ -26,37 +26,37 @@ from playmart.tables import Warehouse
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 100 most played catalogue songs."""
     data = Dataset(spark, data_dir)
-    return charts.top_songs(_facts(data), data.songs)
+    return charts.top_songs(facts_of(data), data.songs)
 
 
 def weekly_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each week's top 20 artists, with their rank the week before."""
     data = Dataset(spark, data_dir)
     week = week_start(F.col("start_time").cast("date"))
-    return charts.weekly_artist_chart(summed_facts(data.events, data.songs, start_time=week))
+    return charts.weekly_artist_chart(summed_facts_of(data, start_time=week))
 
 
 def top_songs_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each location's three most played songs, and their lift over the overall share."""
     data = Dataset(spark, data_dir)
-    facts = summed_facts(data.events, data.songs, location=F.col("location"))
+    facts = summed_facts_of(data, location=F.col("location"))
     return charts.top_songs_by_location(facts)
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at which hours of the week people listen."""
-    return breakdowns.plays_by_weekday_hour(_facts(Dataset(spark, data_dir)))
+    return breakdowns.plays_by_weekday_hour(facts_of(Dataset(spark, data_dir)))
 
 
 def plays_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total facts, listeners and songs by day, month, year and overall."""
-    return breakdowns.plays_calendar_rollup(_facts(Dataset(spark, data_dir)))
+    return breakdowns.plays_calendar_rollup(facts_of(Dataset(spark, data_dir)))
 
 
 def plays_by_level_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross facts by subscription level and gender, with all subtotals."""
     data = Dataset(spark, data_dir)
-    return breakdowns.plays_by_level_gender(_facts(data), data.events)
+    return breakdowns.plays_by_level_gender(facts_of(data), data.events)
 
 
 def plays_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +67,19 @@ def plays_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the catalogue's size with its listening by decade of release."""
     data = Dataset(spark, data_dir)
-    return catalogue.plays_by_release_decade(summed_facts(data.events, data.songs), data.songs)
+    return catalogue.plays_by_release_decade(summed_facts_of(data), data.songs)
 
 
 def artist_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map where the played music comes from, in five-degree cells."""
     data = Dataset(spark, data_dir)
-    return catalogue.artist_map_grid(summed_facts(data.events, data.songs), data.songs)
+    return catalogue.artist_map_grid(summed_facts_of(data), data.songs)
 
 
 def artist_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each artist's catalogue is played, and how much rests on one song."""
     data = Dataset(spark, data_dir)
-    return catalogue.artist_catalog_coverage(summed_facts(data.events, data.songs), data.songs)
+    return catalogue.artist_catalog_coverage(summed_facts_of(data), data.songs)
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,3 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the songs with half a percent of all plays, in memory independent of the catalogue."""
     return sketches.heavy_songs(Dataset(spark, data_dir).events)
-
-
-def _facts(data: Dataset) -> DataFrame:
-    return counted_facts(data.events, data.songs)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import listener_events
+from playmart.functions.times import DAY_MS, FIRST_MS, LAST_MS, start_time
+from playmart.incremental.deliveries import day_ranges, days_of
 from playmart.operators.rows import count_copies, first_per_group, nulls_last
 from playmart.plans import star
-from playmart.scratch import materialize
-from playmart.tables import Partition, TableSpec, Warehouse
+from playmart.scratch import Scratch
+from playmart.tables import BY_REVISION, TableSpec, Warehouse
 from playmart.tables.schema import ARTISTS, SONGS, TIME, USERS
 
 
@@ -18,7 +23,7 @@ def _current(table: TableSpec, **extra_types: str) -> TableSpec:
         f"current_{table.name}",
         {**table.types, **extra_types},
         key=table.key,
-        partitions=(Partition.by_hash(table.key[0]),),
+        partitions=(BY_REVISION,),
     )
 
 
@@ -26,10 +31,17 @@ CURRENT_USERS = _current(USERS, last_ts="bigint")
 CURRENT_SONGS = _current(SONGS)
 CURRENT_ARTISTS = _current(ARTISTS)
 
+LATEST = "latest"
 USER_RECENCY = ("last_ts", "level", "first_name", "last_name", "gender")
 SONG_PREFERENCE = ("year", "duration", "title", "artist_id")
 
 
+def actions_table(table: TableSpec) -> TableSpec:
+    """What the latest upsert did to each key of a current dimension."""
+    key = table.key[0]
+    return TableSpec(f"{table.name}_actions", {key: table.types[key], "action": "string"})
+
+
 def latest_users(events: DataFrame) -> DataFrame:
     """Each listener as their latest event describes them."""
     described = listener_events(events).select(*USERS.columns, F.col("ts").alias("last_ts"))
@@ -76,7 +88,7 @@ def upsert(
 
     ``replaces`` compares the aliases ``new`` and ``old``; by default any difference counts.
     Returns each written key with its ``action``: 'inserted', 'updated' if one of ``attributes``
-    changed, or else 'unchanged'.
+    changed, or else 'unchanged'. That result is the ``actions_table``, until the next upsert.
     """
     warehouse.create(table)
     key = table.key[0]
@@ -84,14 +96,16 @@ def upsert(
     differs = ~_values("new", attributes).eqNullSafe(_values("old", attributes))
     action = F.when(is_new, "inserted").when(differs, "updated").otherwise("unchanged")
     old = warehouse.read(table).withColumn("_stored", F.lit(True)).alias("old")
-    changes = materialize(
-        offered.alias("new")
-        .join(old, F.col(f"new.{key}") == F.col(f"old.{key}"), "left")
-        .where(is_new | (differs if replaces is None else replaces))
-        .select("new.*", action.alias("action"))
-    )
-    warehouse.upsert(table, changes)
-    return changes.select(key, "action")
+    with Scratch(warehouse.spark) as scratch:
+        changes = scratch.store(
+            offered.alias("new")
+            .join(old, F.col(f"new.{key}") == F.col(f"old.{key}"), "left")
+            .where(is_new | (differs if replaces is None else replaces))
+            .select("new.*", action.alias("action"))
+        )
+        warehouse.upsert(table, changes)
+        warehouse.replace_load(actions_table(table), changes, LATEST)
+    return warehouse.read(actions_table(table))
 
 
 def with_actions(rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -102,9 +116,21 @@ def with_actions(rows: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_time(warehouse: Warehouse, events: DataFrame, load_id: str | None = None) -> None:
     """Append the seconds of ``events`` that the time dimension lacks."""
     warehouse.create(TIME)
-    seconds = star.event_times(events).dropna()
-    missing = seconds.join(warehouse.read(TIME).select("start_time"), "start_time", "left_anti")
-    warehouse.append(TIME, star.with_calendar(missing), load_id)
+    warehouse.append(TIME, missing_seconds(events, warehouse.read(TIME)), load_id)
+
+
+def missing_seconds(events: DataFrame, time: DataFrame) -> DataFrame:
+    """The rows that ``time`` lacks for ``events``. Only the events' own days of it are read."""
+    ranges = (
+        F.col("start_time").between(
+            start_time(F.lit(max(first * DAY_MS, FIRST_MS))),
+            start_time(F.lit(min((last + 1) * DAY_MS, LAST_MS))),
+        )
+        for first, last in day_ranges(set(days_of(events)) - {None})
+    )
+    known = time.where(reduce(or_, ranges, F.lit(False))).select("start_time")
+    missing = star.event_times(events).dropna().join(known, "start_time", "left_anti")
+    return star.with_calendar(missing)
 
 
 def _values(side: str, names: tuple[str, ...] | list[str]) -> Column:

@@ -46,7 +46,7 @@ def rematch_late_catalog(warehouse: Warehouse, new_songs: DataFrame, load_id: st
     """Replace the facts of unmatched plays whose songs have now arrived, and stage those songs.
 
     The replacements form the load ``load_id`` of songplays. The ids that they supersede are written
-    down first, so that a retry removes the same facts and no others.
+    down first, so that a retry retracts the same facts and no others. No stored file is rewritten.
     """
     if warehouse.holds(STAGING_SONGS, load_id):
         return
@@ -59,7 +59,7 @@ def rematch_late_catalog(warehouse: Warehouse, new_songs: DataFrame, load_id: st
             warehouse.replace_load(SUPERSEDED_FACTS, superseded, load_id)
             replacements = repeat_rows(star.match_facts(recovered, new_songs, "inner"), "n_facts")
             warehouse.append(SONGPLAYS, replacements, load_id)
-    warehouse.delete(SONGPLAYS, warehouse.read_load(SUPERSEDED_FACTS, load_id))
+    warehouse.retract(SONGPLAYS, warehouse.read_load(SUPERSEDED_FACTS, load_id), load_id)
     warehouse.append(STAGING_SONGS, new_songs, load_id)
 
 

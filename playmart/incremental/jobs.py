@@ -143,7 +143,7 @@ def erase_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     etl.load_songplays(warehouse, data.events, data.songs, HISTORY)
     inactive = retention.inactive_users(warehouse.read(STAGING_EVENTS), midnight_ms(KEEP_SINCE))
     erase = partial(retention.erase_users, warehouse, inactive)
-    return _size_change(warehouse, retention.PERSONAL_TABLES, erase)
+    return _size_change(warehouse, retention.LOADED_TABLES, erase)
 
 
 def _size_change(

@@ -15,7 +15,7 @@ from playmart.functions.times import HOUR_MS
 from playmart.operators.joins import join_skewed
 from playmart.operators.ordered import with_position, with_previous
 from playmart.scratch import Scratch
-from playmart.tables import Partition, TableSpec, Warehouse, new_load_id
+from playmart.tables import BY_REVISION, TableSpec, Warehouse, new_load_id
 
 LEVEL_OBSERVATIONS = TableSpec(
     "level_observations", {"user_id": "string", "ts": "bigint", "level": "string"}
@@ -31,7 +31,8 @@ LEVEL_HISTORY = TableSpec(
         "is_current": "boolean",
     },
     key=("user_id", "version"),
-    partitions=(Partition.by_hash("user_id"),),
+    partitions=(BY_REVISION,),
+    revised_by=("user_id",),
 )
 
 
@@ -79,9 +80,15 @@ def merge_level_history(
             affected = scratch.store(_affected_users(delivered, history))
             starts = history.withColumnRenamed("valid_from", "ts").select(*observed.columns)
             settled = join_skewed(starts, affected, "user_id").where("ts < since")
-            unsettled = join_skewed(observed, affected, "user_id").where("ts >= since")
-            observed = settled.unionByName(unsettled)
-        warehouse.upsert(LEVEL_HISTORY, level_periods(observed, scratch), on=["user_id"])
+            observed = settled.unionByName(observations_since(observed, affected))
+        warehouse.upsert(LEVEL_HISTORY, level_periods(observed, scratch))
+
+
+def observations_since(observed: DataFrame, affected: DataFrame) -> DataFrame:
+    """Each affected user's observations from their ``since`` on. Older files are skipped."""
+    earliest = affected.agg(F.min("since")).first()[0]
+    recent = observed.where(F.col("ts") >= F.lit(earliest))
+    return join_skewed(recent, affected, "user_id").where("ts >= since")
 
 
 def _affected_users(delivered: DataFrame, history: DataFrame) -> DataFrame:

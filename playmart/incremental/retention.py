@@ -5,31 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import has_listener
+from playmart.functions.events import has_listener, is_timed
+from playmart.incremental.dimensions import CURRENT_USERS, actions_table
+from playmart.incremental.facts import DAILY_EXPORT
+from playmart.incremental.level_history import LEVEL_HISTORY, LEVEL_OBSERVATIONS
+from playmart.learning.churn import CHURN_SCORES
+from playmart.learning.recommendations import RECOMMENDATIONS
+from playmart.plans.layouts import SONGPLAYS_BY_TIME
+from playmart.plans.steps import SORTED_EVENTS
+from playmart.quality.event_log import CLEAN_EVENTS
 from playmart.scratch import Scratch
-from playmart.tables import TableSpec, Warehouse
+from playmart.streaming.counters import LIVE_USERS
+from playmart.streaming.ingest import DISTINCT_EVENTS
+from playmart.streaming.journeys import UPGRADE_ATTRIBUTIONS, UPGRADE_EVENTS, VISIT_CHANGES, VISITS
+from playmart.tables import Warehouse
 from playmart.tables.schema import REJECTED_PLAYS, SONGPLAYS, STAGING_EVENTS, USERS
 
 # Staging comes last, so that after a crash it still shows who is due.
-PERSONAL_TABLES = (USERS, SONGPLAYS, REJECTED_PLAYS, STAGING_EVENTS)
+LOADED_TABLES = (USERS, SONGPLAYS, REJECTED_PLAYS, STAGING_EVENTS)
+PERSONAL_TABLES = (
+    *(CURRENT_USERS, actions_table(CURRENT_USERS), LEVEL_HISTORY, LEVEL_OBSERVATIONS),
+    *(DAILY_EXPORT, SONGPLAYS_BY_TIME, SORTED_EVENTS, CLEAN_EVENTS, CHURN_SCORES, RECOMMENDATIONS),
+    *(DISTINCT_EVENTS, LIVE_USERS, VISITS, VISIT_CHANGES, UPGRADE_EVENTS, UPGRADE_ATTRIBUTIONS),
+    *LOADED_TABLES,
+)
 
 
 def inactive_users(events: DataFrame, since_ms: int) -> DataFrame:
-    """The ``user_id`` of every listener who has no event at or after ``since_ms``."""
-    seen = events.where(has_listener()).groupBy("user_id")
-    recent = seen.agg(F.count_if(F.col("ts") >= since_ms).alias("n_recent"))
-    return recent.where(F.col("n_recent") == 0).select("user_id")
+    """The ``user_id`` of every listener last seen before ``since_ms``.
+
+    One whose events have no usable time is not known to be away, and stays.
+    """
+    seen = events.where(has_listener() & is_timed()).groupBy("user_id")
+    last_seen = seen.agg(F.max("ts").alias("ts"))
+    return last_seen.where(F.col("ts") < since_ms).select("user_id")
 
 
-def erase_users(
-    warehouse: Warehouse, users: DataFrame, tables: tuple[TableSpec, ...] = PERSONAL_TABLES
-) -> None:
-    """Delete every row of the listeners in ``users`` from ``tables``. Other rows keep their ids.
+def erase_users(warehouse: Warehouse, users: DataFrame) -> None:
+    """Delete the listeners in ``users`` from every table with a user id. Other rows keep their ids.
 
-    Raw files, and rejected lines that could not be parsed, are beyond its reach.
+    Raw files, rejected lines that could not be parsed, and the checkpoints of streams are beyond
+    its reach.
     """
-    warehouse.create(*tables)
     with Scratch(warehouse.spark) as scratch:
         doomed = scratch.store(users.select("user_id").distinct())
-        for table in tables:
+        for table in filter(warehouse.exists, PERSONAL_TABLES):
             warehouse.delete(table, doomed)

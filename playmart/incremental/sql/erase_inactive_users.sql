@@ -1,7 +1,8 @@
 -- uses: facts, build_users
 WITH inactive AS (
-    SELECT user_id FROM staging_events WHERE user_id <> ''
-    EXCEPT SELECT user_id FROM staging_events WHERE ts >= epoch_ms(TIMESTAMP '2021-01-01')
+    SELECT user_id FROM staging_events
+    WHERE user_id <> '' AND ts BETWEEN epoch_ms(DATE '0001-01-01') AND epoch_ms(DATE '10000-01-01') - 1
+    GROUP BY user_id HAVING max(ts) < epoch_ms(TIMESTAMP '2021-01-01')
 ), stored AS (
     SELECT 'staging_events' AS table_name, user_id FROM staging_events
     UNION ALL SELECT 'songplays', user_id FROM facts

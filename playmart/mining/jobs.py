@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.mining import baskets, networks
-from playmart.plans.star import counted_facts
+from playmart.plans.star import facts_of
 from playmart.sources.dataset import Dataset
 
 
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of catalogue songs that share at least three sessions."""
     data = Dataset(spark, data_dir)
-    return baskets.songs_played_together(counted_facts(data.events, data.songs))
+    return baskets.songs_played_together(facts_of(data))
 
 
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,23 +34,35 @@ def require_not_null(rows: DataFrame, columns: Sequence[str], table: str) -> Non
     """
     missing = [F.col(name).isNull() for name in columns]
     offending = rows.where(reduce(or_, missing))
-    counts = offending.agg(*map(F.count_if, missing)).first()
+    _refuse_nulls(table, columns, offending.agg(*map(F.count_if, missing)).first())
+
+
+def _refuse_nulls(table: str, columns: Sequence[str], counts: Sequence[int]) -> None:
     if any(counts):
         raise NotNullViolation(table, {name: n for name, n in zip(columns, counts) if n})
 
 
 def number_rows(
-    rows: DataFrame, name: str, start: int, step: int, scratch: Scratch
+    rows: DataFrame,
+    name: str,
+    start: int,
+    step: int,
+    scratch: Scratch,
+    not_null: Sequence[str] = (),
+    table: str = "",
 ) -> tuple[DataFrame, int]:
     """``rows`` behind the gapless sequence ``start``, ``start + step``, ..., and their number.
 
     Each task numbers its own rows and the result is stored, so that a lost executor cannot change
     it. One count per task then shifts those ranges end to end. Nothing is sorted or shuffled, and
-    identical rows get different numbers.
+    identical rows get different numbers. The same count does ``require_not_null`` for ``not_null``.
     """
     stored = scratch.store(rows.withColumn("_slot", F.monotonically_increasing_id()))
     task = F.shiftright("_slot", ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(task).count().collect())
+    nulls = (F.count_if(F.col(column).isNull()) for column in not_null)
+    counts = stored.groupBy(task).agg(F.count("*"), *nulls).collect()
+    _refuse_nulls(table, not_null, [sum(column) for column in list(zip(*counts))[2:]])
+    sizes = {row[0]: row[1] for row in counts}
     offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[task]
     position = offset + F.col("_slot").bitwiseAND((1 << ROW_BITS) - 1)

@@ -153,7 +153,7 @@ def stored_columns(warehouse: Warehouse, tables: tuple[TableSpec, ...]) -> DataF
     """The data columns that the catalog holds for each table, with the table's row count."""
     described = []
     for table in tables:
-        types = warehouse.scan(table).drop(LOAD_ID).dtypes
+        types = warehouse.scan(table).drop(LOAD_ID, *table.lineage).dtypes
         described += [(table.name, number, *column) for number, column in enumerate(types, start=1)]
     layout = {
         "table_name": "string",
@@ -184,7 +184,7 @@ def _star_steps(
 def _record_run(warehouse: Warehouse, load_id: str, done: list[str], committed: list[str]) -> None:
     """Note in load_history which run of this load committed which table.
 
-    The history is for people: a restart trusts only the load folders of the tables themselves. So
+    The history is for people: a restart trusts only the commit notes of the tables themselves. So
     a run that was killed before it got here is simply filled in by the next one.
     """
     history = warehouse.read_load(LOAD_HISTORY, load_id).select("table_name", "run_no")
@@ -195,4 +195,4 @@ def _record_run(warehouse: Warehouse, load_id: str, done: list[str], committed:
     if runs and runs != recorded:
         entries = [(load_id, name, run_no) for name, run_no in runs.items()]
         rows = literal_rows(warehouse.spark, entries, LOAD_HISTORY.types)
-        warehouse.replace_folders(LOAD_HISTORY, rows)
+        warehouse.replace_load(LOAD_HISTORY, rows, load_id)

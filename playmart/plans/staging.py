@@ -14,7 +14,7 @@ from playmart.operators.joins import join_skewed
 from playmart.scratch import Scratch, materialize
 from playmart.sources import json_records, raw
 from playmart.sources.dataset import Delivery
-from playmart.sources.json_records import good_rows, is_bad, is_good
+from playmart.sources.json_records import is_bad, is_good
 from playmart.tables import TableSpec, Warehouse, new_load_id
 from playmart.tables.schema import (
     REJECTED_LOG_LINES,
@@ -48,6 +48,11 @@ def parse_songs(records: DataFrame) -> DataFrame:
     return json_records.parse_records(raw.with_positions(records), schema, paths)
 
 
+def traced_rows(parsed: DataFrame) -> DataFrame:
+    """The typed rows of the good records, each with the ``file_path`` that it came from."""
+    return parsed.where(is_good()).select("row.*", "file_path")
+
+
 def bad_records(parsed: DataFrame) -> DataFrame:
     """The place, cause and raw text of each record that cannot be loaded."""
     bad = raw.with_line_numbers(parsed.where(is_bad()), parsed)
@@ -95,7 +100,7 @@ def load_whole_files(
             .agg(F.count("*").alias("n_bad"), F.min("line_no").alias("first_bad_line"))
         )
         accepted = join_skewed(parsed, failures.select("file_path"), "file_path", "left_anti")
-        warehouse.append(STAGING_EVENTS, good_rows(accepted), load_id)
+        warehouse.append(STAGING_EVENTS, traced_rows(accepted), load_id)
 
         sizes = parsed.groupBy("file_path").agg(F.count_if(is_good() | is_bad()).alias("n_records"))
         loaded = F.col("n_bad").isNull()
@@ -128,4 +133,4 @@ def _load(
             warehouse.replace_load(rejects, bad, load_id)
         elif first := bad.drop("text").orderBy("file_path", "line_no").first():
             raise BadRecordError(table.name, first)
-        warehouse.append(table, good_rows(parsed), load_id)
+        warehouse.append(table, traced_rows(parsed), load_id)

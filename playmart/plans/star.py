@@ -9,6 +9,7 @@ from playmart.functions import times
 from playmart.functions.events import is_timed, plays
 from playmart.operators.joins import join_within
 from playmart.operators.rows import count_copies, repeat_rows
+from playmart.sources.dataset import Dataset
 from playmart.tables.schema import FACT_COLUMNS, SONGS, USERS
 
 TOLERANCE_SECONDS = 2
@@ -92,6 +93,20 @@ def as_counted(songplays: DataFrame) -> DataFrame:
     return songplays.select(*FACT_COLUMNS, F.lit(1).cast("bigint").alias("n_facts"))
 
 
+def facts_of(data: Dataset) -> DataFrame:
+    """A dataset's ``counted_facts``: its stored fact table if it has one, which spares the join."""
+    stored = data.stored_facts
+    return counted_facts(data.events, data.songs) if stored is None else as_counted(stored)
+
+
+def summed_facts_of(data: Dataset, **kept: Column) -> DataFrame:
+    """A dataset's ``summed_facts``, likewise."""
+    stored = data.stored_facts
+    if stored is None:
+        return summed_facts(data.events, data.songs, **kept)
+    return count_copies(stored.withColumns(kept).select(*kept, "song_id", "artist_id"), "n_facts")
+
+
 def build_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One fact per play and matching catalogue row; an unmatched play gives one with null ids."""
     return repeat_rows(counted_facts(events, catalogue), "n_facts")

@@ -51,8 +51,22 @@ def sequence_gaps(events: DataFrame) -> DataFrame:
     )
 
 
+def untimed_events(events: DataFrame) -> DataFrame:
+    """How many records of each page fall on no day, and whether their time is missing or absurd."""
+    ts = F.col("ts")
+    problem = F.when(ts.isNull(), "missing").otherwise("out_of_range")
+    return (
+        events.where(ts.isNull() | ~is_timed())
+        .groupBy("page", problem.alias("problem"))
+        .agg(F.count("*").alias("n_events"), F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts"))
+    )
+
+
 def volume_anomalies(events: DataFrame) -> DataFrame:
-    """Each day's volume and error rate, flagged if far from the median of the week before."""
+    """Each day's volume and error rate, flagged if far from the median of the week before.
+
+    Records that fall on no day are the ``untimed_events``.
+    """
     daily = (
         events.where(is_timed())
         .groupBy(utc_date(F.col("ts")).alias("day"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from playmart.sources.dataset import Dataset
 from playmart.tables import Warehouse, stored
 from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS
 
+log = logging.getLogger(__name__)
+
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log without its repeated and retried records."""
@@ -87,7 +91,15 @@ def session_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days whose volume suggests an outage or a partial load."""
-    return event_log.volume_anomalies(Dataset(spark, data_dir).events)
+    events = Dataset(spark, data_dir).events
+    if n_untimed := event_log.untimed_events(events).agg(F.sum("n_events")).first()[0]:
+        log.warning("%d records fall on no day; the job untimed_events describes them", n_untimed)
+    return event_log.volume_anomalies(events)
+
+
+def untimed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the log records that reports by time leave out, for a missing or absurd time."""
+    return event_log.untimed_events(Dataset(spark, data_dir).events)
 
 
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ nothing stays there after the application has ended.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,9 @@ from playmart import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_writers: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_writers_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Where none is set, one in Spark's warehouse."""
@@ -68,10 +73,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete a write's shuffle files when it ends, not at a garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    """Have Spark delete a write's shuffle files when it ends, not at a garbage collection.
+
+    The setting belongs to the session, so the last of several concurrent writes restores it.
+    """
+    with _writers_lock:
+        earlier = _writers.setdefault(spark, [])
+        earlier.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _writers_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier.pop())

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.filesystem import has_content
 from playmart.sources.raw import ArchiveStore, FileStore, RawStore, stream_parquet
-from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS
-from playmart.tables.spec import LOAD_ID, TableSpec
+from playmart.tables import TableSpec, Warehouse
+from playmart.tables.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 
 LOG_PREFIX = "log_data"
 SONG_PREFIX = "song_data"
@@ -44,7 +45,7 @@ class Delivery:
 class Dataset:
     """The tables in ``folder``, each a file or a folder named ``<table>.parquet``.
 
-    A warehouse's location is a dataset too, for the jobs that read only its staging tables.
+    A warehouse's location is a dataset too, for the jobs that read only its staging and facts.
     """
 
     spark: SparkSession
@@ -60,6 +61,14 @@ class Dataset:
         """The staged catalogue."""
         return self._read("staging_songs", STAGING_SONGS)
 
+    @property
+    def stored_facts(self) -> DataFrame | None:
+        """The fact table, if the folder is a warehouse into which facts have been loaded."""
+        warehouse = self._warehouse
+        if warehouse and warehouse.exists(SONGPLAYS) and warehouse.folders(SONGPLAYS):
+            return warehouse.read(SONGPLAYS)
+        return None
+
     @property
     def next_events(self) -> DataFrame:
         """The next delivery of the log, with late and re-sent rows."""
@@ -94,8 +103,16 @@ class Dataset:
 
     def path(self, table: str) -> str:
         """Where ``table`` lies."""
-        in_warehouse = f"{self.folder.rstrip('/')}/{table}"
-        return in_warehouse if has_content(self.spark, in_warehouse) else f"{in_warehouse}.parquet"
+        if self._warehouse and table == STAGING_EVENTS.name:
+            return self._warehouse.folder_of(STAGING_EVENTS).path
+        return f"{self.folder.rstrip('/')}/{table}.parquet"
+
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        staged = has_content(self.spark, f"{self.folder.rstrip('/')}/{STAGING_EVENTS.name}")
+        return Warehouse.at(self.spark, self.folder) if staged else None
 
     def _read(self, table: str, like: TableSpec) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(self.path(table)).drop(LOAD_ID)
+        if self._warehouse and table == like.name and self._warehouse.exists(like):
+            return self._warehouse.read(like)
+        return self.spark.read.schema(like.schema).parquet(self.path(table))

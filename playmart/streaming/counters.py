@@ -19,8 +19,9 @@ from playmart.functions.events import (
 from playmart.functions.numbers import floor_div, is_among
 from playmart.functions.times import HOUR_MS, period_start
 from playmart.operators.rows import top_per_group
+from playmart.scratch import Scratch
 from playmart.streaming import runner
-from playmart.tables import Partition, TableSpec, Warehouse, distinct_values
+from playmart.tables import BY_REVISION, Partition, TableSpec, Warehouse, distinct_values
 
 SLIDE_MS = 6 * HOUR_MS
 SLIDES_PER_WINDOW = 4
@@ -51,11 +52,18 @@ LIVE_USERS = TableSpec(
         "n_plays": "bigint",
     },
     key=("user_id",),
-    partitions=(Partition.by_hash("user_id"),),
+    partitions=(BY_REVISION,),
 )
 SLIDE_PLAYS = TableSpec(
     "slide_plays",
     {"slide": "bigint", "artist": "string", "song": "string", "n_plays": "bigint"},
+    order_by=("slide", *TRACK),
+)
+UNTIMED_ACTIVITY = TableSpec(
+    "untimed_activity",
+    {name: kind for name, kind in HOURLY_ACTIVITY.types.items() if name != "hour_start"},
+    key=("level",),
+    partitions=(BY_REVISION,),
 )
 TRENDING_SONGS = TableSpec(
     "trending_songs",
@@ -74,10 +82,15 @@ TRENDING_SONGS = TableSpec(
 def hourly_activity(
     warehouse: Warehouse, events: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the events, plays, errors and seconds played per hour and level."""
+    """Keep the events, plays, errors and seconds played per hour and level.
+
+    Events whose time lies outside the years 1 to 9999 are counted in untimed_activity instead.
+    """
+    warehouse.create(HOURLY_ACTIVITY, UNTIMED_ACTIVITY)
+    hour_start = F.when(is_timed(), period_start(F.col("ts"), HOUR_MS))
     counts = (
-        events.where(is_timed())
-        .groupBy(period_start(F.col("ts"), HOUR_MS).alias("hour_start"), "level")
+        events.where(F.col("ts").isNotNull())
+        .groupBy(hour_start.alias("hour_start"), "level")
         .agg(
             F.count("*").alias("n_events"),
             F.count_if(is_play()).alias("n_plays"),
@@ -85,13 +98,25 @@ def hourly_activity(
             play_seconds().alias("play_seconds"),
         )
     )
-    return _keep_aggregate(warehouse, HOURLY_ACTIVITY, counts, interval)
+
+    def write_batch(changed: DataFrame, load_id: str) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            changed = scratch.store(changed)
+            warehouse.upsert(HOURLY_ACTIVITY, changed.where("hour_start IS NOT NULL"))
+            if not (untimed := changed.where("hour_start IS NULL")).isEmpty():
+                warehouse.upsert(UNTIMED_ACTIVITY, untimed)
+
+    return runner.start(warehouse, HOURLY_ACTIVITY.name, counts, write_batch, interval, "update")
 
 
 def current_users(
     warehouse: Warehouse, events: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each listener's latest level and location, and their running counts."""
+    """Keep each listener's latest level and location, and their running counts.
+
+    Update mode emits the whole new value of a changed key, so a replayed upsert is harmless.
+    """
+    warehouse.create(LIVE_USERS)
     latest = F.max(F.struct("ts", "level", "location"))
     users = (
         listener_events(events)
@@ -105,7 +130,11 @@ def current_users(
             F.count_if(is_play()).alias("n_plays"),
         )
     )
-    return _keep_aggregate(warehouse, LIVE_USERS, users, interval)
+
+    def write_batch(changed: DataFrame, load_id: str) -> None:
+        warehouse.upsert(LIVE_USERS, changed)
+
+    return runner.start(warehouse, LIVE_USERS.name, users, write_batch, interval, "update")
 
 
 def trending_songs(
@@ -114,15 +143,18 @@ def trending_songs(
     """Keep the top five songs of every 24-hour window, sliding by six hours.
 
     Each batch appends its plays per song and six-hour slide. The windows over those slides are then
-    ranked again from all the counts stored for them.
+    ranked again from all the counts stored for them. Plays whose time lies outside the years 1 to
+    9999 are counted under a null slide, which is in no window.
     """
     warehouse.create(SLIDE_PLAYS, TRENDING_SONGS)
     back = range(SLIDES_PER_WINDOW)
 
     def write_batch(batch: DataFrame, load_id: str) -> None:
         counts = batch.groupBy("slide", *TRACK).agg(F.count("*").alias("n_plays"))
+        warehouse.merge_loads(SLIDE_PLAYS, keep=load_id)
         warehouse.append(SLIDE_PLAYS, counts, load_id)
-        touched = distinct_values(warehouse.read_load(SLIDE_PLAYS, load_id), "slide")
+        added = warehouse.read_load(SLIDE_PLAYS, load_id)
+        touched = distinct_values(added.dropna(subset="slide"), "slide")
         windows = {slide - step for slide in touched for step in back}
         slides = {window + step for window in windows for step in back}
         totals = (
@@ -137,18 +169,7 @@ def trending_songs(
         window_start = period_start(F.col("window") * SLIDE_MS, SLIDE_MS)
         warehouse.upsert(TRENDING_SONGS, chart.withColumn("window_start", window_start))
 
-    played = plays(events).where(is_timed() & has_track())
-    stream = played.select(floor_div(F.col("ts"), SLIDE_MS).alias("slide"), *TRACK)
+    played = plays(events).where(F.col("ts").isNotNull() & has_track())
+    slide = F.when(is_timed(), floor_div(F.col("ts"), SLIDE_MS))
+    stream = played.select(slide.alias("slide"), *TRACK)
     return runner.start(warehouse, TRENDING_SONGS.name, stream, write_batch, interval)
-
-
-def _keep_aggregate(
-    warehouse: Warehouse, table: TableSpec, aggregate: DataFrame, interval: str | None
-) -> StreamingQuery:
-    """Update mode emits the whole new value of a changed key, so a replayed upsert is harmless."""
-    warehouse.create(table)
-
-    def write_batch(changed: DataFrame, load_id: str) -> None:
-        warehouse.upsert(table, changed)
-
-    return runner.start(warehouse, table.name, aggregate, write_batch, interval, "update")

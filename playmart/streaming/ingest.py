@@ -12,45 +12,35 @@ from playmart.functions.events import EVENT_IDENTITY, is_play
 from playmart.incremental.deliveries import unseen_events
 from playmart.plans import etl, staging
 from playmart.scratch import Scratch
-from playmart.sources.json_records import check_path_list, is_good
+from playmart.sources.json_records import check_path_list
 from playmart.streaming import runner
 from playmart.tables import TableSpec, Warehouse
 from playmart.tables.schema import REJECTED_LOG_LINES, SONGPLAYS, STAGING_EVENTS
 
-STAGING_BY_FILE = TableSpec(
-    "staging_events_by_file", {**STAGING_EVENTS.types, "file_path": "string"}
-)
 DISTINCT_EVENTS = TableSpec(
     "distinct_events", STAGING_EVENTS.types, order_by=("ts", *EVENT_IDENTITY)
 )
 
 
 def ingest_log(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    paths: Sequence[str],
-    interval: str | None = None,
-    table: TableSpec = STAGING_BY_FILE,
+    warehouse: Warehouse, lines: DataFrame, paths: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
-    """Load raw log ``lines`` as they land: good ones into ``table``, bad ones into the rejects.
-
-    The default table is staging with each row's file, so that any file can be accounted for.
-    """
+    """Load raw log ``lines`` as they land: good ones into staging, bad ones into the rejects."""
     check_path_list(paths, STAGING_EVENTS.schema)
-    warehouse.create(table, REJECTED_LOG_LINES)
+    warehouse.create(STAGING_EVENTS, REJECTED_LOG_LINES)
 
     def write_batch(batch: DataFrame, load_id: str) -> None:
         with Scratch(warehouse.spark) as scratch:
             parsed = scratch.store(staging.parse_log(batch, paths))
             warehouse.append(REJECTED_LOG_LINES, staging.bad_records(parsed), load_id)
-            warehouse.append(table, parsed.where(is_good()).select("row.*", "file_path"), load_id)
+            warehouse.append(STAGING_EVENTS, staging.traced_rows(parsed), load_id)
 
     return runner.start(warehouse, "ingest_log", lines, write_batch, interval)
 
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:
-    """What ``ingest_log`` has loaded and rejected of each file."""
-    loaded = warehouse.read(STAGING_BY_FILE).select(
+    """What has been loaded and rejected of each log file."""
+    loaded = warehouse.scan(STAGING_EVENTS).select(
         "file_path", "page", "ts", F.lit(True).alias("ok")
     )
     rejected = warehouse.read(REJECTED_LOG_LINES).select("file_path", F.lit(False).alias("ok"))
@@ -90,6 +80,7 @@ def dedupe_events(
     warehouse.create(DISTINCT_EVENTS)
 
     def write_batch(batch: DataFrame, load_id: str) -> None:
+        warehouse.merge_loads(DISTINCT_EVENTS, keep=load_id)
         fresh = unseen_events(batch, warehouse.read(DISTINCT_EVENTS))
         warehouse.append(DISTINCT_EVENTS, fresh, load_id)
 

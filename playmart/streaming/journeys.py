@@ -32,7 +32,9 @@ VISITS = TableSpec(
 )
 VISIT_CHANGES = TableSpec("visit_changes", {**VISITS.types, "is_absorbed": "boolean"})
 UPGRADE_EVENTS = TableSpec(
-    "upgrade_events", {"user_id": "string", "ts": "bigint", "is_view": "boolean"}
+    "upgrade_events",
+    {"user_id": "string", "ts": "bigint", "is_view": "boolean"},
+    order_by=("ts", "user_id"),
 )
 UPGRADE_ATTRIBUTIONS = TableSpec(
     "upgrade_attributions",
@@ -179,6 +181,7 @@ def upgrade_attribution(
     warehouse.create(UPGRADE_EVENTS, UPGRADE_ATTRIBUTIONS)
 
     def write_batch(batch: DataFrame, load_id: str) -> None:
+        warehouse.merge_loads(UPGRADE_EVENTS, keep=load_id)
         warehouse.append(UPGRADE_EVENTS, batch.distinct(), load_id)
         arrived = warehouse.read_load(UPGRADE_EVENTS, load_id)
         nearby = warehouse.read(UPGRADE_EVENTS).where(on_days(days_of(arrived), 2 * ATTRIBUTION_MS))

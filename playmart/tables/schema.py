@@ -27,6 +27,7 @@ STAGING_EVENTS = TableSpec(
         "user_agent": "string",
         "user_id": "string",
     },
+    lineage={"file_path": "string"},
 )
 
 STAGING_SONGS = TableSpec(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from playmart.functions.times import week_number
 
 LOAD_ID = "load_id"
-DEFAULT_SHARDS = 8
+REVISION = "revision"
 COLUMN_TYPES = {
     kind.simpleString(): kind
     for kind in (
@@ -45,13 +45,9 @@ class Partition:
         """One folder per seven days of a column of epoch milliseconds."""
         return cls("week", "bigint", lambda: week_number(F.col(millis)))
 
-    @classmethod
-    def by_hash(cls, key: str, shards: int = DEFAULT_SHARDS) -> Partition:
-        """A fixed number of folders. A large folder is still written by many tasks."""
-        return cls("shard", "int", lambda: F.pmod(F.xxhash64(key), F.lit(shards)))
-
 
 BY_LOAD = Partition.by_column(LOAD_ID, "string")
+BY_REVISION = Partition.by_column(REVISION, "bigint")
 
 
 @dataclass(frozen=True)
@@ -67,6 +63,10 @@ class TableSpec:
     shuffle but gives each bucket to one reading task; use it only for even keys.
 
     By default every load has its own folder, which is what makes an append atomic and repeatable.
+    A table partitioned ``BY_REVISION`` instead stores each upsert as a new folder, whose rows hide
+    the earlier ones that agree with them in ``revised_by``, by default the key.
+
+    ``lineage`` columns are stored beside the declared ones, and are null unless a write gives them.
     """
 
     name: str
@@ -77,6 +77,18 @@ class TableSpec:
     order_by: tuple[str, ...] = ()
     buckets: int | None = None
     partitions: tuple[Partition, ...] = (BY_LOAD,)
+    revised_by: tuple[str, ...] = ()
+    lineage: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def is_revised(self) -> bool:
+        """Whether upserts add revisions rather than rewrite folders."""
+        return self.partitions == (BY_REVISION,)
+
+    @property
+    def retractions(self) -> TableSpec:
+        """The table of the identity values whose rows no longer count."""
+        return TableSpec(f"{self.name}_retracted", {self.identity: self.types[self.identity]})
 
     @property
     def columns(self) -> list[str]:
@@ -99,7 +111,8 @@ class TableSpec:
     def stored_types(self) -> dict[str, str]:
         """The columns as the catalog holds them: data first, then the folder levels."""
         folders = {partition.name: partition.data_type for partition in self.partitions}
-        return {name: kind for name, kind in self.types.items() if name not in folders} | folders
+        data = {name: kind for name, kind in self.types.items() if name not in folders}
+        return {**data, **self.lineage, **folders}
 
     def definition(self) -> str:
         """What follows the table's name in ``CREATE TABLE``."""
@@ -119,6 +132,7 @@ class TableSpec:
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their folder values, in the catalog's column order and types."""
         derived = {partition.name: partition.value() for partition in self.partitions}
+        derived |= {name: F.lit(None) for name in self.lineage if name not in rows.columns}
         casts = (
             f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.stored_types.items()
         )

@@ -2,7 +2,11 @@
 
 Every write is a dynamic partition overwrite. Spark builds the new folders in a private staging
 area and moves them into place only when the whole job has succeeded, so a failed write shows no
-rows, and repeating a write does no harm. Each table is meant to have one writer at a time.
+rows, and repeating a write does no harm. A load is committed by a note that is written after that
+move (see ``commits``). Each table is meant to have one writer at a time.
+
+Changes cost what they change: an upsert adds a revision and a retraction adds a list of ids, both
+applied when the table is read. Small folders are merged once enough have gathered.
 """
 
 from __future__ import annotations
@@ -10,12 +14,13 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
@@ -23,17 +28,20 @@ from playmart.operators.joins import join_skewed
 from playmart.operators.keys import number_rows, require_not_null
 from playmart.operators.rows import union_all
 from playmart.scratch import Scratch, new_folder
-from playmart.tables.spec import LOAD_ID, TableSpec
+from playmart.tables.commits import TableFolder
+from playmart.tables.spec import LOAD_ID, REVISION, TableSpec
 
 log = logging.getLogger(__name__)
 
 # A table property that spares an append from searching the whole table for its largest id. It is
 # withdrawn while a write is under way, so that a crash cannot leave it out of date.
 LAST_IDENTITY = "playmart.last_identity"
+FOLDERS_PER_MERGE = 8
+MERGED_LOAD = re.compile(r"merged\.(\d+)\.\w+")
 
 
 class UnmanagedTableError(RuntimeError):
-    """A table cannot be dropped with its rows, because the catalog does not own its files."""
+    """A table cannot be dropped, because neither the catalog nor this library made its folder."""
 
 
 def new_load_id() -> str:
@@ -57,6 +65,11 @@ class Warehouse:
         """A new, empty database in the cluster's shared scratch folder."""
         location = new_folder(spark, "warehouse")
         log.info("writing to a temporary warehouse in %s", location)
+        return cls.at(spark, location)
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Warehouse:
+        """The tables that lie at ``location``, under a database name of this session's own."""
         return cls(spark, f"playmart_{uuid.uuid4().hex}", location)
 
     @cached_property
@@ -68,32 +81,46 @@ class Warehouse:
         """The table's qualified name, for use in SQL."""
         return f"`{self.database}`.`{table.name}`"
 
+    def folder_of(self, table: TableSpec) -> TableFolder:
+        """Where the table's files lie, or would."""
+        return TableFolder.current(self.spark, f"{self.location}/{table.name}")
+
     def exists(self, table: TableSpec) -> bool:
-        """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self.name_of(table))
+        """Whether the catalog knows the table, or its files have outlived the catalog."""
+        return self.spark.catalog.tableExists(self.name_of(table)) or self._reattach(table)
 
     def create(self, *tables: TableSpec) -> None:
         """Create the tables that are missing. Existing ones keep their rows."""
         for table in tables:
-            if not self.exists(table) and not self._reattach(table):
-                self.spark.sql(f"CREATE TABLE {self.name_of(table)} {table.definition()}")
+            if not self.exists(table):
+                folder = self.folder_of(table)
+                placed = f" LOCATION {_quoted(folder.path)}" if folder.generation else ""
+                self.spark.sql(f"CREATE TABLE {self.name_of(table)} {table.definition()}{placed}")
+                folder.claim()
                 if table.identity:
                     self._note_identity(table, 0)
 
     def drop(self, *tables: TableSpec) -> None:
         """Drop the tables with their rows. An absent table is no error.
 
-        Only the catalog deletes data, and only that of tables it manages. If any of the tables is
-        external, dropping it would leave its rows to reappear, so nothing is dropped.
+        Only the catalog deletes files, and only those of tables it manages. A table that an earlier
+        process left behind starts afresh in a new folder, and the old one is named in the log. If
+        any table's folder was made by someone else, nothing is dropped.
         """
-        present = [table for table in tables if self.exists(table) or self._reattach(table)]
-        for table in present:
-            if self.spark.catalog.getTable(self.name_of(table)).tableType != "MANAGED":
+        wanted = [*tables, *(table.retractions for table in tables if table.identity)]
+        present = [table for table in wanted if self.exists(table)]
+        external = [table for table in present if not self._is_managed(table)]
+        for table in external:
+            if not self.folder_of(table).is_ours():
                 raise UnmanagedTableError(
-                    f"the catalog does not manage the files of {self.database}.{table.name}; "
-                    "use a persistent catalog, or start again in a new location"
+                    f"the catalog does not manage the files of {self.database}.{table.name}, "
+                    "and this library did not create them; start again in a new location"
                 )
         for table in present:
+            if table in external:
+                folder = self.folder_of(table)
+                folder.retire()
+                log.info("the data folders in %s are no longer in use", folder.path)
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
 
     def read(self, table: TableSpec) -> DataFrame:
@@ -101,9 +128,15 @@ class Warehouse:
         return self.scan(table).select(*table.columns)
 
     def scan(self, table: TableSpec) -> DataFrame:
-        """The table with its folder columns, on which filters skip whole folders."""
-        self.spark.catalog.refreshTable(self.name_of(table))
-        return self.spark.table(self.name_of(table))
+        """The table with its lineage and folder columns, on which filters skip whole folders."""
+        if not self.exists(table):
+            raise LookupError(f"there is no table {table.name} in {self.database}")
+        rows = self._stored_rows(table)
+        if table.is_revised:
+            return _latest(table, rows, self._revisions(table))
+        if table.identity and self.exists(table.retractions):
+            return rows.join(self.read(table.retractions), table.identity, "left_anti")
+        return rows
 
     def read_load(self, table: TableSpec, load_id: str) -> DataFrame:
         """The rows that one load added."""
@@ -115,14 +148,16 @@ class Warehouse:
         return [dict(level.split("=", 1) for level in row[0].split("/")) for row in listed]
 
     def loads(self, table: TableSpec) -> set[str]:
-        """The ids of the loads committed to the table."""
+        """The ids of the table's load folders."""
         return {folder[LOAD_ID] for folder in self.folders(table)}
 
     def holds(self, table: TableSpec, load_id: str) -> bool:
         """Whether the load is committed to the table, which is created if need be."""
         self.create(table)
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)} {_load_clause(load_id)}")
-        return bool(listed.collect())
+        folder = self.folder_of(table)
+        if folder.is_ours():
+            return folder.is_committed(_checked(load_id))
+        return self._has_folder(table, load_id)
 
     def append(self, table: TableSpec, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` as one load, matching columns by name. The table is created if need be.
@@ -133,13 +168,17 @@ class Warehouse:
         load_id = load_id or new_load_id()
         if self.holds(table, load_id):
             return
-        rows = rows.select(*(name for name in table.columns if name != table.identity))
+        self._clear_load(table, load_id)
+        lineage = [name for name in table.lineage if name in rows.columns]
+        rows = rows.select(*(name for name in table.columns if name != table.identity), *lineage)
         if not table.identity:
-            self._write_load(table, rows, load_id)
+            self._write_load(table, _screened(table, rows), load_id)
             return
         last_id = self._last_identity(table)
         with Scratch(self.spark) as scratch:
-            rows, n_rows = number_rows(rows, table.identity, last_id + 1, 1, scratch)
+            rows, n_rows = number_rows(
+                rows, table.identity, last_id + 1, 1, scratch, table.not_null, table.name
+            )
             self._alter(table, f"UNSET TBLPROPERTIES IF EXISTS ('{LAST_IDENTITY}')")
             self._write_load(table, rows, load_id)
         self._note_identity(table, last_id + n_rows)
@@ -167,76 +206,163 @@ class Warehouse:
 
         For side tables, such as rejects, that are written before their main table commits.
         """
-        if self.holds(table, load_id):
-            self._empty_folder(table, LOAD_ID, load_id)
-        self._write_load(table, rows, load_id)
+        self.create(table)
+        self._clear_load(table, load_id)
+        self._write_load(table, _screened(table, rows), load_id)
 
     def replace_folders(self, table: TableSpec, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders they fall into. Others are not touched."""
         self.create(table)
-        self._write(table, rows, table.partition_columns)
+        self._write(table, _screened(table, rows), table.partition_columns)
 
-    def upsert(
-        self,
-        table: TableSpec,
-        rows: DataFrame,
-        on: Sequence[str] | None = None,
-        removed: DataFrame | None = None,
-    ) -> None:
-        """Store ``rows`` in place of all stored rows that agree with one of them in ``on``.
+    def upsert(self, table: TableSpec, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Store ``rows`` in place of the stored rows with the same key. Nulls are equal.
 
-        ``on`` defaults to the table's key, and compares nulls as equal. Only the folders that
-        ``rows`` fall into are read and rewritten, so a row that changes folder, or goes altogether,
-        must be given in ``removed`` as it was stored. For tables with one folder level.
+        In a table of revisions this writes only ``rows``. In any other, the folders that they fall
+        into are rewritten, so a row that changes folder, or goes altogether, must be given in
+        ``removed`` as it was stored.
         """
         self.create(table)
-        if not self.folders(table):
+        if table.is_revised:
+            if removed is not None:
+                raise ValueError(f"rows leave {table.name} through delete")
+            self._revise(table, rows)
+        elif not self.folders(table):
             self.replace_folders(table, rows)
+        else:
+            self._rewrite(table, rows, table.key, removed)
+
+    def retract(self, table: TableSpec, ids: DataFrame, load_id: str) -> None:
+        """Take the rows with these identity values out of every read. Their files stay."""
+        self.append(table.retractions, ids, load_id)
+
+    def delete(self, table: TableSpec, keys: DataFrame) -> None:
+        """Erase from the files every row that agrees with one of ``keys``, hidden ones included."""
+        doomed = join_skewed(self._stored_rows(table), keys, keys.columns, "left_semi")
+        self._rewrite(table, doomed.where(F.lit(False)), keys.columns, doomed)
+
+    def purge(self, table: TableSpec) -> None:
+        """Erase the retracted rows, which plain SQL on the table would otherwise still see."""
+        if self.exists(table.retractions):
+            self.delete(table, self.read(table.retractions))
+
+    def merge_loads(self, table: TableSpec, keep: str | None = None) -> None:
+        """Merge load folders, eight of a kind at a time, so that their number stays logarithmic.
+
+        Merged loads stay committed but can no longer be read singly, so the load that is still
+        being worked on is named in ``keep``. For tables whose only folder level is the load.
+        """
+        folder = self.folder_of(table)
+        if not folder.is_ours():
             return
-        (folder,) = table.partition_columns
+        by_level = defaultdict(list)
+        for load_id in sorted(self._settled_loads(table) - {keep}):
+            merged = MERGED_LOAD.fullmatch(load_id)
+            by_level[int(merged[1]) if merged else 0].append(load_id)
+        for level, loads in by_level.items():
+            if len(loads) >= FOLDERS_PER_MERGE:
+                rows = self._stored_rows(table).where(F.col(LOAD_ID).isin(loads)).hint("rebalance")
+                self._write_load(table, rows, f"merged.{level + 1}.{uuid.uuid4().hex}", loads)
+                self._drop_merged(table, loads)
+
+    def _stored_rows(self, table: TableSpec) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name_of(table))
+        return self.spark.table(self.name_of(table))
+
+    def _is_managed(self, table: TableSpec) -> bool:
+        return self.spark.catalog.getTable(self.name_of(table)).tableType == "MANAGED"
+
+    def _revisions(self, table: TableSpec) -> list[int]:
+        return sorted(int(folder[REVISION]) for folder in self.folders(table))
+
+    def _revise(self, table: TableSpec, rows: DataFrame) -> None:
+        """Add a revision. When there are many, merge them, and into the first once they rival it.
+
+        A merge overwrites its newest folder before it drops the others, oldest first, so the table
+        reads the same wherever that is interrupted.
+        """
+        revisions = self._revisions(table)
+        if len(revisions) > FOLDERS_PER_MERGE:
+            path = self.folder_of(table).path
+            first, *later = (
+                filesystem.folder_bytes(self.spark, f"{path}/{REVISION}={n}") for n in revisions
+            )
+            merged = revisions if sum(later) >= first else revisions[1:]
+            stored_rows = self._stored_rows(table).where(F.col(REVISION) >= merged[0])
+            latest = _latest(table, stored_rows, merged).withColumn(REVISION, F.lit(merged[-1]))
+            self.replace_folders(table, latest)
+            self._drop_merged(table, merged[:-1])
+        self.replace_folders(table, rows.withColumn(REVISION, F.lit(max(revisions, default=0) + 1)))
+
+    def _rewrite(
+        self, table: TableSpec, rows: DataFrame, on: Sequence[str], removed: DataFrame | None
+    ) -> None:
+        """Rewrite the folders of ``rows`` and ``removed``, less what agrees with them in ``on``."""
+        levels, match = table.partition_columns, _match(on)
         changes = union_all(
             table.as_stored(part).withColumn("_keep", F.lit(keep))
             for part, keep in ((rows, True), (removed, False))
             if part is not None
         )
-        match = F.struct(*(on or table.key)).alias("_match")
         with Scratch(self.spark) as scratch:
             changes = scratch.store(changes)
-            gains_rows = dict(changes.groupBy(folder).agg(F.max("_keep")).collect())
-            current = self.scan(table).where(F.col(folder).isin(list(gains_rows)))
+            touched = changes.groupBy(*levels).agg(F.max("_keep")).collect()
+            if not touched:
+                return
+            current = self._stored_rows(table)
+            for level in levels:
+                current = current.where(F.col(level).isin(list({row[level] for row in touched})))
             replaced = changes.select(match).distinct()
             kept = join_skewed(current.select("*", match), replaced, "_match", "left_anti")
-            emptied = {value for value, gains in gains_rows.items() if not gains}
+            emptied = {tuple(values) for *values, gains_rows in touched if not gains_rows}
             if emptied:
-                emptied -= set(distinct_values(kept, folder))
+                emptied -= set(map(tuple, kept.select(*levels).distinct().collect()))
             added = changes.where("_keep").drop("_keep")
             self.replace_folders(table, kept.drop("_match").unionByName(added))
-        for value in emptied:
-            self._empty_folder(table, folder, value)
-
-    def delete(self, table: TableSpec, keys: DataFrame) -> None:
-        """Remove the rows that agree with one of ``keys``, rewriting only their folders."""
-        doomed = join_skewed(self.scan(table), keys, keys.columns, "left_semi")
-        self.upsert(table, doomed.where(F.lit(False)), keys.columns, removed=doomed)
+        for values in emptied:
+            self._empty_folder(table, *values)
 
     def _write(self, table: TableSpec, rows: DataFrame, folders: list[str]) -> None:
-        if table.not_null:
-            require_not_null(rows, table.not_null, table.name)
         arranged = table.arrange(table.as_stored(rows), folders)
         arranged.write.insertInto(self.name_of(table), overwrite=True)
 
-    def _write_load(self, table: TableSpec, rows: DataFrame, load_id: str) -> None:
-        """A load with a single folder gets it even without rows, so that it counts as committed."""
+    def _write_load(
+        self, table: TableSpec, rows: DataFrame, load_id: str, replaces: Iterable[str] = ()
+    ) -> None:
+        """A load with a single folder gets it even without rows, so that it is on record."""
         folders = [name for name in table.partition_columns if name != LOAD_ID]
         self._write(table, rows.withColumn(LOAD_ID, F.lit(load_id)), folders)
         if not folders:
             self._alter(table, f"ADD IF NOT EXISTS {_load_clause(load_id)}")
+        if (folder := self.folder_of(table)).is_ours():
+            folder.commit(load_id, replaces)
+
+    def _has_folder(self, table: TableSpec, load_id: str) -> bool:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)} {_load_clause(load_id)}")
+        return bool(listed.collect())
+
+    def _clear_load(self, table: TableSpec, load_id: str) -> None:
+        """Empty what an earlier attempt left, before anything that reads the table is run."""
+        leftover = f"{self.folder_of(table).path}/{LOAD_ID}={_checked(load_id)}"
+        if filesystem.has_content(self.spark, leftover):
+            self._empty_folder(table, load_id)
+
+    def _settled_loads(self, table: TableSpec) -> set[str]:
+        """Take unfinished loads, and those merged into another, off the catalog; return the rest."""
+        folder, loads = self.folder_of(table), self.loads(table)
+        settled = set(filter(folder.is_committed, loads))
+        for merged in list(filter(MERGED_LOAD.fullmatch, settled)):
+            settled -= set(folder.replaced_by(merged))
+        self._unregister(table, loads - settled)
+        return settled
 
     def _last_identity(self, table: TableSpec) -> int:
         noted = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
         if LAST_IDENTITY in noted:
             return int(noted[LAST_IDENTITY])
-        return self.scan(table).agg(F.max(table.identity)).first()[0] or 0
+        holders = [table, *filter(self.exists, [table.retractions])]
+        given = union_all(self._stored_rows(holder).select(table.identity) for holder in holders)
+        return given.agg(F.max(table.identity)).first()[0] or 0
 
     def _note_identity(self, table: TableSpec, last_id: int) -> None:
         self._alter(table, f"SET TBLPROPERTIES ('{LAST_IDENTITY}' = '{last_id}')")
@@ -244,22 +370,43 @@ class Warehouse:
     def _alter(self, table: TableSpec, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} {change}")
 
-    def _empty_folder(self, table: TableSpec, column: str, value: object) -> None:
+    def _drop_merged(self, table: TableSpec, values: Sequence) -> None:
+        """The catalog frees the files of its own tables only; other tables get empty folders."""
+        is_managed = self._is_managed(table)
+        for value in values:
+            if not is_managed:
+                self._empty_folder(table, value)
+            self._unregister(table, [value])
+
+    def _unregister(self, table: TableSpec, values: Iterable) -> None:
+        (column,) = table.partition_columns
+        for value in values:
+            self._alter(table, f"DROP IF EXISTS PARTITION ({column} = {_quoted(str(value))})")
+
+    def _empty_folder(self, table: TableSpec, *values: object) -> None:
         """A dynamic overwrite skips a folder that gets no rows. It stays on record, but empty."""
-        nothing = ", ".join("NULL" for name in table.stored_types if name != column)
+        levels = dict(zip(table.partition_columns, values, strict=True))
+        folder = ", ".join(f"{name} = {_quoted(str(value))}" for name, value in levels.items())
+        nothing = ", ".join("NULL" for name in table.stored_types if name not in levels)
         self.spark.sql(
             f"INSERT OVERWRITE {self.name_of(table)} "
-            f"PARTITION ({column} = {_quoted(str(value))}) SELECT {nothing} WHERE false"
+            f"PARTITION ({folder}) SELECT {nothing} WHERE false"
         )
 
     def _reattach(self, table: TableSpec) -> bool:
         """Register a table whose files outlived the catalog, as they do without a metastore."""
-        folder = f"{self.location}/{table.name}"
-        if not filesystem.has_content(self.spark, folder):
+        folder = self.folder_of(table)
+        if not filesystem.has_content(self.spark, folder.path):
             return False
         name = self.name_of(table)
-        self.spark.sql(f"CREATE TABLE {name} {table.definition()} LOCATION {_quoted(folder)}")
+        self.spark.sql(f"CREATE TABLE {name} {table.definition()} LOCATION {_quoted(folder.path)}")
         self.spark.catalog.recoverPartitions(name)
+        if table.partition_columns == [LOAD_ID] and folder.is_ours():
+            self._settled_loads(table)
+        elif table.is_revised:
+            paths = {n: f"{folder.path}/{REVISION}={n}" for n in self._revisions(table)}
+            empty = (n for n, path in paths.items() if not filesystem.has_content(self.spark, path))
+            self._unregister(table, empty)
         return True
 
 
@@ -275,10 +422,36 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def _load_clause(load_id: str) -> str:
+def _latest(table: TableSpec, rows: DataFrame, revisions: list[int]) -> DataFrame:
+    """The ``rows`` that no later revision hides. The first, large one is only probed."""
+    if len(revisions) < 2:
+        return rows
+    rows, revision = rows.select("*", _match(table.revised_by or table.key)), F.col(REVISION)
+    later = rows.where(revision > revisions[0])
+    newest = later.groupBy("_match").agg(F.max(revision).alias(REVISION))
+    untouched = rows.where(revision == revisions[0]).join(newest, "_match", "left_anti")
+    revised = later.join(newest, ["_match", REVISION], "left_semi")
+    return untouched.unionByName(revised).drop("_match")
+
+
+def _match(names: Sequence[str]) -> Column:
+    return F.struct(*names).alias("_match")
+
+
+def _screened(table: TableSpec, rows: DataFrame) -> DataFrame:
+    if table.not_null:
+        require_not_null(rows, table.not_null, table.name)
+    return rows
+
+
+def _checked(load_id: str) -> str:
     if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
         raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-': {load_id!r}")
-    return f"PARTITION ({LOAD_ID} = '{load_id}')"
+    return load_id
+
+
+def _load_clause(load_id: str) -> str:
+    return f"PARTITION ({LOAD_ID} = '{_checked(load_id)}')"
 
 
 def _quoted(text: str) -> str:

@@ -109,6 +109,11 @@ def crashing_after(method: str, table: TableSpec, calls: int = 1) -> Iterator[No
         yield
 
 
+def restarted(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new process finds it: its files are there, but no catalog entries."""
+    return Warehouse.at(warehouse.spark, warehouse.location)
+
+
 def data_files(warehouse: Warehouse, table: TableSpec) -> set[str]:
     return set(warehouse.scan(table).inputFiles())
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from playmart import cli
+from playmart.analytics import jobs as reports
 from playmart.plans import etl
 from playmart.sources.dataset import Delivery
 from playmart.tables import TableSpec, Warehouse
@@ -22,7 +23,17 @@ from playmart.tables.schema import (
     USERS,
 )
 from tests.odd_data import LOG_PATHS
-from tests.support import Crash, bag, crashing_after, data_files, events_of, frame, play
+from tests.support import (
+    Crash,
+    bag,
+    crashing_after,
+    data_files,
+    events_of,
+    frame,
+    physical_plan,
+    play,
+    restarted,
+)
 
 NAMES = [table.name for table in CORE_TABLES]
 LOADED = dict(zip(NAMES, [2, 1, 1, 2, 1, 1, 2]))
@@ -107,3 +118,21 @@ def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     assert "top_songs" in capsys.readouterr().out
     cli.main(["job", "plays_by_platform", "--data", odd_dir, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 4
+
+
+def test_load_reset_and_load_again_each_in_a_process_of_its_own(warehouse, delivery):
+    etl.run_etl(warehouse, delivery, "first")
+    etl.reset_schema(restarted(warehouse))
+    assert sizes(restarted(warehouse)) == dict.fromkeys(NAMES, 0)
+    etl.run_etl(restarted(warehouse), delivery, "first")
+    assert sizes(restarted(warehouse)) == LOADED
+    etl.full_refresh(restarted(warehouse), delivery)
+    assert sizes(restarted(warehouse)) == LOADED
+
+
+def test_reports_on_a_warehouse_read_its_facts_and_not_its_log(spark, warehouse, delivery):
+    etl.run_etl(warehouse, delivery)
+    for report in (reports.top_songs, reports.plays_by_release_decade):
+        plan = physical_plan(report(spark, warehouse.location))
+        assert ".songplays[" in plan and "staging_events" not in plan
+    assert bag(reports.top_songs(spark, warehouse.location), "song_id") == {("S",): 1}

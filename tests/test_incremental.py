@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import importlib
+import os
+import pkgutil
 from collections import Counter
 from datetime import date
 
@@ -9,6 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+import playmart
 from playmart.incremental import (
     daily_summary,
     deliveries,
@@ -17,7 +21,8 @@ from playmart.incremental import (
     level_history,
     retention,
 )
-from playmart.plans import etl, star
+from playmart.plans import etl, layouts, star
+from playmart.tables import TableSpec
 from playmart.tables.schema import REJECTED_PLAYS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
 from tests.support import (
     DAY,
@@ -29,7 +34,9 @@ from tests.support import (
     data_files,
     events_of,
     frame,
+    physical_plan,
     play,
+    settings,
     songs_of,
 )
 
@@ -76,7 +83,7 @@ def test_a_rematch_replaces_exactly_the_recovered_facts(spark, warehouse):
     for write in [
         ("replace_load", facts.SUPERSEDED_FACTS),
         ("append", SONGPLAYS),
-        ("delete", SONGPLAYS),
+        ("retract", SONGPLAYS),
     ]:
         with crashing_after(*write), pytest.raises(Crash):
             facts.rematch_late_catalog(warehouse, arrivals, "songs-2")
@@ -192,6 +199,49 @@ def test_erasing_a_listener_survives_a_crash_and_never_frees_an_id(spark, wareho
     assert bag(warehouse.read(SONGPLAYS).where("user_id = 'new'"), "songplay_id") == {(4,): 1}
 
 
+def test_a_listener_with_no_known_time_is_not_inactive(spark):
+    seen = [play(user_id="unknown", ts=None), play(user_id="absurd", ts=-(2**62)), play(user_id="old")]
+    assert bag(retention.inactive_users(events_of(spark, seen), T0 + 1)) == {("old",): 1}
+
+
+def test_erasure_knows_every_table_with_a_user_id():
+    modules = pkgutil.walk_packages(playmart.__path__, "playmart.")
+    members = (vars(importlib.import_module(m.name)) for m in modules if "__main__" not in m.name)
+    tables = [value for some in members for value in some.values() if isinstance(value, TableSpec)]
+    personal = {table.name for table in tables if "user_id" in table.columns}
+    assert personal <= {table.name for table in retention.PERSONAL_TABLES}
+
+
+def test_erasure_reaches_hidden_revisions_and_nested_folders(spark, warehouse):
+    for ts in (T0, T0 + DAY):
+        events = events_of(spark, [play(user_id="gone", ts=ts), play(user_id="stays")])
+        dimensions.upsert_users(warehouse, events)
+        played = star.build_songplays(events, songs_of(spark, []))
+        warehouse.append(layouts.SONGPLAYS_BY_TIME, played)
+    retention.erase_users(warehouse, frame(spark, user_id=["gone"]))
+    for table in (dimensions.CURRENT_USERS, layouts.SONGPLAYS_BY_TIME):
+        assert set(bag(spark.read.parquet(warehouse.folder_of(table).path), "user_id")) == {("stays",)}
+
+
+def test_an_upsert_leaves_no_scratch_folder(spark, warehouse):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    dimensions.upsert_users(warehouse, events_of(spark, [play()]))
+    assert set(os.listdir(shared)) == before
+
+
+def test_only_a_deliverys_own_times_are_read_from_the_history(spark, warehouse):
+    events = events_of(spark, [play()])
+    dimensions.merge_time(warehouse, events)
+    warehouse.append(level_history.LEVEL_OBSERVATIONS, level_history.observations(events))
+    observed, affected = warehouse.read(level_history.LEVEL_OBSERVATIONS), {"user_id": ["1"], "since": [T0]}
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        seconds = physical_plan(dimensions.missing_seconds(events, warehouse.read(TIME)))
+        levels = physical_plan(level_history.observations_since(observed, frame(spark, **affected)))
+    assert "GreaterThanOrEqual(start_time,2020-12-01T00:00)" in seconds
+    assert f"GreaterThanOrEqual(ts,{T0})" in levels
+
+
 @given(st.sets(st.integers(-300, 300)))
 def test_day_ranges_cover_every_day_with_few_ranges(days):
     ranges = deliveries.day_ranges(days)

@@ -16,12 +16,13 @@ from playmart import crosscheck
 from playmart.sources.dataset import Dataset
 from playmart.sources.raw import FileStore
 from playmart.streaming import counters, ingest, journeys
-from playmart.tables.schema import REJECTED_LOG_LINES, SONGPLAYS
+from playmart.tables.schema import REJECTED_LOG_LINES, SONGPLAYS, STAGING_EVENTS
 from tests.odd_data import LOG_PATHS
 from tests.support import (
     DAY,
     MINUTE,
     T0,
+    arrow_table,
     assert_same_table,
     bag,
     crashing_after,
@@ -134,7 +135,7 @@ def test_a_running_stream_waits_for_its_first_file(spark, warehouse, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert bag(warehouse.read(ingest.STAGING_BY_FILE), "ts") == {(1,): 1}
+    assert bag(warehouse.read(STAGING_EVENTS), "ts") == {(1,): 1}
 
 
 def test_a_late_event_joins_two_visits_and_leaves_other_weeks_alone(spark, warehouse):
@@ -151,3 +152,25 @@ def test_a_late_event_joins_two_visits_and_leaves_other_weeks_alone(spark, wareh
     visits = bag(warehouse.read(journeys.VISITS), "start_ts", "n_events")
     assert visits == {(T0 + long_ago * MINUTE, 1): 1, (T0, 3): 1, (T0 + 91 * MINUTE, 1): 1}
     assert oldest in data_files(warehouse, journeys.VISITS)
+
+
+def test_events_with_an_impossible_time_are_set_aside(spark, warehouse, tmp_path):
+    plays = [play(ts=ts, artist="Ann", song="A") for ts in (T0, 2**62, -(2**62), None)]
+    events_of(spark, plays).write.parquet(f"{tmp_path}/staging_events.parquet")
+    for start in (counters.hourly_activity, counters.trending_songs):
+        start(warehouse, Dataset(spark, str(tmp_path)).stream_events()).awaitTermination()
+    assert bag(warehouse.read(counters.HOURLY_ACTIVITY), "n_events") == {(1,): 1}
+    assert bag(warehouse.read(counters.UNTIMED_ACTIVITY), "n_events") == {(2,): 1}
+    assert bag(warehouse.read(counters.SLIDE_PLAYS).where("slide IS NULL"), "n_plays") == {(2,): 1}
+
+
+def test_a_long_stream_keeps_few_folders_and_still_knows_its_first_batch(spark, warehouse, tmp_path):
+    landing = tmp_path / "staging_events.parquet"
+    landing.mkdir()
+    for n in range(20):
+        batch = arrow_table(STAGING_EVENTS, [play(), play(ts=T0 + n * DAY)])
+        pq.write_table(batch, landing / f"{n}.parquet")
+    events = Dataset(spark, str(tmp_path)).stream_events(files_per_batch=1)
+    ingest.dedupe_events(warehouse, events).awaitTermination()
+    assert bag(warehouse.read(ingest.DISTINCT_EVENTS), "ts") == {(T0 + n * DAY,): 1 for n in range(20)}
+    assert len(warehouse.folders(ingest.DISTINCT_EVENTS)) <= 6

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playmart import scratch
 from playmart.operators.keys import NotNullViolation
 from playmart.plans import layouts, star
-from playmart.tables import Partition, TableSpec, Warehouse
+from playmart.tables import BY_REVISION, Partition, TableSpec
 from playmart.tables.schema import SONGPLAYS
 from tests.support import (
     DAY,
@@ -30,6 +30,7 @@ from tests.support import (
     frame,
     physical_plan,
     play,
+    restarted,
     settings,
     songs_of,
 )
@@ -39,6 +40,7 @@ NUMBERED = TableSpec(
     "numbered", {"id": "bigint", "v": "string"}, key=("id",), not_null=("v",), identity="id"
 )
 BY_TENS = replace(PAIRS, partitions=(Partition("tens", "int", lambda: F.expr("k div 10")),))
+REVISED = replace(PAIRS, name="revised", partitions=(BY_REVISION,))
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
@@ -175,13 +177,77 @@ def test_reading_a_period_opens_only_its_days(spark, warehouse):
     assert sorted(row.start_time.day for row in period.collect()) == [2, 3]
 
 
-def test_tables_outlive_the_catalog_but_are_then_never_dropped(spark, warehouse):
+def test_a_later_process_can_continue_a_table_and_drop_it(spark, warehouse):
+    warehouse.append(NUMBERED, frame(spark, v=["a"]), "a")
+    for load_id in "ab":
+        restarted(warehouse).append(NUMBERED, frame(spark, v=[load_id]), load_id)
+    restarted(warehouse).retract(NUMBERED, frame(spark, id=[1]), "c")
+    assert bag(restarted(warehouse).read(NUMBERED)) == {(2, "b"): 1}
+    for value in "xy":
+        restarted(warehouse).drop(NUMBERED)
+        assert not restarted(warehouse).exists(NUMBERED)
+        restarted(warehouse).append(NUMBERED, frame(spark, v=[value]), "a")
+        assert bag(restarted(warehouse).read(NUMBERED)) == {(1, value): 1}
+
+
+def test_a_folder_made_by_someone_else_is_read_but_never_dropped(spark, warehouse):
+    frame(spark, k=[1], v=["a"]).write.parquet(f"{warehouse.location}/pairs/load_id=a")
     warehouse.append(PAIRS, frame(spark, k=[1], v=["a"]), "a")
-    reopened = Warehouse(spark, f"{warehouse.database}_reopened", warehouse.location)
-    reopened.append(PAIRS, frame(spark, k=[1], v=["a"]), "a")
     with pytest.raises(RuntimeError, match="does not manage"):
-        reopened.drop(PAIRS)
-    assert bag(reopened.read(PAIRS)) == {(1, "a"): 1}
+        warehouse.drop(PAIRS)
+    assert bag(warehouse.read(PAIRS)) == {(1, "a"): 1}
+
+
+def test_a_load_without_its_commit_note_is_not_seen_and_is_redone(spark, warehouse):
+    with crashing_after("_write", PAIRS), pytest.raises(Crash):
+        warehouse.append(PAIRS, frame(spark, k=[1], v=["half"]), "a")
+    later = restarted(warehouse)
+    assert not later.holds(PAIRS, "a") and later.read(PAIRS).isEmpty()
+    later.append(PAIRS, frame(spark, k=[1, 2], v=["a", "b"]), "a")
+    assert bag(restarted(warehouse).read(PAIRS)) == {(1, "a"): 1, (2, "b"): 1}
+
+
+def test_changing_a_few_rows_of_a_large_table_leaves_its_files_alone(spark, warehouse):
+    rows = spark.range(200_000).select(F.col("id").alias("k"), F.lit("old").alias("v"))
+    changed = rows.where("k % 2000 = 0").withColumn("v", F.lit("new"))
+    warehouse.upsert(REVISED, rows)
+    warehouse.append(NUMBERED, rows)
+    before = {table.name: data_files(warehouse, table) for table in (REVISED, NUMBERED)}
+    warehouse.upsert(REVISED, changed)
+    warehouse.retract(NUMBERED, changed.select((F.col("k") + 1).alias("id")), "fix")
+    assert all(before[table.name] < data_files(warehouse, table) for table in (REVISED, NUMBERED))
+    assert bag(warehouse.read(REVISED), "v") == {("old",): 199_900, ("new",): 100}
+    assert warehouse.read(NUMBERED).count() == 199_900
+    warehouse.purge(NUMBERED)
+    assert spark.table(warehouse.name_of(NUMBERED)).count() == 199_900
+
+
+@pytest.mark.parametrize("same_process", [True, False])
+def test_folders_stay_few_however_many_changes_arrive(spark, warehouse, same_process):
+    wanted = {}
+    for n in range(20):
+        warehouse = warehouse if same_process else restarted(warehouse)
+        rows = frame(spark, k=[n % 3, None], v=[str(n)] * 2)
+        wanted |= {n % 3: str(n), None: str(n)}
+        warehouse.upsert(REVISED, rows)
+        warehouse.create(PAIRS)
+        warehouse.merge_loads(PAIRS, keep=str(n))
+        warehouse.append(PAIRS, rows, str(n))
+        assert len(warehouse.folders(REVISED)) <= 9 and len(warehouse.folders(PAIRS)) <= 10
+    warehouse.append(PAIRS, rows, "0")
+    assert bag(warehouse.read(REVISED)) == dict.fromkeys(wanted.items(), 1)
+    assert bag(warehouse.read(PAIRS), "v") == {(str(n),): 2 for n in range(20)}
+
+
+def test_a_merge_that_is_cut_short_doubles_nothing(spark, warehouse):
+    for n in range(8):
+        warehouse.append(PAIRS, frame(spark, k=[n], v=["a"]), str(n))
+    for method in ("_write", "_write_load"):
+        with crashing_after(method, PAIRS), pytest.raises(Crash):
+            warehouse.merge_loads(PAIRS)
+        assert restarted(warehouse).read(PAIRS).count() == 8
+    warehouse.merge_loads(PAIRS)
+    assert warehouse.read(PAIRS).count() == 8 and len(warehouse.loads(PAIRS)) == 1
 
 
 @pytest.mark.parametrize("load_id", ["a/b", "it's", "../up"])
@@ -199,8 +265,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert not os.path.exists(path)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(sparkContext=context, conf={})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+def test_without_a_shared_folder_scratch_lies_in_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/w"})
+    assert scratch.shared_folder(session) == "hdfs:/w/scratch"
