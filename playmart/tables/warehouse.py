@@ -348,7 +348,7 @@ class Warehouse:
             self._empty_folder(table, load_id)
 
     def _settled_loads(self, table: TableSpec) -> set[str]:
-        """Take unfinished loads, and those merged into another, off the catalog; return the rest."""
+        """Take unfinished and already merged loads off the catalog, and return the others."""
         folder, loads = self.folder_of(table), self.loads(table)
         settled = set(filter(folder.is_committed, loads))
         for merged in list(filter(MERGED_LOAD.fullmatch, settled)):

@@ -200,7 +200,8 @@ def test_erasing_a_listener_survives_a_crash_and_never_frees_an_id(spark, wareho
 
 
 def test_a_listener_with_no_known_time_is_not_inactive(spark):
-    seen = [play(user_id="unknown", ts=None), play(user_id="absurd", ts=-(2**62)), play(user_id="old")]
+    last_seen = {"unknown": None, "absurd": -(2**62), "old": T0}
+    seen = [play(user_id=user, ts=ts) for user, ts in last_seen.items()]
     assert bag(retention.inactive_users(events_of(spark, seen), T0 + 1)) == {("old",): 1}
 
 
@@ -220,7 +221,8 @@ def test_erasure_reaches_hidden_revisions_and_nested_folders(spark, warehouse):
         warehouse.append(layouts.SONGPLAYS_BY_TIME, played)
     retention.erase_users(warehouse, frame(spark, user_id=["gone"]))
     for table in (dimensions.CURRENT_USERS, layouts.SONGPLAYS_BY_TIME):
-        assert set(bag(spark.read.parquet(warehouse.folder_of(table).path), "user_id")) == {("stays",)}
+        in_files = spark.read.parquet(warehouse.folder_of(table).path)
+        assert set(bag(in_files, "user_id")) == {("stays",)}
 
 
 def test_an_upsert_leaves_no_scratch_folder(spark, warehouse):
@@ -234,10 +236,11 @@ def test_only_a_deliverys_own_times_are_read_from_the_history(spark, warehouse):
     events = events_of(spark, [play()])
     dimensions.merge_time(warehouse, events)
     warehouse.append(level_history.LEVEL_OBSERVATIONS, level_history.observations(events))
-    observed, affected = warehouse.read(level_history.LEVEL_OBSERVATIONS), {"user_id": ["1"], "since": [T0]}
+    observed = warehouse.read(level_history.LEVEL_OBSERVATIONS)
+    affected = frame(spark, user_id=["1"], since=[T0])
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         seconds = physical_plan(dimensions.missing_seconds(events, warehouse.read(TIME)))
-        levels = physical_plan(level_history.observations_since(observed, frame(spark, **affected)))
+        levels = physical_plan(level_history.observations_since(observed, affected))
     assert "GreaterThanOrEqual(start_time,2020-12-01T00:00)" in seconds
     assert f"GreaterThanOrEqual(ts,{T0})" in levels
 

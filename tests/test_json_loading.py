@@ -51,7 +51,7 @@ RECORDS = {
     '{"a": 1},{}]}': NO_OBJECT,
     '{"a": 1},null],"values":[{"a": 2}': NO_OBJECT,
     '{"a": 1.0000000000000000001}': ("bad_value", "a"),
-    '{"t": "x:1.0000000000000000001,", "a": 2.0000000000000000000}': (2, "x:1.0000000000000000001,"),
+    '{"t": ":1.0000000000000000001,", "a": 2.000000000000000000}': (2, ":1.0000000000000000001,"),
     '{"a": 1e-400}': ("bad_value", "a"),
     '{"a": 01.0000000000000000000}': NO_OBJECT,
     '{"a": "1e-30"}': ("bad_value", "a"),

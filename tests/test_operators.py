@@ -268,7 +268,8 @@ def clustered_vectors(spark, n_vectors):
 
 
 @pytest.mark.parametrize(
-    ("n_vectors", "leaf_size", "least_recall"), [(300, 1000, 1.0), (300, 50, 0.95), (4000, 50, 0.93)]
+    ("n_vectors", "leaf_size", "least_recall"),
+    [(300, 1000, 1.0), (300, 50, 0.95), (4000, 50, 0.93)],
 )
 def test_nearest_neighbours_agree_with_brute_force(spark, n_vectors, leaf_size, least_recall):
     points, vectors = clustered_vectors(spark, n_vectors)

@@ -164,7 +164,7 @@ def test_events_with_an_impossible_time_are_set_aside(spark, warehouse, tmp_path
     assert bag(warehouse.read(counters.SLIDE_PLAYS).where("slide IS NULL"), "n_plays") == {(2,): 1}
 
 
-def test_a_long_stream_keeps_few_folders_and_still_knows_its_first_batch(spark, warehouse, tmp_path):
+def test_a_long_stream_keeps_few_folders_and_forgets_no_record(spark, warehouse, tmp_path):
     landing = tmp_path / "staging_events.parquet"
     landing.mkdir()
     for n in range(20):
@@ -172,5 +172,6 @@ def test_a_long_stream_keeps_few_folders_and_still_knows_its_first_batch(spark,
         pq.write_table(batch, landing / f"{n}.parquet")
     events = Dataset(spark, str(tmp_path)).stream_events(files_per_batch=1)
     ingest.dedupe_events(warehouse, events).awaitTermination()
-    assert bag(warehouse.read(ingest.DISTINCT_EVENTS), "ts") == {(T0 + n * DAY,): 1 for n in range(20)}
+    times = bag(warehouse.read(ingest.DISTINCT_EVENTS), "ts")
+    assert times == {(T0 + n * DAY,): 1 for n in range(20)}
     assert len(warehouse.folders(ingest.DISTINCT_EVENTS)) <= 6
