@@ -32,7 +32,7 @@ def test_any_turns_can_be_read_back_and_located(turns):
 
 def test_a_template_that_numbers_and_trims_turns_needs_no_description():
     template = ChatTemplate(
-        lambda turns: "".join(f"{n}. {role}: {text.strip()};" for n, (role, text) in enumerate(turns))
+        lambda turns: "".join(f"{n}. {who}: {t.strip()};" for n, (who, t) in enumerate(turns))
     )
     formatted = locate_turns(template, [("user", " user "), ("assistant", "A;")], ["assistant"])
     assert texts_under(formatted) == ["user", "A;"]
@@ -65,7 +65,8 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
     numbers = [*range(25), *[25] * 12]
     turns = spark.createDataFrame([(7, n, "assistant", f"t{n}", "") for n in numbers], SCHEMA)
     parts = format_chats(turns, block_turns=10).orderBy("block", "part").toArrow().to_pylist()
-    assert [(part["block"], len(part["spans"])) for part in parts] == [(0, 10), (1, 10), (2, 10), (2, 7)]
+    sizes = [(part["block"], len(part["spans"])) for part in parts]
+    assert sizes == [(0, 10), (1, 10), (2, 10), (2, 7)]
     assert [text for part in parts for text in texts_under(part)] == [f"t{n}" for n in numbers]
 
 

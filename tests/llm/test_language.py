@@ -29,7 +29,7 @@ def test_held_out_accuracy(spark):
     folder = data_dir("sf0.01")
     truth = jobs.read_table(spark, folder, "documents")
     judged = jobs.document_languages(spark, folder).join(truth, "doc_id").where("held_out")
-    accuracy, n = judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
+    accuracy, n = judged.selectExpr("avg(int(lang = lang_pred))", "count(*)").first()
     assert accuracy >= 0.96 and 200 < n < 300
 
 
@@ -40,7 +40,8 @@ def test_whole_texts_count_and_odd_ones_are_undetermined(spark):
     asked = ["abba " * 400 + "zyx " * 2000, "ABBA", "12 34 !?", *ODD_TEXTS]
     found = rows_by_id(model.identify(documents(spark, asked)))
     assert [row["lang_pred"] for row in found[:6]] == ["xy", "ab", "und", "und", "und", "und"]
-    assert all(0 <= row["score"] <= 1 and (row["score"] == 0) == (row["lang_pred"] == "und") for row in found)
+    for row in found:
+        assert 0 <= row["score"] <= 1 and (row["score"] == 0) == (row["lang_pred"] == "und")
 
 
 def test_nothing_to_learn_from(spark):

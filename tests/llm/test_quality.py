@@ -21,7 +21,8 @@ def test_strengths_are_recovered_from_noisy_preferences():
 
 def test_held_out_accuracy(spark):
     folder = data_dir("sf0.1")
-    scores = jobs.quality_scores(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    labels = jobs.read_table(spark, folder, "labels")
+    scores = jobs.quality_scores(spark, folder).join(labels, "doc_id")
     right = F.avg((F.col("predicted") == F.col("quality")).cast("int"))
     by_label = dict(scores.where("held_out").groupBy("quality").agg(right).collect())
     assert by_label[1] >= 0.99 and by_label[0] >= 0.93
@@ -43,4 +44,5 @@ def test_without_both_labels_everything_passes(spark):
     labels = frame(spark, doc_id=[0], quality=[0])
     for texts in (["some words", None], []):
         docs = documents(spark, texts)
-        assert train_quality_model(docs, labels).score(docs).where("predicted = 1").count() == len(texts)
+        scored = train_quality_model(docs, labels).score(docs)
+        assert scored.where("predicted = 1").count() == len(texts)

@@ -97,7 +97,8 @@ def test_masking_and_odd_rows(spark):
     *odd, last = rows_by_id(mask_secrets(scan_secrets(docs)))
     assert [(r["masked"], r["secrets"]) for r in odd] == [(text or "", []) for text in ODD_TEXTS]
     assert last["masked"] == '[SECRET] and token = "[SECRET]", pwd = "[SECRET]"'
-    assert last["n_secrets"] == 4 and last["_result"] == "extra" and not find_secrets(last["masked"])
+    assert last["n_secrets"] == 4 and last["_result"] == "extra"
+    assert not find_secrets(last["masked"])
     assert scan_secrets(documents(spark, [])).count() == 0
 
 

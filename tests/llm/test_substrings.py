@@ -38,7 +38,7 @@ def test_passages_are_found_at_every_shift_and_no_shorter_ones(spark, window):
     found = rows_by_id(remove_repeated_passages(documents(spark, texts), window))
     for row, text, kept in zip(found, texts, kept_by_brute_force(texts, window), strict=True):
         assert words_of(row["kept"]) == kept
-        assert (row["n_words"], row["n_removed"]) == (len(words_of(text)), row["n_words"] - len(kept))
+        assert row["n_words"] == len(words_of(text)) == row["n_removed"] + len(kept)
         assert sum(span["end"] - span["start"] for span in row["removed"]) == row["n_removed"]
         assert row["n_removed"] or row["kept"] == (text or "")
         assert row["document"] == row["_found"] == "extra"
@@ -62,5 +62,5 @@ def test_no_documents(spark):
 
 
 def test_the_job_matches_sql(spark):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(jobs.passage_removals(spark, folder).toArrow(), jobs.passage_removals, folder)
+    folder, job = data_dir("sf0.01"), jobs.passage_removals
+    assert_matches_sql(job(spark, folder).toArrow(), job, folder)

@@ -15,8 +15,9 @@ def test_anchors_are_the_k_mers_whose_least_s_mer_is_at_an_edge(spark, k, s):
     words = invented_words(random.Random(k), 300, vocabulary=12)
     inner = frame(spark, n=range(301 - s), words=[words[i : i + s] for i in range(301 - s)])
     hashed = F.transform("words", lambda word: F.xxhash64(word))
-    order = [r[0] for r in inner.orderBy("n").select(hashed[0] if s == 1 else F.xxhash64(hashed)).collect()]
-    wanted = [i for i in range(301 - k) if min(order[i : i + k - s + 1]) in (order[i], order[i + k - s])]
+    s_mers = inner.orderBy("n").select(hashed[0] if s == 1 else F.xxhash64(hashed)).collect()
+    k_mers = [s_mers[i : i + k - s + 1] for i in range(301 - k)]
+    wanted = [i for i, k_mer in enumerate(k_mers) if min(k_mer) in (k_mer[0], k_mer[-1])]
     anchors = documents(spark, [" ".join(words)]).select(fingerprint("text", k, s)).first()[0]
     inside = [anchor for anchor in anchors if 0 <= anchor.position <= 300 - k]
     assert [anchor.position for anchor in inside] == wanted
