@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart.functions import times
 from playmart.functions.events import EVENT_IDENTITY, plays
 from playmart.matching.exact import join_by_name, length_gap
-from playmart.operators.joins import join_replicated
+from playmart.operators.joins import join_replicated, join_skewed
 from playmart.operators.keys import with_ordered_identity
 from playmart.operators.rows import count_copies, repeat_rows
 from playmart.plans import etl, layouts, staging, star
@@ -31,7 +31,7 @@ from playmart.tables.schema import (
     STAGING_TABLES,
 )
 
-BUCKETED_SONGS = replace(SONGS, name="songs_by_artist", buckets=8)
+SONGS_PER_BUCKET = 2_000_000
 SORTED_EVENTS = replace(STAGING_EVENTS, name="events_by_time", order_by=("ts", *EVENT_IDENTITY))
 
 
@@ -88,7 +88,10 @@ def numbered_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songs_per_bucketed_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's songs and longest one, from a table bucketed so that this needs no shuffle."""
-    songs = stored(BUCKETED_SONGS, star.build_songs(Dataset(spark, data_dir).songs))
+    catalogue = Dataset(spark, data_dir).songs
+    n_buckets = max(spark.sparkContext.defaultParallelism, catalogue.count() // SONGS_PER_BUCKET)
+    table = replace(SONGS, name="songs_by_artist", buckets=n_buckets)
+    songs = stored(table, star.build_songs(catalogue))
     return songs.groupBy("artist_id").agg(
         F.count("*").alias("n_songs"), F.max("duration").alias("longest_duration")
     )
@@ -142,7 +145,9 @@ def length_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct played lengths and listed durations of equally named songs, and their gaps."""
     data = Dataset(spark, data_dir)
     lengths = plays(data.events).select("song", "artist", "length").distinct()
-    pairs = join_by_name(lengths, data.songs).select("length", "duration").distinct()
+    durations = data.songs.select(*star.LISTING).toDF(*star.NAME_COLUMNS, "duration").distinct()
+    pairs = join_skewed(lengths, durations, list(star.NAME_COLUMNS))
+    pairs = pairs.select("length", "duration").distinct()
     return pairs.withColumn("gap", length_gap()).where(F.col("gap").isNotNull())
 
 

@@ -9,6 +9,8 @@ from fractions import Fraction
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +60,22 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, skewed):
         assert "skew=true" in plan(joins.join_skewed(skewed, lookup, "k", "left"))
 
 
+@pytest.mark.parametrize("split_bytes", [10**9, 20_000])
+def test_a_hot_run_in_one_file_gives_no_task_more_than_an_input_split(spark, tmp_path, split_bytes):
+    """A key's rows within one split stay together, so the split size is what bounds a task."""
+    keys = [0] * 30_000 + list(range(1, 10_001))
+    table = pa.table({"k": keys, "v": np.random.default_rng(0).random(len(keys))})
+    pq.write_table(table, tmp_path / "rows.parquet", row_group_size=1_000)
+    lookup = spark.range(10_001).toDF("k")
+    with settings(spark, {**TINY_PARTITIONS, "spark.sql.files.maxPartitionBytes": split_bytes}):
+        left = spark.read.parquet(str(tmp_path)).withColumn("split", F.spark_partition_id())
+        joined = joins.join_skewed(left, lookup, "k").withColumn("task", F.spark_partition_id())
+        hot = [(row.split, row.task) for row in joined.collect() if row.k == 0]
+    by_split, by_task = (Counter(places) for places in zip(*hot))
+    assert len(hot) == 30_000 and max(by_task.values()) <= max(by_split.values())
+    assert (len(by_task) > 5) == (split_bytes < 10**9)
+
+
 def test_a_hot_key_is_split_in_a_tolerance_join(spark, skewed):
     left = skewed.withColumn("x", F.lit(1.0))
     right = spark.range(500).select(F.col("id").alias("j"), F.lit(1.5).alias("y")).distinct()
