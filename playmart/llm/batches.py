@@ -64,6 +64,7 @@ def in_slices(
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for part in slices(sizes, slice_bytes):
             yield [column[part] for column in batch.columns]
+        pa.default_memory_pool().release_unused()
 
 
 def annotate(

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playmart.llm.arrays import binaries, flat, utf8
+from playmart.llm.arrays import binaries, flat, lists, slices, utf8
 from playmart.llm.batches import annotate, document_key, in_slices, text_of, unused_name
 from playmart.llm.piece_lattice import Lattice, best_boundary_states, max_plus
-from playmart.llm.segments import TEXT_BYTES_PER_CALL, SegmentCache
+from playmart.llm.segments import ID_LISTS, TEXT_BYTES_PER_CALL, SegmentCache
 from playmart.scratch import materialize
 
 CHUNK_CHARS = 32_768
+CHARS_PER_PASS = 150_000
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 CHUNK = "document long, chunk int, text string, start int, stop int"
@@ -76,7 +77,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> Dat
     nothing, except that SentencePiece reads U+2581 as a space.
     """
     model = PieceModel(Path(model_path).read_bytes())
-    spelled = annotate(rows, model.decode, "decoded binary", F.col(ids_col).cast("array<long>"))
+    spelled = annotate(rows, model.decode, "decoded binary", ids_col)
     return spelled.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
@@ -128,11 +129,11 @@ class PieceModel:
             if cuts := self._outer_cuts(text, start, stop):
                 ends = lattice.states_at(text, cuts[0])
                 best = ends[lattice.transfer(text, [entry], ends, cuts[0]).argmax()]
-                head, middle = lattice.path(text, entry, best, cuts[0]), text[cuts[0] : cuts[1]]
+                head, middle = lattice.path(text, entry, best), text[cuts[0] : cuts[1]]
                 entry = ("", cuts[1])
             heads.append(self._numbered(head))
             middles.append(middle)
-            tails.append(self._numbered(lattice.path(text, entry, final, stop)))
+            tails.append(self._numbered(lattice.path(text, entry, final)))
         ids, offsets = flat(self._words(pa.array(middles, pa.large_string())))
         parts = zip(heads, np.split(ids, offsets[1:-1]), tails)
         return [[np.concatenate(three).astype(np.int32) for three in parts]]
@@ -168,10 +169,17 @@ class PieceModel:
 
     @cached_property
     def _words(self) -> SegmentCache:
-        def encode(words: list[str]) -> list[list[int]]:
-            return [self._numbered(self.lattice.pieces(word)) for word in words]
-
-        return SegmentCache(self.lattice.find_cuts, encode)
+        return SegmentCache(self.lattice.find_cuts, self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        parts = [pa.array([], ID_LISTS)]
+        for some in slices(np.fromiter(map(len, words), np.int64, len(words)), CHARS_PER_PASS):
+            pieces, offsets = self.lattice.best_paths(words[some])
+            distinct, which = np.unique(pieces, return_inverse=True)
+            spelled = map(self.lattice.spell, distinct.tolist())
+            ids = pa.array([self._numbered([piece]) for piece in spelled], ID_LISTS).take(which)
+            parts.append(lists(ids.flatten(), ids.offsets.to_numpy()[offsets]))
+        return pa.concat_arrays(parts)
 
     @cached_property
     def _ids(self) -> dict[str, int]:

@@ -11,34 +11,43 @@ states at its start to those at its end, and matrices can be multiplied in any g
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
+from playmart.llm.arrays import mix, offsets_of, run_offsets, run_sums, spread
+
 IMPOSSIBLE = -np.inf
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_PAIRS = 300_000
+VERDICT_SLOTS = 1 << 21
+CHAR_BITS = 21
+NO_CHAR = (1 << CHAR_BITS) - 1
 
 # A piece and the offset at which it ends.
 State = tuple[str, int]
-# By end offset and piece: the best score of a path that ends so, and the piece before.
-Arrivals = dict[int, dict[str, tuple[float, str]]]
 
 
 class Lattice:
     """The paths through texts, for pieces whose ``scores`` are merge priorities or log odds.
 
-    A character that is no piece counts as one with a very low score.
+    Pieces are numbered by their place in ``symbols``, which ends with the characters that occur
+    only inside pieces and with the empty string. That stands for the start of a text and for any
+    other character. A character that is no piece counts as one with a very low score.
     """
 
     def __init__(self, scores: Mapping[str, float], merges: bool) -> None:
         self.scores, self.merges = scores, merges
         self.longest = max(map(len, scores))
-        self._unknown = min(scores.values()) - UNKNOWN_PENALTY
-        self._prefixes = {piece[:n] for piece in scores for n in range(2, len(piece) + 1)}
-        self._verdicts: dict[tuple[str, str], bool] = {}
+        self.symbols = [*scores, *sorted(set("".join(scores)) - set(scores)), ""]
+        self._numbers = {symbol: number for number, symbol in enumerate(self.symbols)}
+        self._outside = self._numbers[""]
+        self._lengths = np.array([max(len(symbol), 1) for symbol in self.symbols])
+        unknown = min(scores.values()) - UNKNOWN_PENALTY
+        self._gains = np.array([-1.0 if merges else scores.get(s, unknown) for s in self.symbols])
+        self._verdicts = np.full(VERDICT_SLOTS, -1)
+        self._histories: dict[str, list[tuple[float, str, str]] | None] = {}
 
     def find_cuts(self, data: np.ndarray) -> np.ndarray:
         """A mask of the UTF-8 bytes before which all paths pass, as no piece spans the gap."""
@@ -46,86 +55,185 @@ class Lattice:
         cuts[1:] = self._separable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         return cuts
 
-    def pieces(self, text: str) -> list[str]:
-        """The best path through the whole of ``text``."""
-        arrivals = self._forward(text, ("", 0), len(text))
-        last = max(arrivals[len(text)].items(), key=lambda item: item[1][0])[0]
-        return _backtrace(arrivals, ("", 0), (last, len(text)))
+    def best_paths(
+        self, texts: Sequence[str], after: Sequence[str] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of each text's best path, end to end, and their offsets.
+
+        All texts advance together, a character per step. Each may come ``after`` a given piece.
+        ``spell`` turns the numbers into text.
+        """
+        offsets = offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        codes = _code_points(" ".join([*texts, ""]))
+        codes[offsets[1:] - 1] = NO_CHAR
+        score, last = self._unreached(len(codes), 1)
+        score[offsets[:-1]] = 0
+        if after is not None:
+            last[offsets[:-1], 0] = self._numbered(after)
+        self._forward(codes, spread(np.diff(offsets))[1], score, last)
+
+        ends_piece, first, at = np.zeros(len(codes), bool), offsets[:-1], offsets[1:] - 1
+        while (going := at > first).any():
+            first, at = first[going], at[going]
+            ends_piece[at] = True
+            at = at - self._lengths[last[at, 0]]
+        ends = np.flatnonzero(ends_piece)
+        pieces = np.where(last[ends, 0] == self._outside, ~codes[ends - 1], last[ends, 0])
+        return pieces, offsets_of(run_sums(ends_piece, offsets))
+
+    def spell(self, piece: int) -> str:
+        """The text of a piece in a path. Negative numbers are characters outside the vocabulary."""
+        return self.symbols[piece] if piece >= 0 else chr(~piece)
 
     def states_at(self, text: str, boundary: int) -> list[State]:
         """The pieces that could hold the last character before ``boundary``."""
         return [
-            (piece, start + len(piece))
+            (text[start:end], end)
             for start in range(max(0, boundary - self.longest), boundary)
-            for piece in self._starting_at(text, start)
-            if start + len(piece) >= boundary
+            for end in range(boundary, min(start + self.longest, len(text)) + 1)
+            if end - start == 1 or text[start:end] in self.scores
         ] or [("", boundary)]
 
     def transfer(
         self, text: str, entries: Sequence[State], exits: Sequence[State], stop: int
     ) -> np.ndarray:
         """The best score from each of ``entries`` to each of ``exits``, the states at ``stop``."""
-        matrix = np.full((len(entries), len(exits)), IMPOSSIBLE)
-        for row, entry in enumerate(entries):
-            arrivals = self._forward(text, entry, stop)
-            matrix[row] = [arrivals[end].get(piece, (IMPOSSIBLE,))[0] for piece, end in exits]
-        return matrix
-
-    def path(self, text: str, entry: State, final: State, stop: int) -> list[str]:
-        """The best pieces after ``entry``, up to and including ``final``, a state at ``stop``."""
-        return _backtrace(self._forward(text, entry, stop), entry, final)
-
-    def _forward(self, text: str, entry: State, stop: int) -> Arrivals:
-        arrivals: Arrivals = defaultdict(dict, {entry[1]: {entry[0]: (0.0, "")}})
-        for start in range(entry[1], stop):
-            if before := arrivals.get(start):
-                for piece in self._starting_at(text, start):
-                    best = None
-                    for left, (score, _) in before.items():
-                        if (best is None or score > best[0]) and self._may_follow(left, piece):
-                            best = (score, left)
-                    if best:
-                        gain = -1.0 if self.merges else self.scores.get(piece, self._unknown)
-                        arrivals[start + len(piece)][piece] = (best[0] + gain, best[1])
-        return arrivals
-
-    def _starting_at(self, text: str, start: int) -> list[str]:
-        found, end = [text[start]], start + 2
-        while end <= len(text) and (candidate := text[start:end]) in self._prefixes:
-            if candidate in self.scores:
-                found.append(candidate)
-            end += 1
-        return found
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        if not self.merges:
-            return True
-        verdict = self._verdicts.get((left, right))
-        if verdict is None:
-            if len(self._verdicts) >= REMEMBERED_PAIRS:
-                self._verdicts.clear()
-            verdict = self._verdicts[left, right] = self._merges_to(left, right)
-        return verdict
+        origin = min(stop, *(end for _, end in entries))
+        codes = np.append(_code_points(text[origin:stop]), NO_CHAR)
+        score, last = self._unreached(len(codes), len(entries))
+        for lane, (piece, end) in enumerate(entries):
+            if end < stop:
+                score[end - origin, lane], last[end - origin, lane] = 0, self._numbered([piece])[0]
+        self._forward(codes, np.arange(len(codes)), score, last)
+
+        pieces = self._numbered([piece for piece, _ in exits])
+        starts = np.array([end - len(piece) - origin for piece, end in exits])
+        matrix = self._extended(score[starts.clip(0)], last[starts.clip(0)], pieces)
+        matrix[starts < 0] = IMPOSSIBLE
+        spans_all = np.array([[entry == final for final in exits] for entry in entries])
+        return np.where(spans_all, 0.0, matrix.T)
+
+    def path(self, text: str, entry: State, final: State) -> list[str]:
+        """The best pieces after ``entry``, up to and including ``final``."""
+        if entry == final:
+            return []
+        between = text[entry[1] : final[1] - len(final[0])]
+        return [*map(self.spell, self.best_paths([between], [entry[0]])[0]), final[0]]
+
+    def _forward(
+        self, codes: np.ndarray, steps: np.ndarray, score: np.ndarray, last: np.ndarray
+    ) -> None:
+        """Fill in the best ``score`` and its ``last`` piece, by position and lane.
+
+        One arrival per position is enough: under unigram scores nothing depends on the last piece,
+        and under merges there is only one. Positions with the same step are independent.
+        """
+        starts, pieces = self._edges(codes)
+        steps = steps.astype(np.min_scalar_type(len(steps) and steps.max()))[starts]
+        order = np.argsort(steps, kind="stable")
+        for first, stop in pairwise(run_offsets(steps[order]).tolist()):
+            start, piece = starts[order[first:stop]], pieces[order[first:stop]]
+            offered = self._extended(score[start], last[start], piece)
+            end = start + self._lengths[piece]
+            edge, lane = np.nonzero(offered > score[end])
+            score[end[edge], lane], last[end[edge], lane] = offered[edge, lane], piece[edge]
+
+    def _extended(self, score: np.ndarray, last: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The scores of paths once each row's piece is added."""
+        extended = score + self._gains[pieces, None]
+        if self.merges:
+            extended[~self._may_follow(last, pieces)] = IMPOSSIBLE
+        return extended
+
+    def _edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the number of every piece in ``codes``, from walks down the trie."""
+        keys, children = self._trie
+        starts = np.flatnonzero(codes != NO_CHAR)
+        nodes, found = np.full(len(starts), self._outside), []
+        for depth in range(self.longest):
+            wanted = nodes << CHAR_BITS | codes[starts + depth]
+            slots = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+            alive = keys[slots] == wanted
+            nodes = np.where(alive, children[slots], self._outside)
+            is_piece = nodes < self._outside + (depth == 0)
+            found.append((starts[is_piece], nodes[is_piece]))
+            starts, nodes = starts[alive], nodes[alive]
+            if not len(starts):
+                break
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _may_follow(self, last: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """``_merges_to`` for each lane's last piece and its row's next one, remembered by hash."""
+        pairs = last * len(self.symbols) + pieces[:, None]
+        remembered = self._verdicts[self._slots(pairs)]
+        if (missing := remembered >> 1 != pairs).any():
+            new, which = np.unique(pairs[missing], return_inverse=True)
+            lefts, rights = (side.tolist() for side in np.divmod(new, len(self.symbols)))
+            spelled = ((self.symbols[a], self.symbols[b]) for a, b in zip(lefts, rights))
+            verdicts = new << 1 | np.array([not b or self._merges_to(a, b) for a, b in spelled])
+            self._verdicts[self._slots(new)], remembered[missing] = verdicts, verdicts[which]
+        return remembered & 1 == 1
+
+    @staticmethod
+    def _slots(pairs: np.ndarray) -> np.ndarray:
+        return mix(pairs).view(np.int64) & (VERDICT_SLOTS - 1)
+
+    def _numbered(self, pieces: Sequence[str]) -> np.ndarray:
+        return np.array([self._numbers.get(piece, self._outside) for piece in pieces])
+
+    def _unreached(self, n_positions: int, n_lanes: int) -> tuple[np.ndarray, np.ndarray]:
+        shape = (n_positions, n_lanes)
+        return np.full(shape, IMPOSSIBLE), np.full(shape, self._outside)
+
+    @cached_property
+    def _trie(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys of a node and a character, and the nodes they lead to. Pieces are nodes."""
+        nodes = dict(self._numbers)
+        for symbol in self.symbols:
+            for length in range(2, len(symbol)):
+                nodes.setdefault(symbol[:length], len(nodes))
+        steps = [(nodes[s[:-1]] << CHAR_BITS | ord(s[-1]), node) for s, node in nodes.items() if s]
+        return tuple(np.array(sorted(steps)).T.copy())
 
     def _merges_to(self, left: str, right: str) -> bool:
-        """Whether merging the best pair of symbols, again and again, ends in these two pieces."""
-        if left and left + right in self.scores:
+        """Whether merging the characters of both, best pair first, ends in these two pieces.
+
+        Each side goes through its own merges, unless at some point the pair across them is better.
+        """
+        ours, theirs = self._history(left), self._history(right)
+        if ours is None or theirs is None:
             return False
-        symbols, n_left = list(left + right), len(left)
-        priority = self.scores.get
-        gains = [priority(a + b, IMPOSSIBLE) for a, b in zip(symbols, symbols[1:])]
-        while gains and (best := max(gains)) > IMPOSSIBLE:
-            at = gains.index(best)
-            if at == n_left - 1:
+        i = j = 0
+        while left:
+            (next_left, _, last), (next_right, first, _) = ours[i], theirs[j]
+            across = self.scores.get(last + first, IMPOSSIBLE)
+            if across > next_left and across >= next_right:
                 return False
-            n_left -= at < n_left
-            symbols[at] += symbols.pop(at + 1)
-            del gains[at]
-            if at:
-                gains[at - 1] = priority(symbols[at - 1] + symbols[at], IMPOSSIBLE)
-            if at < len(gains):
-                gains[at] = priority(symbols[at] + symbols[at + 1], IMPOSSIBLE)
-        return len(symbols) == 1 + bool(left)
+            if next_left < next_right:
+                j += 1
+            elif next_left > IMPOSSIBLE:
+                i += 1
+            else:
+                break
+        return True
+
+    def _history(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """Before each merge within ``piece``: its priority, and the first and the last symbol.
+
+        None if the merges never arrive at the piece.
+        """
+        if piece not in self._histories:
+            symbols, history = list(piece), []
+            while len(symbols) > 1:
+                gains = [self.scores.get(a + b, IMPOSSIBLE) for a, b in pairwise(symbols)]
+                if (best := max(gains)) == IMPOSSIBLE:
+                    break
+                history.append((best, symbols[0], symbols[-1]))
+                at = gains.index(best)
+                symbols[at] += symbols.pop(at + 1)
+            history.append((IMPOSSIBLE, piece, piece))
+            self._histories[piece] = history if len(symbols) <= 1 else None
+        return self._histories[piece]
 
     @cached_property
     def _separable(self) -> np.ndarray:
@@ -160,9 +268,5 @@ def best_boundary_states(matrices: Sequence[np.ndarray]) -> list[int]:
     return states + coarse[len(pairs) :]
 
 
-def _backtrace(arrivals: Arrivals, entry: State, final: State) -> list[str]:
-    pieces, (piece, end) = [], final
-    while end > entry[1]:
-        pieces.append(piece)
-        piece, end = arrivals[end][piece][1], end - len(piece)
-    return pieces[::-1]
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)

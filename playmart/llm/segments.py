@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 
 from playmart.llm.arrays import binaries, lists, utf8
 
-CACHE_BYTES = 16 << 20
-TEXT_BYTES_PER_CALL = 3 << 20
+ID_LISTS = pa.list_(pa.int32())
+CACHE_BYTES = 24 << 20
+TEXT_BYTES_PER_CALL = 2 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,7 +32,7 @@ class SegmentCache:
     def __init__(
         self,
         find_cuts: Callable[[np.ndarray], np.ndarray],
-        encode: Callable[[list[str]], Sequence[Sequence[int]]],
+        encode: Callable[[list[str]], pa.Array],
     ) -> None:
         self._find_cuts, self._encode = find_cuts, encode
         self._forget()
@@ -54,11 +55,11 @@ class SegmentCache:
         unknown = np.flatnonzero(slots < 0)
         slots[unknown] = len(self._known) + np.arange(len(unknown))
         new = distinct.take(unknown)
-        ids = pa.array(self._encode(new.to_numpy(zero_copy_only=False).tolist()), self._ids.type)
+        ids = self._encode(new.to_numpy(zero_copy_only=False).tolist())
         self._known = pa.concat_arrays([self._known, new])
         self._ids = pa.concat_arrays([self._ids, ids])
         return slots
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from playmart.llm.arrays import binaries, flat, spread
 from playmart.llm.batches import arrow_schema, in_slices, record_batch, text_of
-from playmart.llm.segments import TEXT_BYTES_PER_CALL, SegmentCache
+from playmart.llm.segments import ID_LISTS, TEXT_BYTES_PER_CALL, SegmentCache
 from playmart.llm.words import is_space
 
 PIECE = "piece int, start long, length long, ids binary"
@@ -76,14 +76,15 @@ class TextEncoder:
     def _cache(self) -> SegmentCache:
         return SegmentCache(self._find_cuts, self._encode)
 
-    def _encode(self, segments: list[str]) -> list[list[int]]:
-        return [
+    def _encode(self, segments: list[str]) -> pa.Array:
+        ids = [
             encoding.ids
             for start in range(0, len(segments), SEGMENTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(
                 segments[start : start + SEGMENTS_PER_CALL], add_special_tokens=False
             )
         ]
+        return pa.array(ids, ID_LISTS)
 
     def _find_cuts(self, data: np.ndarray) -> np.ndarray:
         """Places where the byte-level pattern always starts anew, whatever lies further off.
