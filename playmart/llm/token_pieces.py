@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-import os
+import re
+import string
 from functools import cached_property
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from playmart.llm.arrays import binaries, flat, spread
 from playmart.llm.batches import arrow_schema, in_slices, record_batch, text_of
@@ -19,7 +21,12 @@ from playmart.llm.segments import ID_LISTS, TEXT_BYTES_PER_CALL, SegmentCache
 from playmart.llm.words import is_space
 
 PIECE = "piece int, start long, length long, ids binary"
-SEGMENTS_PER_CALL = 4096
+PUNCTUATION = ".,;:!?#$%&*"
+IS_PUNCTUATION = np.isin(np.arange(256), list(PUNCTUATION.encode()))
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# How byte-level BPE spells the characters that a plain word can have.
+SPELLER = ByteLevel(add_prefix_space=False, use_regex=False)
+BYTE_SYMBOLS = {code: SPELLER.pre_tokenize_str(chr(code))[0][0] for code in range(0x20, 0x100)}
 
 
 def token_pieces(
@@ -69,7 +76,6 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
     @cached_property
@@ -77,28 +83,31 @@ class TextEncoder:
         return SegmentCache(self._find_cuts, self._encode)
 
     def _encode(self, segments: list[str]) -> pa.Array:
+        """A plain word needs no splitting, and goes straight to the BPE model in half the time."""
+        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
         ids = [
-            encoding.ids
-            for start in range(0, len(segments), SEGMENTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                segments[start : start + SEGMENTS_PER_CALL], add_special_tokens=False
-            )
+            [token.id for token in merge(segment.translate(BYTE_SYMBOLS))]
+            if self._word_by_word and PLAIN_WORD.fullmatch(segment)
+            else tokenizer.encode(segment, add_special_tokens=False).ids
+            for segment in segments
         ]
         return pa.array(ids, ID_LISTS)
 
     def _find_cuts(self, data: np.ndarray) -> np.ndarray:
         """Places where the byte-level pattern always starts anew, whatever lies further off.
 
-        They are before white space that follows anything else, and before a full stop or a comma
-        that follows an ASCII letter. Bytes that could end a Unicode space allow no cut.
+        They are before white space that follows anything else, before punctuation that follows a
+        Latin letter, and between a lone line feed and such a letter. Bytes that could end a Unicode
+        space allow no cut.
         """
         cuts = np.zeros(len(data), bool)
         if self._word_by_word:
-            before, here = data[:-1], data[1:]
-            two_byte_letter = np.append(False, data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3)
-            solid = (before - np.uint8(0x21) <= 0x7E - 0x21) | two_byte_letter[: len(before)]
-            letter = (before | 0x20) - np.uint8(ord("a")) < 26
-            cuts[1:] = is_space(here) & solid | ((here == ord(".")) | (here == ord(","))) & letter
+            lead = np.append(np.uint8(0), data)[:-1]
+            plain_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+            letter = plain_letter | (lead == 0xC3) & (data | 0x20 != 0xB7)
+            solid = (data - np.uint8(0x21) <= 0x7E - 0x21) | (lead - np.uint8(0xC3) <= 0xDF - 0xC3)
+            cuts[1:] = is_space(data[1:]) & solid[:-1] | IS_PUNCTUATION[data[1:]] & letter[:-1]
+            cuts[1:] |= cuts[:-1] & (data[:-1] == ord("\n")) & plain_letter[1:]
         return cuts
 
 
@@ -111,7 +120,10 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \t\n\v\f\r.,")
+            token["lstrip"]
+            or token["rstrip"]
+            or token["content"].isalpha()
+            or set(token["content"]) & set(string.whitespace + PUNCTUATION)
             for token in definition.get("added_tokens", [])
         )
     )

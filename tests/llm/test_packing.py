@@ -22,7 +22,7 @@ from tests.support import bag, data_dir, frame
 PATH = tokenizer_file(jobs.BYTE_BPE_FILE)
 TOKENIZER = Tokenizer.from_file(PATH)
 ENCODER = TextEncoder(Path(PATH).read_text())
-FRAGMENTS = [*"ab Z.,'s1é×\n\t\r\x0b\x1c\x85\xa0\u2003\u3000漢😀", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z.,!*'s1é×÷ÿ\n\t\r\x0b\x1c\x85\xa0\u2003\u3000漢😀", "  ", "'ll", "<|endoftext|>"]
 
 
 def ids_of(text):
