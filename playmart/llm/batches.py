@@ -16,6 +16,7 @@ from playmart.llm.arrays import run_offsets, slices
 
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 256
+VARIABLE_WIDTH = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 
 def text_of(column: str) -> Column:
@@ -60,7 +61,7 @@ def in_slices(
         for column in batch.columns:
             if pa.types.is_list(column.type):
                 sizes += 8 * column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-            elif not pa.types.is_primitive(column.type):
+            elif column.type in VARIABLE_WIDTH:
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for part in slices(sizes, slice_bytes):
             yield [column[part] for column in batch.columns]
