@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import offsets_of, spread, utf8
 from playmart.llm.batches import annotate, text_of
 from playmart.llm.byte_cnn import STRIDE, WINDOW, ByteNetwork, cut_windows
+from playmart.llm.sampling import lot_of, may_be_drawn
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -64,22 +66,22 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit on a bounded sample of the rows that have a language and a letter.
 
-    The sample is one excerpt of ``EXCERPT_CHARS`` characters from each of ``max_per_language``
-    distinct texts per language, and ``max_documents`` in all. Texts and excerpts are chosen by
-    hash, so the model depends on neither ids, repeats, row order nor partitioning.
+    The sample is one excerpt of ``EXCERPT_CHARS`` characters from each of at most
+    ``max_per_language`` distinct texts per language, and ``max_documents`` in all. Texts and
+    excerpts are chosen by hash, so the model depends on neither ids, row order nor partitioning.
     """
-    text, lot = text_of(text_col), F.xxhash64(text_of(text_col), F.lit(seed))
-    start = F.pmod(lot, F.greatest(F.length(text) - EXCERPT_CHARS + 1, F.lit(1))) + 1
-    by_lot = Window.partitionBy("lang").orderBy("lot")
+    text, lang = text_of(text_col), F.col(lang_col).cast("string")
+    texts = labelled.where(lang.isNotNull()).select(lang.alias("lang"), text.alias("text"))
+    sizes = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_documents)
+    n_rows = F.from_json(F.lit(json.dumps(dict(sizes))), "map<string, long>")[F.col("lang")]
+    lot, n_starts = F.col("lot"), F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))
+    start = (F.pmod(F.hash(lot), n_starts) + 1).cast("int")
     sample = (
-        labelled.where(F.col(lang_col).isNotNull() & text.rlike(LETTER))
-        .select(
-            F.col(lang_col).cast("string").alias("lang"),
-            lot.alias("lot"),
-            F.substring(text, start.cast("int"), F.lit(EXCERPT_CHARS)).alias("excerpt"),
-        )
+        texts.withColumn("lot", lot_of(F.col("text"), seed))
+        .where(may_be_drawn(lot, max_per_language, n_rows) & F.col("text").rlike(LETTER))
+        .select("lang", "lot", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
         .distinct()
-        .withColumn("rank", F.row_number().over(by_lot))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
         .where(F.col("rank") <= max_per_language)
         .orderBy("rank", "lang")
         .limit(max_documents)
