@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import binaries, unpacked
 from playmart.llm.batches import annotate, text_of
+from playmart.llm.sampling import lot_of, may_be_drawn
 from playmart.llm.text_features import text_features
 from playmart.operators.joins import join_skewed
 from playmart.scratch import Scratch
@@ -142,7 +143,8 @@ def _cut(
 
 def _sample(corpus: DataFrame, good: bool, size: int, seed: int) -> np.ndarray | None:
     rows = corpus.where(F.col("good") == good).select("features")
-    chosen = rows.orderBy(F.xxhash64("features", F.lit(seed))).limit(size).toArrow()
+    lot = lot_of(F.col("features"), seed)
+    chosen = rows.where(may_be_drawn(lot, size, rows.count())).orderBy(lot).limit(size).toArrow()
     return _matrix(chosen["features"]) if chosen.num_rows else None
 
 
