@@ -92,13 +92,17 @@ class Warehouse:
     def create(self, *tables: TableSpec) -> None:
         """Create the tables that are missing. Existing ones keep their rows."""
         for table in tables:
-            if not self.exists(table):
-                folder = self.folder_of(table)
-                placed = f" LOCATION {_quoted(folder.path)}" if folder.generation else ""
-                self.spark.sql(f"CREATE TABLE {self.name_of(table)} {table.definition()}{placed}")
+            if self.exists(table):
+                continue
+            folder = self.folder_of(table)
+            if folder.generation:
+                folder.claim()
+                self._reattach(table)
+            else:
+                self.spark.sql(f"CREATE TABLE {self.name_of(table)} {table.definition()}")
                 folder.claim()
-                if table.identity:
-                    self._note_identity(table, 0)
+            if table.identity:
+                self._note_identity(table, 0)
 
     def drop(self, *tables: TableSpec) -> None:
         """Drop the tables with their rows. An absent table is no error.

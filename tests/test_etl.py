@@ -101,6 +101,7 @@ def test_the_command_line_loads_merges_and_refreshes(spark, warehouse, delivery,
     cli.main(["reset", f"@{tmp_path}/options"])
     cli.main(["load", *sources])
     cli.main(["merge", *sources, "--load-id", "resent"])
+    cli.main(["compact", *target])
     assert sizes(warehouse) == LOADED
     cli.main(["ingest", *target, *logs])
     assert warehouse.read(STAGING_EVENTS).count() == 4
