@@ -4,6 +4,7 @@ A giant document is cut at fixed offsets, in the middle of words if need be, and
 different tasks. Each chunk yields a transfer matrix between the pieces that could straddle its two
 boundaries. Multiplying the matrices settles which pieces do, and then every chunk is backtraced on
 its own. A document of one chunk has known boundaries and is encoded where it is read.
+Decoding is a table lookup in Spark SQL.
 """
 
 from __future__ import annotations
@@ -13,12 +14,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playmart.llm.arrays import binaries, flat, lists, slices, utf8
+from playmart.llm.arrays import flat, lists, slices
 from playmart.llm.batches import annotate, document_key, in_slices, text_of, unused_name
 from playmart.llm.piece_lattice import Lattice, best_boundary_states, max_plus
 from playmart.llm.segments import ID_LISTS, TEXT_BYTES_PER_CALL, SegmentCache
@@ -77,8 +77,14 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> Dat
     nothing, except that SentencePiece reads U+2581 as a space.
     """
     model = PieceModel(Path(model_path).read_bytes())
-    spelled = annotate(rows, model.decode, "decoded binary", ids_col)
-    return spelled.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+    # In hexadecimal, pieces that are parts of a character can be joined like any others.
+    table = F.split(F.lit(",".join(spelling.hex() for spelling in model.spellings())), ",")
+    unknown = F.lit(UNKNOWN_TEXT.encode().hex())
+    pieces = F.transform(ids_col, lambda n: F.coalesce(F.get(table, n.try_cast("int")), unknown))
+    text = F.make_valid_utf8(F.unhex(F.array_join(pieces, "")).cast("string"))
+    if model.processor.normalize("a").startswith(SPACE_MARK):
+        text = F.regexp_replace(text, r"\A ", "")
+    return rows.withColumn("decoded", F.coalesce(text, F.lit("")))
 
 
 class PieceModel:
@@ -138,17 +144,16 @@ class PieceModel:
         parts = zip(heads, np.split(ids, offsets[1:-1]), tails)
         return [[np.concatenate(three).astype(np.int32) for three in parts]]
 
-    def decode(self, ids: pa.Array) -> list:
-        """The bytes that lists of ids spell."""
-        unknown = self.processor.unk_id()
-        numbers = ids.flatten().fill_null(unknown).to_numpy()
-        numbers = np.where((numbers >= 0) & (numbers < len(self._spellings)), numbers, unknown)
-        data, ends = utf8(self._spellings.take(numbers))
-        texts = binaries(data, ends[np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))])
-        if self.processor.normalize("a").startswith(SPACE_MARK):
-            stripped = pc.binary_replace_slice(texts, 0, 1, b"")
-            texts = pc.if_else(pc.starts_with(texts, " "), stripped, texts)
-        return [texts]
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        model = self.processor
+        spellings = [b""] * model.get_piece_size()
+        for byte in range(256):
+            spellings[model.piece_to_id(f"<0x{byte:02X}>")] = bytes([byte])
+        spellings[model.unk_id()] = UNKNOWN_TEXT.encode()
+        for piece, number in self._ids.items():
+            spellings[number] = piece.replace(SPACE_MARK, " ").encode()
+        return spellings
 
     def _outer_cuts(self, text: str, start: int, stop: int) -> tuple[int, int] | None:
         """The first and the last place inside a chunk that all paths pass."""
@@ -191,17 +196,6 @@ class PieceModel:
         pieces = model.id_to_piece(numbers)
         return {piece: n for n, (piece, odd) in enumerate(zip(pieces, special)) if not odd}
 
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        model = self.processor
-        spellings = [b""] * model.get_piece_size()
-        for byte in range(256):
-            spellings[model.piece_to_id(f"<0x{byte:02X}>")] = bytes([byte])
-        spellings[model.unk_id()] = UNKNOWN_TEXT.encode()
-        for piece, number in self._ids.items():
-            spellings[number] = piece.replace(SPACE_MARK, " ").encode()
-        return pa.array(spellings, pa.large_binary())
-
 
 def _split(model: PieceModel, chunk_chars: int, batches):
     """Rows of ``CHUNK``: normalised text from ``start`` to ``stop``, with a margin around."""

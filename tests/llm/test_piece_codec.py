@@ -22,6 +22,7 @@ from tests.support import data_dir
 PATH = tokenizer_file(jobs.PIECE_MODEL_FILE)
 LIBRARY = SentencePieceProcessor(model_file=PATH)
 MODEL = PieceModel(Path(PATH).read_bytes())
+SPELLINGS = MODEL.spellings()
 FRAGMENTS = [*"aeinrst =-.\n\t1é漢😀𓀀", "   ", "the", "ing", "====", "<s>", "<0x41>"]
 
 
@@ -30,7 +31,7 @@ FRAGMENTS = [*"aeinrst =-.\n\t1é漢😀𓀀", "   ", "the", "ing", "====", "<s>
 def test_the_best_path_is_the_librarys_encoding_and_decodes_back(text):
     (ids,) = MODEL.encode(pa.array([text]))
     assert ids.to_pylist() == [LIBRARY.encode(text)]
-    assert MODEL.decode(ids)[0].to_pylist() == [text.encode()]
+    assert b"".join(SPELLINGS[n] for n in ids[0].as_py()) == (text and f" {text}").encode()
 
 
 @pytest.mark.parametrize("seed", range(20))
