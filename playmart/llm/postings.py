@@ -34,26 +34,14 @@ def repeated_postings(
     """Per ``document``, the sorted keys or positions (``found``) of postings whose key repeats.
 
     ``post`` takes the columns of a slice of ``rows`` and returns keys, documents and positions.
+    The first column names the document: rows that agree in it must give the same postings.
     ``at_most`` bounds the number of all postings; it sets the number of buckets and nothing else.
-
-    A key that repeats within a task sends just one posting to its bucket, marked as repeated. Its
-    other postings need no company and are dealt out evenly, so no key can fill a bucket.
     """
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(parallelism, math.ceil(at_most / POSTINGS_PER_BUCKET))
     value_type, found_type = (np.int64, "long") if report == "key" else (np.int32, "int")
     result = f"document long, found array<{found_type}>"
-    by_key, by_document, per_document = map(arrow_schema, (BY_KEY, BY_DOCUMENT, result))
-
-    def send(batches):
-        for key, document, position in _gathered(post(*c) for c in in_slices(batches)):
-            order = np.argsort(key)
-            key, document, position = key[order], document[order], position[order]
-            first, repeated = run_starts(key), _has_twin(key)
-            route = np.where(first, key, mix(document + position))
-            columns = (route, key, document, position.astype(np.int32), repeated)
-            distinct = run_starts(key, document, position)
-            yield _packed(by_key, n_buckets, *(column[distinct] for column in columns))
+    by_document, per_document = map(arrow_schema, (BY_DOCUMENT, result))
 
     def compare(bucket):
         key = unpacked(bucket["key"], np.int64)
@@ -74,7 +62,7 @@ def repeated_postings(
         return pa.Table.from_batches([record_batch(per_document, columns)])
 
     return (
-        rows.mapInArrow(send, BY_KEY)
+        packed_postings(rows, post, n_buckets)
         .groupBy("bucket")
         .applyInArrow(compare, BY_DOCUMENT)
         .groupBy("bucket")
@@ -82,6 +70,31 @@ def repeated_postings(
     )
 
 
+def packed_postings(rows: DataFrame, post: Callable[..., Postings], n_buckets: int) -> DataFrame:
+    """The postings of ``rows`` in the columns of ``BY_KEY``, ready for the shuffle.
+
+    A key that repeats within a task sends just one posting to its bucket, marked as repeated. Its
+    other postings need no company and are dealt out evenly, so no key can fill a bucket.
+
+    Which posting is that one depends on the order of the rows, so they are sorted first. After the
+    loss of an executor, some buckets read a task's first attempt and some its second; if the two
+    differed, a posting could miss both of its buckets.
+    """
+    schema = arrow_schema(BY_KEY)
+
+    def send(batches):
+        for key, document, position in _gathered(post(*c) for c in in_slices(batches)):
+            order = np.argsort(key)
+            key, document, position = key[order], document[order], position[order]
+            first, repeated = run_starts(key), _has_twin(key)
+            route = np.where(first, key, mix(document + position))
+            columns = (route, key, document, position.astype(np.int32), repeated)
+            distinct = run_starts(key, document, position)
+            yield _packed(schema, n_buckets, *(column[distinct] for column in columns))
+
+    return rows.sortWithinPartitions(rows.columns[0]).mapInArrow(send, BY_KEY)
+
+
 def _gathered(parts: Iterable[Postings]) -> Iterator[Postings]:
     waiting: list[Postings] = []
     for part in parts:
