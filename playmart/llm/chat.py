@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import arrow_schema, in_slices, text_of
+from playmart.operators.joins import join_skewed
+from playmart.scratch import materialize
 
 Turn = tuple[str, str]
 
@@ -111,20 +113,15 @@ def format_chats(
     markers, and are null if history was rewritten. From ``text_start`` to ``text_end`` lies its
     escaped text, which is under the loss mask if ``loss`` is set.
 
-    No task holds more than a bounded part of a conversation. Every ``block_turns`` turn numbers
-    are a ``block`` that is formatted on its own, on any executor; a block with more rows than that,
-    or with millions of characters, continues in a further ``part``.
+    No task holds more than a bounded part of a conversation. One of up to ``block_turns`` rows is
+    ``block`` 0, however its turns are numbered. In a longer one, every ``block_turns`` turn numbers
+    are a block that is formatted on its own, on any executor. A block with more rows than that, or
+    with millions of characters, continues in a further ``part``.
 
     Null roles and texts are empty, and null ids form one conversation. Null turn numbers follow the
     turns of block 0. Equal turn numbers are ordered by role and text, and repeated rows all stay.
     """
-    rows = turns.select(
-        F.col(id_col).alias("id"),
-        F.coalesce(F.floor(F.col("turn") / block_turns), F.lit(0)).alias("block"),
-        "turn",
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
-    )
+    rows = _in_blocks(turns, id_col, block_turns)
     result = f"id {rows.schema['id'].dataType.simpleString()}, {FORMATTED}"
     schema = arrow_schema(result)
 
@@ -174,6 +171,21 @@ def locate_turns(template: ChatTemplate, turns: Sequence[Turn], loss_roles: Sequ
     }
 
 
+def _in_blocks(turns: DataFrame, id_col: str, block_turns: int) -> DataFrame:
+    """The ``id``, ``block``, ``turn``, ``role`` and ``text`` of each row."""
+    rows = turns.select(
+        F.struct(F.col(id_col).alias("id")).alias("chat"),
+        "turn",
+        text_of("role").alias("role"),
+        text_of("text").alias("text"),
+    )
+    long_chats = materialize(rows.groupBy("chat").count().where(F.col("count") > block_turns))
+    block = F.when(F.col("count").isNotNull(), F.floor(F.col("turn") / block_turns))
+    return join_skewed(rows, long_chats, "chat", "left").select(
+        "chat.id", F.coalesce(block, F.lit(0)).alias("block"), "turn", "role", "text"
+    )
+
+
 def _text_span(
     template: ChatTemplate, turns: list[Turn], number: int, rendered: str, settled: int
 ) -> tuple[int, int]:

@@ -70,5 +70,14 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
     assert [text for part in parts for text in texts_under(part)] == [f"t{n}" for n in numbers]
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    numbers = {1: [-1, 0, 9, 10], 2: [1_600_000_000, 1_600_000_060], None: range(0, 22, 2)}
+    rows = [(chat, n, "user", f"t{n}", "") for chat, some in numbers.items() for n in some]
+    parts = format_chats(spark.createDataFrame(rows, SCHEMA), block_turns=10).collect()
+    assert {(part.conv_id, part.block): len(part.spans) for part in parts} == {
+        (1, 0): 4, (2, 0): 2, (None, 0): 5, (None, 1): 5, (None, 2): 1,
+    }
+
+
 def test_no_turns(spark):
     assert format_chats(spark.createDataFrame([], SCHEMA)).count() == 0
