@@ -28,7 +28,8 @@ TOKEN = re.compile(
 )
 STRINGS = ("long", "double", "single", "backtick")
 INTERPOLATION = re.compile(r"\$\{(\w+)\}|\$([A-Za-z_]\w*)|\{([A-Za-z_]\w*)\}")
-BARE_VALUE = re.compile(r"[ \t]*+([^\s\"'`()\[\]{},;]++)[ \t\r]*+(?:$|;|(?<=\s)#)", re.MULTILINE)
+BARE_VALUE = re.compile(r"[ \t]*+([^\s\"'`()\[\]{},;]++)")
+VALUE_END = re.compile(r"[ \t\r]*+(?:$|;|(?<=\s)#)", re.MULTILINE)
 ATTRIBUTE_PATH = re.compile(r"[A-Za-z_]+(\.[A-Za-z_]+)+")
 # What may stand before a name whose value is written without quotes.
 LINE_OPENERS = frozenset(("\n", ";", "-", "export", "set", "ENV", "ARG"))
@@ -56,6 +57,7 @@ class _Reader:
         self.text = text
         self.assignments: list[Assignment] = []
         self.latest: dict[str, int] = {}
+        self.bare_until = 0
 
     def read(self) -> list[Assignment]:
         """Walk the tokens once, remembering only the few before the current one."""
@@ -82,11 +84,16 @@ class _Reader:
             else:
                 self._add_literal(assignment, *operand.span(operand.lastgroup))
         if opens_line and not assignment.literals and not assignment.sources:
-            bare = BARE_VALUE.match(self.text, sign.end())
-            if bare and not _is_code(bare[1], sign):
-                self._add_literal(assignment, *bare.span(1))
+            self._add_bare_value(assignment, sign)
         return assignment
 
+    def _add_bare_value(self, assignment: Assignment, sign: re.Match) -> None:
+        """A sign within an earlier bare value is part of it, so no stretch is read twice."""
+        if sign.end() >= self.bare_until and (bare := BARE_VALUE.match(self.text, sign.end())):
+            self.bare_until = bare.end()
+            if VALUE_END.match(self.text, bare.end()) and not _is_code(bare[1], sign):
+                self._add_literal(assignment, *bare.span(1))
+
     def _operands(self, start: int) -> Iterator[re.Match]:
         """The strings and names of the sum that begins at ``start``."""
         expecting, depth, pending = True, 0, None

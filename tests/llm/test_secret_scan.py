@@ -91,6 +91,11 @@ def test_hostile_texts_take_linear_time():
     assert time.process_time() - started < 10
 
 
+def test_a_long_run_of_options_is_one_value():
+    text = "-key=" * 50_000 + "Zx9"
+    assert found_in(text) == [("literal", text[len("-key=") :])]
+
+
 def test_masking_and_odd_rows(spark):
     texts = [*ODD_TEXTS, f'{HEX} and token = "{HEX}", pwd = "Zx9!kq#2"']
     docs = documents(spark, texts)
