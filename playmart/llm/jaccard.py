@@ -8,13 +8,16 @@
 
 A group of a million near copies has too many pairs to list. Steps 3 and 4 therefore run in rounds:
 each point proposes only its most promising partners, and the next round skips pairs that are
-connected by then. The allowance grows until a round has proposed every remaining survivor.
+connected by then. The allowance grows until a round has proposed every remaining survivor. Where
+the links themselves are wanted, ``join_documents`` verifies all survivors in one round.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from playmart.llm.batches import annotate, document_key, text_of, unused_name, w
 from playmart.llm.components import in_cells, link_components, tile_counts
 from playmart.llm.count_rtree import CountForest
 from playmart.llm.postings import Postings, repeated_postings
-from playmart.llm.shingles import DIMENSIONS, SKETCH, Shingling
+from playmart.llm.shingles import COMPARISON, DIMENSIONS, SKETCH, Shingling
 from playmart.operators.joins import join_skewed
 from playmart.scratch import Scratch, materialize
 
@@ -36,6 +39,13 @@ FIRST_QUOTA = 2
 GROWTH = 32
 
 
+class DocumentJoin(NamedTuple):
+    """The ``members`` of each class of equal sets, and the ``links`` between the classes."""
+
+    members: DataFrame
+    links: DataFrame
+
+
 def similar_documents(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -80,24 +90,55 @@ def drop_similar_documents(
     )
 
 
+def join_documents(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tile_size: int = TILE_SIZE,
+) -> DocumentJoin:
+    """Every link behind ``similar_documents``, with copies counted instead of paired.
+
+    Rows with the same set are a class, and their least id is its ``class_id``. ``members`` has, per
+    row, its id, ``n_shingles``, ``class_id`` and ``n_links``: the number of other rows that it links
+    with directly. ``links`` has each linked pair of classes once, as ``class_id`` and the greater
+    ``partner_id``, with their ``similarity``. The work grows with the number of those pairs, so
+    prefer ``similar_documents`` where only the groups matter.
+
+    A null or blank text is a class of its own, without links. Null ids take part but name no class.
+    """
+    shingling, texts = _shingling(shingle_words, threshold), _texts(docs, id_col, text_col)
+    with Scratch(docs.sparkSession) as work:
+        sketches, members, points = _index(texts, shingling, work)
+        apart = _unsettled(members.withColumn("label", F.col("node")), tile_size)
+        survivors = _survivors(apart, points, float(shingling.threshold), math.inf, None)
+        links = work.store(_verified(survivors.drop("bound").distinct(), points, shingling))
+
+        copies = F.count_if(F.col("n_shingles") > 0).alias("copies")
+        classes = work.store(sketches.groupBy("node").agg(F.min("id").alias("class_id"), copies))
+        partners = classes.toDF("partner", "partner_id", "partner_copies")
+        named = work.store(join_skewed(join_skewed(links, classes, "node"), partners, "partner"))
+        ends = F.stack(F.lit(2), "node", "partner_copies", "partner", "copies").alias("node", "n")
+        own = classes.select("node", F.greatest(F.col("copies") - 1, F.lit(0)))
+        degrees = named.select(ends).union(own).groupBy("node").agg(F.sum("n").alias("n_links"))
+        rows = join_skewed(sketches, classes.join(degrees, "node"), "node")
+        lesser, greater = (F.array_sort(F.array("class_id", "partner_id"))[n] for n in (0, 1))
+        return DocumentJoin(
+            materialize(rows.select(F.col("id").alias(id_col), "n_shingles", "class_id", "n_links")),
+            materialize(
+                named.select(lesser.alias("class_id"), greater.alias("partner_id"), "similarity")
+            ),
+        )
+
+
 def _grouped(
     docs: DataFrame, n_words: int, threshold: float, id_col: str, text_col: str, tile_size: int
 ) -> DataFrame:
     """Each row's ``id``, ``document`` key and ``n_shingles``, and its component's ``head``."""
-    if n_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must be in (0, 1]")
-    shingling = Shingling(n_words, Fraction(threshold).limit_denominator(1_000_000))
-    texts = docs.select(
-        F.col(id_col).alias("id"),
-        document_key(id_col, text_col).alias("document"),
-        text_of(text_col).alias("text"),
-    )
-    node = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.col("document"))
+    shingling, texts = _shingling(n_words, threshold), _texts(docs, id_col, text_col)
     with Scratch(docs.sparkSession) as work:
-        sketched = annotate(texts, shingling.sketch, SKETCH, "text")
-        sketches = work.store(sketched.withColumn("node", node).drop("text", "digest"))
-        members = work.store(_bucket_members(sketches, work))
-        points = work.store(_points(sketches, members, texts))
+        sketches, members, points = _index(texts, shingling, work)
         components = _components(members, points, shingling, tile_size, work)
 
         labelled = _labelled(sketches.select("id", "document", "n_shingles", "node"), components)
@@ -106,6 +147,31 @@ def _grouped(
         return materialize(join_skewed(labelled, heads, "label").drop("label", "node"))
 
 
+def _shingling(n_words: int, threshold: float) -> Shingling:
+    if n_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingles need a word, and the threshold must be in (0, 1]")
+    return Shingling(n_words, Fraction(threshold).limit_denominator(1_000_000))
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(
+        F.col(id_col).alias("id"),
+        document_key(id_col, text_col).alias("document"),
+        text_of(text_col).alias("text"),
+    )
+
+
+def _index(
+    texts: DataFrame, shingling: Shingling, work: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's sketch with the ``node`` of its set, the buckets' members, and their points."""
+    node = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.col("document"))
+    sketched = annotate(texts, shingling.sketch, SKETCH, "text")
+    sketches = work.store(sketched.withColumn("node", node).drop("text", "digest"))
+    members = work.store(_bucket_members(sketches, work))
+    return sketches, members, work.store(_points(sketches, members, texts))
+
+
 def _bucket_members(sketches: DataFrame, work: Scratch) -> DataFrame:
     """The ``node``s of each ``bucket`` of two or more. Keys with the same nodes are one bucket."""
     n_routes = sketches.agg(F.sum(F.size("routes"))).first()[0] or 0
@@ -147,7 +213,7 @@ def _components(
         pairs = work.store(_proposals(members, points, float(shingling.threshold), quota, reach))
         most_proposed = pairs.agg(F.max("rank")).first()[0] or 0
         if most_proposed:
-            links = work.store(_verified(pairs, points, shingling).union(components))
+            links = work.store(_verified(pairs, points, shingling).drop("similarity").union(components))
             components = work.store(link_components(links))
         if most_proposed < quota and n_tiles <= reach:
             return components
@@ -183,17 +249,24 @@ def _proposals(
     members: DataFrame, points: DataFrame, threshold: float, quota: int, reach: int
 ) -> DataFrame:
     """Each ``node``'s ``quota`` best ``partner``s in lesser components that the trees let by."""
+    survivors = _survivors(members, points, threshold, quota, reach)
+    best_first = Window.partitionBy("node").orderBy(F.desc("bound"), "partner")
+    ranked = survivors.withColumn("rank", F.dense_rank().over(best_first))
+    return ranked.where(F.col("rank") <= quota).select("node", "partner", "rank").distinct()
+
+
+def _survivors(
+    members: DataFrame, points: DataFrame, threshold: float, quota: float, reach: int | None
+) -> DataFrame:
+    """Pairs of a ``node`` and a ``partner`` with a lesser label whose ``bound`` allows a link."""
     located = members.join(points.select("node", "n_shingles", "counts"), "node")
-    survivors = in_cells(located, F.col("active"), reach).mapInArrow(
+    return in_cells(located, F.col("active"), reach).mapInArrow(
         partial(_search_cells, threshold=threshold, quota=quota),
         "node long, partner long, bound double",
     )
-    best_first = Window.partitionBy("node").orderBy(F.desc("bound"), "partner")
-    ranked = survivors.withColumn("rank", F.dense_rank().over(best_first))
-    return ranked.where(F.col("rank") <= quota).select("node", "partner", "rank").distinct()
 
 
-def _search_cells(batches, threshold: float, quota: int):
+def _search_cells(batches, threshold: float, quota: float):
     for cells in whole_groups(batches, "cell", POINTS_PER_FOREST):
         cells = cells.sort_by([(name, "ascending") for name in ("cell", "side", "n_shingles")])
         cell, side, node, label, sizes = (
@@ -218,5 +291,5 @@ def _verified(pairs: DataFrame, points: DataFrame, shingling: Shingling) -> Data
     ours = points.select("node", "text")
     theirs = ours.toDF("partner", "partner_text")
     both = join_skewed(join_skewed(pairs, ours, "node"), theirs, "partner")
-    judged = annotate(both, shingling.linked, "linked boolean", "text", "partner_text")
-    return judged.where("linked").select("node", "partner")
+    judged = annotate(both, shingling.compare, COMPARISON, "text", "partner_text")
+    return judged.where("linked").select("node", "partner", "similarity")

@@ -18,6 +18,7 @@ DIMENSION_BITS = 8
 DIMENSIONS = 1 << DIMENSION_BITS
 SPARE_GROUPS = 1.5
 SKETCH = "n_shingles long, digest long, counts binary, routes array<long>"
+COMPARISON = "linked boolean, similarity double"
 
 
 @dataclass(frozen=True)
@@ -55,15 +56,16 @@ class Shingling:
             self._routes(hashes, offsets),
         ]
 
-    def linked(self, left: pa.Array, right: pa.Array) -> list:
-        """Whether each pair of texts reaches the threshold, decided in integers."""
+    def compare(self, left: pa.Array, right: pa.Array) -> list:
+        """The columns of ``COMPARISON`` for each pair of texts. Links are decided in integers."""
         (a, a_offsets), (b, b_offsets) = self.sets(left), self.sets(right)
         shared = np.zeros(len(left), np.int64)
         for i in range(len(left)):
             ours, theirs = a[a_offsets[i] : a_offsets[i + 1]], b[b_offsets[i] : b_offsets[i + 1]]
             shared[i] = len(np.intersect1d(ours, theirs, assume_unique=True))
         union = np.diff(a_offsets) + np.diff(b_offsets) - shared
-        return [shared * self.threshold.denominator >= union * self.threshold.numerator]
+        linked = shared * self.threshold.denominator >= union * self.threshold.numerator
+        return [linked, shared / np.maximum(union, 1)]
 
     def _routes(self, hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Keys of which two linked sets are sure to share one, and unrelated sets rarely any.

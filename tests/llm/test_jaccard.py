@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -12,7 +13,7 @@ import pytest
 from playmart.llm import jobs
 from playmart.llm.components import link_components
 from playmart.llm.count_rtree import CountForest
-from playmart.llm.jaccard import drop_similar_documents, similar_documents
+from playmart.llm.jaccard import drop_similar_documents, join_documents, similar_documents
 from playmart.llm.shingles import Shingling
 from tests.llm.support import (
     ODD_TEXTS,
@@ -86,6 +87,31 @@ def test_components_match_brute_force(spark, n, threshold, tile_size):
     assert bag(found) == dict.fromkeys(zip(range(len(texts)), map(len, sets), wanted), 1)
 
 
+@pytest.mark.parametrize("tile_size", [256, 4])
+def test_the_join_has_every_link_between_classes_and_counts_all(spark, tile_size):
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *families(7, [2, 45, 130, 400], 30)]
+    sets = [shingles_of(text, 5) for text in texts]
+    links = links_by_brute_force(sets, Fraction(4, 5))
+    classes = [sets.index(one) if one else n for n, one in enumerate(sets)]
+    degrees = Counter(end for link in links for end in link)
+    joined = join_documents(documents(spark, texts), tile_size=tile_size)
+    assert bag(joined.members) == Counter(
+        (n, len(one), classes[n], degrees[n]) for n, one in enumerate(sets)
+    )
+    assert bag(joined.links) == Counter(
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if (a, b) == (classes[a], classes[b])
+    )
+
+
+def test_the_join_counts_rows_with_null_and_repeated_ids(spark):
+    nine, ten = " ".join("abcdefghi"), " ".join("abcdefghij")
+    joined = join_documents(documents(spark, [ten, nine, nine, "", ""], [None, 7, 7, 3, 3]), 1, 0.9)
+    assert bag(joined.members) == {(None, 10, None, 2): 1, (7, 9, 7, 2): 2, (3, 0, 3, 0): 2}
+    assert bag(joined.links) == {(7, None, 0.9): 1}
+
+
 def test_the_threshold_is_inclusive_and_ids_need_not_be_keys(spark):
     nine, ten = " ".join("abcdefghi"), " ".join("abcdefghij")
     docs = documents(spark, [ten, nine, nine, nine[2:] + " z", "q", None], [None, 7, 7, 7, None, 3])
@@ -105,6 +131,7 @@ def test_links_across_slices_are_merged(spark):
 
 def test_no_documents(spark):
     assert similar_documents(documents(spark, [])).count() == 0
+    assert [table.count() for table in join_documents(documents(spark, []))] == [0, 0]
 
 
 def test_the_job_matches_sql(spark):
