@@ -101,10 +101,10 @@ def join_documents(
     """Every link behind ``similar_documents``, with copies counted instead of paired.
 
     Rows with the same set are a class, and their least id is its ``class_id``. ``members`` has, per
-    row, its id, ``n_shingles``, ``class_id`` and ``n_links``: the number of other rows that it links
-    with directly. ``links`` has each linked pair of classes once, as ``class_id`` and the greater
-    ``partner_id``, with their ``similarity``. The work grows with the number of those pairs, so
-    prefer ``similar_documents`` where only the groups matter.
+    row, its id, ``n_shingles``, ``class_id`` and ``n_links``: the number of other rows that it
+    links with directly. ``links`` has each linked pair of classes once, as ``class_id`` and the
+    greater ``partner_id``, with their ``similarity``. The work grows with the number of those
+    pairs, so prefer ``similar_documents`` where only the groups matter.
 
     A null or blank text is a class of its own, without links. Null ids take part but name no class.
     """
@@ -122,14 +122,12 @@ def join_documents(
         ends = F.stack(F.lit(2), "node", "partner_copies", "partner", "copies").alias("node", "n")
         own = classes.select("node", F.greatest(F.col("copies") - 1, F.lit(0)))
         degrees = named.select(ends).union(own).groupBy("node").agg(F.sum("n").alias("n_links"))
-        rows = join_skewed(sketches, classes.join(degrees, "node"), "node")
-        lesser, greater = (F.array_sort(F.array("class_id", "partner_id"))[n] for n in (0, 1))
-        return DocumentJoin(
-            materialize(rows.select(F.col("id").alias(id_col), "n_shingles", "class_id", "n_links")),
-            materialize(
-                named.select(lesser.alias("class_id"), greater.alias("partner_id"), "similarity")
-            ),
+        rows = join_skewed(sketches, classes.join(degrees, "node"), "node").select(
+            F.col("id").alias(id_col), "n_shingles", "class_id", "n_links"
         )
+        ids = F.array_sort(F.array("class_id", "partner_id"))
+        pairs = named.select(ids[0].alias("class_id"), ids[1].alias("partner_id"), "similarity")
+        return DocumentJoin(materialize(rows), materialize(pairs))
 
 
 def _grouped(
@@ -213,8 +211,8 @@ def _components(
         pairs = work.store(_proposals(members, points, float(shingling.threshold), quota, reach))
         most_proposed = pairs.agg(F.max("rank")).first()[0] or 0
         if most_proposed:
-            links = work.store(_verified(pairs, points, shingling).drop("similarity").union(components))
-            components = work.store(link_components(links))
+            links = _verified(pairs, points, shingling).drop("similarity")
+            components = work.store(link_components(work.store(links.union(components))))
         if most_proposed < quota and n_tiles <= reach:
             return components
         members = members.select("bucket", "node")
