@@ -18,6 +18,7 @@ from playmart.plans.star import (
     SIGNATURE,
     catalogue_entries,
     match_catalogue,
+    most_copies,
 )
 
 TOLERANCES_MS = (500, 1000, 2000, 5000, 10000)
@@ -79,7 +80,7 @@ def join_by_name(played: DataFrame, catalogue: DataFrame) -> DataFrame:
         {listed: logged for logged, listed in NAME_COLUMNS.items()}
     )
     matched = join_skewed(played, entries, list(NAME_COLUMNS), "left")
-    return repeat_rows(matched.fillna({"copies": 1}), "copies")
+    return repeat_rows(matched.fillna({"copies": 1}), "copies", most_copies(catalogue))
 
 
 def match_by_name(events: DataFrame, catalogue: DataFrame) -> DataFrame:

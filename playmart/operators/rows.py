@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 REPEAT_CHUNK = 10_000
+FEW_COPIES = 100
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], types: Mapping[str, str]) -> DataFrame:
@@ -58,21 +59,23 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
-def with_ordinals(rows: DataFrame, count: str, name: str) -> DataFrame:
+def with_ordinals(rows: DataFrame, count: str, name: str, at_most: int | None = None) -> DataFrame:
     """Each row ``count`` times, numbered from 1 in the column ``name``.
 
-    The numbers are produced in chunks, so a huge count never becomes one huge array.
+    The numbers are produced in chunks, which are dealt out evenly first, so a huge count becomes
+    neither one huge array nor one task's work. That shuffle is spared if the counts are known to be
+    ``at_most`` ``FEW_COPIES``; the result is the same either way.
     """
     total = F.col(count).cast("bigint")
     chunk_end = F.least(total, F.col("_chunk") + (REPEAT_CHUNK - 1))
-    return (
-        rows.where(total > 0)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(1), total, F.lit(REPEAT_CHUNK))))
-        .withColumn(name, F.explode(F.sequence(F.col("_chunk"), chunk_end)))
-        .drop("_chunk")
-    )
+    starts = F.sequence(F.lit(1), total, F.lit(REPEAT_CHUNK))
+    chunks = rows.where(total > 0).withColumn("_chunk", F.explode(starts))
+    if at_most is None or at_most > FEW_COPIES:
+        # Without a stated number, adaptive execution would merge the still tiny partitions again.
+        chunks = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return chunks.withColumn(name, F.explode(F.sequence("_chunk", chunk_end))).drop("_chunk")
 
 
-def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, count: str, at_most: int | None = None) -> DataFrame:
     """Each row as many times as its column ``count`` says: the inverse of ``count_copies``."""
-    return with_ordinals(rows, count, "_copy").drop("_copy", count)
+    return with_ordinals(rows, count, "_copy", at_most).drop("_copy", count)

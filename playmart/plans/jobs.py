@@ -191,7 +191,7 @@ def star_denormalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the star into one wide table with exactly one row per fact."""
     data = Dataset(spark, data_dir)
     return layouts.denormalize(
-        repeat_rows(star.facts_of(data), "n_facts"),
+        repeat_rows(star.facts_of(data), "n_facts", star.most_copies(data.songs)),
         star.build_users(data.events),
         star.build_songs(data.songs),
         star.build_artists(data.songs),

@@ -31,6 +31,12 @@ def catalogue_entries(catalogue: DataFrame) -> DataFrame:
     return count_copies(catalogue.select(*LISTING, "song_id", "artist_id"), "copies")
 
 
+def most_copies(catalogue: DataFrame) -> int:
+    """A bound on the ``copies`` of any entry, measured by a Spark job over the entries' hashes."""
+    hashes = catalogue.groupBy(F.xxhash64(*LISTING, "song_id", "artist_id")).count()
+    return hashes.agg(F.max("count")).first()[0] or 1
+
+
 def match_catalogue(
     played: DataFrame, entries: DataFrame, how: str = "left", tolerance: float = TOLERANCE_SECONDS
 ) -> DataFrame:
@@ -109,7 +115,7 @@ def summed_facts_of(data: Dataset, **kept: Column) -> DataFrame:
 
 def build_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One fact per play and matching catalogue row; an unmatched play gives one with null ids."""
-    return repeat_rows(counted_facts(events, catalogue), "n_facts")
+    return repeat_rows(counted_facts(events, catalogue), "n_facts", most_copies(catalogue))
 
 
 def build_users(events: DataFrame) -> DataFrame:

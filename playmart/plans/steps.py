@@ -136,9 +136,8 @@ def tolerance_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with the catalogue rows that pass both the name and the length test."""
     data = Dataset(spark, data_dir)
     matched = star.match_catalogue(plays(data.events), star.catalogue_entries(data.songs))
-    return repeat_rows(matched.fillna({"copies": 1}), "copies").select(
-        "ts", "user_id", "song", "length", "song_id", "duration"
-    )
+    repeated = repeat_rows(matched.fillna({"copies": 1}), "copies", star.most_copies(data.songs))
+    return repeated.select("ts", "user_id", "song", "length", "song_id", "duration")
 
 
 def length_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,13 @@ def test_rows_are_repeated_beyond_one_chunk(spark):
     assert bag(numbered) == Counter([(1, 1), *((many, i) for i in range(1, many + 1))])
 
 
+def test_the_copies_of_one_row_are_made_by_all_tasks(spark):
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    copies = rows.repeat_rows(frame(spark, k=["hot"], n=[3 * n_tasks * rows.REPEAT_CHUNK]), "n")
+    by_task = copies.groupBy(F.spark_partition_id()).count().collect()
+    assert [row["count"] for row in by_task] == [3 * rows.REPEAT_CHUNK] * n_tasks
+
+
 def test_neighbours_and_running_totals_carry_across_blocks(spark, rng):
     groups = {
         key: sorted(rng.sample(range(-60, 60), n))

@@ -8,9 +8,10 @@ import pytest
 
 from playmart.cli import all_jobs
 from playmart.incremental.deliveries import on_days
+from playmart.operators.rows import FEW_COPIES
 from playmart.plans import staging, star
 from playmart.sources.dataset import Dataset
-from tests.support import physical_plan, settings
+from tests.support import events_of, physical_plan, play, settings, songs_of
 
 # Jobs that are a single lazy plan over the log.
 REPORTS = [
@@ -63,6 +64,15 @@ def test_the_fact_join_reads_only_plays_and_only_the_columns_it_needs(spark, odd
     ] == [10, 5]
 
 
+@pytest.mark.parametrize("copies", [FEW_COPIES, FEW_COPIES + 1])
+def test_facts_are_dealt_out_only_for_a_much_repeated_song(spark, copies):
+    events = events_of(spark, [play(song="s", artist="a", length=9.0)] * 3)
+    catalogue = songs_of(spark, [{"title": "s", "artist_name": "a", "duration": 9.0}] * copies)
+    facts = star.build_songplays(events, catalogue)
+    assert ("RoundRobin" in physical_plan(facts)) == (copies > FEW_COPIES)
+    assert facts.count() == 3 * copies
+
+
 def test_json_is_parsed_once_and_without_a_shuffle(spark, odd_dir):
     delivery = Dataset(spark, odd_dir).delivery()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
