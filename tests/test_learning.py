@@ -181,6 +181,11 @@ def test_song_vectors_are_scored_on_held_out_plays(events):
     assert 0.1 < scored.value <= 1 and 0.1 < scored.baseline <= 1
 
 
+def test_autoplay_queues_beat_counting_successors(events):
+    scored = song_vectors.evaluate(events, LAST_WEEK, model=song_vectors.autoplay_queues)
+    assert scored.value > scored.baseline
+
+
 def test_communities_are_the_planted_scenes(scene_events):
     artists = {row.artist: row for row in artist_communities(scene_events).collect()}
     hit = artists.pop("hit")
