@@ -63,6 +63,7 @@ SONGPLAYS = TableSpec(
     not_null=("start_time", "user_id"),
     identity="songplay_id",
     order_by=("user_id", "start_time"),
+    max_file_rows=2_000_000,
 )
 
 USERS = TableSpec(

@@ -67,6 +67,7 @@ class TableSpec:
     the earlier ones that agree with them in ``revised_by``, by default the key.
 
     ``lineage`` columns are stored beside the declared ones, and are null unless a write gives them.
+    No file holds more than ``max_file_rows`` rows, if that is set.
     """
 
     name: str
@@ -79,6 +80,7 @@ class TableSpec:
     partitions: tuple[Partition, ...] = (BY_LOAD,)
     revised_by: tuple[str, ...] = ()
     lineage: Mapping[str, str] = field(default_factory=dict)
+    max_file_rows: int | None = None
 
     @property
     def is_revised(self) -> bool:
@@ -117,9 +119,10 @@ class TableSpec:
     def definition(self) -> str:
         """What follows the table's name in ``CREATE TABLE``."""
         columns = ", ".join(f"`{name}` {kind}" for name, kind in self.stored_types.items())
+        limit = f", maxRecordsPerFile '{self.max_file_rows}'" if self.max_file_rows else ""
         clauses = [
             f"({columns}) USING parquet",
-            "OPTIONS (partitionOverwriteMode 'dynamic')",
+            f"OPTIONS (partitionOverwriteMode 'dynamic'{limit})",
             f"PARTITIONED BY ({', '.join(self.partition_columns)})",
         ]
         if self.buckets:
@@ -138,15 +141,21 @@ class TableSpec:
         )
         return rows.withColumns(derived).selectExpr(*casts)
 
-    def arrange(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        """Distribute and sort stored-form ``rows`` that span several values of ``folders``."""
+    def arrange(self, rows: DataFrame, folders: list[str], n_tasks: int | None = None) -> DataFrame:
+        """Distribute and sort stored-form ``rows`` that span several values of ``folders``.
+
+        Unless ``n_tasks`` is given, adaptive execution decides how many tasks write them.
+        """
         if not self.order_by:
+            if n_tasks:
+                return rows.repartition(n_tasks)
             return rows.hint("rebalance", *folders) if folders else rows
         spread: list[str | Column] = [*folders, *self.order_by]
         if self.buckets:
             spread.insert(len(folders), F.pmod(F.hash(self.order_by[0]), F.lit(self.buckets)))
         if self.identity:
             spread.append(self.identity)
-        return rows.repartitionByRange(*spread).sortWithinPartitions(
+        ranges = [n_tasks, *spread] if n_tasks else spread
+        return rows.repartitionByRange(*ranges).sortWithinPartitions(
             *self.partition_columns, *spread[len(folders) :]
         )

@@ -12,6 +12,7 @@ applied when the table is read. Small folders are merged once enough have gather
 from __future__ import annotations
 
 import logging
+import math
 import re
 import uuid
 from collections import defaultdict
@@ -36,8 +37,13 @@ log = logging.getLogger(__name__)
 # A table property that spares an append from searching the whole table for its largest id. It is
 # withdrawn while a write is under way, so that a crash cannot leave it out of date.
 LAST_IDENTITY = "playmart.last_identity"
+# A table property that names the load being merged into, while it and its sources both exist.
+MERGING_INTO = "playmart.merging_into"
 FOLDERS_PER_MERGE = 8
 MERGED_LOAD = re.compile(r"merged\.(\d+)\.\w+")
+# A compacted load ranks above anything that merges reach, so that they leave it alone.
+COMPACTED_LEVEL = 99
+DEFAULT_FILE_ROWS = 2_000_000
 
 
 class UnmanagedTableError(RuntimeError):
@@ -163,6 +169,18 @@ class Warehouse:
             return folder.is_committed(_checked(load_id))
         return self._has_folder(table, load_id)
 
+    def is_merged(self, table: TableSpec, load_id: str) -> bool:
+        """Whether the load's rows now lie among those of other loads."""
+        folder = self.folder_of(table)
+        merged = filter(MERGED_LOAD.fullmatch, self.loads(table))
+        pending = list(filter(folder.is_committed, merged))
+        while pending:
+            sources = folder.replaced_by(pending.pop())
+            if load_id in sources:
+                return True
+            pending += filter(MERGED_LOAD.fullmatch, sources)
+        return False
+
     def append(self, table: TableSpec, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` as one load, matching columns by name. The table is created if need be.
 
@@ -214,6 +232,10 @@ class Warehouse:
         self._clear_load(table, load_id)
         self._write_load(table, _screened(table, rows), load_id)
 
+    def empty_load(self, table: TableSpec, load_id: str) -> None:
+        """Take out all rows of a load. It stays committed, so that a retry cannot bring it back."""
+        self._clear_load(table, load_id)
+
     def replace_folders(self, table: TableSpec, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders they fall into. Others are not touched."""
         self.create(table)
@@ -240,9 +262,17 @@ class Warehouse:
         """Take the rows with these identity values out of every read. Their files stay."""
         self.append(table.retractions, ids, load_id)
 
-    def delete(self, table: TableSpec, keys: DataFrame) -> None:
-        """Erase from the files every row that agrees with one of ``keys``, hidden ones included."""
-        doomed = join_skewed(self._stored_rows(table), keys, keys.columns, "left_semi")
+    def delete(self, table: TableSpec, keys: DataFrame, nulls_match: bool = False) -> None:
+        """Erase from the files every row that agrees with one of ``keys``, hidden ones included.
+
+        A key with a null in it agrees with nothing, unless ``nulls_match``.
+        """
+        self.create(table)
+        rows, match = self._stored_rows(table), _match(keys.columns)
+        if nulls_match:
+            doomed = join_skewed(rows.select("*", match), keys.select(match), "_match", "left_semi")
+        else:
+            doomed = join_skewed(rows, keys, keys.columns, "left_semi")
         self._rewrite(table, doomed.where(F.lit(False)), keys.columns, doomed)
 
     def purge(self, table: TableSpec) -> None:
@@ -266,12 +296,53 @@ class Warehouse:
         for level, loads in by_level.items():
             if len(loads) >= FOLDERS_PER_MERGE:
                 rows = self._stored_rows(table).where(F.col(LOAD_ID).isin(loads)).hint("rebalance")
-                self._write_load(table, rows, f"merged.{level + 1}.{uuid.uuid4().hex}", loads)
-                self._drop_merged(table, loads)
+                self._merge(table, rows, loads, level + 1)
+
+    def compact(self, table: TableSpec) -> None:
+        """Rewrite all loads as one, in few large files that follow the table's order throughout.
+
+        No row changes, and retracted ones go for good. Files are aimed at half the table's limit,
+        because their ranges are cut from a sample. A compact table is left alone. Wherever this is
+        interrupted, every row is read once. For tables whose only folder level is the load.
+        """
+        if table.partition_columns != [LOAD_ID]:
+            raise ValueError(f"{table.name} is not stored by load alone")
+        rows = self.scan(table)
+        if not self.folder_of(table).is_ours():
+            raise UnmanagedTableError(f"this library did not create {self.database}.{table.name}")
+        loads, n_rows = sorted(self._settled_loads(table)), rows.count()
+        is_compact = all(load.startswith(f"merged.{COMPACTED_LEVEL}.") for load in loads)
+        if is_compact and n_rows == self._stored_rows(table).count():
+            return
+        n_files = math.ceil(2 * n_rows / (table.max_file_rows or DEFAULT_FILE_ROWS))
+        self._merge(table, self.scan(table), loads, COMPACTED_LEVEL, max(n_files, 1))
+
+    def _merge(
+        self,
+        table: TableSpec,
+        rows: DataFrame,
+        loads: list[str],
+        level: int,
+        n_tasks: int | None = None,
+    ) -> None:
+        """Store ``rows`` in place of ``loads``. Readers switch over at the new load's note."""
+        merged = f"merged.{level}.{uuid.uuid4().hex}"
+        self._alter(table, f"SET TBLPROPERTIES ('{MERGING_INTO}' = '{merged}')")
+        self._write_load(table, rows, merged, loads, n_tasks)
+        self._drop_merged(table, loads)
+        self._alter(table, f"UNSET TBLPROPERTIES IF EXISTS ('{MERGING_INTO}')")
 
     def _stored_rows(self, table: TableSpec) -> DataFrame:
         self.spark.catalog.refreshTable(self.name_of(table))
-        return self.spark.table(self.name_of(table))
+        rows = self.spark.table(self.name_of(table))
+        if merged := self._properties(table).get(MERGING_INTO):
+            folder = self.folder_of(table)
+            doubles = folder.replaced_by(merged) if folder.is_committed(merged) else [merged]
+            return rows.where(~F.col(LOAD_ID).isin(doubles))
+        return rows
+
+    def _properties(self, table: TableSpec) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
 
     def _is_managed(self, table: TableSpec) -> bool:
         return self.spark.catalog.getTable(self.name_of(table)).tableType == "MANAGED"
@@ -326,16 +397,23 @@ class Warehouse:
         for values in emptied:
             self._empty_folder(table, *values)
 
-    def _write(self, table: TableSpec, rows: DataFrame, folders: list[str]) -> None:
-        arranged = table.arrange(table.as_stored(rows), folders)
+    def _write(
+        self, table: TableSpec, rows: DataFrame, folders: list[str], n_tasks: int | None = None
+    ) -> None:
+        arranged = table.arrange(table.as_stored(rows), folders, n_tasks)
         arranged.write.insertInto(self.name_of(table), overwrite=True)
 
     def _write_load(
-        self, table: TableSpec, rows: DataFrame, load_id: str, replaces: Iterable[str] = ()
+        self,
+        table: TableSpec,
+        rows: DataFrame,
+        load_id: str,
+        replaces: Iterable[str] = (),
+        n_tasks: int | None = None,
     ) -> None:
         """A load with a single folder gets it even without rows, so that it is on record."""
         folders = [name for name in table.partition_columns if name != LOAD_ID]
-        self._write(table, rows.withColumn(LOAD_ID, F.lit(load_id)), folders)
+        self._write(table, rows.withColumn(LOAD_ID, F.lit(load_id)), folders, n_tasks)
         if not folders:
             self._alter(table, f"ADD IF NOT EXISTS {_load_clause(load_id)}")
         if (folder := self.folder_of(table)).is_ours():
@@ -361,7 +439,7 @@ class Warehouse:
         return settled
 
     def _last_identity(self, table: TableSpec) -> int:
-        noted = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
+        noted = self._properties(table)
         if LAST_IDENTITY in noted:
             return int(noted[LAST_IDENTITY])
         holders = [table, *filter(self.exists, [table.retractions])]
