@@ -9,6 +9,7 @@ from playmart.analytics import (
     breakdowns,
     catalogue,
     charts,
+    dashboard,
     listeners,
     sessions,
     sketches,
@@ -17,10 +18,12 @@ from playmart.analytics import (
 from playmart.functions.events import is_timed
 from playmart.functions.times import week_start
 from playmart.incremental import level_history
+from playmart.plans import etl
 from playmart.plans.star import facts_of, summed_facts_of
 from playmart.scratch import Scratch
 from playmart.sources.dataset import Dataset
 from playmart.tables import Warehouse
+from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +143,17 @@ def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.shared_accounts(Dataset(spark, data_dir).events)
 
 
+def star_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the star, drop staging, and slice each week's stored facts by six attributes."""
+    warehouse, data = Warehouse.temporary(spark), Dataset(spark, data_dir)
+    warehouse.append(STAGING_EVENTS, data.events)
+    warehouse.append(STAGING_SONGS, data.songs)
+    etl.populate_star(warehouse, *map(warehouse.read, STAGING_TABLES))
+    warehouse.drop(*STAGING_TABLES)
+    dashboard.refresh_dashboard(warehouse)
+    return warehouse.read(dashboard.DASHBOARD)
+
+
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each artist's distinct listeners with bounded memory per artist."""
     return sketches.artist_listeners(Dataset(spark, data_dir).events)

@@ -17,8 +17,10 @@ from playmart.incremental import (
     facts,
     level_history,
     retention,
+    withdrawal,
 )
 from playmart.plans import etl, star
+from playmart.plans.jobs import BUSINESS_KEYS
 from playmart.scratch import materialize
 from playmart.sources.dataset import Dataset
 from playmart.tables import LOAD_ID, TableSpec, Warehouse
@@ -28,6 +30,7 @@ from playmart.tables.schema import (
     SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAGING_TABLES,
     TIME,
     USERS,
 )
@@ -146,6 +149,27 @@ def erase_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _size_change(warehouse, retention.LOADED_TABLES, erase)
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three deliveries, withdraw the second, and show what each table is left with."""
+    warehouse, data = Warehouse.temporary(spark), Dataset(spark, data_dir)
+    deliveries = {HISTORY: (data.events, data.songs), DELIVERY: (data.next_events, data.next_songs)}
+    for load_id, (events, songs) in deliveries.items():
+        warehouse.append(STAGING_EVENTS, events, load_id)
+        warehouse.append(STAGING_SONGS, songs, load_id)
+    etl.load_staging(warehouse, data.delivery())
+    etl.populate_star(warehouse, *map(warehouse.read, STAGING_TABLES))
+    before = materialize(etl.table_sizes(warehouse, CORE_TABLES).toDF("table_name", "n_before"))
+
+    withdrawal.withdraw_delivery(warehouse, DELIVERY)
+    after = etl.key_counts(warehouse, CORE_TABLES, BUSINESS_KEYS).select(
+        "table_name", F.col("n_rows").alias("n_after"), "n_keys"
+    )
+    matched = warehouse.read(SONGPLAYS).agg(
+        F.lit(SONGPLAYS.name).alias("table_name"), F.count("song_id").alias("n_matched")
+    )
+    return before.join(after, "table_name").join(matched, "table_name", "left")
+
+
 def _size_change(
     warehouse: Warehouse, tables: tuple[TableSpec, ...], change: Callable[[], None]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.rows import union_all
 from playmart.plans import star
-from playmart.quality import audits, event_log, profile, raw_files, rules
+from playmart.quality import attribution, audits, event_log, profile, raw_files, rules
 from playmart.sources.dataset import Dataset
 from playmart.tables import Warehouse, stored
 from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS
@@ -22,6 +22,11 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(event_log.CLEAN_EVENTS, event_log.dedupe_events(Dataset(spark, data_dir).events))
 
 
+def attribute_anonymous_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the listener behind each event without a user, from the events around it."""
+    return attribution.attribute_anonymous_events(Dataset(spark, data_dir).events)
+
+
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each raw record that cannot be loaded, with its place and cause, for the sender."""
     warehouse = Warehouse.temporary(spark)
