@@ -13,14 +13,17 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
+from math import inf
 from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.numbers import int_div
 from playmart.llm.batches import arrow_schema, in_slices, text_of
 from playmart.operators.joins import join_skewed
+from playmart.operators.keys import with_ordered_identity
 from playmart.scratch import materialize
 
 Turn = tuple[str, str]
@@ -41,14 +44,20 @@ class ChatTemplate:
 
     Roles and texts are escaped before ``render`` sees them: backslashes are doubled, and a
     backslash goes after the first character of every control string.
+
+    ``context_turns`` promises that what a turn adds or rewrites depends only on the conversation's
+    first turn and on so many turns before it. Without that promise, all earlier turns count.
     """
 
     render: Callable[[Sequence[Turn]], str]
     control_strings: tuple[str, ...] = ()
+    context_turns: int | None = None
 
     def __post_init__(self) -> None:
         if any(len(control) < 2 or "\\" in control for control in self.control_strings):
             raise ValueError("a control string needs two characters or more, and no backslash")
+        if self.context_turns is not None and self.context_turns < 0:
+            raise ValueError("context_turns must not be negative")
 
     def escape(self, text: str) -> str:
         """``text`` without any control string, in a form that ``unescape`` reverses."""
@@ -83,7 +92,9 @@ def _render_instruct(turns: Sequence[Turn]) -> str:
     return "".join(parts)
 
 
-INSTRUCT = ChatTemplate(_render_instruct, (BEGIN, *sum(MARKERS.values(), ()), *NAMED_ROLE))
+INSTRUCT = ChatTemplate(
+    _render_instruct, (BEGIN, *sum(MARKERS.values(), ()), *NAMED_ROLE), context_turns=0
+)
 
 
 def read_instruct(formatted: str) -> list[Turn]:
@@ -113,56 +124,75 @@ def format_chats(
     markers, and are null if history was rewritten. From ``text_start`` to ``text_end`` lies its
     escaped text, which is under the loss mask if ``loss`` is set.
 
-    No task holds more than a bounded part of a conversation. One of up to ``block_turns`` rows is
-    ``block`` 0, however its turns are numbered. In a longer one, every ``block_turns`` turn numbers
-    are a block that is formatted on its own, on any executor. A block with more rows than that, or
-    with millions of characters, continues in a further ``part``.
+    A conversation of more than ``block_turns`` rows comes in several rows: each ``block`` has that
+    many turns and is formatted on any executor, after the earlier turns that the template needs.
+    After millions of characters a block continues in a further ``part``. A part has only what its
+    own turns add, and its spans count from its own start. Joined in order, the parts are the
+    template's rendering of the whole conversation.
 
-    Null roles and texts are empty, and null ids form one conversation. Null turn numbers follow the
-    turns of block 0. Equal turn numbers are ordered by role and text, and repeated rows all stay.
+    A task holds a bounded share of a conversation if the template has ``context_turns``. A
+    conversation whose history is rewritten has no settled parts, so it is one row from one task.
+
+    Null roles and texts are empty, and null ids form one conversation. Null turn numbers come last.
+    Equal turn numbers are ordered by role and text, and repeated rows all stay.
     """
-    rows = _in_blocks(turns, id_col, block_turns)
-    result = f"id {rows.schema['id'].dataType.simpleString()}, {FORMATTED}"
-    schema = arrow_schema(result)
+    rows = turns.select(
+        F.struct(F.col(id_col).alias("id")).alias("chat"),
+        F.col("turn").isNull().alias("unnumbered"),
+        "turn",
+        text_of("role").alias("role"),
+        text_of("text").alias("text"),
+    )
 
-    def format_parts(batches):
-        records = (r for c in in_slices(batches) for r in zip(*(a.to_pylist() for a in c)))
-        ready, n_chars = [], 0
-        for (name, block), group in groupby(records, lambda record: record[:2]):
-            for part, some in enumerate(_parts((record[2:] for record in group), block_turns)):
-                formatted = locate_turns(template, some, loss_roles)
-                ready.append({"id": name, "block": block, "part": part, **formatted})
-                n_chars += len(formatted["text"]) + 1
-                if n_chars >= CHARS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(ready, schema)
-                    ready, n_chars = [], 0
-        yield pa.RecordBatch.from_pylist(ready, schema)
+    def whole(some: DataFrame) -> DataFrame:
+        single = some.withColumns({"block": F.lit(0).cast("long"), "own": F.lit(True)})
+        return _format_blocks(single, template, loss_roles, inf)
 
+    long_chats = materialize(
+        rows.groupBy("chat")
+        .agg(F.count("*").alias("n_turns"), F.sum(F.octet_length("text")).alias("n_bytes"))
+        .where((F.col("n_turns") > block_turns) | (F.col("n_bytes") > PART_CHARS))
+        .select("chat")
+    )
+    if long_chats.isEmpty():
+        return whole(rows).withColumnRenamed("id", id_col)
+    long_rows = join_skewed(rows, long_chats, "chat", "left_semi")
+    blocks = _in_blocks(long_rows, block_turns, template.context_turns)
+    parts = materialize(_format_blocks(blocks, template, loss_roles, PART_CHARS))
+    parts = parts.withColumn("chat", F.struct("id"))
+    settled = long_chats.join(parts.where("rewrites_history"), "chat", "left_anti")
     return (
-        rows.repartition("id", "block")
-        .sortWithinPartitions("id", "block", F.asc_nulls_last("turn"), "role", "text")
-        .drop("turn")
-        .mapInArrow(format_parts, result)
+        whole(join_skewed(rows, settled, "chat", "left_anti"))
+        .unionByName(join_skewed(parts, settled, "chat", "left_semi").drop("chat"))
         .withColumnRenamed("id", id_col)
     )
 
 
-def locate_turns(template: ChatTemplate, turns: Sequence[Turn], loss_roles: Sequence[str]) -> dict:
-    """The ``text``, ``rewrites_history`` and ``spans`` of one conversation."""
-    escaped = [(template.escape(role), template.escape(text)) for role, text in turns]
-    places, rendered = [], ""
-    for number in range(len(turns)):
+def locate_turns(
+    template: ChatTemplate,
+    turns: Sequence[Turn],
+    loss_roles: Sequence[str],
+    history: Sequence[Turn] = (),
+) -> dict:
+    """The ``text``, ``rewrites_history`` and ``spans`` that ``turns`` add to ``history``.
+
+    If they rewrite history, the text is the rendering of both.
+    """
+    escaped = [(template.escape(role), template.escape(text)) for role, text in (*history, *turns)]
+    numbers = range(len(history), len(escaped))
+    places, rendered = [], template.render(escaped[: len(history)]) if history else ""
+    origin = len(rendered)
+    for number in numbers:
         before, rendered = rendered, template.render(escaped[: number + 1])
         if not rendered.startswith(before):
-            rendered = template.render(escaped)
-            texts = (_text_span(template, escaped, n, rendered, 0) for n in range(len(turns)))
-            places = [(None, None, *span) for span in texts]
+            origin, rendered = 0, template.render(escaped)
+            places = [(None, None, *_text_span(template, escaped, n, rendered, 0)) for n in numbers]
             break
         span = _text_span(template, escaped[: number + 1], number, rendered, len(before))
-        places.append((len(before), len(rendered), *span))
+        places.append([edge - origin for edge in (len(before), len(rendered), *span)])
     names = ("start", "end", "text_start", "text_end")
     return {
-        "text": rendered,
+        "text": rendered[origin:],
         "rewrites_history": any(place[0] is None for place in places),
         "spans": [
             {"role": role, **dict(zip(names, place)), "loss": role in loss_roles}
@@ -171,18 +201,56 @@ def locate_turns(template: ChatTemplate, turns: Sequence[Turn], loss_roles: Sequ
     }
 
 
-def _in_blocks(turns: DataFrame, id_col: str, block_turns: int) -> DataFrame:
-    """The ``id``, ``block``, ``turn``, ``role`` and ``text`` of each row."""
-    rows = turns.select(
-        F.struct(F.col(id_col).alias("id")).alias("chat"),
-        "turn",
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
+def _in_blocks(rows: DataFrame, block_turns: int, context_turns: int | None) -> DataFrame:
+    """Each row in its ``own`` ``block``, by position, and in the later ones that need it."""
+    numbered = with_ordered_identity(rows, "row")
+    extents = numbered.groupBy("chat").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    position, reach = F.col("row") - F.col("first"), F.col("last") - F.col("first")
+    if context_turns is not None:
+        reach = F.when(position == 0, reach).otherwise(F.least(position + context_turns, reach))
+    home = int_div(position, block_turns)
+    return (
+        join_skewed(numbered, extents, "chat")
+        .withColumn("block", F.explode(F.sequence(home, int_div(reach, block_turns))))
+        .withColumn("own", F.col("block") == home)
     )
-    long_chats = materialize(rows.groupBy("chat").count().where(F.col("count") > block_turns))
-    block = F.when(F.col("count").isNotNull(), F.floor(F.col("turn") / block_turns))
-    return join_skewed(rows, long_chats, "chat", "left").select(
-        "chat.id", F.coalesce(block, F.lit(0)).alias("block"), "turn", "role", "text"
+
+
+def _format_blocks(
+    rows: DataFrame, template: ChatTemplate, loss_roles: Sequence[str], part_chars: float
+) -> DataFrame:
+    """Format each block's ``own`` rows after its other ones, in parts of about ``part_chars``."""
+    rows = rows.select("chat.id", "block", "own", "unnumbered", "turn", "role", "text")
+    result = f"id {rows.schema['id'].dataType.simpleString()}, {FORMATTED}"
+    schema = arrow_schema(result)
+
+    def format_block(records):
+        history = []
+        for own, group in groupby(records, lambda record: record[2]):
+            for part, some in enumerate(_parts((record[3:] for record in group), part_chars)):
+                if own:
+                    yield {"part": part, **locate_turns(template, some, loss_roles, history)}
+                history += some
+                if template.context_turns is not None:
+                    del history[1 : max(len(history) - template.context_turns, 1)]
+
+    def format_parts(batches):
+        records = (r for c in in_slices(batches) for r in zip(*(a.to_pylist() for a in c)))
+        ready, n_chars = [], 0
+        for (name, block), group in groupby(records, lambda record: record[:2]):
+            for formatted in format_block(group):
+                ready.append({"id": name, "block": block, **formatted})
+                n_chars += len(formatted["text"]) + 1
+                if n_chars >= CHARS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(ready, schema)
+                    ready, n_chars = [], 0
+        yield pa.RecordBatch.from_pylist(ready, schema)
+
+    return (
+        rows.repartition("id", "block")
+        .sortWithinPartitions(*rows.columns)
+        .drop("unnumbered", "turn")
+        .mapInArrow(format_parts, result)
     )
 
 
@@ -204,10 +272,10 @@ def _text_span(
     return settled + head, len(rendered) - tail
 
 
-def _parts(turns: Iterable[Turn], most_turns: int) -> Iterator[list[Turn]]:
+def _parts(turns: Iterable[Turn], most_chars: float) -> Iterator[list[Turn]]:
     part, n_chars = [], 0
     for turn in turns:
-        if len(part) == most_turns or n_chars >= PART_CHARS:
+        if n_chars >= most_chars:
             yield part
             part, n_chars = [], 0
         part.append(turn)

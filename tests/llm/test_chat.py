@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playmart.llm.chat import INSTRUCT, ChatTemplate, format_chats, locate_turns, read_instruct
+from playmart.llm.chat import (
+    INSTRUCT,
+    PART_CHARS,
+    ChatTemplate,
+    format_chats,
+    locate_turns,
+    read_instruct,
+)
 
 SCHEMA = "conv_id long, turn long, role string, text string, block string"
 TRICKY = st.lists(
@@ -18,6 +28,18 @@ def texts_under(formatted, template=INSTRUCT):
     return [template.unescape(formatted["text"][s["text_start"] : s["text_end"]]) for s in spans]
 
 
+def joined(parts):
+    """The parts of one conversation as a single text, with spans that count from its start."""
+    text, spans = "", []
+    for part in sorted(parts, key=lambda part: (part["block"], part["part"])):
+        for span in part["spans"]:
+            edges = (name for name in span if name.endswith(("start", "end")))
+            spans.append(span | {e: span[e] + len(text) for e in edges if span[e] is not None})
+        text += part["text"]
+    rewrites = any(part["rewrites_history"] for part in parts)
+    return {"text": text, "rewrites_history": rewrites, "spans": spans}
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | TRICKY, TRICKY)))
 def test_any_turns_can_be_read_back_and_located(turns):
@@ -66,7 +88,7 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
     turns = spark.createDataFrame([(7, n, "assistant", f"t{n}", "") for n in numbers], SCHEMA)
     parts = format_chats(turns, block_turns=10).orderBy("block", "part").toArrow().to_pylist()
     sizes = [(part["block"], len(part["spans"])) for part in parts]
-    assert sizes == [(0, 10), (1, 10), (2, 10), (2, 7)]
+    assert sizes == [(0, 10), (1, 10), (2, 10), (3, 7)]
     assert [text for part in parts for text in texts_under(part)] == [f"t{n}" for n in numbers]
 
 
@@ -75,9 +97,64 @@ def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
     rows = [(chat, n, "user", f"t{n}", "") for chat, some in numbers.items() for n in some]
     parts = format_chats(spark.createDataFrame(rows, SCHEMA), block_turns=10).collect()
     assert {(part.conv_id, part.block): len(part.spans) for part in parts} == {
-        (1, 0): 4, (2, 0): 2, (None, 0): 5, (None, 1): 5, (None, 2): 1,
+        (1, 0): 4, (2, 0): 2, (None, 0): 10, (None, 1): 1,
     }
 
 
+@pytest.mark.parametrize("kind", ["instruct", "numbering", "looking back"])
+def test_joined_parts_are_the_rendering_of_the_whole_conversation(spark, kind):
+    def numbering(turns):
+        return "".join(f"{n}. {who}: {text};" for n, (who, text) in enumerate(turns))
+
+    def looking_back(turns):
+        texts = [text for _, text in turns]
+        return "".join(f"{texts[:1][:n]}{texts[:n][-5:]}<{t}>" for n, t in enumerate(texts))
+
+    template = INSTRUCT if kind == "instruct" else ChatTemplate(numbering)
+    if kind == "looking back":
+        template = ChatTemplate(looking_back, context_turns=5)
+    numbers = {1: [*range(-3, 60_000, 5000), None, None], None: [5] * 9, 3: [0, None]}
+    rows = [
+        (chat, turn, "user" if n < 6 else "zed", f"t{n:02}", "")
+        for chat, some in numbers.items()
+        for n, turn in enumerate(some)
+    ]
+    rows += rows[-3:-2] * 6
+    turns = spark.createDataFrame(rows[::-1], SCHEMA)
+    parts = format_chats(turns, template, ["zed"], block_turns=4).toArrow().to_pylist()
+    for chat, n_parts in {1: 4, None: 4, 3: 1}.items():
+        own = [part for part in parts if part["conv_id"] == chat]
+        wanted = locate_turns(template, [row[2:4] for row in rows if row[0] == chat], ["zed"])
+        assert joined(own) == wanted
+        assert len(own) == n_parts
+
+
+@pytest.mark.parametrize("context_turns", [None, 1])
+def test_a_rewrite_across_a_cut_is_detected(spark, context_turns):
+    def render(turns):
+        shown = [(role, text.rpartition("|")[2]) for role, text in turns[:-1]] + list(turns[-1:])
+        return "".join(f"<{role}>{text}</>" for role, text in shown)
+
+    template = ChatTemplate(render)
+    if context_turns:
+        template = replace(template, context_turns=context_turns)
+    said = {None: ["a", "b", "c", "hmm|d", "e", "f"], 2: ["a", "b", "c", "d", "e", "hmm|f"]}
+    rows = [(chat, n, "assistant", t, "") for chat in said for n, t in enumerate(said[chat])]
+    found = format_chats(spark.createDataFrame(rows, SCHEMA), template, block_turns=4)
+    parts = found.toArrow().to_pylist()
+    for chat, texts in said.items():
+        wanted = locate_turns(template, [("assistant", text) for text in texts], ["assistant"])
+        assert wanted["rewrites_history"] == (chat is None)
+        assert joined([part for part in parts if part["conv_id"] == chat]) == wanted
+
+
+def test_a_cut_by_characters_does_not_start_a_new_chat(spark):
+    said = [("user", "q" * PART_CHARS), ("assistant", "a"), ("user", "b")]
+    turns = spark.createDataFrame([(1, n, *turn, "") for n, turn in enumerate(said)], SCHEMA)
+    parts = format_chats(turns).orderBy("block", "part").toArrow().to_pylist()
+    assert [part["text"][:9] for part in parts] == ["<s>[INST]", "[ANSWER]a"]
+    assert joined(parts) == locate_turns(INSTRUCT, said, ["assistant"])
+
+
 def test_no_turns(spark):
     assert format_chats(spark.createDataFrame([], SCHEMA)).count() == 0
