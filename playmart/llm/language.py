@@ -71,14 +71,19 @@ def train_language_model(
     excerpts are chosen by hash, so the model depends on neither ids, row order nor partitioning.
     """
     text, lang = text_of(text_col), F.col(lang_col).cast("string")
-    texts = labelled.where(lang.isNotNull()).select(lang.alias("lang"), text.alias("text"))
-    sizes = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_documents)
-    n_rows = F.from_json(F.lit(json.dumps(dict(sizes))), "map<string, long>")[F.col("lang")]
+    texts = (
+        labelled.where(lang.isNotNull() & text.rlike(LETTER))
+        .select(lang.alias("lang"), text.alias("text"))
+        .withColumn("lot", lot_of(F.col("text"), seed))
+    )
+    # Copies of a text share one lot, so they count once.
+    counts = texts.select("lang", "lot").distinct().groupBy("lang").count()
+    sizes = counts.orderBy(F.desc("count"), "lang").take(max_documents)
+    n_texts = F.from_json(F.lit(json.dumps(dict(sizes))), "map<string, long>")[F.col("lang")]
     lot, n_starts = F.col("lot"), F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))
     start = (F.pmod(F.hash(lot), n_starts) + 1).cast("int")
     sample = (
-        texts.withColumn("lot", lot_of(F.col("text"), seed))
-        .where(may_be_drawn(lot, max_per_language, n_rows) & F.col("text").rlike(LETTER))
+        texts.where(may_be_drawn(lot, max_per_language, n_texts))
         .select("lang", "lot", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import jobs
@@ -44,6 +45,17 @@ def test_whole_texts_count_and_odd_ones_are_undetermined(spark):
         assert 0 <= row["score"] <= 1 and (row["score"] == 0) == (row["lang_pred"] == "und")
 
 
+@pytest.mark.parametrize("filler", ["'aba 0'", "string(id)"])
+def test_copies_and_texts_without_letters_do_not_thin_the_sample(spark, filler):
+    texts = [f"{word} {n}" for word in ("aba", "xyz") for n in range(50)]
+    plain = frame(spark, text=texts, lang=["ab"] * 50 + ["xy"] * 50)
+    swollen = plain.union(spark.range(100_000).selectExpr(filler, "'ab'"))
+    wanted = train_language_model(plain, max_per_language=20, steps=5)
+    found = train_language_model(swollen, max_per_language=20, steps=5)
+    assert found.languages == ("ab", "xy")
+    np.testing.assert_equal(vars(found.network), vars(wanted.network))
+
+
 def test_nothing_to_learn_from(spark):
     nothing = documents(spark, []).withColumn("lang", F.lit("en"))
     model = train_language_model(nothing)
