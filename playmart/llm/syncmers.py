@@ -73,24 +73,74 @@ def aligned_passages(queries: DataFrame, corpus: DataFrame, min_anchors: int = 3
 
     Shared anchors that lie the same ``shift`` further on in the document are one passage. A row has
     the ``query_id``, the ``doc_id``, that shift, ``n_anchors`` and the ``first`` and ``last`` of
-    their positions in the query. An anchor that a query repeats counts at its first position, so
-    the work is bounded by the corpus anchors times the queries that have them.
+    their positions in the query. Every position of an anchor counts, on both sides.
+
+    Evenly spaced repeats of an anchor are joined as one run, so two runs cost about their lengths
+    and not the product. Uneven repeats are paired one by one. A common anchor is split over tasks.
     """
-    asked = (
-        queries.toDF("query_id", "anchors")
-        .select("query_id", F.inline("anchors"))
-        .groupBy("query_id", "hash")
-        .agg(F.min("position").alias("at"))
+    asked = _runs(queries).toDF("query_id", "hash", "q_start", "q_step", "q_size").distinct()
+    held = _runs(corpus).toDF("doc_id", "hash", "d_start", "d_step", "d_size")
+    # Runs with different steps are dealt into interleaved ones that have a step in common.
+    same = F.col("q_step") == F.col("d_step")
+    pairs = join_skewed(held, asked, "hash").withColumn(
+        "step", F.when(same, F.col("q_step")).otherwise(F.col("q_step") * F.col("d_step"))
     )
-    held = corpus.toDF("doc_id", "anchors").select("doc_id", F.inline("anchors"))
+    pairs = _with_common_step(_with_common_step(pairs, "q"), "d")
+    lag, step, start = F.col("lag"), F.col("step"), F.col("q_start")
+    low, high = F.greatest(-lag, F.lit(0)), F.least(F.col("q_size"), F.col("d_size") - lag) - 1
+    shift = (F.col("d_start") - start + lag * step).cast("int")
     return (
-        join_skewed(held, asked, "hash")
-        .groupBy("query_id", "doc_id", (F.col("position") - F.col("at")).alias("shift"))
-        .agg(F.count("*").alias("n_anchors"), F.min("at").alias("first"), F.max("at").alias("last"))
+        pairs.withColumn("lag", F.explode(F.sequence(1 - F.col("q_size"), F.col("d_size") - 1)))
+        .groupBy("query_id", "doc_id", shift.alias("shift"))
+        .agg(
+            F.sum(high - low + 1).alias("n_anchors"),
+            F.min(start + low * step).cast("int").alias("first"),
+            F.max(start + high * step).cast("int").alias("last"),
+        )
         .where(F.col("n_anchors") >= min_anchors)
     )
 
 
+def _runs(fingerprints: DataFrame) -> DataFrame:
+    """The id, ``hash``, ``start``, ``step`` and ``size`` of each evenly spaced run of an anchor."""
+
+    def runs(anchors: Column) -> Column:
+        def gap(at: Column) -> Column:
+            """The distance from the previous anchor, or null if that has another hash."""
+            this, previous = F.get(anchors, at), F.get(anchors, at - 1)
+            return F.when(this["hash"] == previous["hash"], this["position"] - previous["position"])
+
+        def run(at: Column, end: Column) -> Column:
+            size = F.coalesce(end, F.size(anchors)) - at
+            return F.struct(
+                anchors[at]["hash"].alias("hash"),
+                anchors[at]["position"].alias("start"),
+                F.when(size > 1, gap(at + 1)).otherwise(1).cast("long").alias("step"),
+                size.alias("size"),
+            )
+
+        places = F.transform(anchors, lambda _, at: at)
+        starts = F.filter(places, lambda at: gap(at).isNull() | (gap(at) != gap(at - 1)))
+        return _let(starts, lambda s: F.transform(s, lambda at, n: run(at, F.get(s, n + 1))))
+
+    in_order = F.sort_array("anchors")
+    return fingerprints.toDF("id", "anchors").select("id", F.inline(_let(in_order, runs)))
+
+
+def _with_common_step(pairs: DataFrame, side: str) -> DataFrame:
+    """One side's run as several whose anchors lie ``step`` apart, a multiple of its own step."""
+    start, step, size = (F.col(f"{side}_{name}") for name in ("start", "step", "size"))
+    stride, nth = F.call_function("div", F.col("step"), step), F.col("nth")
+    return pairs.withColumn(
+        "nth", F.explode(F.sequence(F.lit(0), F.least(stride, size) - 1))
+    ).withColumns(
+        {
+            f"{side}_start": start + nth * step,
+            f"{side}_size": F.call_function("div", size - nth - 1, stride) + 1,
+        }
+    )
+
+
 def _hashes(symbols: Column, width: int) -> Column:
     starts = F.sequence(F.lit(1), F.size(symbols) - width + 1)
     return F.transform(starts, lambda at: F.xxhash64(F.slice(symbols, at, width)))

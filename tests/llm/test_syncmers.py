@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,37 @@ def test_a_passage_is_located_whatever_surrounds_it(spark):
     assert bag(found, "doc_id", "shift") == {(0, 0): 1, (1, 17): 1, (2, 400): 1}
 
 
+def test_a_passage_that_a_query_holds_twice_is_found_at_both_places(spark):
+    rng = random.Random(1)
+    passage = invented_words(rng, 60)
+    query = documents(spark, [" ".join(passage + invented_words(rng, 40) + passage)])
+    corpus = documents(spark, [" ".join(invented_words(rng, 7) + passage + ["end"])])
+    found = aligned_passages(*(d.select("doc_id", fingerprint("text")) for d in (query, corpus)))
+    assert bag(found, "shift") == {(7,): 1, (-93,): 1}
+
+
+def test_repeats_align_as_if_every_pair_of_anchors_were_counted(spark):
+    rng = random.Random(2)
+    phrase = "a b c d e f g h "
+    texts = [None, "x", "a " * 40, "a b " * 25, phrase * 9, (phrase + "i ") * 12, phrase * 2]
+    texts += [" ".join(invented_words(rng, 150, vocabulary=2)) for _ in range(3)]
+    rows = documents(spark, texts).select("doc_id", fingerprint("text")).collect()
+    places = defaultdict(list)
+    for (query, asked), (doc, held) in product(rows, rows):
+        for (one, at), (other, position) in product(asked, held):
+            if one == other:
+                places[query, doc, position - at].append(at)
+    wanted = {(*key, len(at), min(at), max(at)): 1 for key, at in places.items()}
+    prints = documents(spark, texts).select("doc_id", fingerprint("text"))
+    found = aligned_passages(prints, prints, min_anchors=1)
+    assert bag(found, "query_id", "doc_id", "shift", "n_anchors", "first", "last") == wanted
+
+
+def test_a_long_regular_repeat_is_aligned_at_every_shift(spark):
+    prints = documents(spark, ["a " * 50_000]).select("doc_id", fingerprint("text"))
+    assert aligned_passages(prints, prints, min_anchors=1).count() == 2 * (50_000 - 6) + 1
+
+
 def test_odd_texts_and_likeness_without_python(spark):
     texts = [*ODD_TEXTS, "漢字かな" * 30]
     own, other = fingerprint("text"), fingerprint(F.lit("something unrelated"))
