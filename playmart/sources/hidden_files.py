@@ -8,24 +8,35 @@ Hadoop's own writers stays out.
 from __future__ import annotations
 
 import re
+import shutil
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart import filesystem
 from playmart.scratch import new_folder
 
 SKIPPED_BY_SPARK = re.compile(r"\..*|_(?!metadata|common_metadata)[^=]*", re.DOTALL)
 BOOKKEEPING = re.compile(r"(?:^|/)(?:_SUCCESS$|\.[^/]*\.crc$|_temporary(?:/|$)|[^/]*\._COPYING_$)")
+ARROW_SCHEMES = {"s3a": "s3"}
+TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
 class Hidden:
-    """A file or folder with a hidden name. ``uri`` is its path as Spark reports paths."""
+    """A file or folder with a hidden name. ``uri`` is its path as Spark reports paths.
+
+    ``source`` is its path in the store behind any mount point.
+    """
 
     path: str
     uri: str
+    source: str
     is_folder: bool
     modified_ms: int
 
@@ -48,18 +59,63 @@ def find_hidden(spark: SparkSession, prefix: str) -> list[Hidden]:
             # A folder that the prefix names is read whatever it is called.
             missed = SKIPPED_BY_SPARK.fullmatch(path.getName()) and (depth or not is_folder)
             if missed and not BOOKKEEPING.search(below_prefix):
-                uri = path.toUri().toString()
-                found.append(Hidden(path.toString(), uri, is_folder, status.getModificationTime()))
+                uri, source = path.toUri().toString(), hadoop.resolvePath(path).toString()
+                modified_ms = status.getModificationTime()
+                found.append(Hidden(path.toString(), uri, source, is_folder, modified_ms))
+
 
+def visible_copies(spark: SparkSession, files: list[Hidden]) -> tuple[str, DataFrame]:
+    """Copy the files to a new scratch folder, the n-th as ``<n>/copy<its name>``.
 
-def visible_copies(spark: SparkSession, files: list[Hidden]) -> str:
-    """Copy the files to a new scratch folder, the n-th as ``<n>/copy<its name>``."""
+    Returns the folder, and each copy's ``number`` with the ``uri`` and ``modified_ms`` of its
+    original. Executors do the copying. Only a file that Arrow cannot reach there, in a store that
+    needs Hadoop's own connector or settings, is copied through Hadoop from this process.
+    """
     folder = new_folder(spark, "hidden-files")
-    for number, file in enumerate(files):
-        source_system, source = filesystem.resolve(spark, file.path)
-        copy = f"{folder}/{number}/copy{source.getName()}"
-        target_system, target = filesystem.resolve(spark, copy)
-        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-            source_system, source, target_system, target, False, target_system.getConf()
-        )
-    return folder
+    hadoop, path = filesystem.resolve(spark, folder)
+    located = hadoop.resolvePath(path).toString()
+    listed = pa.Table.from_pylist([{"number": n, **vars(file)} for n, file in enumerate(files)])
+    originals = spark.createDataFrame(listed)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            done = [_copied(r["source"], _copy_path(located, r["number"], r["path"])) for r in rows]
+            yield batch.select(["number"]).filter(pa.array([not ok for ok in done], pa.bool_()))
+
+    n_tasks = min(len(files), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    for (number,) in originals.repartition(n_tasks).mapInArrow(copy, "number long").collect():
+        original = files[number].path
+        _copy_through_hadoop(spark, original, _copy_path(folder, number, original))
+    return folder, originals.select("number", "uri", "modified_ms")
+
+
+def _copy_path(folder: str, number: int, original: str) -> str:
+    return f"{folder}/{number}/copy{original.rpartition('/')[2]}"
+
+
+def _copied(source: str, target: str) -> bool:
+    """Copy a file byte for byte with Arrow, and tell whether that worked."""
+    try:
+        (source_store, source), (target_store, target) = _in_arrow(source), _in_arrow(target)
+        with source_store.open_input_stream(source, compression=None) as reader:
+            target_store.create_dir(target.rpartition("/")[0])
+            with target_store.open_output_stream(target, compression=None) as writer:
+                shutil.copyfileobj(reader, writer)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _in_arrow(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's store and path for a Hadoop path, which is not percent-encoded as a URI is."""
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+
+
+def _copy_through_hadoop(spark: SparkSession, original: str, copy: str) -> None:
+    source_system, source = filesystem.resolve(spark, original)
+    target_system, target = filesystem.resolve(spark, copy)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        source_system, source, target_system, target, False, target_system.getConf()
+    )

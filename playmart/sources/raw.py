@@ -6,7 +6,6 @@ a folder: 'logs' also covers 'logs_retry/2021/a.json'.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -66,11 +65,15 @@ class FileStore:
         files = [entry for entry in hidden if not entry.is_folder]
         if not files:
             return records
-        copies = spark.read.text(visible_copies(spark, files), recursiveFileLookup=True, **options)
-        originals = json.dumps([{"uri": file.uri, "ms": file.modified_ms} for file in files])
-        number = F.element_at(F.split("_metadata.file_path", "/"), -2).cast("int")
-        original = F.from_json(F.lit(originals), "array<struct<uri: string, ms: long>>")[number]
-        return records.union(self._described(copies, original["uri"], original["ms"] * 1000))
+        folder, originals = visible_copies(spark, files)
+        number = F.element_at(F.split("_metadata.file_path", "/"), -2).cast("long")
+        # A broadcast keeps the lines in the order they were read, which gives them their numbers.
+        copies = (
+            spark.read.text(folder, recursiveFileLookup=True, **options)
+            .select("value", "_metadata", number.alias("number"))
+            .join(F.broadcast(originals), "number")
+        )
+        return records.union(self._described(copies, F.col("uri"), F.col("modified_ms") * 1000))
 
     @staticmethod
     def _described(

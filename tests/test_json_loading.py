@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import gzip
 import json
+import os
 from collections import Counter
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -14,7 +17,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from playmart.plans import staging
-from playmart.sources import json_records
+from playmart.sources import hidden_files, json_records
 from playmart.sources.dataset import Delivery
 from playmart.sources.raw import ArchiveStore, FileStore
 from playmart.tables.schema import (
@@ -210,6 +213,30 @@ def test_no_file_under_a_prefix_is_lost_and_both_stores_agree(spark, warehouse,
     assert rejected == {(path, 3): 1 for path in loaded.values()}
 
 
+@pytest.mark.parametrize("mounted", [False, True])
+def test_executors_copy_hidden_files_and_the_plan_does_not_list_them(spark, tmp_path, mounted):
+    names = ["log/_a.json", "log/.b.json.gz", "log/_c 100%25 #é?.json"]
+    write(tmp_path, {name: f"{name}\n" for name in names})
+    for name in names:
+        os.utime(tmp_path / name, (86_400, 86_400))
+    root = "viewfs://mounted/in" if mounted else f"file:{tmp_path}"
+    with settings(spark, {"fs.viewfs.mounttable.mounted.link./in": f"file://{tmp_path}"}):
+        lines = FileStore().lines(spark, f"{root}/log")
+        found = {(unquote(r.file_path), r.delivered_at, r.text) for r in lines.collect()}
+    assert found == {(f"{root}/{name}", datetime(1970, 1, 2), name) for name in names}
+    assert "_a.json" not in lines._jdf.queryExecution().analyzed().toString()
+    # Hadoop would have written a checksum file beside each copy.
+    copies = [Path(unquote(uri.removeprefix("file:"))) for uri in lines.inputFiles()]
+    assert [len(list(copy.parent.iterdir())) for copy in copies] == [1] * len(names)
+
+
+def test_a_hidden_file_that_arrow_cannot_reach_is_still_copied(spark, tmp_path):
+    write(tmp_path, {"log/_late.json": "{}"})
+    (file,) = hidden_files.find_hidden(spark, f"{tmp_path}/log")
+    folder, _ = hidden_files.visible_copies(spark, [replace(file, source="unknown://store/_late")])
+    assert bag(spark.read.text(folder, recursiveFileLookup=True), "value") == {("{}",): 1}
+
+
 def test_a_stream_names_the_files_that_it_would_skip(spark, tmp_path):
     write(tmp_path, {"log/_late.json": "{}"})
     with pytest.raises(ValueError, match="log/_late.json"):
