@@ -7,6 +7,7 @@ the cut is a quantile of the merits of the whole corpus.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from playmart.llm.text_features import text_features
 from playmart.operators.joins import join_skewed
 from playmart.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 PASS_SCORE = 0.3
 RIDGE = 1e-3
 NEWTON_STEPS = 25
@@ -73,12 +76,14 @@ def train_quality_model(
     """Learn that documents labelled 1 are preferred to those labelled 0, and where to cut.
 
     The weights are fitted on ``n_pairs`` pairs among a sample of at most ``max_per_class``
-    documents of each label, chosen by hash. The cut covers all of ``docs``: it rejects the lowest
-    ``reject_share`` of them, or by default the quantile that agrees best with all the labels. Equal
-    merits stay on one side of the cut.
-
-    Null labels and ids are ignored, and a document with several labels takes their majority, 1 on
-    a tie. Without both labels nothing can be learned, and every document passes.
+    examples of each label, chosen by hash. The cut covers all of ``docs``: it rejects the lowest
+    ``reject_share`` of them, or by default the quantile that agrees best with all the examples.
+    Equal merits stay on one side of the cut.
+
+    Copies of a text with one label are one example, however many there are, so they move neither
+    the weights nor the default cut. Null labels and ids are ignored, and a document with several
+    labels takes their majority, 1 on a tie. Without both labels nothing can be learned: a warning
+    is logged and every document passes. A label that exists but gives no sample is an error.
     """
     verdicts = (
         labels.where(F.col(label_col).isNotNull())
@@ -89,15 +94,20 @@ def train_quality_model(
     described = annotate(texts, _packed_features, "features binary", "text").drop("text")
     with Scratch(docs.sparkSession) as work:
         corpus = work.store(join_skewed(described, verdicts, "id", "left"))
-        good, bad = (_sample(corpus, label, max_per_class, seed) for label in (True, False))
-        if good is None or bad is None:
+        examples = work.store(corpus.select("features", "good").dropna().distinct())
+        sizes = dict(examples.groupBy("good").count().collect())
+        if len(sizes) < 2:
+            log.warning("the documents do not have both quality labels, so all of them pass")
             return QualityModel()
+        good, bad = (
+            _sample(examples, label, sizes[label], max_per_class, seed) for label in (True, False)
+        )
         rng = np.random.default_rng(seed)
         better, worse = (side[rng.integers(len(side), size=n_pairs)] for side in (good, bad))
         scale = np.vstack((good, bad)).std(axis=0, dtype=np.float64) + 0.05
         weights = fit_bradley_terry((better - worse) / scale) / scale
         ranker = QualityModel(weights, -float((good.mean(axis=0) + bad.mean(axis=0)) @ weights) / 2)
-        return QualityModel(weights, ranker.offset, *_cut(corpus, ranker, reject_share))
+        return QualityModel(weights, ranker.offset, *_cut(corpus, examples, ranker, reject_share))
 
 
 def fit_bradley_terry(differences: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
@@ -115,7 +125,7 @@ def fit_bradley_terry(differences: np.ndarray, ridge: float = RIDGE) -> np.ndarr
 
 
 def _cut(
-    corpus: DataFrame, ranker: QualityModel, reject_share: float | None
+    corpus: DataFrame, examples: DataFrame, ranker: QualityModel, reject_share: float | None
 ) -> tuple[float, float]:
     """The merit to cut at and its quantile, from a histogram of all documents in bounded bins."""
 
@@ -123,10 +133,11 @@ def _cut(
         merits = ranker.merits(_matrix(packed))
         return [np.floor(merits * BINS_PER_UNIT).astype(np.int64)]
 
+    both = corpus.select("features").unionByName(examples, allowMissingColumns=True)
     histogram = (
-        annotate(corpus, merit_bins, "bin long", "features")
+        annotate(both, merit_bins, "bin long", "features")
         .groupBy("bin")
-        .agg(F.count("*"), F.count_if("good"), F.count_if(~F.col("good")))
+        .agg(F.count_if(F.isnull("good")), F.count_if("good"), F.count_if(~F.col("good")))
         .collect()
     )
     bins, *counts = np.array(sorted(histogram)).T
@@ -141,11 +152,13 @@ def _cut(
     return float(cuts[chosen]), float(below[chosen] / below[-1])
 
 
-def _sample(corpus: DataFrame, good: bool, size: int, seed: int) -> np.ndarray | None:
-    rows = corpus.where(F.col("good") == good).select("features")
+def _sample(examples: DataFrame, good: bool, n_rows: int, size: int, seed: int) -> np.ndarray:
+    rows = examples.where(F.col("good") == good).select("features")
     lot = lot_of(F.col("features"), seed)
-    chosen = rows.where(may_be_drawn(lot, size, rows.count())).orderBy(lot).limit(size).toArrow()
-    return _matrix(chosen["features"]) if chosen.num_rows else None
+    chosen = rows.where(may_be_drawn(lot, size, n_rows)).orderBy(lot).limit(size).toArrow()
+    if not chosen.num_rows:
+        raise ValueError(f"none of the {n_rows} examples of label {good:d} was drawn for training")
+    return _matrix(chosen["features"])
 
 
 def _packed_features(texts: pa.Array) -> list:

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playmart.llm import jobs
 from playmart.llm.quality import fit_bradley_terry, train_quality_model
 from tests.llm.support import ODD_TEXTS, documents, invented_words, rows_by_id
-from tests.support import data_dir, frame
+from tests.support import bag, data_dir, frame
 
 
 def test_strengths_are_recovered_from_noisy_preferences():
@@ -19,6 +22,36 @@ def test_strengths_are_recovered_from_noisy_preferences():
     assert np.allclose(fitted, truth, atol=0.06)
 
 
+def test_the_fit_equals_plain_gradient_descent():
+    differences = np.random.default_rng(1).normal(0.3, size=(40, 2)).tolist()
+    weights = [0.0, 0.0]
+    for _ in range(500):
+        upsets = [1 / (1 + math.exp(a * weights[0] + b * weights[1])) for a, b in differences]
+        pulls = [sum(u * row[i] for u, row in zip(upsets, differences)) / 40 for i in range(2)]
+        weights = [weight + pull - 0.1 * weight for weight, pull in zip(weights, pulls)]
+    assert np.allclose(fit_bradley_terry(np.array(differences), ridge=0.1), weights)
+
+
+@pytest.mark.parametrize("copied", [0, 200], ids=["good", "junk"])
+def test_very_many_copies_of_a_text_are_one_example(spark, tmp_path, copied):
+    rng = random.Random(0)
+    texts = [" ".join(invented_words(rng, 12)) for _ in range(200)]
+    texts += [f"BUY{n}!! " * 9 for n in range(3)]
+    copies = spark.range(1000, 601_000).select("id", F.lit(texts[copied]))
+    docs = documents(spark, texts).select("doc_id", "text").union(copies)
+    labels = docs.select("doc_id", F.expr("int(text NOT LIKE 'BUY%') AS quality"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path))
+    wanted = {(text, 600_001 if n == copied else 1): 1 for n, text in enumerate(texts[:200])}
+    assert bag(kept.groupBy("text").count()) == wanted
+
+
+def test_a_label_without_a_sample_is_an_error(spark):
+    labels = frame(spark, doc_id=[0, 1], quality=[0, 1])
+    with pytest.raises(ValueError, match="none of the 1 examples"):
+        train_quality_model(documents(spark, ["!!!", "some words"]), labels, max_per_class=0)
+
+
 def test_held_out_accuracy(spark):
     folder = data_dir("sf0.1")
     labels = jobs.read_table(spark, folder, "labels")
