@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import offsets_of, spread, utf8
+from playmart.llm.arrays import binaries, mix, offsets_of, spread, unpacked, utf8
 from playmart.llm.batches import annotate, text_of
 from playmart.llm.byte_cnn import STRIDE, WINDOW, ByteNetwork, cut_windows
 from playmart.llm.sampling import lot_of, may_be_drawn
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-EXCERPT_CHARS = 1024
 BATCH_WINDOWS = 96
 SHORTENED_SHARE = 0.25
 
@@ -60,15 +60,16 @@ def train_language_model(
     lang_col: str = "lang",
     max_per_language: int = 1000,
     max_documents: int = 20_000,
+    windows_per_text: int = 32,
     filters_per_width: int = 16,
     steps: int = 800,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit on a bounded sample of the rows that have a language and a letter.
 
-    The sample is one excerpt of ``EXCERPT_CHARS`` characters from each of at most
-    ``max_per_language`` distinct texts per language, and ``max_documents`` in all. Texts and
-    excerpts are chosen by hash, so the model depends on neither ids, row order nor partitioning.
+    The sample is ``windows_per_text`` windows from each of at most ``max_per_language`` distinct
+    texts per language, and ``max_documents`` in all. A text's windows are spread over the whole of
+    it. All is chosen by hash, so the model depends on neither ids, row order nor partitioning.
     """
     text, lang = text_of(text_col), F.col(lang_col).cast("string")
     texts = (
@@ -80,11 +81,11 @@ def train_language_model(
     counts = texts.select("lang", "lot").distinct().groupBy("lang").count()
     sizes = counts.orderBy(F.desc("count"), "lang").take(max_documents)
     n_texts = F.from_json(F.lit(json.dumps(dict(sizes))), "map<string, long>")[F.col("lang")]
-    lot, n_starts = F.col("lot"), F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))
-    start = (F.pmod(F.hash(lot), n_starts) + 1).cast("int")
+    drawn = texts.where(may_be_drawn(F.col("lot"), max_per_language, n_texts))
+    draw_windows = partial(_training_windows, count=windows_per_text)
     sample = (
-        texts.where(may_be_drawn(lot, max_per_language, n_texts))
-        .select("lang", "lot", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
+        annotate(drawn, draw_windows, "windows binary", "text", "lot")
+        .select("lang", "lot", "windows")
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
         .where(F.col("rank") <= max_per_language)
@@ -95,19 +96,28 @@ def train_language_model(
     if not sample.num_rows:
         return LanguageModel((), None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    data, offsets = utf8(pc.utf8_lower(sample["excerpt"].combine_chunks()))
+    windows = unpacked(sample["windows"], np.uint8).reshape(-1, WINDOW)
     rng = np.random.default_rng(seed)
 
     def next_batch() -> tuple[np.ndarray, np.ndarray]:
-        """Windows from random places. Some are cut short, as those of short texts are."""
-        row = rng.integers(len(classes), size=BATCH_WINDOWS)
-        starts = rng.integers(offsets[row], np.maximum(offsets[row + 1] - WINDOW, offsets[row]) + 1)
+        """Random windows. Some are cut short, as those of short texts are."""
+        row = rng.integers(len(windows), size=BATCH_WINDOWS)
         shortened = rng.random(BATCH_WINDOWS) < SHORTENED_SHARE
         sizes = np.where(shortened, rng.integers(4, WINDOW, BATCH_WINDOWS), WINDOW)
-        gathered = data.take(starts[:, None] + np.arange(WINDOW), mode="clip")
-        inside = np.arange(WINDOW) < np.minimum(sizes, offsets[row + 1] - starts)[:, None]
-        return gathered * inside, classes[row]
+        return windows[row] * (np.arange(WINDOW) < sizes[:, None]), classes[row // windows_per_text]
 
     network = ByteNetwork.random(len(languages), filters_per_width, rng)
     network.train(next_batch, steps)
     return LanguageModel(tuple(languages), network)
+
+
+def _training_windows(texts: pa.Array, lots: pa.Array, count: int) -> list:
+    """One window from each of ``count`` equal parts of every text, padded with zeros."""
+    data, offsets = utf8(pc.utf8_lower(texts))
+    parts = np.arange(count, dtype=np.uint64)
+    jitter = (mix(lots.to_numpy().view(np.uint64)[:, None] + parts) >> 32) / (1 << 32)
+    n_starts = np.maximum(np.diff(offsets) - WINDOW, 0)[:, None] + 1
+    starts = offsets[:-1, None] + ((parts + jitter) / count * n_starts).astype(np.int64)
+    places = starts[:, :, None] + np.arange(WINDOW)
+    windows = data.take(places, mode="clip") * (places < offsets[1:, None, None])
+    return [binaries(windows, np.arange(len(texts) + 1) * count * WINDOW)]

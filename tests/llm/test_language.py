@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import jobs
-from playmart.llm.byte_cnn import WINDOW, ByteNetwork
-from playmart.llm.language import train_language_model
+from playmart.llm.byte_cnn import STRIDE, WIDTHS, WINDOW, ByteNetwork
+from playmart.llm.language import LanguageModel, train_language_model
 from tests.llm.support import ODD_TEXTS, documents, rows_by_id
 from tests.support import data_dir, frame
 
@@ -26,6 +26,17 @@ def test_gradients_match_finite_differences():
         assert abs((loss() - before) / 1e-3 - gradient[at]) < 0.02 * abs(gradient[at])
 
 
+def test_the_forward_pass_equals_plain_loops():
+    rng = np.random.default_rng(0)
+    network, window = ByteNetwork.random(3, 2, rng), rng.integers(256, size=WINDOW)
+    strongest = []
+    for weights in network.filters.T:
+        grams = (window[at : at + max(WIDTHS)] for at in range(STRIDE))
+        strongest.append(max(0, *(network.embedding[gram].ravel() @ weights for gram in grams)))
+    odds = np.exp(np.array(strongest) @ network.output)
+    assert np.allclose(network.probabilities(window[None]), odds / odds.sum(), atol=1e-5)
+
+
 def test_held_out_accuracy(spark):
     folder = data_dir("sf0.01")
     truth = jobs.read_table(spark, folder, "documents")
@@ -56,6 +67,23 @@ def test_copies_and_texts_without_letters_do_not_thin_the_sample(spark, filler):
     np.testing.assert_equal(vars(found.network), vars(wanted.network))
 
 
+def test_training_sees_every_part_of_a_long_text(spark):
+    parts = {"ab": ["aba ", "cdc ", "efe ", "ghg "], "xy": ["xyx ", "uvu ", "sts ", "qrq "]}
+    texts = ["".join(word * 5000 for word in words) for words in parts.values()]
+    model = train_language_model(frame(spark, text=texts, lang=list(parts)), steps=120)
+    asked = [word * 30 for words in parts.values() for word in words]
+    found = rows_by_id(model.identify(documents(spark, asked)))
+    assert [row["lang_pred"] for row in found] == ["ab"] * 4 + ["xy"] * 4
+    assert min(row["score"] for row in found) > 0.9
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    weights = vars(ByteNetwork.random(2, 2, np.random.default_rng(0))).values()
+    undecided = LanguageModel(("ab", "xy"), ByteNetwork(*map(np.zeros_like, weights)))
+    row = undecided.identify(documents(spark, ["words"])).first()
+    assert (row.lang_pred, row.score) == ("ab", 0.5)
+
+
 def test_nothing_to_learn_from(spark):
     nothing = documents(spark, []).withColumn("lang", F.lit("en"))
     model = train_language_model(nothing)
