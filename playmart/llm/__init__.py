@@ -1,7 +1,7 @@
 """Operators that turn a raw corpus into training data for language models.
 
 Nothing else in the library depends on this package. Its functions travel to the executors with
-their tasks, so only NumPy, PyArrow, xxhash and the tokenizer libraries must be installed there.
+their tasks, so only the libraries that they call must be installed there.
 
 All operators treat a null text as empty, return no rows for no rows, and ignore columns that they
 do not name. Where they add columns, these replace input columns of the same name.

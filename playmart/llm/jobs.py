@@ -1,7 +1,8 @@
 """The corpus operators as jobs over a folder of Parquet tables, with production settings.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality)
-and ``embeddings`` (vec_id, embedding, label), each as ``<table>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text), each as
+``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from playmart.llm.batches import text_of
 from playmart.llm.embedding_dedup import similar_vectors
 from playmart.llm.jaccard import similar_documents
 from playmart.llm.language import train_language_model
+from playmart.llm.lexical_search import index_documents
+from playmart.llm.licence_scan import CORE_PHRASES, scan_licences
 from playmart.llm.packing import pack_sequences
 from playmart.llm.piece_codec import decode_pieces, encode_pieces
 from playmart.llm.quality import QualityModel, train_quality_model
@@ -65,9 +68,8 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word windows, and a digest of the rest."""
-    words = F.btrim(F.regexp_replace("kept", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return remove_repeated_passages(_texts(spark, data_dir), PASSAGE_WORDS).select(
-        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", words_digest("kept").alias("kept_sha256")
     )
 
 
@@ -103,6 +105,33 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(5, 0).alias("held_out"), "score", "predicted")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item, where leaked items show up."""
+    index = index_documents(_texts(spark, data_dir))
+    return index.search(read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels and terms, and where the three core phrases stand in it."""
+    core = F.filter("notices", lambda notice: notice["phrase"].isin(*CORE_PHRASES))
+    core_labels = F.array_sort(F.array_distinct(F.flatten("core.labels")))
+    return (
+        scan_licences(_texts(spark, data_dir))
+        .withColumn("core", core)
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("core").cast("long").alias("n_base"),
+            F.array_min("core.word").alias("first_word"),
+            F.array_max("core.word").alias("last_word"),
+            F.array_join(core_labels, ",").alias("base_labels"),
+            F.array_join("labels", ",").alias("labels"),
+            "score",
+            "terms",
+        )
+    )
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """The quality model for ``docs``, from the folder's labels that are not held out."""
     return train_quality_model(docs, read_table(spark, data_dir, "labels").where(~_in_fold(5, 0)))
@@ -113,6 +142,12 @@ def sequence_pieces(docs: DataFrame) -> DataFrame:
     return token_pieces(docs, tokenizer_file(BYTE_BPE_FILE), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
+def words_digest(text_col: str) -> Column:
+    """The SHA-256 of a text's words joined by single spaces, which ignores its layout."""
+    spaced = F.regexp_replace(text_col, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return F.sha2(F.btrim(spaced), 256)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

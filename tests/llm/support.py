@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,27 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def terms_in(text: str | None) -> list[str]:
+    folded = (text or "").encode().lower().decode()
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded)
+
+
+def plain_runs(words: list[str], min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """Start, length and period of each run, by comparing the words at every distance in turn."""
+    codes, periods = np.unique([repr(word) for word in words], return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=0, append=0))
+        for start, end in edges.reshape(-1, 2).tolist():
+            if end - start + period >= max(min_words, min_repeats * period):
+                periods.setdefault((start, end - start + period), period)
+    return sorted(((*span, q) for span, q in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def kept_words(words: list[str], runs: list[tuple]) -> list[str]:
+    dropped = {n for start, length, period in runs for n in range(start + period, start + length)}
+    return [word for n, word in enumerate(words) if n not in dropped]
+
+
 def invented_words(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}" for _ in range(count)]
 
