@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for ``path``, with the session's settings."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _hadoop_class(spark, "Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(settings), hadoop_path
 
@@ -38,6 +38,30 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     hadoop.mkdirs(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that the library keeps; none if it does not exist."""
+    hadoop, path = resolve(spark, folder)
+    if not hadoop.exists(path):
+        return []
+    # One text for all entries, since every call into the JVM is a round trip.
+    paths = _hadoop_class(spark, "FileUtil").stat2Paths(hadoop.listStatus(path))
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.findall(r"/([^/]*?)(?:,[\w+.-]+:(?=/)|\}\Z)", listed)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing lies yet, in the same file system."""
+    hadoop, path = resolve(spark, source)
+    if not hadoop.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, through this process."""
+    places = (*resolve(spark, source), *resolve(spark, target))
+    _hadoop_class(spark, "FileUtil").copy(*places, False, places[0].getConf())
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file. A note with text appears under its name only once it is complete."""
     hadoop, final = resolve(spark, path)
@@ -65,3 +89,7 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under ``folder``."""
     hadoop, path = resolve(spark, folder)
     return hadoop.getContentSummary(path).getLength() if hadoop.exists(path) else 0
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

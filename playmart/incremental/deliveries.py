@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import DAY_MS, FIRST_MS, LAST_MS, utc_day_number
+from playmart.functions.times import DAY_MS, FIRST_MS, LAST_MS, start_time, utc_day_number
 from playmart.operators.joins import without_rows
 from playmart.tables import distinct_values
 
@@ -38,6 +38,18 @@ def on_days(days: Iterable[int | None], margin_ms: int = 0) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def seconds_on_days(days: Iterable[int | None]) -> Column:
+    """Like ``on_days``, for the ``start_time`` that the star files an event under."""
+    ranges = (
+        F.col("start_time").between(
+            start_time(F.lit(max(first * DAY_MS, FIRST_MS))),
+            start_time(F.lit(min((last + 1) * DAY_MS, LAST_MS))),
+        )
+        for first, last in day_ranges(set(days) - {None})
+    )
+    return reduce(or_, ranges, F.lit(False))
+
+
 def unseen_events(delivery: DataFrame, history: DataFrame) -> DataFrame:
     """The distinct records of ``delivery`` that ``history`` lacks, however old they are.
 

@@ -6,25 +6,15 @@ unseen records and the dimension rows that are missing, and repairs the facts of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from playmart.incremental import dimensions, facts
+from playmart.incremental.extension import append_missing
 from playmart.operators.joins import without_rows
 from playmart.plans import staging, star
 from playmart.scratch import Scratch
 from playmart.sources.dataset import Delivery
 from playmart.sources.json_records import good_rows
-from playmart.tables import TableSpec, Warehouse
-from playmart.tables.schema import (
-    ARTISTS,
-    CORE_TABLES,
-    REJECTED_LOG_LINES,
-    REJECTED_SONG_FILES,
-    SONGS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    USERS,
-)
+from playmart.tables import Warehouse
+from playmart.tables.schema import ARTISTS, CORE_TABLES, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
 
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery, load_id: str) -> None:
@@ -39,19 +29,16 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, load_id: str) -> No
     with Scratch(spark) as scratch:
         log = scratch.store(staging.parse_log(delivery.log_records(spark), delivery.log_paths))
         songs = scratch.store(staging.parse_songs(delivery.song_records(spark)))
-        warehouse.replace_load(REJECTED_SONG_FILES, staging.bad_records(songs), songs_load)
+        bad_lines, bad_songs = map(staging.bad_records, (log, songs))
+        staging.keep_rejects(warehouse, STAGING_SONGS, bad_songs, staging.SONG_PATHS, songs_load)
         unseen_songs = scratch.store(without_rows(good_rows(songs), warehouse.read(STAGING_SONGS)))
         facts.rematch_late_catalog(warehouse, unseen_songs, songs_load)
-        warehouse.replace_load(REJECTED_LOG_LINES, staging.bad_records(log), log_load)
+        staging.keep_rejects(warehouse, STAGING_EVENTS, bad_lines, delivery.log_paths, log_load)
         facts.merge_songplays(warehouse, good_rows(log), log_load)
 
     new_songs = warehouse.read_load(STAGING_SONGS, songs_load)
     new_events = warehouse.read_load(STAGING_EVENTS, log_load)
-    _append_missing(warehouse, SONGS, star.build_songs(new_songs), songs_load)
-    _append_missing(warehouse, ARTISTS, star.build_artists(new_songs), songs_load)
-    _append_missing(warehouse, USERS, star.build_users(new_events), log_load)
+    append_missing(warehouse, SONGS, star.build_songs(new_songs), songs_load)
+    append_missing(warehouse, ARTISTS, star.build_artists(new_songs), songs_load)
+    append_missing(warehouse, USERS, star.build_users(new_events), log_load)
     dimensions.merge_time(warehouse, new_events, log_load)
-
-
-def _append_missing(warehouse: Warehouse, table: TableSpec, rows: DataFrame, load_id: str) -> None:
-    warehouse.append(table, without_rows(rows, warehouse.read(table)), load_id)

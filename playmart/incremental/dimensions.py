@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import listener_events
-from playmart.functions.times import DAY_MS, FIRST_MS, LAST_MS, start_time
-from playmart.incremental.deliveries import day_ranges, days_of
+from playmart.incremental.deliveries import days_of, seconds_on_days
 from playmart.operators.rows import count_copies, first_per_group, nulls_last
 from playmart.plans import star
 from playmart.scratch import Scratch
@@ -121,14 +117,7 @@ def merge_time(warehouse: Warehouse, events: DataFrame, load_id: str | None = No
 
 def missing_seconds(events: DataFrame, time: DataFrame) -> DataFrame:
     """The rows that ``time`` lacks for ``events``. Only the events' own days of it are read."""
-    ranges = (
-        F.col("start_time").between(
-            start_time(F.lit(max(first * DAY_MS, FIRST_MS))),
-            start_time(F.lit(min((last + 1) * DAY_MS, LAST_MS))),
-        )
-        for first, last in day_ranges(set(days_of(events)) - {None})
-    )
-    known = time.where(reduce(or_, ranges, F.lit(False))).select("start_time")
+    known = time.where(seconds_on_days(days_of(events))).select("start_time")
     missing = star.event_times(events).dropna().join(known, "start_time", "left_anti")
     return star.with_calendar(missing)
 

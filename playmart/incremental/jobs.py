@@ -9,25 +9,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.analytics import star_sql
 from playmart.functions.times import midnight_ms
 from playmart.incremental import (
     daily_summary,
     delivery_load,
     dimensions,
+    extension,
     facts,
     level_history,
+    repair,
+    replay,
     retention,
     withdrawal,
 )
+from playmart.operators.rows import union_all
 from playmart.plans import etl, star
 from playmart.plans.jobs import BUSINESS_KEYS
-from playmart.scratch import materialize
+from playmart.scratch import Scratch, materialize
 from playmart.sources.dataset import Dataset
 from playmart.tables import LOAD_ID, TableSpec, Warehouse
 from playmart.tables.schema import (
+    ARTISTS,
     CORE_TABLES,
     FACT_COLUMNS,
+    REJECTED_LOG_LINES,
+    REJECTED_SONG_FILES,
     SONGPLAYS,
+    SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
     STAGING_TABLES,
@@ -37,6 +46,7 @@ from playmart.tables.schema import (
 
 HISTORY = "history"
 DELIVERY = "delivery"
+LATE_SONGS = "late-songs"
 KEEP_SINCE = date(2021, 1, 1)
 
 
@@ -164,10 +174,53 @@ def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     after = etl.key_counts(warehouse, CORE_TABLES, BUSINESS_KEYS).select(
         "table_name", F.col("n_rows").alias("n_after"), "n_keys"
     )
-    matched = warehouse.read(SONGPLAYS).agg(
-        F.lit(SONGPLAYS.name).alias("table_name"), F.count("song_id").alias("n_matched")
-    )
-    return before.join(after, "table_name").join(matched, "table_name", "left")
+    return etl.with_matched_facts(warehouse, before.join(after, "table_name"))
+
+
+def repair_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the star after a second load that doubled some tables and never reached the others."""
+    warehouse, data = Warehouse.temporary(spark), Dataset(spark, data_dir)
+    runs = ((data.events, data.songs, None), (data.next_events, data.next_songs, USERS.name))
+    for events, songs, stop_after in runs:
+        warehouse.append(STAGING_EVENTS, events)
+        warehouse.append(STAGING_SONGS, songs)
+        etl.populate_star(warehouse, *map(warehouse.read, STAGING_TABLES), stop_after=stop_after)
+    return repair.repair_star(warehouse)
+
+
+def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw delivery, recover its rejects with unfit numbers, and count the change."""
+    warehouse = Warehouse.temporary(spark)
+    etl.run_etl(warehouse, Dataset(spark, data_dir).delivery())
+    tables = (*CORE_TABLES, REJECTED_LOG_LINES, REJECTED_SONG_FILES)
+    sizes = _size_change(warehouse, tables, partial(replay.replay_rejects, warehouse))
+    short_names = {REJECTED_LOG_LINES.name: "log_rejects", REJECTED_SONG_FILES.name: "song_rejects"}
+    named = sizes.replace(short_names, subset="table_name")
+    return etl.with_matched_facts(warehouse, named.toDF("table_name", "n_before", "n_after"))
+
+
+def star_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask one SQL question of the star after a load, after a withdrawal and after a rematch."""
+    warehouse, data = Warehouse.temporary(spark), Dataset(spark, data_dir)
+
+    def load() -> None:
+        warehouse.append(STAGING_EVENTS, data.events, HISTORY)
+        warehouse.append(STAGING_SONGS, data.songs, HISTORY)
+        warehouse.append(STAGING_EVENTS, data.next_events, DELIVERY)
+        etl.populate_star(warehouse, *map(warehouse.read, STAGING_TABLES))
+
+    def rematch() -> None:
+        facts.rematch_late_catalog(warehouse, data.next_songs, LATE_SONGS)
+        for table, build in ((SONGS, star.build_songs), (ARTISTS, star.build_artists)):
+            extension.append_missing(warehouse, table, build(data.next_songs), LATE_SONGS)
+
+    withdraw = partial(withdrawal.withdraw_delivery, warehouse, DELIVERY)
+    answers = []
+    for stage, change in enumerate((load, withdraw, rematch), start=1):
+        change()
+        answer = star_sql.query_star(spark, warehouse.location, star_sql.FACTS_BY_LEVEL)
+        answers.append(Scratch(spark).store(answer.select(F.lit(stage).alias("stage"), "*")))
+    return union_all(answers)
 
 
 def _size_change(

@@ -1,120 +1,120 @@
 """Taking one bad delivery out of the warehouse after later ones have been loaded.
 
-A staged row lies in the folder of the load that brought it, which is how its delivery is known.
+Every staged row names its delivery, wherever merges and compaction have moved it. The star's
+history says which results it holds; each is made what it would have been without the delivery.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.numbers import int_div
-from playmart.functions.times import start_time
+from playmart.functions.times import SECOND_MS, start_time
+from playmart.incremental.deliveries import days_of, on_days, seconds_on_days
 from playmart.incremental.facts import PLAY_COLUMNS
+from playmart.incremental.repair import due_rows, mend
 from playmart.matching.exact import listed_durations
-from playmart.operators.joins import join_skewed, without_rows
-from playmart.operators.ordered import VALUES_PER_BLOCK, with_position
-from playmart.operators.rows import count_copies, repeat_rows
+from playmart.operators.joins import join_skewed
+from playmart.operators.rows import literal_rows, union_all
 from playmart.plans import star
+from playmart.plans.history import StarHistory, note_undone
 from playmart.scratch import Scratch
-from playmart.tables import LOAD_ID, TableSpec, Warehouse
-from playmart.tables.schema import (
-    ARTISTS,
-    FACT_COLUMNS,
-    SONGPLAYS,
-    SONGS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    STAGING_TABLES,
-    TIME,
-    USERS,
-)
+from playmart.tables import DELIVERY, TableSpec, Warehouse
+from playmart.tables.schema import CORE_TABLES, REJECTS, SONGPLAYS, STAGING_TABLES, STAR_TABLES
 
 
 class UnknownDeliveryError(LookupError):
-    """A delivery cannot be withdrawn, because staging cannot tell which rows are its own."""
+    """A delivery cannot be withdrawn, because nothing was staged under its name."""
 
 
 def withdraw_delivery(warehouse: Warehouse, load_id: str) -> None:
-    """Leave staging and the star as if the load ``load_id`` had never been staged.
+    """Leave staging and the star as if the load ``load_id`` had never been made.
 
-    Records that another load staged too keep those copies, a play that loses all its matches gets
-    one fact with null ids, and the facts that stay keep their ids. The reject tables are left as
-    the record of what was sent. The id stays taken, so a corrected delivery needs a new one.
+    If that load appended a whole result to the star, the result goes too. Records that another load
+    staged as well keep those copies, a play that loses all its matches gets one fact with null ids,
+    and the facts that stay keep their ids. The load's bad records leave the reject tables, so that
+    no replay brings them back. The id stays taken, so a corrected delivery needs a new one.
 
     Staging is emptied last, since it shows what is left to do. After a failure, call this again;
     once it has finished, doing so changes nothing.
     """
-    correction = f"{load_id}.withdrawn"
-    if not warehouse.holds(SONGPLAYS, correction):
-        _require_own_folders(warehouse, load_id)
-    events, songs = (warehouse.read_load(table, load_id) for table in STAGING_TABLES)
-    if events.isEmpty() and songs.isEmpty():
-        return
-    other_events = _other_loads(warehouse, STAGING_EVENTS, load_id)
-    other_songs = _other_loads(warehouse, STAGING_SONGS, load_id)
-
-    played = star.storable_plays(other_events)
-    rematched = star.match_catalogue(played, listed_durations(songs), "left_semi")
-    touched = star.storable_plays(events).unionByName(rematched.select(*events.columns))
-    _correct_facts(warehouse, touched, played, other_songs, correction)
-
-    for table, build, withdrawn, others in (
-        (USERS, star.build_users, events, other_events),
-        (SONGS, star.build_songs, songs, other_songs),
-        (ARTISTS, star.build_artists, songs, other_songs),
-        (TIME, star.event_times, events, other_events),
-    ):
-        warehouse.delete(table, without_rows(build(withdrawn), build(others)), nulls_match=True)
-    for table, rows in zip(STAGING_TABLES, (events, songs)):
-        if not rows.isEmpty():
-            warehouse.empty_load(table, load_id)
-
-
-def _require_own_folders(warehouse: Warehouse, load_id: str) -> None:
-    holders = [table for table in STAGING_TABLES if warehouse.holds(table, load_id)]
-    if not holders:
+    history = StarHistory.of(warehouse)
+    if load_id not in history.staged:
         raise UnknownDeliveryError(f"no load called {load_id} has been staged")
-    if any(warehouse.is_merged(table, load_id) for table in holders):
-        raise UnknownDeliveryError(f"the load {load_id} has been merged with others")
-
-
-def _other_loads(warehouse: Warehouse, table: TableSpec, load_id: str) -> DataFrame:
-    return warehouse.scan(table).where(F.col(LOAD_ID) != load_id).select(*table.columns)
-
-
-def _correct_facts(
-    warehouse: Warehouse, touched: DataFrame, played: DataFrame, catalogue: DataFrame, load_id: str
+    warehouse.create(*CORE_TABLES)
+    events, songs = map(warehouse.scan, STAGING_TABLES)
+    if load_id in history.runs:
+        for table in STAR_TABLES:
+            results = _results_without(warehouse, history, table, load_id)
+            mend(warehouse, table, _due(table, events, songs, results))
+        note_undone(warehouse, load_id)
+    elif not all(_sent(rows, [load_id]).isEmpty() for rows in (events, songs)):
+        for table in filter(warehouse.commits, STAR_TABLES):
+            results = _results_without(warehouse, history, table, load_id)
+            if table is SONGPLAYS:
+                _mend_touched_facts(warehouse, events, songs, results, load_id)
+            else:
+                mend(warehouse, table, _due(table, events, songs, results))
+    for table in filter(warehouse.exists, (*REJECTS.values(), *STAGING_TABLES)):
+        _take_out(warehouse, table, load_id)
+
+
+def _sent(staged: DataFrame, deliveries: Iterable[str]) -> DataFrame:
+    return staged.where(F.col(DELIVERY).isin(sorted(deliveries)))
+
+
+def _results_without(
+    warehouse: Warehouse, history: StarHistory, table: TableSpec, load_id: str
+) -> list[frozenset[str]]:
+    """A run that stopped short of the table is not in it. Rows without a history are one result."""
+    absent = {load_id, *(history.runs.keys() - warehouse.commits(table))}
+    results = history.without_runs(absent).results() if history.is_known else [history.staged]
+    return [deliveries - {load_id} for deliveries in results]
+
+
+def _due(
+    table: TableSpec, events: DataFrame, songs: DataFrame, results: list[frozenset[str]]
+) -> DataFrame:
+    return union_all(
+        due_rows(table, _sent(events, deliveries), _sent(songs, deliveries))
+        for deliveries in results or [()]
+    )
+
+
+def _mend_touched_facts(
+    warehouse: Warehouse,
+    events: DataFrame,
+    songs: DataFrame,
+    results: list[frozenset[str]],
+    load_id: str,
 ) -> None:
-    """Make the stored facts of the ``touched`` plays those that ``played`` and ``catalogue`` give.
+    """Mend the facts of the load's plays and of those that its songs match, on their days alone.
 
     Facts do not keep a play's title, so all plays that look like a touched one are matched again.
-    Of equal facts the oldest stay. Only the difference is written: new facts and retracted ids.
+    They are found by a hash, whose collisions only have more plays checked.
     """
-    fact = F.struct(*FACT_COLUMNS).alias("fact")
-    timed = {"start_time": start_time(F.col("ts"))}
+    look = F.xxhash64(*PLAY_COLUMNS).alias("look")
+    played = star.storable_plays(events).withColumn("start_time", start_time(F.col("ts")))
+    rematched = star.match_catalogue(played, listed_durations(_sent(songs, [load_id])), "left_semi")
     with Scratch(warehouse.spark) as scratch:
-        scope = scratch.store(_with_look(touched.withColumns(timed)).select("look").distinct())
-
-        def in_scope(rows: DataFrame) -> DataFrame:
-            return join_skewed(_with_look(rows), scope, "look", "left_semi")
+        touched = scratch.store(_sent(played, [load_id]).union(rematched).select("ts", look))
+        days, looks = days_of(touched), touched.select("look").distinct()
 
-        due = star.match_facts(in_scope(played.withColumns(timed)), catalogue)
-        due = scratch.store(due.groupBy(fact).agg(F.sum("n_facts").alias("n_due")))
-        held = scratch.store(in_scope(warehouse.read(SONGPLAYS)).select(fact, "songplay_id"))
+        def alike(rows: DataFrame) -> DataFrame:
+            return join_skewed(rows.select("*", look), looks, "look", "left_semi").drop("look")
 
-        tallied = due.join(count_copies(held.select("fact"), "n_held"), "fact", "left")
-        n_missing = F.col("n_due") - F.coalesce("n_held", F.lit(0))
-        missing = repeat_rows(tallied.select("fact.*", n_missing.alias("n_missing")), "n_missing")
-        warehouse.append(SONGPLAYS, missing, load_id)
+        plays = scratch.store(alike(played.where(on_days(days, SECOND_MS))))
+        held = scratch.store(alike(warehouse.read(SONGPLAYS).where(seconds_on_days(days))))
+        mend(warehouse, SONGPLAYS, _due(SONGPLAYS, plays, songs, results), held)
 
-        block = int_div(F.col("songplay_id"), VALUES_PER_BLOCK)
-        numbered = with_position(held, ["fact"], block, ["songplay_id"], "position")
-        is_surplus = F.col("position") > F.coalesce("n_due", F.lit(0))
-        surplus = join_skewed(numbered, due, "fact", "left").where(is_surplus)
-        warehouse.retract(SONGPLAYS, surplus.select("songplay_id"), load_id)
 
-
-def _with_look(rows: DataFrame) -> DataFrame:
-    """Add a hash of what a fact keeps of its play. A collision only has more plays checked."""
-    return rows.withColumn("look", F.xxhash64(*PLAY_COLUMNS))
+def _take_out(warehouse: Warehouse, table: TableSpec, load_id: str) -> None:
+    """The load's own folder is simply emptied. Folders that it shares are rewritten."""
+    if _sent(warehouse.scan(table), [load_id]).isEmpty():
+        return
+    if load_id in warehouse.loads(table):
+        warehouse.empty_load(table, load_id)
+    if not _sent(warehouse.scan(table), [load_id]).isEmpty():
+        warehouse.delete(table, literal_rows(warehouse.spark, [(load_id,)], {DELIVERY: "string"}))

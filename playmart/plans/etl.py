@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.rows import literal_rows, union_all
-from playmart.plans import staging, star
+from playmart.plans import history, staging, star
 from playmart.sources import json_records
 from playmart.sources.dataset import Delivery
 from playmart.tables import LOAD_ID, TableSpec, Warehouse, new_load_id
@@ -59,12 +59,21 @@ def load_songplays(
 
 
 def populate_star(
-    warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, load_id: str | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    catalogue: DataFrame,
+    load_id: str | None = None,
+    stop_after: str | None = None,
 ) -> None:
-    """Append to the fact table and then to the four dimensions."""
+    """Append to the fact table and then to the four dimensions, or up to ``stop_after``.
+
+    A later withdrawal takes ``events`` and ``catalogue`` to have been all that is staged by now.
+    """
     load_id = load_id or new_load_id()
-    for step in _star_steps(warehouse, lambda: events, lambda: catalogue, load_id).values():
+    for name, step in _star_steps(warehouse, lambda: events, lambda: catalogue, load_id).items():
         step()
+        if name == stop_after:
+            break
 
 
 def run_etl(
@@ -149,6 +158,14 @@ def key_counts(
     return union_all(counts)
 
 
+def with_matched_facts(warehouse: Warehouse, report: DataFrame) -> DataFrame:
+    """Add ``n_matched`` to a report by ``table_name``: for songplays, its facts with a song id."""
+    matched = warehouse.read(SONGPLAYS).agg(
+        F.lit(SONGPLAYS.name).alias("table_name"), F.count("song_id").alias("n_matched")
+    )
+    return report.join(matched, "table_name", "left")
+
+
 def stored_columns(warehouse: Warehouse, tables: tuple[TableSpec, ...]) -> DataFrame:
     """The data columns that the catalog holds for each table, with the table's row count."""
     described = []
@@ -172,8 +189,14 @@ def _star_steps(
     load_id: str,
 ) -> dict[str, Callable[[], None]]:
     """One commit per star table. Staging is opened late, after the steps that fill it."""
+
+    def load_facts() -> None:
+        if not warehouse.holds(SONGPLAYS, load_id):
+            history.note_run(warehouse, load_id)
+            load_songplays(warehouse, events(), catalogue(), load_id)
+
     return {
-        SONGPLAYS.name: lambda: load_songplays(warehouse, events(), catalogue(), load_id),
+        SONGPLAYS.name: load_facts,
         USERS.name: lambda: warehouse.append(USERS, star.build_users(events()), load_id),
         SONGS.name: lambda: warehouse.append(SONGS, star.build_songs(catalogue()), load_id),
         ARTISTS.name: lambda: warehouse.append(ARTISTS, star.build_artists(catalogue()), load_id),

@@ -127,10 +127,10 @@ def rerun_etl_appends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load after the fact table, restart it twice, and show which run committed what."""
-    warehouse, delivery = Warehouse.temporary(spark), Dataset(spark, data_dir).delivery()
+    location, delivery = Warehouse.temporary(spark).location, Dataset(spark, data_dir).delivery()
     for stop_after in (SONGPLAYS.name, None, None):
-        restarted = Warehouse(spark, warehouse.database)
-        etl.run_etl(restarted, delivery, load_id="delivery", stop_after=stop_after)
+        warehouse = Warehouse.at(spark, location)
+        etl.run_etl(warehouse, delivery, load_id="delivery", stop_after=stop_after)
     runs = warehouse.read(LOAD_HISTORY).drop(LOAD_ID).toDF("table_name", "committed_in_run")
     loads = [(table.name, len(warehouse.loads(table))) for table in CORE_TABLES]
     commits = literal_rows(spark, loads, {"table_name": "string", "n_commits": "int"})

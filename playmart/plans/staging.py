@@ -1,27 +1,29 @@
 """Bulk loads of raw JSON into the staging tables.
 
-The JSON is parsed once, into a scratch table. Good rows and rejects are then copied from there.
+The JSON is parsed once and written once, into a folder per verdict. The folder of good rows then
+becomes the load, and only the few rejects are read again.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from playmart import filesystem
 from playmart.operators.joins import join_skewed
 from playmart.scratch import Scratch, materialize
 from playmart.sources import json_records, raw
 from playmart.sources.dataset import Delivery
 from playmart.sources.json_records import is_bad, is_good
-from playmart.tables import TableSpec, Warehouse, new_load_id
-from playmart.tables.schema import (
-    REJECTED_LOG_LINES,
-    REJECTED_SONG_FILES,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-)
+from playmart.tables import DELIVERY, LOAD_ID, TableSpec, Warehouse, new_load_id
+from playmart.tables.schema import REJECTED_LOG_LINES, REJECTS, STAGING_EVENTS, STAGING_SONGS
+
+SONG_PATHS = tuple(json_records.paths_by_name(STAGING_SONGS.schema))
+# With these encodings, the consecutive positions of lines take next to no room.
+DELTA_ENCODING = {"parquet.writer.version": "v2"}
 
 
 class BadRecordError(ValueError):
@@ -38,14 +40,12 @@ class BadRecordError(ValueError):
 
 def parse_log(records: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Check and type raw log lines, mapping fields by the path list."""
-    return json_records.parse_records(raw.with_positions(records), STAGING_EVENTS.schema, paths)
+    return json_records.parse_records(records, STAGING_EVENTS.schema, paths)
 
 
 def parse_songs(records: DataFrame) -> DataFrame:
     """Check and type raw catalogue records, mapping keys to the columns of the same name."""
-    schema = STAGING_SONGS.schema
-    paths = json_records.paths_by_name(schema)
-    return json_records.parse_records(raw.with_positions(records), schema, paths)
+    return json_records.parse_records(records, STAGING_SONGS.schema, SONG_PATHS)
 
 
 def traced_rows(parsed: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def load_log_events(
     Bad lines go to rejected_log_lines. With ``strict``, one bad line fails the whole load instead.
     """
     json_records.check_path_list(delivery.log_paths, STAGING_EVENTS.schema)
-    parsed = parse_log(delivery.log_records(warehouse.spark), delivery.log_paths)
-    _load(warehouse, parsed, STAGING_EVENTS, REJECTED_LOG_LINES, load_id, strict)
+    records = delivery.log_records(warehouse.spark)
+    stage_records(warehouse, STAGING_EVENTS, records, delivery.log_paths, load_id, strict)
 
 
 def load_song_catalog(
@@ -78,8 +78,8 @@ def load_song_catalog(
 
     Bad files go to rejected_song_files. With ``strict``, one bad file fails the whole load instead.
     """
-    parsed = parse_songs(delivery.song_records(warehouse.spark))
-    _load(warehouse, parsed, STAGING_SONGS, REJECTED_SONG_FILES, load_id, strict)
+    records = delivery.song_records(warehouse.spark)
+    stage_records(warehouse, STAGING_SONGS, records, SONG_PATHS, load_id, strict)
 
 
 def load_whole_files(
@@ -103,34 +103,64 @@ def load_whole_files(
         warehouse.append(STAGING_EVENTS, traced_rows(accepted), load_id)
 
         sizes = parsed.groupBy("file_path").agg(F.count_if(is_good() | is_bad()).alias("n_records"))
+        staged = warehouse.scan(STAGING_EVENTS).where(F.col(DELIVERY) == load_id)
+        stored = staged.groupBy("file_path").agg(F.count("*").alias("n_loaded"))
         loaded = F.col("n_bad").isNull()
-        report = sizes.join(failures, "file_path", "left").select(
+        report = sizes.join(failures, "file_path", "left").join(stored, "file_path", "left").select(
             "file_path",
             "n_records",
             F.coalesce("n_bad", F.lit(0)).alias("n_bad"),
             "first_bad_line",
             F.when(loaded, "loaded").otherwise("failed").alias("status"),
-            F.when(loaded, F.col("n_records")).otherwise(0).alias("n_loaded"),
+            F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"),
         )
         return materialize(report)
 
 
-def _load(
+def stage_records(
     warehouse: Warehouse,
-    parsed: DataFrame,
     table: TableSpec,
-    rejects: TableSpec,
-    load_id: str | None,
-    strict: bool,
+    records: DataFrame,
+    paths: Sequence[str],
+    load_id: str | None = None,
+    strict: bool = False,
 ) -> None:
-    load_id = load_id or new_load_id()
+    """Append raw ``records`` to a staging table as one load, and its bad ones to the rejects.
+
+    With ``strict``, a bad record raises ``BadRecordError`` and nothing is left behind.
+    """
+    spark, load_id = warehouse.spark, load_id or new_load_id()
     if warehouse.holds(table, load_id):
         return
-    with Scratch(warehouse.spark) as scratch:
-        parsed = scratch.store(parsed)
-        bad = bad_records(parsed)
+    parsed = json_records.parse_records(records.drop("delivered_at"), table.schema, paths)
+    flat = parsed.select("row.*", "*", F.lit(load_id).alias(DELIVERY)).drop("row")
+    with warehouse.scratch() as scratch:
+        folder = scratch.new_path()
+        flat.write.options(**DELTA_ENCODING).parquet(folder, partitionBy="verdict")
+        written = spark.read.schema(flat.schema).parquet(filesystem.escape_glob(folder))
+        verdicts = {name.removeprefix("verdict=") for name in filesystem.names_in(spark, folder)}
+        bad = bad_records(written if verdicts & set(json_records.FAULTS) else written.limit(0))
         if not strict:
-            warehouse.replace_load(rejects, bad, load_id)
+            keep_rejects(warehouse, table, bad, paths, load_id)
         elif first := bad.drop("text").orderBy("file_path", "line_no").first():
             raise BadRecordError(table.name, first)
-        warehouse.append(table, traced_rows(parsed), load_id)
+        warehouse.adopt(table, f"{folder}/verdict={json_records.GOOD}", load_id)
+
+
+def keep_rejects(
+    warehouse: Warehouse, table: TableSpec, bad: DataFrame, paths: Sequence[str], load_id: str
+) -> None:
+    """Store the ``bad_records`` of a load into ``table``, with all that a replay needs."""
+    origin = {"json_paths": json.dumps(list(paths)), "staging_life": warehouse.life_of(table)}
+    traced = bad.withColumns({name: F.lit(value) for name, value in origin.items()})
+    warehouse.replace_load(REJECTS[table.name], traced, load_id)
+
+
+def current_rejects(warehouse: Warehouse, table: TableSpec) -> DataFrame:
+    """The rejects of the loads that a staging table holds, so none from before its last reset."""
+    rejects = REJECTS[table.name]
+    warehouse.create(rejects)
+    unfinished = warehouse.loads(rejects) & warehouse.commits(rejects) - warehouse.commits(table)
+    return warehouse.scan(rejects).where(
+        (F.col("staging_life") == warehouse.life_of(table)) & ~F.col(LOAD_ID).isin(list(unfinished))
+    )

@@ -29,9 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     return (named or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch").rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Make a folder in the shared one that nothing else uses. It goes when the application ends."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """Make an unused folder, by default in the shared one. It goes when the application ends."""
+    folder = f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     hadoop, path = filesystem.resolve(spark, folder)
     hadoop.mkdirs(path)
     hadoop.deleteOnExit(path)
@@ -46,13 +46,17 @@ class Scratch:
     for lazy results to read, until the application ends.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = new_folder(spark, "scratch", parent)
+
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return the written table. The shuffles behind it are freed."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         with _freeing_shuffles(self._spark):
             rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)

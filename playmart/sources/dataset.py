@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.filesystem import has_content
+from playmart.sources.packing import archived_documents, as_lines
 from playmart.sources.raw import ArchiveStore, FileStore, RawStore, stream_parquet
 from playmart.tables import TableSpec, Warehouse
 from playmart.tables.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
@@ -22,7 +23,7 @@ class Delivery:
     """Where a load finds its raw JSON, and how log fields map to columns.
 
     The log has one object per line. The catalogue has one object per file, or one per line if
-    ``song_lines`` is set.
+    ``song_lines`` is set. Its files are read from ``song_archive``, if they were packed there.
     """
 
     log_prefix: str
@@ -30,6 +31,7 @@ class Delivery:
     song_prefix: str
     store: RawStore = FileStore()
     song_lines: bool = False
+    song_archive: str | None = None
 
     def log_records(self, spark: SparkSession) -> DataFrame:
         """The raw lines of the log."""
@@ -37,6 +39,9 @@ class Delivery:
 
     def song_records(self, spark: SparkSession) -> DataFrame:
         """The raw records of the catalogue."""
+        if self.song_archive:
+            packed = archived_documents(spark, self.song_archive, self.song_prefix)
+            return as_lines(packed) if self.song_lines else packed
         read = self.store.lines if self.song_lines else self.store.documents
         return read(spark, self.song_prefix)
 

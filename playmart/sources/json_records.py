@@ -22,6 +22,7 @@ GOOD = "good"
 BLANK = "blank"
 NOT_AN_OBJECT = "not_an_object"
 BAD_VALUE = "bad_value"
+FAULTS = (NOT_AN_OBJECT, BAD_VALUE)
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -130,7 +131,7 @@ def is_good() -> Column:
 
 def is_bad() -> Column:
     """Whether a parsed record has to be rejected. Blank ones are neither good nor bad."""
-    return F.col("verdict").isin(NOT_AN_OBJECT, BAD_VALUE)
+    return F.col("verdict").isin(*FAULTS)
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from playmart.filesystem import escape_glob
-from playmart.sources.hidden_files import find_hidden, visible_copies
+from playmart.sources.listed_files import read_documents, read_lines
+from playmart.sources.listing import list_files
 
 ARCHIVED_LINES = "file_path string, line_no bigint, delivered_at timestamp_ntz, line string"
 ARCHIVED_FILES = "file_path string, delivered_at timestamp_ntz, body string"
@@ -30,64 +31,27 @@ class RawStore(Protocol):
     def documents(self, spark: SparkSession, prefix: str) -> DataFrame:
         """One record per file under ``prefix``, with ``line_no`` 1."""
 
-    def stream_lines(self, spark: SparkSession, prefix: str, files_per_batch: int) -> DataFrame:
-        """``lines`` as a stream that picks up files as they land."""
-
 
 class FileStore:
     """Files on any Hadoop file system, nested folders and hidden names included.
 
-    Only a line feed ends a line; a carriage return just before it is dropped.
-
-    Large files are read in parallel splits, where a task cannot know its line numbers. Lines
-    therefore carry ``split_start`` instead; see ``with_positions`` and ``with_line_numbers``.
+    Executors list them (``listing``) and read them (``listed_files``). A prefix that nothing starts
+    with is an error. Lines have no numbers yet; see ``with_line_numbers``.
     """
 
     def lines(self, spark: SparkSession, prefix: str) -> DataFrame:
-        return _without_return(self._read(spark, prefix, lineSep="\n"))
+        return read_lines(self._files(spark, prefix))
 
     def documents(self, spark: SparkSession, prefix: str) -> DataFrame:
-        files = self._read(spark, prefix, wholetext=True)
-        return files.drop("split_start").withColumn("line_no", _first_line())
-
-    def stream_lines(self, spark: SparkSession, prefix: str, files_per_batch: int) -> DataFrame:
-        """A stream cannot see hidden names, so it refuses to start while there are any."""
-        if hidden := find_hidden(spark, prefix):
-            raise ValueError(f"a stream would skip {', '.join(entry.path for entry in hidden)}")
-        text = _stream_reader(spark, files_per_batch).text(escape_glob(prefix) + "*", lineSep="\n")
-        return _without_return(self._described(text))
-
-    def _read(self, spark: SparkSession, prefix: str, **options: object) -> DataFrame:
-        """Hidden folders are named to the reader; hidden files are read from visible copies."""
-        hidden = find_hidden(spark, prefix)
-        roots = [escape_glob(prefix) + "*", *(escape_glob(h.path) for h in hidden if h.is_folder)]
-        records = self._described(spark.read.text(roots, recursiveFileLookup=True, **options))
-        files = [entry for entry in hidden if not entry.is_folder]
-        if not files:
-            return records
-        folder, originals = visible_copies(spark, files)
-        number = F.element_at(F.split("_metadata.file_path", "/"), -2).cast("long")
-        # A broadcast keeps the lines in the order they were read, which gives them their numbers.
-        copies = (
-            spark.read.text(folder, recursiveFileLookup=True, **options)
-            .select("value", "_metadata", number.alias("number"))
-            .join(F.broadcast(originals), "number")
-        )
-        return records.union(self._described(copies, F.col("uri"), F.col("modified_ms") * 1000))
+        return read_documents(self._files(spark, prefix))
 
     @staticmethod
-    def _described(
-        text: DataFrame, path: Column | None = None, landed: Column | None = None
-    ) -> DataFrame:
-        path = F.col("_metadata.file_path") if path is None else path
-        landed = F.unix_micros("_metadata.file_modification_time") if landed is None else landed
-        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-        return text.select(
-            path.alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.timestamp_add("MICROSECOND", landed, epoch).alias("delivered_at"),
-            F.col("value").alias("text"),
-        )
+    def _files(spark: SparkSession, prefix: str) -> DataFrame:
+        files = list_files(spark, prefix)
+        if files.isEmpty():
+            # Spark tells a mistyped prefix, which it refuses, from an empty folder.
+            spark.read.text(escape_glob(prefix) + "*")
+        return files
 
 
 @dataclass(frozen=True)
@@ -114,10 +78,11 @@ class ArchiveStore:
         return (
             files.where(F.col("file_path").startswith(prefix))
             .withColumnRenamed("body", "text")
-            .withColumn("line_no", _first_line())
+            .withColumn("line_no", F.lit(1).cast("bigint"))
         )
 
     def stream_lines(self, spark: SparkSession, prefix: str, files_per_batch: int) -> DataFrame:
+        """``lines`` as a stream that picks up the table's files as they land."""
         archive = stream_parquet(spark, [self.lines_table], ARCHIVED_LINES, files_per_batch)
         return self._lines(archive, prefix)
 
@@ -138,13 +103,6 @@ def stream_parquet(
     return _stream_reader(spark, files_per_batch).schema(schema).parquet(pattern)
 
 
-def with_positions(records: DataFrame) -> DataFrame:
-    """Note the order in which unnumbered lines were read. Apply it before any filter."""
-    if "line_no" in records.columns:
-        return records
-    return records.withColumn("position", F.monotonically_increasing_id())
-
-
 def with_line_numbers(wanted: DataFrame, records: DataFrame) -> DataFrame:
     """Give ``line_no`` to ``wanted``, a subset of the stored ``records``.
 
@@ -168,13 +126,3 @@ def _stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReade
     return spark.readStream.options(
         recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
     )
-
-
-def _without_return(lines: DataFrame) -> DataFrame:
-    text = F.col("text")
-    shortened = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
-    return lines.withColumn("text", shortened.otherwise(text))
-
-
-def _first_line() -> Column:
-    return F.lit(1).cast("bigint")

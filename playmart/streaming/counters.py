@@ -106,7 +106,7 @@ def hourly_activity(
             if not (untimed := changed.where("hour_start IS NULL")).isEmpty():
                 warehouse.upsert(UNTIMED_ACTIVITY, untimed)
 
-    return runner.start(warehouse, HOURLY_ACTIVITY.name, counts, write_batch, interval, "update")
+    return runner.start(warehouse, [HOURLY_ACTIVITY], counts, write_batch, interval, "update")
 
 
 def current_users(
@@ -134,7 +134,7 @@ def current_users(
     def write_batch(changed: DataFrame, load_id: str) -> None:
         warehouse.upsert(LIVE_USERS, changed)
 
-    return runner.start(warehouse, LIVE_USERS.name, users, write_batch, interval, "update")
+    return runner.start(warehouse, [LIVE_USERS], users, write_batch, interval, "update")
 
 
 def trending_songs(
@@ -172,4 +172,4 @@ def trending_songs(
     played = plays(events).where(F.col("ts").isNotNull() & has_track())
     slide = F.when(is_timed(), floor_div(F.col("ts"), SLIDE_MS))
     stream = played.select(slide.alias("slide"), *TRACK)
-    return runner.start(warehouse, TRENDING_SONGS.name, stream, write_batch, interval)
+    return runner.start(warehouse, [SLIDE_PLAYS], stream, write_batch, interval)

@@ -1,4 +1,4 @@
-"""Streams that append: raw lines to staging, plays to facts, and first copies of records."""
+"""Streams that load: raw files to staging or on to the star, plays to facts, and first copies."""
 
 from __future__ import annotations
 
@@ -10,32 +10,75 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.events import EVENT_IDENTITY, is_play
 from playmart.incremental.deliveries import unseen_events
+from playmart.incremental.extension import carry_into_star
 from playmart.plans import etl, staging
-from playmart.scratch import Scratch
+from playmart.sources.dataset import FILES_PER_BATCH, Delivery
 from playmart.sources.json_records import check_path_list
+from playmart.sources.listed_files import read_documents, read_lines
 from playmart.streaming import runner
+from playmart.streaming.landings import Landing, stage_batch, stage_landings
 from playmart.tables import TableSpec, Warehouse
-from playmart.tables.schema import REJECTED_LOG_LINES, SONGPLAYS, STAGING_EVENTS
+from playmart.tables.schema import (
+    CORE_TABLES,
+    REJECTED_LOG_LINES,
+    REJECTED_PLAYS,
+    SONGPLAYS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+)
 
 DISTINCT_EVENTS = TableSpec(
     "distinct_events", STAGING_EVENTS.types, order_by=("ts", *EVENT_IDENTITY)
 )
 
 
+def follow_delivery(
+    warehouse: Warehouse,
+    delivery: Delivery,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Keep all seven tables current while log and catalogue files land under their prefixes.
+
+    After each batch the star is one result over everything staged, whichever of a play and its song
+    came first. Facts that stay keep their ids, and nothing is dropped for being late.
+    """
+    read_songs = read_lines if delivery.song_lines else read_documents
+    songs = Landing(STAGING_SONGS, delivery.song_prefix, read_songs, staging.SONG_PATHS)
+    landings = [_log_landing(delivery.log_prefix, delivery.log_paths), songs]
+    warehouse.create(*CORE_TABLES)
+
+    def carry(load_id: str) -> None:
+        for table in (*STAR_TABLES, SONGPLAYS.retractions, REJECTED_PLAYS):
+            warehouse.merge_loads(table, keep=load_id)
+        carry_into_star(warehouse, load_id)
+
+    return stage_landings(warehouse, landings, interval, files_per_batch, carry)
+
+
+def ingest_log_files(
+    warehouse: Warehouse,
+    prefix: str,
+    paths: Sequence[str],
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Stage the log files under ``prefix`` as they land, whatever their names and ages."""
+    return stage_landings(warehouse, [_log_landing(prefix, paths)], interval, files_per_batch)
+
+
 def ingest_log(
     warehouse: Warehouse, lines: DataFrame, paths: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
-    """Load raw log ``lines`` as they land: good ones into staging, bad ones into the rejects."""
+    """Load a stream of numbered log ``lines``: good ones to staging, bad ones to the rejects."""
     check_path_list(paths, STAGING_EVENTS.schema)
     warehouse.create(STAGING_EVENTS, REJECTED_LOG_LINES)
 
     def write_batch(batch: DataFrame, load_id: str) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            parsed = scratch.store(staging.parse_log(batch, paths))
-            warehouse.append(REJECTED_LOG_LINES, staging.bad_records(parsed), load_id)
-            warehouse.append(STAGING_EVENTS, staging.traced_rows(parsed), load_id)
+        stage_batch(warehouse, STAGING_EVENTS, batch, paths, load_id)
 
-    return runner.start(warehouse, "ingest_log", lines, write_batch, interval)
+    return runner.start(warehouse, [STAGING_EVENTS], lines, write_batch, interval)
 
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:
@@ -43,7 +86,8 @@ def ingested_files(warehouse: Warehouse) -> DataFrame:
     loaded = warehouse.scan(STAGING_EVENTS).select(
         "file_path", "page", "ts", F.lit(True).alias("ok")
     )
-    rejected = warehouse.read(REJECTED_LOG_LINES).select("file_path", F.lit(False).alias("ok"))
+    rejects = staging.current_rejects(warehouse, STAGING_EVENTS)
+    rejected = rejects.select("file_path", F.lit(False).alias("ok"))
     return (
         loaded.unionByName(rejected, allowMissingColumns=True)
         .groupBy("file_path")
@@ -64,9 +108,11 @@ def load_songplays(
     warehouse.create(SONGPLAYS)
 
     def write_batch(batch: DataFrame, load_id: str) -> None:
+        for table in (SONGPLAYS, REJECTED_PLAYS):
+            warehouse.merge_loads(table, keep=load_id)
         etl.load_songplays(warehouse, batch, catalogue, load_id)
 
-    return runner.start(warehouse, "songplays", events, write_batch, interval)
+    return runner.start(warehouse, [SONGPLAYS], events, write_batch, interval)
 
 
 def dedupe_events(
@@ -84,4 +130,9 @@ def dedupe_events(
         fresh = unseen_events(batch, warehouse.read(DISTINCT_EVENTS))
         warehouse.append(DISTINCT_EVENTS, fresh, load_id)
 
-    return runner.start(warehouse, "dedupe_events", events, write_batch, interval)
+    return runner.start(warehouse, [DISTINCT_EVENTS], events, write_batch, interval)
+
+
+def _log_landing(prefix: str, paths: Sequence[str]) -> Landing:
+    check_path_list(paths, STAGING_EVENTS.schema)
+    return Landing(STAGING_EVENTS, prefix, read_lines, paths)

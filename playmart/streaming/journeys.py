@@ -124,7 +124,7 @@ def user_visits(
     def write_batch(batch: DataFrame, load_id: str) -> None:
         add_to_visits(warehouse, batch, load_id)
 
-    return runner.start(warehouse, VISITS.name, events, write_batch, interval)
+    return runner.start(warehouse, [VISITS], events, write_batch, interval)
 
 
 def framed(upgrade_events: DataFrame) -> DataFrame:
@@ -194,4 +194,4 @@ def upgrade_attribution(
         .where(F.col("page").isin(UPGRADE_PAGE, SUBMIT_UPGRADE_PAGE))
         .select("user_id", "ts", (F.col("page") == UPGRADE_PAGE).alias("is_view"))
     )
-    return runner.start(warehouse, UPGRADE_ATTRIBUTIONS.name, stream, write_batch, interval)
+    return runner.start(warehouse, [UPGRADE_EVENTS], stream, write_batch, interval)

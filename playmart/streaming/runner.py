@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.tables import Warehouse
+from playmart.tables import TableSpec, Warehouse
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
+STREAMS = "_streams"
 
 BatchWriter = Callable[[DataFrame, str], None]
 
 
+def progress_name(warehouse: Warehouse, targets: Sequence[TableSpec]) -> str:
+    """A name for a stream's progress that holds for one life of the tables that it fills."""
+    return "-".join(f"{table.name}-{warehouse.life_of(table)}" for table in targets)
+
+
 def start(
     warehouse: Warehouse,
-    name: str,
+    targets: Sequence[TableSpec],
     stream: DataFrame,
     write_batch: BatchWriter,
     interval: str | None = None,
     output_mode: str = "append",
+    source: str = "rows",
 ) -> StreamingQuery:
     """Pass each batch of ``stream`` to ``write_batch``, along with a load id.
 
-    Progress is kept beside the tables, under ``name``. After a crash Spark replays the unfinished
-    batch with the same rows and the same load id, so writes keyed by that id happen exactly once.
-    The id includes the query's own, so a stream begun anew is not mistaken for a replay.
+    Progress is kept beside the tables, and belongs to the present life of ``targets``: once they
+    have been dropped and created again, the stream starts from its beginning. After a crash Spark
+    replays the unfinished batch with the same rows and the same load id, so writes keyed by that id
+    happen exactly once. The id includes the query's own, so a new start is not taken for a replay.
+    Streams that fill the same tables are told apart by the name of their ``source``.
 
     With an ``interval`` such as '1 minute' the stream keeps running. Without one it stops when it
     has caught up, which suits a scheduler.
@@ -34,13 +43,14 @@ def start(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = warehouse.spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
-        write_batch(batch, f"{name}-{query_id}-{batch_id:010d}")
+        write_batch(batch, f"stream-{query_id}-{batch_id:010d}")
 
+    progress = f"{warehouse.location}/{STREAMS}/{source}-{progress_name(warehouse, targets)}"
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )

@@ -1,10 +1,11 @@
 """Table declarations, and the database of Parquet tables that stores them."""
 
-from playmart.tables.spec import BY_REVISION, LOAD_ID, Partition, TableSpec
+from playmart.tables.spec import BY_REVISION, DELIVERY, LOAD_ID, Partition, TableSpec
 from playmart.tables.warehouse import Warehouse, distinct_values, new_load_id, stored
 
 __all__ = [
     "BY_REVISION",
+    "DELIVERY",
     "LOAD_ID",
     "Partition",
     "TableSpec",

@@ -8,15 +8,28 @@ that the catalog does not own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
 from playmart import filesystem
 
 NOTES = "_loads"
+REMARKS = "_remarks"
 RETIRED = "_retired"
+LIFE = "life"
+DONE = ".done"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A load's note: the loads that it ``replaces``, and the last id given out by then."""
+
+    replaces: Sequence[str] = ()
+    last_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -45,24 +58,49 @@ class TableFolder:
         filesystem.write_note(self.spark, f"{self.path}/{RETIRED}")
 
     def claim(self) -> None:
-        """Mark the folder as created by this library."""
-        filesystem.make_folder(self.spark, f"{self.path}/{NOTES}")
+        """Mark the folder as created by this library, which begins a new life of the table."""
+        filesystem.write_note(self.spark, f"{self.path}/{NOTES}/{LIFE}", uuid.uuid4().hex)
 
     def is_ours(self) -> bool:
         """Whether this library created the folder."""
         return filesystem.exists(self.spark, f"{self.path}/{NOTES}")
 
-    def commit(self, load_id: str, replaces: Iterable[str] = ()) -> None:
-        """Note that the load is complete, and that it holds the rows of those it ``replaces``."""
-        filesystem.write_note(self.spark, self._note(load_id), " ".join(replaces))
+    def life(self) -> str:
+        """An id that lasts from the table's creation until it is dropped."""
+        note = f"{self.path}/{NOTES}/{LIFE}"
+        if filesystem.exists(self.spark, note):
+            return filesystem.read_note(self.spark, note)
+        return self.path.rpartition("/")[2]
+
+    def commit(self, load_id: str, commit: Commit) -> None:
+        """Note that the load is complete."""
+        text = "" if commit == Commit() else json.dumps(asdict(commit))
+        filesystem.write_note(self.spark, self._note(load_id), text)
 
     def is_committed(self, load_id: str) -> bool:
         """Whether the load was completed, even if another has replaced it since."""
         return filesystem.exists(self.spark, self._note(load_id))
 
-    def replaced_by(self, load_id: str) -> list[str]:
-        """The loads that were merged into a committed one."""
-        return filesystem.read_note(self.spark, self._note(load_id)).split()
+    def committed(self) -> set[str]:
+        """All loads that were completed."""
+        names = filesystem.names_in(self.spark, f"{self.path}/{NOTES}")
+        return {name.removesuffix(DONE) for name in names if name.endswith(DONE)}
+
+    def commit_of(self, load_id: str) -> Commit:
+        """The note of a committed load."""
+        text = filesystem.read_note(self.spark, self._note(load_id))
+        return Commit(**json.loads(text)) if text.startswith("{") else Commit(text.split())
+
+    def remark(self, content: dict) -> None:
+        """Keep a small record about the table for as long as the table lives."""
+        path = f"{self.path}/{REMARKS}/{uuid.uuid4().hex}{DONE}"
+        filesystem.write_note(self.spark, path, json.dumps(content))
+
+    def remarks(self) -> list[dict]:
+        """All remarks, in no order."""
+        folder = f"{self.path}/{REMARKS}"
+        names = (name for name in filesystem.names_in(self.spark, folder) if name.endswith(DONE))
+        return [json.loads(filesystem.read_note(self.spark, f"{folder}/{name}")) for name in names]
 
     def _note(self, load_id: str) -> str:
-        return f"{self.path}/{NOTES}/{load_id}.done"
+        return f"{self.path}/{NOTES}/{load_id}{DONE}"

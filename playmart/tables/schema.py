@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from playmart.tables.spec import TableSpec
+from playmart.tables.spec import DELIVERY, TableSpec
 
 # The column order of staging_events matters: a path list feeds it by position.
 STAGING_EVENTS = TableSpec(
@@ -27,7 +27,7 @@ STAGING_EVENTS = TableSpec(
         "user_agent": "string",
         "user_id": "string",
     },
-    lineage={"file_path": "string"},
+    lineage={"file_path": "string", DELIVERY: "string"},
 )
 
 STAGING_SONGS = TableSpec(
@@ -44,6 +44,7 @@ STAGING_SONGS = TableSpec(
         "artist_location": "string",
         "num_songs": "int",
     },
+    lineage={DELIVERY: "string"},
 )
 
 SONGPLAYS = TableSpec(
@@ -133,8 +134,11 @@ _REJECTED_RECORD = {
     "column_name": "string",
     "text": "string",
 }
-REJECTED_LOG_LINES = TableSpec("rejected_log_lines", _REJECTED_RECORD)
-REJECTED_SONG_FILES = TableSpec("rejected_song_files", _REJECTED_RECORD)
+# What a replay needs to know of a reject: whose it is, how to map it, and which table it missed.
+_ORIGIN = dict.fromkeys((DELIVERY, "json_paths", "staging_life"), "string")
+REJECTED_LOG_LINES = TableSpec("rejected_log_lines", _REJECTED_RECORD, lineage=_ORIGIN)
+REJECTED_SONG_FILES = TableSpec("rejected_song_files", _REJECTED_RECORD, lineage=_ORIGIN)
+REJECTS = {STAGING_EVENTS.name: REJECTED_LOG_LINES, STAGING_SONGS.name: REJECTED_SONG_FILES}
 REJECTED_PLAYS = TableSpec("rejected_plays", {**STAGING_EVENTS.types, "reason": "string"})
 
 LOAD_HISTORY = TableSpec(

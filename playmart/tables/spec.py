@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from playmart.functions.times import week_number
 
 LOAD_ID = "load_id"
+DELIVERY = "delivery"
 REVISION = "revision"
 COLUMN_TYPES = {
     kind.simpleString(): kind
@@ -67,6 +68,7 @@ class TableSpec:
     the earlier ones that agree with them in ``revised_by``, by default the key.
 
     ``lineage`` columns are stored beside the declared ones, and are null unless a write gives them.
+    One called ``delivery`` is by default the row's first load, which merging folders cannot change.
     No file holds more than ``max_file_rows`` rows, if that is set.
     """
 

@@ -6,7 +6,8 @@ rows, and repeating a write does no harm. A load is committed by a note that is
 move (see ``commits``). Each table is meant to have one writer at a time.
 
 Changes cost what they change: an upsert adds a revision and a retraction adds a list of ids, both
-applied when the table is read. Small folders are merged once enough have gathered.
+applied when the table is read. Small folders are merged once enough have gathered. In the catalog a
+table's name is therefore a view of its current rows, over a table in ``<database>_stored``.
 """
 
 from __future__ import annotations
@@ -29,14 +30,13 @@ from playmart.operators.joins import join_skewed
 from playmart.operators.keys import number_rows, require_not_null
 from playmart.operators.rows import union_all
 from playmart.scratch import Scratch, new_folder
-from playmart.tables.commits import TableFolder
-from playmart.tables.spec import LOAD_ID, REVISION, TableSpec
+from playmart.tables import views
+from playmart.tables.commits import Commit, TableFolder
+from playmart.tables.spec import BY_LOAD, DELIVERY, LOAD_ID, REVISION, TableSpec
+from playmart.tables.views import quoted
 
 log = logging.getLogger(__name__)
 
-# A table property that spares an append from searching the whole table for its largest id. It is
-# withdrawn while a write is under way, so that a crash cannot leave it out of date.
-LAST_IDENTITY = "playmart.last_identity"
 # A table property that names the load being merged into, while it and its sources both exist.
 MERGING_INTO = "playmart.merging_into"
 FOLDERS_PER_MERGE = 8
@@ -63,8 +63,10 @@ class Warehouse:
             raise ValueError(f"not a database name: {database!r}")
         self.spark = spark
         self.database = database
-        placed = f" LOCATION {_quoted(location)}" if location else ""
+        placed = f" LOCATION {quoted(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{placed}")
+        placed = f" LOCATION {quoted(self.location)}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}_stored`{placed}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -84,7 +86,7 @@ class Warehouse:
         return unquote(self.spark.catalog.getDatabase(self.database).locationUri).rstrip("/")
 
     def name_of(self, table: TableSpec) -> str:
-        """The table's qualified name, for use in SQL."""
+        """The qualified name under which SQL sees what ``read`` returns."""
         return f"`{self.database}`.`{table.name}`"
 
     def folder_of(self, table: TableSpec) -> TableFolder:
@@ -93,7 +95,7 @@ class Warehouse:
 
     def exists(self, table: TableSpec) -> bool:
         """Whether the catalog knows the table, or its files have outlived the catalog."""
-        return self.spark.catalog.tableExists(self.name_of(table)) or self._reattach(table)
+        return self.spark.catalog.tableExists(self._stored_name(table)) or self._reattach(table)
 
     def create(self, *tables: TableSpec) -> None:
         """Create the tables that are missing. Existing ones keep their rows."""
@@ -105,10 +107,14 @@ class Warehouse:
                 folder.claim()
                 self._reattach(table)
             else:
-                self.spark.sql(f"CREATE TABLE {self.name_of(table)} {table.definition()}")
+                self.spark.sql(f"CREATE TABLE {self._stored_name(table)} {table.definition()}")
                 folder.claim()
-            if table.identity:
-                self._note_identity(table, 0)
+                self._publish(table, self._stored_name(table))
+
+    def life_of(self, table: TableSpec) -> str:
+        """An id that is made anew whenever the table is created, as it is now if need be."""
+        self.create(table)
+        return self.folder_of(table).life()
 
     def drop(self, *tables: TableSpec) -> None:
         """Drop the tables with their rows. An absent table is no error.
@@ -131,7 +137,8 @@ class Warehouse:
                 folder = self.folder_of(table)
                 folder.retire()
                 log.info("the data folders in %s are no longer in use", folder.path)
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.name_of(table)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._stored_name(table)}")
 
     def read(self, table: TableSpec) -> DataFrame:
         """The table's declared columns."""
@@ -139,14 +146,21 @@ class Warehouse:
 
     def scan(self, table: TableSpec) -> DataFrame:
         """The table with its lineage and folder columns, on which filters skip whole folders."""
-        if not self.exists(table):
-            raise LookupError(f"there is no table {table.name} in {self.database}")
-        rows = self._stored_rows(table)
-        if table.is_revised:
-            return _latest(table, rows, self._revisions(table))
-        if table.identity and self.exists(table.retractions):
-            return rows.join(self.read(table.retractions), table.identity, "left_anti")
-        return rows
+        self._require(table)
+        return self._select(table, self._current(table))
+
+    def sql(self, statement: str, *tables: TableSpec) -> DataFrame:
+        """Run a statement that names ``tables`` without their database.
+
+        It runs in a session of its own with the same settings, so the caller's is not changed.
+        """
+        for table in tables:
+            self._require(table)
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        session.catalog.setCurrentDatabase(self.database)
+        return session.sql(statement)
 
     def read_load(self, table: TableSpec, load_id: str) -> DataFrame:
         """The rows that one load added."""
@@ -154,7 +168,7 @@ class Warehouse:
 
     def folders(self, table: TableSpec) -> list[dict[str, str]]:
         """The table's committed folders, each as its partition values."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._stored_name(table)}").collect()
         return [dict(level.split("=", 1) for level in row[0].split("/")) for row in listed]
 
     def loads(self, table: TableSpec) -> set[str]:
@@ -167,19 +181,15 @@ class Warehouse:
         folder = self.folder_of(table)
         if folder.is_ours():
             return folder.is_committed(_checked(load_id))
-        return self._has_folder(table, load_id)
+        return _checked(load_id) in self.loads(table)
 
-    def is_merged(self, table: TableSpec, load_id: str) -> bool:
-        """Whether the load's rows now lie among those of other loads."""
+    def commits(self, table: TableSpec) -> set[str]:
+        """The ids of all loads that were appended to the table, also those merged since."""
+        if not self.exists(table):
+            return set()
         folder = self.folder_of(table)
-        merged = filter(MERGED_LOAD.fullmatch, self.loads(table))
-        pending = list(filter(folder.is_committed, merged))
-        while pending:
-            sources = folder.replaced_by(pending.pop())
-            if load_id in sources:
-                return True
-            pending += filter(MERGED_LOAD.fullmatch, sources)
-        return False
+        loads = folder.committed() if folder.is_ours() else self.loads(table)
+        return {load_id for load_id in loads if not MERGED_LOAD.fullmatch(load_id)}
 
     def append(self, table: TableSpec, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` as one load, matching columns by name. The table is created if need be.
@@ -201,9 +211,31 @@ class Warehouse:
             rows, n_rows = number_rows(
                 rows, table.identity, last_id + 1, 1, scratch, table.not_null, table.name
             )
-            self._alter(table, f"UNSET TBLPROPERTIES IF EXISTS ('{LAST_IDENTITY}')")
-            self._write_load(table, rows, load_id)
-        self._note_identity(table, last_id + n_rows)
+            self._write_load(table, rows, load_id, Commit(last_id=last_id + n_rows))
+
+    def scratch(self) -> Scratch:
+        """A scratch folder beside the tables, from which ``adopt`` can take files."""
+        return Scratch(self.spark, f"{self.location}/_incoming")
+
+    def adopt(self, table: TableSpec, files: str, load_id: str) -> None:
+        """Like ``append``, but move a folder of Parquet ``files`` in from ``scratch``, unread.
+
+        The files must have the table's columns and lineage; any others are ignored. An absent
+        folder is an empty load. For tables without an order, an identity or required columns.
+        """
+        if table.order_by or table.identity or table.not_null or table.partitions != (BY_LOAD,):
+            raise ValueError(f"rows reach {table.name} through append")
+        if self.holds(table, load_id):
+            return
+        target = self._load_folder(table, load_id)
+        if not filesystem.exists(self.spark, files):
+            self._clear_load(table, load_id)
+        elif filesystem.exists(self.spark, target):
+            self.append(table, self.spark.read.parquet(filesystem.escape_glob(files)), load_id)
+            return
+        else:
+            filesystem.move(self.spark, files, target)
+        self._commit(table, load_id, Commit())
 
     def append_by_position(
         self,
@@ -260,15 +292,22 @@ class Warehouse:
 
     def retract(self, table: TableSpec, ids: DataFrame, load_id: str) -> None:
         """Take the rows with these identity values out of every read. Their files stay."""
+        self.create(table, table.retractions)
+        self._publish(table)
         self.append(table.retractions, ids, load_id)
 
-    def delete(self, table: TableSpec, keys: DataFrame, nulls_match: bool = False) -> None:
+    def delete(
+        self, table: TableSpec, keys: DataFrame, nulls_match: bool = False, spare: str | None = None
+    ) -> None:
         """Erase from the files every row that agrees with one of ``keys``, hidden ones included.
 
-        A key with a null in it agrees with nothing, unless ``nulls_match``.
+        A key with a null in it agrees with nothing, unless ``nulls_match``. The rows of the load
+        named in ``spare`` stay.
         """
         self.create(table)
         rows, match = self._stored_rows(table), _match(keys.columns)
+        if spare:
+            rows = rows.where(F.col(LOAD_ID) != spare)
         if nulls_match:
             doomed = join_skewed(rows.select("*", match), keys.select(match), "_match", "left_semi")
         else:
@@ -276,9 +315,10 @@ class Warehouse:
         self._rewrite(table, doomed.where(F.lit(False)), keys.columns, doomed)
 
     def purge(self, table: TableSpec) -> None:
-        """Erase the retracted rows, which plain SQL on the table would otherwise still see."""
+        """Erase the retracted rows from the files, so that reads no longer have to hide them."""
         if self.exists(table.retractions):
             self.delete(table, self.read(table.retractions))
+            self._forget_retractions(table)
 
     def merge_loads(self, table: TableSpec, keep: str | None = None) -> None:
         """Merge load folders, eight of a kind at a time, so that their number stays logarithmic.
@@ -287,7 +327,7 @@ class Warehouse:
         being worked on is named in ``keep``. For tables whose only folder level is the load.
         """
         folder = self.folder_of(table)
-        if not folder.is_ours():
+        if not (self.exists(table) and folder.is_ours()):
             return
         by_level = defaultdict(list)
         for load_id in sorted(self._settled_loads(table) - {keep}):
@@ -301,9 +341,10 @@ class Warehouse:
     def compact(self, table: TableSpec) -> None:
         """Rewrite all loads as one, in few large files that follow the table's order throughout.
 
-        No row changes, and retracted ones go for good. Files are aimed at half the table's limit,
-        because their ranges are cut from a sample. A compact table is left alone. Wherever this is
-        interrupted, every row is read once. For tables whose only folder level is the load.
+        No row changes. Retracted ones go for good, so the table is read without a join again. Files
+        are aimed at half the table's limit, because their ranges are cut from a sample. A compact
+        table is left alone. Wherever this is interrupted, every row is read once. For tables whose
+        only folder level is the load.
         """
         if table.partition_columns != [LOAD_ID]:
             raise ValueError(f"{table.name} is not stored by load alone")
@@ -312,10 +353,11 @@ class Warehouse:
             raise UnmanagedTableError(f"this library did not create {self.database}.{table.name}")
         loads, n_rows = sorted(self._settled_loads(table)), rows.count()
         is_compact = all(load.startswith(f"merged.{COMPACTED_LEVEL}.") for load in loads)
-        if is_compact and n_rows == self._stored_rows(table).count():
-            return
-        n_files = math.ceil(2 * n_rows / (table.max_file_rows or DEFAULT_FILE_ROWS))
-        self._merge(table, self.scan(table), loads, COMPACTED_LEVEL, max(n_files, 1))
+        if not is_compact or n_rows != self._stored_rows(table).count():
+            n_files = math.ceil(2 * n_rows / (table.max_file_rows or DEFAULT_FILE_ROWS))
+            self._merge(table, self.scan(table), loads, COMPACTED_LEVEL, max(n_files, 1))
+        if table.identity:
+            self._forget_retractions(table)
 
     def _merge(
         self,
@@ -328,24 +370,61 @@ class Warehouse:
         """Store ``rows`` in place of ``loads``. Readers switch over at the new load's note."""
         merged = f"merged.{level}.{uuid.uuid4().hex}"
         self._alter(table, f"SET TBLPROPERTIES ('{MERGING_INTO}' = '{merged}')")
-        self._write_load(table, rows, merged, loads, n_tasks)
+        self._publish(table)
+        commit = Commit(loads, self._last_identity(table) if table.identity else None)
+        self._write_load(table, rows, merged, commit, n_tasks)
+        self._publish(table)
         self._drop_merged(table, loads)
         self._alter(table, f"UNSET TBLPROPERTIES IF EXISTS ('{MERGING_INTO}')")
+        self._publish(table)
 
-    def _stored_rows(self, table: TableSpec) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name_of(table))
-        rows = self.spark.table(self.name_of(table))
+    def _require(self, table: TableSpec) -> None:
+        if not self.exists(table):
+            raise LookupError(f"there is no table {table.name} in {self.location}")
+
+    def _stored_name(self, table: TableSpec) -> str:
+        return f"`{self.database}_stored`.`{table.name}`"
+
+    def _stored(self, table: TableSpec) -> str:
+        """SQL for every stored row once, also while a merge keeps it in two folders."""
+        doubles = []
         if merged := self._properties(table).get(MERGING_INTO):
             folder = self.folder_of(table)
-            doubles = folder.replaced_by(merged) if folder.is_committed(merged) else [merged]
-            return rows.where(~F.col(LOAD_ID).isin(doubles))
-        return rows
+            doubles = folder.commit_of(merged).replaces if folder.is_committed(merged) else [merged]
+        return views.without_loads(self._stored_name(table), doubles)
+
+    def _current(self, table: TableSpec) -> str:
+        """SQL for the stored rows that are neither revised nor retracted."""
+        if table.is_revised:
+            return views.latest(table, self._stored_name(table), self._revisions(table))
+        if table.identity and self.exists(table.retractions):
+            retractions = self._stored_name(table.retractions)
+            return views.without_retracted(table, self._stored(table), retractions)
+        return self._stored(table)
+
+    def _publish(self, table: TableSpec, rows: str | None = None) -> None:
+        """Define the table's view. A change is published before it is made, so none is missed."""
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name_of(table)} "
+            f"AS SELECT {views.listed(table.columns)} FROM {rows or self._current(table)}"
+        )
+
+    def _forget_retractions(self, table: TableSpec) -> None:
+        self._publish(table, self._stored(table))
+        self.drop(table.retractions)
+
+    def _select(self, table: TableSpec, rows: str) -> DataFrame:
+        self.spark.catalog.refreshTable(self._stored_name(table))
+        return self.spark.sql(f"SELECT * FROM {rows}")
+
+    def _stored_rows(self, table: TableSpec) -> DataFrame:
+        return self._select(table, self._stored(table))
 
     def _properties(self, table: TableSpec) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._stored_name(table)}").collect())
 
     def _is_managed(self, table: TableSpec) -> bool:
-        return self.spark.catalog.getTable(self.name_of(table)).tableType == "MANAGED"
+        return self.spark.catalog.getTable(self._stored_name(table)).tableType == "MANAGED"
 
     def _revisions(self, table: TableSpec) -> list[int]:
         return sorted(int(folder[REVISION]) for folder in self.folders(table))
@@ -363,11 +442,13 @@ class Warehouse:
                 filesystem.folder_bytes(self.spark, f"{path}/{REVISION}={n}") for n in revisions
             )
             merged = revisions if sum(later) >= first else revisions[1:]
-            stored_rows = self._stored_rows(table).where(F.col(REVISION) >= merged[0])
-            latest = _latest(table, stored_rows, merged).withColumn(REVISION, F.lit(merged[-1]))
-            self.replace_folders(table, latest)
+            latest = self._select(table, views.latest(table, self._stored_name(table), merged))
+            self.replace_folders(table, latest.withColumn(REVISION, F.lit(merged[-1])))
             self._drop_merged(table, merged[:-1])
-        self.replace_folders(table, rows.withColumn(REVISION, F.lit(max(revisions, default=0) + 1)))
+            revisions = self._revisions(table)
+        revisions.append(max(revisions, default=0) + 1)
+        self._publish(table, views.latest(table, self._stored_name(table), revisions))
+        self.replace_folders(table, rows.withColumn(REVISION, F.lit(revisions[-1])))
 
     def _rewrite(
         self, table: TableSpec, rows: DataFrame, on: Sequence[str], removed: DataFrame | None
@@ -401,56 +482,61 @@ class Warehouse:
         self, table: TableSpec, rows: DataFrame, folders: list[str], n_tasks: int | None = None
     ) -> None:
         arranged = table.arrange(table.as_stored(rows), folders, n_tasks)
-        arranged.write.insertInto(self.name_of(table), overwrite=True)
+        arranged.write.insertInto(self._stored_name(table), overwrite=True)
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self._stored_name(table))
 
     def _write_load(
         self,
         table: TableSpec,
         rows: DataFrame,
         load_id: str,
-        replaces: Iterable[str] = (),
+        commit: Commit = Commit(),
         n_tasks: int | None = None,
     ) -> None:
-        """A load with a single folder gets it even without rows, so that it is on record."""
         folders = [name for name in table.partition_columns if name != LOAD_ID]
-        self._write(table, rows.withColumn(LOAD_ID, F.lit(load_id)), folders, n_tasks)
-        if not folders:
+        named = {LOAD_ID, *({DELIVERY} & table.lineage.keys() - rows.columns)}
+        self._write(table, rows.withColumns(dict.fromkeys(named, F.lit(load_id))), folders, n_tasks)
+        self._commit(table, load_id, commit)
+
+    def _commit(self, table: TableSpec, load_id: str, commit: Commit) -> None:
+        """A load with a single folder gets it even without rows, so that it is on record."""
+        if table.partition_columns == [LOAD_ID]:
             self._alter(table, f"ADD IF NOT EXISTS {_load_clause(load_id)}")
         if (folder := self.folder_of(table)).is_ours():
-            folder.commit(load_id, replaces)
+            folder.commit(load_id, commit)
 
-    def _has_folder(self, table: TableSpec, load_id: str) -> bool:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)} {_load_clause(load_id)}")
-        return bool(listed.collect())
+    def _load_folder(self, table: TableSpec, load_id: str) -> str:
+        return f"{self.folder_of(table).path}/{LOAD_ID}={_checked(load_id)}"
 
     def _clear_load(self, table: TableSpec, load_id: str) -> None:
         """Empty what an earlier attempt left, before anything that reads the table is run."""
-        leftover = f"{self.folder_of(table).path}/{LOAD_ID}={_checked(load_id)}"
-        if filesystem.has_content(self.spark, leftover):
+        if filesystem.has_content(self.spark, self._load_folder(table, load_id)):
             self._empty_folder(table, load_id)
 
     def _settled_loads(self, table: TableSpec) -> set[str]:
         """Take unfinished and already merged loads off the catalog, and return the others."""
         folder, loads = self.folder_of(table), self.loads(table)
-        settled = set(filter(folder.is_committed, loads))
+        settled = loads & folder.committed()
         for merged in list(filter(MERGED_LOAD.fullmatch, settled)):
-            settled -= set(folder.replaced_by(merged))
-        self._unregister(table, loads - settled)
+            settled -= set(folder.commit_of(merged).replaces)
+        if loads - settled:
+            self._publish(table)
+            self._unregister(table, loads - settled)
         return settled
 
     def _last_identity(self, table: TableSpec) -> int:
-        noted = self._properties(table)
-        if LAST_IDENTITY in noted:
-            return int(noted[LAST_IDENTITY])
-        holders = [table, *filter(self.exists, [table.retractions])]
-        given = union_all(self._stored_rows(holder).select(table.identity) for holder in holders)
-        return given.agg(F.max(table.identity)).first()[0] or 0
-
-    def _note_identity(self, table: TableSpec, last_id: int) -> None:
-        self._alter(table, f"SET TBLPROPERTIES ('{LAST_IDENTITY}' = '{last_id}')")
+        """The commit notes know it. Only the rows of a load without such a note are searched."""
+        folder, loads = self.folder_of(table), self.loads(table)
+        noted = {load: folder.commit_of(load).last_id for load in loads & folder.committed()}
+        last_ids = [last_id for last_id in noted.values() if last_id]
+        if unnoted := [load for load in loads if noted.get(load) is None]:
+            rows = self._stored_rows(table).where(F.col(LOAD_ID).isin(unnoted))
+            last_ids.append(rows.agg(F.max(table.identity)).first()[0] or 0)
+        return max(last_ids, default=0)
 
     def _alter(self, table: TableSpec, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name_of(table)} {change}")
+        self.spark.sql(f"ALTER TABLE {self._stored_name(table)} {change}")
 
     def _drop_merged(self, table: TableSpec, values: Sequence) -> None:
         """The catalog frees the files of its own tables only; other tables get empty folders."""
@@ -463,15 +549,15 @@ class Warehouse:
     def _unregister(self, table: TableSpec, values: Iterable) -> None:
         (column,) = table.partition_columns
         for value in values:
-            self._alter(table, f"DROP IF EXISTS PARTITION ({column} = {_quoted(str(value))})")
+            self._alter(table, f"DROP IF EXISTS PARTITION ({column} = {quoted(str(value))})")
 
     def _empty_folder(self, table: TableSpec, *values: object) -> None:
         """A dynamic overwrite skips a folder that gets no rows. It stays on record, but empty."""
         levels = dict(zip(table.partition_columns, values, strict=True))
-        folder = ", ".join(f"{name} = {_quoted(str(value))}" for name, value in levels.items())
+        folder = ", ".join(f"{name} = {quoted(str(value))}" for name, value in levels.items())
         nothing = ", ".join("NULL" for name in table.stored_types if name not in levels)
         self.spark.sql(
-            f"INSERT OVERWRITE {self.name_of(table)} "
+            f"INSERT OVERWRITE {self._stored_name(table)} "
             f"PARTITION ({folder}) SELECT {nothing} WHERE false"
         )
 
@@ -480,8 +566,8 @@ class Warehouse:
         folder = self.folder_of(table)
         if not filesystem.has_content(self.spark, folder.path):
             return False
-        name = self.name_of(table)
-        self.spark.sql(f"CREATE TABLE {name} {table.definition()} LOCATION {_quoted(folder.path)}")
+        name = self._stored_name(table)
+        self.spark.sql(f"CREATE TABLE {name} {table.definition()} LOCATION {quoted(folder.path)}")
         self.spark.catalog.recoverPartitions(name)
         if table.partition_columns == [LOAD_ID] and folder.is_ours():
             self._settled_loads(table)
@@ -489,6 +575,7 @@ class Warehouse:
             paths = {n: f"{folder.path}/{REVISION}={n}" for n in self._revisions(table)}
             empty = (n for n, path in paths.items() if not filesystem.has_content(self.spark, path))
             self._unregister(table, empty)
+        self._publish(table)
         return True
 
 
@@ -504,18 +591,6 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def _latest(table: TableSpec, rows: DataFrame, revisions: list[int]) -> DataFrame:
-    """The ``rows`` that no later revision hides. The first, large one is only probed."""
-    if len(revisions) < 2:
-        return rows
-    rows, revision = rows.select("*", _match(table.revised_by or table.key)), F.col(REVISION)
-    later = rows.where(revision > revisions[0])
-    newest = later.groupBy("_match").agg(F.max(revision).alias(REVISION))
-    untouched = rows.where(revision == revisions[0]).join(newest, "_match", "left_anti")
-    revised = later.join(newest, ["_match", REVISION], "left_semi")
-    return untouched.unionByName(revised).drop("_match")
-
-
 def _match(names: Sequence[str]) -> Column:
     return F.struct(*names).alias("_match")
 
@@ -534,7 +609,3 @@ def _checked(load_id: str) -> str:
 
 def _load_clause(load_id: str) -> str:
     return f"PARTITION ({LOAD_ID} = '{_checked(load_id)}')"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

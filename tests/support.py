@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import math
 import os
@@ -16,9 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from playmart.crosscheck import sql_for
+from playmart.crosscheck import sql_for, statement
 from playmart.tables import TableSpec, Warehouse
-from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS
+from playmart.tables.schema import (
+    CORE_TABLES,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAGING_TABLES,
+    STAR_TABLES,
+)
 
 DAY = 86_400_000
 HOUR = 3_600_000
@@ -39,6 +46,24 @@ def play(**values: object) -> dict:
     return {**PLAY, **values}
 
 
+def heard(title: str, **values: object) -> dict:
+    """A play of the song that ``listed`` gives for the same title."""
+    return play(song=title, artist="Band", length=100.0, **values)
+
+
+def listed(title: str, song_id: str | None, **values: object) -> dict:
+    listing = {"title": title, "artist_name": "Band", "duration": 100.0, "artist_id": "band"}
+    return {**listing, "song_id": song_id, **values}
+
+
+def write(root: Path, files: Mapping[str, str | bytes]) -> None:
+    """Write files, compressing those whose names ask for it."""
+    for name, content in files.items():
+        data = content.encode() if isinstance(content, str) else content
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+
+
 def arrow_table(table: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     """``rows`` with the columns of ``table``; those not given are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
@@ -118,6 +143,25 @@ def data_files(warehouse: Warehouse, table: TableSpec) -> set[str]:
     return set(warehouse.scan(table).inputFiles())
 
 
+def contents(warehouse: Warehouse) -> dict[str, Counter]:
+    """The rows of the seven tables, without generated ids."""
+    return {table.name: bag(warehouse.read(table).drop("songplay_id")) for table in CORE_TABLES}
+
+
+def assert_star_follows_from_staging(warehouse: Warehouse) -> None:
+    """The star is what its plain SQL statements make of staging, and facts have distinct ids."""
+    with duckdb.connect() as connection:
+        for table in STAGING_TABLES:
+            connection.register(table.name, warehouse.read(table).toArrow())
+        for table in STAR_TABLES:
+            rows = warehouse.spark.table(warehouse.name_of(table)).toArrow()
+            if table.identity:
+                assert len(rows[table.identity].unique()) == rows.num_rows
+                rows = rows.drop_columns(table.identity)
+            sql = statement("facts" if table.identity else f"build_{table.name}")
+            assert_same_table(rows, pa.table(connection.sql(sql)))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run ``sql`` in DuckDB with the dataset's tables as views."""
     with duckdb.connect() as connection:

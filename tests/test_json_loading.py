@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import gzip
 import json
 import os
 from collections import Counter
-from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,9 +16,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from playmart.plans import staging
-from playmart.sources import hidden_files, json_records
+from playmart.sources import json_records
 from playmart.sources.dataset import Delivery
 from playmart.sources.raw import ArchiveStore, FileStore
+from playmart.tables.commits import TableFolder
 from playmart.tables.schema import (
     REJECTED_LOG_LINES,
     REJECTED_SONG_FILES,
@@ -27,7 +27,7 @@ from playmart.tables.schema import (
     STAGING_SONGS,
 )
 from tests.odd_data import LOG_PATHS
-from tests.support import bag, frame, settings
+from tests.support import Crash, bag, crashing_after, frame, restarted, settings, write
 
 NO_OBJECT = ("not_an_object", None)
 # A record, and the values of its columns `a int, t string`, or why it is not loaded.
@@ -83,13 +83,6 @@ def parse(spark, texts: list[str], columns: str, paths: list[str]) -> list[tuple
     ]
 
 
-def write(root: Path, files: dict[str, str]) -> None:
-    for name, text in files.items():
-        path = root / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
-
-
 def delivery_in(root: Path, **options) -> Delivery:
     return Delivery(f"{root}/log", LOG_PATHS, f"{root}/song", **options)
 
@@ -214,7 +207,7 @@ def test_no_file_under_a_prefix_is_lost_and_both_stores_agree(spark, warehouse,
 
 
 @pytest.mark.parametrize("mounted", [False, True])
-def test_executors_copy_hidden_files_and_the_plan_does_not_list_them(spark, tmp_path, mounted):
+def test_executors_read_hidden_files_and_the_plan_does_not_list_them(spark, tmp_path, mounted):
     names = ["log/_a.json", "log/.b.json.gz", "log/_c 100%25 #é?.json"]
     write(tmp_path, {name: f"{name}\n" for name in names})
     for name in names:
@@ -225,19 +218,28 @@ def test_executors_copy_hidden_files_and_the_plan_does_not_list_them(spark, tmp_
         found = {(unquote(r.file_path), r.delivered_at, r.text) for r in lines.collect()}
     assert found == {(f"{root}/{name}", datetime(1970, 1, 2), name) for name in names}
     assert "_a.json" not in lines._jdf.queryExecution().analyzed().toString()
-    # Hadoop would have written a checksum file beside each copy.
-    copies = [Path(unquote(uri.removeprefix("file:"))) for uri in lines.inputFiles()]
-    assert [len(list(copy.parent.iterdir())) for copy in copies] == [1] * len(names)
-
-
-def test_a_hidden_file_that_arrow_cannot_reach_is_still_copied(spark, tmp_path):
-    write(tmp_path, {"log/_late.json": "{}"})
-    (file,) = hidden_files.find_hidden(spark, f"{tmp_path}/log")
-    folder, _ = hidden_files.visible_copies(spark, [replace(file, source="unknown://store/_late")])
-    assert bag(spark.read.text(folder, recursiveFileLookup=True), "value") == {("{}",): 1}
-
-
-def test_a_stream_names_the_files_that_it_would_skip(spark, tmp_path):
-    write(tmp_path, {"log/_late.json": "{}"})
-    with pytest.raises(ValueError, match="log/_late.json"):
-        FileStore().stream_lines(spark, f"{tmp_path}/log", 1)
+    assert all(uri.endswith(".parquet") for uri in lines.inputFiles())
+
+
+def test_good_rows_are_written_once_and_a_strict_failure_leaves_no_file(warehouse, tmp_path):
+    write(tmp_path, {"log/a.json": '{"ts": 1}\noops\n{"ts": 2}\n'})
+    root = Path(warehouse.location.removeprefix("file:"))
+    with pytest.raises(staging.BadRecordError):
+        staging.load_log_events(warehouse, delivery_in(tmp_path), strict=True)
+    assert not list(root.rglob("*.parquet"))
+    with crashing_after("_write", STAGING_EVENTS):
+        staging.load_log_events(warehouse, delivery_in(tmp_path), "day-1")
+    staged = restarted(warehouse).scan(STAGING_EVENTS)
+    assert bag(staged, "ts", "delivery") == {(1, "day-1"): 1, (2, "day-1"): 1}
+    assert not list((root / "_incoming").iterdir())
+
+
+@pytest.mark.parametrize("resent", ['{"ts": 2}', ""])
+def test_files_that_were_moved_in_but_not_committed_are_replaced(warehouse, tmp_path, resent):
+    write(tmp_path, {"log/a.json": '{"ts": 1}'})
+    with mock.patch.object(TableFolder, "commit", side_effect=Crash), pytest.raises(Crash):
+        staging.load_log_events(warehouse, delivery_in(tmp_path), "day-1", strict=True)
+    assert restarted(warehouse).read(STAGING_EVENTS).isEmpty()
+    write(tmp_path, {"log/a.json": resent})
+    staging.load_log_events(restarted(warehouse), delivery_in(tmp_path), "day-1")
+    assert bag(restarted(warehouse).read(STAGING_EVENTS), "ts") == ({(2,): 1} if resent else {})

@@ -33,21 +33,14 @@ from tests.support import (
     data_files,
     events_of,
     frame,
+    heard,
+    listed,
     play,
     restarted,
     songs_of,
 )
 
 
-def heard(title: str, **values: object) -> dict:
-    return play(song=title, artist="Band", length=100.0, **values)
-
-
-def listed(title: str, song_id: str, **values: object) -> dict:
-    listing = {"title": title, "artist_name": "Band", "duration": 100.0, "artist_id": "band"}
-    return {**listing, "song_id": song_id, **values}
-
-
 def filled(spark, deliveries: dict[str, tuple[list, list]]) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     for load_id, (events, songs) in deliveries.items():
@@ -110,13 +103,15 @@ def test_a_withdrawal_survives_crashes_and_keeps_the_ids_of_other_facts(spark):
     assert [data_files(warehouse, table) for table in CORE_TABLES] == files
 
 
-def test_an_unknown_or_merged_delivery_is_refused(spark, warehouse):
+def test_a_merged_delivery_can_be_withdrawn_and_an_unknown_one_is_refused(spark, warehouse):
     for load_id in "ab":
-        warehouse.append(STAGING_EVENTS, events_of(spark, [play()]), load_id)
+        warehouse.append(STAGING_EVENTS, events_of(spark, [play(user_id=load_id)]), load_id)
     warehouse.compact(STAGING_EVENTS)
-    for load_id, reason in (("a", "merged"), ("c", "no load")):
-        with pytest.raises(UnknownDeliveryError, match=reason):
-            withdraw_delivery(warehouse, load_id)
+    with pytest.raises(UnknownDeliveryError, match="no load"):
+        withdraw_delivery(warehouse, "c")
+    withdraw_delivery(warehouse, "a")
+    assert bag(warehouse.read(STAGING_EVENTS), "user_id") == {("b",): 1}
+    assert warehouse.read(USERS).isEmpty()
 
 
 def test_the_dashboard_needs_no_staging_and_replaces_itself(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections.abc import Callable
 from pathlib import Path
 
@@ -13,8 +14,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmart import crosscheck
+from playmart.plans import etl
 from playmart.sources.dataset import Dataset
-from playmart.sources.raw import FileStore
 from playmart.streaming import counters, ingest, journeys
 from playmart.tables.schema import REJECTED_LOG_LINES, SONGPLAYS, STAGING_EVENTS
 from tests.odd_data import LOG_PATHS
@@ -29,6 +30,7 @@ from tests.support import (
     data_files,
     events_of,
     play,
+    restarted,
     run_sql,
 )
 
@@ -108,12 +110,11 @@ def test_log_files_are_ingested_once_however_old_they_are(spark, warehouse, tmp_
         (tmp_path / name).write_text(text)
 
     def run() -> None:
-        lines = FileStore().stream_lines(spark, f"{tmp_path}/log", 10)
-        ingest.ingest_log(warehouse, lines, LOG_PATHS).awaitTermination()
+        ingest.ingest_log_files(warehouse, f"{tmp_path}/log", LOG_PATHS).awaitTermination()
 
     # The line "oops" is corrupt on purpose.
     land("log/2021/a.json", '{"ts": 1, "page": "NextSong"}\n\noops\n{"ts": 2}\n')
-    with crashing_after("append", REJECTED_LOG_LINES), pytest.raises(StreamingQueryException):
+    with crashing_after("replace_load", REJECTED_LOG_LINES), pytest.raises(StreamingQueryException):
         run()
     land("log_retry/b.json", '{"ts": 2}\n')
     os.utime(tmp_path / "log_retry/b.json", (T0 / 1000, T0 / 1000))
@@ -125,17 +126,39 @@ def test_log_files_are_ingested_once_however_old_they_are(spark, warehouse, tmp_
     assert bag(warehouse.read(REJECTED_LOG_LINES), "line_no") == {(3,): 1}
 
 
-def test_a_running_stream_waits_for_its_first_file(spark, warehouse, tmp_path):
-    lines = FileStore().stream_lines(spark, f"{tmp_path}/log", 10)
-    query = ingest.ingest_log(warehouse, lines, LOG_PATHS, interval="1 second")
+def test_a_running_stream_waits_for_files_and_sees_hidden_ones(spark, warehouse, tmp_path):
+    query = ingest.ingest_log_files(warehouse, f"{tmp_path}/log", LOG_PATHS, interval="1 second")
+
+    def wait_until(holds: Callable[[], object]) -> None:
+        deadline = time.monotonic() + 120
+        while not holds():
+            assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
     try:
-        query.processAllAvailable()
-        (tmp_path / "incoming").write_text('{"ts": 1}\n')
-        (tmp_path / "incoming").rename(tmp_path / "log.json")
-        query.processAllAvailable()
+        wait_until(lambda: query.lastProgress)
+        (tmp_path / "log").mkdir()
+        for ts, name in enumerate(("a.json", "_late.json"), start=1):
+            (tmp_path / "incoming").write_text(f'{{"ts": {ts}}}\n')
+            (tmp_path / "incoming").rename(tmp_path / "log" / name)
+            wait_until(lambda n_files=ts: len(warehouse.commits(STAGING_EVENTS)) == n_files)
     finally:
         query.stop()
-    assert bag(warehouse.read(STAGING_EVENTS), "ts") == {(1,): 1}
+    assert bag(warehouse.read(STAGING_EVENTS), "ts") == {(1,): 1, (2,): 1}
+
+
+@pytest.mark.parametrize("same_process", [True, False])
+def test_after_a_reset_a_stream_loads_everything_again(spark, warehouse, odd_dir, same_process):
+    def opened():
+        return warehouse if same_process else restarted(warehouse)
+
+    def ingested():
+        lines = Dataset(spark, odd_dir).archive.stream_lines(spark, "log_data", 1)
+        ingest.ingest_log(opened(), lines, LOG_PATHS).awaitTermination()
+        return bag(ingest.ingested_files(opened()))
+
+    first = ingested()
+    etl.reset_schema(opened())
+    assert first and ingested() == first == ingested()
 
 
 def test_a_late_event_joins_two_visits_and_leaves_other_weeks_alone(spark, warehouse):

@@ -219,7 +219,39 @@ def test_changing_a_few_rows_of_a_large_table_leaves_its_files_alone(spark, ware
     assert bag(warehouse.read(REVISED), "v") == {("old",): 199_900, ("new",): 100}
     assert warehouse.read(NUMBERED).count() == 199_900
     warehouse.purge(NUMBERED)
-    assert spark.table(warehouse.name_of(NUMBERED)).count() == 199_900
+    assert spark.read.parquet(warehouse.folder_of(NUMBERED).path).count() == 199_900
+
+
+def test_plain_sql_sees_the_current_rows_and_needs_no_join_after_compaction(spark, warehouse):
+    def in_sql(table: TableSpec):
+        return spark.sql(f"SELECT * FROM {warehouse.database}.{table.name}")
+
+    for n, value in enumerate("ab"):
+        warehouse.upsert(REVISED, frame(spark, k=[n, None], v=[value] * 2))
+        warehouse.append(NUMBERED, frame(spark, v=[value]))
+    warehouse.retract(NUMBERED, frame(spark, id=[2]), "fix")
+    assert bag(in_sql(REVISED)) == Counter([(0, "a"), (1, "b"), (None, "b")])
+    assert "Join" in physical_plan(in_sql(NUMBERED))
+    for method in ("_write", "_write_load"):
+        with crashing_after(method, NUMBERED), pytest.raises(Crash):
+            warehouse.compact(NUMBERED)
+        assert bag(in_sql(NUMBERED)) == bag(warehouse.read(NUMBERED)) == {(1, "a"): 1}
+    warehouse.compact(NUMBERED)
+    for rows in (in_sql(NUMBERED), restarted(warehouse).read(NUMBERED)):
+        assert "Join" not in physical_plan(rows) and bag(rows) == {(1, "a"): 1}
+    warehouse.drop(NUMBERED)
+    assert not spark.catalog.tableExists(warehouse.name_of(NUMBERED))
+
+
+def test_a_new_process_continues_the_ids_without_reading_a_row(spark, warehouse):
+    warehouse.append(NUMBERED, frame(spark, v=["a", "b", "c"]))
+    warehouse.retract(NUMBERED, frame(spark, id=[3]), "fix")
+    restarted(warehouse).compact(NUMBERED)
+    for path in data_files(restarted(warehouse), NUMBERED):
+        with open(urlparse(path).path, "wb") as damaged:
+            damaged.write(b"not Parquet")
+    restarted(warehouse).append(NUMBERED, frame(spark, v=["d"]), "next")
+    assert bag(restarted(warehouse).read_load(NUMBERED, "next")) == {(4, "d"): 1}
 
 
 @pytest.mark.parametrize("same_process", [True, False])
@@ -248,6 +280,7 @@ def test_a_merge_that_is_cut_short_doubles_nothing(spark, warehouse):
         assert restarted(warehouse).read(PAIRS).count() == 8
     warehouse.merge_loads(PAIRS)
     assert warehouse.read(PAIRS).count() == 8 and len(warehouse.loads(PAIRS)) == 1
+    assert spark.table(warehouse.name_of(PAIRS)).count() == 8
 
 
 @pytest.mark.parametrize("load_id", ["a/b", "it's", "../up"])
