@@ -19,15 +19,7 @@ from playmart.operators.rows import literal_rows, repeat_rows
 from playmart.plans import etl, history, star
 from playmart.scratch import Scratch
 from playmart.tables import TableSpec, Warehouse, new_load_id
-from playmart.tables.schema import (
-    ARTISTS,
-    SONGPLAYS,
-    SONGS,
-    STAGING_TABLES,
-    STAR_TABLES,
-    TIME,
-    USERS,
-)
+from playmart.tables.schema import SONGPLAYS, STAGING_TABLES, STAR_TABLES
 
 REPORT = {
     "table_name": "string",
@@ -66,13 +58,7 @@ def due_rows(table: TableSpec, events: DataFrame, catalogue: DataFrame) -> DataF
     """The rows that one result puts in a star table, each standing for ``n_due`` copies."""
     if table.name == SONGPLAYS.name:
         return star.counted_facts(events, catalogue).withColumnRenamed("n_facts", "n_due")
-    build, staged = {
-        USERS.name: (star.build_users, events),
-        SONGS.name: (star.build_songs, catalogue),
-        ARTISTS.name: (star.build_artists, catalogue),
-        TIME.name: (star.build_time, events),
-    }[table.name]
-    return build(staged).withColumn("n_due", F.lit(1))
+    return star.build_dimension(table, events, catalogue).withColumn("n_due", F.lit(1))
 
 
 def differences(held: DataFrame, due: DataFrame) -> DataFrame:

@@ -15,21 +15,20 @@ from pyspark.sql import functions as F
 
 from playmart.operators.rows import literal_rows, union_all
 from playmart.plans import history, staging, star
+from playmart.session import side_by_side
 from playmart.sources import json_records
 from playmart.sources.dataset import Delivery
 from playmart.tables import LOAD_ID, TableSpec, Warehouse, new_load_id
 from playmart.tables.schema import (
-    ARTISTS,
     BOOKKEEPING_TABLES,
     CORE_TABLES,
     LOAD_HISTORY,
     REJECTED_PLAYS,
     SONGPLAYS,
-    SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
-    TIME,
-    USERS,
+    STAGING_TABLES,
+    STAR_TABLES,
 )
 
 log = logging.getLogger(__name__)
@@ -53,9 +52,13 @@ def load_songplays(
 ) -> None:
     """Append the facts of ``events``, and keep the plays that give none in rejected_plays."""
     load_id = load_id or new_load_id()
-    if not warehouse.holds(SONGPLAYS, load_id):
-        warehouse.replace_load(REJECTED_PLAYS, star.rejected_plays(events), load_id)
-        warehouse.append(SONGPLAYS, star.build_songplays(events, catalogue), load_id)
+    if warehouse.holds(SONGPLAYS, load_id):
+        return
+    with side_by_side(warehouse.spark) as start:
+        kept = start(warehouse.replace_load, REJECTED_PLAYS, star.rejected_plays(events), load_id)
+        facts = star.build_songplays(events, catalogue)
+        kept.result()
+    warehouse.append(SONGPLAYS, facts, load_id)
 
 
 def populate_star(
@@ -70,10 +73,9 @@ def populate_star(
     A later withdrawal takes ``events`` and ``catalogue`` to have been all that is staged by now.
     """
     load_id = load_id or new_load_id()
-    for name, step in _star_steps(warehouse, lambda: events, lambda: catalogue, load_id).items():
-        step()
-        if name == stop_after:
-            break
+    tables = _up_to(STAR_TABLES, stop_after)
+    due = [table for table in tables if not warehouse.holds(table, load_id)]
+    _fill_star(warehouse, events, catalogue, due, load_id)
 
 
 def run_etl(
@@ -89,30 +91,23 @@ def run_etl(
     """
     load_id = load_id or new_load_id()
     json_records.check_path_list(delivery.log_paths, STAGING_EVENTS.schema)
-    steps = {
-        STAGING_EVENTS.name: lambda: staging.load_log_events(warehouse, delivery, load_id, strict),
-        STAGING_SONGS.name: lambda: staging.load_song_catalog(warehouse, delivery, load_id, strict),
-        **_star_steps(
-            warehouse,
-            lambda: warehouse.read(STAGING_EVENTS),
-            lambda: warehouse.read(STAGING_SONGS),
-            load_id,
-        ),
-    }
-    if stop_after is not None and stop_after not in steps:
-        raise ValueError(f"stop_after must be one of {list(steps)}")
-
+    tables = _up_to(CORE_TABLES, stop_after)
     warehouse.create(LOAD_HISTORY)
     done = [table.name for table in CORE_TABLES if warehouse.holds(table, load_id)]
-    committed = []
+    due, committed = [table for table in tables if table.name not in done], []
+
+    def note(table: TableSpec) -> None:
+        committed.append(table.name)
+        log.info("load %s: committed %s", load_id, table.name)
+
+    loaders = (staging.load_log_events, staging.load_song_catalog)
     try:
-        for name, step in steps.items():
-            if name not in done:
-                step()
-                committed.append(name)
-                log.info("load %s: committed %s", load_id, name)
-            if name == stop_after:
-                break
+        for table, load in zip(STAGING_TABLES, loaders):
+            if table in due:
+                load(warehouse, delivery, load_id, strict)
+                note(table)
+        in_star = [table for table in due if table in STAR_TABLES]
+        _fill_star(warehouse, *map(warehouse.read, STAGING_TABLES), in_star, load_id, note)
     finally:
         _record_run(warehouse, load_id, done, committed)
     return committed
@@ -182,26 +177,37 @@ def stored_columns(warehouse: Warehouse, tables: tuple[TableSpec, ...]) -> DataF
     return columns.join(table_sizes(warehouse, tables), "table_name")
 
 
-def _star_steps(
+def _up_to(tables: tuple[TableSpec, ...], last: str | None) -> tuple[TableSpec, ...]:
+    names = [table.name for table in tables]
+    if last not in (None, *names):
+        raise ValueError(f"stop_after must be one of {names}")
+    return tables[: names.index(last) + 1] if last else tables
+
+
+def _fill_star(
     warehouse: Warehouse,
-    events: Callable[[], DataFrame],
-    catalogue: Callable[[], DataFrame],
+    events: DataFrame,
+    catalogue: DataFrame,
+    tables: list[TableSpec],
     load_id: str,
-) -> dict[str, Callable[[], None]]:
-    """One commit per star table. Staging is opened late, after the steps that fill it."""
-
-    def load_facts() -> None:
-        if not warehouse.holds(SONGPLAYS, load_id):
-            history.note_run(warehouse, load_id)
-            load_songplays(warehouse, events(), catalogue(), load_id)
-
-    return {
-        SONGPLAYS.name: load_facts,
-        USERS.name: lambda: warehouse.append(USERS, star.build_users(events()), load_id),
-        SONGS.name: lambda: warehouse.append(SONGS, star.build_songs(catalogue()), load_id),
-        ARTISTS.name: lambda: warehouse.append(ARTISTS, star.build_artists(catalogue()), load_id),
-        TIME.name: lambda: warehouse.append(TIME, star.build_time(events()), load_id),
-    }
+    on_commit: Callable[[TableSpec], None] | None = None,
+) -> None:
+    """The tables are independent, so they are written together and committed in turn."""
+    with warehouse.scratch() as scratch, side_by_side(warehouse.spark) as start:
+
+        def draft(table: TableSpec) -> str:
+            rows = star.build_dimension(table, events, catalogue)
+            return warehouse.draft(table, rows, load_id, scratch)
+
+        drafts = {table.name: start(draft, table) for table in tables if table is not SONGPLAYS}
+        for table in tables:
+            if table is SONGPLAYS:
+                history.note_run(warehouse, load_id)
+                load_songplays(warehouse, events, catalogue, load_id)
+            else:
+                warehouse.adopt(table, drafts[table.name].result(), load_id)
+            if on_commit:
+                on_commit(table)
 
 
 def _record_run(warehouse: Warehouse, load_id: str, done: list[str], committed: list[str]) -> None:

@@ -10,7 +10,8 @@ from playmart.functions.events import is_timed, plays
 from playmart.operators.joins import join_within
 from playmart.operators.rows import count_copies, repeat_rows
 from playmart.sources.dataset import Dataset
-from playmart.tables.schema import FACT_COLUMNS, SONGS, USERS
+from playmart.tables import TableSpec
+from playmart.tables.schema import ARTISTS, FACT_COLUMNS, SONGS, TIME, USERS
 
 TOLERANCE_SECONDS = 2
 NAME_COLUMNS = {"song": "title", "artist": "artist_name"}
@@ -155,3 +156,14 @@ def with_calendar(moments: DataFrame) -> DataFrame:
 def build_time(events: DataFrame) -> DataFrame:
     """Every second in which an event occurred, with its calendar fields."""
     return with_calendar(event_times(events))
+
+
+def build_dimension(table: TableSpec, events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Any of the four dimensions, from whichever staging table it is built from."""
+    build, staged = {
+        USERS.name: (build_users, events),
+        SONGS.name: (build_songs, catalogue),
+        ARTISTS.name: (build_artists, catalogue),
+        TIME.name: (build_time, events),
+    }[table.name]
+    return build(staged)

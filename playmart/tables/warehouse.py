@@ -217,13 +217,20 @@ class Warehouse:
         """A scratch folder beside the tables, from which ``adopt`` can take files."""
         return Scratch(self.spark, f"{self.location}/_incoming")
 
+    def draft(self, table: TableSpec, rows: DataFrame, load_id: str, scratch: Scratch) -> str:
+        """Write a load's files into ``scratch``, where no reader sees them until ``adopt``."""
+        files = scratch.new_path()
+        arranged = table.arrange(table.as_stored(_in_load(table, rows, load_id)), [])
+        arranged.drop(LOAD_ID).write.parquet(files)
+        return files
+
     def adopt(self, table: TableSpec, files: str, load_id: str) -> None:
         """Like ``append``, but move a folder of Parquet ``files`` in from ``scratch``, unread.
 
-        The files must have the table's columns and lineage; any others are ignored. An absent
-        folder is an empty load. For tables without an order, an identity or required columns.
+        The files must have the table's columns, lineage and order; other columns are ignored. An
+        absent folder is an empty load. For tables without buckets, identity or required columns.
         """
-        if table.order_by or table.identity or table.not_null or table.partitions != (BY_LOAD,):
+        if table.buckets or table.identity or table.not_null or table.partitions != (BY_LOAD,):
             raise ValueError(f"rows reach {table.name} through append")
         if self.holds(table, load_id):
             return
@@ -495,8 +502,7 @@ class Warehouse:
         n_tasks: int | None = None,
     ) -> None:
         folders = [name for name in table.partition_columns if name != LOAD_ID]
-        named = {LOAD_ID, *({DELIVERY} & table.lineage.keys() - rows.columns)}
-        self._write(table, rows.withColumns(dict.fromkeys(named, F.lit(load_id))), folders, n_tasks)
+        self._write(table, _in_load(table, rows, load_id), folders, n_tasks)
         self._commit(table, load_id, commit)
 
     def _commit(self, table: TableSpec, load_id: str, commit: Commit) -> None:
@@ -591,6 +597,12 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def _in_load(table: TableSpec, rows: DataFrame, load_id: str) -> DataFrame:
+    is_first_load = DELIVERY in table.lineage and DELIVERY not in rows.columns
+    named = (LOAD_ID, DELIVERY) if is_first_load else (LOAD_ID,)
+    return rows.withColumns(dict.fromkeys(named, F.lit(load_id)))
+
+
 def _match(names: Sequence[str]) -> Column:
     return F.struct(*names).alias("_match")
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 from collections import Counter
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from playmart import cli
 from playmart.analytics import jobs as reports
-from playmart.plans import etl
+from playmart.plans import etl, star
 from playmart.sources.dataset import Delivery
 from playmart.tables import TableSpec, Warehouse
 from playmart.tables.schema import (
@@ -56,7 +57,7 @@ def sizes(warehouse: Warehouse) -> dict[str, int]:
 
 
 def test_a_crashed_load_is_finished_from_its_files_alone(spark, warehouse, delivery):
-    with crashing_after("append", USERS), pytest.raises(Crash):
+    with crashing_after("adopt", USERS), pytest.raises(Crash):
         etl.run_etl(warehouse, delivery, "day-1")
     assert sizes(warehouse) == LOADED | {"songs": 0, "artists": 0, "time": 0}
 
@@ -71,6 +72,12 @@ def test_a_crashed_load_is_finished_from_its_files_alone(spark, warehouse, deliv
     assert runs["songs"] == runs["artists"] == runs["time"] > runs["users"] >= 1
 
 
+def test_a_table_that_fails_keeps_all_later_ones_from_committing(warehouse, delivery):
+    with mock.patch.object(star, "build_songs", side_effect=Crash), pytest.raises(Crash):
+        etl.run_etl(warehouse, delivery)
+    assert sizes(warehouse) == LOADED | {"songs": 0, "artists": 0, "time": 0}
+
+
 def test_a_reset_empties_the_seven_tables_and_no_other(spark, warehouse, delivery, tmp_path):
     other = TableSpec("other", {"k": "bigint"})
     warehouse.append(other, frame(spark, k=[1]))
