@@ -65,8 +65,7 @@ def with_json_object(records: DataFrame, shape: DataType, text: Column | str = "
     element = StructType([*shape, StructField(SENTINEL, StringType())]) if is_struct else shape
     frame = StructType().add(SENTINEL, ArrayType(element)).add("error", StringType())
     framed = F.concat(F.lit(f'{{"{SENTINEL}":['), text, F.lit(f',{{"{SENTINEL}":""}}]}}'))
-    # A generator keeps later filters from copying the parse into their own conditions.
-    parsed = F.explode(F.array(F.from_json(framed, frame, STRICT_JSON)))
+    parsed = _once(F.from_json(framed, frame, STRICT_JSON))
     values = F.col("_frame")[SENTINEL]
     sentinel = F.get(values, 1)[SENTINEL]
     whole = F.col("_frame.error").isNull() & (F.size(values) == 2) & sentinel.isNotNull()
@@ -94,7 +93,7 @@ def parse_records(records: DataFrame, schema: StructType, paths: Sequence[str])
     )
     return (
         _with_texts(records, schema.names, paths)
-        .withColumn("row", coerce(texts, schema))
+        .withColumn("row", _once(coerce(texts, schema)))
         .withColumn("column_name", first_misfit(texts, F.col("row"), schema))
         .withColumn("verdict", verdict)
         .withColumn("text", F.when(~is_good(), F.col("text")))
@@ -177,5 +176,10 @@ def _with_exact_numbers(text: Column) -> Column:
     return F.when(text.rlike(rf":\s*+-?(?:{TOO_FINE})"), quoted).otherwise(text)
 
 
+def _once(value: Column) -> Column:
+    """A generator keeps later filters and projections from each computing ``value`` again."""
+    return F.explode(F.array(value))
+
+
 def _text_struct(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
