@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import int_div
 from playmart.functions.times import start_time
 from playmart.incremental.deliveries import days_of, seconds_on_days, unseen_events
+from playmart.incremental.waiting import waiting_plays
 from playmart.matching.exact import listed_durations, unmatched
 from playmart.operators.joins import join_skewed
 from playmart.operators.ordered import VALUES_PER_BLOCK, with_position
@@ -46,12 +47,13 @@ def rematch_late_catalog(warehouse: Warehouse, new_songs: DataFrame, load_id: st
     """Replace the facts of unmatched plays whose songs have now arrived, and stage those songs.
 
     The replacements form the load ``load_id`` of songplays. The ids that they supersede are written
-    down first, so that a retry retracts the same facts and no others. No stored file is rewritten.
+    down first, so that a retry retracts the same facts and no others. No fact file is rewritten,
+    and only the plays that still wait for a song are searched.
     """
     if warehouse.holds(STAGING_SONGS, load_id):
         return
     if not warehouse.holds(SONGPLAYS, load_id):
-        played = star.storable_plays(warehouse.read(STAGING_EVENTS)).select(*star.PLAYED)
+        played = waiting_plays(warehouse)
         matchable = star.match_catalogue(played, listed_durations(new_songs), "left_semi")
         with Scratch(warehouse.spark) as scratch:
             recovered = scratch.store(unmatched(matchable, warehouse.read(STAGING_SONGS)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.incremental.extension import carry_into_star
+from playmart.incremental.waiting import end_edition
 from playmart.operators.rows import union_all
 from playmart.plans import staging
 from playmart.sources.json_records import BAD_VALUE, parse_records
@@ -37,6 +38,7 @@ def replay_rejects(warehouse: Warehouse) -> None:
 
 def _replay(warehouse: Warehouse, load_id: str) -> None:
     """Staging commits first and says whose rejects to take out. The time table commits last."""
+    end_edition(warehouse)
     for table in STAGING_TABLES:
         warehouse.append(table, _recovered(warehouse, table), load_id)
         done = warehouse.scan(table).where(F.col(LOAD_ID) == load_id).select(DELIVERY).distinct()

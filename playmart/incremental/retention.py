@@ -9,6 +9,7 @@ from playmart.functions.events import has_listener, is_timed
 from playmart.incremental.dimensions import CURRENT_USERS, actions_table
 from playmart.incremental.facts import DAILY_EXPORT
 from playmart.incremental.level_history import LEVEL_HISTORY, LEVEL_OBSERVATIONS
+from playmart.incremental.waiting import WAITING_PLAYS
 from playmart.learning.churn import CHURN_SCORES
 from playmart.learning.recommendations import RECOMMENDATIONS
 from playmart.plans.layouts import SONGPLAYS_BY_TIME
@@ -25,6 +26,7 @@ from playmart.tables.schema import REJECTED_PLAYS, SONGPLAYS, STAGING_EVENTS, US
 LOADED_TABLES = (USERS, SONGPLAYS, REJECTED_PLAYS, STAGING_EVENTS)
 PERSONAL_TABLES = (
     *(CURRENT_USERS, actions_table(CURRENT_USERS), LEVEL_HISTORY, LEVEL_OBSERVATIONS),
+    WAITING_PLAYS,
     *(DAILY_EXPORT, SONGPLAYS_BY_TIME, SORTED_EVENTS, CLEAN_EVENTS, CHURN_SCORES, RECOMMENDATIONS),
     *(DISTINCT_EVENTS, LIVE_USERS, VISITS, VISIT_CHANGES, UPGRADE_EVENTS, UPGRADE_ATTRIBUTIONS),
     *LOADED_TABLES,

@@ -15,6 +15,7 @@ from playmart.functions.times import SECOND_MS, start_time
 from playmart.incremental.deliveries import days_of, on_days, seconds_on_days
 from playmart.incremental.facts import PLAY_COLUMNS
 from playmart.incremental.repair import due_rows, mend
+from playmart.incremental.waiting import end_edition
 from playmart.matching.exact import listed_durations
 from playmart.operators.joins import join_skewed
 from playmart.operators.rows import literal_rows, union_all
@@ -114,6 +115,7 @@ def _take_out(warehouse: Warehouse, table: TableSpec, load_id: str) -> None:
     """The load's own folder is simply emptied. Folders that it shares are rewritten."""
     if _sent(warehouse.scan(table), [load_id]).isEmpty():
         return
+    end_edition(warehouse)
     if load_id in warehouse.loads(table):
         warehouse.empty_load(table, load_id)
     if not _sent(warehouse.scan(table), [load_id]).isEmpty():

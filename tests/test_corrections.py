@@ -17,6 +17,7 @@ from pyspark.errors import StreamingQueryException
 from playmart import cli
 from playmart.analytics.star_sql import query_star
 from playmart.incremental import extension
+from playmart.incremental.facts import rematch_late_catalog
 from playmart.incremental.repair import repair_star
 from playmart.incremental.replay import replay_rejects
 from playmart.incremental.withdrawal import withdraw_delivery
@@ -143,6 +144,23 @@ def test_a_load_without_songs_reads_no_earlier_play_or_fact(warehouse):
     assert bag(warehouse.read_load(SONGPLAYS, "today"), "songplay_id", "song_id") == {(2, "s"): 1}
 
 
+def test_late_songs_search_only_the_waiting_plays(spark, warehouse):
+    def arrive(*titles: str) -> None:
+        songs = songs_of(spark, [listed(title, title) for title in titles])
+        rematch_late_catalog(warehouse, songs, "-".join(titles))
+
+    stage(warehouse, "log", [heard("a"), heard("b"), heard("b"), heard("c")], [])
+    stage(warehouse, "bad", [heard("b", user_id="2")], [listed("c", "wrong")])
+    populate(warehouse)
+    arrive("a")
+    withdraw_delivery(warehouse, "bad")
+    arrive("c")
+    for uri in data_files(warehouse, STAGING_EVENTS):
+        Path(uri.removeprefix("file:")).write_bytes(b"not Parquet")
+    arrive("b", "c")
+    assert bag(warehouse.read(SONGPLAYS), "song_id") == {("a",): 1, ("b",): 2, ("c",): 1}
+
+
 def test_a_repair_mends_any_damage_and_then_finds_nothing(spark, warehouse):
     odd = listed("b", None, artist_id=None, duration=float("nan"), artist_latitude=-0.0)
     plays = [heard("a"), heard("a"), heard("b", level=None)]
