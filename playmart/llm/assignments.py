@@ -1,8 +1,9 @@
 """A forgiving lexer that reads name-value pairs out of source code and configuration.
 
 It knows what most languages share rather than any one grammar: ``name = "text"`` with its variants
-``:=``, ``=>``, ``:`` and ``+=``, quoted keys, type annotations, concatenation, ``${name}``, bare
-values in ``.env``, INI and YAML lines, and XML elements. It skips all else, such as prose.
+``:=``, ``=>``, ``:`` and ``+=``, quoted keys, type annotations, concatenation, ``${name}``, tuples,
+the defaults of lookups, bare values in ``.env``, INI and YAML lines, YAML blocks, and XML elements.
+It skips all else, such as prose.
 """
 
 from __future__ import annotations
@@ -31,6 +32,14 @@ INTERPOLATION = re.compile(r"\$\{(\w+)\}|\$([A-Za-z_]\w*)|\{([A-Za-z_]\w*)\}")
 BARE_VALUE = re.compile(r"[ \t]*+([^\s\"'`()\[\]{},;]++)")
 VALUE_END = re.compile(r"[ \t\r]*+(?:$|;|(?<=\s)#)", re.MULTILINE)
 ATTRIBUTE_PATH = re.compile(r"[A-Za-z_]+(\.[A-Za-z_]+)+")
+# A lookup by a quoted key, up to where its default begins.
+LOOKUP = re.compile(
+    r"""[ \t]*+(?:\w++\.)*+(?i:get|getenv|env|fetch|getproperty|getordefault|setdefault)"""
+    r"""\(\s*+["'][\w.-]*+["']\s*+(?:,\s*+(?:default\s*+=)?|\)[ \t]*+(?:or\b|\|\||\?\?))"""
+)
+BLOCK_OPENER = re.compile(r"[ \t]++[|>][+-]?[ \t]*+\r?\n")
+BLOCK_LINE = re.compile(r"(?:[ \t\r]*+\n)*+( *+)([^\n]++)")
+NEXT_ELEMENT = re.compile(r"[ \t]*+,")
 # What may stand before a name whose value is written without quotes.
 LINE_OPENERS = frozenset(("\n", ";", "-", "export", "set", "ENV", "ARG"))
 
@@ -62,14 +71,34 @@ class _Reader:
     def read(self) -> list[Assignment]:
         """Walk the tokens once, remembering only the few before the current one."""
         recent: list[re.Match] = []
+        line: list[re.Match] | None = []
         for token in TOKEN.finditer(self.text):
             if token.lastgroup == "element":
                 self._record(Assignment(token["tag"], [token.span("element")]))
+            elif line and len(line) > 2 and token[0] in ("=", ":=") and _is_spaced(token):
+                self._unpack([name[0] for name in line[::2]], token.end())
             elif token.lastgroup == "sign" and (named := _target(recent, token)):
                 self._record(self._value(*named, token))
-            recent = [*recent[-3:], token]
+            recent, line = [*recent[-3:], token], _listed_names(line, token)
         return self.assignments
 
+    def _unpack(self, targets: list[str], start: int) -> None:
+        """Pair the names with the elements of a tuple, for as long as those are single tokens."""
+        assignments = []
+        for target in targets:
+            if not (value := TOKEN.search(self.text, start)):
+                break
+            assignments.append(assignment := Assignment(target))
+            if value.lastgroup in STRINGS:
+                self._add_literal(assignment, *value.span(value.lastgroup))
+            else:
+                self._refer(assignment, value[0])
+            if not (comma := NEXT_ELEMENT.match(self.text, value.end())):
+                break
+            start = comma.end()
+        for assignment in assignments:
+            self._record(assignment)
+
     def _record(self, assignment: Assignment) -> None:
         self.latest[_identifier(assignment.target)] = len(self.assignments)
         self.assignments.append(assignment)
@@ -78,7 +107,8 @@ class _Reader:
         assignment = Assignment(target)
         if sign[0] == "+=":
             self._refer(assignment, target)
-        for operand in self._operands(sign.end()):
+        lookup = LOOKUP.match(self.text, sign.end())
+        for operand in self._operands((lookup or sign).end()):
             if operand.lastgroup == "name":
                 self._refer(assignment, operand[0])
             else:
@@ -89,11 +119,23 @@ class _Reader:
 
     def _add_bare_value(self, assignment: Assignment, sign: re.Match) -> None:
         """A sign within an earlier bare value is part of it, so no stretch is read twice."""
-        if sign.end() >= self.bare_until and (bare := BARE_VALUE.match(self.text, sign.end())):
+        if sign.end() < self.bare_until:
+            return
+        if opener := BLOCK_OPENER.match(self.text, sign.end()):
+            self._add_block(assignment, sign, opener)
+        elif bare := BARE_VALUE.match(self.text, sign.end()):
             self.bare_until = bare.end()
             if VALUE_END.match(self.text, bare.end()) and not _is_code(bare[1], sign):
                 self._add_literal(assignment, *bare.span(1))
 
+    def _add_block(self, assignment: Assignment, sign: re.Match, opener: re.Match) -> None:
+        """Add the lines of a YAML block, which are indented deeper than their key."""
+        head = self.text[self.text.rfind("\n", 0, sign.start()) + 1 : sign.start()]
+        depth, start = len(head) - len(head.lstrip(" -")), opener.end()
+        while (line := BLOCK_LINE.match(self.text, start)) and len(line[1]) > depth:
+            self._add_literal(assignment, line.start(2), line.start(2) + len(line[2].rstrip()))
+            start = self.bare_until = line.end()
+
     def _operands(self, start: int) -> Iterator[re.Match]:
         """The strings and names of the sum that begins at ``start``."""
         expecting, depth, pending = True, 0, None
@@ -131,6 +173,16 @@ class _Reader:
             assignment.sources.append(source)
 
 
+def _listed_names(line: list[re.Match] | None, token: re.Match) -> list[re.Match] | None:
+    """The tokens of the line so far, or None unless they are names with commas between them."""
+    if token[0] == "\n":
+        return []
+    if line is None or not (token[0] == "," if len(line) % 2 else token["name"]):
+        return None
+    line.append(token)
+    return line
+
+
 def _target(recent: list[re.Match], sign: re.Match) -> tuple[str, bool] | None:
     """The name that ``sign`` assigns to, and whether it is the first thing on its line."""
     before = recent
@@ -145,9 +197,13 @@ def _target(recent: list[re.Match], sign: re.Match) -> tuple[str, bool] | None:
 
 def _is_code(value: str, sign: re.Match) -> bool:
     """Whether a bare value is rather a variable: a path, or a plain name after a spaced ``=``."""
-    spaced = sign[0] != ":" and sign.string[sign.end() : sign.end() + 1] == " "
+    spaced = sign[0] != ":" and _is_spaced(sign)
     return bool(ATTRIBUTE_PATH.fullmatch(value) or spaced and value.replace("_", "").isalpha())
 
 
+def _is_spaced(sign: re.Match) -> bool:
+    return sign.string.startswith(" ", sign.end())
+
+
 def _identifier(name: str) -> str:
     return name.strip("${}").rpartition(".")[2]

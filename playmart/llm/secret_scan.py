@@ -52,6 +52,11 @@ PLACEHOLDER = re.compile(
     r"(?i)(.)\1*|<.*>|\[.*\]|\{\{.*\}\}|%\(?\w*\)?s|none|null|true|false|string|required|"
     r"change.?me|.*(example|placeholder|redacted|your.?(key|token|secret|password)).*"
 )
+# Parts of a dotted name that only say which of several values is meant.
+QUALIFIER = re.compile(
+    r"(?i)prod(uction)?|stag(e|ing)|dev(elopment)?|test|qa|uat|local|live|default|value|old|new|"
+    r"current|previous|primary|secondary|backup|replica|v?\d+"
+)
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 SHORTEST_VALUE = 6
 MIN_SCORE = 0.5
@@ -108,8 +113,14 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
 
 
 def name_score(name: str) -> float:
-    """How surely ``name`` holds a secret, from 0 to 1."""
-    words = [word.lower() for word in NAME_WORD.findall(name.rpartition(".")[2])]
+    """How surely ``name`` holds a secret, from 0 to 1.
+
+    In a dotted name the last part decides, unless it only names a stage, as in db.password.prod.
+    """
+    parts = name.split(".")
+    while len(parts) > 1 and QUALIFIER.fullmatch(parts[-1]):
+        parts.pop()
+    words = [word.lower() for word in NAME_WORD.findall(parts[-1])]
     joined = [first + second for first, second in zip(words, words[1:])]
     score = max((SENSITIVE_WORDS.get(word, 0.0) for word in words + joined), default=0.0)
     return score / 4 if HARMLESS_WORDS.intersection(words) else score

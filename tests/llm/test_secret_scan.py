@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import time
+from string import ascii_letters, ascii_uppercase, digits
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from playmart.llm import jobs
-from playmart.llm.secret_scan import find_secrets, mask_secrets, scan_secrets
+from playmart.llm.secret_scan import PATTERNS, find_secrets, mask_secrets, scan_secrets
 from tests.llm.support import ODD_TEXTS, documents, rows_by_id
 
 HEX = "0123456789abcdef01234567"
 ACCESS = "AKIA" + "MADEUP00" * 2
+FRAGMENTS = ["Token", "api_key=", "passwd: ", "AKIA", "made0up", *" :=\"'é\n"]
 
 
 def found_in(text):
@@ -49,6 +53,12 @@ def test_patterns(text, wanted):
         "Server=db;Pwd=Zx9!kq#2;Port=1",
         "<login><passphrase>Zx9!kq#2</passphrase></login>",
         'Don\'t do this: connect(host="db", pwd="Zx9!kq#2")',
+        'db.password.prod = "Zx9!kq#2"',
+        'pwd = os.getenv("P", "Zx9!kq#2")',
+        'pwd = os.environ.get("DB_PWD1") or "Zx9!kq#2"',
+        'user, port, pwd = "Kimberly1", 5432, "Zx9!kq#2"',
+        'connect(\n    host, pwd="Zx9!kq#2")',
+        "db:\n  password: |\n    Zx9!kq#2 \r\n\n  host: Somewhere1",
         'PWD = (\n    """Zx9!kq#2"""\n)',
     ],
 )
@@ -62,6 +72,7 @@ def test_literals_of_sensitive_names_in_many_syntaxes(text):
         ('a = "Zx9!kq#2"\nb = a\nlabel = "Harmless1"\npwd = b', ["Zx9!kq#2"]),
         ('a = "Zx9"; b = "kq#2A"; pwd = a + b', ["Zx9", "kq#2A"]),
         ('a = "Old1old1"\na = "New2new2"\npwd = a\na = "Late3late"', ["New2new2"]),
+        ('a, b = "Zx9!kq#2", "Harmless1"\na, b = b, a\npwd = b', ["Zx9!kq#2"]),
         ("V=Zx9!kq#2\nDB_PASS=${V}\n", ["Zx9!kq#2"]),
         ('v = "Zx9!kq#2"\npwd = f"{v}"', ["Zx9!kq#2"]),
     ],
@@ -76,6 +87,7 @@ def test_constants_are_followed(text, wanted):
         'password_file = "/run/db/Login1"',
         'pwd = "changeme"; db_pass = "********"; auth = "<your key here>"',
         'pwd = os.environ["DB_PWD"]\npwd = read_from_vault("Login1")\npwd = other_name',
+        'password.prompt.text = "Enter1it"\npassword: |\nhost: Somewhere1',
         'if pwd == "Zx9!kq#2": compass = "North1north"',
         "The key: patience. Here is the pass: it lies high in the mountains.",
     ],
@@ -84,10 +96,44 @@ def test_harmless_code_and_prose_are_left_alone(text):
     assert found_in(text) == []
 
 
+@given(st.lists(st.sampled_from([*FRAGMENTS, HEX, ACCESS]), max_size=25).map("".join))
+def test_patterns_equal_a_scan_by_hand(text):
+    def skip(at: int, allowed: str, most: int = len(text)) -> int:
+        return at + min(most, len(text[at:]) - len(text[at:].lstrip(allowed)))
+
+    def span_at(kind: str, at: int) -> tuple[int, int]:
+        if kind == "hex":
+            return at, skip(at, "0123456789abcdef")
+        if kind == "access":
+            return at, skip(at, ascii_uppercase + digits) if text.startswith("AKIA", at) else at
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            sign = skip(skip(at + len(name), "\"'", 1), " ")
+            if text.lower().startswith(name, at) and text.startswith((":", "="), sign):
+                start = skip(skip(sign + 1, " "), "\"'", 1)
+                return start, skip(start, ascii_letters + digits + "+/_.=-")
+        return at, at
+
+    wanted = set()
+    for kind, shortest in (("assign", 6), ("access", 20), ("hex", 24)):
+        at = 0
+        while at < len(text):
+            start, end = span_at(kind, at)
+            wanted |= {(start, end, kind)} if end - start >= shortest else set()
+            at = end if end > start else at + 1
+    assert {found[:3] for found in find_secrets(text) if found.kind in PATTERNS} == wanted
+
+
+def test_repeated_rows_get_equal_findings(spark):
+    found = rows_by_id(scan_secrets(documents(spark, [ACCESS] * 3, [1, 1, None])))
+    assert [len(row["secrets"]) for row in found] == [1] * 3
+
+
 def test_hostile_texts_take_linear_time():
     started = time.process_time()
     for piece in ('a=a+"x";', '\\"', "k=(", "a=", 's+="x"\n', "x=f(", "<a>", '"""a=', "\n-k:"):
         find_secrets(piece * 10_000)
+    for piece in ("a,", "a,b = c,", " key: |\n ", "a=get("):
+        find_secrets(piece * 10_000)
     assert time.process_time() - started < 10
 
 
