@@ -43,7 +43,8 @@ def encode_pieces(
 
     The result does not depend on ``chunk_chars``. Null and empty texts have no ids, and null or
     repeated ids do no harm. The model file is read where the job starts; it may be a BPE or a
-    unigram model, without user-defined symbols.
+    unigram model, without user-defined symbols. If it has no byte fallback, a run of unknown
+    characters is one unknown id.
     """
     model = PieceModel(Path(model_path).read_bytes())
     text = text_of(text_col)
@@ -66,7 +67,13 @@ def encode_pieces(
     traced = annotate(settled, model.backtrace, "ids array<int>", *span, "entry", "final")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"])
     whole = traced.groupBy(F.col("document").alias(key)).agg(in_order.alias("ids"))
-    return small.unionByName(giants.drop("ids").join(whole, key).drop(key))
+    encoded = small.unionByName(giants.drop("ids").join(whole, key).drop(key))
+
+    unknown = model.processor.unk_id()
+    if model.processor.piece_to_id("<0x00>") != unknown:
+        return encoded
+    merged = F.filter("ids", lambda n, at: (n != unknown) | ~F.get("ids", at - 1).eqNullSafe(n))
+    return encoded.withColumn("ids", merged)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:

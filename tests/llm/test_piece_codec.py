@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import struct
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -69,6 +70,27 @@ def test_chunks_do_not_change_the_ids(spark, chunk_chars):
         assert (row["decoded"], row["_document"]) == (row["text"] or "", "extra")
 
 
+def written_model(pieces: dict[str, float], model_type: int) -> bytes:
+    """A made-up model file without byte fallback or normalisation, field by field."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    scored = (field(1, p.encode()) + b"\x15" + struct.pack("<f", s) for p, s in pieces.items())
+    entries = [field(1, b"<unk>") + b"\x18\x02", *scored]
+    return b"".join(field(1, entry) for entry in entries) + field(2, bytes([0x18, model_type]))
+
+
+@pytest.mark.parametrize(("model_type", "step"), [(1, 0.37), (2, 1)], ids=["unigram", "bpe"])
+def test_without_byte_fallback_a_run_of_unknowns_is_one_id(spark, tmp_path, model_type, step):
+    pieces = {piece: -step * 2**n for n, piece in enumerate(["ab", "▁a", "▁ab", "a", "b", "▁"])}
+    (tmp_path / "model").write_bytes(written_model(pieces, model_type))
+    library, rng = SentencePieceProcessor(model_file=str(tmp_path / "model")), random.Random(0)
+    texts = ["漢字", "é" * 30, *("".join(rng.choices("aab 漢😀", k=n)) for n in range(40))]
+    found = rows_by_id(encode_pieces(documents(spark, texts), str(tmp_path / "model"), 8))
+    assert [row["ids"] for row in found] == library.encode(texts)
+
+
 def test_odd_ids_decode_and_no_rows_encode(spark):
     word, lone_byte = LIBRARY.piece_to_id("▁the"), LIBRARY.piece_to_id("<0xC3>")
     rows = [(0, None), (1, [1, word, 2]), (2, [word, None, -1, 10**6]), (3, [lone_byte])]
