@@ -5,7 +5,7 @@ every copy of a document would lose its whole text. Secrets are masked last befo
 
 Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of ``docs``, with
 ``n_chars`` brought up to date where the text changed. A null text counts as empty and stays null,
-and no rows in give no rows out.
+and no rows in give no rows out. Every stage reads whole texts, however long they are.
 """
 
 from __future__ import annotations
@@ -23,19 +23,28 @@ from playmart.scratch import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the quality model rejects. It learns from the ``labels`` table of ``data_dir``."""
+    """Drop what the quality model rejects. It learns from the ``labels`` table of ``data_dir``.
+
+    Repeated rows stay or go together, and count once in training.
+    """
     wrapped, row = _wrapped(docs)
     scored = jobs.quality_model(spark, docs, data_dir).score(wrapped)
     return scored.where(F.col("predicted") == 1).select(f"{row}.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the least id."""
+    """Of documents that share 80% of their five-word shingles, keep the one with the least id.
+
+    Of repeated rows one stays. Blank texts under different ids all stay.
+    """
     return drop_similar_documents(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages that occur more than once, and drop documents that had nothing else."""
+    """Cut out passages that occur more than once, and drop documents that had nothing else.
+
+    Repeated rows repeat all their passages, so they go unless they are too short to hold one.
+    """
     wrapped, row = _wrapped(docs)
     cut = remove_repeated_passages(wrapped, jobs.PASSAGE_WORDS)
     changed = F.col("n_removed") > 0
@@ -44,13 +53,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace every secret with a mask. All rows stay."""
+    """Replace every secret with a mask. All rows stay, repeated ones too."""
     wrapped, row = _wrapped(docs)
     return _rewritten(mask_secrets(wrapped), row, F.col("n_secrets") > 0, F.col("masked"))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ``ids`` and its place in a sequence."""
+    """One row per piece of a document: its token ``ids`` and its place in a sequence.
+
+    Each of repeated rows is packed.
+    """
     return pack_sequences(jobs.sequence_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 

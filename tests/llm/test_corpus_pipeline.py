@@ -14,7 +14,7 @@ from playmart.llm import jobs
 from playmart.llm.segments import tokenizer_file
 from playmart.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, invented_words
-from tests.support import bag, data_dir
+from tests.support import bag, frame
 
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
@@ -41,13 +41,15 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS * 2, []], ids=["odd", "empty"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_stages_take_odd_rows_and_keep_their_columns(spark, name, stage, texts):
+def test_stages_take_odd_rows_and_keep_their_columns(spark, tmp_path, name, stage, texts):
     extra = dict.fromkeys(("score", "predicted", "kept", "masked", "n_words", "length"), F.lit("x"))
     docs = documents(spark, texts, [None, *range(7)] * 2 if texts else []).withColumns(extra)
-    result = materialize(stage(spark, docs, data_dir("sf0.001")))
+    # Only the text "x" is marked as junk.
+    labels = frame(spark, doc_id=list(range(7)), quality=[int(n != 2) for n in range(7)])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    result = materialize(stage(spark, docs, str(tmp_path)))
     if name == "packing":
-        assert result.where("piece = 0").count() == len(texts)
+        assert bag(result.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
     else:
-        assert result.dtypes == docs.dtypes and bag(result) <= bag(docs)
-    if name in ("repeated_passages", "secrets"):
-        assert result.count() == len(texts)
+        kept = {"quality": docs.where("NOT text <=> 'x'"), "near_duplicates": docs.distinct()}
+        assert result.dtypes == docs.dtypes and bag(result) == bag(kept.get(name, docs))
