@@ -37,6 +37,7 @@ TILE_SIZE = 256
 POINTS_PER_FOREST = 2048
 FIRST_QUOTA = 2
 GROWTH = 32
+HEAT_SLACK = 2
 
 
 class DocumentJoin(NamedTuple):
@@ -209,11 +210,11 @@ def _components(
         if n_tiles is None:
             return components
         pairs = work.store(_proposals(members, points, float(shingling.threshold), quota, reach))
-        most_proposed = pairs.agg(F.max("rank")).first()[0] or 0
-        if most_proposed:
+        n_pairs, more_remain = pairs.agg(F.count("*"), F.max("last")).first()
+        if n_pairs:
             links = _verified(pairs, points, shingling).drop("similarity")
             components = work.store(link_components(work.store(links.union(components))))
-        if most_proposed < quota and n_tiles <= reach:
+        if not more_remain and n_tiles <= reach:
             return components
         members = members.select("bucket", "node")
         quota, reach = quota * GROWTH, reach * GROWTH
@@ -246,11 +247,21 @@ def _unsettled(members: DataFrame, tile_size: int) -> DataFrame:
 def _proposals(
     members: DataFrame, points: DataFrame, threshold: float, quota: int, reach: int
 ) -> DataFrame:
-    """Each ``node``'s ``quota`` best ``partner``s in lesser components that the trees let by."""
-    survivors = _survivors(members, points, threshold, quota, reach)
-    best_first = Window.partitionBy("node").orderBy(F.desc("bound"), "partner")
-    ranked = survivors.withColumn("rank", F.dense_rank().over(best_first))
-    return ranked.where(F.col("rank") <= quota).select("node", "partner", "rank").distinct()
+    """About ``quota`` of each ``node``'s best ``partner``s in lesser components.
+
+    A node beside a large group can have all its members as partners, so these are ranked in heats
+    that no task gathers. A pair is ``last`` if it used up an allowance, so that more may remain.
+    """
+    n_heats = math.isqrt(quota)
+    allowance = min(quota, HEAT_SLACK * quota // n_heats)
+    heat = Window.partitionBy("node", F.pmod("partner", F.lit(n_heats)))
+    return (
+        _survivors(members, points, threshold, quota, reach)
+        .withColumn("rank", F.dense_rank().over(heat.orderBy(F.desc("bound"), "partner")))
+        .where(F.col("rank") <= allowance)
+        .groupBy("node", "partner")
+        .agg(F.max(F.col("last") | (F.col("rank") == allowance)).alias("last"))
+    )
 
 
 def _survivors(
@@ -260,7 +271,7 @@ def _survivors(
     located = members.join(points.select("node", "n_shingles", "counts"), "node")
     return in_cells(located, F.col("active"), reach).mapInArrow(
         partial(_search_cells, threshold=threshold, quota=quota),
-        "node long, partner long, bound double",
+        "node long, partner long, bound double, last boolean",
     )
 
 
@@ -280,9 +291,10 @@ def _search_cells(batches, threshold: float, quota: float):
             a, b, bound = map(np.concatenate, zip(*found))
             asker, partner = np.where(label[a] > label[b], (a, b), (b, a))
             order = np.lexsort((node[partner], -bound, asker))
-            best = order[spread(np.diff(run_offsets(asker[order])))[1] < quota]
-            columns = [node[asker[best]], node[partner[best]], bound[best]]
-            yield pa.record_batch(columns, names=["node", "partner", "bound"])
+            rank = spread(np.diff(run_offsets(asker[order])))[1] + 1
+            best, last = order[rank <= quota], rank[rank <= quota] == quota
+            columns = [node[asker[best]], node[partner[best]], bound[best], last]
+            yield pa.record_batch(columns, names=["node", "partner", "bound", "last"])
 
 
 def _verified(pairs: DataFrame, points: DataFrame, shingling: Shingling) -> DataFrame:
