@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from playmart.llm import jobs
 from playmart.llm.cross_polytope import (
     NOWHERE,
     CrossPolytopeHasher,
@@ -52,6 +54,18 @@ def test_links_match_brute_force_in_crowded_buckets(spark):
     ]
 
 
+def test_the_job_finds_pairs_planted_around_the_threshold(spark, tmp_path):
+    first, other = np.random.default_rng(1).standard_normal((2, 1000, 64))
+    first, cosines = unit_rows(first), np.linspace(0.92, 0.94, 1000)[:, None]
+    across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
+    vectors = np.vstack((first, cosines * first + np.sqrt(1 - cosines**2) * across))
+    table = pa.table({"vec_id": range(2000), "embedding": list(vectors), "label": [1] * 2000})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    rows = rows_by_id(jobs.similar_vector_groups(spark, str(tmp_path)), "vec_id")
+    found, wanted = [row["n_links"] for row in rows], (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    assert all(found <= wanted) and sum(found) >= 0.99 * wanted.sum() > 0
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd + odd)]
