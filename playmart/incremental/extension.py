@@ -25,6 +25,7 @@ from playmart.tables import LOAD_ID, TableSpec, Warehouse
 from playmart.tables.schema import (
     ARTISTS,
     CORE_TABLES,
+    PLAYED_COLUMNS,
     REJECTED_PLAYS,
     SONGPLAYS,
     SONGS,
@@ -42,14 +43,15 @@ def carry_into_star(warehouse: Warehouse, load_id: str) -> None:
     """Bring the star up to date with the staged load ``load_id``. After a failure, call it again.
 
     Facts that stay keep their ids, and the load's plays that give no fact go to rejected_plays. If
-    the star holds several results, or lacks other staged loads too, it is repaired as a whole.
+    the star holds several results or half of one, or lacks other loads too, all of it is repaired.
     """
     warehouse.create(*CORE_TABLES)
     events, songs = (warehouse.read_load(table, load_id) for table in STAGING_TABLES)
     lacks_facts = not warehouse.holds(SONGPLAYS, load_id)
     if lacks_facts:
         warehouse.replace_load(REJECTED_PLAYS, star.rejected_plays(events), load_id)
-    if not StarHistory.of(warehouse).lacks_only(load_id):
+    history = StarHistory.of(warehouse)
+    if history.runs.keys() - warehouse.commits(TIME) or not history.lacks_only(load_id):
         log.warning("the star is not one result over the loads before %s: repairing it", load_id)
         repair_star(warehouse)
         return
@@ -77,7 +79,7 @@ def _extend_facts(warehouse: Warehouse, events: DataFrame, songs: DataFrame, loa
     )
     with Scratch(warehouse.spark) as scratch:
         if warehouse.loads(STAGING_EVENTS) - {load_id} and not songs.isEmpty():
-            played = star.storable_plays(old_events).select(*star.PLAYED)
+            played = star.storable_plays(old_events).select(*PLAYED_COLUMNS)
             reached = scratch.store(star.match_catalogue(played, listed_durations(songs), "semi"))
             first_matched = unmatched(reached, old_songs)
             replaced = unmatched_fact_ids(warehouse.read(SONGPLAYS), scratch.store(first_matched))

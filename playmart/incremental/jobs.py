@@ -18,7 +18,6 @@ from playmart.incremental import (
     extension,
     facts,
     level_history,
-    repair,
     replay,
     retention,
     withdrawal,
@@ -177,17 +176,6 @@ def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.with_matched_facts(warehouse, before.join(after, "table_name"))
 
 
-def repair_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mend the star after a second load that doubled some tables and never reached the others."""
-    warehouse, data = Warehouse.temporary(spark), Dataset(spark, data_dir)
-    runs = ((data.events, data.songs, None), (data.next_events, data.next_songs, USERS.name))
-    for events, songs, stop_after in runs:
-        warehouse.append(STAGING_EVENTS, events)
-        warehouse.append(STAGING_SONGS, songs)
-        etl.populate_star(warehouse, *map(warehouse.read, STAGING_TABLES), stop_after=stop_after)
-    return repair.repair_star(warehouse)
-
-
 def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw delivery, recover its rejects with unfit numbers, and count the change."""
     warehouse = Warehouse.temporary(spark)

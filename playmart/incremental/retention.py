@@ -9,7 +9,6 @@ from playmart.functions.events import has_listener, is_timed
 from playmart.incremental.dimensions import CURRENT_USERS, actions_table
 from playmart.incremental.facts import DAILY_EXPORT
 from playmart.incremental.level_history import LEVEL_HISTORY, LEVEL_OBSERVATIONS
-from playmart.incremental.waiting import WAITING_PLAYS
 from playmart.learning.churn import CHURN_SCORES
 from playmart.learning.recommendations import RECOMMENDATIONS
 from playmart.plans.layouts import SONGPLAYS_BY_TIME
@@ -20,7 +19,7 @@ from playmart.streaming.counters import LIVE_USERS
 from playmart.streaming.ingest import DISTINCT_EVENTS
 from playmart.streaming.journeys import UPGRADE_ATTRIBUTIONS, UPGRADE_EVENTS, VISIT_CHANGES, VISITS
 from playmart.tables import Warehouse
-from playmart.tables.schema import REJECTED_PLAYS, SONGPLAYS, STAGING_EVENTS, USERS
+from playmart.tables.schema import REJECTED_PLAYS, SONGPLAYS, STAGING_EVENTS, USERS, WAITING_PLAYS
 
 # Staging comes last, so that after a crash it still shows who is due.
 LOADED_TABLES = (USERS, SONGPLAYS, REJECTED_PLAYS, STAGING_EVENTS)

@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 
 from playmart.matching.exact import unmatched
 from playmart.plans import star
-from playmart.tables import DELIVERY, TableSpec, Warehouse, new_load_id
-from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
-
-# An edition ends when staging changes in any other way than by a new delivery.
-WAITING_PLAYS = TableSpec(
-    "waiting_plays",
-    {**{name: STAGING_EVENTS.types[name] for name in star.PLAYED}, "edition": "string"},
-)
+from playmart.tables import DELIVERY, Warehouse, new_load_id
+from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAITING_PLAYS
 
 
 def waiting_plays(warehouse: Warehouse) -> DataFrame:

@@ -150,7 +150,12 @@ def stage_records(
 def keep_rejects(
     warehouse: Warehouse, table: TableSpec, bad: DataFrame, paths: Sequence[str], load_id: str
 ) -> None:
-    """Store the ``bad_records`` of a load into ``table``, with all that a replay needs."""
+    """Store the ``bad_records`` of a load into ``table``, with all that a replay needs.
+
+    Once the load is committed its rejects are not written again, as some may have been recovered.
+    """
+    if warehouse.holds(table, load_id):
+        return
     origin = {"json_paths": json.dumps(list(paths)), "staging_life": warehouse.life_of(table)}
     traced = bad.withColumns({name: F.lit(value) for name, value in origin.items()})
     warehouse.replace_load(REJECTS[table.name], traced, load_id)

@@ -18,8 +18,6 @@ NAME_COLUMNS = {"song": "title", "artist": "artist_name"}
 # What the match looks at in a play, and in a catalogue row.
 SIGNATURE = [*NAME_COLUMNS, "length"]
 LISTING = [*NAME_COLUMNS.values(), "duration"]
-# All that facts are made from in a play.
-PLAYED = [*SIGNATURE, "ts", "user_id", "level", "session_id", "location", "user_agent"]
 ARTIST_COLUMNS = {
     "artist_id": "artist_id",
     "name": "artist_name",

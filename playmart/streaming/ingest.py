@@ -15,6 +15,7 @@ from playmart.plans import etl, staging
 from playmart.sources.dataset import FILES_PER_BATCH, Delivery
 from playmart.sources.json_records import check_path_list
 from playmart.sources.listed_files import read_documents, read_lines
+from playmart.sources.raw import FileStore
 from playmart.streaming import runner
 from playmart.streaming.landings import Landing, stage_batch, stage_landings
 from playmart.tables import TableSpec, Warehouse
@@ -44,6 +45,8 @@ def follow_delivery(
     After each batch the star is one result over everything staged, whichever of a play and its song
     came first. Facts that stay keep their ids, and nothing is dropped for being late.
     """
+    if delivery.song_archive or not isinstance(delivery.store, FileStore):
+        raise ValueError("only files can be followed, not archives")
     read_songs = read_lines if delivery.song_lines else read_documents
     songs = Landing(STAGING_SONGS, delivery.song_prefix, read_songs, staging.SONG_PATHS)
     landings = [_log_landing(delivery.log_prefix, delivery.log_paths), songs]

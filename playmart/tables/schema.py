@@ -126,6 +126,10 @@ STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 CORE_TABLES = STAGING_TABLES + STAR_TABLES
 
 FACT_COLUMNS = [name for name in SONGPLAYS.columns if name != SONGPLAYS.identity]
+# All that facts are made from in a play.
+PLAYED_COLUMNS = [
+    "song", "artist", "length", "ts", "user_id", "level", "session_id", "location", "user_agent",
+]
 
 _REJECTED_RECORD = {
     "file_path": "string",
@@ -147,4 +151,10 @@ LOAD_HISTORY = TableSpec(
     key=("load_id", "table_name"),
 )
 
-BOOKKEEPING_TABLES = (REJECTED_LOG_LINES, REJECTED_SONG_FILES, REJECTED_PLAYS, LOAD_HISTORY)
+# An edition ends when staging changes in any other way than by a new delivery.
+WAITING_PLAYS = TableSpec(
+    "waiting_plays",
+    {**{name: STAGING_EVENTS.types[name] for name in PLAYED_COLUMNS}, "edition": "string"},
+)
+
+BOOKKEEPING_TABLES = (*REJECTS.values(), REJECTED_PLAYS, LOAD_HISTORY, WAITING_PLAYS)
