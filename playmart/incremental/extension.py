@@ -21,6 +21,7 @@ from playmart.operators.rows import repeat_rows
 from playmart.plans import star
 from playmart.plans.history import StarHistory
 from playmart.scratch import Scratch
+from playmart.session import side_by_side
 from playmart.tables import LOAD_ID, TableSpec, Warehouse
 from playmart.tables.schema import (
     ARTISTS,
@@ -38,12 +39,15 @@ from playmart.tables.schema import (
 
 log = logging.getLogger(__name__)
 
+DESCRIPTIONS = (USERS, SONGS, ARTISTS)
+
 
 def carry_into_star(warehouse: Warehouse, load_id: str) -> None:
     """Bring the star up to date with the staged load ``load_id``. After a failure, call it again.
 
     Facts that stay keep their ids, and the load's plays that give no fact go to rejected_plays. If
     the star holds several results or half of one, or lacks other loads too, all of it is repaired.
+    Otherwise the time table is the last to commit the load.
     """
     warehouse.create(*CORE_TABLES)
     events, songs = (warehouse.read_load(table, load_id) for table in STAGING_TABLES)
@@ -55,11 +59,13 @@ def carry_into_star(warehouse: Warehouse, load_id: str) -> None:
         log.warning("the star is not one result over the loads before %s: repairing it", load_id)
         repair_star(warehouse)
         return
-    if lacks_facts:
-        _extend_facts(warehouse, events, songs, load_id)
-    append_missing(warehouse, USERS, star.build_users(events), load_id)
-    append_missing(warehouse, SONGS, star.build_songs(songs), load_id)
-    append_missing(warehouse, ARTISTS, star.build_artists(songs), load_id)
+    with side_by_side(warehouse.spark) as start:
+        built = [(table, star.build_dimension(table, events, songs)) for table in DESCRIPTIONS]
+        appends = [start(append_missing, warehouse, table, rows, load_id) for table, rows in built]
+        if lacks_facts:
+            _extend_facts(warehouse, events, songs, load_id)
+        for append in appends:
+            append.result()
     known = warehouse.read(TIME).where(seconds_on_days(days_of(events)) | F.isnull("start_time"))
     seconds = without_rows(star.event_times(events), known)
     warehouse.append(TIME, star.with_calendar(seconds), load_id)
