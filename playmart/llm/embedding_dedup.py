@@ -1,12 +1,17 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and exact cosines decide.
 
-Identical vectors are searched once. Crowded buckets are cut into tiles, so every task multiplies
-matrices of bounded size. Pairs never leave the task that finds them: it counts a pair only in the
-first bucket where the two meet, and returns link counts and a spanning forest.
+Identical vectors are searched once, and so is a tight group of near copies (see ``vector_blocks``).
+The buckets hold only ids and short sketches, a few tables at a time. Where two sketches are close,
+both vectors are called to the earlier of their two blocks. A vector thus travels once per block
+that holds a likely partner, however many tables there are, and each pair is verified in one place.
+
+Pairs never leave a task. Crowded buckets and blocks are cut into tiles, so that every task
+multiplies matrices of bounded size, and it returns link counts and a spanning forest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -15,15 +20,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import flat, lists, run_offsets, spread
-from playmart.llm.batches import annotate, whole_groups
+from playmart.llm.arrays import run_offsets
+from playmart.llm.batches import whole_groups
 from playmart.llm.components import in_cells, least_connected, link_components, tile_counts
-from playmart.llm.cross_polytope import CrossPolytopeHasher, first_meeting, unit_rows
+from playmart.llm.cross_polytope import CrossPolytopeHasher
+from playmart.llm.sign_sketch import least_agreement, signs_of
+from playmart.llm.vector_blocks import Geometry, is_tight, party_of, settle
 from playmart.operators.joins import join_skewed
+from playmart.operators.rows import union_all
 from playmart.scratch import Scratch, materialize
 
-TILE_SIZE = 256
-VECTORS_PER_STEP = 1024
+TILE_SIZE = 1024
+ROWS_PER_STEP = 4096
+TABLES_PER_PASS = 2
+# The part of the pairs that may be missed which is left to the sketches; the rest is the tables'.
+SKETCH_SHARE = 0.25
 
 
 def similar_vectors(
@@ -70,12 +81,15 @@ def similar_vectors(
         )
         spaces = points.groupBy("space", F.size("vector").alias("length")).count()
         length, n_vectors = spaces.agg(F.max("length"), F.max("count")).first()
+        sketch_miss = SKETCH_SHARE * (1 - recall)
         hasher = CrossPolytopeHasher.for_recall(
-            length or 1, n_vectors or 0, threshold, recall, probes, seed
+            length or 1, n_vectors or 0, threshold, recall + sketch_miss, probes, seed
         )
-        buckets = partial(_buckets, hasher)
-        hashed = annotate(points, buckets, "buckets array<long>", "vector", "space")
-        found = work.store(_search(work.store(hashed.drop("id")), hasher, threshold, tile_size))
+        geometry = Geometry(hasher, threshold)
+        settled = settle(points, geometry, tile_size, work)
+        stays = _stays(settled, geometry, sketch_miss, tile_size, work)
+        called = work.store(stays.join(points.select("node", "copies", "vector"), "node"))
+        found = work.store(_verified(called, geometry, tile_size).union(_tight_links(settled)))
         components = link_components(work.store(found.where("node != root").select("node", "root")))
         outcomes = materialize(_outcomes(points, found, work.store(components)))
 
@@ -90,23 +104,71 @@ def similar_vectors(
     )
 
 
-def _search(
-    points: DataFrame, hasher: CrossPolytopeHasher, threshold: float, tile_size: int
+def _stays(
+    settled: DataFrame, geometry: Geometry, miss: float, tile_size: int, work: Scratch
+) -> DataFrame:
+    """A table of each ``node``, its own ``block`` and every ``host`` block that it is called to."""
+    # A tight block's centre can be up to half the angle further off than the member that links.
+    floors = np.array([least_agreement(geometry.angle * reach, miss) for reach in (1, 1.5, 2)])
+    screen = partial(_screen_cells, floors=floors)
+    parties = settled.withColumn("party", party_of(F.col("node"), F.col("block")))
+    calls = []
+    for first in range(0, geometry.hasher.tables, TABLES_PER_PASS):
+        cells = _bucket_cells(parties, first, geometry.hasher.probes, tile_size, work)
+        calls.append(work.store(cells.mapInArrow(screen, "party long, host long").distinct()))
+    members = parties.select("party", "node", "block")
+    return work.store(join_skewed(members, union_all(calls).distinct(), "party").drop("party"))
+
+
+def _bucket_cells(
+    parties: DataFrame, first_table: int, probes: int, tile_size: int, work: Scratch
 ) -> DataFrame:
-    """Rows of a ``node``, some of its ``links`` and a ``root`` that they connect it with."""
-    entries = points.select("*", F.posexplode("buckets").alias("nth", "bucket")).withColumn(
-        "home", F.col("nth") % hasher.probes == 0
+    """The parties in the buckets of one pass. A tight block enters a bucket once for all."""
+    buckets = F.slice("buckets", first_table * probes + 1, TABLES_PER_PASS * probes)
+    described = ["node", "block", "sketch"]
+    probing = (
+        parties.withColumn("node", F.col("party"))
+        .select(*described, F.posexplode(buckets).alias("nth", "bucket"))
+        .select(*described, "bucket", (F.col("nth") % probes == 0).alias("home"))
     )
-    homes, total = F.col("homes"), F.col("total")
-    buckets = (
-        entries.groupBy("bucket")
-        .agg(F.count_if("home").alias("homes"), F.count("*").alias("total"))
-        .where((homes > 0) & (total > 1))
-        .select("bucket", *tile_counts(homes, total - homes, tile_size))
+    tight = is_tight(F.col("block"))
+    merged = probing.where(tight).groupBy(*described, "bucket").agg(F.max("home").alias("home"))
+    entries = probing.where(~tight).union(merged)
+
+    homes, total = F.greatest(F.count_if("home"), F.lit(1)), F.count("*")
+    sizes = entries.groupBy("bucket").agg(*tile_counts(homes, total - homes, tile_size))
+    tiled = join_skewed(entries, work.store(sizes.where("tiles > 1")), "bucket", "left")
+    cells = in_cells(tiled.fillna(1, ["active_tiles", "tiles"]), F.col("home"))
+    return cells.drop("bucket", "home")
+
+
+def _verified(called: DataFrame, geometry: Geometry, tile_size: int) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected with, and some of its ``links``.
+
+    A block's residents meet each other and its visitors; in a tight block, the visitors alone.
+    """
+    host, resident = F.col("host"), F.col("host") == F.col("block")
+    members = called.select(
+        "node",
+        "copies",
+        "vector",
+        host.alias("bucket"),
+        resident.alias("resident"),
+        (resident != is_tight(host)).alias("active"),
     )
-    cells = in_cells(join_skewed(entries, buckets, "bucket"), F.col("home"))
-    verify = partial(_verify_cells, tables=hasher.tables, threshold=threshold)
-    return cells.mapInArrow(verify, "node long, root long, links long")
+    n_active, n_passive = F.count_if("active"), F.count_if(~F.col("active"))
+    sizes = members.groupBy("bucket").agg(*tile_counts(n_active, n_passive, tile_size))
+    tiled = join_skewed(members, sizes.where("active_tiles > 0"), "bucket")
+    verify = partial(_verify_cells, geometry=geometry)
+    return in_cells(tiled, F.col("active")).mapInArrow(verify, "node long, root long, links long")
+
+
+def _tight_links(settled: DataFrame) -> DataFrame:
+    """Like ``_verified``, for the links within tight blocks, which follow from their sizes."""
+    members = settled.where(is_tight(F.col("block"))).select("block", "node", "copies")
+    blocks = members.groupBy("block").agg(F.min("node").alias("root"), F.sum("copies").alias("all"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return join_skewed(members, blocks, "block").select("node", "root", links)
 
 
 def _outcomes(points: DataFrame, found: DataFrame, components: DataFrame) -> DataFrame:
@@ -125,39 +187,57 @@ def _outcomes(points: DataFrame, found: DataFrame, components: DataFrame) -> Dat
     return join_skewed(nodes, names, "component").select("node", "n_links", "component_id")
 
 
-def _buckets(hasher: CrossPolytopeHasher, vectors: pa.Array, spaces: pa.Array) -> list:
-    keys = hasher.buckets(_units(vectors)) ^ spaces.to_numpy()[:, None, None]
-    return [lists(keys.ravel(), np.arange(len(keys) + 1) * keys[0].size)]
-
-
-def _verify_cells(batches, tables: int, threshold: float):
-    for cells in whole_groups(batches, "cell", VECTORS_PER_STEP):
-        units = _units(cells["vector"])
-        probed = flat(cells["buckets"])[0].reshape(len(units), tables, -1)
-        node, copies, bucket, side, diagonal = (
+def _screen_cells(
+    batches: Iterable[pa.RecordBatch], floors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Call both parties of each pair of close sketches to the earlier of their blocks."""
+    for cells in whole_groups(batches, "cell", ROWS_PER_STEP):
+        party, block = cells["node"].to_numpy(), cells["block"].to_numpy()
+        signs, n_tight = signs_of(cells["sketch"]), is_tight(block).astype(np.int8)
+        hosts, own_host = np.unique(block, return_inverse=True)
+        calls = []
+        for left, right in _sides(cells):
+            close = signs[left] @ signs[right].T >= floors[n_tight[left, None] + n_tight[right]]
+            a, b = _pairs(close, left, right)
+            if len(a):
+                host = np.minimum(own_host[a], own_host[b]) * len(party)
+                calls.append(np.unique(np.append(host + a, host + b)))
+        if calls:
+            host, caller = np.divmod(np.concatenate(calls), len(party))
+            yield pa.record_batch([party[caller], hosts[host]], names=["party", "host"])
+
+
+def _verify_cells(
+    batches: Iterable[pa.RecordBatch], geometry: Geometry
+) -> Iterator[pa.RecordBatch]:
+    for cells in whole_groups(batches, "cell", ROWS_PER_STEP):
+        units = geometry.units(cells["vector"])
+        node, copies, resident, active = (
             cells[name].to_numpy(zero_copy_only=False)
-            for name in ("node", "copies", "bucket", "side", "diagonal")
+            for name in ("node", "copies", "resident", "active")
         )
-        pairs = []
-        for start, stop in pairwise(run_offsets(cells["cell"].to_numpy()).tolist()):
-            split = stop - int(side[start:stop].sum())
-            first_right = start if diagonal[start] else split
-            a, b = np.nonzero(units[start:split] @ units[first_right:stop].T >= threshold)
-            a, b = a + start, b + first_right
-            a, b = a[a < b], b[a < b]
-            if len(a):
-                here = first_meeting(probed[a], probed[b]) == bucket[start]
-                pairs.append((a[here], b[here]))
-        if pairs:
-            a, b = map(np.concatenate, zip(*pairs))
-            links = np.bincount(np.append(a, b), copies[np.append(b, a)], len(node))
-            columns = [node, node[least_connected(len(node), a, b)], links.astype(np.int64)]
-            yield pa.record_batch([c[links > 0] for c in columns], names=["node", "root", "links"])
-
-
-def _units(vectors: pa.Array) -> np.ndarray:
-    """The vectors in double precision, of length 1, padded with zeros to the longest."""
-    values, offsets = flat(vectors)
-    matrix = np.zeros((len(vectors), np.diff(offsets).max()))
-    matrix[spread(np.diff(offsets))] = values
-    return unit_rows(matrix)
+        pairs = (
+            _pairs(units[left] @ units[right].T >= geometry.threshold, left, right)
+            for left, right in _sides(cells)
+        )
+        a, b = map(np.concatenate, zip(*pairs))
+        here = (resident[a] | resident[b]) & (active[a] | active[b])
+        a, b = a[here], b[here]
+        links = np.bincount(np.append(a, b), copies[np.append(b, a)], len(node))
+        columns = [node, node[least_connected(len(node), a, b)], links.astype(np.int64)]
+        yield pa.record_batch([c[links > 0] for c in columns], names=["node", "root", "links"])
+
+
+def _sides(cells: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
+    """The two runs of rows that each cell compares."""
+    side, diagonal = (cells[name].to_numpy(zero_copy_only=False) for name in ("side", "diagonal"))
+    for start, stop in pairwise(run_offsets(cells["cell"].to_numpy()).tolist()):
+        split = stop - np.count_nonzero(side[start:stop])
+        yield slice(start, split), slice(start if diagonal[start] else split, stop)
+
+
+def _pairs(matches: np.ndarray, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the pairs that match, each pair once."""
+    a, b = np.divmod(np.flatnonzero(matches), max(matches.shape[1], 1))
+    a, b = a + left.start, b + right.start
+    return a[a < b], b[a < b]

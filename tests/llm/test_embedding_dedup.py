@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from playmart.llm import jobs
+from playmart.llm import embedding_dedup, jobs
 from playmart.llm.cross_polytope import (
     NOWHERE,
     CrossPolytopeHasher,
@@ -14,6 +16,7 @@ from playmart.llm.cross_polytope import (
     unit_rows,
 )
 from playmart.llm.embedding_dedup import similar_vectors
+from playmart.llm.sign_sketch import least_agreement, signs_of, sketches
 from tests.llm.support import least_reachable, rows_by_id
 from tests.support import bag
 
@@ -54,6 +57,51 @@ def test_links_match_brute_force_in_crowded_buckets(spark):
     ]
 
 
+def test_sketches_keep_close_pairs_and_part_far_ones():
+    first, other = np.random.default_rng(3).standard_normal((2, 20_000, 64))
+    first = unit_rows(first)
+    across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
+    ours, floor = signs_of(sketches(first, 0)), least_agreement(np.arccos(0.93), 0.01)
+
+    def passing(cosine: float) -> float:
+        theirs = signs_of(sketches(cosine * first + (1 - cosine**2) ** 0.5 * across, 0))
+        return ((ours * theirs).sum(axis=1) >= floor).mean()
+
+    assert passing(1) == 1 and passing(0.93) >= 0.99 and passing(0.5) < 0.001
+
+
+def test_tight_groups_their_rims_and_their_neighbours_match_brute_force(spark):
+    """Three groups lie 17 degrees apart in a row, so that neighbouring ones link only in part."""
+    rng = np.random.default_rng(4)
+    turns = np.radians(17) * rng.integers(3, size=(900, 1))
+    first, second = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+    noise = rng.choice([0.01, 0.02, 0.05], (900, 1)) * rng.standard_normal((900, 32))
+    vectors = np.cos(turns) * first + np.sin(turns) * second + noise
+    vectors[:30] = vectors[30:60]
+    linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.93) & ~np.eye(900, dtype=bool)
+    table = pa.table({"vec_id": range(900), "embedding": list(vectors)})
+    found = similar_vectors(spark.createDataFrame(table), recall=0.999999, probes=1, tile_size=64)
+    assert [row["n_links"] for row in rows_by_id(found, "vec_id")] == linked.sum(axis=1).tolist()
+
+
+def test_a_tight_group_is_counted_without_comparing_its_members(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((21_000, 64))
+    vectors[:20_000] = vectors[0] + 0.1 * rng.standard_normal((20_000, 64))
+    table = pa.table({"vec_id": range(21_000), "embedding": list(vectors)})
+    n_called = []
+
+    def verified(called, *args, original=embedding_dedup._verified):
+        n_called.append(called.count())
+        return original(called, *args)
+
+    with mock.patch.object(embedding_dedup, "_verified", verified):
+        found = similar_vectors(spark.createDataFrame(table))
+    alone = {(0, n): 1 for n in range(20_000, 21_000)}
+    assert bag(found, "n_links", "component_id") == {(19_999, 0): 20_000, **alone}
+    assert n_called == [0]
+
+
 def test_the_job_finds_pairs_planted_around_the_threshold(spark, tmp_path):
     first, other = np.random.default_rng(1).standard_normal((2, 1000, 64))
     first, cosines = unit_rows(first), np.linspace(0.92, 0.94, 1000)[:, None]
