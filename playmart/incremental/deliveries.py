@@ -38,6 +38,18 @@ def on_days(days: Iterable[int | None], margin_ms: int = 0) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def over_days(days: Iterable[int | None], start: Column, end: Column, margin_ms: int = 0) -> Column:
+    """Like ``on_days``, for a span of time that only has to overlap one of them."""
+    days = set(days)
+    conditions = [
+        (end >= first * DAY_MS - margin_ms) & (start <= (last + 1) * DAY_MS - 1 + margin_ms)
+        for first, last in day_ranges(days - {None})
+    ]
+    if None in days:
+        conditions.append((start < FIRST_MS + margin_ms) | (end > LAST_MS - margin_ms))
+    return reduce(or_, conditions, F.lit(False))
+
+
 def seconds_on_days(days: Iterable[int | None]) -> Column:
     """Like ``on_days``, for the ``start_time`` that the star files an event under."""
     ranges = (
@@ -60,8 +72,17 @@ def unseen_events(delivery: DataFrame, history: DataFrame) -> DataFrame:
 
 def day_ranges(day_numbers: Iterable[int]) -> list[tuple[int, int]]:
     """The first and last day of each run of days, bridging the least gaps if runs are too many."""
-    days = sorted(day_numbers)
-    gaps = [i for i in range(1, len(days)) if days[i] - days[i - 1] > 1]
-    widest = sorted(gaps, key=lambda i: days[i - 1] - days[i])[: MAX_RANGES - 1]
-    cuts = [0, *sorted(widest), len(days)]
-    return [(days[start], days[end - 1]) for start, end in zip(cuts, cuts[1:]) if start < end]
+    return joined_ranges((day, day) for day in day_numbers)
+
+
+def joined_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` closed ranges that cover the given ones and the least besides."""
+    runs: list[list[int]] = []
+    for first, last in sorted(ranges):
+        if runs and first <= runs[-1][1] + 1:
+            runs[-1][1] = max(runs[-1][1], last)
+        else:
+            runs.append([first, last])
+    widest = sorted(range(1, len(runs)), key=lambda i: runs[i - 1][1] - runs[i][0])
+    cuts = [0, *sorted(widest[: MAX_RANGES - 1]), len(runs)]
+    return [(runs[start][0], runs[end - 1][1]) for start, end in zip(cuts, cuts[1:]) if start < end]

@@ -6,17 +6,24 @@ the next event, which the periods have forgotten. So a narrow table of observati
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import FREE, PAID, listener_events
 from playmart.functions.numbers import int_div
-from playmart.functions.times import HOUR_MS
+from playmart.functions.times import HOUR_MS, utc_day_number
+from playmart.incremental.deliveries import joined_ranges
 from playmart.operators.joins import join_skewed
 from playmart.operators.ordered import with_position, with_previous
+from playmart.operators.rows import union_all
 from playmart.scratch import Scratch
 from playmart.tables import BY_REVISION, TableSpec, Warehouse, new_load_id
 
+END_OF_TIME = (1 << 63) - 1
+
 LEVEL_OBSERVATIONS = TableSpec(
     "level_observations", {"user_id": "string", "ts": "bigint", "level": "string"}
 )
@@ -67,8 +74,8 @@ def merge_level_history(
 ) -> None:
     """Fold a delivery into level_history, redoing only what its events can affect.
 
-    Most users merely confirm their current period and are left alone. For the others, the periods
-    that began before their first telling event stand in for all the observations up to then.
+    Most users merely confirm their periods and are left alone. For the others, the start of each
+    period stands in for its observations, which are read only where the delivery contradicts it.
     """
     load_id = load_id or new_load_id()
     warehouse.create(LEVEL_HISTORY)
@@ -77,27 +84,45 @@ def merge_level_history(
     with Scratch(warehouse.spark) as scratch:
         if warehouse.folders(LEVEL_HISTORY):
             delivered = warehouse.read_load(LEVEL_OBSERVATIONS, load_id)
-            affected = scratch.store(_affected_users(delivered, history))
+            spans = scratch.store(doubted_spans(delivered, history))
+            affected = spans.select("user_id").union(_seen_earlier(delivered, history)).distinct()
             starts = history.withColumnRenamed("valid_from", "ts").select(*observed.columns)
-            settled = join_skewed(starts, affected, "user_id").where("ts < since")
-            observed = settled.unionByName(observations_since(observed, affected))
+            telling = union_all([starts, delivered, observations_during(observed, spans)])
+            observed = join_skewed(telling, scratch.store(affected), "user_id")
         warehouse.upsert(LEVEL_HISTORY, level_periods(observed, scratch))
 
 
-def observations_since(observed: DataFrame, affected: DataFrame) -> DataFrame:
-    """Each affected user's observations from their ``since`` on. Older files are skipped."""
-    earliest = affected.agg(F.min("since")).first()[0]
-    recent = observed.where(F.col("ts") >= F.lit(earliest))
-    return join_skewed(recent, affected, "user_id").where("ts >= since")
+def doubted_spans(delivered: DataFrame, history: DataFrame) -> DataFrame:
+    """The rest of each period, ``since`` a new event at the other level and ``until`` its end.
+
+    A user's events are summed up by day first, so that a busy account meets its periods few times.
+    """
+    seen = delivered.groupBy("user_id", "level", utc_day_number(F.col("ts")).alias("day")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    since = F.greatest("first_ts", "valid_from")
+    until = F.coalesce(F.col("valid_to") - 1, F.lit(END_OF_TIME))
+    return (
+        join_skewed(history.withColumnRenamed("level", "held"), seen, "user_id")
+        .where((F.col("level") != F.col("held")) & (since <= F.least("last_ts", until)))
+        .select("user_id", since.alias("since"), until.alias("until"))
+    )
+
+
+def observations_during(observed: DataFrame, spans: DataFrame) -> DataFrame:
+    """The observations in a few ranges of time that cover ``spans``. Other files are skipped."""
+    by_day = spans.groupBy(utc_day_number(F.col("since"))).agg(F.min("since"), F.max("until"))
+    ranges = joined_ranges((since, until) for _, since, until in by_day.collect())
+    within = (F.col("ts").between(since, until) for since, until in ranges)
+    return observed.where(reduce(or_, within, F.lit(False)))
 
 
-def _affected_users(delivered: DataFrame, history: DataFrame) -> DataFrame:
-    """Each user with an event that does not just confirm the current period, and ``since`` when."""
-    earliest = delivered.groupBy("user_id", "level").agg(F.min("ts").alias("ts"))
-    current = history.where("is_current").select("user_id", "level", "valid_from")
+def _seen_earlier(delivered: DataFrame, history: DataFrame) -> DataFrame:
+    """The users who are new, or have an event from before their first period."""
+    earliest = delivered.groupBy("user_id").agg(F.min("ts").alias("ts"))
+    first = history.where("version = 1").select("user_id", "valid_from")
     return (
-        earliest.join(current, ["user_id", "level"], "left")
+        earliest.join(first, "user_id", "left")
         .where(F.col("valid_from").isNull() | (F.col("ts") < F.col("valid_from")))
-        .groupBy("user_id")
-        .agg(F.min("ts").alias("since"))
+        .select("user_id")
     )

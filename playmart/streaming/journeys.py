@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.events import SUBMIT_UPGRADE_PAGE, UPGRADE_PAGE, is_play, listener_events
 from playmart.functions.numbers import floor_div
 from playmart.functions.times import MINUTE_MS, week_number
-from playmart.incremental.deliveries import days_of, on_days
+from playmart.incremental.deliveries import days_of, on_days, over_days
 from playmart.operators.joins import join_skewed
 from playmart.scratch import Scratch
 from playmart.streaming import runner
@@ -94,6 +94,21 @@ def visit_changes(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     return merged.select(*columns).unionByName(changed.where("is_absorbed").select(*columns))
 
 
+def visits_near(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``stored`` visits that ``pieces`` may extend: their listeners', on or next to their days.
+
+    Each run of days is a range of its own, so one very old event does not have all that follows it
+    read. The scan skips the weeks in between by their files' statistics.
+    """
+    days = days_of(pieces.select(F.col("start_ts").alias("ts")))
+    first_week = pieces.agg(week_number(F.min("start_ts") - VISIT_GAP_MS)).first()[0]
+    near = stored.where(F.col("week") >= first_week).where(
+        over_days(days, F.col("start_ts"), F.col("end_ts"), VISIT_GAP_MS)
+    )
+    listeners = pieces.select("user_id").distinct()
+    return near.join(listeners, "user_id", "left_semi").select(*VISITS.columns)
+
+
 def add_to_visits(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Merge a batch into the stored visits, rewriting only the weeks in which one changes.
 
@@ -102,14 +117,7 @@ def add_to_visits(warehouse: Warehouse, events: DataFrame, load_id: str) -> None
     """
     with Scratch(warehouse.spark) as scratch:
         pieces = scratch.store(visit_pieces(events))
-        reach = pieces.groupBy("user_id").agg((F.min("start_ts") - VISIT_GAP_MS).alias("since"))
-        nearby = (
-            warehouse.scan(VISITS)
-            .where(F.col("week") >= reach.agg(week_number(F.min("since"))).first()[0])
-            .join(reach, "user_id")
-            .where(F.col("end_ts") >= F.col("since"))
-            .select(*VISITS.columns)
-        )
+        nearby = visits_near(warehouse.scan(VISITS), pieces)
         warehouse.append(VISIT_CHANGES, visit_changes(pieces, nearby), load_id)
     changes = warehouse.read_load(VISIT_CHANGES, load_id)
     warehouse.upsert(VISITS, changes.where("NOT is_absorbed"), removed=changes.where("is_absorbed"))

@@ -237,12 +237,12 @@ def test_only_a_deliverys_own_times_are_read_from_the_history(spark, warehouse):
     dimensions.merge_time(warehouse, events)
     warehouse.append(level_history.LEVEL_OBSERVATIONS, level_history.observations(events))
     observed = warehouse.read(level_history.LEVEL_OBSERVATIONS)
-    affected = frame(spark, user_id=["1"], since=[T0])
+    spans = frame(spark, user_id=["1"], since=[T0], until=[T0 + DAY])
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         seconds = physical_plan(dimensions.missing_seconds(events, warehouse.read(TIME)))
-        levels = physical_plan(level_history.observations_since(observed, affected))
+        levels = physical_plan(level_history.observations_during(observed, spans))
     assert "GreaterThanOrEqual(start_time,2020-12-01T00:00)" in seconds
-    assert f"GreaterThanOrEqual(ts,{T0})" in levels
+    assert f"GreaterThanOrEqual(ts,{T0})" in levels and f"LessThanOrEqual(ts,{T0 + DAY})" in levels
 
 
 @given(st.sets(st.integers(-300, 300)))
