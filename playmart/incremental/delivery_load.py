@@ -9,7 +9,7 @@ from __future__ import annotations
 from playmart.incremental import dimensions, facts
 from playmart.incremental.extension import append_missing
 from playmart.operators.joins import without_rows
-from playmart.plans import staging, star
+from playmart.plans import ledger, staging, star
 from playmart.scratch import Scratch
 from playmart.sources.dataset import Delivery
 from playmart.sources.json_records import good_rows
@@ -23,12 +23,15 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, load_id: str) -> No
     The songs commit as the load ``<load_id>.songs`` and the log as ``<load_id>.log``. After a
     failure, call this again with the same ``load_id``.
     """
-    spark = warehouse.spark
     warehouse.create(*CORE_TABLES)
     songs_load, log_load = f"{load_id}.songs", f"{load_id}.log"
-    with Scratch(spark) as scratch:
-        log = scratch.store(staging.parse_log(delivery.log_records(spark), delivery.log_paths))
-        songs = scratch.store(staging.parse_songs(delivery.song_records(spark)))
+    log_records, log_files = ledger.open_source(warehouse, STAGING_EVENTS, delivery)
+    song_records, song_files = ledger.open_source(warehouse, STAGING_SONGS, delivery)
+    with Scratch(warehouse.spark) as scratch:
+        log = scratch.store(staging.parse_log(log_records, delivery.log_paths))
+        songs = scratch.store(staging.parse_songs(song_records))
+        ledger.note_files(warehouse, STAGING_SONGS, song_files, songs_load)
+        ledger.note_files(warehouse, STAGING_EVENTS, log_files, log_load)
         bad_lines, bad_songs = map(staging.bad_records, (log, songs))
         staging.keep_rejects(warehouse, STAGING_SONGS, bad_songs, staging.SONG_PATHS, songs_load)
         unseen_songs = scratch.store(without_rows(good_rows(songs), warehouse.read(STAGING_SONGS)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart import filesystem
 from playmart.operators.joins import join_skewed
+from playmart.plans.ledger import note_files, open_source
 from playmart.scratch import Scratch, materialize
 from playmart.sources import json_records, raw
 from playmart.sources.dataset import Delivery
@@ -67,8 +68,8 @@ def load_log_events(
     Bad lines go to rejected_log_lines. With ``strict``, one bad line fails the whole load instead.
     """
     json_records.check_path_list(delivery.log_paths, STAGING_EVENTS.schema)
-    records = delivery.log_records(warehouse.spark)
-    stage_records(warehouse, STAGING_EVENTS, records, delivery.log_paths, load_id, strict)
+    records, files = open_source(warehouse, STAGING_EVENTS, delivery)
+    stage_records(warehouse, STAGING_EVENTS, records, delivery.log_paths, load_id, strict, files)
 
 
 def load_song_catalog(
@@ -78,8 +79,8 @@ def load_song_catalog(
 
     Bad files go to rejected_song_files. With ``strict``, one bad file fails the whole load instead.
     """
-    records = delivery.song_records(warehouse.spark)
-    stage_records(warehouse, STAGING_SONGS, records, SONG_PATHS, load_id, strict)
+    records, files = open_source(warehouse, STAGING_SONGS, delivery)
+    stage_records(warehouse, STAGING_SONGS, records, SONG_PATHS, load_id, strict, files)
 
 
 def load_whole_files(
@@ -91,8 +92,9 @@ def load_whole_files(
     """
     load_id = load_id or new_load_id()
     json_records.check_path_list(delivery.log_paths, STAGING_EVENTS.schema)
+    records, files = open_source(warehouse, STAGING_EVENTS, delivery)
     with Scratch(warehouse.spark) as scratch:
-        parsed = scratch.store(parse_log(delivery.log_records(warehouse.spark), delivery.log_paths))
+        parsed = scratch.store(parse_log(records, delivery.log_paths))
         warehouse.replace_load(REJECTED_LOG_LINES, bad_records(parsed), load_id)
         failures = (
             warehouse.read_load(REJECTED_LOG_LINES, load_id)
@@ -100,6 +102,9 @@ def load_whole_files(
             .agg(F.count("*").alias("n_bad"), F.min("line_no").alias("first_bad_line"))
         )
         accepted = join_skewed(parsed, failures.select("file_path"), "file_path", "left_anti")
+        if files is not None:
+            whole = files.join(failures, "file_path", "left_anti")
+            note_files(warehouse, STAGING_EVENTS, whole, load_id)
         warehouse.append(STAGING_EVENTS, traced_rows(accepted), load_id)
 
         sizes = parsed.groupBy("file_path").agg(F.count_if(is_good() | is_bad()).alias("n_records"))
@@ -124,10 +129,12 @@ def stage_records(
     paths: Sequence[str],
     load_id: str | None = None,
     strict: bool = False,
+    files: DataFrame | None = None,
 ) -> None:
     """Append raw ``records`` to a staging table as one load, and its bad ones to the rejects.
 
-    With ``strict``, a bad record raises ``BadRecordError`` and nothing is left behind.
+    With ``strict``, a bad record raises ``BadRecordError`` and nothing is left behind. The
+    records' listed ``files``, if given, go on record with the load.
     """
     spark, load_id = warehouse.spark, load_id or new_load_id()
     if warehouse.holds(table, load_id):
@@ -144,6 +151,7 @@ def stage_records(
             keep_rejects(warehouse, table, bad, paths, load_id)
         elif first := bad.drop("text").orderBy("file_path", "line_no").first():
             raise BadRecordError(table.name, first)
+        note_files(warehouse, table, files, load_id)
         warehouse.adopt(table, f"{folder}/verdict={json_records.GOOD}", load_id)
 
 

@@ -24,6 +24,7 @@ class Delivery:
 
     The log has one object per line. The catalogue has one object per file, or one per line if
     ``song_lines`` is set. Its files are read from ``song_archive``, if they were packed there.
+    With ``only_new``, a load leaves out the files that the warehouse has taken before.
     """
 
     log_prefix: str
@@ -32,6 +33,11 @@ class Delivery:
     store: RawStore = FileStore()
     song_lines: bool = False
     song_archive: str | None = None
+    only_new: bool = False
+
+    def __post_init__(self) -> None:
+        if self.only_new and (self.song_archive or not isinstance(self.store, FileStore)):
+            raise ValueError("new files can be told from loaded ones only outside an archive")
 
     def log_records(self, spark: SparkSession) -> DataFrame:
         """The raw lines of the log."""

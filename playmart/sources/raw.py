@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from playmart.filesystem import escape_glob
+from playmart.filesystem import escape_glob, exists
 from playmart.sources.listed_files import read_documents, read_lines
 from playmart.sources.listing import list_files
 
@@ -40,15 +40,16 @@ class FileStore:
     """
 
     def lines(self, spark: SparkSession, prefix: str) -> DataFrame:
-        return read_lines(self._files(spark, prefix))
+        return read_lines(self.files(spark, prefix))
 
     def documents(self, spark: SparkSession, prefix: str) -> DataFrame:
-        return read_documents(self._files(spark, prefix))
+        return read_documents(self.files(spark, prefix))
 
     @staticmethod
-    def _files(spark: SparkSession, prefix: str) -> DataFrame:
+    def files(spark: SparkSession, prefix: str) -> DataFrame:
+        """The listing of ``prefix``."""
         files = list_files(spark, prefix)
-        if files.isEmpty():
+        if files.isEmpty() and not exists(spark, prefix):
             # Spark tells a mistyped prefix, which it refuses, from an empty folder.
             spark.read.text(escape_glob(prefix) + "*")
         return files

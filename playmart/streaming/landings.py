@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart import filesystem
 from playmart.operators.rows import union_all
+from playmart.plans.ledger import manifests_folder, untaken
 from playmart.plans.staging import stage_records
 from playmart.scratch import Scratch, new_folder
 from playmart.sources.dataset import FILES_PER_BATCH
@@ -57,7 +58,7 @@ def stage_landings(
     files_per_batch: int = FILES_PER_BATCH,
     then: Callable[[str], None] | None = None,
 ) -> StreamingQuery:
-    """Stage the files that no stream has staged since the last reset, a batch at a time.
+    """Stage the files that nothing has staged since the last reset, a batch at a time.
 
     A file is known by its path, and must appear under it only when it is complete. ``then`` is
     called with each batch's load id. With an ``interval``, the prefixes are listed that often.
@@ -65,7 +66,7 @@ def stage_landings(
     spark, targets = warehouse.spark, [landing.table for landing in landings]
     warehouse.create(*targets, *(REJECTS[table.name] for table in targets))
     own = runner.progress_name(warehouse, targets)
-    folders = [f"{_manifests(warehouse, table)}/{own}" for table in targets]
+    folders = [f"{manifests_folder(warehouse, table)}/{own}" for table in targets]
 
     def announce() -> int:
         return sum(_announce(warehouse, *pair, files_per_batch) for pair in zip(landings, folders))
@@ -100,19 +101,13 @@ def stage_landings(
     return timer.start(checkpointLocation=new_folder(spark, "ticks"))
 
 
-def _manifests(warehouse: Warehouse, table: TableSpec) -> str:
-    return f"{warehouse.location}/{runner.STREAMS}/landed-{warehouse.life_of(table)}"
-
-
 def _announce(warehouse: Warehouse, landing: Landing, folder: str, files_per_batch: int) -> int:
-    """Write manifests of the files that no manifest has yet, and return their number."""
+    """Write manifests of the files that nothing has taken yet, and return their number."""
     spark = warehouse.spark
     filesystem.make_folder(spark, folder)
-    earlier = filesystem.escape_glob(_manifests(warehouse, landing.table))
-    known = spark.read.schema(MANIFEST).parquet(earlier, recursiveFileLookup=True)
     with Scratch(spark) as scratch:
         listed = list_files(spark, landing.prefix, scratch)
-        new = scratch.store(listed.join(known, "file_path", "left_anti"))
+        new = scratch.store(untaken(warehouse, landing.table, listed))
         if n_new := new.count():
             n_batches = math.ceil(n_new / files_per_batch)
             batches = new.repartitionByRange(n_batches, "delivered_at", "file_path")

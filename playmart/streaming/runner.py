@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.plans.ledger import STREAMS
 from playmart.tables import TableSpec, Warehouse
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
-STREAMS = "_streams"
 
 BatchWriter = Callable[[DataFrame, str], None]
 

@@ -145,6 +145,16 @@ REJECTED_SONG_FILES = TableSpec("rejected_song_files", _REJECTED_RECORD, lineage
 REJECTS = {STAGING_EVENTS.name: REJECTED_LOG_LINES, STAGING_SONGS.name: REJECTED_SONG_FILES}
 REJECTED_PLAYS = TableSpec("rejected_plays", {**STAGING_EVENTS.types, "reason": "string"})
 
+# The files behind each staging table's bulk loads and merges, as they were when they were listed.
+LOADED_FILES = {
+    table.name: TableSpec(
+        name,
+        {"file_path": "string", "n_bytes": "bigint", "delivered_at": "timestamp_ntz"},
+        lineage=dict.fromkeys((DELIVERY, "staging_life"), "string"),
+    )
+    for table, name in zip(STAGING_TABLES, ("loaded_log_files", "loaded_song_files"))
+}
+
 LOAD_HISTORY = TableSpec(
     "load_history",
     {"load_id": "string", "table_name": "string", "run_no": "int"},
@@ -157,4 +167,6 @@ WAITING_PLAYS = TableSpec(
     {**{name: STAGING_EVENTS.types[name] for name in PLAYED_COLUMNS}, "edition": "string"},
 )
 
-BOOKKEEPING_TABLES = (*REJECTS.values(), REJECTED_PLAYS, LOAD_HISTORY, WAITING_PLAYS)
+BOOKKEEPING_TABLES = (
+    *REJECTS.values(), *LOADED_FILES.values(), REJECTED_PLAYS, LOAD_HISTORY, WAITING_PLAYS,
+)

@@ -57,7 +57,8 @@ def test_a_wide_and_deep_tree_is_listed_by_executors_alone(spark, tmp_path):
     found = [(file.name, unquote(file.file_path), file.n_bytes) for file in files]
     assert sorted(found) == sorted((n, f"file:{tmp_path}/{n}", len(n.encode())) for n in names)
     assert list_files(spark, f"{tmp_path}/no/such/folder").isEmpty()
-    assert FileStore().lines(spark, f"{tmp_path}/song/empty").isEmpty()
+    for empty_folder in ("song/empty", "song/empty/"):
+        assert FileStore().lines(spark, f"{tmp_path}/{empty_folder}").isEmpty()
 
 
 def test_workers_need_no_copy_of_the_package(tmp_path):
