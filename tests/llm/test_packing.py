@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -46,6 +47,19 @@ def triplets(count):
     return np.concatenate((first, second, 1000 - first - second))
 
 
+def fewest_bins(sizes, capacity, fills=()):
+    """The optimum, by trying every item in every bin."""
+    if not sizes:
+        return len(fills)
+    size, *rest = sizes
+    choices = {
+        tuple(sorted((*fills[:n], fill + size, *fills[n + 1 :])))
+        for n, fill in enumerate((*fills, 0))
+        if fill + size <= capacity
+    }
+    return min(fewest_bins(rest, capacity, choice) for choice in choices)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=6))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(texts):
@@ -71,6 +85,31 @@ def test_crossover_keeps_every_item_in_one_bin_within_capacity():
         assert fills.min() > 0 and fills.max() <= 1000 and fills.sum() == 30_000
 
 
+@pytest.fixture(scope="module")
+def small_cases():
+    """The bins that greedy packing, evolution and exhaustive search need for sixty small inputs."""
+    rng, counts = np.random.default_rng(2), []
+    for _ in range(60):
+        sizes = rng.integers(20, 48, 9)
+        island = Island(sizes, 100, rng)
+        founders = island.founders(8)
+        evolved = island.evolve(founders, 8, 200)[0]
+        counts.append((founders[0].max() + 1, evolved.max() + 1, fewest_bins(sizes.tolist(), 100)))
+    return np.array(counts).T
+
+
+def test_evolution_lies_between_greedy_packing_and_the_optimum(small_cases):
+    greedy, evolved, optimum = small_cases
+    assert all(optimum <= evolved) and all(evolved <= np.minimum(greedy, optimum + 1))
+    assert evolved.sum() < greedy.sum()
+
+
+@pytest.mark.xfail(strict=True, reason="the search can miss a packing that leaves almost no room")
+def test_evolution_reaches_the_optimum_of_small_cases(small_cases):
+    _, evolved, optimum = small_cases
+    assert all(evolved == optimum)
+
+
 def test_islands_beat_best_fit_decreasing(spark):
     sizes = triplets(40)
     greedy = Island(sizes, 1000, np.random.default_rng(0)).founders(1)[0].max() + 1

@@ -2,18 +2,51 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playmart.llm import jobs
 from playmart.llm.quality import fit_bradley_terry, train_quality_model
+from playmart.llm.text_features import BYTE_CLASSES, LONG_WORD, SHORT_WORD, text_features
 from tests.llm.support import ODD_TEXTS, documents, invented_words, rows_by_id
 from tests.support import bag, data_dir, frame
 
 
+def plain_features(text: bytes) -> list[float]:
+    def classes(data) -> list[int]:
+        counts = [sum(chr(byte) in members for byte in data) for members in BYTE_CLASSES]
+        return [*counts, len(data) - sum(counts)]
+
+    words = text.split()
+    of_words = [
+        *classes([word[-1] for word in words]),
+        sum(len(word) <= SHORT_WORD for word in words),
+        sum(len(word) >= LONG_WORD for word in words),
+        sum(word == following for word, following in pairwise(words)),
+        len(words) - len(set(words)),
+        max(Counter(words).values(), default=1) - 1,
+    ]
+    shares = [n / max(len(words), 1) for n in of_words]
+    shares += [n / max(len(text), 1) for n in classes(text)]
+    mean_length = sum(map(len, words)) / max(len(words), 1)
+    sizes = [math.log1p(len(words)), math.log1p(mean_length), 1 / (1 + len(words))]
+    return [*shares, *map(math.sqrt, shares), *sizes]
+
+
+def test_features_equal_plain_counting():
+    rng = random.Random(1)
+    parts = ["the", "the", "BUY!!", "a.", "(x)", "é", "9", "z" * 25, "|", "$", " ", " ", " ", "\n"]
+    texts = ["".join(rng.choices(parts, k=n)) for n in range(80)] + ODD_TEXTS[1:]
+    wanted = [plain_features(text.encode()) for text in texts]
+    assert np.allclose(text_features(pa.array(texts)), wanted)
+
+
 def test_strengths_are_recovered_from_noisy_preferences():
     rng, truth = np.random.default_rng(0), np.array([1.5, -0.5, 0.0])
     differences = rng.normal(size=(40_000, 3))
