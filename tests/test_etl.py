@@ -110,8 +110,10 @@ def test_the_command_line_loads_merges_and_refreshes(spark, warehouse, delivery,
     cli.main(["merge", *sources, "--load-id", "resent"])
     cli.main(["compact", *target])
     assert sizes(warehouse) == LOADED
+    (tmp_path / "log_later.json").write_text('{"ts": 6000}\n{"ts": 7000}\n')
     cli.main(["ingest", *target, *logs])
-    assert warehouse.read(STAGING_EVENTS).count() == 4
+    once_each = {(ts,): 1 for ts in (1000, 5000, 6000, 7000)}
+    assert bag(warehouse.read(STAGING_EVENTS), "ts") == once_each
     cli.main(["refresh", *sources])
     assert sizes(warehouse) == LOADED
     assert bag(warehouse.read(SONGPLAYS), "songplay_id", "song_id") == Counter([(1, "S")])
