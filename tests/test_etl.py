@@ -114,6 +114,7 @@ def test_the_command_line_loads_merges_and_refreshes(spark, warehouse, delivery,
     cli.main(["ingest", *target, *logs])
     once_each = {(ts,): 1 for ts in (1000, 5000, 6000, 7000)}
     assert bag(warehouse.read(STAGING_EVENTS), "ts") == once_each
+    (tmp_path / "log_later.json").unlink()
     cli.main(["refresh", *sources])
     assert sizes(warehouse) == LOADED
     assert bag(warehouse.read(SONGPLAYS), "songplay_id", "song_id") == Counter([(1, "S")])
