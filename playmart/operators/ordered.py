@@ -9,7 +9,9 @@ block through a second window to carry results across the cuts.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import int_div
 from playmart.operators.joins import join_skewed
 from playmart.operators.rows import count_copies
+from playmart.scratch import Scratch
 
 VALUES_PER_BLOCK = 1 << 20
 TIE_BLOCK_CHARS = 2
@@ -102,6 +105,35 @@ def with_rank_by_count(
     return with_position(rows, keys, block, [item], name)
 
 
+def in_even_shares(
+    rows: DataFrame,
+    order: Sequence[str],
+    weight: str,
+    n_shares: int,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Cut ``rows``, in ``order``, into sorted partitions of equal total ``weight``.
+
+    No share exceeds the mean by more than its heaviest row, whereas Spark's range partitioning
+    evens out only the number of rows, and only by a sample. Weights are positive integers. Running
+    totals are taken within ranges and stored in ``scratch``; one sum per range then joins them up.
+    """
+    if n_shares <= 1:
+        return rows.coalesce(1).sortWithinPartitions(*order)
+    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    stored = (scratch or Scratch(rows.sparkSession)).store(
+        rows.repartitionByRange(*order)
+        .withColumn("_block", F.spark_partition_id())
+        .withColumn("_upto", F.sum(weight).over(so_far))
+    )
+    sums = dict(stored.groupBy("_block").agg(F.max("_upto")).collect())
+    offsets = list(accumulate((sums.get(n, 0) for n in range(max(sums, default=0) + 1)), initial=0))
+    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_block")]
+    middle = offset + F.col("_upto") - F.col(weight) / 2
+    share = (middle * (n_shares / max(offsets[-1], 1))).cast("int")
+    return stored.repartitionById(n_shares, share).select(rows.columns).sortWithinPartitions(*order)
+
+
 def exact_median(rows: DataFrame, key: str, value: str, name: str = "median") -> DataFrame:
     """The median of the integer column ``value`` for each non-null ``key``.
 

@@ -1,15 +1,18 @@
 """Reading the files of a listing, as lines or whole.
 
-Small files are packed into tasks by their listed sizes, thousands to a task, and their paths never
-leave the executors. Large files go to Spark's own text reader, which needs at most four paths for
-each task that it runs. That reader opens no hidden name, so a large hidden file is cut into byte
-ranges and packed like the small ones.
+Small files are packed into tasks of equal bytes, thousands to a task, and their paths never leave
+the executors. Each task gets a run of consecutive paths. Log files are named by date, so what a
+task writes covers few days, and a later search for some days skips all the rest.
+
+Large files go to Spark's own text reader, which needs at most four paths for each task that it
+runs. That reader opens no hidden name, so a large hidden file is cut into byte ranges and packed
+like the small ones.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -18,10 +21,11 @@ from pyspark.sql import functions as F
 
 from playmart import filesystem
 from playmart.operators.joins import join_skewed
+from playmart.operators.ordered import in_even_shares
 from playmart.operators.rows import union_all
-from playmart.scratch import new_folder
+from playmart.scratch import Scratch, new_folder
 from playmart.sources import file_tasks
-from playmart.sources.listing import LISTED, in_tasks
+from playmart.sources.listing import LISTED, in_spark
 
 DOCUMENT = pa.schema([*map(LISTED.field, ("file_path", "delivered_at")), ("text", pa.binary())])
 LINE = pa.schema([*DOCUMENT, ("split_start", pa.int64()), ("position", pa.int64())])
@@ -31,28 +35,31 @@ COMPRESSED = rf"\.(?:{'|'.join(file_tasks.ARROW_CODECS)})\z"
 COMPRESSED_BY_HADOOP = r"\.(?:deflate|lz4|snappy)\z"
 # Opening a file costs a task about as much as reading and parsing this many bytes.
 OPEN_COST_BYTES = 16 << 10
+# Less than this is not worth a task of its own, even while cores are idle.
+LEAST_TASK_BYTES = 1 << 20
 LARGE_FILES_PER_TASK = 4
 
 
-def read_lines(files: DataFrame) -> DataFrame:
+def read_lines(files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The ``file_path``, ``delivered_at`` and ``text`` of every line of the listed ``files``.
 
     Only a line feed ends a line; a carriage return just before it is dropped. A task that starts in
     the middle of a file cannot know its line numbers, so lines carry their ``split_start`` and a
-    ``position`` that counts up within it.
+    ``position`` that counts up within it. Which task reads what is kept in ``scratch``, by default
+    until the application ends.
     """
     text = F.col("text")
     shortened = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
-    return _read(files, whole=False).withColumn("text", shortened.otherwise(text))
+    return _read(files, scratch, whole=False).withColumn("text", shortened.otherwise(text))
 
 
-def read_documents(files: DataFrame) -> DataFrame:
+def read_documents(files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The ``file_path``, ``delivered_at`` and whole ``text`` of each file, with ``line_no`` 1."""
-    documents = _read(files, whole=True)
+    documents = _read(files, scratch, whole=True)
     return documents.withColumn("line_no", F.lit(1).cast("bigint"))
 
 
-def _read(files: DataFrame, whole: bool) -> DataFrame:
+def _read(files: DataFrame, scratch: Scratch | None, whole: bool) -> DataFrame:
     spark = files.sparkSession
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     name, size = F.col("name"), F.col("n_bytes")
@@ -65,13 +72,12 @@ def _read(files: DataFrame, whole: bool) -> DataFrame:
     )
     costs = dict(files.groupBy(way).agg(F.sum(size + OPEN_COST_BYTES)).collect())
 
-    cost, n_cores = costs.get("packed", 0), spark.sparkContext.defaultParallelism
-    n_tasks = min(max(math.ceil(cost / task_bytes), n_cores), cost // OPEN_COST_BYTES)
-    packed = files.where(way == "packed").select("file_path", "delivered_at", "source", name, size)
-    if whole:
-        parts = [_in_tasks(packed, file_tasks.read_whole, DOCUMENT, n_tasks)]
-    else:
-        parts = [_in_tasks(_splits(packed, task_bytes), file_tasks.read_lines, LINE, n_tasks)]
+    small = files.where(way == "packed")
+    pieces = small.withColumn("split_start", F.lit(0)) if whole else _splits(small, task_bytes)
+    read, schema = (file_tasks.read_whole, DOCUMENT) if whole else (file_tasks.read_lines, LINE)
+    tasks = _packed(pieces, costs.get("packed", 0), task_bytes, scratch)
+    records = tasks.mapInArrow(partial(read, schema=schema), in_spark(schema))
+    parts = [records.withColumn("text", F.col("text").cast("string"))]
     if whole and "empty" in costs:
         parts.append(files.where(way == "empty").withColumn("text", F.lit("")))
     if "spark" in costs:
@@ -82,18 +88,24 @@ def _read(files: DataFrame, whole: bool) -> DataFrame:
     return union_all(part.select(*parts[0].columns) for part in parts)
 
 
-def _in_tasks(files: DataFrame, read: Callable, schema: pa.Schema, n_tasks: int) -> DataFrame:
-    records = in_tasks(files.drop("name", "n_bytes"), read, schema, n_tasks)
-    return records.withColumn("text", F.col("text").cast("string"))
+def _packed(pieces: DataFrame, cost: int, task_bytes: int, scratch: Scratch | None) -> DataFrame:
+    """A partition per task, of the ``pieces`` of files that have this ``cost`` in all."""
+    n_cores = pieces.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(cost / task_bytes), min(n_cores, cost // LEAST_TASK_BYTES))
+    opening = F.when(F.col("split_start") == 0, OPEN_COST_BYTES).otherwise(0)
+    weighed = pieces.withColumn("cost", F.col("n_bytes") + opening).drop("name", "n_bytes")
+    order = ["file_path", "split_start"]
+    return in_even_shares(weighed, order, "cost", min(n_tasks, cost // OPEN_COST_BYTES), scratch)
 
 
 def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
-    """A compressed file is one split. A file's last split has no end."""
+    """Each with its own ``n_bytes``. A compressed file is one split, and a last split has no end."""
     last_byte = F.when(F.col("name").rlike(COMPRESSED), 0).otherwise(F.col("n_bytes") - 1)
     starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes)))
-    end = F.col("split_start") + split_bytes
-    return files.withColumn("split_start", starts).withColumn(
-        "split_end", F.when(end <= last_byte, end)
+    start = F.col("split_start")
+    end = F.when(start + split_bytes <= last_byte, start + split_bytes)
+    return files.withColumn("split_start", starts).withColumns(
+        {"split_end": end, "n_bytes": F.coalesce(end, "n_bytes") - start}
     )
 
 

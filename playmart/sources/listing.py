@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from urllib.parse import unquote
 
@@ -73,12 +73,6 @@ def list_files(spark: SparkSession, prefix: str, scratch: Scratch | None = None)
     return union_all(levels).where(kind == FILE).select(*LISTED.names)
 
 
-def in_tasks(rows: DataFrame, task: Callable, schema: pa.Schema, n_tasks: int) -> DataFrame:
-    """Deal ``rows`` out evenly to a function of ``file_tasks``, which gives rows of ``schema``."""
-    dealt = rows.repartition(n_tasks) if n_tasks > 1 else rows.coalesce(1)
-    return dealt.mapInArrow(partial(task, schema=schema), in_spark(schema))
-
-
 def in_spark(schema: pa.Schema) -> StructType:
     """Spark's form of an Arrow schema, whose times have no zone."""
     return from_arrow_schema(schema, prefer_timestamp_ntz=True)
@@ -87,7 +81,8 @@ def in_spark(schema: pa.Schema) -> StructType:
 def _listed(folders: DataFrame, n_folders: int) -> DataFrame:
     n_cores = folders.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(n_folders, n_cores), math.ceil(n_folders / FOLDERS_PER_TASK))
-    return in_tasks(folders, list_folders, ENTRY, n_tasks)
+    dealt = folders.repartition(n_tasks) if n_tasks > 1 else folders.coalesce(1)
+    return dealt.mapInArrow(partial(list_folders, schema=ENTRY), in_spark(ENTRY))
 
 
 def _entries(spark: SparkSession, entries: list[dict]) -> DataFrame:

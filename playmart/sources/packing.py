@@ -43,7 +43,7 @@ def pack_files(spark: SparkSession, prefix: str, archive: str) -> int:
             below_root = F.regexp_replace("file_path", f"^(?:[^/]*/){{{depth}}}", "")
             name = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
             (
-                read_documents(new)
+                read_documents(new, scratch)
                 .select(name.alias("file_path"), "delivered_at", F.col("text").alias("body"))
                 .repartition(archive_file_count(n_files, n_bytes), "file_path")
                 .sortWithinPartitions("file_path")

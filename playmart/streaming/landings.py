@@ -38,7 +38,7 @@ class Landing:
 
     table: TableSpec
     prefix: str
-    read: Callable[[DataFrame], DataFrame]
+    read: Callable[[DataFrame, Scratch], DataFrame]
     paths: Sequence[str]
 
 
@@ -73,8 +73,9 @@ def stage_landings(
 
     def write_batch(files: DataFrame, load_id: str) -> None:
         for number, landing in enumerate(landings):
-            records = landing.read(files.where(F.col("landing") == number))
-            stage_batch(warehouse, landing.table, records, landing.paths, load_id)
+            with Scratch(spark) as scratch:
+                records = landing.read(files.where(F.col("landing") == number), scratch)
+                stage_batch(warehouse, landing.table, records, landing.paths, load_id)
         if then:
             then(load_id)
 

@@ -151,6 +151,17 @@ def test_neighbours_and_running_totals_carry_across_blocks(spark, rng):
     )
 
 
+@pytest.mark.parametrize("n_rows", [0, 500])
+def test_even_shares_follow_the_running_total_across_ranges(spark, n_rows):
+    table = spark.range(n_rows).select("id", (1 + F.col("id") * F.col("id") % 977).alias("weight"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        shared = ordered.in_even_shares(table.repartition(3), ["id"], "weight", 7)
+    weights = [1 + n * n % 977 for n in range(n_rows)]
+    middles = (2 * upto - weight for upto, weight in zip(accumulate(weights), weights))
+    wanted = [(n, 7 * middle // (2 * sum(weights))) for n, middle in enumerate(middles)]
+    assert shared.select("id", F.spark_partition_id()).collect() == wanted
+
+
 def test_medians_are_exact(spark, rng):
     spread = [0, 1, 1, 2, -(10**7), 10**7, 3 * 10**9]
     groups = {size: [rng.choice(spread) for _ in range(size)] for size in range(1, 30)}
