@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -56,6 +57,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_files(spark: SparkSession, source: str, names: Iterable[str], target: str) -> None:
+    """Move the files with these names from one folder to a new one in the same file system."""
+    (hadoop, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    path_of = _hadoop_class(spark, "Path")
+    hadoop.mkdirs(new)
+    for name in names:
+        if not hadoop.rename(path_of(old, name), path_of(new, name)):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file, through this process."""
     places = (*resolve(spark, source), *resolve(spark, target))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from playmart.sources.dataset import Delivery
 from playmart.sources.json_records import is_bad, is_good
 from playmart.tables import DELIVERY, LOAD_ID, TableSpec, Warehouse, new_load_id
 from playmart.tables.schema import REJECTED_LOG_LINES, REJECTS, STAGING_EVENTS, STAGING_SONGS
+from playmart.tables.warehouse import distinct_values
 
 SONG_PATHS = tuple(json_records.paths_by_name(STAGING_SONGS.schema))
 # With these encodings, the consecutive positions of lines take next to no room.
@@ -39,6 +41,61 @@ class BadRecordError(ValueError):
         )
 
 
+@dataclass(frozen=True)
+class ParsedLoad:
+    """A load's typed ``records``, written to a scratch ``folder`` with a subfolder per verdict."""
+
+    folder: str
+    records: DataFrame
+
+    @classmethod
+    def write(
+        cls,
+        table: TableSpec,
+        texts: DataFrame,
+        paths: Sequence[str],
+        load_id: str,
+        scratch: Scratch,
+    ) -> ParsedLoad:
+        """Parse the raw ``texts`` of a load into ``table``."""
+        parsed = json_records.parse_records(texts.drop("delivered_at"), table.schema, paths)
+        flat = parsed.select("row.*", "*", F.lit(load_id).alias(DELIVERY)).drop("row")
+        folder, reader = scratch.new_path(), texts.sparkSession.read.schema(flat.schema)
+        flat.write.options(**DELTA_ENCODING).parquet(folder, partitionBy="verdict")
+        return cls(folder, reader.parquet(filesystem.escape_glob(folder)))
+
+    @property
+    def good_folder(self) -> str:
+        """The Parquet files of the good records, which a staging table can adopt as they are."""
+        return f"{self.folder}/verdict={json_records.GOOD}"
+
+    def rejects(self) -> DataFrame:
+        """The ``bad_records``. If there are none, nothing is read."""
+        names = filesystem.names_in(self.records.sparkSession, self.folder)
+        has_faults = any(name.removeprefix("verdict=") in json_records.FAULTS for name in names)
+        return bad_records(self.records if has_faults else self.records.limit(0))
+
+    def census(self) -> DataFrame:
+        """Each source file's ``n_records``, by the ``part`` of ``good_folder`` that has them."""
+        part = F.when(is_good(), F.col("_metadata.file_name")).alias("part")
+        n_records = F.count_if(is_good() | is_bad()).alias("n_records")
+        return self.records.groupBy("file_path", part).agg(n_records)
+
+    def leave_out(self, census: DataFrame, scratch: Scratch) -> None:
+        """Take the source files of some ``census`` rows out of ``good_folder``.
+
+        Only the parts that hold one of them are written again. There is a part per task, so their
+        names are as few as those in any scan's plan. ``records`` cannot be read afterwards.
+        """
+        spark, aside = self.records.sparkSession, scratch.new_path()
+        if parts := distinct_values(census.dropna(subset="part"), "part"):
+            filesystem.move_files(spark, self.good_folder, parts, aside)
+            reader = spark.read.schema(self.records.drop("verdict").schema)
+            mixed = reader.parquet(filesystem.escape_glob(aside))
+            kept = join_skewed(mixed, census.select("file_path"), "file_path", "left_anti")
+            kept.write.options(**DELTA_ENCODING).parquet(self.good_folder, mode="append")
+
+
 def parse_log(records: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Check and type raw log lines, mapping fields by the path list."""
     return json_records.parse_records(records, STAGING_EVENTS.schema, paths)
@@ -49,11 +106,6 @@ def parse_songs(records: DataFrame) -> DataFrame:
     return json_records.parse_records(records, STAGING_SONGS.schema, SONG_PATHS)
 
 
-def traced_rows(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the good records, each with the ``file_path`` that it came from."""
-    return parsed.where(is_good()).select("row.*", "file_path")
-
-
 def bad_records(parsed: DataFrame) -> DataFrame:
     """The place, cause and raw text of each record that cannot be loaded."""
     bad = raw.with_line_numbers(parsed.where(is_bad()), parsed)
@@ -89,25 +141,27 @@ def load_whole_files(
     """Append only those log files that have no bad line, and report on every file.
 
     All files are checked in one pass, so the number of jobs does not grow with the number of files.
+    Their rows are written once, unless they share a task with those of a file that fails.
     """
     load_id = load_id or new_load_id()
     json_records.check_path_list(delivery.log_paths, STAGING_EVENTS.schema)
     records, files = open_source(warehouse, STAGING_EVENTS, delivery)
-    with Scratch(warehouse.spark) as scratch:
-        parsed = scratch.store(parse_log(records, delivery.log_paths))
-        warehouse.replace_load(REJECTED_LOG_LINES, bad_records(parsed), load_id)
+    with warehouse.scratch() as scratch:
+        parsed = ParsedLoad.write(STAGING_EVENTS, records, delivery.log_paths, load_id, scratch)
+        warehouse.replace_load(REJECTED_LOG_LINES, parsed.rejects(), load_id)
         failures = (
             warehouse.read_load(REJECTED_LOG_LINES, load_id)
             .groupBy("file_path")
             .agg(F.count("*").alias("n_bad"), F.min("line_no").alias("first_bad_line"))
         )
-        accepted = join_skewed(parsed, failures.select("file_path"), "file_path", "left_anti")
+        census = scratch.store(parsed.census())
+        parsed.leave_out(scratch.store(census.join(failures, "file_path", "left_semi")), scratch)
         if files is not None:
             whole = files.join(failures, "file_path", "left_anti")
             note_files(warehouse, STAGING_EVENTS, whole, load_id)
-        warehouse.append(STAGING_EVENTS, traced_rows(accepted), load_id)
+        warehouse.adopt(STAGING_EVENTS, parsed.good_folder, load_id)
 
-        sizes = parsed.groupBy("file_path").agg(F.count_if(is_good() | is_bad()).alias("n_records"))
+        sizes = census.groupBy("file_path").agg(F.sum("n_records").alias("n_records"))
         staged = warehouse.scan(STAGING_EVENTS).where(F.col(DELIVERY) == load_id)
         stored = staged.groupBy("file_path").agg(F.count("*").alias("n_loaded"))
         loaded = F.col("n_bad").isNull()
@@ -136,23 +190,18 @@ def stage_records(
     With ``strict``, a bad record raises ``BadRecordError`` and nothing is left behind. The
     records' listed ``files``, if given, go on record with the load.
     """
-    spark, load_id = warehouse.spark, load_id or new_load_id()
+    load_id = load_id or new_load_id()
     if warehouse.holds(table, load_id):
         return
-    parsed = json_records.parse_records(records.drop("delivered_at"), table.schema, paths)
-    flat = parsed.select("row.*", "*", F.lit(load_id).alias(DELIVERY)).drop("row")
     with warehouse.scratch() as scratch:
-        folder = scratch.new_path()
-        flat.write.options(**DELTA_ENCODING).parquet(folder, partitionBy="verdict")
-        written = spark.read.schema(flat.schema).parquet(filesystem.escape_glob(folder))
-        verdicts = {name.removeprefix("verdict=") for name in filesystem.names_in(spark, folder)}
-        bad = bad_records(written if verdicts & set(json_records.FAULTS) else written.limit(0))
+        parsed = ParsedLoad.write(table, records, paths, load_id, scratch)
+        bad = parsed.rejects()
         if not strict:
             keep_rejects(warehouse, table, bad, paths, load_id)
         elif first := bad.drop("text").orderBy("file_path", "line_no").first():
             raise BadRecordError(table.name, first)
         note_files(warehouse, table, files, load_id)
-        warehouse.adopt(table, f"{folder}/verdict={json_records.GOOD}", load_id)
+        warehouse.adopt(table, parsed.good_folder, load_id)
 
 
 def keep_rejects(

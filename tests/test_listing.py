@@ -13,21 +13,25 @@ from pathlib import Path
 from unittest import mock
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import playmart
+from playmart import filesystem
 from playmart.plans import staging
 from playmart.scratch import materialize
 from playmart.sources import file_tasks, listing
 from playmart.sources.dataset import Delivery
+from playmart.sources.listed_files import OPEN_COST_BYTES
 from playmart.sources.listing import list_files
 from playmart.sources.packing import archive_file_count, pack_files, read_archive
 from playmart.sources.raw import FileStore, with_line_numbers
-from playmart.tables.schema import REJECTED_SONG_FILES, STAGING_SONGS
-from tests.support import bag, physical_plan, settings, write
+from playmart.tables.schema import REJECTED_SONG_FILES, STAGING_EVENTS, STAGING_SONGS
+from tests.odd_data import LOG_PATHS
+from tests.support import bag, data_files, physical_plan, settings, write
 
 TASK_BYTES = "spark.sql.files.maxPartitionBytes"
 LOAD_WITHOUT_THE_PACKAGE = """
@@ -78,6 +82,55 @@ def test_small_files_are_packed_into_even_tasks(spark, tmp_path):
     assert bag(documents, "text") == {(str(n),): 1 for n in range(2000)}
 
 
+def test_tasks_get_consecutive_files_of_equal_bytes_however_sizes_vary(spark, tmp_path):
+    sizes = [200_000 if n < 40 or n % 97 == 0 else 1 + n % 50 for n in range(600)]
+    write(tmp_path, {f"song/{n:03}": "x" * size for n, size in enumerate(sizes)})
+    with settings(spark, {TASK_BYTES: 2 << 20}):
+        documents = FileStore().documents(spark, f"{tmp_path}/song")
+    files = sorted(bag(documents.select("file_path", F.spark_partition_id(), F.length("text"))))
+    _, tasks, found = map(list, zip(*files))
+    costs = Counter()
+    for task, size in zip(tasks, found):
+        costs[task] += size + OPEN_COST_BYTES
+    assert found == sizes and tasks == sorted(tasks) and len(costs) == 10
+    assert max(costs.values()) <= costs.total() / 10 + max(sizes) + OPEN_COST_BYTES
+
+
+def daily_logs(root: Path) -> Delivery:
+    """Sixteen days of eight files, each with one record whose time is the day's number."""
+    days = range(10, 26)
+    write(root, {f"log/11-{day}-{n}": f'{{"ts": {day}}}' for day in days for n in range(8)})
+    return Delivery(f"{root}/log", LOG_PATHS, "")
+
+
+def test_each_staged_file_covers_few_days(spark, warehouse, tmp_path):
+    with settings(spark, {TASK_BYTES: 17 * OPEN_COST_BYTES}):
+        staging.load_log_events(warehouse, daily_logs(tmp_path))
+    staged = (pq.read_table(path, columns=["ts"]) for path in data_files(warehouse, STAGING_EVENTS))
+    days = sorted(sorted(table["ts"].unique().to_pylist()) for table in staged)
+    assert days == [[day, day + 1] for day in range(10, 26, 2)]
+
+
+@pytest.mark.parametrize("spoilt", [{}, {"log/11-12-5": '{"ts": 12}\noops', "log/11-20-1": "[]"}])
+def test_only_the_parts_with_rows_of_a_failed_file_are_written_again(
+    spark, warehouse, tmp_path, spoilt
+):
+    delivery = daily_logs(tmp_path)
+    write(tmp_path, spoilt)
+    with (
+        settings(spark, {TASK_BYTES: 17 * OPEN_COST_BYTES}),
+        mock.patch.object(filesystem, "move_files", wraps=filesystem.move_files) as set_aside,
+        mock.patch.object(warehouse, "append", side_effect=AssertionError),
+    ):
+        report = staging.load_whole_files(warehouse, delivery)
+    assert sum(len(call.args[2]) for call in set_aside.call_args_list) == bool(spoilt)
+    failed = Counter([("failed", 2, 0), ("failed", 1, 0)] if spoilt else [])
+    loaded = Counter({("loaded", 1, 1): 128 - len(spoilt)})
+    assert bag(report, "status", "n_records", "n_loaded") == loaded + failed
+    staged = bag(warehouse.read(STAGING_EVENTS), "ts")
+    assert staged == {(day,): 8 - (bool(spoilt) and day in (12, 20)) for day in range(10, 26)}
+
+
 @pytest.mark.parametrize("task_bytes", [700, 1 << 20])
 @pytest.mark.parametrize("arrow_scheme", ["file", "unknown"], ids=["by_arrow", "by_hadoop"])
 def test_every_way_of_reading_gives_the_same_lines(spark, tmp_path, task_bytes, arrow_scheme):
