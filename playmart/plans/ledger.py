@@ -46,10 +46,16 @@ def open_source(
 def note_files(
     warehouse: Warehouse, table: TableSpec, files: DataFrame | None, load_id: str
 ) -> None:
-    """Write down the files of a load into ``table``. They count once that load is committed."""
+    """Write down the files of a load into ``table``. They count once that load is committed.
+
+    The folders of committed loads are merged on the way. An unfinished load keeps its own, which a
+    retry replaces.
+    """
     if files is not None and not warehouse.holds(table, load_id):
+        ledger = LOADED_FILES[table.name]
+        warehouse.merge_loads(ledger, keep=warehouse.commits(ledger) - warehouse.commits(table))
         of_this_life = files.withColumn("staging_life", F.lit(warehouse.life_of(table)))
-        warehouse.replace_load(LOADED_FILES[table.name], of_this_life, load_id)
+        warehouse.replace_load(ledger, of_this_life, load_id)
 
 
 def manifests_folder(warehouse: Warehouse, table: TableSpec) -> str:

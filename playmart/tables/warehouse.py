@@ -327,17 +327,17 @@ class Warehouse:
             self.delete(table, self.read(table.retractions))
             self._forget_retractions(table)
 
-    def merge_loads(self, table: TableSpec, keep: str | None = None) -> None:
+    def merge_loads(self, table: TableSpec, keep: str | Iterable[str] = ()) -> None:
         """Merge load folders, eight of a kind at a time, so that their number stays logarithmic.
 
-        Merged loads stay committed but can no longer be read singly, so the load that is still
-        being worked on is named in ``keep``. For tables whose only folder level is the load.
+        Merged loads stay committed but can no longer be read singly, so the loads that are still
+        being worked on are named in ``keep``. For tables whose only folder level is the load.
         """
         folder = self.folder_of(table)
         if not (self.exists(table) and folder.is_ours()):
             return
-        by_level = defaultdict(list)
-        for load_id in sorted(self._settled_loads(table) - {keep}):
+        by_level, spared = defaultdict(list), {keep} if isinstance(keep, str) else set(keep)
+        for load_id in sorted(self._settled_loads(table) - spared):
             merged = MERGED_LOAD.fullmatch(load_id)
             by_level[int(merged[1]) if merged else 0].append(load_id)
         for level, loads in by_level.items():

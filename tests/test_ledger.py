@@ -9,10 +9,12 @@ import pytest
 
 from playmart import cli
 from playmart.incremental.delivery_load import merge_delivery
+from playmart.operators.rows import literal_rows
 from playmart.plans import ledger, staging
 from playmart.sources.dataset import Delivery
 from playmart.streaming.ingest import ingest_log_files
 from playmart.tables.schema import LOADED_FILES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.tables.warehouse import FOLDERS_PER_MERGE
 from tests.odd_data import LOG_PATHS
 from tests.support import Crash, bag, crashing_after, restarted, write
 
@@ -55,6 +57,29 @@ def test_files_of_a_failed_load_still_wait(warehouse, tmp_path):
     assert staged_times(warehouse) == [1]
 
 
+def test_the_record_is_merged_around_an_unfinished_load(spark, warehouse, tmp_path):
+    record = LOADED_FILES[STAGING_EVENTS.name]
+
+    def note(load_id: str, name: str) -> None:
+        files = literal_rows(spark, [(f"file:{tmp_path}/log/{name}", 0, None)], record.types)
+        ledger.note_files(warehouse, STAGING_EVENTS, files, load_id)
+
+    def commit(load_id: str) -> None:
+        warehouse.adopt(STAGING_EVENTS, f"{tmp_path}/no-rows", load_id)
+
+    note("stopped", "first-attempt")
+    days = [f"day-{n}" for n in range(FOLDERS_PER_MERGE + 1)]
+    for day in days:
+        note(day, day)
+        commit(day)
+    note("stopped", "second-attempt")
+    commit("stopped")
+    assert len(warehouse.loads(record)) == 3
+    taken = ledger.taken_files(restarted(warehouse), STAGING_EVENTS).collect()
+    found = sorted((row.delivery, Path(row.file_path).name) for row in taken)
+    assert found == [*zip(days, days), ("stopped", "second-attempt")]
+
+
 def test_the_audit_names_what_became_of_each_file(spark, warehouse, tmp_path):
     write(tmp_path, dict.fromkeys(("log/twice", "log/grown", "log_old/elsewhere"), "{}"))
     staging.load_log_events(warehouse, delivery_in(tmp_path))
