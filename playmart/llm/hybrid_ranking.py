@@ -29,19 +29,24 @@ class GainList:
         return self if factor == 1 else GainList(self.docs, self.gains * factor)
 
 
-def best_documents(lists: Sequence[GainList], k: int, short_length: int) -> list[tuple[int, int]]:
+def best_documents(
+    lists: Sequence[GainList], k: int, short_length: int, floor: int = 1
+) -> list[tuple[int, int]]:
     """The ``k`` best positive scores with their documents, best first. Ties go to the earlier one.
 
+    Scores under ``floor`` are not wanted, so skipping begins with the first document.
     ``short_length`` decides which lists are summed beforehand, and never changes the result.
     """
+    if sum(entry.bound for entry in lists) < floor:
+        return []
     short = [entry for entry in lists if len(entry.docs) <= short_length]
     iterators = [entry for entry in lists if len(entry.docs) > short_length]
-    threshold = 0
+    threshold = floor - 1
     if short:
         accumulators = summed(short)
         iterators.append(accumulators)
         if len(accumulators.docs) >= k:
-            threshold = max(0, int(np.partition(accumulators.gains, -k)[-k]) - 1)
+            threshold = max(threshold, int(np.partition(accumulators.gains, -k)[-k]) - 1)
     return _max_score(iterators, k, threshold)
 
 

@@ -4,11 +4,16 @@ Each task inverts its own documents, a shard at a time, so the text is never shu
 that every document holds is cut into one bounded list per shard. A search joins the queries' terms
 to those lists, ranks each shard for a block of queries, and merges the shards' winners. Weights
 come from the whole corpus and scores are integers, so the result does not depend on the shards.
+
+A few pilot shards, the square root of all, are ranked first. No winner can score less than their
+k-th best, so the other shards start from that floor. A query then has some 2k times that root
+candidates to merge, instead of k from every shard.
 """
 
 from __future__ import annotations
 
 import math
+import secrets
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,16 +23,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.filesystem import escape_glob
 from playmart.llm.arrays import binaries, lists, run_offsets
 from playmart.llm.batches import ROW_BYTES, annotate, arrow_schema, in_slices, record_batch, text_of
 from playmart.llm.hybrid_ranking import GainList, best_documents
 from playmart.llm.terms import numbered, spellings, terms_of
 from playmart.operators.joins import join_skewed, measured_bytes
 from playmart.operators.rows import top_per_group
-from playmart.scratch import Scratch, materialize
+from playmart.scratch import Scratch
 
 SHARD_BYTES = 16 << 20
 TERMS_PER_BLOCK = 100_000
@@ -35,6 +41,7 @@ BROADCAST_BYTES = 16 << 20
 # A list is short if it holds at most one in this many of a shard's documents.
 SHORT_LIST_RATIO = 8
 MERGE_FAN_IN = 64
+MAX_PILOTS = 4096
 
 # A row is either one term's list in a shard or, with a null term, the shard's documents.
 ENTRY = "shard long, term string, df long, postings binary, ids array<long>, lengths array<long>"
@@ -75,6 +82,7 @@ class TextIndex:
     rows: DataFrame
     n_docs: int
     n_terms: int
+    n_shards: int
 
     def search(
         self,
@@ -111,47 +119,80 @@ class TextIndex:
         n_blocks = max(1, math.ceil(uses.count() / terms_per_block))
         join = _join_broadcast if measured_bytes(uses) <= broadcast_bytes else join_skewed
 
-        weights = (
+        weights = work.store(
             join(self.rows, uses.select("term").distinct(), "term")
             .groupBy("term")
             .agg(bm25.weight(F.sum("df")).alias("weight"))
             .where(F.col("weight") > 0)
         )
-        wanted = work.store(
-            uses.groupBy("query", "term")
-            .count()
-            .groupBy(F.pmod(F.xxhash64("query"), F.lit(n_blocks)).alias("block"), "term")
-            .agg(F.collect_list(F.struct("query", "count")).alias("askers"))
-            .join(weights, "term")
-        )
+        counted = uses.groupBy("query", "term").count()
+        block = F.pmod(F.xxhash64("query"), F.lit(n_blocks)).alias("block")
         blocks = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
-        shards = self.rows.where(F.col("term").isNull()).select("shard", blocks, "ids", "lengths")
-        hits = (
-            join(self.rows, wanted, "term")
-            .select("shard", "block", "postings", "weight", "askers")
-            .unionByName(shards, allowMissingColumns=True)
-            .groupBy("shard", "block")
-            .applyInArrow(_shard_ranker(bm25, k), HIT)
+
+        def hits_in(rows: DataFrame, with_floors: DataFrame) -> DataFrame:
+            askers = F.collect_list(F.struct("query", "count", "floor")).alias("askers")
+            wanted = with_floors.groupBy(block, "term").agg(askers).join(weights, "term")
+            shards = rows.where(F.isnull("term")).select("shard", blocks, "ids", "lengths")
+            return (
+                join(rows, work.store(wanted), "term")
+                .select("shard", "block", "postings", "weight", "askers")
+                .unionByName(shards, allowMissingColumns=True)
+                .groupBy("shard", "block")
+                .applyInArrow(_shard_ranker(bm25, k), HIT)
+            )
+
+        is_pilot = F.col("shard").isin(self._pilots())
+        leaders = work.store(
+            _merged(hits_in(self.rows.where(is_pilot), counted.withColumn("floor", F.lit(1))), k)
         )
-        ranked = _merged(hits, k).join(asked.select("query", "id"), "query")
-        return ranked.select("id", "rank", "doc", "score").toDF(id_col, "rank", "doc_id", "score")
+        floors = leaders.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
+        raised = counted.join(floors, "query", "left").fillna({"floor": 1})
+        hits = hits_in(self.rows.where(~is_pilot), raised)
+        ranked = _merged(hits.unionByName(leaders.select(hits.columns)), k)
+        named = ranked.join(asked.select("query", "id"), "query")
+        return named.select("id", "rank", "doc", "score").toDF(id_col, "rank", "doc_id", "score")
+
+    def _pilots(self) -> list[int]:
+        shards = self.rows.where(F.isnull("term")).select("shard").orderBy(F.xxhash64("shard"))
+        return [shard for (shard,) in shards.take(min(math.isqrt(self.n_shards), MAX_PILOTS))]
 
 
 def index_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shard_bytes: int = SHARD_BYTES,
+    path: str | None = None,
 ) -> TextIndex:
     """Index every term of every document under its integer id.
 
     Terms are the runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A
     text without terms, or a null one, is not counted and never found. Every row is a document, also
     if its id is null or repeats. A text of more than ``shard_bytes`` is indexed whole.
+
+    The index lasts until the application ends, unless a new folder ``path`` is given for it.
     """
+    spark = docs.sparkSession
+    path = path or Scratch(spark).new_path()
     texts = docs.select(F.col(id_col).cast("long"), text_of(text_col))
-    invert = partial(_invert, schema=arrow_schema(ENTRY), shard_bytes=shard_bytes)
-    rows = materialize(texts.toDF("id", "text").mapInArrow(invert, ENTRY))
-    lengths = rows.select(F.explode("lengths").alias("n"))
-    n_docs, n_terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
-    return TextIndex(rows, n_docs, n_terms or 0)
+    invert = partial(
+        _invert, schema=arrow_schema(ENTRY), shard_bytes=shard_bytes, salt=secrets.randbits(63)
+    )
+    texts.toDF("id", "text").mapInArrow(invert, ENTRY).write.parquet(path)
+    return open_index(spark, path)
+
+
+def open_index(spark: SparkSession, *paths: str) -> TextIndex:
+    """The indexes that ``index_documents`` stored at ``paths``, as one corpus.
+
+    Nothing stored depends on the rest of the corpus. So a new delivery is indexed on its own, and
+    opening it beside the earlier ones ranks exactly as an index of all documents would.
+    """
+    rows = spark.read.schema(ENTRY).parquet(*map(escape_glob, paths))
+    lengths = rows.select(F.posexplode("lengths").alias("place", "n"))
+    totals = (F.count_if(F.col("n") > 0), F.sum("n"), F.count_if(F.col("place") == 0))
+    n_docs, n_terms, n_shards = lengths.agg(*totals).first()
+    return TextIndex(rows, n_docs, n_terms or 0, n_shards)
 
 
 def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[list[list[pa.Array]]]:
@@ -167,11 +208,14 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[lis
 
 
 def _invert(
-    batches: Iterable[pa.RecordBatch], schema: pa.Schema, shard_bytes: int
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema, shard_bytes: int, salt: int
 ) -> Iterator[pa.RecordBatch]:
-    """Documents are numbered in order of id, and a posting is such a number with a frequency."""
+    """Documents are numbered in order of id, and a posting is such a number with a frequency.
+
+    The ``salt`` keeps the shards of indexes that were built apart from getting the same names.
+    """
     for number, parts in enumerate(_shards(batches, shard_bytes)):
-        shard = TaskContext.get().partitionId() << 32 | number
+        shard = salt ^ (TaskContext.get().partitionId() << 32 | number)
         ids, texts = map(pa.concat_arrays, zip(*parts))
         by_id = pc.sort_indices(ids)
         terms = terms_of(texts.take(by_id))
@@ -199,11 +243,12 @@ def _shard_ranker(bm25: Bm25, k: int):
             doc, tf = np.frombuffer(term["postings"], "<u4").reshape(-1, 2).T.astype(np.int64, "C")
             gains = GainList(doc, term["weight"] * bm25.saturation(tf, damping[doc]))
             for asker in term["askers"]:
-                by_query[asker["query"]].append(gains.times(asker["count"]))
+                by_query[asker["query"], asker["floor"]].append(gains.times(asker["count"]))
+        short_length = len(ids) // SHORT_LIST_RATIO
         hits = [
             {"query": query, "shard": shard["shard"], "doc": ids[doc], "score": score}
-            for query, gain_lists in by_query.items()
-            for score, doc in best_documents(gain_lists, k, len(ids) // SHORT_LIST_RATIO)
+            for (query, floor), gain_lists in by_query.items()
+            for score, doc in best_documents(gain_lists, k, short_length, floor)
         ]
         return pa.Table.from_pylist(hits, schema)
 

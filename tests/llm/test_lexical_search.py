@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from playmart.llm import hybrid_ranking, jobs
 from playmart.llm.hybrid_ranking import GainList, best_documents
-from playmart.llm.lexical_search import index_documents
+from playmart.llm.lexical_search import index_documents, open_index
 from tests.llm.support import ODD_TEXTS, documents, terms_in
 from tests.support import assert_matches_sql, bag, data_dir, physical_plan, settings
 
@@ -39,12 +40,14 @@ def brute_force(docs: list[tuple], queries: list[tuple], k: int) -> Counter:
     st.lists(st.dictionaries(st.integers(0, 30), st.integers(0, 6), min_size=1), max_size=7),
     st.integers(1, 6),
     st.integers(0, 12),
+    st.integers(1, 15),
 )
-def test_skipping_never_changes_the_winners(gains, k, short_length):
+def test_skipping_never_changes_the_winners(gains, k, short_length, floor):
     totals = sum(map(Counter, gains), Counter())
     wanted = sorted(((score, doc) for doc, score in totals.items()), key=lambda h: (-h[0], h[1]))
     lists = [GainList(*map(np.array, zip(*sorted(entry.items())))) for entry in gains]
     assert best_documents(lists, k, short_length) == wanted[:k]
+    assert best_documents(lists, k, short_length, floor) == [h for h in wanted[:k] if h[0] >= floor]
 
 
 def test_a_long_list_is_only_probed_at_the_accumulators():
@@ -81,6 +84,20 @@ def test_search_equals_brute_force_with_ties_and_odd_rows(spark, shard_bytes, op
         assert bag(found) == brute_force(docs, queries, 5)
 
 
+def test_indexes_built_apart_rank_as_one_and_keep_ties_at_the_floor(spark, tmp_path):
+    docs = [(n, f"tied w{n % 5}" if n % 4 else "w1 " * (n % 7) + "rare") for n in range(60)]
+    paths = [str(tmp_path / name) for name in ("monday [1]", "tuesday")]
+    for path, part in zip(paths, (docs[::2], docs[1::2])):
+        ids, texts = zip(*part)
+        index_documents(documents(spark, texts, ids).coalesce(1), path=path)
+    index, asked = open_index(spark, *paths), ["tied", "rare w1", "w3 tied"]
+    assert (index.n_docs, index.n_shards) == (60, 2)
+    items = documents(spark, asked, [0, 1, 2]).withColumnRenamed("doc_id", "item_id")
+    assert bag(index.search(items, k=4)) == brute_force(docs, list(enumerate(asked)), 4)
+    with pytest.raises(AnalysisException, match="already exists"):
+        index_documents(documents(spark, ["other"]), path=paths[1])
+
+
 @pytest.mark.parametrize(("texts", "asked"), [([], ["a"]), ([None, "?!"], ["a"]), (["a"], [])])
 def test_nothing_to_find(spark, texts, asked):
     items = documents(spark, asked).withColumnRenamed("doc_id", "item_id")
