@@ -128,6 +128,7 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array_join("labels", ",").alias("labels"),
             "score",
             "terms",
+            F.array_join("binding", ",").alias("binding"),
         )
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from enum import IntEnum
 
@@ -37,30 +37,45 @@ LINKING = {"classpath-exception", "font-exception", "gcc-exception", "linux-sysc
 
 PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
 TOKEN = re.compile(rb"[ \t]*+([()]|[A-Za-z0-9]++(?:[.:-][A-Za-z0-9]++)*+\+?)")
-VERSION = re.compile(r"-v?\d.*|\+")
+VERSION = re.compile(r"(?:-|(?<=gpl))v?\d.*|\+")
 
 
 @dataclass(frozen=True)
 class Expression:
-    """An expression's licence ``families``, the ``terms`` that it comes to, and where it ends."""
+    """An expression's licence ``families``, the ``terms`` that it comes to, and where it ends.
+
+    ``binding`` are the families to comply with, for someone who takes the mildest of every choice.
+    """
 
     families: frozenset[str]
     terms: Terms
+    binding: frozenset[str]
     end: int
 
 
+@dataclass
+class Choice:
+    """The value of part of an expression: its mildest ``terms``, and the families behind them."""
+
+    terms: Terms
+    binding: set[str]
+
+
 def family_of(identifier: str) -> str:
     """The identifier in lower case and without its version: 'GPL-2.0-only' gives 'gpl'."""
     return VERSION.sub("", identifier.lower())
 
 
-def read_expression(text: bytes, start: int = 0, stop: int | None = None) -> Expression | None:
+def read_expression(
+    text: bytes, start: int = 0, stop: int | None = None, policy: Mapping[str, Terms] = FAMILIES
+) -> Expression | None:
     """Evaluate the expression at ``start`` by the shunting-yard method; None if it is malformed.
 
     ``WITH`` binds tightest, then ``AND``, then ``OR``, in any case. ``AND`` takes the stricter
-    terms and ``OR`` the milder. The expression ends with its line, or where other text follows it.
+    terms and ``OR`` the milder, then the side with fewer licences, then the left. ``policy`` gives
+    each family's terms. The expression ends with its line, or where other text follows it.
     """
-    values: list[Terms] = []
+    values: list[Choice] = []
     pending: list[str] = []
     families, end, wants_operand, after_licence = set(), start, True, False
 
@@ -79,9 +94,10 @@ def read_expression(text: bytes, start: int = 0, stop: int | None = None) -> Exp
                 continue
             family = family_of(token)
             if is_exception:
-                values.append(Terms.WEAK_COPYLEFT if family in LINKING else Terms.COPYLEFT)
+                softened = Terms.WEAK_COPYLEFT if family in LINKING else Terms.COPYLEFT
+                values.append(Choice(softened, set()))
             else:
-                values.append(FAMILIES.get(family, Terms.UNKNOWN))
+                values.append(Choice(policy.get(family, Terms.UNKNOWN), {family}))
                 families.add(family)
             wants_operand, after_licence = False, not is_exception
         elif token in PRECEDENCE:
@@ -100,14 +116,20 @@ def read_expression(text: bytes, start: int = 0, stop: int | None = None) -> Exp
     if wants_operand:
         return None
     reduce(1)
-    return None if pending else Expression(frozenset(families), values[0], end)
+    if pending:
+        return None
+    return Expression(frozenset(families), values[0].terms, frozenset(values[0].binding), end)
 
 
-def _combined(operator: str, left: Terms, right: Terms) -> Terms:
+def _combined(operator: str, left: Choice, right: Choice) -> Choice:
     """An exception's value is what becomes of a copyleft under it. Other terms stay as they are."""
     if operator == "WITH":
-        return right if left == Terms.COPYLEFT else left
-    return max(left, right) if operator == "AND" else min(left, right)
+        return Choice(right.terms, left.binding) if left.terms == Terms.COPYLEFT else left
+    if operator == "OR":
+        return min(left, right, key=lambda side: (side.terms, len(side.binding)))
+    fewer, more = sorted((left.binding, right.binding), key=len)
+    more |= fewer
+    return Choice(max(left.terms, right.terms), more)
 
 
 def _tokens(text: bytes, start: int, stop: int) -> Iterator[tuple[str, int]]:

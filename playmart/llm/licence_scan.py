@@ -1,8 +1,9 @@
 """Licence notices and identifier tags in a corpus, and the terms that they put on each text.
 
 One Aho-Corasick automaton finds all phrases in a single pass over a text's words, whatever their
-case and whatever punctuation or comment marks stand between them. Where it finds an SPDX tag, the
-expression after it is read from the original text and evaluated. Nothing is shuffled.
+case and whatever punctuation or comment marks stand between them. Where it finds an SPDX tag or a
+package's licence field, the expression after it is read from the original text and evaluated.
+Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from playmart.llm.arrays import utf8
 from playmart.llm.batches import annotate, text_of
-from playmart.llm.licence_expressions import FAMILIES, Terms, read_expression
+from playmart.llm.licence_expressions import FAMILIES, Terms, family_of, read_expression
 from playmart.llm.terms import spellings, terms_of
 from playmart.llm.words import Words
 
@@ -68,15 +69,20 @@ PHRASES = {
     "dedicated to the public domain": "public-domain",
     "released into the public domain": "public-domain",
 }
+PHRASES |= {re.sub("license$", "licence", phrase): label for phrase, label in PHRASES.items()}
 TAG = "spdx license identifier"
+# The keys under which package manifests and dataset cards state an expression.
+FIELDS = ("license", "licence", "license expression")
 AFTER_TAG = re.compile(rb"""["']?[ \t]*+[:=][ \t]*+["']?""")
 TAG_CONFIDENCE = 0.99
+FIELD_CONFIDENCE = 0.9
 # The chance that a word of a phrase is there by accident.
 DOUBT_PER_WORD = 0.4
 
 ADDED = (
     "n_words long, notices array<struct<phrase: string, labels: array<string>, terms: string, "
-    "word: long, start: long, end: long>>, labels array<string>, terms string, score double"
+    "word: long, start: long, end: long>>, labels array<string>, terms string, "
+    "binding array<string>, score double"
 )
 
 
@@ -87,6 +93,7 @@ class Notice:
     phrase: str
     labels: tuple[str, ...]
     terms: Terms
+    binding: frozenset[str]
     word: int
     start: int
     end: int
@@ -96,22 +103,31 @@ class Notice:
         """The chance that this is no statement about a licence."""
         if self.phrase == TAG and self.labels:
             return 1 - TAG_CONFIDENCE
+        if self.phrase in FIELDS:
+            return 1 - FIELD_CONFIDENCE
         return DOUBT_PER_WORD ** len(self.phrase.split(" "))
 
 
 def scan_licences(
-    docs: DataFrame, phrases: Mapping[str, str] = PHRASES, text_col: str = "text"
+    docs: DataFrame,
+    phrases: Mapping[str, str] = PHRASES,
+    text_col: str = "text",
+    policy: Mapping[str, Terms] | None = None,
 ) -> DataFrame:
-    """Add each text's ``n_words``, ``notices``, sorted ``labels``, ``terms`` and ``score``.
+    """Add each text's ``n_words``, ``notices``, ``labels``, ``terms``, ``binding`` and ``score``.
 
     Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
     ``notices`` lists every place where the words of one of ``phrases`` or of an SPDX tag stand in a
     row, overlapping ones too, by place and then longest first. Each has its first ``word``, from 0,
     and its span in code points. A tag with a malformed expression has no label and unknown terms.
+    A field such as ``"license": "MIT"`` is a notice only if it names a known family.
 
     ``terms`` names the strictest ``Terms`` among the notices, leaving out a phrase inside a longer
-    one, and a bare reservation of rights beside a licence. ``score``, from 0 to 1, grows with the
-    number and length of the distinct phrases. It is a rule of thumb for sorting, not legal advice.
+    one, and a bare reservation of rights beside a licence. ``binding`` are those of the sorted
+    ``labels`` that a user must comply with, having taken the mildest side of every ``OR``.
+    ``policy`` adds families or rates them differently, which can change that side. ``score``, from
+    0 to 1, grows with the number and length of the distinct phrases. All three are rules of thumb
+    for sorting, not legal advice.
 
     A text without a notice, such as a null or empty one, has null terms and score 0. Texts of any
     length are read whole, and each row alone, so repeated rows get equal results.
@@ -119,23 +135,27 @@ def scan_licences(
     labels = {_folded(phrase): label for phrase, label in phrases.items()}
     if "" in labels:
         raise ValueError("a phrase needs at least one word")
-    return annotate(docs, partial(_scan, labels=labels), ADDED, text_of(text_col))
+    rated = FAMILIES | {family_of(name): terms for name, terms in (policy or {}).items()}
+    return annotate(docs, partial(_scan, labels=labels, policy=rated), ADDED, text_of(text_col))
 
 
-def _scan(texts: pa.Array, labels: dict[str, str]) -> list:
+def _scan(texts: pa.Array, labels: dict[str, str], policy: dict[str, Terms]) -> list:
     words = terms_of(texts)
     places = defaultdict(list)
-    for row, *place in _phrase_places(words, [*labels, TAG]):
+    for row, *place in _phrase_places(words, [*labels, TAG, *FIELDS]):
         places[row].append(place)
-    results = [([], [], None, 0.0)] * len(texts)
+    results = [([], [], None, [], 0.0)] * len(texts)
     for row, found in places.items():
         text = texts[row].as_buffer().to_pybytes()
-        notices = sorted(_notices(text, found, labels), key=lambda n: (n.start, -n.end))
+        notices = sorted(_notices(text, found, labels, policy), key=lambda n: (n.start, -n.end))
         if notices:
             named = sorted({label for notice in notices for label in notice.labels})
+            decisive = _decisive(notices)
+            terms = max(notice.terms for notice in decisive).name.lower()
+            binding = sorted({family for notice in decisive for family in notice.binding})
             doubts = sorted({(notice.phrase, notice.doubt) for notice in notices})
             score = round(1 - math.prod(doubt for _, doubt in doubts), 6)
-            results[row] = _described(text, notices), named, _strictest(notices).name.lower(), score
+            results[row] = _described(text, notices), named, terms, binding, score
     return [words.counts, *map(list, zip(*results))]
 
 
@@ -156,29 +176,34 @@ def _phrase_places(words: Words, phrases: list[str]) -> Iterator[tuple[int, str,
             yield int(row), phrase, int(first - words.first[row]), *span.tolist()
 
 
-def _notices(text: bytes, places: list, labels: dict[str, str]) -> Iterator[Notice]:
-    """Places are taken from the last, so that an expression is never read past the next tag."""
-    next_tag = len(text)
+def _notices(
+    text: bytes, places: list, labels: dict[str, str], policy: dict[str, Terms]
+) -> Iterator[Notice]:
+    """Places are taken from the last, so that no expression is read past the next of its kind."""
+    next_tag = next_field = len(text)
     for phrase, word, start, end in reversed(places):
-        if phrase != TAG:
-            label = labels[phrase]
-            yield Notice(phrase, (label,), FAMILIES.get(label, Terms.UNKNOWN), word, start, end)
+        if (label := labels.get(phrase)) is not None:
+            terms = policy.get(label, Terms.UNKNOWN)
+            yield Notice(phrase, (label,), terms, frozenset([label]), word, start, end)
         elif colon := AFTER_TAG.match(text, end):
-            if stated := read_expression(text, colon.end(), next_tag):
-                families = tuple(sorted(stated.families))
-                yield Notice(TAG, families, stated.terms, word, start, stated.end)
-            else:
-                yield Notice(TAG, (), Terms.UNKNOWN, word, start, end)
-            next_tag = start
-
-
-def _strictest(notices: list[Notice]) -> Terms:
+            is_tag = phrase == TAG
+            stated = read_expression(text, colon.end(), next_tag if is_tag else next_field, policy)
+            if stated and (is_tag or any(family in policy for family in stated.families)):
+                named = tuple(sorted(stated.families))
+                yield Notice(phrase, named, stated.terms, stated.binding, word, start, stated.end)
+            elif is_tag:
+                yield Notice(TAG, (), Terms.UNKNOWN, frozenset(), word, start, end)
+            next_tag, next_field = start if is_tag else next_tag, start
+
+
+def _decisive(notices: list[Notice]) -> list[Notice]:
+    """A reservation of rights decides only where there is nothing else."""
     decisive, covered_to = [], 0
     for notice in notices:
         if notice.end > covered_to and notice.labels != (RESERVED,):
-            decisive.append(notice.terms)
+            decisive.append(notice)
             covered_to = notice.end
-    return max(decisive, default=FAMILIES[RESERVED])
+    return decisive or notices
 
 
 def _described(text: bytes, notices: list[Notice]) -> list[tuple]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playmart.llm import jobs
-from playmart.llm.licence_expressions import Terms, read_expression
+from playmart.llm.licence_expressions import FAMILIES, Terms, read_expression
 from playmart.llm.licence_scan import CORE_PHRASES, PHRASES, scan_licences
 from tests.llm.support import ODD_TEXTS, documents, rows_by_id, terms_in
 from tests.support import data_dir
@@ -41,6 +42,19 @@ EXPRESSIONS = st.recursive(
 )
 
 
+def joined(operator: str, left: tuple[str, list], right: tuple[str, list]) -> tuple[str, list]:
+    """An expression's text, and every set of licences with which one can satisfy it."""
+    both = [ours | theirs for ours, theirs in product(left[1], right[1])]
+    return f"({left[0]} {operator} {right[0]})", left[1] + right[1] if operator == "OR" else both
+
+
+WAYS = st.recursive(
+    st.sampled_from(["mit", "isc", "mpl", "gpl", "busl"]).map(lambda name: (name, [{name}])),
+    lambda part: st.builds(joined, st.sampled_from(["AND", "OR"]), part, part),
+    max_leaves=10,
+)
+
+
 def places_of(text: str | None, phrases: dict[str, str]) -> list[tuple[int, str]]:
     words, spelled = terms_in(text), [phrase.split() for phrase in phrases]
     starts = range(len(words))
@@ -54,6 +68,14 @@ def test_expressions_come_to_the_value_of_their_tree(expression):
     assert (stated.terms, stated.end) == (terms, len(text))
 
 
+@given(WAYS, st.dictionaries(st.sampled_from(["mit", "gpl", "busl"]), st.sampled_from(Terms)))
+def test_the_binding_licences_are_a_mildest_way_to_comply(expression, ratings):
+    (text, ways), policy = expression, FAMILIES | ratings
+    stated = read_expression(text.encode(), policy=policy)
+    assert stated.binding in ways and stated.terms == max(map(policy.get, stated.binding))
+    assert stated.terms == min(max(map(policy.get, way)) for way in ways)
+
+
 @pytest.mark.parametrize(
     "text",
     ["", "()", "OR MIT", "MIT AND\nISC", "(MIT", "(MIT) WITH x", "MIT WITH (x)", "a WITH b WITH c"],
@@ -86,6 +108,23 @@ def test_labels_terms_and_spans(spark):
     assert found[0]["score"] > found[7]["score"] > found[9]["score"] == 0
 
 
+def test_package_fields_and_a_policy_of_ones_own(spark):
+    cases = {
+        '{"name": "x", "license": "(GPL-3.0 OR MIT) AND ISC"}': ("isc,mit", "permissive"),
+        'license = "MPL-2.0 OR GPL-2.0"': ("gpl", "copyleft"),
+        "Name: x\nLicense-Expression: LicenseRef-House": ("licenseref-house", "permissive"),
+        "Licence: GPLv3\nAll rights reserved": ("gpl", "copyleft"),
+        "the Mozilla Public Licence": ("mpl", "restricted"),
+        "SPDX-License-Identifier: DocumentRef-license:X OR MIT": ("mit", "permissive"),
+        "Driving licence: required. license = load()": ("", None),
+        "license:a OR " * 20_000: ("", None),
+    }
+    policy = {"MPL-2.0": Terms.RESTRICTED, "LicenseRef-House": Terms.PERMISSIVE}
+    found = rows_by_id(scan_licences(documents(spark, list(cases)), policy=policy))
+    assert [(",".join(row["binding"]), row["terms"]) for row in found] == list(cases.values())
+    assert found[0]["labels"] == ["gpl", "isc", "mit"]
+
+
 def test_places_equal_brute_force_and_never_span_two_texts(spark):
     rng = random.Random(0)
     parts = [*PHRASES, "CC", "cc", "by", "By", "all rights", "reserved", "nc", "é", "K"] * 2
