@@ -99,7 +99,7 @@ def _packed(pieces: DataFrame, cost: int, task_bytes: int, scratch: Scratch | No
 
 
 def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
-    """Each with its own ``n_bytes``. A compressed file is one split, and a last split has no end."""
+    """Each with its own ``n_bytes``. A compressed file is one split. A last split has no end."""
     last_byte = F.when(F.col("name").rlike(COMPRESSED), 0).otherwise(F.col("n_bytes") - 1)
     starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes)))
     start = F.col("split_start")
