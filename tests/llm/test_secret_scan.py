@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
 import time
 from string import ascii_letters, ascii_uppercase, digits
 
@@ -161,3 +163,34 @@ def test_the_job_digests_pattern_findings_and_lists_all(spark, tmp_path):
     assert first["spans"] == "assign:9:33,hex:9:33,literal:39:47"
     assert first["base_sha256"] == hashlib.sha256(b"assign:9:33,hex:9:33").hexdigest()
     assert (second["spans"], second["base_sha256"]) == ("", hashlib.sha256().hexdigest())
+
+
+def test_the_job_counts_and_places_matches_among_any_characters(spark, tmp_path):
+    patterns = {
+        "assign": (
+            "(?:[Pp][Aa][Ss][Ss][Ww](?:[Oo][Rr])?[Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|"
+            "[Aa][Pp][Ii]_?[Kk][Ee][Yy])[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)",
+            6,
+        ),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    odd = [*"\0\t\r\x85ſKİ ﻿￿😀\U0010ffff", "é"]
+    pieces = [*FRAGMENTS, *odd, HEX, HEX[1:], ACCESS, ACCESS[:-1], "SECRET", "PassWord", "apikey"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(3000)]
+    every_character = "".join(chr(n) for n in range(0x110000) if not 0xD800 <= n < 0xE000)
+    texts += [None, f"{every_character} token={HEX} {ACCESS}", "\n".join(texts)]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    found = rows_by_id(jobs.secret_findings(spark, str(tmp_path)))
+    for text, row in zip(texts, found, strict=True):
+        spans = sorted(
+            (match.start(1), place, kind, match.end(1))
+            for place, (kind, (pattern, shortest)) in enumerate(patterns.items())
+            for match in re.finditer(pattern, text or "")
+            if len(match[1]) >= shortest
+        )
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in patterns] == [listed.count(kind) for kind in patterns]
