@@ -49,7 +49,7 @@ class ArtistRecommender:
 
     def recommend(self) -> DataFrame:
         """The best unplayed artists for every listener, with ``rank`` and ``score``."""
-        members = join_skewed(self._heard, self._listeners, "user_id")
+        members = join_skewed(self._heard.hint("merge"), self._listeners, "user_id")
         in_group = materialize(self._chart(members, ["community"], "n_in_group"))
         candidates = (
             self._unplayed(in_group, ["community"])
@@ -74,7 +74,7 @@ class ArtistRecommender:
         offers = (
             recommended.select(*PAIR, F.lit(True).alias("is_model"))
             .unionByName(self.most_popular().select(*PAIR, F.lit(False).alias("is_model")))
-            .join(self._held_out.select(*PAIR).distinct(), PAIR, "left_semi")
+            .join(self._held_out.select(*PAIR).distinct().hint("merge"), PAIR, "left_semi")
         )
         hits = offers.agg(F.count_if("is_model"), F.count_if(~F.col("is_model"))).first()
         return Evaluation("artist_recommender", "hits", *map(float, hits))
@@ -88,7 +88,8 @@ class ArtistRecommender:
         """Enough of a chart's top for each listener to be left with ``size`` unplayed artists.
 
         One who has played p artists needs the first p + size places, so this is exact and no
-        larger than the listening graph plus the result.
+        larger than the listening graph plus the result. The places and the graph compress so well
+        that Spark would take them for small tables and broadcast them, hence the hints.
         """
-        offered = join_skewed(self._places, chart, [*keys, "place"])
-        return offered.join(self._heard.select(*PAIR), PAIR, "left_anti")
+        offered = join_skewed(self._places.hint("merge"), chart, [*keys, "place"])
+        return offered.join(self._heard.select(*PAIR).hint("merge"), PAIR, "left_anti")
