@@ -38,12 +38,14 @@ def follow_delivery(
     warehouse: Warehouse,
     delivery: Delivery,
     interval: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep all seven tables current while log and catalogue files land under their prefixes.
 
     After each batch the star is one result over everything staged, whichever of a play and its song
-    came first. Facts that stay keep their ids, and nothing is dropped for being late.
+    came first. Facts that stay keep their ids, and nothing is dropped for being late. A batch with
+    songs searches all earlier plays, so it takes all files that have landed, unless
+    ``files_per_batch`` is given.
     """
     if delivery.song_archive or not isinstance(delivery.store, FileStore):
         raise ValueError("only files can be followed, not archives")

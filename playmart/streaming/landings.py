@@ -1,8 +1,8 @@
 """Streams of the files that land under a prefix, whatever their names and however many they are.
 
 Spark's file source never sees a hidden name, and remembers every file in one process. Here
-executors list the prefix, and the files that are new go into manifests, a batch's worth to each.
-The stream reads the manifests, so Spark's checkpoint has one entry per batch and still makes every
+executors list the prefix, and the files that are new go into manifests, thousands to each. The
+stream reads the manifests, so Spark's checkpoint has one entry per manifest and still makes every
 batch happen exactly once.
 """
 
@@ -30,6 +30,7 @@ from playmart.tables import TableSpec, Warehouse
 from playmart.tables.schema import REJECTS
 
 MANIFEST = in_spark(LISTED)
+FILES_PER_MANIFEST = 10_000
 
 
 @dataclass(frozen=True)
@@ -55,18 +56,23 @@ def stage_landings(
     warehouse: Warehouse,
     landings: Sequence[Landing],
     interval: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     then: Callable[[str], None] | None = None,
 ) -> StreamingQuery:
     """Stage the files that nothing has staged since the last reset, a batch at a time.
 
     A file is known by its path, and must appear under it only when it is complete. ``then`` is
     called with each batch's load id. With an ``interval``, the prefixes are listed that often.
+
+    A batch is all that has landed since the last listing, unless ``files_per_batch`` limits it. Its
+    files are spread over tasks by their bytes, so a large batch needs no more memory than a small
+    one, whereas what ``then`` does for each batch may cost as much as the tables are large.
     """
     spark, targets = warehouse.spark, [landing.table for landing in landings]
     warehouse.create(*targets, *(REJECTS[table.name] for table in targets))
     own = runner.progress_name(warehouse, targets)
     folders = [f"{manifests_folder(warehouse, table)}/{own}" for table in targets]
+    at_once = 1 if files_per_batch else FILES_PER_BATCH
 
     def announce() -> int:
         return sum(_announce(warehouse, *pair, files_per_batch) for pair in zip(landings, folders))
@@ -81,7 +87,7 @@ def stage_landings(
 
     def catch_up() -> StreamingQuery:
         manifests = union_all(
-            stream_parquet(spark, [folder], MANIFEST, 1).withColumn("landing", F.lit(number))
+            stream_parquet(spark, [folder], MANIFEST, at_once).withColumn("landing", F.lit(number))
             for number, folder in enumerate(folders)
         )
         return runner.start(warehouse, targets, manifests, write_batch, source="files")
@@ -102,7 +108,9 @@ def stage_landings(
     return timer.start(checkpointLocation=new_folder(spark, "ticks"))
 
 
-def _announce(warehouse: Warehouse, landing: Landing, folder: str, files_per_batch: int) -> int:
+def _announce(
+    warehouse: Warehouse, landing: Landing, folder: str, files_per_batch: int | None
+) -> int:
     """Write manifests of the files that nothing has taken yet, and return their number."""
     spark = warehouse.spark
     filesystem.make_folder(spark, folder)
@@ -110,7 +118,7 @@ def _announce(warehouse: Warehouse, landing: Landing, folder: str, files_per_bat
         listed = list_files(spark, landing.prefix, scratch)
         new = scratch.store(untaken(warehouse, landing.table, listed))
         if n_new := new.count():
-            n_batches = math.ceil(n_new / files_per_batch)
-            batches = new.repartitionByRange(n_batches, "delivered_at", "file_path")
-            batches.write.parquet(f"{folder}/{uuid.uuid4().hex}")
+            n_manifests = math.ceil(n_new / (files_per_batch or FILES_PER_MANIFEST))
+            manifests = new.repartitionByRange(n_manifests, "delivered_at", "file_path")
+            manifests.write.parquet(f"{folder}/{uuid.uuid4().hex}")
     return n_new

@@ -6,8 +6,13 @@ import re
 from datetime import date
 
 from playmart.learning.recommendations import ArtistRecommender
+from playmart.plans.staging import SONG_PATHS
+from playmart.sources.dataset import FILES_PER_BATCH
+from playmart.sources.listed_files import read_documents
+from playmart.streaming.landings import Landing, stage_landings
+from playmart.tables.schema import STAGING_SONGS
 from tests.shuffles import wide_plays
-from tests.support import physical_plan
+from tests.support import bag, physical_plan, write
 
 
 def test_recommendations_broadcast_no_table_with_a_row_per_listener_and_artist(spark):
@@ -15,3 +20,13 @@ def test_recommendations_broadcast_no_table_with_a_row_per_listener_and_artist(s
     for rows in (recommender.recommend(), recommender.most_popular()):
         plan = physical_plan(rows)
         assert not re.search(r"BroadcastHashJoin.*(place#|LeftAnti)", plan)
+
+
+def test_a_backlog_of_many_files_is_one_batch(warehouse, tmp_path):
+    n_files = FILES_PER_BATCH + 1
+    write(tmp_path, {f"songs/{n}.json": f'{{"song_id": "{n}"}}' for n in range(n_files)})
+    landing = Landing(STAGING_SONGS, f"{tmp_path}/songs", read_documents, SONG_PATHS)
+    batches = []
+    stage_landings(warehouse, [landing], then=batches.append).awaitTermination()
+    assert len(batches) == 1
+    assert bag(warehouse.read(STAGING_SONGS), "song_id") == {(str(n),): 1 for n in range(n_files)}
