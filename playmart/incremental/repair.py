@@ -1,21 +1,22 @@
 """Comparing the stored star with what staging implies, and mending the difference in place.
 
 Tables are compared as bags of whole rows. Stored and due rows go through one aggregation, so copies
-collapse before the shuffle and nulls are equal, and only what differs is written. Each step works
-from the stored rows alone: after a failure, doing it again finishes it.
+collapse before the shuffle and nulls are equal, and only what differs is written. Facts are many
+and wide, so a 128-bit digest stands for each of them there. Each step works from the stored rows
+alone: after a failure, doing it again finishes it.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import int_div, sum_or_zero
-from playmart.operators.joins import join_skewed
 from playmart.operators.ordered import VALUES_PER_BLOCK, with_position
 from playmart.operators.rows import literal_rows, repeat_rows
+from playmart.operators.sieve import Sieve
 from playmart.plans import etl, history, star
 from playmart.scratch import Scratch
 from playmart.tables import TableSpec, Warehouse, new_load_id
@@ -25,6 +26,7 @@ REPORT = {
     "table_name": "string",
     **dict.fromkeys(("n_before", "n_surplus", "n_missing", "n_after"), "bigint"),
 }
+DIGEST = ("digest_high", "digest_low")
 
 
 class Mismatch(NamedTuple):
@@ -61,11 +63,16 @@ def due_rows(table: TableSpec, events: DataFrame, catalogue: DataFrame) -> DataF
     return star.build_dimension(table, events, catalogue).withColumn("n_due", F.lit(1))
 
 
-def differences(held: DataFrame, due: DataFrame) -> DataFrame:
-    """The distinct rows that are ``held`` ``n_held`` times but ``due`` another ``n_due`` times."""
+def differences(held: DataFrame, due: DataFrame, identity: str | None = None) -> DataFrame:
+    """The distinct rows that are ``held`` ``n_held`` times but ``due`` another ``n_due`` times.
+
+    The ``identity`` of held rows is not compared. Its least value is given as ``first_id``.
+    """
     both = held.withColumn("n_held", F.lit(1)).unionByName(due, allowMissingColumns=True)
-    totals = (sum_or_zero(F.col(name)).alias(name) for name in ("n_held", "n_due"))
-    return both.groupBy(*held.columns).agg(*totals).where(F.col("n_held") != F.col("n_due"))
+    totals = [sum_or_zero(F.col(name)).alias(name) for name in ("n_held", "n_due")]
+    totals += [F.min(identity).alias("first_id")] if identity else []
+    compared = (name for name in held.columns if name != identity)
+    return both.groupBy(*compared).agg(*totals).where(F.col("n_held") != F.col("n_due"))
 
 
 def mend(
@@ -85,25 +92,55 @@ def mend(
     excess = F.col("n_held") - F.col("n_due")
     n_added = F.when(excess < 0, -excess).otherwise(0 if table.identity else F.col("n_due"))
     with Scratch(warehouse.spark) as scratch:
-        wrong = scratch.store(differences(held.select(*columns), due))
+        if table.identity:
+            typed = (F.col(name).cast(table.types[name]) for name in columns)
+            due, digest = scratch.store(due.select(*typed, "n_due")), _digest(columns)
+            held = held.select(*digest, table.identity)
+            wrong = scratch.store(differences(held, due.select(*digest, "n_due"), table.identity))
+        else:
+            wrong = scratch.store(differences(held.select(*columns), due))
         sums = (sum_or_zero(F.greatest(copies, F.lit(0))) for copies in (excess, -excess))
         n_surplus, n_missing, most_added = wrong.agg(*sums, F.max(n_added)).first()
         load_id, surplus = f"mend-{new_load_id()}", wrong.where(excess > 0)
         if most_added and not dry_run:
-            added = wrong.select(*columns, n_added.alias("n_added"))
+            added = wrong.withColumn("n_added", n_added).where(F.col("n_added") > 0)
+            if table.identity:
+                added = _spelled_out(added, due.select(*columns, *digest), scratch)
+            added = added.select(*columns, "n_added")
             warehouse.append(table, repeat_rows(added, "n_added", most_added), load_id)
         if n_surplus and not dry_run:
             if table.identity:
-                warehouse.retract(table, _newest_ids(held, surplus, table.identity), load_id)
+                newest = _newest_ids(held, surplus, table.identity, scratch)
+                warehouse.retract(table, newest, load_id)
             else:
                 warehouse.delete(table, surplus.select(*columns), nulls_match=True, spare=load_id)
     return Mismatch(n_surplus, n_missing)
 
 
-def _newest_ids(held: DataFrame, surplus: DataFrame, identity: str) -> DataFrame:
-    """The ids of all but the first ``n_due`` copies of each ``surplus`` row, counted in blocks."""
-    row = F.struct(*held.drop(identity).columns).alias("row")
-    copies = join_skewed(held.select(row, identity), surplus.select(row, "n_due"), "row")
+def _digest(columns: list[str]) -> list[Column]:
+    """Two hashes of a row. They skip nulls, so it is hashed as well which values are null."""
+    nulls = [F.isnull(name) for name in columns]
+    return [F.xxhash64(F.lit(half), *nulls, *columns).alias(half) for half in DIGEST]
+
+
+def _spelled_out(digests: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each of the ``digests`` with the values that it stands for among ``rows``."""
+    half = F.col(DIGEST[0])
+    return digests.join(Sieve(digests, half, scratch).passing(rows, half).distinct(), list(DIGEST))
+
+
+def _newest_ids(held: DataFrame, surplus: DataFrame, identity: str, scratch: Scratch) -> DataFrame:
+    """The ids of all but the first ``n_due`` copies of each ``surplus`` row.
+
+    Copies are counted, in blocks, only where more than the first one is due.
+    """
+    n_due = F.col("n_due")
+    copies = held.join(surplus.select(*DIGEST, "first_id", "n_due").hint("merge"), list(DIGEST))
+    doubtful = copies.where((n_due == 0) | (F.col(identity) != F.col("first_id")))
+    doubtful = scratch.store(
+        doubtful.select(identity, "n_due", F.when(n_due > 1, F.col("first_id")).alias("first_id"))
+    )
     block = int_div(F.col(identity), VALUES_PER_BLOCK)
-    numbered = with_position(copies, ["row"], block, [identity], "position")
-    return numbered.where(F.col("position") > F.col("n_due")).select(identity)
+    numbered = with_position(doubtful.where(n_due > 1), ["first_id"], block, [identity], "position")
+    late = numbered.where(F.col("position") >= n_due)
+    return doubtful.where(n_due <= 1).select(identity).union(late.select(identity))

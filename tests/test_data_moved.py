@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 from datetime import date
 
+from playmart.incremental import repair
 from playmart.learning.recommendations import ArtistRecommender
+from playmart.plans import star
 from playmart.plans.staging import SONG_PATHS
+from playmart.scratch import materialize
 from playmart.sources.dataset import FILES_PER_BATCH
 from playmart.sources.listed_files import read_documents
 from playmart.streaming.landings import Landing, stage_landings
-from playmart.tables.schema import STAGING_SONGS
-from tests.shuffles import wide_plays
+from playmart.tables.schema import SONGPLAYS, STAGING_SONGS
+from tests.shuffles import ALL_PLAYS, N_PLAYS, n_bytes, numbered_songs, watching_writes, wide_plays
 from tests.support import bag, physical_plan, write
 
 
@@ -30,3 +33,16 @@ def test_a_backlog_of_many_files_is_one_batch(warehouse, tmp_path):
     stage_landings(warehouse, [landing], then=batches.append).awaitTermination()
     assert len(batches) == 1
     assert bag(warehouse.read(STAGING_SONGS), "song_id") == {(str(n),): 1 for n in range(n_files)}
+
+
+def test_mending_doubled_facts_shuffles_no_wide_rows(spark, warehouse):
+    plays = wide_plays(spark)
+    plays, songs = plays.union(plays.where("user_id = '1'")), numbered_songs(spark, range(90))
+    for _ in range(2):
+        warehouse.append(SONGPLAYS, star.build_songplays(plays.where("user_id != '2'"), songs))
+    due = materialize(repair.due_rows(SONGPLAYS, plays, songs))
+    with watching_writes(spark) as shuffles:
+        assert repair.mend(warehouse, SONGPLAYS, due) == (N_PLAYS, 20)
+    assert n_bytes(shuffles) < ALL_PLAYS / 2
+    ids = [*range(1, N_PLAYS + 1), *range(2 * N_PLAYS + 1, 2 * N_PLAYS + 21)]
+    assert bag(warehouse.read(SONGPLAYS), "songplay_id") == {(n,): 1 for n in ids}
