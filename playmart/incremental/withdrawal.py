@@ -16,14 +16,21 @@ from playmart.incremental.deliveries import days_of, on_days, seconds_on_days
 from playmart.incremental.facts import PLAY_COLUMNS
 from playmart.incremental.repair import due_rows, mend
 from playmart.incremental.waiting import end_edition
-from playmart.matching.exact import listed_durations
-from playmart.operators.joins import join_skewed
+from playmart.matching.exact import few_matched
 from playmart.operators.rows import literal_rows, union_all
+from playmart.operators.sieve import Sieve
 from playmart.plans import star
 from playmart.plans.history import StarHistory, note_undone
 from playmart.scratch import Scratch
 from playmart.tables import DELIVERY, TableSpec, Warehouse
-from playmart.tables.schema import CORE_TABLES, REJECTS, SONGPLAYS, STAGING_TABLES, STAR_TABLES
+from playmart.tables.schema import (
+    CORE_TABLES,
+    PLAYED_COLUMNS,
+    REJECTS,
+    SONGPLAYS,
+    STAGING_TABLES,
+    STAR_TABLES,
+)
 
 
 class UnknownDeliveryError(LookupError):
@@ -94,20 +101,22 @@ def _mend_touched_facts(
     """Mend the facts of the load's plays and of those that its songs match, on their days alone.
 
     Facts do not keep a play's title, so all plays that look like a touched one are matched again.
-    They are found by a hash, whose collisions only have more plays checked.
+    They are found by a sieve, without a shuffle. It treats a play and its facts alike, so what it
+    passes besides only has more plays checked.
     """
-    look = F.xxhash64(*PLAY_COLUMNS).alias("look")
-    played = star.storable_plays(events).withColumn("start_time", start_time(F.col("ts")))
-    rematched = star.match_catalogue(played, listed_durations(_sent(songs, [load_id])), "left_semi")
+    look = F.xxhash64(*PLAY_COLUMNS)
+    played = star.storable_plays(events).select(
+        *PLAYED_COLUMNS, "page", DELIVERY, start_time(F.col("ts")).alias("start_time")
+    )
     with Scratch(warehouse.spark) as scratch:
-        touched = scratch.store(_sent(played, [load_id]).union(rematched).select("ts", look))
-        days, looks = days_of(touched), touched.select("look").distinct()
-
-        def alike(rows: DataFrame) -> DataFrame:
-            return join_skewed(rows.select("*", look), looks, "look", "left_semi").drop("look")
-
-        plays = scratch.store(alike(played.where(on_days(days, SECOND_MS))))
-        held = scratch.store(alike(warehouse.read(SONGPLAYS).where(seconds_on_days(days))))
+        looks = played.select(*star.SIGNATURE, "ts", DELIVERY, look.alias("look"))
+        rematched = few_matched(looks, _sent(songs, [load_id]), scratch)
+        touched = scratch.store(_sent(looks, [load_id]).union(rematched).select("ts", "look"))
+        days, sieve = days_of(touched), Sieve(touched, F.col("look"), scratch)
+        near = seconds_on_days(days)
+        plays = sieve.passing(played.where(on_days(days, SECOND_MS)).where(near), look)
+        held = scratch.store(sieve.passing(warehouse.read(SONGPLAYS).where(near), look))
+        plays = scratch.store(plays)
         mend(warehouse, SONGPLAYS, _due(SONGPLAYS, plays, songs, results), held)
 
 

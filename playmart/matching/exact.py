@@ -12,6 +12,7 @@ from playmart.functions.numbers import distance, sum_or_zero
 from playmart.functions.times import SECOND_MS
 from playmart.operators.joins import join_skewed
 from playmart.operators.rows import count_copies, repeat_rows
+from playmart.operators.sieve import Sieve
 from playmart.plans.star import (
     LISTING,
     NAME_COLUMNS,
@@ -20,6 +21,7 @@ from playmart.plans.star import (
     match_catalogue,
     most_copies,
 )
+from playmart.scratch import Scratch
 
 TOLERANCES_MS = (500, 1000, 2000, 5000, 10000)
 
@@ -47,6 +49,13 @@ def unmatched(played: DataFrame, catalogue: DataFrame) -> DataFrame:
     return match_catalogue(played, listed_durations(catalogue), "left_anti")
 
 
+def few_matched(played: DataFrame, catalogue: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of ``played`` that match a catalogue row. Other songs' plays are not shuffled."""
+    sieve = Sieve(catalogue, F.xxhash64(*NAME_COLUMNS.values()), scratch)
+    named = sieve.passing(played, F.xxhash64(*NAME_COLUMNS))
+    return match_catalogue(named, listed_durations(catalogue), "left_semi")
+
+
 def with_match_counts(played: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The distinct rows of ``played``, with ``n_plays`` and the ``n_matches`` of each such play."""
     summed = count_copies(played, "n_plays")

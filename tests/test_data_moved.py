@@ -6,16 +6,17 @@ import re
 from datetime import date
 
 from playmart.incremental import repair
+from playmart.incremental.withdrawal import withdraw_delivery
 from playmart.learning.recommendations import ArtistRecommender
-from playmart.plans import star
+from playmart.plans import etl, star
 from playmart.plans.staging import SONG_PATHS
 from playmart.scratch import materialize
 from playmart.sources.dataset import FILES_PER_BATCH
 from playmart.sources.listed_files import read_documents
 from playmart.streaming.landings import Landing, stage_landings
-from playmart.tables.schema import SONGPLAYS, STAGING_SONGS
+from playmart.tables.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
 from tests.shuffles import ALL_PLAYS, N_PLAYS, n_bytes, numbered_songs, watching_writes, wide_plays
-from tests.support import bag, physical_plan, write
+from tests.support import assert_star_follows_from_staging, bag, physical_plan, write
 
 
 def test_recommendations_broadcast_no_table_with_a_row_per_listener_and_artist(spark):
@@ -46,3 +47,15 @@ def test_mending_doubled_facts_shuffles_no_wide_rows(spark, warehouse):
     assert n_bytes(shuffles) < ALL_PLAYS / 2
     ids = [*range(1, N_PLAYS + 1), *range(2 * N_PLAYS + 1, 2 * N_PLAYS + 21)]
     assert bag(warehouse.read(SONGPLAYS), "songplay_id") == {(n,): 1 for n in ids}
+
+
+def test_a_withdrawal_shuffles_only_the_plays_that_it_touches(spark, warehouse):
+    plays = wide_plays(spark)
+    warehouse.append(STAGING_EVENTS, plays, "good")
+    warehouse.append(STAGING_SONGS, numbered_songs(spark, range(99)), "good")
+    warehouse.append(STAGING_SONGS, numbered_songs(spark, range(99, 100)), "bad")
+    etl.populate_star(warehouse, *map(warehouse.read, STAGING_TABLES))
+    with watching_writes(spark) as shuffles:
+        withdraw_delivery(warehouse, "bad")
+    assert n_bytes(shuffles) < ALL_PLAYS / 2
+    assert_star_follows_from_staging(warehouse)
