@@ -8,10 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import timestamp_literal
+from playmart.functions.times import calendar_fields, timestamp_literal
 from playmart.operators.joins import join_skewed
 from playmart.operators.rows import first_per_group, nulls_last
-from playmart.plans.star import with_calendar
 from playmart.tables import Partition, Warehouse
 from playmart.tables.schema import FACT_COLUMNS, SONGPLAYS
 from playmart.tables.spec import BY_LOAD
@@ -61,7 +60,8 @@ def denormalize(
     """The star as one wide table with exactly one row per fact.
 
     Dimension keys repeat, so each dimension is cut to one row per key before it is looked up. The
-    time dimension is a function of its key and needs no join.
+    time dimension is a function of its key and needs no join. Users come last, so that each one's
+    facts end up together and a report by listener can sum them before its shuffle.
     """
     user_key = ["user_id", "level"]
     listeners = one_row_per_key(users, user_key)
@@ -70,14 +70,15 @@ def denormalize(
         "artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location")
     )
     keys = ["start_time", "user_id", "level", "song_id", "artist_id"]
-    wide = with_calendar(songplays).select(*keys, "hour", "weekday")
-    wide = join_skewed(wide, listeners, user_key, "left")
-    wide = join_skewed(wide, titles, "song_id", "left")
-    wide = join_skewed(wide, performers, "artist_id", "left")
+    wide, spread_by = songplays.select(*keys), ["user_id", "start_time"]
+    wide = join_skewed(wide, titles, "song_id", "left", spread_by)
+    wide = join_skewed(wide, performers, "artist_id", "left", spread_by)
+    wide = join_skewed(wide, listeners, user_key, "left", spread_by)
+    calendar = calendar_fields(F.col("start_time"))
     return wide.select(
         *keys,
         "first_name", "last_name", "gender",
         "title", "year",
         "artist_name", "artist_location",
-        "hour", "weekday",
+        *(calendar[name].alias(name) for name in ("hour", "weekday")),
     )

@@ -5,18 +5,30 @@ from __future__ import annotations
 import re
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from playmart.incremental import repair
 from playmart.incremental.withdrawal import withdraw_delivery
 from playmart.learning.recommendations import ArtistRecommender
+from playmart.operators.joins import join_skewed
 from playmart.plans import etl, star
+from playmart.plans.layouts import denormalize
 from playmart.plans.staging import SONG_PATHS
 from playmart.scratch import materialize
 from playmart.sources.dataset import FILES_PER_BATCH
 from playmart.sources.listed_files import read_documents
 from playmart.streaming.landings import Landing, stage_landings
 from playmart.tables.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
-from tests.shuffles import ALL_PLAYS, N_PLAYS, n_bytes, numbered_songs, watching_writes, wide_plays
-from tests.support import assert_star_follows_from_staging, bag, physical_plan, write
+from tests.shuffles import (
+    ALL_PLAYS,
+    N_PLAYS,
+    NO_BROADCASTS,
+    n_bytes,
+    numbered_songs,
+    watching_writes,
+    wide_plays,
+)
+from tests.support import assert_star_follows_from_staging, bag, physical_plan, settings, write
 
 
 def test_recommendations_broadcast_no_table_with_a_row_per_listener_and_artist(spark):
@@ -59,3 +71,16 @@ def test_a_withdrawal_shuffles_only_the_plays_that_it_touches(spark, warehouse):
         withdraw_delivery(warehouse, "bad")
     assert n_bytes(shuffles) < ALL_PLAYS / 2
     assert_star_follows_from_staging(warehouse)
+
+
+def test_unmatched_facts_do_not_meet_in_one_task(spark):
+    plays, songs = wide_plays(spark), numbered_songs(spark, range(1))
+    facts = star.build_songplays(plays, songs)
+    dimensions = star.build_users(plays), star.build_songs(songs), star.build_artists(songs)
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, NO_BROADCASTS | unmerged):
+        sizes = bag(denormalize(facts, *dimensions).select(F.spark_partition_id()))
+        joined = join_skewed(facts, dimensions[1], "song_id", "left", ["user_id", "start_time"])
+        shares = bag(joined.select(F.spark_partition_id()))
+    assert sizes.total() == shares.total() == N_PLAYS
+    assert max(*sizes.values(), *shares.values()) < N_PLAYS / 2
