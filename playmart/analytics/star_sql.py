@@ -8,23 +8,30 @@ from playmart.tables import Warehouse
 from playmart.tables.schema import STAR_TABLES
 
 # Facts by subscription level, looked up in all four dimensions. Their keys may repeat.
+# Facts are counted before each lookup, so the joins see a row per key and level, not per fact.
 # Comparing hashes as well lets adaptive execution split a hot key, as in ``join_skewed``.
 FACTS_BY_LEVEL = """
-WITH levels AS (
-    SELECT f.level, count(*) AS n_facts, count(s.song_id) AS n_matched,
-           count(DISTINCT a.artist_id) AS n_artists, count(t.start_time) AS n_weekend
-    FROM songplays f
-    LEFT JOIN (SELECT DISTINCT song_id FROM songs) s
-        ON f.song_id = s.song_id AND hash(f.song_id) = hash(s.song_id)
+WITH by_song AS (
+    SELECT f.level, sum(f.n) AS n_facts, sum(IF(s.song_id IS NULL, 0, f.n)) AS n_matched,
+           count(DISTINCT a.artist_id) AS n_artists
+    FROM (SELECT level, song_id, artist_id, count(*) AS n FROM songplays GROUP BY ALL) f
+    LEFT JOIN (SELECT DISTINCT song_id FROM songs) s ON f.song_id = s.song_id
     LEFT JOIN (SELECT DISTINCT artist_id FROM artists) a
         ON f.artist_id = a.artist_id AND hash(f.artist_id) = hash(a.artist_id)
-    LEFT JOIN (SELECT DISTINCT start_time FROM time WHERE weekday IN (0, 6)) t
-        ON f.start_time = t.start_time AND hash(f.start_time) = hash(t.start_time)
+    GROUP BY f.level
+),
+by_time AS (
+    SELECT f.level, sum(f.n) AS n_weekend
+    FROM (SELECT level, start_time, count(*) AS n FROM songplays GROUP BY ALL) f
+    JOIN (SELECT DISTINCT start_time FROM time WHERE weekday IN (0, 6)) t
+        ON f.start_time = t.start_time
     GROUP BY f.level
 )
-SELECT levels.*, coalesce(u.n_rows, 0) AS n_user_rows
-FROM levels LEFT JOIN (SELECT level, count(*) AS n_rows FROM users GROUP BY level) u
-    ON levels.level IS NOT DISTINCT FROM u.level
+SELECT by_song.*, coalesce(by_time.n_weekend, 0) AS n_weekend, coalesce(u.n_rows, 0) AS n_user_rows
+FROM by_song
+LEFT JOIN by_time ON by_song.level IS NOT DISTINCT FROM by_time.level
+LEFT JOIN (SELECT level, count(*) AS n_rows FROM users GROUP BY level) u
+    ON by_song.level IS NOT DISTINCT FROM u.level
 """
 
 

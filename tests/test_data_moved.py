@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from playmart.analytics.star_sql import FACTS_BY_LEVEL, query_star
 from playmart.incremental import repair
 from playmart.incremental.withdrawal import withdraw_delivery
 from playmart.learning.recommendations import ArtistRecommender
@@ -25,10 +26,11 @@ from tests.shuffles import (
     NO_BROADCASTS,
     n_bytes,
     numbered_songs,
+    shuffles_of,
     watching_writes,
     wide_plays,
 )
-from tests.support import assert_star_follows_from_staging, bag, physical_plan, settings, write
+from tests.support import T0, assert_star_follows_from_staging, bag, physical_plan, settings, write
 
 
 def test_recommendations_broadcast_no_table_with_a_row_per_listener_and_artist(spark):
@@ -84,3 +86,12 @@ def test_unmatched_facts_do_not_meet_in_one_task(spark):
         shares = bag(joined.select(F.spark_partition_id()))
     assert sizes.total() == shares.total() == N_PLAYS
     assert max(*sizes.values(), *shares.values()) < N_PLAYS / 2
+
+
+def test_facts_by_level_are_counted_before_their_lookups(spark, warehouse):
+    plays = wide_plays(spark).withColumn("ts", F.lit(T0))
+    etl.populate_star(warehouse, plays, numbered_songs(spark, range(90)))
+    with settings(spark, NO_BROADCASTS):
+        answer = query_star(spark, warehouse.location, FACTS_BY_LEVEL)
+        assert max(shuffle.n_rows for shuffle in shuffles_of(answer)) < N_PLAYS / 2
+    assert bag(answer, "n_facts", "n_matched", "n_artists") == {(N_PLAYS, 1_800, 1): 1}
