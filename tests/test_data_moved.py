@@ -30,7 +30,15 @@ from tests.shuffles import (
     watching_writes,
     wide_plays,
 )
-from tests.support import T0, assert_star_follows_from_staging, bag, physical_plan, settings, write
+from tests.support import (
+    T0,
+    assert_star_follows_from_staging,
+    bag,
+    frame,
+    physical_plan,
+    settings,
+    write,
+)
 
 
 def test_recommendations_broadcast_no_table_with_a_row_per_listener_and_artist(spark):
@@ -95,3 +103,12 @@ def test_facts_by_level_are_counted_before_their_lookups(spark, warehouse):
         answer = query_star(spark, warehouse.location, FACTS_BY_LEVEL)
         assert max(shuffle.n_rows for shuffle in shuffles_of(answer)) < N_PLAYS / 2
     assert bag(answer, "n_facts", "n_matched", "n_artists") == {(N_PLAYS, 1_800, 1): 1}
+
+
+def test_a_deletion_shuffles_the_other_rows_only_to_write_them(spark, warehouse):
+    warehouse.append(STAGING_EVENTS, wide_plays(spark))
+    with watching_writes(spark) as shuffles:
+        warehouse.delete(STAGING_EVENTS, frame(spark, user_id=["7", None]))
+    assert n_bytes(shuffles) < 1.5 * ALL_PLAYS
+    left = bag(warehouse.read(STAGING_EVENTS), "user_id")
+    assert left == {(str(n),): 20 for n in range(100) if n != 7}
