@@ -11,6 +11,7 @@ from playmart.analytics.star_sql import FACTS_BY_LEVEL, query_star
 from playmart.incremental import repair
 from playmart.incremental.withdrawal import withdraw_delivery
 from playmart.learning.recommendations import ArtistRecommender
+from playmart.mining.networks import track_graph
 from playmart.operators.joins import join_skewed
 from playmart.plans import etl, star
 from playmart.plans.layouts import denormalize
@@ -112,3 +113,11 @@ def test_a_deletion_shuffles_the_other_rows_only_to_write_them(spark, warehouse)
     assert n_bytes(shuffles) < 1.5 * ALL_PLAYS
     left = bag(warehouse.read(STAGING_EVENTS), "user_id")
     assert left == {(str(n),): 20 for n in range(100) if n != 7}
+
+
+def test_the_track_graph_shuffles_the_plays_names_once(spark):
+    plays = wide_plays(spark).withColumn("artist", F.col("user_agent")).coalesce(1)
+    with watching_writes(spark) as shuffles:
+        nodes, edges = track_graph(materialize(plays))
+    assert n_bytes(shuffles) < 1.5 * ALL_PLAYS
+    assert nodes.count() == 100 and bag(edges, "weight") == {(20,): 95}
