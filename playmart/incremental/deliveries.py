@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import DAY_MS, FIRST_MS, LAST_MS, start_time, utc_day_number
-from playmart.operators.joins import without_rows
+from playmart.operators.sieve import without_repeats
 from playmart.tables import distinct_values
 
 MAX_RANGES = 32
@@ -67,7 +67,7 @@ def unseen_events(delivery: DataFrame, history: DataFrame) -> DataFrame:
 
     Equal records have equal times, so only the delivery's own days of the history are read.
     """
-    return without_rows(delivery, history.where(on_days(days_of(delivery))))
+    return without_repeats(delivery, history.where(on_days(days_of(delivery))))
 
 
 def day_ranges(day_numbers: Iterable[int]) -> list[tuple[int, int]]:

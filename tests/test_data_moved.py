@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.star_sql import FACTS_BY_LEVEL, query_star
 from playmart.incremental import repair
+from playmart.incremental.deliveries import unseen_events
 from playmart.incremental.withdrawal import withdraw_delivery
 from playmart.learning.recommendations import ArtistRecommender
 from playmart.mining.networks import track_graph
@@ -121,3 +122,12 @@ def test_the_track_graph_shuffles_the_plays_names_once(spark):
         nodes, edges = track_graph(materialize(plays))
     assert n_bytes(shuffles) < 1.5 * ALL_PLAYS
     assert nodes.count() == 100 and bag(edges, "weight") == {(20,): 95}
+
+
+def test_only_records_that_may_be_repeats_are_shuffled(spark):
+    plays = wide_plays(spark)
+    delivery = plays.union(plays.where("user_id = '1'"))
+    with settings(spark, NO_BROADCASTS):
+        unseen = unseen_events(delivery, plays.where("user_id = '2'"))
+        assert n_bytes(shuffles_of(unseen)) < ALL_PLAYS / 10
+    assert bag(unseen) == bag(plays.where("user_id != '2'"))
