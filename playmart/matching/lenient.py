@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import int_div
 from playmart.functions.text import fold_name
 from playmart.matching.exact import length_gap, play_signatures, unmatched
-from playmart.operators.joins import join_within
+from playmart.operators.joins import join_skewed, join_within
 from playmart.operators.rows import first_per_group
 from playmart.plans.star import LISTING, SIGNATURE, TOLERANCE_SECONDS
 
 MAX_EDITS = 2
+# A play is compared with up to this many titles of its artist without looking for shared pieces.
+FEW_TITLES = 256
 
 
 def match_folded_names(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -42,20 +44,24 @@ def match_fuzzy_titles(
 ) -> DataFrame:
     """The best song of the same artist and length whose title is a few edits from the logged one.
 
-    Comparing a play with all songs of its artist would be quadratic for a name like 'Various'.
-    Instead each title is cut into one piece more than there may be edits. Some piece must survive
-    unedited, so only titles that share a piece are compared, and no match is lost (Li, Deng, Wang
-    and Feng, "Pass-Join", 2011).
+    Comparing a play with all songs of its artist would be quadratic for a name like 'Various'. So
+    beyond ``FEW_TITLES``, each title is cut into one piece more than there may be edits. Some piece
+    must survive unedited, so only titles that share a piece are compared, and no match is lost (Li,
+    Deng, Wang and Feng, "Pass-Join", 2011). Other artists' rows are shuffled once, not per piece.
     """
-    missed = unmatched(play_signatures(events), catalogue).withColumn(
-        "probe", F.explode(_surviving_pieces(F.col("song"), max_edits))
-    )
-    listed = (
-        catalogue.where(F.col("song_id").isNotNull())
-        .groupBy(*LISTING)
-        .agg(F.min("song_id").alias("song_id"))
-        .withColumn("piece", F.explode(_pieces(F.col("title"), max_edits)))
-    )
+    identified = catalogue.where(F.col("song_id").isNotNull())
+    sizes = identified.groupBy("artist_name").agg(F.count("*").alias("n_titles"))
+    prolific = sizes.where(F.col("n_titles") > FEW_TITLES)
+
+    def keyed(rows: DataFrame, artist: str, name: str, pieces: Column) -> DataFrame:
+        sized = join_skewed(rows, prolific.toDF(artist, "n_titles"), artist, "left")
+        keys = F.when(F.col("n_titles").isNull(), F.array(F.lit(0))).otherwise(pieces)
+        return sized.withColumn(name, F.explode(keys)).drop("n_titles")
+
+    missed = unmatched(play_signatures(events), catalogue)
+    missed = keyed(missed, "artist", "probe", _surviving_pieces(F.col("song"), max_edits))
+    listed = identified.groupBy(*LISTING).agg(F.min("song_id").alias("song_id"))
+    listed = keyed(listed, "artist_name", "piece", _pieces(F.col("title"), max_edits))
     keys = {"artist": "artist_name", "probe": "piece"}
     candidates = (
         join_within(missed, listed, keys, ("length", "duration"), TOLERANCE_SECONDS)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.analytics.star_sql import FACTS_BY_LEVEL, query_star
@@ -12,6 +14,7 @@ from playmart.incremental import repair
 from playmart.incremental.deliveries import unseen_events
 from playmart.incremental.withdrawal import withdraw_delivery
 from playmart.learning.recommendations import ArtistRecommender
+from playmart.matching.lenient import match_fuzzy_titles
 from playmart.mining.networks import track_graph
 from playmart.operators.joins import join_skewed
 from playmart.plans import etl, star
@@ -36,9 +39,13 @@ from tests.support import (
     T0,
     assert_star_follows_from_staging,
     bag,
+    events_of,
     frame,
+    heard,
+    listed,
     physical_plan,
     settings,
+    songs_of,
     write,
 )
 
@@ -131,3 +138,15 @@ def test_only_records_that_may_be_repeats_are_shuffled(spark):
         unseen = unseen_events(delivery, plays.where("user_id = '2'"))
         assert n_bytes(shuffles_of(unseen)) < ALL_PLAYS / 10
     assert bag(unseen) == bag(plays.where("user_id != '2'"))
+
+
+@pytest.mark.parametrize("n_titles", [100, 1_000])
+def test_misspelt_titles_are_cut_into_pieces_only_for_prolific_artists(spark, n_titles):
+    titles = [hashlib.sha256(bytes(n)).hexdigest()[:12] for n in range(n_titles)]
+    songs = songs_of(spark, [listed(title, title) for title in titles])
+    plays = events_of(spark, [heard(f"{title[:3]}{title[4:]}!") for title in titles])
+    with settings(spark, NO_BROADCASTS):
+        matches = match_fuzzy_titles(plays, songs)
+        most_rows = max(shuffle.n_rows for shuffle in shuffles_of(matches))
+    assert bag(matches, "song_id", "edits", "n_plays") == {(title, 2, 1): 1 for title in titles}
+    assert (most_rows > 2 * n_titles) == (n_titles > 256)
