@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart.incremental.deliveries import days_of, seconds_on_days
 from playmart.incremental.facts import unmatched_fact_ids
 from playmart.incremental.repair import repair_star
-from playmart.matching.exact import listed_durations, unmatched
+from playmart.matching.exact import few_matched, unmatched
 from playmart.operators.joins import without_rows
 from playmart.operators.rows import repeat_rows
 from playmart.plans import star
@@ -86,9 +86,9 @@ def _extend_facts(warehouse: Warehouse, events: DataFrame, songs: DataFrame, loa
     with Scratch(warehouse.spark) as scratch:
         if warehouse.loads(STAGING_EVENTS) - {load_id} and not songs.isEmpty():
             played = star.storable_plays(old_events).select(*PLAYED_COLUMNS)
-            reached = scratch.store(star.match_catalogue(played, listed_durations(songs), "semi"))
-            first_matched = unmatched(reached, old_songs)
-            replaced = unmatched_fact_ids(warehouse.read(SONGPLAYS), scratch.store(first_matched))
+            reached = scratch.store(few_matched(played, songs, scratch))
+            first_matched = scratch.store(unmatched(reached, old_songs))
+            replaced = unmatched_fact_ids(warehouse.read(SONGPLAYS), first_matched, scratch)
             warehouse.retract(SONGPLAYS, replaced, load_id)
             added = added.unionByName(star.match_facts(reached, songs, "inner"))
         facts = repeat_rows(added, "n_facts", star.most_copies(catalogue))

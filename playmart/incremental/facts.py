@@ -11,10 +11,11 @@ from playmart.functions.numbers import int_div
 from playmart.functions.times import start_time
 from playmart.incremental.deliveries import days_of, seconds_on_days, unseen_events
 from playmart.incremental.waiting import waiting_plays
-from playmart.matching.exact import listed_durations, unmatched
+from playmart.matching.exact import few_matched, unmatched
 from playmart.operators.joins import join_skewed
 from playmart.operators.ordered import VALUES_PER_BLOCK, with_position
 from playmart.operators.rows import count_copies, repeat_rows
+from playmart.operators.sieve import Sieve
 from playmart.plans import etl, star
 from playmart.plans.layouts import BY_PLAY_DATE
 from playmart.scratch import Scratch
@@ -54,10 +55,10 @@ def rematch_late_catalog(warehouse: Warehouse, new_songs: DataFrame, load_id: st
         return
     if not warehouse.holds(SONGPLAYS, load_id):
         played = waiting_plays(warehouse)
-        matchable = star.match_catalogue(played, listed_durations(new_songs), "left_semi")
         with Scratch(warehouse.spark) as scratch:
+            matchable = few_matched(played, new_songs, scratch)
             recovered = scratch.store(unmatched(matchable, warehouse.read(STAGING_SONGS)))
-            superseded = unmatched_fact_ids(warehouse.read(SONGPLAYS), recovered)
+            superseded = unmatched_fact_ids(warehouse.read(SONGPLAYS), recovered, scratch)
             warehouse.replace_load(SUPERSEDED_FACTS, superseded, load_id)
             replacements = repeat_rows(star.match_facts(recovered, new_songs, "inner"), "n_facts")
             warehouse.append(SONGPLAYS, replacements, load_id)
@@ -81,18 +82,21 @@ def export_by_day(warehouse: Warehouse, facts: DataFrame, load_id: str) -> list[
     return dates
 
 
-def unmatched_fact_ids(songplays: DataFrame, played: DataFrame) -> DataFrame:
+def unmatched_fact_ids(
+    songplays: DataFrame, played: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
     """The id of one stored unmatched fact for each of the ``played`` events.
 
     Facts do not keep a play's title. Those that agree in all of the play's other columns are
     interchangeable, so it is enough to take the right number of them. Only their days are read.
     """
     play = F.struct(*PLAY_COLUMNS).alias("play")
-    wanted = count_copies(
-        played.withColumn("start_time", start_time(F.col("ts"))).select(play), "n_wanted"
-    )
+    timed = played.withColumn("start_time", start_time(F.col("ts")))
+    wanted = count_copies(timed.select(play), "n_wanted")
     is_open = F.col("song_id").isNull() & F.col("artist_id").isNull()
     open_facts = songplays.where(is_open & seconds_on_days(days_of(played)))
+    look = F.xxhash64(*PLAY_COLUMNS)
+    open_facts = Sieve(timed, look, scratch).passing(open_facts, look)
     candidates = join_skewed(open_facts.select(play, "songplay_id"), wanted, "play")
     block = int_div(F.col("songplay_id"), VALUES_PER_BLOCK)
     numbered = with_position(candidates, ["play"], block, ["songplay_id"], "position")

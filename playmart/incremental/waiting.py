@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.matching.exact import unmatched
+from playmart.matching.exact import few_unmatched
 from playmart.plans import star
+from playmart.scratch import Scratch
 from playmart.tables import DELIVERY, Warehouse, new_load_id
 from playmart.tables.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAITING_PLAYS
 
@@ -30,10 +31,12 @@ def waiting_plays(warehouse: Warehouse) -> DataFrame:
             warehouse.delete(WAITING_PLAYS, outdated)
         warehouse.merge_loads(WAITING_PLAYS)
         played = star.storable_plays(warehouse.scan(STAGING_EVENTS))
-        found = unmatched(played.where(F.col(DELIVERY).isin(unread)), warehouse.read(STAGING_SONGS))
-        load_id = new_load_id()
-        folder.remark({"edition": edition, "load": load_id, "covers": unread})
-        warehouse.append(WAITING_PLAYS, found.withColumn("edition", F.lit(edition)), load_id)
+        played = played.where(F.col(DELIVERY).isin(unread))
+        with Scratch(warehouse.spark) as scratch:
+            found = few_unmatched(played, warehouse.read(STAGING_SONGS), scratch)
+            load_id = new_load_id()
+            folder.remark({"edition": edition, "load": load_id, "covers": unread})
+            warehouse.append(WAITING_PLAYS, found.withColumn("edition", F.lit(edition)), load_id)
     return warehouse.read(WAITING_PLAYS).where(is_current).drop("edition")
 
 

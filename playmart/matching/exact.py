@@ -56,6 +56,13 @@ def few_matched(played: DataFrame, catalogue: DataFrame, scratch: Scratch) -> Da
     return match_catalogue(named, listed_durations(catalogue), "left_semi")
 
 
+def few_unmatched(played: DataFrame, catalogue: DataFrame, scratch: Scratch) -> DataFrame:
+    """``unmatched`` for wide rows that mostly match. Of those, only the names are shuffled."""
+    missed = unmatched(played.select(*SIGNATURE).distinct(), catalogue)
+    signature = F.xxhash64(*SIGNATURE)
+    return unmatched(Sieve(missed, signature, scratch).passing(played, signature), catalogue)
+
+
 def with_match_counts(played: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The distinct rows of ``played``, with ``n_plays`` and the ``n_matches`` of each such play."""
     summed = count_copies(played, "n_plays")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.star_sql import FACTS_BY_LEVEL, query_star
 from playmart.incremental import repair
 from playmart.incremental.deliveries import unseen_events
+from playmart.incremental.facts import rematch_late_catalog
 from playmart.incremental.withdrawal import withdraw_delivery
 from playmart.learning.recommendations import ArtistRecommender
 from playmart.matching.lenient import match_fuzzy_titles
@@ -150,3 +151,15 @@ def test_misspelt_titles_are_cut_into_pieces_only_for_prolific_artists(spark, n_
         most_rows = max(shuffle.n_rows for shuffle in shuffles_of(matches))
     assert bag(matches, "song_id", "edits", "n_plays") == {(title, 2, 1): 1 for title in titles}
     assert (most_rows > 2 * n_titles) == (n_titles > 256)
+
+
+def test_late_songs_shuffle_only_the_plays_that_wait(spark, warehouse):
+    plays, songs = wide_plays(spark), numbered_songs(spark, range(98))
+    warehouse.append(STAGING_EVENTS, plays)
+    warehouse.append(STAGING_SONGS, songs)
+    etl.load_songplays(warehouse, plays, songs)
+    with watching_writes(spark) as shuffles:
+        rematch_late_catalog(warehouse, numbered_songs(spark, range(98, 99)), "late")
+    assert n_bytes(shuffles) < ALL_PLAYS / 2
+    ids = bag(warehouse.read(SONGPLAYS), "song_id")
+    assert ids == {(song_id,): 20 for song_id in (None, *(f"S{n}" for n in range(99)))}
