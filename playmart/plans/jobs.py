@@ -146,9 +146,9 @@ def not_null_guard(spark: SparkSession, data_dir: str) -> DataFrame:
         plays(data.next_events),
         star.storable_plays(data.next_events),
     )
-    outcomes, n_before = [], 0
+    outcomes, n_before, most_copies = [], 0, star.most_copies(data.songs)
     for attempt, played in enumerate(offers, start=1):
-        candidates = repeat_rows(star.match_facts(played, data.songs), "n_facts")
+        candidates = repeat_rows(star.match_facts(played, data.songs), "n_facts", most_copies)
         try:
             warehouse.append(SONGPLAYS, candidates)
             nulls = {}

@@ -19,6 +19,7 @@ from playmart.matching.lenient import match_fuzzy_titles
 from playmart.mining.networks import track_graph
 from playmart.operators.joins import join_skewed
 from playmart.plans import etl, star
+from playmart.plans.jobs import not_null_guard
 from playmart.plans.layouts import denormalize
 from playmart.plans.staging import SONG_PATHS
 from playmart.scratch import materialize
@@ -163,3 +164,14 @@ def test_late_songs_shuffle_only_the_plays_that_wait(spark, warehouse):
     assert n_bytes(shuffles) < ALL_PLAYS / 2
     ids = bag(warehouse.read(SONGPLAYS), "song_id")
     assert ids == {(song_id,): 20 for song_id in (None, *(f"S{n}" for n in range(99)))}
+
+
+def test_guarded_inserts_deal_out_no_facts_without_a_much_repeated_song(spark, tmp_path):
+    plays = wide_plays(spark)
+    plays.write.parquet(f"{tmp_path}/staging_events.parquet")
+    plays.limit(1).write.parquet(f"{tmp_path}/next_events.parquet")
+    numbered_songs(spark, range(100)).write.parquet(f"{tmp_path}/staging_songs.parquet")
+    with watching_writes(spark) as shuffles:
+        outcomes = not_null_guard(spark, str(tmp_path))
+    assert n_bytes(shuffles) < 2.5 * ALL_PLAYS
+    assert bag(outcomes, "n_rows_after") == {(N_PLAYS + n,): 1 for n in range(3)}
