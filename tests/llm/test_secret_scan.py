@@ -168,8 +168,9 @@ def test_the_job_digests_pattern_findings_and_lists_all(spark, tmp_path):
 def test_the_job_counts_and_places_matches_among_any_characters(spark, tmp_path):
     patterns = {
         "assign": (
-            "(?:[Pp][Aa][Ss][Ss][Ww](?:[Oo][Rr])?[Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|"
-            "[Aa][Pp][Ii]_?[Kk][Ee][Yy])[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)",
+            "(?:[Pp][Aa][Ss][Ss][Ww](?:[Oo][Rr])?[Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|"
+            "[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"
+            "[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)",
             6,
         ),
         "access": ("(AKIA[A-Z0-9]+)", 20),
