@@ -3,6 +3,9 @@
 Listeners are grouped by the communities of the listener-artist graph. An artist's score is the
 estimated chance that a member of the group plays it. That needs no listener-by-artist product,
 unlike scoring a factor model, and it gives the same result on every run.
+
+All tables here grow with the listeners or the artists. They compress so well that Spark would take
+them for small ones and collect them on the driver to broadcast them, hence the merge hints.
 """
 
 from __future__ import annotations
@@ -43,7 +46,9 @@ class ArtistRecommender:
         self._heard = listening_graph(events.where(F.col("ts") < midnight_ms(cut)))
         groups = bipartite_communities(self._heard, "user_id", "artist").left
         depths = self._heard.groupBy("user_id").agg((F.count("*") + size).alias("depth"))
-        self._listeners = materialize(groups.select("user_id", "community").join(depths, "user_id"))
+        sizes = groups.groupBy("community").agg(F.count("*").alias("n_members"))
+        members = join_skewed(groups.drop("loyalty"), sizes.hint("merge"), "community")
+        self._listeners = materialize(members.join(depths.hint("merge"), "user_id"))
         self._places = materialize(with_ordinals(self._listeners, "depth", "place").drop("depth"))
         self._overall = materialize(self._chart(self._heard, [], "n_overall"))
 
@@ -54,14 +59,13 @@ class ArtistRecommender:
         candidates = (
             self._unplayed(in_group, ["community"])
             .unionByName(self._unplayed(self._overall, []), allowMissingColumns=True)
-            .groupBy(*PAIR, "community")
+            .groupBy(*PAIR, "n_members")
             .agg(F.coalesce(F.max("n_in_group"), F.lit(0)).alias("n_in_group"))
         )
-        sizes = self._listeners.groupBy("community").agg(F.count("*").alias("n_members"))
-        candidates = join_skewed(candidates, self._overall.drop("place"), "artist")
+        candidates = join_skewed(candidates, self._overall.drop("place").hint("merge"), "artist")
         prior = F.col("n_overall") * (PRIOR_LISTENERS / max(self._listeners.count(), 1))
         score = (F.col("n_in_group") + prior) / (F.col("n_members") + PRIOR_LISTENERS)
-        scored = join_skewed(candidates, sizes, "community").select(*PAIR, score.alias("score"))
+        scored = candidates.select(*PAIR, score.alias("score"))
         return top_per_group(scored, ["user_id"], [F.desc("score"), "artist"], self._size)
 
     def most_popular(self) -> DataFrame:
@@ -82,14 +86,13 @@ class ArtistRecommender:
     @staticmethod
     def _chart(heard: DataFrame, keys: list[str], count: str) -> DataFrame:
         listeners = heard.groupBy(*keys, "artist").agg(F.count("*").alias(count))
-        return with_rank_by_count(listeners, keys, count, "artist", "place")
+        return with_rank_by_count(listeners.hint("merge"), keys, count, "artist", "place")
 
     def _unplayed(self, chart: DataFrame, keys: list[str]) -> DataFrame:
         """Enough of a chart's top for each listener to be left with ``size`` unplayed artists.
 
         One who has played p artists needs the first p + size places, so this is exact and no
-        larger than the listening graph plus the result. The places and the graph compress so well
-        that Spark would take them for small tables and broadcast them, hence the hints.
+        larger than the listening graph plus the result.
         """
         offered = join_skewed(self._places.hint("merge"), chart, [*keys, "place"])
         return offered.join(self._heard.select(*PAIR).hint("merge"), PAIR, "left_anti")

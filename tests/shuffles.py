@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 from unittest.mock import patch
@@ -37,22 +37,28 @@ def shuffles_of(rows: DataFrame) -> list[Shuffle]:
 
 
 @contextmanager
-def watching_writes(spark: SparkSession) -> Iterator[list[Shuffle]]:
-    """Gives a list that gains the shuffles of each write."""
-    seen: list[Shuffle] = []
+def before_writes(look_at: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Calls ``look_at`` with the rows of each write."""
 
     def watched(write):
         def run(writer: DataFrameWriter, *args, **options):
-            seen.extend(shuffles_of(writer._df))
+            look_at(writer._df)
             return write(writer, *args, **options)
 
         return run
 
     with ExitStack() as stack:
-        stack.enter_context(settings(spark, NO_BROADCASTS))
         for name in ("parquet", "insertInto"):
             write = watched(getattr(DataFrameWriter, name))
             stack.enter_context(patch.object(DataFrameWriter, name, write))
+        yield
+
+
+@contextmanager
+def watching_writes(spark: SparkSession) -> Iterator[list[Shuffle]]:
+    """Gives a list that gains the shuffles of each write."""
+    seen: list[Shuffle] = []
+    with settings(spark, NO_BROADCASTS), before_writes(lambda rows: seen.extend(shuffles_of(rows))):
         yield seen
 
 

@@ -31,6 +31,7 @@ from tests.shuffles import (
     ALL_PLAYS,
     N_PLAYS,
     NO_BROADCASTS,
+    before_writes,
     n_bytes,
     numbered_songs,
     shuffles_of,
@@ -46,6 +47,7 @@ from tests.support import (
     heard,
     listed,
     physical_plan,
+    play,
     settings,
     songs_of,
     write,
@@ -59,6 +61,17 @@ def test_recommendations_broadcast_no_table_with_a_row_per_listener_and_artist(s
         assert not re.search(r"BroadcastHashJoin.*(place#|LeftAnti)", plan)
 
 
+def test_no_step_of_the_recommender_collects_a_table_on_the_driver(spark):
+    tastes = {"1": "ab", "2": "bc", "3": "ac", "4": "abc"}
+    plays = (play(user_id=user, artist=name) for user, names in tastes.items() for name in names)
+    plans = []
+    with before_writes(lambda rows: plans.append(physical_plan(rows, run=True))):
+        recommender = ArtistRecommender(events_of(spark, plays), date(2022, 1, 1))
+        recommended = materialize(recommender.recommend())
+    assert not [plan for plan in plans if "Broadcast" in plan]
+    assert bag(recommended, "user_id", "artist") == dict.fromkeys(zip("123", "cab"), 1)
+
+
 def test_a_backlog_of_many_files_is_one_batch(warehouse, tmp_path):
     n_files = FILES_PER_BATCH + 1
     write(tmp_path, {f"songs/{n}.json": f'{{"song_id": "{n}"}}' for n in range(n_files)})
