@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from playmart.incremental import dimensions, facts
 from playmart.incremental.extension import append_missing
-from playmart.operators.joins import without_rows
+from playmart.operators.sieve import without_repeats
 from playmart.plans import ledger, staging, star
 from playmart.scratch import Scratch
 from playmart.sources.dataset import Delivery
@@ -34,8 +34,8 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, load_id: str) -> No
         ledger.note_files(warehouse, STAGING_EVENTS, log_files, log_load)
         bad_lines, bad_songs = map(staging.bad_records, (log, songs))
         staging.keep_rejects(warehouse, STAGING_SONGS, bad_songs, staging.SONG_PATHS, songs_load)
-        unseen_songs = scratch.store(without_rows(good_rows(songs), warehouse.read(STAGING_SONGS)))
-        facts.rematch_late_catalog(warehouse, unseen_songs, songs_load)
+        unseen_songs = without_repeats(good_rows(songs), warehouse.read(STAGING_SONGS))
+        facts.rematch_late_catalog(warehouse, scratch.store(unseen_songs), songs_load)
         staging.keep_rejects(warehouse, STAGING_EVENTS, bad_lines, delivery.log_paths, log_load)
         facts.merge_songplays(warehouse, good_rows(log), log_load)
 

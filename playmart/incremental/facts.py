@@ -11,10 +11,10 @@ from playmart.functions.numbers import int_div
 from playmart.functions.times import start_time
 from playmart.incremental.deliveries import days_of, seconds_on_days, unseen_events
 from playmart.incremental.waiting import waiting_plays
-from playmart.matching.exact import few_matched, unmatched
+from playmart.matching.exact import few_matched, namesakes, unmatched
 from playmart.operators.joins import join_skewed
 from playmart.operators.ordered import VALUES_PER_BLOCK, with_position
-from playmart.operators.rows import count_copies, repeat_rows
+from playmart.operators.rows import count_copies, digest, repeat_rows
 from playmart.operators.sieve import Sieve
 from playmart.plans import etl, star
 from playmart.plans.layouts import BY_PLAY_DATE
@@ -57,10 +57,12 @@ def rematch_late_catalog(warehouse: Warehouse, new_songs: DataFrame, load_id: st
         played = waiting_plays(warehouse)
         with Scratch(warehouse.spark) as scratch:
             matchable = few_matched(played, new_songs, scratch)
-            recovered = scratch.store(unmatched(matchable, warehouse.read(STAGING_SONGS)))
+            earlier = namesakes(warehouse.read(STAGING_SONGS), new_songs, scratch)
+            recovered = scratch.store(unmatched(matchable, earlier))
             superseded = unmatched_fact_ids(warehouse.read(SONGPLAYS), recovered, scratch)
             warehouse.replace_load(SUPERSEDED_FACTS, superseded, load_id)
-            replacements = repeat_rows(star.match_facts(recovered, new_songs, "inner"), "n_facts")
+            counted = star.match_facts(recovered, new_songs, "inner")
+            replacements = repeat_rows(counted, "n_facts", star.most_copies(new_songs))
             warehouse.append(SONGPLAYS, replacements, load_id)
     warehouse.retract(SONGPLAYS, warehouse.read_load(SUPERSEDED_FACTS, load_id), load_id)
     warehouse.append(STAGING_SONGS, new_songs, load_id)
@@ -88,11 +90,12 @@ def unmatched_fact_ids(
     """The id of one stored unmatched fact for each of the ``played`` events.
 
     Facts do not keep a play's title. Those that agree in all of the play's other columns are
-    interchangeable, so it is enough to take the right number of them. Only their days are read.
+    interchangeable, so it is enough to take the right number of them. Only their days are read,
+    and a digest stands for those columns. Spark would take so narrow a table for a small one.
     """
-    play = F.struct(*PLAY_COLUMNS).alias("play")
+    play = F.struct(*digest(PLAY_COLUMNS)).alias("play")
     timed = played.withColumn("start_time", start_time(F.col("ts")))
-    wanted = count_copies(timed.select(play), "n_wanted")
+    wanted = count_copies(timed.select(play), "n_wanted").hint("merge")
     is_open = F.col("song_id").isNull() & F.col("artist_id").isNull()
     open_facts = songplays.where(is_open & seconds_on_days(days_of(played)))
     look = F.xxhash64(*PLAY_COLUMNS)

@@ -11,15 +11,17 @@ from playmart.functions.events import EVENT_IDENTITY, count_listeners, has_track
 from playmart.functions.numbers import distance, sum_or_zero
 from playmart.functions.times import SECOND_MS
 from playmart.operators.joins import join_skewed
-from playmart.operators.rows import count_copies, repeat_rows
+from playmart.operators.rows import count_copies, digest, repeat_rows
 from playmart.operators.sieve import Sieve
 from playmart.plans.star import (
     LISTING,
     NAME_COLUMNS,
     SIGNATURE,
     catalogue_entries,
+    digested_catalogue,
     match_catalogue,
     most_copies,
+    with_digested_names,
 )
 from playmart.scratch import Scratch
 
@@ -57,10 +59,25 @@ def few_matched(played: DataFrame, catalogue: DataFrame, scratch: Scratch) -> Da
 
 
 def few_unmatched(played: DataFrame, catalogue: DataFrame, scratch: Scratch) -> DataFrame:
-    """``unmatched`` for wide rows that mostly match. Of those, only the names are shuffled."""
-    missed = unmatched(played.select(*SIGNATURE).distinct(), catalogue)
-    signature = F.xxhash64(*SIGNATURE)
-    return unmatched(Sieve(missed, signature, scratch).passing(played, signature), catalogue)
+    """``unmatched`` for wide rows that mostly match.
+
+    Digests show which rows miss. Those are shuffled whole only if their names may be listed.
+    """
+    name, listed_name = (digest(list(names))[0] for names in (NAME_COLUMNS, NAME_COLUMNS.values()))
+    signatures = with_digested_names(played.select(*SIGNATURE), NAME_COLUMNS).distinct()
+    missed = scratch.store(unmatched(signatures.hint("merge"), digested_catalogue(catalogue)))
+    sieve = Sieve(missed, F.xxhash64("song", "length"), scratch)
+    suspects = sieve.passing(played, F.xxhash64(name, "length"))
+    near = Sieve(missed, F.col("song"), scratch).passing(catalogue, listed_name)
+    listed = Sieve(near, listed_name, scratch)
+    compared = unmatched(listed.passing(suspects, name), near)
+    return listed.stopped(suspects, name).unionByName(compared)
+
+
+def namesakes(catalogue: DataFrame, songs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The catalogue rows with the title and artist name of one of ``songs``, among few others."""
+    name = F.xxhash64(*NAME_COLUMNS.values())
+    return Sieve(songs, name, scratch).passing(catalogue, name)
 
 
 def with_match_counts(played: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import times
 from playmart.functions.events import is_timed, plays
 from playmart.operators.joins import join_within
-from playmart.operators.rows import count_copies, repeat_rows
+from playmart.operators.rows import count_copies, digest, repeat_rows
 from playmart.sources.dataset import Dataset
 from playmart.tables import TableSpec
 from playmart.tables.schema import ARTISTS, FACT_COLUMNS, SONGS, TIME, USERS
@@ -18,6 +20,8 @@ NAME_COLUMNS = {"song": "title", "artist": "artist_name"}
 # What the match looks at in a play, and in a catalogue row.
 SIGNATURE = [*NAME_COLUMNS, "length"]
 LISTING = [*NAME_COLUMNS.values(), "duration"]
+# More entries take over 10 MB in memory, however small the files by which Spark judges them.
+MAX_BROADCAST_ENTRIES = 100_000
 ARTIST_COLUMNS = {
     "artist_id": "artist_id",
     "name": "artist_name",
@@ -48,6 +52,21 @@ def match_catalogue(
     return join_within(played, entries, NAME_COLUMNS, ("length", "duration"), tolerance, how)
 
 
+def with_digested_names(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """``rows`` with the halves of their ``digest`` in place of the title and the artist name.
+
+    Plays and catalogue rows match in this form as they do by name, and are far shorter.
+    """
+    names = list(names)
+    return rows.withColumns(dict(zip(names, digest(names), strict=True)))
+
+
+def digested_catalogue(catalogue: DataFrame) -> DataFrame:
+    """The catalogue ``with_digested_names``, less the rows that lack a name and match nothing."""
+    names = list(NAME_COLUMNS.values())
+    return with_digested_names(catalogue.dropna(subset=names), names)
+
+
 def is_storable() -> Column:
     """Whether a play can fill the fact table's required columns. An empty user id can."""
     return is_timed() & F.col("user_id").isNotNull()
@@ -67,7 +86,10 @@ def rejected_plays(events: DataFrame) -> DataFrame:
 
 def match_facts(played: DataFrame, catalogue: DataFrame, how: str = "left") -> DataFrame:
     """One row per play and distinct match, or per unmatched play, that stands for ``n_facts``."""
-    matched = match_catalogue(played, catalogue_entries(catalogue), how)
+    entries = catalogue_entries(digested_catalogue(catalogue))
+    if catalogue.count() > MAX_BROADCAST_ENTRIES:
+        entries = entries.hint("merge")
+    matched = match_catalogue(with_digested_names(played, NAME_COLUMNS), entries, how)
     return matched.withColumn("start_time", times.start_time(F.col("ts"))).select(
         *FACT_COLUMNS, F.coalesce("copies", F.lit(1)).alias("n_facts")
     )
