@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import calendar_fields, timestamp_literal
 from playmart.operators.joins import join_skewed
-from playmart.operators.rows import first_per_group, nulls_last
 from playmart.tables import Partition, Warehouse
 from playmart.tables.schema import FACT_COLUMNS, SONGPLAYS
 from playmart.tables.spec import BY_LOAD
@@ -49,9 +48,14 @@ def listening_per_user(songplays: DataFrame) -> DataFrame:
 
 
 def one_row_per_key(dimension: DataFrame, key: list[str]) -> DataFrame:
-    """The least row for each key, comparing columns in table order with nulls last."""
+    """The least row for each key, comparing columns in table order with nulls last.
+
+    Copies cannot change a minimum, so Spark spares the shuffle of a ``distinct`` just before it.
+    """
     others = [name for name in dimension.columns if name not in key]
-    return first_per_group(dimension, key, nulls_last(*others))
+    order = F.struct(*(part for name in others for part in (F.isnull(name), F.col(name))))
+    least = dimension.groupBy(*key).agg(F.min(order).alias("_least"))
+    return least.select(*key, "_least.*").select(*dimension.columns)
 
 
 def denormalize(
@@ -62,6 +66,9 @@ def denormalize(
     Dimension keys repeat, so each dimension is cut to one row per key before it is looked up. The
     time dimension is a function of its key and needs no join. Users come last, so that each one's
     facts end up together and a report by listener can sum them before its shuffle.
+
+    With one row per key a dimension spreads evenly, so each task hashes its share and streams the
+    facts past it. They are never sorted, and so never spilled, however hot a song or user is.
     """
     user_key = ["user_id", "level"]
     listeners = one_row_per_key(users, user_key)
@@ -71,9 +78,8 @@ def denormalize(
     )
     keys = ["start_time", "user_id", "level", "song_id", "artist_id"]
     wide, spread_by = songplays.select(*keys), ["user_id", "start_time"]
-    wide = join_skewed(wide, titles, "song_id", "left", spread_by)
-    wide = join_skewed(wide, performers, "artist_id", "left", spread_by)
-    wide = join_skewed(wide, listeners, user_key, "left", spread_by)
+    for dimension, key in ((titles, "song_id"), (performers, "artist_id"), (listeners, user_key)):
+        wide = join_skewed(wide, dimension.hint("shuffle_hash"), key, "left", spread_by)
     calendar = calendar_fields(F.col("start_time"))
     return wide.select(
         *keys,
